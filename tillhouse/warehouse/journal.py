@@ -1,0 +1,46 @@
+"""A small JSON document that is replaced atomically by writing its next numbered copy."""
+
+import json
+import threading
+from collections.abc import Callable
+
+from tillhouse.errors import ConcurrentChange
+from tillhouse.sources.files import Files
+
+
+class Journal:
+    def __init__(self, files: Files, folder: str):
+        self._files = files
+        self._folder = folder
+        self._lock = threading.RLock()
+        self._revision: int | None = None
+        self._text = "{}"
+
+    def read(self) -> dict:
+        """The latest document, also if another process wrote it; empty before the first write."""
+        with self._lock:
+            revision = self._revision
+            if revision is None:
+                revision = len(self._files.children(self._folder))
+            while self._files.exists(self._path(revision + 1)):
+                revision += 1
+            if revision and revision != self._revision:
+                self._text = self._files.read_text(self._path(revision))
+            self._revision = revision
+            return json.loads(self._text)
+
+    def update(self, change: Callable[[dict], dict]) -> None:
+        """Store ``change(document)``, unless another writer gets there first."""
+        with self._lock:
+            text = json.dumps(change(self.read()), default=str)
+            if text == self._text:
+                return
+            try:
+                self._files.write_new(self._path(self._revision + 1), text)
+            except FileExistsError as error:
+                raise ConcurrentChange(f"another writer changed {self._folder}") from error
+            self._revision += 1
+            self._text = text
+
+    def _path(self, revision: int) -> str:
+        return f"{self._folder}/{revision:010d}.json"

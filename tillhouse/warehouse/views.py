@@ -1,0 +1,45 @@
+"""Named queries, published as session views that Spark resolves anew on every read."""
+
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass
+from string import Formatter
+
+from pyspark.sql import SparkSession
+
+from tillhouse.functions.sql_text import identifier, string_literal
+
+
+@dataclass(frozen=True)
+class View:
+    """SQL text with ``{placeholders}``, and the table or view that each of them stands for."""
+
+    query: str
+    sources: Mapping[str, str]
+    comment: str = ""
+
+    @property
+    def text(self) -> str:
+        spelled = {key: identifier(sql_name(name)) for key, name in self.sources.items()}
+        return self.query.format(**spelled)
+
+
+def placeholders(query: str) -> list[str]:
+    return sorted({name for _, name, _, _ in Formatter().parse(query) if name})
+
+
+def mentions(text: str, name: str) -> bool:
+    """Whether SQL text may refer to a name. It only spares work on names that it cannot."""
+    return bool(re.search(rf"\b{re.escape(sql_name(name))}\b", text, re.IGNORECASE))
+
+
+def sql_name(name: str) -> str:
+    """How SQL spells a dotted name: ``analytics.orders_v`` is ``analytics__orders_v``."""
+    return name.lower().replace(".", "__")
+
+
+def publish_view(spark: SparkSession, name: str, view: View) -> None:
+    """Define a view by its text; one made from a DataFrame would keep that frame's old files."""
+    comment = f"COMMENT {string_literal(view.comment)}" if view.comment else ""
+    target = identifier(sql_name(name))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {target} {comment} AS {view.text}")
