@@ -1,11 +1,14 @@
-"""Helpers to compare results."""
+"""Helpers to build small tables and to compare results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import SOURCE_TABLES
 
@@ -17,6 +20,45 @@ DUCKDB_TYPES = {
     "VARCHAR[]": "array<string>",
 }
 
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(38,4)": pa.decimal128(38, 4),
+}
+
+
+def write_rows(path: Path, table: str, rows: list[dict]) -> None:
+    """Write one Parquet file of a table; the columns that a row leaves out are null."""
+    schema = pa.schema((field.name, ARROW_TYPES[field.type]) for field in SOURCE_TABLES[table])
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    for name, rows in tables.items():
+        write_rows(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def query(data_dir: str, sql: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()

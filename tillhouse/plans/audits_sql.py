@@ -39,10 +39,10 @@ WHERE order_amount != line_total
 
 TYPED_CHARGES = r"""
 SELECT order_id,
-       if(s ~ '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d' AND s[:4] > '0000',
+       if(s SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d' AND s[:4] > '0000',
           try_cast(s AS TIMESTAMP), NULL) AS served_at,
-       if(t ~ '[+-]?\d{1,30}(\.\d+)?', try_cast(t AS DECIMAL(38,4)), NULL) AS tax,
-       if(d ~ '[+-]?\d{1,30}(\.\d+)?', try_cast(d AS DECIMAL(38,4)), NULL) AS discount,
+       if(t SIMILAR TO '[+-]?\d{1,30}(\.\d+)?', try_cast(t AS DECIMAL(38,4)), NULL) AS tax,
+       if(d SIMILAR TO '[+-]?\d{1,30}(\.\d+)?', try_cast(d AS DECIMAL(38,4)), NULL) AS discount,
        if(s != '' AND served_at IS NULL, 1, 0) + if(t != '' AND tax IS NULL, 1, 0)
            + if(d != '' AND discount IS NULL, 1, 0) AS unreadable_fields
 FROM (

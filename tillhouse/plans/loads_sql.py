@@ -14,17 +14,17 @@ _TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
 def _value(text: str, field: Field) -> str:
     if field.type == "bigint":
         value = f"try_cast({text} AS BIGINT)"
-        fits = rf"{text} ~ '[+-]?\d+' AND abs({value}::HUGEINT) < {10 ** (field.max_digits or 20)}"
+        fits = rf"{text} SIMILAR TO '[+-]?\d+' AND abs({value}::HUGEINT) < {10 ** (field.max_digits or 20)}"
     elif field.type in ("date", "timestamp_ntz"):
         shape, kind = (_DAY, "DATE") if field.type == "date" else (f"{_DAY} {_TIME}", "TIMESTAMP")
         value = f"try_cast({text}[:26] AS {kind})"
-        fits = f"{text} ~ '{shape}' AND {text}[:4] > '0000'"
+        fits = f"{text} SIMILAR TO '{shape}' AND {text}[:4] > '0000'"
     elif field.type == "variant":
         value, fits = text, f"json_valid({text})"
     elif field.type != "string":
-        value, fits = f"try_cast({text} AS {field.type})", f"{text} ~ '{_NUMBER}'"
+        value, fits = f"try_cast({text} AS {field.type})", f"{text} SIMILAR TO '{_NUMBER}'"
     elif field.time_of_day:
-        value, fits = text, f"{text} ~ '{_TIME}'"
+        value, fits = text, f"{text} SIMILAR TO '{_TIME}'"
     else:
         value, fits = text, f"length({text}) <= {field.max_length}" if field.max_length else "true"
     return f"CASE WHEN {fits} THEN {value} END"
@@ -44,7 +44,7 @@ def _records(table: str, folders: Mapping[str, str]) -> str:
                malformed OR column_name IS NOT NULL AS bad
         FROM (
             SELECT *, {values}, len(texts) != {len(fields)}
-                   OR NOT (line_text || ',') ~ '(("([^"]|"")*"|[^",]*),)*' AS malformed
+                   OR NOT (line_text || ',') SIMILAR TO '(("([^"]|"")*"|[^",]*),)*' AS malformed
             FROM (
                 SELECT *, max(staged_at) OVER (PARTITION BY file_path) AS file_time,
                        [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"')
