@@ -2,7 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -55,6 +56,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def explained(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> None:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+
+
+def values(rows: DataFrame, column: str = "id") -> list:
+    """One column as a sorted list, nulls first."""
+    return sorted((row[column] for row in rows.collect()), key=lambda v: (v is not None, v))
+
+
 def query(data_dir: str, sql: str) -> list[tuple]:
     with connect(data_dir) as connection:
         return connection.sql(sql).fetchall()

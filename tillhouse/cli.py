@@ -1,0 +1,160 @@
+"""Run the jobs and look after a warehouse from the command line."""
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.errors import WarehouseError
+from tillhouse.functions.routines import register_routines
+from tillhouse.plans import (
+    audits,
+    build,
+    copies,
+    documents,
+    estimates,
+    learning,
+    loads,
+    loyalty,
+    maintenance,
+    menu,
+    model,
+    procedures,
+    sales,
+    time_travel,
+    views,
+)
+from tillhouse.session import build_session
+from tillhouse.sources.stage import Stage
+from tillhouse.streaming import jobs as streams
+from tillhouse.warehouse import retention
+from tillhouse.warehouse.core import Warehouse
+from tillhouse.warehouse.loading import OnError
+
+JOB_MODULES = (
+    *(loads, views, menu, documents, maintenance, time_travel, copies),
+    *(audits, sales, loyalty, estimates, learning, streams),
+)
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that need nothing but a session and a data folder."""
+
+    def required(function: Callable) -> list[str]:
+        parameters = inspect.signature(function).parameters.values()
+        return [each.name for each in parameters if each.default is each.empty]
+
+    return {
+        name: function
+        for module in JOB_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and required(function) == ["spark", "data_dir"]
+    }
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    options = _parser().parse_args(argv)
+    if options.action is None:
+        for name, job in all_jobs().items():
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        return 0
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    try:
+        result = options.action(SparkSession.getActiveSession() or build_session(), options)
+    except WarehouseError as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=60)
+    return 0
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """run one job over a data folder"""
+    return all_jobs()[options.job](spark, options.data)
+
+
+def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """replace a database with one loaded from a stage"""
+    build.declare_database(Warehouse(spark, options.warehouse), options.database)
+    return _load(spark, options)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """load the files that have arrived in a stage since the last load"""
+    warehouse = Warehouse(spark, options.warehouse)
+    folders = model.SUBSET_FOLDERS if options.subset else model.MAIN_FOLDERS
+    stage = Stage(spark, options.stage)
+    build.load_database(warehouse, stage, options.database, folders, options.on_error)
+    return build.most_recent_loads(build.load_history(warehouse, options.database))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """run SQL over a warehouse, with the price routines available"""
+    warehouse = Warehouse(spark, options.warehouse)
+    menu_table = model.raw_name("menu", options.database)
+    if warehouse.catalog.exists(menu_table):
+        register_routines(spark, menu=warehouse.publish(menu_table))
+    return warehouse.sql(options.text)
+
+
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """purge old orders and change prices on clones; repeat a run id to finish a stopped run"""
+    warehouse = Warehouse(spark, options.warehouse)
+    clones = f"{options.database}_clone"
+    return procedures.run_maintenance(warehouse, options.run_id, options.database, clones)
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """apply a database's retention settings, and list the folders that nothing needs"""
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in warehouse.tables(options.database).values():
+        retention.expire_history(table)
+    retention.expire_dropped(warehouse, options.database)
+    return retention.unused_folders(warehouse)
+
+
+def _list(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """list the databases, schemas, tables and views of a warehouse"""
+    return Warehouse(spark, options.warehouse).objects(options.like)
+
+
+def _storage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """show the tables of a database with their retention and storage"""
+    return retention.storage_metrics(Warehouse(spark, options.warehouse), options.database)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("jobs", help="list the jobs").set_defaults(action=None)
+
+    def command(name: str, action: Callable, on_warehouse: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__)
+        added.set_defaults(action=action)
+        added.add_argument("--output", help="write the result to this new Parquet folder")
+        added.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+        if on_warehouse:
+            added.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+            added.add_argument("--database", default=model.DATABASE)
+        return added
+
+    run = command("run", _run, on_warehouse=False)
+    run.add_argument("job", choices=all_jobs(), metavar="job")
+    run.add_argument("--data", required=True, help="folder of Parquet tables")
+    for loading in (command("build", _build), command("load", _load)):
+        loading.add_argument("--stage", required=True, help="root folder of the CSV files")
+        loading.add_argument("--subset", action="store_true", help="take the smaller order export")
+        loading.add_argument("--on-error", type=OnError, choices=OnError, default=OnError.CONTINUE)
+    command("sql", _sql).add_argument("text")
+    command("maintain", _maintain).add_argument("--run-id", required=True)
+    command("expire", _expire)
+    command("list", _list).add_argument("--like", default="%", help="pattern for full names")
+    command("storage", _storage)
+    return parser

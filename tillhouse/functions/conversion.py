@@ -51,6 +51,8 @@ def from_value(value: str, value_type: str, field: Field) -> str:
         return f"CAST(NULL AS {field.type})"
     if value_type == "string":
         converted = from_text(value, field)
+    elif field.type == "string":
+        converted = from_text(f"CAST({value} AS STRING)", field)
     else:
         converted = value if value_type == field.type else f"try_cast({value} AS {field.type})"
         if field.type in WHOLE_NUMBER_TYPES and value_type.startswith(("dec", "double", "float")):

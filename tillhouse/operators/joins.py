@@ -4,19 +4,26 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def unpartitioned(key: str) -> Column:
+    """A key's own value, recomputed so that Spark forgets that rows are partitioned by it.
+
+    Spark splits a hot join key only if the join has shuffles of its own. Next to an aggregate
+    on the same key it would rather share one shuffle, and send all rows of that key to one task.
+    """
+    return F.greatest(key, key)
+
+
 def as_lookup(aggregated: DataFrame, key: str) -> DataFrame:
     """Prepare a frame that is grouped by ``key`` for a join with rows that may be skewed on it.
 
-    Spark splits a hot join key only if both sides come straight out of a shuffle. An aggregate
-    is already partitioned by its key, so Spark would fuse it with the join and send all rows of
-    the hot key to one task. Recomputing the key hides that partitioning. The price is a shuffle
-    of the aggregated side, whose measured size also lets Spark broadcast it when it is small.
+    The price is a shuffle of the aggregated side, whose measured size also lets Spark broadcast
+    it when it is small.
     """
-    return aggregated.withColumn(key, F.greatest(key, key))
+    return aggregated.withColumn(key, unpartitioned(key))
 
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:

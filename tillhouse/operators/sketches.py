@@ -33,9 +33,10 @@ def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float
             F.count("*").alias("row_count"),
         )
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported}) AS top",
-        "sum(row_count) AS row_count",
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})"
+    # A constant key gives no row for no input; Spark fails on combining zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(top).alias("top"), F.sum("row_count").alias("row_count")
     )
     return (
         merged.select("row_count", F.inline("top"))

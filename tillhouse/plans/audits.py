@@ -81,12 +81,10 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """``row_count`` and ``distinct_rows`` per repeated ``key_value``.
 
-    The repeated keys are found from the key column alone; only their rows are compared in full.
+    Copies are counted inside each task and the shuffle goes by whole rows, so no key is hot.
     """
-    counts = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("_rows"))
-    repeated = as_lookup(counts.where(F.col("_rows") > 1), key)
     return (
-        rows.join(repeated, key, "left_semi")
+        rows.where(F.col(key).isNotNull())
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.col(key).alias("key_value"))

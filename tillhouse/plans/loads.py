@@ -1,15 +1,8 @@
-"""Jobs that list, validate and load the stage.
-
-A data folder keeps the stage as a line archive, the table ``stage_lines``. Jobs that load files
-first write the folders they need back out as CSV files.
-"""
+"""Jobs that list, validate and load the stage. Each first writes out the files that it needs."""
 
 import logging
-from collections.abc import Iterable
 from contextlib import suppress
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +18,10 @@ from tillhouse.plans.model import (
     SUBSET_FOLDERS,
     raw_name,
 )
+from tillhouse.plans.staging import archived_lines, ship
 from tillhouse.schemas import FILE_PATH, LOAD_RUN, MENU_DOCUMENT, ORDER_DETAIL, RAW_TABLES, TRUCK
-from tillhouse.scratch import scratch_folder
 from tillhouse.session import run_concurrently
-from tillhouse.sources.archive import Shipment, archived_files
+from tillhouse.sources.archive import archived_files
 from tillhouse.sources.records import LINE, STANDARD_CSV, bad_records
 from tillhouse.sources.stage import Stage
 from tillhouse.sources.tables import read_table
@@ -205,28 +198,6 @@ def latest_loads(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
     return build.most_recent_loads(read_table(spark, data_dir, "copy_history"), count)
 
 
-def archived_lines(
-    spark: SparkSession, data_dir: str, folders: Iterable[str] | None = None
-) -> DataFrame:
-    """The archived lines of the given stage folders, or of the whole stage."""
-    lines = read_table(spark, data_dir, "stage_lines")
-    if folders is None:
-        return lines
-    prefixes = sorted({f"{folder}/" for folder in folders})
-    return lines.where(reduce(or_, map(F.col("file_path").startswith, prefixes)))
-
-
-def ship(
-    spark: SparkSession,
-    data_dir: str,
-    folders: Iterable[str] | None = None,
-    stage_url: str | None = None,
-) -> Shipment:
-    """Write archived folders out for delivery to ``stage_url``, or to a new scratch stage."""
-    stage = Stage(spark, stage_url or scratch_folder(spark, "stage"), escaped_names=True)
-    return Shipment(archived_lines(spark, data_dir, folders), stage)
-
-
 def _stage_of(spark: SparkSession, data_dir: str, table: str) -> Stage:
     return ship(spark, data_dir, [MAIN_FOLDERS[table]]).deliver().under(MAIN_FOLDERS[table])
 

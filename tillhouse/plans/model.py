@@ -91,7 +91,7 @@ WHERE customer_id IS NOT NULL
 GROUP BY customer_id
 """
 
-# A profile that is stored n times matches every order n times. For greatest(), see as_lookup.
+# A profile that is stored n times matches every order n times. For greatest(), see unpartitioned.
 METRICS_OF_ACTIVITY = f"""
 SELECT {", ".join(f"profile.{column}" for column in PROFILE)},
        activity.sales * profile.copies AS total_sales,

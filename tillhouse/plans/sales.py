@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import cast_if_shaped
+from tillhouse.operators.joins import unpartitioned
 from tillhouse.operators.ordering import exact_median, rank_descending
 from tillhouse.plans import model
 from tillhouse.schemas import MONEY
@@ -100,7 +101,7 @@ def brand_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         model.query_folder(spark, model.ANALYTICS_ORDER_LINES, data_dir)
         .groupBy("date", "truck_brand_name")
         .agg(
-            F.count_distinct("order_id").alias("order_count"),
+            F.count_distinct(unpartitioned("order_id")).alias("order_count"),
             F.sum("quantity").alias("units"),
             F.sum("price").alias("line_sales"),
         )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import string_literal
 from tillhouse.plans import model
+from tillhouse.sources.metastore import declare_source_tables, declare_view
 from tillhouse.sources.tables import register_tables
 from tillhouse.warehouse.materialized import create_materialized_view, refresh
-from tillhouse.warehouse.views import View, publish_view, sql_name
+from tillhouse.warehouse.views import View, define_session_view, sql_name
 
 
 def harmonized_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,33 +17,31 @@ def harmonized_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     A line needs all of them but the customer. Repeated keys multiply rows, and the order's
     amounts repeat on each of its lines, so they must not be summed here.
     """
-    return read_layer_view(spark, data_dir, model.HARMONIZED_ORDERS)
+    return spark.table(publish_layer_view(spark, data_dir, model.HARMONIZED_ORDERS))
 
 
 def analytics_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harmonized order lines with the order's date in front, as published for analysts."""
-    return read_layer_view(spark, data_dir, model.ANALYTICS_ORDERS)
+    return spark.table(publish_layer_view(spark, data_dir, model.ANALYTICS_ORDERS))
 
 
 def loyalty_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales and the sorted visited locations of each loyalty customer who has ordered."""
-    return read_layer_view(spark, data_dir, model.ANALYTICS_LOYALTY)
+    return spark.table(publish_layer_view(spark, data_dir, model.ANALYTICS_LOYALTY))
 
 
-def read_layer_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Publish one of the layered views over a data folder, with all that it needs, and read it."""
+def publish_layer_view(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Put one of the layered views into Spark's catalog, with all that it reads; return its name."""
     views = model.layer_views()
-
-    def publish(needed: str) -> None:
-        if needed not in views:
-            register_tables(spark, data_dir, [needed])
-            return
-        for source in views[needed].sources.values():
-            publish(source)
-        publish_view(spark, needed, views[needed])
-
-    publish(name)
-    return spark.table(sql_name(name))
+    sources = views[name].sources
+    tables = [source for source in sources.values() if source not in views]
+    known = declare_source_tables(spark, data_dir, tables) if tables else {}
+    spelled = {
+        placeholder: known.get(source) or publish_layer_view(spark, data_dir, source)
+        for placeholder, source in sources.items()
+    }
+    declare_view(spark, name, views[name].query.format(**spelled), views[name].comment)
+    return name
 
 
 def truck_franchise_view(
@@ -52,7 +51,7 @@ def truck_franchise_view(
     name = "raw_pos.truck_v"
     view = View(model.TRUCKS_WITH_OWNERS, {"truck": "truck", "franchise": "franchise"})
     register_tables(spark, data_dir, view.sources)
-    publish_view(spark, name, view)
+    define_session_view(spark, name, view)
     owned = spark.table(sql_name(name)).where(
         (F.col("franchisee_first_name") == first_name) & (F.col("franchisee_last_name") == last_name)
     )

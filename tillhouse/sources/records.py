@@ -50,20 +50,18 @@ def parse_records(
     """
     given = [identifier(name) for name in lines.columns]
     typed = [identifier(field.name) for field in fields]
-    texts = [f"_text{position}" for position in range(len(fields))]
-    malformed = f"_fields IS NULL OR size(_fields) != {len(fields)}"
+    texts = [f"get(_texts, {position})" for position in range(len(fields))]
     misfits = " ".join(
         f"WHEN {value} IS NULL AND {text} IS NOT NULL THEN {string_literal(field.name)}"
         for value, text, field in zip(typed, texts, fields)
     )
     return (
-        lines.selectExpr("*", f"{_split(file_format)} AS _fields")
+        lines.selectExpr("*", f"{_unquoted(_split(file_format), file_format)} AS _texts")
         .selectExpr(
-            *given,
-            f"{malformed} AS _malformed",
-            *(f"{_unquote(f'get(_fields, {i})', file_format)} AS {t}" for i, t in enumerate(texts)),
+            "*",
+            f"_texts IS NULL OR size(_texts) != {len(fields)} AS _malformed",
+            *(f"{from_text(text, f)} AS {value}" for text, f, value in zip(texts, fields, typed)),
         )
-        .selectExpr("*", *(f"{from_text(t, f)} AS {v}" for t, f, v in zip(texts, fields, typed)))
         .selectExpr("*", f"CASE WHEN _malformed THEN NULL {misfits} END AS {BAD_COLUMN}")
         .selectExpr(
             *given,
@@ -100,9 +98,14 @@ def _split(file_format: CsvFormat) -> str:
     END"""
 
 
-def _unquote(field: str, file_format: CsvFormat) -> str:
-    return f"""CASE
-        WHEN startswith({field}, '"')
-            THEN replace(substring({field}, 2, char_length({field}) - 2), '""', '"')
-        WHEN {field} NOT IN ('', {string_literal(file_format.null_marker)}) THEN {field}
-    END"""
+def _unquoted(fields: str, file_format: CsvFormat) -> str:
+    """SQL for the fields' texts.
+
+    It is one lambda because an expression per column makes the generated method of a wide table
+    too long for the JVM to compile, and the load three times slower.
+    """
+    return f"""transform({fields}, field -> CASE
+        WHEN startswith(field, '"')
+            THEN replace(substring(field, 2, char_length(field) - 2), '""', '"')
+        WHEN field NOT IN ('', {string_literal(file_format.null_marker)}) THEN field
+    END)"""

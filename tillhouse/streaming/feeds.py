@@ -12,7 +12,7 @@ from tillhouse.schemas import MONEY, Field, names
 from tillhouse.sources.stage import Stage
 from tillhouse.streaming.sink import Batch, start_into
 from tillhouse.warehouse.edits import insert
-from tillhouse.warehouse.loading import OnError, begin_load_of
+from tillhouse.warehouse.loading import OnError, begin_load_of, pending_lines, runs_so_far
 from tillhouse.warehouse.merging import merge_changes
 from tillhouse.warehouse.table import Table
 
@@ -31,7 +31,9 @@ def start_stage_load(table: Table, stage: Stage, every: str | None = None) -> St
     """Load each file as it arrives, with the same checks, rejects and log as a batch load."""
 
     def store(batch: Batch) -> None:
-        begin_load_of(table, stage, batch.rows).finish(OnError.CONTINUE, batch.progress)
+        loaded_by_others = runs_so_far(table.history) > batch.number
+        lines = pending_lines(table, stage, batch.rows) if loaded_by_others else batch.rows
+        begin_load_of(table, stage, lines).finish(OnError.CONTINUE, batch.progress)
 
     return start_into(table, stage.stream_lines(), "stage_load", store, every=every)
 
@@ -85,14 +87,16 @@ def start_daily_truck_sales(
         first, last = batch.rows.agg(F.min(date), F.max(date)).first()
         start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last))
         in_span = (F.col("order_ts") >= start) & (F.col("order_ts") < end + F.expr("INTERVAL 1 DAY"))
+        touched = batch.rows.select("truck_id", date).distinct()
+        # Spark moves the join below both aggregates when the batch is small enough to broadcast.
         recounted = (
             received.read()
             .where(in_span)
             .select("*", date)
-            .join(batch.rows.select("truck_id", date).distinct(), list(TRUCK_DAY), "left_semi")
             .distinct()
             .groupBy(*TRUCK_DAY)
             .agg(F.count("*").alias("order_count"), F.sum("order_total").alias("total_sales"))
+            .join(touched, list(TRUCK_DAY), "left_semi")
         )
         merge_changes(totals, as_changes(recounted, batch.number), batch.progress)
 

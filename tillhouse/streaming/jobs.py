@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import model
-from tillhouse.plans.loads import ship
 from tillhouse.plans.loyalty import create_metrics_table
+from tillhouse.plans.staging import ship
 from tillhouse.plans.time_travel import store_orders
 from tillhouse.schemas import FILE_PATH, ORDER_HEADER, fields_of
 from tillhouse.sources.tables import read_table, read_tables, stream_table

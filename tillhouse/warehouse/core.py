@@ -14,11 +14,12 @@ from tillhouse.operators.conforming import conform
 from tillhouse.schemas import Field, fields_of, names
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.files import Files
+from tillhouse.sources.tables import literal_rows
 from tillhouse.warehouse.catalog import OBJECT_DEPTH, Catalog, Entry, checked_name, is_within
 from tillhouse.warehouse.folders import PART_FIELDS, DataFolders, new_id
 from tillhouse.warehouse.history import Definition, History, Lifetime, Version
 from tillhouse.warehouse.table import Table
-from tillhouse.warehouse.views import View, mentions, publish_view, sql_name
+from tillhouse.warehouse.views import View, define_session_view, mentions, sql_name
 
 
 class Warehouse:
@@ -121,6 +122,13 @@ class Warehouse:
         entries = self.catalog.entries(namespace).items()
         return {name: self.table_by_id(entry.table_id) for name, entry in entries if entry.table_id}
 
+    def objects(self, like: str = "%") -> DataFrame:
+        """The name, kind and comment of each live object whose full name matches a pattern."""
+        entries = self.catalog.entries().items()
+        rows = [(name, entry.kind, entry.view and entry.view.comment) for name, entry in entries]
+        listing = literal_rows(self.spark, rows, "name string, kind string, comment string")
+        return listing.where(listing["name"].ilike(like))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
         if self.catalog.entry(name).table_id:
@@ -130,26 +138,26 @@ class Warehouse:
     def sql(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL in which ``database__schema__object`` names the current state of an object."""
         for name, entry in self.catalog.entries().items():
-            if entry != Entry() and mentions(text, name):
+            if entry.kind != "namespace" and mentions(text, name):
                 self.publish(name)
         return self.spark.sql(text, args=dict(args or {}))
 
     def publish(self, name: str) -> str:
         """Make an object readable from SQL, following this session's changes; return its name."""
         entry = self.catalog.entry(name)
-        if entry.table_id or not entry.view:
-            self.table(name).read().createOrReplaceTempView(sql_name(name))
-        else:
+        if entry.kind == "view":
             for source in entry.view.sources.values():
                 self.publish(source)
-            publish_view(self.spark, name, entry.view)
+            define_session_view(self.spark, name, entry.view)
+        else:
+            self.table(name).read().createOrReplaceTempView(sql_name(name))
         self._published.add(name.lower())
         return sql_name(name)
 
     def lineage(self, name: str) -> set[str]:
         """An object's name and, for a view, the names of all that it reads at any depth."""
         entry = self.catalog.entry(name)
-        sources = entry.view.sources.values() if entry.view and not entry.table_id else ()
+        sources = entry.view.sources.values() if entry.kind == "view" else ()
         return {name.lower()}.union(*map(self.lineage, sources))
 
     def table_by_id(self, table_id: str) -> Table:

@@ -5,15 +5,15 @@ change, and a step that is on record is skipped, so a restarted job applies it e
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conversion import from_value
 from tillhouse.operators.conforming import conform, literals_as_text
 from tillhouse.operators.joins import distinct_keys
-from tillhouse.schemas import Field, fields_of
+from tillhouse.schemas import Field
 from tillhouse.session import run_together
 from tillhouse.warehouse.folders import PART_FIELDS
 from tillhouse.warehouse.history import Content, History, Part
@@ -121,15 +121,15 @@ def _find(table: Table, history: History, where: Column) -> _Matches:
 
 def _assign(rows: DataFrame, assigned: Mapping[Field, Column], matched: Column) -> DataFrame:
     """Compute all new values from the old row, and check only those against their columns."""
-    new_values = [F.when(matched, value) for value in assigned.values()]
-    new_fields = [replace(field, name=f"_new_{field.name}") for field in assigned]
-    staged = conform(rows.select("*", *new_values), (*fields_of(rows), *new_fields))
-    return staged.withColumns(
-        {
-            field.name: F.when(matched, F.col(new.name)).otherwise(F.col(field.name))
-            for field, new in zip(assigned, new_fields)
-        }
-    ).select(*rows.columns)
+    new = {field: f"_new{position}" for position, field in enumerate(assigned)}
+    staged = rows.withColumns({new[field]: F.when(matched, assigned[field]) for field in new})
+    types = dict(staged.dtypes)
+
+    def stored(field: Field) -> Column:
+        checked = F.expr(from_value(new[field], types[new[field]], field))
+        return F.when(matched, checked).otherwise(F.col(field.name))
+
+    return staged.withColumns({field.name: stored(field) for field in new}).drop(*new.values())
 
 
 def _commit(

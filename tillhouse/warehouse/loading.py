@@ -65,7 +65,7 @@ class UnfinishedLoad:
         """Log the files and commit. An aborted load commits its rejects and log, then raises."""
         rejects = [part for part in self.parts if part.content is Content.REJECTS]
         aborted = OnError(on_error) is OnError.ABORT and bool(rejects)
-        run = _next_run(self.based_on)
+        run = runs_so_far(self.based_on) + 1
         log = []
         if self.parts:
             files = self._file_log(run, aborted)
@@ -127,7 +127,7 @@ def begin_load_of(table: Table, stage: Stage, lines: DataFrame) -> UnfinishedLoa
     history = table.history
     fields = history.definition.fields
     file_path = stage.decode_path(F.col(ENCODED_PATH))
-    set_by_load = {FILE_PATH.name: file_path, LOAD_RUN.name: F.lit(_next_run(history))}
+    set_by_load = {FILE_PATH.name: file_path, LOAD_RUN.name: F.lit(runs_so_far(history) + 1)}
     rejected = F.col(REASON).isNotNull()
     records = parse_records(lines, [f for f in fields if not f.set_by_load], stage.file_format)
     records = records.withColumns(
@@ -145,8 +145,21 @@ def begin_load_of(table: Table, stage: Stage, lines: DataFrame) -> UnfinishedLoa
 
 def pending_files(table: Table, stage: Stage) -> DataFrame:
     """The stage's files that are new, that changed in size or time, or whose load was aborted."""
-    settled = load_log(table).where("settled").withColumnRenamed("file_name", "file_path")
-    return stage.list_files().join(settled, ["file_path", "size_bytes", "last_modified"], "anti")
+    return _unsettled(table, stage.list_files())
+
+
+def pending_lines(table: Table, stage: Stage, lines: DataFrame) -> DataFrame:
+    """Those of the stage's lines that belong to pending files."""
+    identity = {
+        "file_path": stage.decode_path(F.col(ENCODED_PATH)),
+        "size_bytes": F.col(FILE_SIZE),
+        "last_modified": from_epoch_micros(F.col(FILE_MICROS)),
+    }
+    return _unsettled(table, lines.withColumns(identity)).select(*lines.columns)
+
+
+def runs_so_far(history: History) -> int:
+    return history.progress.get(LOAD_RUN.name, 0)
 
 
 def load_log(table: Table) -> DataFrame:
@@ -161,8 +174,9 @@ def rejected_records(table: Table) -> DataFrame:
     return rejects.toDF("file_name", "reason", "column_name", "line_text")
 
 
-def _next_run(history: History) -> int:
-    return history.progress.get(LOAD_RUN.name, 0) + 1
+def _unsettled(table: Table, files: DataFrame) -> DataFrame:
+    settled = load_log(table).where("settled").withColumnRenamed("file_name", "file_path")
+    return files.join(settled, ["file_path", "size_bytes", "last_modified"], "left_anti")
 
 
 def _lines_to_load(

@@ -39,12 +39,14 @@ def expire_history(table: Table, now: datetime | None = None, scrub: bool = True
         _scrub_oldest_version(table)
 
 
-def expire_dropped(warehouse: Warehouse, now: datetime | None = None) -> list[str]:
+def expire_dropped(
+    warehouse: Warehouse, namespace: str = "", now: datetime | None = None
+) -> list[str]:
     """Give up the tables that have been dropped for longer than their retention; name them."""
     now = now or warehouse.clock()
     expired = {
         table_id: name
-        for name, table_id, dropped_at in warehouse.catalog.dropped_tables()
+        for name, table_id, dropped_at in warehouse.catalog.dropped_tables(namespace)
         if dropped_at + timedelta(warehouse.table_by_id(table_id).definition.retention_days) < now
     }
     warehouse.catalog.forget(set(expired))

@@ -7,7 +7,7 @@ from string import Formatter
 
 from pyspark.sql import SparkSession
 
-from tillhouse.functions.sql_text import identifier, string_literal
+from tillhouse.functions.sql_text import identifier
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,6 @@ def sql_name(name: str) -> str:
     return name.lower().replace(".", "__")
 
 
-def publish_view(spark: SparkSession, name: str, view: View) -> None:
+def define_session_view(spark: SparkSession, name: str, view: View) -> None:
     """Define a view by its text; one made from a DataFrame would keep that frame's old files."""
-    comment = f"COMMENT {string_literal(view.comment)}" if view.comment else ""
-    target = identifier(sql_name(name))
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {target} {comment} AS {view.text}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {identifier(sql_name(name))} AS {view.text}")
