@@ -52,7 +52,7 @@ def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def untouched_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return null_safe_join(rows, changes.select(*key).distinct(), key, "left_anti")
+    return null_safe_join(rows, changes.select(*key), key, "left_anti")
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import DATE_SHAPE, TIME_SHAPE, cast_if_shaped, number_shape
-from tillhouse.operators.joins import as_lookup, distinct_keys, union_all
+from tillhouse.operators.joins import as_lookup, distinct_keys, union_all, unpartitioned
 from tillhouse.schemas import MONEY
+from tillhouse.scratch import materialize
+from tillhouse.session import run_concurrently
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.warehouse.core import Warehouse
 
@@ -70,21 +72,25 @@ def order_view_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once in their table; one distinct row means plain copies."""
-    return union_all(
-        repeated_keys(read_table(spark, data_dir, name), key).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, key in ROW_IDS.items()
-    )
+
+    def audit(name: str) -> DataFrame:
+        repeats = repeated_keys(read_table(spark, data_dir, name), ROW_IDS[name])
+        return repeats.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(run_concurrently(spark, audit, ROW_IDS))
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """``row_count`` and ``distinct_rows`` per repeated ``key_value``.
 
-    Copies are counted inside each task and the shuffle goes by whole rows, so no key is hot.
+    The repeated keys are found from the key column alone, and only their rows are compared in
+    full. While those keys are few enough to broadcast, no other row is shuffled.
     """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+    repeated = materialize(counts.where(F.col("_rows") > 1).select(key), "repeated-keys")
     return (
-        rows.where(F.col(key).isNotNull())
+        rows.join(repeated, key, "left_semi")
+        .withColumn(key, unpartitioned(key))
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.col(key).alias("key_value"))

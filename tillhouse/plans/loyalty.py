@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import as_changes
 from tillhouse.operators.components import connected_components, links_by_shared_value
-from tillhouse.operators.joins import as_lookup, distinct_keys
+from tillhouse.operators.joins import as_lookup
 from tillhouse.operators.ordering import top_with_ties
 from tillhouse.plans import model
 from tillhouse.plans.time_travel import store_orders
@@ -107,7 +107,7 @@ def refresh_metrics(
 
     # Every stored row of a changed order counts, hidden or not: it may name its former customer.
     stored_rows = orders.folders.read(history.data_parts(reflected), orders.fields)
-    former = stored_rows.join(distinct_keys(changes, "order_id"), "order_id", "left_semi")
+    former = stored_rows.join(changes.select("order_id"), "order_id", "left_semi")
     named = former.select("customer_id").union(changes.select("customer_id"))
     affected = materialize(named.dropna().distinct(), "customers")
     tables = {name: rows.join(affected, "customer_id", "left_semi") for name, rows in tables.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import EPOCH, MICROSECOND, timestamp_literal
 from tillhouse.sources.stage import Stage
 
-LINES_PER_PIECE = 500_000
+LINES_PER_PIECE = 200_000
 
 
 def archived_files(lines: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ from tillhouse.operators.changes import (
     latest_changes,
 )
 from tillhouse.operators.conforming import conform, refusing_misfits
-from tillhouse.operators.joins import distinct_keys
 from tillhouse.schemas import names
 from tillhouse.session import run_together
 from tillhouse.warehouse.history import Content, Part
@@ -45,7 +44,8 @@ def apply_feed(
     if position := table.history.progress.get(FEED_POSITION):
         applied_until = timestamp_literal(datetime.fromisoformat(position))
         feed = feed.where(F.col("committed_at") > applied_until)
-    changes = feed_as_changes(feed, names(table.fields)).hint("rebalance", COMMIT)
+    changes = feed_as_changes(feed, names(table.fields))
+    changes = latest_changes(changes, (COMMIT, *table.definition.key))
     parts, statements = run_together(
         table.spark,
         lambda: _write_changes(table, changes, by_commit=True),
@@ -65,6 +65,7 @@ def merge_changes(
 ) -> None:
     """Commit changes that may be older or newer than those already stored.
 
+    Pass them through ``latest_changes`` first if one key can have many, so that reads stay even.
     When change folders have piled up, the same commit merges them into one. Deletes are kept
     in it, so that a late change can never bring a deleted key back.
     """
@@ -107,7 +108,7 @@ def diff_versions(table: Table, earlier: int, later: int, key: str, amount: str)
     states = [table.read(earlier), table.read(later)]
     changes = changes_between(table, earlier, later) if key in table.definition.key else None
     if changes is not None:
-        states = [state.join(distinct_keys(changes, key), key, "left_semi") for state in states]
+        states = [state.join(changes.select(key), key, "left_semi") for state in states]
     return diff_by_key(*states, key, amount)
 
 
