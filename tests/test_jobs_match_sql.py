@@ -74,6 +74,8 @@ CASES = [
     (time_travel.orders_before_statement, time_travel_sql.ORDERS_BEFORE_STATEMENT),
     (time_travel.clone_at_offset, time_travel_sql.ORDERS_AT_OFFSET),
     (time_travel.order_version_diff, time_travel_sql.CHANGED_ORDERS),
+    (time_travel.order_row_history, time_travel_sql.ORDER_ROW_HISTORY),
+    (time_travel.order_commit_impact, time_travel_sql.COMMIT_IMPACT),
     (time_travel.expire_snapshots, time_travel_sql.VERSIONS_AFTER_EXPIRY),
     (copies.clone_and_append, copies_sql.TRUCKS_AND_APPENDED_CLONE),
     (copies.clone_scratch, copies_sql.SCRATCH_CLONE_ROWS),
@@ -81,6 +83,8 @@ CASES = [
     (copies.restore_dropped, copies_sql.READABILITY_BY_STEP),
     (audits.order_view_loss_audit, audits_sql.LINE_OUTCOMES),
     (audits.repeated_key_audit, audits_sql.REPEATED_KEYS),
+    (audits.dangling_key_audit, audits_sql.DANGLING_KEYS),
+    (audits.resent_file_audit, audits_sql.RESENT_FILES),
     (audits.order_amount_mismatches, audits_sql.AMOUNT_MISMATCHES),
     (audits.order_charges_table, audits_sql.TYPED_CHARGES),
     (sales.orders_by_total, sales_sql.RANKED_ORDERS),

@@ -51,7 +51,9 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in JOB_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and required(function) == ["spark", "data_dir"]
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and required(function) == ["spark", "data_dir"]
     }
 
 

@@ -61,6 +61,24 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     return untouched_rows(rows, changes, key).unionByName(written)
 
 
+def row_lifetimes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every row that was ever visible, with the commits that wrote it and that ended it.
+
+    ``written_in`` is null for the original rows and ``ended_in`` for the current ones. A key's
+    window holds one row per commit, however many changes or copies the key has.
+    """
+    next_commit = F.lead(COMMIT).over(Window.partitionBy(*key).orderBy(COMMIT))
+    written = (
+        latest_changes(changes, (COMMIT, *key))
+        .withColumn("ended_in", next_commit)
+        .where(~F.col(DELETED))
+        .select(*rows.columns, F.col(COMMIT).alias("written_in"), "ended_in")
+    )
+    first_changes = changes.groupBy(*key).agg(F.min(COMMIT).alias("ended_in"))
+    original = null_safe_join(rows, first_changes, key, "left")
+    return written.unionByName(original, allowMissingColumns=True)
+
+
 def diff_by_key(before: DataFrame, after: DataFrame, key: str, amount: str) -> DataFrame:
     """One row per non-null key whose rows differ in number or content between two states.
 

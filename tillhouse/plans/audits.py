@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import DATE_SHAPE, TIME_SHAPE, cast_if_shaped, number_shape
 from tillhouse.operators.joins import as_lookup, distinct_keys, union_all, unpartitioned
+from tillhouse.plans.model import MAIN_FOLDERS
+from tillhouse.plans.staging import archived_lines
 from tillhouse.schemas import MONEY
 from tillhouse.scratch import materialize
 from tillhouse.session import run_concurrently
+from tillhouse.sources.archive import archived_files
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.warehouse.core import Warehouse
 
@@ -21,6 +24,15 @@ ROW_IDS = {
     "pos_location": "location_id",
     "customer_loyalty": "customer_id",
 }
+# Each table that holds the id of another, and that other table.
+LINKS = (
+    ("order_detail", "order_header"),
+    ("order_detail", "menu"),
+    ("order_header", "truck"),
+    ("order_header", "pos_location"),
+    ("order_header", "customer_loyalty"),
+    ("truck", "franchise"),
+)
 CHARGE_DIGITS = 30
 
 
@@ -98,6 +110,55 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def dangling_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each link between two raw tables, the rows whose id is null or leads nowhere."""
+
+    def audit(table: str, target: str) -> DataFrame:
+        key = ROW_IDS[target]
+        used = read_table(spark, data_dir, table).groupBy(key).agg(F.count("*").alias("uses"))
+        known = read_table(spark, data_dir, target).select(
+            F.col(key).cast(used.schema[key].dataType), F.lit(True).alias("known")
+        )
+        dangling = F.col(key).isNotNull() & F.col("known").isNull()
+        return used.join(known.distinct(), key, "left").agg(
+            F.lit(table).alias("table_name"),
+            F.lit(key).alias("column_name"),
+            F.zeroifnull(F.sum("uses")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.col(key).isNull(), F.col("uses")))).alias("null_rows"),
+            F.zeroifnull(F.sum(F.when(dangling, F.col("uses")))).alias("dangling_rows"),
+            F.count_if(dangling).alias("dangling_ids"),
+        )
+
+    return union_all(audit(table, target) for table, target in LINKS)
+
+
+def resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged files that repeat lines of an earlier file, which a load would store twice.
+
+    A line is credited only to the first file of its table that held it, so files are never
+    compared pairwise. Lines are shuffled as SHA-256 digests of their whole text.
+    """
+    lines = archived_lines(spark, data_dir, MAIN_FOLDERS.values())
+    folder = F.substring_index("file_path", "/", 2)
+    digest = F.unhex(F.sha2(F.concat_ws("/", folder, "line_text"), 256))
+    held = lines.select("file_path", digest.alias("digest")).join(
+        as_lookup(archived_files(lines), "file_path"), "file_path"
+    )
+    file = F.struct("file_time", "file_path")
+    shared = (
+        held.groupBy("digest")
+        .agg(F.min(file).alias("first"), F.max(file).alias("last"))
+        .where(F.col("first") != F.col("last"))
+        .select("digest", F.col("first.file_path").alias("earlier_file"))
+    )
+    return (
+        held.join(as_lookup(shared, "digest"), "digest")
+        .where(F.col("file_path") != F.col("earlier_file"))
+        .groupBy("file_path", "earlier_file", "line_count")
+        .agg(F.count("*").alias("resent_lines"))
+    )
+
+
 def order_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order headers whose amount differs from the sum of their lines, and by how much."""
     line_totals = (

@@ -1,6 +1,7 @@
 """The results of ``audits`` in DuckDB SQL."""
 
-from tillhouse.plans.audits import ROW_IDS
+from tillhouse.plans.audits import LINKS, ROW_IDS
+from tillhouse.plans.model import MAIN_FOLDERS
 
 LINE_OUTCOMES = """
 WITH with_truck AS (FROM order_header JOIN truck USING (truck_id)),
@@ -26,6 +27,31 @@ REPEATED_KEYS = " UNION ALL ".join(
     for table, key in ROW_IDS.items()
 )
 
+DANGLING_KEYS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{ROW_IDS[target]}' AS column_name, count(*) AS row_count,
+               count(*) - count(id) AS null_rows, count(id) FILTER (lost) AS dangling_rows,
+               count(DISTINCT id) FILTER (lost) AS dangling_ids
+        FROM (SELECT id, NOT EXISTS (FROM {target} WHERE {ROW_IDS[target]} = id) AS lost
+              FROM (SELECT {ROW_IDS[target]} AS id FROM {table}))"""
+    for table, target in LINKS
+)
+
+RESENT_FILES = f"""
+WITH lines AS (
+    SELECT *, regexp_extract(file_path, '^({"|".join(MAIN_FOLDERS.values())})/') AS folder,
+           max(staged_at) OVER file AS file_time, count(*) OVER file AS line_count
+    FROM stage_lines WHERE folder != '' WINDOW file AS (PARTITION BY file_path)
+)
+SELECT file_path, earlier_file, line_count, count(*) AS resent_lines
+FROM (
+    SELECT *, first(file_path) OVER (
+        PARTITION BY folder, line_text ORDER BY file_time, file_path
+    ) AS earlier_file
+    FROM lines
+)
+WHERE file_path != earlier_file GROUP BY ALL
+"""
+
 AMOUNT_MISMATCHES = """
 SELECT *, abs(order_amount - line_total) AS difference
 FROM (

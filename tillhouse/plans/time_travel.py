@@ -6,6 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import from_epoch_micros
+from tillhouse.operators.changes import feed_as_changes, row_lifetimes
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.model import raw_name, scratch_warehouse_with, store_table
 from tillhouse.session import run_concurrently
@@ -67,6 +69,38 @@ def order_version_diff(
     return diff_versions(orders, earlier, later, "order_id", "order_total")
 
 
+def order_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every order, valid from one commit up to but not including another.
+
+    One filter on this result gives the table at any moment, also after its history has expired.
+    A null ``valid_from`` means from the start, and a null ``valid_to`` means until now.
+    """
+    orders = read_table(spark, data_dir, "order_header")
+    changes = feed_as_changes(read_table(spark, data_dir, "order_changes"), orders.columns)
+    return row_lifetimes(orders, changes, ["order_id"]).select(
+        *orders.columns,
+        from_epoch_micros(F.col("written_in")).alias("valid_from"),
+        from_epoch_micros(F.col("ended_in")).alias("valid_to"),
+    )
+
+
+def order_commit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and sales that each commit added and removed, to find the one to go back before."""
+    events = order_row_history(spark, data_dir).selectExpr(
+        "stack(2, valid_from, 1, valid_to, -1) AS (committed_at, sign)", "order_total"
+    )
+    return (
+        events.where(F.col("committed_at").isNotNull())
+        .groupBy("committed_at")
+        .agg(
+            F.count_if(F.col("sign") > 0).alias("rows_added"),
+            F.count_if(F.col("sign") < 0).alias("rows_removed"),
+            F.zeroifnull(F.sum(F.col("sign") * F.col("order_total"))).alias("sales_change"),
+        )
+        .orderBy("committed_at")
+    )
+
+
 def expire_snapshots(
     spark: SparkSession,
     data_dir: str,

@@ -37,6 +37,28 @@ LEFT JOIN (SELECT order_id, count(*) n, sum(order_total) total FROM later GROUP
     USING (order_id)
 """
 
+ORDER_ROW_HISTORY = """
+WITH written AS (
+    SELECT *, NULL::TIMESTAMP AS valid_from FROM order_header
+    UNION ALL
+    SELECT * EXCLUDE (change_id, statement_id, committed_at, op), committed_at FROM order_changes
+    QUALIFY op != 'DELETE' AND change_id = max(change_id) OVER (PARTITION BY order_id, committed_at)
+)
+SELECT *, (
+    SELECT min(committed_at) FROM order_changes c
+    WHERE c.order_id = written.order_id AND committed_at > coalesce(valid_from, '-infinity')
+) AS valid_to
+FROM written
+"""
+
+COMMIT_IMPACT = f"""
+SELECT committed_at, count(*) FILTER (edge = 'valid_from') AS rows_added,
+       count(*) FILTER (edge = 'valid_to') AS rows_removed,
+       coalesce(sum(if(edge = 'valid_from', order_total, -order_total)), 0) AS sales_change
+FROM (UNPIVOT ({ORDER_ROW_HISTORY}) ON valid_from, valid_to INTO NAME edge VALUE committed_at)
+GROUP BY committed_at
+"""
+
 VERSIONS_AFTER_EXPIRY = f"""
 WITH moments AS (SELECT committed_at AS made_at FROM order_changes UNION SELECT TIMESTAMP '-infinity'),
 versions AS (
