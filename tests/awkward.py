@@ -17,7 +17,8 @@ TICK = timedelta(microseconds=1)
 DOCUMENTS = [
     '{"menu_item_health_metrics":[{"ingredients":["Rice","Lime","Rice"]}],"menu_item_id":1}',
     '{"menu_item_id":"12","menu_item_health_metrics":[{"ingredients":[null,"rice",7,{"a":1}]}]}',
-    '{"menu_item_health_metrics":[{"ingredients":["Hot \\"Red\\", \\u00e9"]},{"ingredients":["B"]}]}',
+    '{"menu_item_health_metrics":[{"ingredients":["Hot \\"Red\\", \\u00e9"]},'
+    '{"ingredients":["B"]}]}',
     '{"menu_item_health_metrics":[{"ingredients":[]}],"menu_item_id":1.5}',
     '{"menu_item_health_metrics":[{"Ingredients":["Rice"]}],"menu_item_id":true}',
     '{"menu_item_health_metrics":[{"ingredients":"Rice"}],"menu_item_id":9223372036854775808}',
@@ -29,6 +30,8 @@ DOCUMENTS = [
 
 AMOUNT_TEXTS = ["1.5", " 0.80 ", "-0.00005", "+7", "1,25", "10%", "1e2", ".5", "5.", "", "  ", "٣"]
 CITIES = ["Dunquay", "dunquay ", "Straße", "STRASSE", "Tolvérin"]
+DISHES = ["Mango Sticky Rice", "Mango Sticky Rice ", "CHICKENpie", "Éclair", "😀", "～"]
+SERVING_TIMES = ["2025-03-09 02:30:00", " 2025-01-01 00:00:00 ", "2025-02-30 12:00:00", "soon", ""]
 
 VALUES_BY_NAME = {
     "order_id": range(1, 40),
@@ -48,7 +51,7 @@ VALUES_BY_NAME = {
     "iso_currency": ["XQA"],
     "order_currency": ["USD", "USD", "€€€", "DOLLAR"],
     "truck_brand_name": ["Polar Ladle", "Polar Ladle", "polar ladle"],
-    "menu_item_name": ["Mango Sticky Rice", "Mango Sticky Rice ", "CHICKENpie", "Éclair", "😀", "～"],
+    "menu_item_name": DISHES,
     "item_category": ["Snack", "snack"],
     "item_subcategory": ["Warm Option", "Cold Option"],
     "menu_item_health_metrics_obj": DOCUMENTS,
@@ -57,7 +60,7 @@ VALUES_BY_NAME = {
     "shift_start_time": ["08:00:00", "08:00:00", "16:00:00.123456789", "24:00:00"],
     "shift_end_time": ["15:00:00"],
     "order_ts": [NEWEST_ORDER, CUTOFF, CUTOFF - TICK, datetime(2024, 12, 31, 23, 59, 59, 999999)],
-    "served_ts": ["2025-03-09 02:30:00", " 2025-01-01 00:00:00 ", "2025-02-30 12:00:00", "soon", ""],
+    "served_ts": SERVING_TIMES,
     "order_tax_amount": AMOUNT_TEXTS,
     "order_discount_amount": AMOUNT_TEXTS,
 }
@@ -130,7 +133,7 @@ def _changes(chance: random.Random) -> list[dict]:
     changes = []
     for change_id, row in zip(chance.sample(range(1000), len(rows)), rows):
         statement_id, committed_at = chance.choice(commits)
-        change = {"change_id": change_id, "statement_id": statement_id, "committed_at": committed_at}
+        change = dict(change_id=change_id, statement_id=statement_id, committed_at=committed_at)
         op = chance.choice(["INSERT", "UPDATE", "DELETE", "delete"])
         changes.append({**row, **change, "op": op, "order_id": chance.randrange(25, 45)})
     return changes
@@ -146,7 +149,8 @@ def _stage_lines(chance: random.Random) -> list[dict]:
     for table, folder in sorted({*MAIN_FOLDERS.items(), *SUBSET_FOLDERS.items()}):
         if table != "country":
             lines = [csv_line(row) for row in _rows(chance, table, ROW_COUNTS.get(table, 10))]
-            files.update({f"{folder}/{name}": lines[i :: len(names)] for i, name in enumerate(names)})
+            for first, name in enumerate(names):
+                files[f"{folder}/{name}"] = lines[first :: len(names)]
     rows = []
     for path, lines in files.items():
         file_time = datetime(2026, 1, chance.choice([3, 15, 28]))

@@ -15,11 +15,14 @@ from tillhouse.warehouse.core import Warehouse
 def spark(tmp_path_factory):
     session = build_session(
         "tests",
-        "local[*]",
+        # A failed task is tried once more, as on a cluster.
+        "local[*,2]",
         {
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # No result may depend on the zone, nor a split of hot keys on being forced.
             "spark.sql.session.timeZone": "America/New_York",

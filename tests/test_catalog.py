@@ -4,19 +4,18 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import values
+from tests.support import assert_same_rows, values
 from tillhouse.errors import ConcurrentChange, HistoryUnavailable, NameInUse, NotFound
-from tillhouse.warehouse import edits
+from tillhouse.warehouse import edits, listings
 from tillhouse.warehouse.cloning import clone_namespace, clone_table
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.history import Lifetime
 from tillhouse.warehouse.journal import Journal
 from tillhouse.warehouse.materialized import create_materialized_view, refresh
-from tillhouse.warehouse.views import View
 
 NAME = "shop.raw.things"
 COPY = "shop.raw.copy"
-DOUBLED = View("SELECT id * 2 AS id FROM {source}", {"source": NAME}, "Twice each thing's id")
+DOUBLED = f"SELECT id * 2 AS id FROM {NAME}"
 
 
 @pytest.fixture
@@ -96,7 +95,7 @@ def test_drop_and_restore(spark, warehouse, table, name):
     with pytest.raises(AnalysisException):
         spark.table(published)
     warehouse.reopen().restore(name)
-    assert values(warehouse.sql(f"FROM {published}")) == [1, 2]
+    assert values(warehouse.sql(f"FROM {NAME}")) == [1, 2]
 
 
 def test_restore_needs_a_free_name_and_a_live_parent(spark, warehouse, table):
@@ -116,19 +115,48 @@ def test_restore_needs_a_free_name_and_a_live_parent(spark, warehouse, table):
 
 def test_stacked_views_show_current_rows_in_every_session(spark, warehouse, table):
     warehouse.create_view("shop.views.doubled", DOUBLED)
-    on_top = View(DOUBLED.query, {"source": "shop.views.doubled"})
-    warehouse.create_view("shop.views.fourfold", on_top)
+    warehouse.create_view("shop.views.fourfold", "SELECT id * 2 AS id FROM shop.views.doubled")
     published = warehouse.publish("shop.views.fourfold")
     edits.insert_values(table, [[3]])
     assert values(spark.table(published)) == [4, 8, 12]
 
     edits.insert_values(warehouse.reopen().table(NAME), [[4]])
-    large = warehouse.sql("SELECT * FROM SHOP__views__fourfold WHERE id > :n", {"n": 8})
+    large = warehouse.sql("SELECT * FROM SHOP.views.fourfold WHERE id > :n", {"n": 8})
     assert values(large) == [12, 16]
-    assert tuple(warehouse.objects("%DOUBLED").first())[1:] == ("view", DOUBLED.comment)
     with pytest.raises(ValueError):
-        circular = View(DOUBLED.query, {"source": "shop.views.fourfold"})
-        warehouse.create_view("shop.views.doubled", circular, replace=True)
+        warehouse.create_view("shop.views.doubled", "FROM shop.views.fourfold", replace=True)
+
+
+def test_a_name_in_quotes_or_in_a_comment_is_only_text(warehouse, table):
+    query = f"""SELECT '{NAME}', "it's {NAME}", t.id -- isn't {NAME}\nFROM {NAME} t"""
+    assert_same_rows(warehouse.sql(query), [(NAME, f"it's {NAME}", number) for number in (1, 2)])
+    assert warehouse.sources_of(f"SELECT '{NAME}' /* {NAME} */") == []
+
+
+def test_a_view_whose_table_is_dropped_cannot_be_read_until_it_is_back(warehouse, table):
+    warehouse.create_view("shop.views.doubled", DOUBLED)
+    warehouse.drop(NAME)
+    with pytest.raises(NotFound):
+        warehouse.read("shop.views.doubled")
+    warehouse.restore(NAME)
+    assert values(warehouse.read("shop.views.doubled")) == [2, 4]
+
+
+def test_objects_columns_and_versions_can_be_listed(warehouse, table):
+    warehouse.create_view("shop.views.doubled", DOUBLED, "Twice each thing's id")
+    clone_table(warehouse, NAME, COPY, lifetime=Lifetime.TRANSIENT)
+    edits.insert_values(table, [[3]])
+    assert_same_rows(
+        listings.list_objects(warehouse, "SHOP.%.%"),
+        [
+            (NAME, "table", "permanent", 1, None),
+            (COPY, "table", "transient", 0, None),
+            ("shop.views.doubled", "view", None, None, "Twice each thing's id"),
+        ],
+    )
+    for name in (NAME, "shop.views.doubled"):
+        assert_same_rows(listings.describe(warehouse, name), [("id", "bigint", None, None)])
+    assert values(listings.list_versions(table), "operation") == ["create", "insert"]
 
 
 def test_a_materialized_view_changes_only_with_a_refresh(warehouse, table):

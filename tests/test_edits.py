@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, values
 from tillhouse.errors import ValueDoesNotFit
 from tillhouse.plans import procedures
-from tillhouse.plans.model import raw_name, scratch_warehouse_with
+from tillhouse.plans.model import raw_name
+from tillhouse.plans.raw_layer import warehouse_with
 from tillhouse.schemas import MONEY, Field
 from tillhouse.sources.tables import literal_rows, read_table
 from tillhouse.warehouse import edits
@@ -87,7 +88,7 @@ def test_a_purge_rewrites_only_the_month_of_its_cutoff(spark, warehouse):
 
 
 def test_purging_lines_twice_deletes_nothing_more(spark, awkward_dir):
-    warehouse = scratch_warehouse_with(spark, awkward_dir, ["order_header", "order_detail"])
+    warehouse = warehouse_with(spark, awkward_dir, ["order_header", "order_detail"])
     lines, orders = warehouse.tables().values()
     before = lines.read().count()
     deleted = procedures.purge_lines_without_order(lines, orders)
@@ -97,9 +98,15 @@ def test_purging_lines_twice_deletes_nothing_more(spark, awkward_dir):
 
 @pytest.mark.parametrize("stop_after", [1, 3])
 def test_maintenance_ends_the_same_wherever_it_stopped(spark, awkward_dir, stop_after):
-    warehouse = scratch_warehouse_with(spark, awkward_dir, ["order_header", "menu"])
+    warehouse = warehouse_with(spark, awkward_dir, ["order_header", "menu"])
     undisturbed = procedures.run_maintenance(warehouse, "night", target="other")
     procedures.run_maintenance(warehouse, "night", last_step=stop_after)
     assert_same_rows(procedures.run_maintenance(warehouse.reopen(), "night"), undisturbed)
     for name in ("order_header", "menu"):
         assert_same_rows(warehouse.read(raw_name(name)), read_table(spark, awkward_dir, name))
+
+
+def test_a_new_maintenance_run_starts_again_from_the_originals(spark, awkward_dir):
+    warehouse = warehouse_with(spark, awkward_dir, ["order_header", "menu"])
+    monday = procedures.run_maintenance(warehouse, "monday")
+    assert_same_rows(procedures.run_maintenance(warehouse, "tuesday"), monday)

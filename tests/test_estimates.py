@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, query, write_tables
-from tillhouse.plans import estimates, learning
+from tillhouse.plans import audits, estimates, learning
+from tillhouse.plans.audits_sql import EXACT_COLUMN_PROFILE
 from tillhouse.plans.estimates_sql import EXACT_ITEM_LINES, EXACT_LOCATION_VISITORS
 from tillhouse.plans.learning_sql import CUSTOMER_HABITS, SHIFT_SALES
 from tillhouse.plans.sales_sql import LINE_PROFITS
@@ -32,7 +33,8 @@ def test_estimated_medians_are_near_the_middle_rank(spark, any_dir):
 
 def test_estimated_visitors_are_close(spark, any_dir):
     exact = {row[:2]: row[2] for row in query(any_dir, EXACT_LOCATION_VISITORS)}
-    found = {row[:2]: row[2] for row in estimates.approx_location_visitors(spark, any_dir).collect()}
+    estimated = estimates.approx_location_visitors(spark, any_dir).collect()
+    found = {row[:2]: row[2] for row in estimated}
     assert found.keys() == exact.keys()
     assert all(abs(found[key] - true) <= max(2, 0.05 * true) for key, true in exact.items())
 
@@ -46,6 +48,13 @@ def test_best_sellers_are_complete_and_close(spark, any_dir):
     assert all(abs(lines - exact[item]) <= 0.001 * total for item, lines in found.items())
 
 
+def test_a_column_profile_is_exact_but_for_its_distinct_counts(spark, any_dir):
+    exact = {row[:-1]: row[-1] for row in query(any_dir, EXACT_COLUMN_PROFILE)}
+    found = {row[:-1]: row[-1] for row in audits.column_profile(spark, any_dir).collect()}
+    assert_same_rows(found, exact)
+    assert all(abs(found[column] - true) <= 0.05 * true for column, true in exact.items())
+
+
 def split_shifts(data_dir):
     shifts = query(data_dir, SHIFT_SALES)
     cutoff = shifts and max(shift[1] for shift in shifts) - timedelta(days=90)
@@ -65,7 +74,10 @@ def test_the_forecast_beats_the_mean_without_seeing_held_out_sales(spark, larger
     error = sum(abs(predicted[shift[:3]] - float(shift[3])) for shift in held_out)
     assert error <= 0.7 * sum(abs(mean - float(shift[3])) for shift in held_out)
 
-    tables = {n: pq.read_table(f"{larger_dir}/{n}.parquet").to_pylist() for n in ("order_header", "truck")}
+    tables = {
+        name: pq.read_table(f"{larger_dir}/{name}.parquet").to_pylist()
+        for name in ("order_header", "truck")
+    }
     last_known = max(shift[1] for shift in past)
     for order in tables["order_header"]:
         if order["order_ts"] and order["order_total"] and order["order_ts"].date() > last_known:

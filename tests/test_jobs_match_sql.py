@@ -1,127 +1,24 @@
 """Every job with a fixed result gives the rows, names and types of its DuckDB SQL."""
 
-import pytest
-
-from tests.support import assert_matches_sql
-from tillhouse.plans import (
-    audits,
-    audits_sql,
-    copies,
-    copies_sql,
-    documents,
-    documents_sql,
-    loads,
-    loads_sql,
-    loyalty,
-    loyalty_sql,
-    maintenance,
-    maintenance_sql,
-    menu,
-    menu_sql,
-    sales,
-    sales_sql,
-    time_travel,
-    time_travel_sql,
-    views,
-    views_sql,
-)
-from tillhouse.streaming import jobs, jobs_sql
-
-CASES = [
-    (loads.warehouse_build, loads_sql.STAGED_ORDER_LINES),
-    (loads.warehouse_rebuild_subset, loads_sql.SUBSET_LOYALTY_METRICS),
-    (loads.truck_stage_load, loads_sql.STRICTLY_LOADED_TRUCKS),
-    (loads.order_header_load, loads_sql.STAGED_ORDER_HEADERS),
-    (loads.order_detail_incremental_load, loads_sql.ORDER_LINES_BY_LOAD_RUN),
-    (loads.customer_load_restart, loads_sql.STAGED_CUSTOMERS),
-    (loads.load_all_or_nothing, loads_sql.STRICT_LOAD_OUTCOMES),
-    (loads.load_rejected_records, loads_sql.REJECTED_RECORDS),
-    (loads.stage_list, loads_sql.STAGE_LISTING),
-    (loads.pending_stage_files, loads_sql.PENDING_FILES),
-    (loads.latest_loads, loads_sql.LATEST_LOADS),
-    (views.harmonized_orders, views_sql.HARMONIZED_ORDERS),
-    (views.analytics_orders, views_sql.ANALYTICS_ORDERS),
-    (views.loyalty_metrics, views_sql.LOYALTY_METRICS),
-    (views.truck_franchise_view, views_sql.MAKES_OF_OWNER),
-    (views.materialize_join, views_sql.TRUCKS_WITH_OWNERS),
-    (views.materialize_filter, views_sql.TRUCK_COUNT_OF_MAKE),
-    (menu.warm_snack_count, menu_sql.WARM_SNACK_COUNT),
-    (menu.max_price_by_subcategory, menu_sql.MAX_PRICE_BY_SUBCATEGORY),
-    (menu.median_profit_by_item, menu_sql.MEDIAN_PROFIT_BY_ITEM),
-    (menu.brand_menu_items, menu_sql.ITEMS_OF_BRAND),
-    (menu.round_profit, menu_sql.WHOLE_DOLLAR_PROFIT),
-    (menu.menu_sql_lookup, menu_sql.LISTING_BY_ID),
-    (menu.menu_price_functions, menu_sql.PRICE_EXTREMES),
-    (menu.winsorize, menu_sql.CLAMPED_PRICES),
-    (menu.menu_prices_above, menu_sql.PRICES_ABOVE_FLOOR),
-    (menu.menu_prices_above_matching, menu_sql.MATCHING_PRICES_ABOVE_FLOOR),
-    (menu.menu_prices_below, menu_sql.PRICES_BELOW_CEILING),
-    (documents.menu_ingredients, documents_sql.MENU_INGREDIENTS),
-    (documents.first_ingredient, documents_sql.FIRST_INGREDIENT),
-    (documents.document_types, documents_sql.DOCUMENT_TYPES),
-    (documents.cost_variant_table, documents_sql.TYPED_AND_DOUBLED_COSTS),
-    (documents.ingredient_demand, documents_sql.INGREDIENT_DEMAND),
-    (maintenance.purge_cutoff_preview, maintenance_sql.PURGE_PREVIEW),
-    (maintenance.purge_old_orders, maintenance_sql.ORDERS_AFTER_PURGE),
-    (maintenance.purge_orphan_lines, maintenance_sql.LINES_AFTER_PURGE),
-    (maintenance.increase_prices, maintenance_sql.MENU_AFTER_INCREASE),
-    (maintenance.decrease_item_price, maintenance_sql.MENU_AFTER_DECREASE),
-    (maintenance.clone_maintenance_run, maintenance_sql.MAINTENANCE_REPORT),
-    (maintenance.price_change_impact, maintenance_sql.PRICE_CHANGE_IMPACT),
-    (time_travel.truck_time_travel, time_travel_sql.MODEL_YEARS_BY_READ_MODE),
-    (time_travel.order_changes_merge, time_travel_sql.CURRENT_ORDERS),
-    (time_travel.orders_as_of_timestamp, time_travel_sql.ORDERS_AT_MOMENT),
-    (time_travel.orders_before_statement, time_travel_sql.ORDERS_BEFORE_STATEMENT),
-    (time_travel.clone_at_offset, time_travel_sql.ORDERS_AT_OFFSET),
-    (time_travel.order_version_diff, time_travel_sql.CHANGED_ORDERS),
-    (time_travel.order_row_history, time_travel_sql.ORDER_ROW_HISTORY),
-    (time_travel.order_commit_impact, time_travel_sql.COMMIT_IMPACT),
-    (time_travel.expire_snapshots, time_travel_sql.VERSIONS_AFTER_EXPIRY),
-    (copies.clone_and_append, copies_sql.TRUCKS_AND_APPENDED_CLONE),
-    (copies.clone_scratch, copies_sql.SCRATCH_CLONE_ROWS),
-    (copies.clone_namespace, copies_sql.CLONED_TABLE_SIZES),
-    (copies.restore_dropped, copies_sql.READABILITY_BY_STEP),
-    (audits.order_view_loss_audit, audits_sql.LINE_OUTCOMES),
-    (audits.repeated_key_audit, audits_sql.REPEATED_KEYS),
-    (audits.dangling_key_audit, audits_sql.DANGLING_KEYS),
-    (audits.resent_file_audit, audits_sql.RESENT_FILES),
-    (audits.order_amount_mismatches, audits_sql.AMOUNT_MISMATCHES),
-    (audits.order_charges_table, audits_sql.TYPED_CHARGES),
-    (sales.orders_by_total, sales_sql.RANKED_ORDERS),
-    (sales.location_sales, sales_sql.LOCATION_SALES),
-    (sales.brand_daily_sales, sales_sql.BRAND_DAILY_SALES),
-    (sales.franchise_yearly_sales, sales_sql.FRANCHISE_YEARLY_SALES),
-    (sales.sold_item_profit, sales_sql.SOLD_ITEM_PROFIT),
-    (sales.top_items_per_city, sales_sql.TOP_ITEMS_PER_CITY),
-    (sales.sales_per_resident, sales_sql.SALES_PER_RESIDENT),
-    (sales.member_profile_sales, sales_sql.MEMBER_PROFILE_SALES),
-    (loyalty.members_by_city, loyalty_sql.MEMBERS_BY_CITY),
-    (loyalty.top_loyalty_customers, loyalty_sql.TOP_CUSTOMERS),
-    (loyalty.linked_loyalty_accounts, loyalty_sql.LINKED_ACCOUNTS),
-    (loyalty.loyalty_metrics_refresh, loyalty_sql.METRICS_OF_CURRENT_ORDERS),
-    (jobs.stream_stage_load, jobs_sql.ORDER_HEADERS_WITH_FILE),
-    (jobs.stream_order_lines, views_sql.ANALYTICS_ORDERS),
-    (jobs.stream_loyalty_metrics, views_sql.LOYALTY_METRICS),
-    (jobs.stream_daily_truck_sales, jobs_sql.DAILY_TRUCK_SALES),
-    (jobs.stream_order_changes, time_travel_sql.CURRENT_ORDERS),
-]
-every_job = pytest.mark.parametrize(("job", "sql"), CASES, ids=[job.__name__ for job, _ in CASES])
+import re
 
+import pytest
 
-@every_job
-def test_on_supplied_tables(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
-
+from tests.expected import SQL_OF_JOB
+from tests.support import assert_matches_sql, explained
+from tillhouse.plans import time_travel
 
-@every_job
-def test_on_awkward_tables(spark, awkward_dir, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)
+UNSCALABLE_STEPS = "Cartesian|NestedLoop|EvalPython|InPandas|InArrow"
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    if job is time_travel.orders_before_statement:
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
+def test_a_job_matches_its_sql(spark, request, job, tables):
+    data_dir = request.getfixturevalue(tables)
+    if job is time_travel.orders_before_statement and tables == "empty_dir":
         with pytest.raises(LookupError):
-            job(spark, empty_dir)
-    else:
-        assert_matches_sql(job(spark, empty_dir), empty_dir, sql)
+            job(spark, data_dir)
+        return
+    result = job(spark, data_dir)
+    assert not re.search(UNSCALABLE_STEPS, explained(result))
+    assert_matches_sql(result, data_dir, SQL_OF_JOB[job])

@@ -1,17 +1,21 @@
+"""Loads take each file once and account for every line. The damaged lines are made up."""
+
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, query, values, write_files
-from tillhouse.errors import ConcurrentChange, LoadAborted
+from tillhouse.errors import ConcurrentChange, LoadAborted, NotFound
 from tillhouse.plans import build, loads, loads_sql
 from tillhouse.plans.model import raw_name
 from tillhouse.schemas import FILE_PATH, LOAD_RUN, Field
+from tillhouse.sources.records import CsvFormat
 from tillhouse.sources.stage import Stage
-from tillhouse.warehouse import loading
+from tillhouse.warehouse import loading, stages
 from tillhouse.warehouse.loading import OnError, begin_load, copy_into
-from tillhouse.warehouse.retention import unused_folders
+from tillhouse.warehouse.storage import unused_folders
 
 NAME = "shop.raw.things"
 FIELDS = (Field("id", "bigint"), Field("note"))
@@ -106,6 +110,46 @@ def test_of_two_overlapping_loads_only_one_commits(warehouse, table, stage, fold
     assert values(table.read()) == [1]
 
 
+def test_a_replay_rescues_malformed_records_once(table, stage, folder):
+    write_files(folder, {"till.csv": "1,a\n2;b\nx;c\ny,d\n"})
+    with pytest.raises(LoadAborted):
+        copy_into(table, stage)
+    semicolons = replace(stage, file_format=CsvFormat(";"))
+    loading.replay_rejects(table, semicolons)
+    assert table.read().isEmpty()
+
+    copy_into(table, stage, OnError.CONTINUE)
+    for _ in range(2):
+        loading.replay_rejects(table, semicolons)
+    copy_into(table, stage)
+    assert_same_rows(table.read().drop("load_run"), [(1, "a", "till.csv"), (2, "b", "till.csv")])
+    assert sum(values(logged(table), "rows_loaded")) == 2
+    refused, left_over = ["2;b", "x;c", "y,d"], ["x;c", "y,d"]
+    assert values(loading.rejected_records(table), "line_text") == sorted(refused + left_over)
+
+
+def test_a_load_keeps_the_months_of_its_table_apart(warehouse, stage, folder):
+    write_files(folder, {"a.csv": "2026-01-31\n2026-02-01\n\\N\n2026-02-30\n"})
+    table = warehouse.create_table(NAME, [Field("day", "date")], month_column="day")
+    copy_into(table, stage, OnError.CONTINUE)
+    assert [part.slice_id for part in table.history.data_parts()] == ["0", "202601", "202602"]
+    assert_same_rows(logged(table), [("a.csv", 3, 1, "Partially loaded")])
+
+
+def test_a_named_stage_keeps_its_format_and_never_owns_its_files(warehouse, table, folder):
+    write_files(folder, {"in/a.csv": "1;a,b\n", "out/b.csv": "2;c\n"})
+    stages.create_file_format(warehouse, "shop.public.tills", CsvFormat(";"))
+    stages.create_stage(warehouse, "shop.public.inbox", str(folder), "shop.public.tills")
+    copy_into(table, stages.open_stage(warehouse.reopen(), "@SHOP.public.inbox/in"))
+    assert_same_rows(table.read(), [(1, "a,b", "in/a.csv", 1)])
+
+    warehouse.drop("shop.public.inbox")
+    assert (folder / "in/a.csv").exists()
+    for name in ("@shop.public.inbox", "@shop.public.tills"):
+        with pytest.raises(NotFound):
+            stages.open_stage(warehouse, name)
+
+
 def test_loaded_documents_can_be_read_by_path(warehouse, stage, folder):
     write_files(folder, {"a.csv": '"{""a"":[1,2]}"\nnull\n\\N\n"{} x"\n"{""a"":1,""a"":1}"\n'})
     table = warehouse.create_table(NAME, [Field("doc", "variant")])
@@ -134,10 +178,8 @@ def test_a_rebuild_forgets_tables_and_loaded_files(warehouse, stage, folder):
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_the_staged_menu_keeps_the_value_of_its_documents(spark, request, tables):
     def normalized(rows):
-        return [
-            (*row[:-1], row[-1] and json.dumps(json.loads(row[-1], parse_int=float), sort_keys=True))
-            for row in rows
-        ]
+        for *listing, text in rows:
+            yield *listing, text and json.dumps(json.loads(text, parse_int=float), sort_keys=True)
 
     data_dir = request.getfixturevalue(tables)
     loaded = loads.menu_stage_load(spark, data_dir).collect()

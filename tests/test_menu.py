@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, bag, settings, values, write_rows, w
 from tillhouse.functions.documents import parse_document, type_of
 from tillhouse.functions.routines import register_routines
 from tillhouse.plans import documents, loyalty, maintenance, menu, sales, views
-from tillhouse.plans.loads import latest_loads
+from tillhouse.plans.load_audits import latest_loads
 from tillhouse.sources.metastore import declare_source_tables
 from tillhouse.sources.tables import literal_rows, read_table, register_tables
 
@@ -22,7 +22,10 @@ KINDS = {
     "INTEGER": ["-0", "100.0", "9" * 38],
     "DECIMAL": ["0.50"],
     "DOUBLE": ["1e2", "9" * 39],
-    None: ["", "NaN", "01", "[1,]", "{'a':1}", '{"a":1,"a":1}', "{} x", "[1]]", "{}}", "1,2", '1,"a":2'],
+    None: [
+        *("", "NaN", "01", "[1,]", "{'a':1}", '{"a":1,"a":1}'),
+        *("{} x", "[1]]", "{}}", "1,2", '1,"a":2'),
+    ],
 }
 
 

@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows
-from tillhouse.plans import loyalty, model
-from tillhouse.plans.time_travel import ORDERS, store_orders
+from tillhouse.plans import model, refreshes
+from tillhouse.plans.raw_layer import warehouse_with
+from tillhouse.plans.time_travel import ORDERS
 from tillhouse.plans.time_travel_sql import CURRENT_ORDERS
 from tillhouse.schemas import Field
 from tillhouse.sources.tables import literal_rows, read_table
-from tillhouse.warehouse import edits, merging, retention
+from tillhouse.warehouse import edits, merging, retention, storage
 from tillhouse.warehouse.history import Content
 
 FIELDS = (Field("id", "bigint"), Field("amount", "bigint"))
@@ -26,8 +27,14 @@ def table(warehouse):
     return warehouse.create_table("shop.raw.things", FIELDS, key=["id"], retention_days=3)
 
 
-def test_a_stopped_feed_goes_on_with_the_first_commit_not_applied(spark, warehouse, awkward_dir):
-    orders = store_orders(warehouse, awkward_dir)
+@pytest.fixture
+def orders(spark, warehouse, awkward_dir):
+    return warehouse_with(spark, awkward_dir, ["order_header"], warehouse).table(ORDERS)
+
+
+def test_a_stopped_feed_goes_on_with_the_first_commit_not_applied(
+    spark, warehouse, orders, awkward_dir
+):
     feed = read_table(spark, awkward_dir, "order_changes")
 
     def stop_after_two():
@@ -43,6 +50,16 @@ def test_a_stopped_feed_goes_on_with_the_first_commit_not_applied(spark, warehou
     assert restarted.history.parts(None, Content.ROWS) == restarted.history.parts(0)
 
 
+def test_commits_keep_their_order_in_the_hour_that_the_session_zone_skips(spark, warehouse):
+    times = [datetime(2026, 3, 8, 2, 30, 0, 1), datetime(2026, 3, 8, 3, 10)]
+    columns = "change_id bigint, statement_id string, committed_at timestamp_ntz, op string"
+    rows = [(number, f"s{number}", at, "UPDATE", 1, number) for number, at in enumerate(times)]
+    table = warehouse.create_table("shop.raw.old", FIELDS, key=["id"], at=datetime.min)
+    merging.apply_feed(table, literal_rows(spark, rows, f"{columns}, id bigint, amount bigint"))
+    assert [version.committed_at for version in table.history.versions[1:]] == times
+    assert_same_rows(table.read(), [(1, 1)])
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_any_mix_of_statements_and_expiries_keeps_all_retained_versions(
     spark, warehouse, table, clock, monkeypatch, seed
@@ -69,10 +86,10 @@ def test_any_mix_of_statements_and_expiries_keeps_all_retained_versions(
         states[commit] = rows
         if chance.random() < 0.4 or commit == 14:
             retention.expire_history(table)
-            retention.free_storage(warehouse)
+            storage.free_storage(warehouse)
             for version in table.history.versions:
                 assert_same_rows(table.read(version.number), states[version.number])
-    assert retention.unused_folders(warehouse).isEmpty()
+    assert storage.unused_folders(warehouse).isEmpty()
 
 
 def test_a_late_change_loses_even_after_folders_were_merged_and_scrubbed(
@@ -101,14 +118,13 @@ def test_versions_are_compared_in_full_after_a_rewrite(table):
     )
 
 
-def test_stored_metrics_equal_the_view_after_every_refresh(spark, warehouse, awkward_dir):
+def test_stored_metrics_equal_the_view_after_every_refresh(spark, warehouse, orders, awkward_dir):
     customers = read_table(spark, awkward_dir, "customer_loyalty")
-    orders = store_orders(warehouse, awkward_dir)
-    metrics = loyalty.create_metrics_table(warehouse)
+    metrics = refreshes.metrics_table(warehouse)
 
     def refresh_and_check():
-        assert loyalty.refresh_metrics(metrics, orders, customers)
-        assert not loyalty.refresh_metrics(metrics, orders, customers)
+        assert refreshes.refresh_metrics(metrics, orders, customers)
+        assert not refreshes.refresh_metrics(metrics, orders, customers)
         tables = {"order_header": orders.read(), "customer_loyalty": customers}
         assert_same_rows(metrics.read(), model.run_query(spark, model.LOYALTY_METRICS, tables))
 
@@ -117,3 +133,27 @@ def test_stored_metrics_equal_the_view_after_every_refresh(spark, warehouse, awk
     assert metrics.history.current.operation == "merge"
     edits.delete(orders, F.col("customer_id") < 10)
     refresh_and_check()
+
+
+def test_the_ledger_balances_after_every_kind_of_change(
+    spark, warehouse, orders, awkward_dir, clock
+):
+    ledger = warehouse.create_table("main.analytics.ledger", refreshes.LEDGER_FIELDS)
+
+    def post_and_check():
+        assert refreshes.post_to_ledger(ledger, orders)
+        assert not refreshes.post_to_ledger(ledger, orders)
+        days = orders.read().groupBy("truck_id", F.col("order_ts").cast("date"))
+        totals = days.agg(F.count("*"), F.zeroifnull(F.sum("order_total")))
+        assert_same_rows(refreshes.ledger_balances(ledger), totals)
+
+    post_and_check()
+    merging.apply_feed(orders, read_table(spark, awkward_dir, "order_changes"), post_and_check)
+    edits.delete(orders, F.col("truck_id") == 1)
+    post_and_check()
+    assert ledger.history.current.operation == "insert"
+
+    edits.delete(orders, F.col("truck_id") == 2)
+    retention.expire_history(orders, clock.advance(days=365))
+    post_and_check()
+    assert ledger.history.current.operation == "overwrite"

@@ -1,13 +1,25 @@
+import json
+import math
 import random
 import statistics
 from collections import Counter
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 
 from tests.support import assert_same_rows
+from tillhouse.functions.documents import parse_document
 from tillhouse.operators import components
-from tillhouse.operators.ordering import exact_median, rank_descending, top_with_ties
+from tillhouse.operators.duplicates import majority_rows, without_copies
+from tillhouse.operators.ordering import (
+    exact_median,
+    exact_percentiles,
+    rank_descending,
+    top_with_ties,
+)
+from tillhouse.operators.profiling import document_values
+from tillhouse.operators.sequences import missing_ranges
 from tillhouse.operators.sketches import frequent_values
 from tillhouse.sources.tables import literal_rows
 
@@ -24,11 +36,12 @@ def amounts(chance: random.Random, count: int) -> list:
 
 def test_weighted_medians_are_exact(spark):
     chance = random.Random(3)
-    rows = [(chance.choice([None, *range(40)]), v, chance.randint(1, 3)) for v in amounts(chance, 600)]
+    groups = [None, *range(40)]
+    rows = [(chance.choice(groups), value, chance.randint(1, 3)) for value in amounts(chance, 600)]
     rows.append((99, None, 1))
     expected = []
     for group in {row[0] for row in rows}:
-        members = [v for g, v, weight in rows if g == group and v is not None for _ in range(weight)]
+        members = [v for g, v, times in rows if g == group and v is not None for _ in range(times)]
         summary = (sum(members), statistics.median(members)) if members else (None, None)
         expected.append((group, len(members), *summary))
     frame = literal_rows(spark, rows, "g int, v decimal(38,4), w int")
@@ -49,6 +62,59 @@ def test_ranks_count_the_rows_before(spark):
         assert_same_rows(top_with_ties(frame, "v", count, "rank"), top)
 
 
+def test_a_percentile_is_the_value_at_its_rank(spark):
+    chance = random.Random(6)
+    rows = [(chance.choice([None, 1, 2]), value) for value in amounts(chance, 400)] + [(3, None)]
+    percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
+    expected = []
+    for group in (None, 1, 2):
+        members = sorted(value for g, value in rows if g == group and value is not None)
+        ranks = (math.ceil(percent * len(members) / 100) for percent in percents.values())
+        expected.append((group, len(members), *(members[rank - 1] for rank in ranks)))
+    frame = literal_rows(spark, rows, "g int, v decimal(38,4)")
+    assert_same_rows(exact_percentiles(frame, "v", ["g"], percents), expected)
+
+
+def test_gaps_are_found_across_every_block_border_and_at_both_ends_of_the_range(spark):
+    chance = random.Random(7)
+    borders = [0, 64, 2**22, -(2**22), 5 * 2**22, 2**43, -(2**43), 2**62]
+    numbers = {border + step for border in borders for step in range(-200, 200)}
+    numbers -= {2**22, 2**43 - 1, *chance.sample(sorted(numbers), 20)}
+    numbers |= {-(2**63), 2**63 - 1, 2**63 - 3}
+    frame = literal_rows(spark, [[number] for number in [*numbers, None, 1, 1]], "n bigint")
+    expected = [(a + 1, b - 1) for a, b in pairwise(sorted({*numbers, 1})) if b - a > 1]
+    assert_same_rows(missing_ranges(frame, "n"), expected)
+
+
+def test_copies_go_and_the_majority_decides_each_column(spark):
+    rows = [(1, "a", 7), (1, "b", None), (1, "b", None), (2, "z", None), (2, "y", None)]
+    rows += [(3, None, 1), (None, "n", 2), (None, "n", 2)]
+    frame = literal_rows(spark, rows, "id bigint, name string, size int")
+    assert_same_rows(without_copies(frame, "id"), set(rows))
+    assert_same_rows(
+        majority_rows(frame, "id"),
+        [(1, "b", 7, 3), (2, "y", None, 2), (3, None, 1, 1), (None, "n", 2, 2)],
+    )
+
+
+def test_documents_are_opened_to_their_last_level(spark):
+    kinds = {dict: "OBJECT", list: "ARRAY", str: "VARCHAR", int: "INTEGER", float: "DECIMAL"}
+
+    def walk(path, value):
+        yield path, kinds.get(type(value), "NULL_VALUE")
+        if isinstance(value, dict):
+            for key, member in value.items():
+                yield from walk(f"{path}.{key}", member)
+        elif isinstance(value, list):
+            for element in value:
+                yield from walk(f"{path}[]", element)
+
+    documents = [{"a": [[[{"": [None, 1.5]}]], {}], "A": "x"}, [], 3, None]
+    texts = literal_rows(spark, [[None], *([json.dumps(each)] for each in documents)], "t string")
+    found = document_values(texts.withColumn("t", parse_document("t")), "t")
+    assert_same_rows(found, [pair for each in documents for pair in walk("$", each)])
+
+
 def find_components(spark, pairs):
     links = {(max(pair), min(pair)) for pair in pairs if pair[0] != pair[1]}
     return components.connected_components(literal_rows(spark, links, "high bigint, low bigint"))

@@ -9,7 +9,15 @@ import pytest
 
 from tests.support import explained
 from tillhouse.schemas import MONEY, RAW_TABLES, Field
-from tillhouse.sources.records import BAD_COLUMN, LINE, REASON, CsvFormat, bad_records, parse_records
+from tillhouse.sources.records import (
+    BAD_COLUMN,
+    LINE,
+    REASON,
+    CsvFormat,
+    bad_records,
+    good_records,
+    parse_records,
+)
 from tillhouse.sources.tables import literal_rows
 
 BAD = object()
@@ -112,7 +120,7 @@ def test_other_delimiters_and_null_markers(spark, delimiter):
 
 
 @pytest.mark.parametrize("table", RAW_TABLES)
-@pytest.mark.parametrize("read", [parse_records, bad_records])
+@pytest.mark.parametrize("read", [parse_records, good_records, bad_records])
 def test_lines_are_split_once_in_code_that_the_jvm_will_compile(spark, table, read):
     parsed = read(spark.range(1).selectExpr(f"string(id) AS {LINE}"), RAW_TABLES[table])
     assert explained(parsed).count("regexp_extract_all") == 1

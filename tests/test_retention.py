@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import values
 from tillhouse.errors import HistoryUnavailable, NotFound
 from tillhouse.operators.changes import as_changes
-from tillhouse.warehouse import edits, retention
+from tillhouse.warehouse import edits, retention, storage
 from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.history import Lifetime
 from tillhouse.warehouse.merging import merge_changes
@@ -29,10 +29,10 @@ def test_a_version_replaced_exactly_at_the_cutoff_stays(warehouse, table, clock)
     edits.delete(table, F.col("id") == 1)
     retention.expire_history(table, clock.advance(days=90))
     assert values(table.read(0)) == [1, 2]
-    assert retention.free_storage(warehouse) == []
+    assert storage.free_storage(warehouse) == []
 
     retention.expire_history(table, clock.advance(microseconds=1))
-    assert len(retention.free_storage(warehouse)) == 1
+    assert len(storage.free_storage(warehouse)) == 1
     assert values(table.read()) == [2]
     with pytest.raises(HistoryUnavailable):
         table.read(0)
@@ -42,7 +42,7 @@ def test_a_row_deleted_by_key_leaves_storage_when_it_expires(spark, warehouse, t
     deletion = spark.sql("SELECT 1L AS id, CAST(NULL AS STRING) AS note")
     merge_changes(table, as_changes(deletion, 1, deleted=True))
     retention.expire_history(table, clock.advance(days=91))
-    retention.free_storage(warehouse)
+    storage.free_storage(warehouse)
     files = sorted(map(str, data_files(warehouse)))
     assert values(spark.read.schema("note string").parquet(*files), "note") == [None, "note 2"]
 
@@ -55,7 +55,7 @@ def test_folders_that_a_clone_reads_are_not_freed(warehouse, table, clock, lifet
     clone = clone_table(warehouse.reopen(), NAME, "shop.raw.copy", lifetime=lifetime)
     edits.delete(table, F.lit(True))
     retention.expire_history(table, clock.advance(days=91))
-    assert retention.free_storage(warehouse) == []
+    assert storage.free_storage(warehouse) == []
     assert values(clone.read()) == [1, 2]
 
 
@@ -65,8 +65,8 @@ def test_folders_of_an_earlier_run_are_reported_but_never_removed(warehouse, tab
     edits.delete(later.table(NAME), F.lit(True))
     retention.expire_history(later.table(NAME), clock.advance(days=91))
 
-    assert retention.free_storage(later) == []
-    (unused,) = retention.unused_folders(later).collect()
+    assert storage.free_storage(later) == []
+    (unused,) = storage.unused_folders(later).collect()
     assert unused.folder == f"file:{files[0].parent}"
     assert unused.bytes == sum(file.stat().st_size for file in files)
 
@@ -76,7 +76,7 @@ def test_a_dropped_table_can_be_restored_until_it_expires(warehouse, table, cloc
     assert retention.expire_dropped(warehouse, now=clock.advance(days=90)) == []
     assert retention.expire_dropped(warehouse, "other", clock.advance(days=1)) == []
     assert retention.expire_dropped(warehouse) == [NAME]
-    retention.free_storage(warehouse)
+    storage.free_storage(warehouse)
     assert data_files(warehouse) == []
     with pytest.raises(NotFound):
         warehouse.restore(NAME)
@@ -90,7 +90,7 @@ def test_storage_metrics_add_up_to_the_files_on_disk(spark, warehouse, table):
     warehouse.create_table_as("other.raw.things", spark.range(1))
     warehouse.create_table("shop.raw.empty", table.fields)
 
-    metrics = retention.storage_metrics(warehouse, "SHOP", ["THINGS", "copy", "empty"]).collect()
+    metrics = storage.storage_metrics(warehouse, "SHOP", ["THINGS", "copy", "empty"]).collect()
     found = {m.table_name: (m.active_bytes, m.time_travel_bytes, m.shared_bytes) for m in metrics}
     assert len(metrics) == 3
     assert found == {

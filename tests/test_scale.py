@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.support import connect, explained, settings
-from tillhouse.operators.ordering import rank_descending
-from tillhouse.plans import audits, documents, loyalty, menu, sales, time_travel, views
+from tillhouse.operators.ordering import rank_descending, top_with_ties
+from tillhouse.plans import audits, documents, key_audits, loyalty, menu, sales, time_travel, views
 from tillhouse.schemas import SOURCE_TABLES
+from tillhouse.scratch import materialize
 from tillhouse.sources.tables import read_table
 
 # What a large run looks like to the planner: nothing fits a broadcast, and a hot key is huge.
@@ -30,7 +31,8 @@ def with_hot_key(source: str, folder: Path, table: str, column: str) -> str:
             hot = f"if(row_number() OVER () % 3 = 0, first({column}) OVER (), {column})"
             columns = f"* REPLACE ({hot} AS {column})" if name == table else "*"
             target = str(folder / f"{name}.parquet")
-            connection.sql(f"SELECT {columns} FROM {name}").write_parquet(target, row_group_size=2048)
+            rows = connection.sql(f"SELECT {columns} FROM {name}")
+            rows.write_parquet(target, row_group_size=2048)
     return str(folder)
 
 
@@ -55,12 +57,12 @@ def final_plan(rows) -> str:
         (documents.ingredient_demand, "order_detail", "order_id"),
         (audits.order_view_loss_audit, "order_detail", "order_id"),
         (audits.order_amount_mismatches, "order_header", "order_id"),
-        (audits.repeated_key_audit, "order_detail", "order_detail_id"),
+        (key_audits.repeated_key_audit, "order_detail", "order_detail_id"),
         (time_travel.order_changes_merge, "order_header", "order_id"),
         (time_travel.order_version_diff, "order_header", "order_id"),
     ],
 )
-def test_a_hot_join_key_is_split_over_several_tasks(spark, larger_dir, tmp_path, job, table, column):
+def test_a_hot_join_key_is_split_over_many_tasks(spark, larger_dir, tmp_path, job, table, column):
     data_dir = with_hot_key(larger_dir, tmp_path, table, column)
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(job(spark, data_dir))
@@ -81,13 +83,43 @@ def test_filters_reach_the_scan_through_views_and_routines(spark, data_dir, job,
 
 
 def test_reports_on_the_order_view_read_only_their_columns(spark, data_dir):
-    scans = re.findall("ReadSchema: .*", explained(sales.brand_daily_sales(spark, data_dir), "formatted"))
+    plan = explained(sales.brand_daily_sales(spark, data_dir), "formatted")
+    scans = re.findall("ReadSchema: .*", plan)
     assert not re.search("e_mail|order_total|health_metrics|unit_price", " ".join(scans))
 
 
 def test_only_a_bounded_list_of_leaders_is_forced_to_broadcast(spark, data_dir):
+    orders = read_table(spark, data_dir, "order_header")
     with settings(spark, AS_IF_LARGE):
-        assert "Broadcast" not in explained(views.analytics_orders(spark, data_dir))
-        plan = explained(loyalty.top_loyalty_customers(spark, data_dir))
+        for job in (views.analytics_orders, sales.brand_daily_sales, loyalty.top_loyalty_customers):
+            assert "Broadcast" not in explained(job(spark, data_dir))
+        plan = explained(top_with_ties(orders, "order_total", 100, "rank"))
     assert plan.count("BroadcastExchange") == 1
     assert "limit=100" in plan.split("BroadcastExchange")[1]
+
+
+def broadcast_columns(rows) -> str:
+    plan = explained(rows, "formatted")
+    return " ".join(re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [views.harmonized_orders, sales.brand_daily_sales, sales.top_items_per_city, ranked_orders],
+)
+def test_lookups_are_broadcast_to_the_orders_and_never_the_reverse(spark, larger_dir, job):
+    """Orders that are broadcast to a small lookup all pass through that lookup's one task."""
+    broadcast = broadcast_columns(job(spark, larger_dir))
+    assert broadcast
+    assert "order_id#" not in broadcast
+
+
+def test_reports_count_repeated_lookup_rows_instead_of_pairing_them(spark):
+    def copies(table: str, count: int):
+        columns = (f"try_cast('1' AS {f.type}) AS {f.name}" for f in SOURCE_TABLES[table])
+        return materialize(spark.range(count).selectExpr(*columns), table)
+
+    lookups = ("truck", "franchise", "pos_location", "customer_loyalty", "menu")
+    tables = {name: copies(name, 1000) for name in lookups}
+    tables |= {name: copies(name, 1) for name in ("order_header", "order_detail")}
+    assert sales.brand_daily_sales(spark, tables).first().units == 1000 ** len(lookups)

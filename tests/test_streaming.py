@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, values, write_files, write_rows
 from tillhouse.plans import model, time_travel_sql, views_sql
-from tillhouse.plans.loyalty import create_metrics_table
-from tillhouse.plans.time_travel import store_orders
+from tillhouse.plans.raw_layer import warehouse_with
+from tillhouse.plans.refreshes import metrics_table
 from tillhouse.schemas import RAW_TABLES, Field, fields_of
 from tillhouse.sources.stage import Stage
 from tillhouse.sources.tables import read_tables, stream_table
@@ -64,20 +64,21 @@ def test_order_lines(spark, warehouse, awkward_dir, at_rest, deliver):
 
 
 def test_loyalty_metrics(warehouse, awkward_dir, at_rest, deliver):
-    table, customers = create_metrics_table(warehouse), at_rest["customer_loyalty"]
+    table, customers = metrics_table(warehouse), at_rest["customer_loyalty"]
     deliver("order_header", lambda orders: feeds.start_loyalty_metrics(table, orders, customers))
     assert_matches_sql(table.read(), awkward_dir, views_sql.LOYALTY_METRICS)
 
 
 def test_daily_truck_sales(warehouse, awkward_dir, at_rest, deliver):
     received = warehouse.create_table("main.raw.received", fields_of(at_rest["order_header"]))
-    totals = warehouse.create_table("main.raw.totals", feeds.DAILY_SALES_FIELDS, key=feeds.TRUCK_DAY)
+    totals = warehouse.create_table("main.raw.days", model.DAILY_SALES_FIELDS, key=model.TRUCK_DAY)
     deliver("order_header", lambda orders: feeds.start_daily_truck_sales(totals, received, orders))
     assert_matches_sql(totals.read(), awkward_dir, jobs_sql.DAILY_TRUCK_SALES)
 
 
 def test_order_changes(warehouse, awkward_dir, deliver):
-    orders = store_orders(warehouse, awkward_dir)
+    warehouse_with(warehouse.spark, awkward_dir, ["order_header"], warehouse)
+    orders = warehouse.table(model.raw_name("order_header"))
     deliver("order_changes", lambda feed: feeds.start_change_feed(orders, feed))
     assert_matches_sql(orders.read(), awkward_dir, time_travel_sql.CURRENT_ORDERS)
 

@@ -31,6 +31,11 @@ def cast_if_shaped(text: str, shape: str, type_name: str) -> str:
     return rf"if({text} RLIKE r'\A(?:{shape})\z', try_cast({text} AS {type_name}), NULL)"
 
 
+def moment_from_text(text: str) -> str:
+    """SQL for the time that ``text`` spells as a real ``yyyy-MM-dd HH:mm:ss``, or null."""
+    return cast_if_shaped(text, f"{DATE_SHAPE} {TIME_SHAPE}", "timestamp_ntz")
+
+
 def from_text(text: str, field: Field) -> str:
     """SQL for the value that ``text`` spells, or null if it does not fit ``field``.
 

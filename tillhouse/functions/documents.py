@@ -1,10 +1,12 @@
 """JSON documents as VARIANT values: strict parsing, path reads and runtime type names."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import identifier
 
+TYPE_NAMES = {"BIGINT": "INTEGER", "STRING": "VARCHAR", "VOID": "NULL_VALUE"}
+
 
 def parse_document_sql(text: str) -> str:
     """SQL for the document that ``text`` holds, or null unless it is exactly one JSON value.
@@ -22,15 +24,26 @@ def parse_document(column_name: str) -> Column:
     return F.expr(parse_document_sql(identifier(column_name)))
 
 
+def document_in(rows: DataFrame, column_name: str) -> Column:
+    """A column's documents, whether it holds them as JSON text or already parsed."""
+    parsed = dict(rows.dtypes)[column_name] == "variant"
+    return F.col(column_name) if parsed else parse_document(column_name)
+
+
+def with_documents_as_text(rows: DataFrame) -> DataFrame:
+    """Write every VARIANT column as JSON, which unlike a VARIANT can be compared and grouped."""
+    documents = [name for name, type_name in rows.dtypes if type_name == "variant"]
+    return rows.withColumns({name: F.to_json(name) for name in documents})
+
+
 def type_of(value: Column) -> Column:
     """OBJECT, ARRAY, VARCHAR, BOOLEAN, INTEGER, DECIMAL, DOUBLE or NULL_VALUE (JSON null)."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type.rlike(r"\A(BIGINT|DECIMAL\(\d+,0\))"), "INTEGER")
-        .when(spark_type == "STRING", "VARCHAR")
-        .when(spark_type == "VOID", "NULL_VALUE")
-        .otherwise(F.regexp_extract(spark_type, r"\A[A-Z_]+", 0))
-    )
+    # A chain of replacements walks the document once; each branch of a CASE would walk it anew.
+    spark_type = F.regexp_replace(F.schema_of_variant(value), r"\ADECIMAL\(\d+,0\)", "BIGINT")
+    name = F.regexp_extract(spark_type, r"\A[A-Z_]+", 0)
+    for spark_name, own_name in TYPE_NAMES.items():
+        name = F.replace(name, F.lit(spark_name), F.lit(own_name))
+    return name
 
 
 def text_at(document: Column, path: str) -> Column:

@@ -1,4 +1,6 @@
-"""Quoting for the places where Spark SQL takes no bound parameter."""
+"""Quoting and templates, for the places where Spark SQL takes no bound parameter."""
+
+from string import Formatter
 
 
 def identifier(name: str) -> str:
@@ -7,3 +9,8 @@ def identifier(name: str) -> str:
 
 def string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def placeholders(template: str) -> list[str]:
+    """The names that stand in braces in a query template."""
+    return sorted({name for _, name, _, _ in Formatter().parse(template) if name})

@@ -23,8 +23,19 @@ def days_before(moment: Column, days: int) -> Column:
     return moment - F.make_dt_interval(F.lit(days))
 
 
+def month_of(column_name: str) -> Column:
+    """The first day of a timestamp's month. Going by its date keeps the session's zone out."""
+    return F.trunc(F.col(column_name).cast("date"), "month")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds. ``timestamp_diff`` would shift a time that the session's zone skips."""
+    return (end - start).cast("bigint")
+
+
 def micros_since_epoch(moment: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", timestamp_literal(EPOCH), moment)
+    seconds = (moment - timestamp_literal(EPOCH)).cast("decimal(19,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def from_epoch_micros(micros: Column) -> Column:

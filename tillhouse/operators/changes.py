@@ -52,13 +52,13 @@ def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def untouched_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that survive the changes. With ``written_rows`` they make the changed table."""
     return null_safe_join(rows, changes.select(*key), key, "left_anti")
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows after all changes, whatever the order in which those are stored."""
-    written = latest_changes(changes, key).where(~F.col(DELETED)).select(*rows.columns)
-    return untouched_rows(rows, changes, key).unionByName(written)
+def written_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that the changes leave behind, whatever the order in which those are stored."""
+    return latest_changes(changes, key).where(~F.col(DELETED)).drop(*SEQUENCE, DELETED)
 
 
 def row_lifetimes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

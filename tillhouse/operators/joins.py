@@ -38,6 +38,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def matching_rows(rows: DataFrame, among: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``among`` in all of its columns, null with null."""
+    matching = null_safe_join(rows, among, among.columns, "left_semi")
+    return matching.withColumns({name: unpartitioned(name) for name in among.columns})
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Unite frames by column name, pairwise, so that planning many of them stays cheap."""
     frames = list(frames)

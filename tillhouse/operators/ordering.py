@@ -1,16 +1,17 @@
-"""Exact medians and ranks that never sort a whole group, or a whole table, in one task.
+"""Exact medians, percentiles and ranks that never sort a whole group or table in one task.
 
 All of them need to know how many rows precede a value. Rows are first counted per distinct
 value. The values are then cut into narrow bands: running counts inside a band are computed in
 parallel, and only one total per band meets in a common window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import null_safe_join
+from tillhouse.scratch import materialize
 
 # A band spans under 1% of its values' size, and 38 digits make fewer than 23,000 bands.
 BANDS_PER_LOG_UNIT = 128
@@ -31,30 +32,29 @@ def value_positions(
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT)
     in_order = F.desc_nulls_first if descending else F.asc_nulls_first
 
-    def running_total(column: str, partition: Sequence[str], order: str) -> Column:
+    def total_before(column: str, partition: Sequence[str], order: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(in_order(order))
-        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
 
+    # Structs with null members are equal, so one shuffle by band serves a window and the join.
+    group = F.struct(F.lit(True).alias("_any"), *groups)
     frequencies = (
         rows.groupBy(*groups, value)
         .agg((F.sum(weight) if weight else F.count("*")).alias("frequency"))
-        .withColumn("_band", band)
+        .select(F.struct(group.alias("of"), band.alias("no")).alias("_band"), value, "frequency")
     )
     bands = (
-        frequencies.groupBy(*groups, "_band")
+        frequencies.groupBy("_band")
         .agg(F.sum("frequency").alias("_size"))
         .select(
-            *groups,
             "_band",
-            (running_total("_size", groups, "_band") - F.col("_size")).alias("_before_band"),
-            F.sum("_size").over(Window.partitionBy(*groups)).alias("group_rows"),
+            total_before("_size", ["_band.of"], "_band.no").alias("_before_band"),
+            F.sum("_size").over(Window.partitionBy("_band.of")).alias("group_rows"),
         )
     )
-    within_band = frequencies.withColumn(
-        "_in_band", running_total("frequency", [*groups, "_band"], value) - F.col("frequency")
-    )
-    return null_safe_join(within_band, bands, [*groups, "_band"], "inner").select(
-        *groups,
+    within_band = frequencies.withColumn("_in_band", total_before("frequency", ["_band"], value))
+    return within_band.join(bands.hint("merge"), "_band").select(
+        *(F.col("_band.of")[name].alias(name) for name in groups),
         value,
         "frequency",
         (F.col("_before_band") + F.col("_in_band")).alias("rows_before"),
@@ -82,12 +82,33 @@ def exact_median(
     )
 
 
+def exact_percentiles(
+    rows: DataFrame, value: str, groups: Sequence[str], percents: Mapping[str, int]
+) -> DataFrame:
+    """Per group: the ``value_count`` of its non-null values, and a column per named percent.
+
+    A percentile is the least value that at least so many percent of the values do not exceed.
+    """
+    positions = value_positions(rows.where(F.col(value).isNotNull()), value, groups)
+    reached = F.col("rows_before") + F.col("frequency")
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * reached >= percent * F.col("group_rows"), F.col(value)))
+
+    return positions.groupBy(*groups).agg(
+        F.sum("frequency").alias("value_count"),
+        *(percentile(percent).alias(name) for name, percent in percents.items()),
+    )
+
+
 def rank_descending(rows: DataFrame, value: str, rank: str) -> DataFrame:
     """Put a ``rank`` column in front: 1 plus the rows with a greater value. Null is greatest."""
     ranks = value_positions(rows, value, descending=True).select(
         value, (F.col("rows_before") + 1).alias(rank)
     )
-    return null_safe_join(rows, ranks, [value], "inner").select(rank, *rows.columns)
+    # By its estimates alone, Spark would take the rows for the smaller side and broadcast them.
+    ranked = null_safe_join(rows, materialize(ranks, "ranks"), [value], "inner")
+    return ranked.select(rank, *rows.columns)
 
 
 def top_with_ties(rows: DataFrame, value: str, count: int, rank: str) -> DataFrame:

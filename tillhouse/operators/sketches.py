@@ -9,6 +9,9 @@ from tillhouse.functions.sql_text import identifier
 
 MERGE_FAN_IN = 256
 
+# 2^13 HyperLogLog registers give a standard error of about 1.2%; small sets are almost exact.
+DISTINCT_SKETCH_BITS = 13
+
 # A frequent-items sketch that tracks m items is off by at most this many rows in m.
 SKETCH_ERROR_FACTOR = 3.5
 

@@ -1,6 +1,13 @@
 """The point-of-sale jobs.
 
-Each job takes ``(spark, data_dir)`` and returns a DataFrame; its other arguments have defaults.
-Jobs that store tables do so in a scratch warehouse and never change ``data_dir``. Beside each
-module, ``<module>_sql`` states the same results in DuckDB SQL, which the tests compare with.
+A job takes a session and a source (a data folder, or DataFrames by table name) and returns a
+DataFrame. Its names, bounds and dates are keyword arguments. It never changes its source.
+
+Jobs that store tables take a ``warehouse``, and can be run against it again and again. Without
+one they use a scratch warehouse, which lasts until the application ends. Drills, which stop a
+load or drop a database on purpose, always use a scratch warehouse.
+
+Unless a job says otherwise, text compares exactly, null keys match nothing, nulls group together,
+and repeated rows count each time. Beside each module, ``<module>_sql`` states the same results
+in DuckDB SQL, which the tests compare with.
 """

@@ -1,63 +1,65 @@
-"""Jobs that find what is wrong in the raw tables, and what that does to the views."""
+"""Jobs that find what is wrong with the values in the raw tables, and what that costs the views."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conversion import DATE_SHAPE, TIME_SHAPE, cast_if_shaped, number_shape
-from tillhouse.operators.joins import as_lookup, distinct_keys, union_all, unpartitioned
-from tillhouse.plans.model import MAIN_FOLDERS
-from tillhouse.plans.staging import archived_lines
-from tillhouse.schemas import MONEY
-from tillhouse.scratch import materialize
+from tillhouse.operators.joins import as_lookup, distinct_keys, union_all
+from tillhouse.operators.profiling import column_statistics
+from tillhouse.registry import job
+from tillhouse.schemas import MONEY, RAW_TABLES
 from tillhouse.session import run_concurrently
-from tillhouse.sources.archive import archived_files
-from tillhouse.sources.tables import read_table, read_tables
-from tillhouse.warehouse.core import Warehouse
-
-# The column that is meant to identify a row of each table.
-ROW_IDS = {
-    "order_detail": "order_detail_id",
-    "order_header": "order_id",
-    "truck": "truck_id",
-    "menu": "menu_item_id",
-    "franchise": "franchise_id",
-    "pos_location": "location_id",
-    "customer_loyalty": "customer_id",
-}
-# Each table that holds the id of another, and that other table.
-LINKS = (
-    ("order_detail", "order_header"),
-    ("order_detail", "menu"),
-    ("order_header", "truck"),
-    ("order_header", "pos_location"),
-    ("order_header", "customer_loyalty"),
-    ("truck", "franchise"),
-)
-CHARGE_DIGITS = 30
-
-
-def order_view_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+from tillhouse.sources.tables import Source, read_table
+
+# What an order line has to find, in the order in which a loss is put down to it.
+VIEW_MATCHES = ("order", "truck", "menu_item", "franchise", "location")
+
+
+@job
+def column_profile(
+    spark: SparkSession, source: Source, *, tables: Sequence[str] = tuple(RAW_TABLES)
+) -> DataFrame:
+    """One row per column of the raw tables: its nulls, blanks, range and distinct values.
+
+    The tables declare no constraints, so this is how to learn which columns can be relied on.
+    Each table is scanned once, and only ``approx_distinct`` is an estimate.
+    """
+
+    def profile(table: str) -> DataFrame:
+        statistics = column_statistics(read_table(spark, source, table))
+        return statistics.select(F.lit(table).alias("table_name"), "*")
+
+    return union_all(run_concurrently(spark, profile, tables))
+
+
+@job
+def order_view_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines and their value by the first join of the order view that loses them.
 
-    Every table is reduced to one row per key that says how far its best row gets, so repeated
-    keys multiply nothing.
+    Every line counts once, as 'kept' or under a cause such as 'no_truck', so the counts add up to
+    the size of the table. Every other table is reduced to one row per key that says how far its
+    best row gets, and repeated keys multiply nothing.
     """
-    tables = read_tables(spark, data_dir, ROW_IDS.keys() - {"customer_loyalty"})
 
-    def flagged(rows: DataFrame, key: str, flag: str) -> DataFrame:
-        return distinct_keys(rows, key).withColumn(flag, F.lit(True))
+    def flagged(table: str, key: str, flag: str, key_type: str = "bigint") -> DataFrame:
+        keys = read_table(spark, source, table).select(F.col(key).cast(key_type))
+        return distinct_keys(keys, key).withColumn(flag, F.lit(True))
 
+    # Spark takes a semi-join to be no larger than its input, so the fleet can still be broadcast.
+    fleet = read_table(spark, source, "truck").select("truck_id", "franchise_id")
+    franchised = fleet.join(read_table(spark, source, "franchise"), "franchise_id", "left_semi")
     trucks = (
-        tables["truck"]
-        .join(flagged(tables["franchise"], "franchise_id", "has_franchise"), "franchise_id", "left")
+        franchised.withColumn("has_franchise", F.lit(True))
+        .unionByName(fleet, allowMissingColumns=True)
         .groupBy("truck_id")
         .agg(F.lit(True).alias("has_truck"), F.max("has_franchise").alias("has_franchise"))
     )
-    spots = tables["pos_location"].select(F.col("location_id").cast("double"))
+    spots = flagged("pos_location", "location_id", "has_location", "double")
     orders = (
-        tables["order_header"]
+        read_table(spark, source, "order_header")
         .join(as_lookup(trucks, "truck_id"), "truck_id", "left")
-        .join(flagged(spots, "location_id", "has_location"), "location_id", "left")
+        .join(spots, "location_id", "left")
         .groupBy("order_id")
         .agg(
             F.lit(True).alias("has_order"),
@@ -66,108 +68,30 @@ def order_view_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.col("has_franchise") & F.col("has_location")).alias("has_location"),
         )
     )
-    outcome = F.coalesce(
-        *(
-            F.when(F.col(f"has_{match}").isNull(), f"no_{match}")
-            for match in ("order", "truck", "menu_item", "franchise", "location")
-        ),
-        F.lit("kept"),
-    )
+    losses = (F.when(F.col(f"has_{match}").isNull(), f"no_{match}") for match in VIEW_MATCHES)
     return (
-        tables["order_detail"]
-        .join(flagged(tables["menu"], "menu_item_id", "has_menu_item"), "menu_item_id", "left")
+        read_table(spark, source, "order_detail")
+        .join(flagged("menu", "menu_item_id", "has_menu_item"), "menu_item_id", "left")
         .join(as_lookup(orders, "order_id"), "order_id", "left")
-        .groupBy(outcome.alias("outcome"))
+        .groupBy(F.coalesce(*losses, F.lit("kept")).alias("outcome"))
         .agg(F.count("*").alias("line_count"), F.sum("price").alias("price_total"))
     )
 
 
-def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that occur more than once in their table; one distinct row means plain copies."""
-
-    def audit(name: str) -> DataFrame:
-        repeats = repeated_keys(read_table(spark, data_dir, name), ROW_IDS[name])
-        return repeats.select(F.lit(name).alias("table_name"), "*")
-
-    return union_all(run_concurrently(spark, audit, ROW_IDS))
-
-
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """``row_count`` and ``distinct_rows`` per repeated ``key_value``.
-
-    The repeated keys are found from the key column alone, and only their rows are compared in
-    full. While those keys are few enough to broadcast, no other row is shuffled.
-    """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
-    repeated = materialize(counts.where(F.col("_rows") > 1).select(key), "repeated-keys")
-    return (
-        rows.join(repeated, key, "left_semi")
-        .withColumn(key, unpartitioned(key))
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(F.col(key).alias("key_value"))
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-    )
-
-
-def dangling_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each link between two raw tables, the rows whose id is null or leads nowhere."""
+@job
+def order_amount_mismatches(spark: SparkSession, source: Source) -> DataFrame:
+    """The order headers whose amount differs from the sum of their lines, and by how much.
 
-    def audit(table: str, target: str) -> DataFrame:
-        key = ROW_IDS[target]
-        used = read_table(spark, data_dir, table).groupBy(key).agg(F.count("*").alias("uses"))
-        known = read_table(spark, data_dir, target).select(
-            F.col(key).cast(used.schema[key].dataType), F.lit(True).alias("known")
-        )
-        dangling = F.col(key).isNotNull() & F.col("known").isNull()
-        return used.join(known.distinct(), key, "left").agg(
-            F.lit(table).alias("table_name"),
-            F.lit(key).alias("column_name"),
-            F.zeroifnull(F.sum("uses")).alias("row_count"),
-            F.zeroifnull(F.sum(F.when(F.col(key).isNull(), F.col("uses")))).alias("null_rows"),
-            F.zeroifnull(F.sum(F.when(dangling, F.col("uses")))).alias("dangling_rows"),
-            F.count_if(dangling).alias("dangling_ids"),
-        )
-
-    return union_all(audit(table, target) for table, target in LINKS)
-
-
-def resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged files that repeat lines of an earlier file, which a load would store twice.
-
-    A line is credited only to the first file of its table that held it, so files are never
-    compared pairwise. Lines are shuffled as SHA-256 digests of their whole text.
+    A mismatch means lost or doubled lines, or a wrong header. An order without lines has a line
+    total of 0, and a header without an amount is not judged.
     """
-    lines = archived_lines(spark, data_dir, MAIN_FOLDERS.values())
-    folder = F.substring_index("file_path", "/", 2)
-    digest = F.unhex(F.sha2(F.concat_ws("/", folder, "line_text"), 256))
-    held = lines.select("file_path", digest.alias("digest")).join(
-        as_lookup(archived_files(lines), "file_path"), "file_path"
-    )
-    file = F.struct("file_time", "file_path")
-    shared = (
-        held.groupBy("digest")
-        .agg(F.min(file).alias("first"), F.max(file).alias("last"))
-        .where(F.col("first") != F.col("last"))
-        .select("digest", F.col("first.file_path").alias("earlier_file"))
-    )
-    return (
-        held.join(as_lookup(shared, "digest"), "digest")
-        .where(F.col("file_path") != F.col("earlier_file"))
-        .groupBy("file_path", "earlier_file", "line_count")
-        .agg(F.count("*").alias("resent_lines"))
-    )
-
-
-def order_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order headers whose amount differs from the sum of their lines, and by how much."""
     line_totals = (
-        read_table(spark, data_dir, "order_detail")
+        read_table(spark, source, "order_detail")
         .groupBy("order_id")
         .agg(F.sum("price").alias("line_total"))
     )
     return (
-        read_table(spark, data_dir, "order_header")
+        read_table(spark, source, "order_header")
         .select("order_id", "order_amount")
         .join(as_lookup(line_totals, "order_id"), "order_id", "left")
         .withColumn("line_total", F.coalesce("line_total", F.lit(0).cast(MONEY)))
@@ -176,25 +100,46 @@ def order_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_charges_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the serving time, tax and discount of each order as typed values instead of text.
+@job
+def charged_price_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Per brand, the order lines that were charged at, below or above their menu price.
 
-    Blank text is simply missing. Other text that cannot be read gives null and is counted.
+    An item with several listings may be charged at anything between their prices. ``difference``
+    is what the lines earned beyond the nearest such price. A line is 'unpriced' if it or its item
+    has no price, and miscalculated if its price is not its quantity times its unit price.
     """
-    charges = {
-        "served_ts": (f"{DATE_SHAPE} {TIME_SHAPE}", "timestamp_ntz"),
-        "order_tax_amount": (number_shape(CHARGE_DIGITS), MONEY),
-        "order_discount_amount": (number_shape(CHARGE_DIGITS), MONEY),
-    }
-    texts = read_table(spark, data_dir, "order_header").select(
-        "order_id", *(F.nullif(F.trim(name), F.lit("")).alias(name) for name in charges)
+    charged = F.col("unit_price")
+    lines = (
+        read_table(spark, source, "order_detail")
+        .groupBy("menu_item_id", "unit_price")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.count_if(F.col("price") != F.col("quantity") * charged).alias("miscalculated"),
+        )
+    )
+    items = (
+        read_table(spark, source, "menu")
+        .groupBy("menu_item_id")
+        .agg(
+            F.min("truck_brand_name").alias("truck_brand_name"),
+            F.min("sale_price_usd").alias("lowest"),
+            F.max("sale_price_usd").alias("highest"),
+        )
+    )
+    nearest = F.when(F.col("lowest").isNotNull(), F.least(F.greatest(charged, "lowest"), "highest"))
+    verdict = (
+        F.when(charged < nearest, "undercharged")
+        .when(charged > nearest, "overcharged")
+        .when(charged == nearest, "as_listed")
+        .otherwise("unpriced")
     )
-    values = {f"{name}_value": F.expr(cast_if_shaped(name, *rule)) for name, rule in charges.items()}
-    unreadable = sum(
-        (F.col(text).isNotNull() & F.col(value).isNull()).cast("int")
-        for text, value in zip(charges, values)
+    return (
+        lines.join(as_lookup(items, "menu_item_id"), "menu_item_id", "left")
+        .groupBy("truck_brand_name", verdict.alias("verdict"))
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum("miscalculated").alias("miscalculated_lines"),
+            F.sum(F.col("units") * (charged - nearest)).alias("difference"),
+        )
     )
-    typed = texts.withColumns(values).select("order_id", *values, unreadable)
-    columns = ("order_id", "served_at", "tax", "discount", "unreadable_fields")
-    warehouse = Warehouse.scratch(spark)
-    return warehouse.create_table_as("main.harmonized.order_charges", typed, columns).read()

@@ -1,7 +1,25 @@
 """The results of ``audits`` in DuckDB SQL."""
 
-from tillhouse.plans.audits import LINKS, ROW_IDS
-from tillhouse.plans.model import MAIN_FOLDERS
+from tillhouse.schemas import RAW_TABLES, SOURCE_TABLES, Field
+
+
+def _column_profile(table: str, field: Field) -> str:
+    column = f'{table}."{field.name}"'
+    text = column if field.type == "string" else "NULL::VARCHAR"
+    return f"""
+        SELECT '{table}' AS table_name, '{field.name}' AS column_name, '{field.type}' AS data_type,
+               count(*) AS row_count, count(*) FILTER ({column} IS NULL) AS null_count,
+               count(*) FILTER ({text} SIMILAR TO ' *') AS blank_count,
+               count(*) FILTER (regexp_matches({text}, '^ +[^ ]|[^ ] +$')) AS padded_count,
+               min({column})::VARCHAR AS min_value, max({column})::VARCHAR AS max_value,
+               max(length({text}))::INTEGER AS max_length,
+               count(DISTINCT {column}) AS distinct_count
+        FROM {table}"""
+
+
+EXACT_COLUMN_PROFILE = " UNION ALL ".join(
+    _column_profile(table, field) for table in RAW_TABLES for field in SOURCE_TABLES[table]
+)
 
 LINE_OUTCOMES = """
 WITH with_truck AS (FROM order_header JOIN truck USING (truck_id)),
@@ -20,38 +38,6 @@ END AS outcome, count(*) AS line_count, sum(price) AS price_total
 FROM order_detail d GROUP BY outcome
 """
 
-REPEATED_KEYS = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS row_count,
-               count(DISTINCT whole_row) AS distinct_rows
-        FROM {table} AS whole_row WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"""
-    for table, key in ROW_IDS.items()
-)
-
-DANGLING_KEYS = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, '{ROW_IDS[target]}' AS column_name, count(*) AS row_count,
-               count(*) - count(id) AS null_rows, count(id) FILTER (lost) AS dangling_rows,
-               count(DISTINCT id) FILTER (lost) AS dangling_ids
-        FROM (SELECT id, NOT EXISTS (FROM {target} WHERE {ROW_IDS[target]} = id) AS lost
-              FROM (SELECT {ROW_IDS[target]} AS id FROM {table}))"""
-    for table, target in LINKS
-)
-
-RESENT_FILES = f"""
-WITH lines AS (
-    SELECT *, regexp_extract(file_path, '^({"|".join(MAIN_FOLDERS.values())})/') AS folder,
-           max(staged_at) OVER file AS file_time, count(*) OVER file AS line_count
-    FROM stage_lines WHERE folder != '' WINDOW file AS (PARTITION BY file_path)
-)
-SELECT file_path, earlier_file, line_count, count(*) AS resent_lines
-FROM (
-    SELECT *, first(file_path) OVER (
-        PARTITION BY folder, line_text ORDER BY file_time, file_path
-    ) AS earlier_file
-    FROM lines
-)
-WHERE file_path != earlier_file GROUP BY ALL
-"""
-
 AMOUNT_MISMATCHES = """
 SELECT *, abs(order_amount - line_total) AS difference
 FROM (
@@ -63,17 +49,22 @@ FROM (
 WHERE order_amount != line_total
 """
 
-TYPED_CHARGES = r"""
-SELECT order_id,
-       if(s SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d' AND s[:4] > '0000',
-          try_cast(s AS TIMESTAMP), NULL) AS served_at,
-       if(t SIMILAR TO '[+-]?\d{1,30}(\.\d+)?', try_cast(t AS DECIMAL(38,4)), NULL) AS tax,
-       if(d SIMILAR TO '[+-]?\d{1,30}(\.\d+)?', try_cast(d AS DECIMAL(38,4)), NULL) AS discount,
-       if(s != '' AND served_at IS NULL, 1, 0) + if(t != '' AND tax IS NULL, 1, 0)
-           + if(d != '' AND discount IS NULL, 1, 0) AS unreadable_fields
-FROM (
-    SELECT order_id, trim(served_ts, ' ') AS s, trim(order_tax_amount, ' ') AS t,
-           trim(order_discount_amount, ' ') AS d
-    FROM order_header
-)
+CHARGED_PRICES = """
+SELECT truck_brand_name,
+       CASE WHEN unit_price IS NULL OR lowest IS NULL THEN 'unpriced'
+            WHEN unit_price < lowest THEN 'undercharged'
+            WHEN unit_price > highest THEN 'overcharged'
+            ELSE 'as_listed' END AS verdict,
+       count(*) AS line_count,
+       count(*) FILTER (price != quantity * unit_price) AS miscalculated_lines,
+       sum(quantity * CASE WHEN unit_price < lowest THEN unit_price - lowest
+                           WHEN unit_price > highest THEN unit_price - highest
+                           WHEN unit_price >= lowest THEN 0 END) AS difference
+FROM order_detail
+LEFT JOIN (
+    SELECT menu_item_id, min(truck_brand_name) AS truck_brand_name,
+           min(sale_price_usd) AS lowest, max(sale_price_usd) AS highest
+    FROM menu GROUP BY menu_item_id
+) USING (menu_item_id)
+GROUP BY truck_brand_name, verdict
 """

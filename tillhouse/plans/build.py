@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import LoadAborted
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.model import DATABASE, MAIN_FOLDERS, layer_views, raw_name
+from tillhouse.plans.model import DATABASE, LAYER_VIEWS, MAIN_FOLDERS, raw_name
+from tillhouse.plans.raw_layer import declare_raw_table
 from tillhouse.schemas import RAW_TABLES
 from tillhouse.session import run_concurrently
 from tillhouse.sources.stage import Stage
@@ -22,7 +23,7 @@ def build_database(
     folders: Mapping[str, str] = MAIN_FOLDERS,
     on_error: OnError = OnError.CONTINUE,
 ) -> DataFrame:
-    """Replace the database, load each table from its stage folder, and report the latest loads."""
+    """Replace the database, load each table from its folder, and report the ten latest loads."""
     declare_database(warehouse, database)
     load_database(warehouse, stage, database, folders, on_error)
     return most_recent_loads(load_history(warehouse, database))
@@ -31,13 +32,13 @@ def build_database(
 def declare_database(warehouse: Warehouse, database: str = DATABASE) -> None:
     """Start over with eight empty typed tables, no record of loaded files, and the four views."""
     warehouse.create_namespace(database, replace=True)
+    names = {table: raw_name(table, database) for table in RAW_TABLES}
     run_concurrently(
-        warehouse.spark,
-        lambda name: warehouse.create_table(raw_name(name, database), RAW_TABLES[name]),
-        RAW_TABLES,
+        warehouse.spark, lambda table: declare_raw_table(warehouse, table, database), RAW_TABLES
     )
-    for name, view in layer_views(database).items():
-        warehouse.create_view(name, view)
+    for placeholder, view in LAYER_VIEWS.items():
+        names[placeholder] = f"{database}.{view.name}"
+        warehouse.create_view(names[placeholder], view.query.format(**names), view.comment)
 
 
 def load_database(
@@ -54,8 +55,8 @@ def load_database(
     """
 
     def load(name: str) -> str | None:
+        table = declare_raw_table(warehouse, name, database)
         try:
-            table = warehouse.table(raw_name(name, database))
             copy_into(table, stage.under(folders[name]), on_error)
         except LoadAborted:
             return name
@@ -76,6 +77,7 @@ def load_history(warehouse: Warehouse, database: str = DATABASE) -> DataFrame:
 
 def most_recent_loads(history: DataFrame, count: int = 10) -> DataFrame:
     """The latest attempts first, in an order that does not depend on how they are stored."""
-    latest_first = (F.desc("last_load_time"), "file_name", "status", F.asc_nulls_last("error_count"))
     attempts = history.select("file_name", "error_count", "status", "last_load_time")
-    return attempts.orderBy(*latest_first).limit(count)
+    return attempts.orderBy(
+        F.desc("last_load_time"), "file_name", "status", F.asc_nulls_last("error_count")
+    ).limit(count)

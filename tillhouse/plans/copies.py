@@ -1,4 +1,4 @@
-"""Jobs that clone, append to, drop and restore stored tables, and measure their storage."""
+"""Jobs that clone, drop and restore stored tables. None of these three moves any data."""
 
 from collections.abc import Sequence
 
@@ -7,37 +7,65 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import NotFound
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.model import DATABASE, raw_name, scratch_warehouse_with
-from tillhouse.plans.procedures import CLONE_DATABASE
+from tillhouse.plans.model import CLONE_DATABASE, DATABASE, raw_name
+from tillhouse.plans.raw_layer import warehouse_with
+from tillhouse.registry import job
 from tillhouse.schemas import RAW_TABLES
+from tillhouse.sources.tables import Source
 from tillhouse.warehouse import cloning, edits, retention
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.history import Lifetime
-from tillhouse.warehouse.merging import compact
 
 TRUCKS = raw_name("truck")
 
 
-def clone_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trucks, and their clone after all trucks were appended to it once more."""
-    return _labelled_rows(_with_appended_clone(spark, data_dir), ["truck", "truck_clone"])
+@job
+def clone_and_append(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Clone the trucks and append all trucks to the clone once more; return the rows of both.
 
+    The clone shares the original's files and adds a folder of its own, so the original is not
+    affected. Rows bind by position, and nothing is de-duplicated.
+    """
+    warehouse = warehouse_with(spark, source, ["truck"], warehouse)
+    clone = cloning.clone_table(warehouse, TRUCKS, raw_name("truck_clone"), replace=True)
+    edits.insert(clone, warehouse.read(TRUCKS))
+    return _labelled_rows(warehouse, ["truck", "truck_clone"])
 
-def clone_scratch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A transient and a temporary clone of the trucks, each set to keep no history in the end."""
-    warehouse = scratch_warehouse_with(spark, data_dir, ["truck"])
+
+@job
+def clone_scratch(
+    spark: SparkSession,
+    source: Source,
+    *,
+    retentions: Sequence[int] = (90, 0),
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Make a transient and a temporary working copy of the trucks; return the rows of both.
+
+    The transient one lasts until it is dropped, and only this session sees the temporary one. Each
+    is given the ``retentions`` in turn. With 0 days, work on it leaves no history to pay for.
+    """
+    warehouse = warehouse_with(spark, source, ["truck"], warehouse)
     clones = {"truck_transient": Lifetime.TRANSIENT, "truck_temporary": Lifetime.TEMPORARY}
     for name, lifetime in clones.items():
-        clone = cloning.clone_table(warehouse, TRUCKS, raw_name(name), lifetime=lifetime)
-        for days in (90, 0):
+        target = raw_name(name)
+        clone = cloning.clone_table(warehouse, TRUCKS, target, lifetime=lifetime, replace=True)
+        for days in retentions:
             retention.set_retention(clone, days)
         retention.expire_history(clone)
     return _labelled_rows(warehouse, list(clones))
 
 
-def clone_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clone a schema and its database, delete the original's guest orders, and size every table."""
-    warehouse = scratch_warehouse_with(spark, data_dir, RAW_TABLES)
+@job
+def clone_namespace(spark: SparkSession, source: Source) -> DataFrame:
+    """A drill: back up a schema and a database by cloning, and prove the copies independent.
+
+    After both clones are made, the guest orders are deleted from the original. The result sizes
+    every table of both databases, and only that one table has lost rows.
+    """
+    warehouse = warehouse_with(spark, source, RAW_TABLES)
     schema = f"{DATABASE}.raw_pos"
     cloning.clone_namespace(warehouse, schema, f"{schema}_clone", replace=True)
     cloning.clone_namespace(warehouse, DATABASE, CLONE_DATABASE, replace=True)
@@ -60,10 +88,15 @@ def table_sizes(warehouse: Warehouse, namespace: str = "") -> DataFrame:
     )
 
 
-def restore_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop and restore a table, a schema and a database, trying to read all tables each time."""
+@job
+def restore_dropped(spark: SparkSession, source: Source) -> DataFrame:
+    """A drill: drop a table, a schema and a database, and bring each back with its data.
+
+    After each of the six steps, all three stored tables are opened by name and counted. A table is
+    not ``readable`` while it, its schema or its database is dropped.
+    """
     tables = ("order_header", "order_detail", "customer_loyalty")
-    warehouse = scratch_warehouse_with(spark, data_dir, tables)
+    warehouse = warehouse_with(spark, source, tables)
     steps = [
         (action, name)
         for name in (raw_name("order_header"), f"{DATABASE}.raw_pos", DATABASE)
@@ -89,25 +122,6 @@ def restore_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(reports)
 
 
-def storage_metrics(
-    spark: SparkSession,
-    data_dir: str,
-    database: str = "MAIN",
-    table_names: Sequence[str] = ("TRUCK", "TRUCK_CLONE"),
-) -> DataFrame:
-    """Current, historical and shared bytes of the trucks and of a clone that has been changed."""
-    warehouse = _with_appended_clone(spark, data_dir)
-    compact(warehouse.table(raw_name("truck_clone")))
-    return retention.storage_metrics(warehouse, database, table_names)
-
-
-def _with_appended_clone(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = scratch_warehouse_with(spark, data_dir, ["truck"])
-    clone = cloning.clone_table(warehouse, TRUCKS, raw_name("truck_clone"), replace=True)
-    edits.insert(clone, warehouse.read(TRUCKS))
-    return warehouse
-
-
 def _labelled_rows(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     return union_all(
         warehouse.read(raw_name(name)).select(F.lit(name).alias("table_name"), "*")

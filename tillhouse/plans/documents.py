@@ -1,4 +1,8 @@
-"""Jobs that read the JSON document of each menu listing."""
+"""Jobs that read the JSON document of each menu listing.
+
+Documents come from many kitchens and can have any shape. Keys are case-sensitive, and a path that
+leads nowhere gives null rather than an error, as does a document that is not valid JSON.
+"""
 
 from decimal import Decimal
 
@@ -6,24 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.documents import (
-    parse_document,
+    document_in,
     strings_at,
     text_at,
     texts_at,
     type_of,
     whole_number_at,
 )
+from tillhouse.functions.times import month_of
+from tillhouse.operators.profiling import document_values
+from tillhouse.registry import job
 from tillhouse.schemas import MENU_DOCUMENT, MONEY
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import Source, read_table
 from tillhouse.warehouse.core import Warehouse
 
 ITEM_ID_PATH = "$.menu_item_id"
 INGREDIENTS_PATH = "$.menu_item_health_metrics[0].ingredients"
 
 
-def menu_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item id and ingredient list in each document; null where it has none or is invalid."""
-    return _parsed_menu(spark, data_dir).select(
+@job
+def menu_ingredients(spark: SparkSession, source: Source) -> DataFrame:
+    """The item id and the ingredient list that each listing's document states.
+
+    The id is the document's own, which need not equal the table's column. The list keeps its order
+    and repeats; elements that are no strings come as compact JSON.
+    """
+    return _parsed_menu(spark, source).select(
         "menu_id",
         MENU_DOCUMENT,
         whole_number_at(F.col("document"), ITEM_ID_PATH).alias("menu_item_id"),
@@ -31,28 +43,50 @@ def menu_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def first_ingredient(
-    spark: SparkSession, data_dir: str, dish: str = "Mango Sticky Rice"
+    spark: SparkSession, source: Source, *, dish: str = "Mango Sticky Rice"
 ) -> DataFrame:
-    """The leading ingredient in each listing of one dish."""
-    listings = _parsed_menu(spark, data_dir).where(F.col("menu_item_name") == dish)
+    """The leading ingredient in each listing of one dish. Only those documents are parsed."""
+    listings = _parsed_menu(spark, source).where(F.col("menu_item_name") == dish)
     leading = text_at(F.col("document"), f"{INGREDIENTS_PATH}[0]")
     return listings.select(leading.alias("first_ingredient"))
 
 
-def document_types(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def document_types(spark: SparkSession, source: Source) -> DataFrame:
     """The kinds of top-level value among the documents; null stands for missing or invalid."""
-    kinds = _parsed_menu(spark, data_dir).select(type_of(F.col("document")).alias("value_type"))
+    kinds = _parsed_menu(spark, source).select(type_of(F.col("document")).alias("value_type"))
     return kinds.distinct()
 
 
+@job
+def document_paths(spark: SparkSession, source: Source) -> DataFrame:
+    """Every path in the documents, with how often each type of value stands there.
+
+    Rare rows are the drift that path reads would pass over in silence: a key in another case, an
+    id in quotes, or a single ingredient where a list belongs.
+    """
+    values = document_values(_parsed_menu(spark, source), "document")
+    return values.groupBy("path", "value_type").agg(F.count("*").alias("occurrences"))
+
+
+@job
 def cost_variant_table(
-    spark: SparkSession, data_dir: str, factor: Decimal = Decimal("2.0")
+    spark: SparkSession,
+    source: Source,
+    *,
+    factor: Decimal = Decimal("2.0"),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Store the costs as VARIANT numbers, read their types and multiples, and drop the table."""
+    """Store the costs as VARIANT numbers, and read back their values, types and multiples.
+
+    This shows what becomes of money in a dynamically typed column: no digit is lost, and a whole
+    amount turns from DECIMAL into INTEGER. The table is dropped afterwards.
+    """
     name, column = "main.raw_pos.menu_costs", "cost_of_goods_variant"
-    costs = read_table(spark, data_dir, "menu").select(F.col("cost_of_goods_usd").cast("variant"))
-    warehouse = Warehouse.scratch(spark)
+    costs = read_table(spark, source, "menu").select(F.col("cost_of_goods_usd").cast("variant"))
+    warehouse = warehouse or Warehouse.scratch(spark)
     stored = warehouse.create_table_as(name, costs, [column]).read()
     warehouse.drop(name)
     cost = F.variant_get(column, "$", MONEY)
@@ -63,26 +97,28 @@ def cost_variant_table(
     )
 
 
-def ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines and portions per month and ingredient.
+@job
+def ingredient_demand(spark: SparkSession, source: Source) -> DataFrame:
+    """Order lines and portions per month and ingredient, for planning purchases.
 
-    Sales are reduced to one row per month and item before they are multiplied by ingredients,
-    and each document is parsed per listing rather than per sale.
+    A listing's ingredients are the distinct strings in its list. Refunds count against the
+    portions. Sales are reduced to one row per month and item before they are multiplied by
+    ingredients, and each document is parsed per listing rather than per sale.
     """
     months = (
-        read_table(spark, data_dir, "order_header")
-        .dropna(subset="order_ts")
-        .select("order_id", F.trunc(F.col("order_ts").cast("date"), "month").alias("order_month"))
+        read_table(spark, source, "order_header")
+        .where(F.col("order_ts").isNotNull())
+        .select("order_id", month_of("order_ts").alias("order_month"))
     )
     sales = (
-        read_table(spark, data_dir, "order_detail")
-        .dropna(subset="quantity")
+        read_table(spark, source, "order_detail")
+        .where(F.col("quantity").isNotNull())
         .join(months, "order_id")
         .groupBy("order_month", "menu_item_id")
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     )
     ingredient = F.explode(F.array_distinct(strings_at(F.col("document"), INGREDIENTS_PATH)))
-    recipes = _parsed_menu(spark, data_dir).select("menu_item_id", ingredient.alias("ingredient"))
+    recipes = _parsed_menu(spark, source).select("menu_item_id", ingredient.alias("ingredient"))
     return (
         sales.join(recipes, "menu_item_id")
         .groupBy("order_month", "ingredient")
@@ -90,5 +126,6 @@ def ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _parsed_menu(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "menu").withColumn("document", parse_document(MENU_DOCUMENT))
+def _parsed_menu(spark: SparkSession, source: Source) -> DataFrame:
+    menu = read_table(spark, source, "menu")
+    return menu.withColumn("document", document_in(menu, MENU_DOCUMENT))

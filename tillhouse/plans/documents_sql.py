@@ -17,16 +17,26 @@ SELECT listed ->> '$[0]' AS first_ingredient
 FROM {_PARSED_MENU} WHERE menu_item_name = 'Mango Sticky Rice'
 """
 
-DOCUMENT_TYPES = rf"""
-SELECT DISTINCT CASE
+_TYPE_OF_DOCUMENT = r"""CASE
     WHEN document IS NULL THEN NULL
     WHEN json_type(document) IN ('OBJECT', 'ARRAY', 'VARCHAR', 'BOOLEAN') THEN json_type(document)
     WHEN json_type(document) = 'NULL' THEN 'NULL_VALUE'
-    WHEN regexp_matches(document, '[eE]|(\d\D*){{39}}') THEN 'DOUBLE'
+    WHEN regexp_matches(document, '[eE]|(\d\D*){39}') THEN 'DOUBLE'
     WHEN regexp_matches(document, '\.\d*[1-9]') THEN 'DECIMAL'
     ELSE 'INTEGER'
-END AS value_type
-FROM {_PARSED_MENU}
+END"""
+
+DOCUMENT_TYPES = f"SELECT DISTINCT {_TYPE_OF_DOCUMENT} AS value_type FROM {_PARSED_MENU}"
+
+DOCUMENT_PATHS = f"""
+WITH RECURSIVE nodes(route, document) AS (
+    SELECT '$', document FROM {_PARSED_MENU} WHERE document IS NOT NULL
+    UNION ALL
+    SELECT route || if(json_type(document) = 'ARRAY', '[]', '.' || member.key), member.value
+    FROM (FROM nodes WHERE json_type(document) IN ('OBJECT', 'ARRAY')), json_each(document) member
+)
+SELECT route AS path, {_TYPE_OF_DOCUMENT} AS value_type, count(*) AS occurrences
+FROM nodes GROUP BY ALL
 """
 
 TYPED_AND_DOUBLED_COSTS = """

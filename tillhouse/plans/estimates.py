@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sketches import frequent_values
+from tillhouse.operators.sketches import DISTINCT_SKETCH_BITS, frequent_values
 from tillhouse.plans.sales import with_line_profit
-from tillhouse.sources.tables import read_table
-
-# 2^13 registers give a standard error of about 1.2%; small sets are counted almost exactly.
-VISITOR_SKETCH_BITS = 13
+from tillhouse.registry import job
+from tillhouse.sources.tables import Source, read_table
 
 
+@job
 def approx_median_profit(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.002
+    spark: SparkSession, source: Source, *, rank_error: float = 0.002
 ) -> DataFrame:
-    """Per dish, its exact line count and a profit within ``rank_error`` of the middle rank."""
+    """Per dish, its exact line count and a profit within ``rank_error`` of the middle rank.
+
+    Unlike ``sold_item_profit``, its memory does not depend on how many different profits there are.
+    """
     profits = with_line_profit(
-        read_table(spark, data_dir, "order_detail"), read_table(spark, data_dir, "menu")
+        read_table(spark, source, "order_detail"), read_table(spark, source, "menu")
     )
     median = F.percentile_approx("profit", 0.5, round(1 / rank_error))
     return profits.groupBy("menu_item_name").agg(
@@ -24,21 +26,31 @@ def approx_median_profit(
     )
 
 
-def approx_location_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per location, its exact number of card orders and an estimate of the different cards."""
-    visitors = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", VISITOR_SKETCH_BITS))
+@job
+def approx_location_visitors(spark: SparkSession, source: Source) -> DataFrame:
+    """Per location, its exact number of card orders and an estimate of the different cards.
+
+    Many orders from few cards mark a spot that lives on regulars. Tasks exchange one HyperLogLog
+    sketch per location instead of every pair of location and card.
+    """
+    visitors = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS))
     return (
-        read_table(spark, data_dir, "order_header")
+        read_table(spark, source, "order_header")
         .where(F.col("location_id").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("location_id")
         .agg(F.count("*").alias("order_count"), visitors.alias("approx_visitors"))
     )
 
 
+@job
 def approx_best_sellers(
-    spark: SparkSession, data_dir: str, share: float = 0.002, tolerance: float = 0.001
+    spark: SparkSession, source: Source, *, share: float = 0.002, tolerance: float = 0.001
 ) -> DataFrame:
-    """Every item on at least ``share`` of the order lines, and none ``tolerance`` below that."""
-    lines = read_table(spark, data_dir, "order_detail")
+    """The menu items that hold a large share of all order lines, with estimated counts.
+
+    Every item on at least ``share`` of the lines is reported, and none that is ``tolerance`` below
+    that. The shuffle does not grow with the number of items.
+    """
+    lines = read_table(spark, source, "order_detail")
     frequent = frequent_values(lines, "menu_item_id", share, tolerance)
     return frequent.withColumnRenamed("estimate", "approx_lines")

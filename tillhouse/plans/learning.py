@@ -1,7 +1,6 @@
 """Statistical models, fitted with MLlib on features that Spark has aggregated from the orders."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -12,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import as_lookup
+from tillhouse.registry import job
 from tillhouse.scratch import materialize
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import Source, read_table
 
 # An effect that was seen in this many shifts is believed by about half.
 SHRINKAGE_SHIFTS = 10
@@ -23,18 +23,25 @@ GOOD_UNEXPLAINED_SHARE = 0.25
 CONSTANT_SPREAD = 1e-12
 
 
-def shift_sales_forecast(spark: SparkSession, data_dir: str, holdout_days: int = 90) -> DataFrame:
-    """Actual and predicted sales of the shifts in the last days, learned from earlier shifts."""
+@job
+def shift_sales_forecast(
+    spark: SparkSession, source: Source, *, holdout_days: int = 90
+) -> DataFrame:
+    """Actual and predicted sales of the shifts in the last days, learned from earlier shifts.
+
+    A shift is one truck, date and start time. The held-out shifts are predicted as coming ones
+    would be, without a look at their orders, so the result also shows how far to trust the model.
+    """
     shifts = (
-        read_table(spark, data_dir, "order_header")
+        read_table(spark, source, "order_header")
         .dropna(subset=["truck_id", "order_ts", "shift_start_time", "order_total"])
         .groupBy("truck_id", F.col("order_ts").cast("date").alias("date"), "shift_start_time")
         .agg(F.sum("order_total").alias("actual_sales"))
     )
     shifts = materialize(shifts, "shifts")
     latest = shifts.agg(F.max("date")).first()[0]
-    held_out = F.col("date") > F.lit(latest and latest - timedelta(holdout_days))
-    trucks = read_table(spark, data_dir, "truck")
+    held_out = F.col("date") > F.date_sub(F.lit(latest).cast("date"), holdout_days)
+    trucks = read_table(spark, source, "truck")
     return predict_shift_sales(shifts.where(~held_out), shifts.where(held_out), trucks)
 
 
@@ -79,11 +86,16 @@ def predict_shift_sales(past: DataFrame, coming: DataFrame, trucks: DataFrame) -
     return fitted.transform(described(coming)).select(*coming.columns, predicted)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Cluster the loyalty customers who have ordered by how often, how much and how widely."""
-    card_holders = read_table(spark, data_dir, "customer_loyalty").select("customer_id").distinct()
+@job
+def customer_segments(spark: SparkSession, source: Source, *, segments: int = 5) -> DataFrame:
+    """Cluster the loyalty customers who have ordered by how often, how much and how widely.
+
+    Campaigns can then address regulars, big spenders and passers-by differently. The segment
+    numbers carry no order. Repeated customer rows do not multiply a card's orders.
+    """
+    card_holders = read_table(spark, source, "customer_loyalty").select("customer_id").distinct()
     habits = (
-        read_table(spark, data_dir, "order_header")
+        read_table(spark, source, "order_header")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("order_count"),
@@ -114,9 +126,10 @@ def with_segment(rows: DataFrame, measures: Sequence[str], segments: int) -> Dat
     points = rows.withColumn("features", array_to_vector(F.array(*varying)))
     fits = []
     for seed in range(KMEANS_STARTS):
-        fit = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment").fit(points)
-        fits.append((fit.summary.trainingCost, seed, fit))
-        if fit.summary.trainingCost <= GOOD_UNEXPLAINED_SHARE * count * len(varying):
+        k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment")
+        fits.append(k_means.fit(points))
+        if fits[-1].summary.trainingCost <= GOOD_UNEXPLAINED_SHARE * count * len(varying):
             break
-    _, _, best = min(fits)
-    return best.transform(points).select(*rows.columns, F.col("segment").alias("segment", metadata={}))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    segment = F.col("segment").alias("segment", metadata={})
+    return best.transform(points).select(*rows.columns, segment)

@@ -1,13 +1,18 @@
-"""Jobs that list, validate and load the stage. Each first writes out the files that it needs."""
+"""Jobs that load staged CSV files into typed tables.
+
+Each first writes the files that it needs out of the source's line archive. To load a folder of
+files that is already there, use ``plans.build`` or ``warehouse.loading.copy_into`` directly.
+"""
 
 import logging
-from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import LoadAborted
+from tillhouse.functions.documents import with_documents_as_text
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import build
 from tillhouse.plans.model import (
@@ -18,64 +23,101 @@ from tillhouse.plans.model import (
     SUBSET_FOLDERS,
     raw_name,
 )
-from tillhouse.plans.staging import archived_lines, ship
-from tillhouse.schemas import FILE_PATH, LOAD_RUN, MENU_DOCUMENT, ORDER_DETAIL, RAW_TABLES, TRUCK
-from tillhouse.session import run_concurrently
-from tillhouse.sources.archive import archived_files
-from tillhouse.sources.records import LINE, STANDARD_CSV, bad_records
-from tillhouse.sources.stage import Stage
-from tillhouse.sources.tables import read_table
+from tillhouse.plans.raw_layer import declare_raw_table
+from tillhouse.plans.staging import log_listing, ship, stage_of
+from tillhouse.registry import job
+from tillhouse.schemas import FILE_PATH, LOAD_RUN, MENU, RAW_TABLES, TRUCK
+from tillhouse.sources.records import STANDARD_CSV, CsvFormat
+from tillhouse.sources.tables import Source
+from tillhouse.warehouse import stages
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.loading import (
     LOAD_FAILED,
     LOADED,
-    PARTIALLY_LOADED,
     OnError,
     begin_load,
     copy_into,
+    replay_rejects,
 )
 
 log = logging.getLogger(__name__)
 
 
+@job
 def warehouse_build(
-    spark: SparkSession, data_dir: str, stage_url: str | None = None, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    stage_url: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Build the whole database from the stage, and read its analytics order view.
+
+    The files are laid out at ``stage_url``. Eight typed raw tables and the harmonized and
+    analytics views are declared first, and then all tables are loaded side by side. Bad records
+    are set aside, every file is logged, and the ten latest loads are reported at the end.
+    """
+    stage = ship(spark, source, MAIN_FOLDERS.values(), stage_url).deliver()
+    log_listing(stage)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    latest = build.build_database(warehouse, stage)
+    for load in latest.collect():
+        log.info("%s: %d errors, %s at %s", *load)
+    return warehouse.read(f"{DATABASE}.{ANALYTICS_ORDERS.name}")
+
+
+@job
+def warehouse_rebuild_subset(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Replace a full build by one from the smaller order export, and read its loyalty view.
+
+    The rebuild replaces the database with its tables, views and record of loaded files. That is
+    why the six tables whose files did not change are loaded again, and why no old order remains.
+    """
+    stage = ship(spark, source, [*MAIN_FOLDERS.values(), *SUBSET_FOLDERS.values()]).deliver()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    for folders in (MAIN_FOLDERS, SUBSET_FOLDERS):
+        build.declare_database(warehouse)
+        build.load_database(warehouse, stage, folders=folders)
+    return warehouse.read(f"{DATABASE}.{ANALYTICS_LOYALTY.name}")
+
+
+@job
+def menu_stage_load(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Build the raw tables and all views from the stage, and read the analytics order view.
+    """Replace the menu table with the staged listings, parsing each document once.
 
-    The session views ``staged_files`` and ``latest_loads`` report on the build.
+    Documents are stored as VARIANT, so later queries read their keys without parsing. A listing
+    whose document is not valid JSON is set aside. The result shows the documents as JSON text.
     """
-    stage = ship(spark, data_dir, MAIN_FOLDERS.values(), stage_url).deliver()
-    warehouse = Warehouse(spark, target) if target else Warehouse.scratch(spark)
-    _report_listing(stage)
-    build.build_database(warehouse, stage).createOrReplaceTempView("latest_loads")
-    return warehouse.read(f"{DATABASE}.{ANALYTICS_ORDERS}")
-
-
-def warehouse_rebuild_subset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a full build by one from the smaller order export, and read its loyalty view."""
-    stage = ship(spark, data_dir, [*MAIN_FOLDERS.values(), *SUBSET_FOLDERS.values()]).deliver()
-    warehouse = Warehouse.scratch(spark)
-    build.build_database(warehouse, stage, folders=MAIN_FOLDERS)
-    build.build_database(warehouse, stage, folders=SUBSET_FOLDERS)
-    return warehouse.read(f"{DATABASE}.{ANALYTICS_LOYALTY}")
-
-
-def menu_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the menu with its documents stored as VARIANT, and show them as JSON text."""
-    stage = _stage_of(spark, data_dir, "menu")
-    _report_listing(stage)
-    menu = Warehouse.scratch(spark).create_table(raw_name("menu"), RAW_TABLES["menu"], replace=True)
+    stage = stage_of(spark, source, "menu")
+    log_listing(stage)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    menu = warehouse.create_table(raw_name("menu"), MENU, replace=True)
     copy_into(menu, stage, OnError.CONTINUE)
-    return menu.read().withColumn(MENU_DOCUMENT, F.to_json(MENU_DOCUMENT))
+    return with_documents_as_text(menu.read())
 
 
-def truck_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load trucks into a database of their own; a single bad record leaves the table empty."""
-    truck_files = _stage_of(spark, data_dir, "truck").files.url(MAIN_FOLDERS["truck"])
-    stage = Stage(spark, truck_files, STANDARD_CSV, escaped_names=True)
-    _report_listing(stage)
-    trucks = Warehouse.scratch(spark).create_table("ingestion.public.truck", TRUCK)
+@job
+def truck_stage_load(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the trucks strictly into a database of their own, through a named stage and format.
+
+    Half a fleet would silently lose orders in every join, so a single bad record leaves the table
+    empty. The cause is then among the table's rejected records.
+    """
+    folder = stage_of(spark, source, "truck").files.url(MAIN_FOLDERS["truck"])
+    warehouse = warehouse or Warehouse.scratch(spark)
+    file_format = "ingestion.public.plain_csv"
+    stages.create_file_format(warehouse, file_format, STANDARD_CSV, replace=True)
+    stage = stages.create_stage(
+        warehouse, "ingestion.public.fleet", folder, file_format, escaped_names=True, replace=True
+    )
+    log_listing(stage)
+    trucks = warehouse.create_table("ingestion.public.truck", TRUCK, replace=True)
     try:
         copy_into(trucks, stage, OnError.ABORT)
     except LoadAborted as error:
@@ -83,46 +125,93 @@ def truck_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return trucks.read()
 
 
-def order_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the good order headers, and set the bad ones aside with their file and cause."""
-    name = "order_header"
-    orders = Warehouse.scratch(spark).create_table(raw_name(name), RAW_TABLES[name])
-    copy_into(orders, _stage_of(spark, data_dir, name), OnError.CONTINUE)
+@job
+def order_header_load(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the good order headers, and set the bad ones aside with their file and cause.
+
+    Stray header lines, impossible times and overlong currencies do not hold up the day's sales.
+    Loaded and rejected records add up to the lines read, file by file, in the table's load log.
+    """
+    orders = declare_raw_table(warehouse or Warehouse.scratch(spark), "order_header")
+    copy_into(orders, stage_of(spark, source, "order_header"), OnError.CONTINUE)
     return orders.read()
 
 
+@job
 def order_detail_incremental_load(
-    spark: SparkSession, data_dir: str, first_delivery_before: datetime = datetime(2026, 1, 15)
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_delivery_before: datetime = datetime(2026, 1, 15),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Load order lines after each of two deliveries and once more; rows name their file and run."""
+    """Load order lines as their files arrive, so that each run appends only what is new.
+
+    There is a run after each of two deliveries, and a third that finds nothing to do. A run learns
+    from the stored load log which files to skip. Each row names its file and the run that took it.
+    """
     folder = MAIN_FOLDERS["order_detail"]
-    shipment = ship(spark, data_dir, [folder])
-    fields = (*ORDER_DETAIL, FILE_PATH, LOAD_RUN)
-    lines = Warehouse.scratch(spark).create_table(raw_name("order_detail"), fields)
+    shipment = ship(spark, source, [folder])
+    warehouse = warehouse or Warehouse.scratch(spark)
+    lines = declare_raw_table(warehouse, "order_detail", extra=(FILE_PATH, LOAD_RUN))
     copy_into(lines, shipment.deliver(first_delivery_before).under(folder), OnError.CONTINUE)
     copy_into(lines, shipment.deliver().under(folder), OnError.CONTINUE)
     copy_into(lines, shipment.stage.under(folder), OnError.CONTINUE)
     return lines.read()
 
 
-def customer_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abandon a customer load after its rows are written, and finish it from a new session."""
-    name = "customer_loyalty"
-    stage = _stage_of(spark, data_dir, name)
+@job
+def rejected_record_replay(
+    spark: SparkSession, source: Source, *, delimiter: str = ";", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load order lines, and then rescue the rejected ones that were written with another delimiter.
+
+    Some tills export with semicolons, which makes every line of theirs malformed. Only those
+    rejects are parsed again. The result is the stored table, with the file of each row.
+    """
+    stage = stage_of(spark, source, "order_detail")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    lines = declare_raw_table(warehouse, "order_detail", extra=(FILE_PATH,))
+    copy_into(lines, stage, OnError.CONTINUE)
+    replay_rejects(lines, replace(stage, file_format=CsvFormat(delimiter)))
+    return lines.read()
+
+
+@job
+def customer_load_restart(spark: SparkSession, source: Source) -> DataFrame:
+    """A drill: stop a customer load at the worst moment, and finish it from a new session.
+
+    The first run writes its rows but never records their files, so no reader sees them. The second
+    knows only what is stored, and ends with exactly the rows of an undisturbed load.
+    """
+    stage = stage_of(spark, source, "customer_loyalty")
     stopped = Warehouse.scratch(spark)
-    begin_load(stopped.create_table(raw_name(name), RAW_TABLES[name]), stage)
+    begin_load(declare_raw_table(stopped, "customer_loyalty"), stage)
 
-    customers = stopped.reopen().table(raw_name(name))
+    customers = stopped.reopen().table(raw_name("customer_loyalty"))
     copy_into(customers, stage, OnError.CONTINUE)
     return customers.read()
 
 
-def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all raw tables strictly, and report files, records, errors and stored rows of each."""
-    stage = ship(spark, data_dir, MAIN_FOLDERS.values()).deliver()
-    warehouse = Warehouse.scratch(spark)
-    with suppress(LoadAborted):
-        build.build_database(warehouse, stage, on_error=OnError.ABORT)
+@job
+def load_all_or_nothing(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build the database strictly, and report the files, records, errors and rows of each table.
+
+    A table with any bad record stays empty, and its files can be loaded again once they are
+    repaired. The other tables load all the same.
+    """
+    stage = ship(spark, source, MAIN_FOLDERS.values()).deliver()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    build.declare_database(warehouse)
+    try:
+        build.load_database(warehouse, stage, on_error=OnError.ABORT)
+    except LoadAborted as error:
+        log.warning("%s", error)
+
     stored = union_all(
         warehouse.read(raw_name(name)).agg(
             F.lit(name).alias("table_name"), F.count("*").alias("rows_loaded")
@@ -143,65 +232,17 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(*logged.columns, "rows_loaded", status.alias("status"))
 
 
-def load_file_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all raw tables, and return the stored history of what each file gave."""
-    warehouse = Warehouse.scratch(spark)
-    build.declare_database(warehouse)
-    build.load_database(warehouse, ship(spark, data_dir, MAIN_FOLDERS.values()).deliver())
+@job
+def load_file_log(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the good records of all raw tables, and return the stored history of every file.
+
+    A file is 'Loaded' without a bad record, 'Load failed' without a good one, and otherwise
+    'Partially loaded'. Later runs take only new files, and extend the same history.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    build.load_database(warehouse, ship(spark, source, MAIN_FOLDERS.values()).deliver())
     counts = ("rows_parsed", "rows_loaded", "error_count")
     history = build.load_history(warehouse)
     return history.select("file_name", "table_name", *counts, "status", "last_load_time")
-
-
-def load_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every record that a load would reject, with its place and cause, loading nothing."""
-
-    def rejects_of(name: str) -> DataFrame:
-        lines = archived_lines(spark, data_dir, [MAIN_FOLDERS[name]])
-        return bad_records(lines.withColumnRenamed("line_text", LINE), RAW_TABLES[name]).select(
-            "file_path",
-            "line_no",
-            F.lit(name).alias("table_name"),
-            "reason",
-            "column_name",
-            F.col(LINE).alias("line_text"),
-        )
-
-    return union_all(run_concurrently(spark, rejects_of, RAW_TABLES))
-
-
-def stage_list(spark: SparkSession, data_dir: str, sub_path: str = "") -> DataFrame:
-    """List the files of the stage, or of one of its folders, with their sizes and times."""
-    return ship(spark, data_dir).deliver().under(sub_path).list_files()
-
-
-def pending_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from ``copy_history`` which files are new, changed since their load, or to be retried."""
-    files = archived_files(archived_lines(spark, data_dir, MAIN_FOLDERS.values()))
-    succeeded = F.col("status").isin(LOADED, PARTIALLY_LOADED)
-    attempts = (
-        read_table(spark, data_dir, "copy_history")
-        .groupBy("file_name")
-        .agg(F.max(F.when(succeeded, F.col("last_load_time"))).alias("last_success"))
-    )
-    reason = (
-        F.when(F.col("file_name").isNull(), "new")
-        .when(F.col("last_success").isNull(), "retry")
-        .when(F.col("last_success") < F.col("file_time"), "changed")
-    )
-    judged = files.join(attempts, F.col("file_path") == F.col("file_name"), "left")
-    return judged.select(*files.columns, reason.alias("reason")).dropna(subset="reason")
-
-
-def latest_loads(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The most recent attempts in ``copy_history``, with their status and error count."""
-    return build.most_recent_loads(read_table(spark, data_dir, "copy_history"), count)
-
-
-def _stage_of(spark: SparkSession, data_dir: str, table: str) -> Stage:
-    return ship(spark, data_dir, [MAIN_FOLDERS[table]]).deliver().under(MAIN_FOLDERS[table])
-
-
-def _report_listing(stage: Stage) -> None:
-    """Leave the stage's listing where an operator can query it."""
-    stage.list_files().createOrReplaceTempView("staged_files")

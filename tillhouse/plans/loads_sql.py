@@ -1,62 +1,10 @@
-"""The results of ``loads`` in DuckDB SQL, parsed straight from the line archive."""
+"""The results of ``loads`` in DuckDB SQL."""
 
 from collections.abc import Mapping
 
 from tillhouse.plans.model import MAIN_FOLDERS, SUBSET_FOLDERS
+from tillhouse.plans.staging_sql import VERDICTS, columns_of, good_records, records
 from tillhouse.plans.views_sql import ANALYTICS_ORDERS, LOYALTY_METRICS
-from tillhouse.schemas import RAW_TABLES, Field, names
-
-_NUMBER = r"[+-]?\d{1,34}(\.\d+)?"
-_DAY = r"\d{4}-\d\d-\d\d"
-_TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
-
-
-def _value(text: str, field: Field) -> str:
-    if field.type == "bigint":
-        value = f"try_cast({text} AS BIGINT)"
-        fits = rf"{text} SIMILAR TO '[+-]?\d+' AND abs({value}::HUGEINT) < {10 ** (field.max_digits or 20)}"
-    elif field.type in ("date", "timestamp_ntz"):
-        shape, kind = (_DAY, "DATE") if field.type == "date" else (f"{_DAY} {_TIME}", "TIMESTAMP")
-        value = f"try_cast({text}[:26] AS {kind})"
-        fits = f"{text} SIMILAR TO '{shape}' AND {text}[:4] > '0000'"
-    elif field.type == "variant":
-        value, fits = text, f"json_valid({text})"
-    elif field.type != "string":
-        value, fits = f"try_cast({text} AS {field.type})", f"{text} SIMILAR TO '{_NUMBER}'"
-    elif field.time_of_day:
-        value, fits = text, f"{text} SIMILAR TO '{_TIME}'"
-    else:
-        value, fits = text, f"length({text}) <= {field.max_length}" if field.max_length else "true"
-    return f"CASE WHEN {fits} THEN {value} END"
-
-
-def _records(table: str, folders: Mapping[str, str]) -> str:
-    """Every line of a table's folder with its typed values and its verdict."""
-    fields = list(enumerate(RAW_TABLES[table], 1))
-    values = ", ".join(f'{_value(f"texts[{i}]", field)} AS "{field.name}"' for i, field in fields)
-    misfits = " ".join(
-        f"""WHEN texts[{i}] IS NOT NULL AND "{field.name}" IS NULL THEN '{field.name}'"""
-        for i, field in fields
-    )
-    return rf"""
-        SELECT *, '{table}' AS table_name,
-               CASE WHEN malformed THEN NULL {misfits} END AS column_name,
-               malformed OR column_name IS NOT NULL AS bad
-        FROM (
-            SELECT *, {values}, len(texts) != {len(fields)}
-                   OR NOT (line_text || ',') SIMILAR TO '(("([^"]|"")*"|[^",]*),)*' AS malformed
-            FROM (
-                SELECT *, max(staged_at) OVER (PARTITION BY file_path) AS file_time,
-                       [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"')
-                             WHEN f NOT IN ('', '\N') THEN f END
-                        FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
-                       ] AS texts
-                FROM stage_lines WHERE starts_with(file_path, '{folders[table]}/')))"""
-
-
-def good_records(table: str, extra: str = "", folders: Mapping[str, str] = MAIN_FOLDERS) -> str:
-    columns = ", ".join(f'"{name}"' for name in names(RAW_TABLES[table]))
-    return f"SELECT {columns}{extra} FROM ({_records(table, folders)}) WHERE NOT bad"
 
 
 def _over_loaded_tables(query: str, folders: Mapping[str, str]) -> str:
@@ -64,12 +12,6 @@ def _over_loaded_tables(query: str, folders: Mapping[str, str]) -> str:
     return f"WITH {', '.join(tables)} {query}"
 
 
-_VERDICTS = " UNION ALL ".join(
-    "SELECT file_path, line_no, line_text, table_name, malformed, column_name, bad "
-    f"FROM ({_records(table, MAIN_FOLDERS)})"
-    for table in MAIN_FOLDERS
-)
-
 STAGED_ORDER_LINES = _over_loaded_tables(ANALYTICS_ORDERS, MAIN_FOLDERS)
 SUBSET_LOYALTY_METRICS = _over_loaded_tables(LOYALTY_METRICS, SUBSET_FOLDERS)
 STAGED_MENU = good_records("menu")
@@ -77,54 +19,34 @@ STAGED_ORDER_HEADERS = good_records("order_header")
 STAGED_CUSTOMERS = good_records("customer_loyalty")
 
 STRICTLY_LOADED_TRUCKS = f"""
-{good_records("truck")} AND NOT EXISTS (FROM ({_records("truck", MAIN_FOLDERS)}) WHERE bad)
+{good_records("truck")} AND NOT EXISTS (FROM ({records("truck", MAIN_FOLDERS)}) WHERE bad)
 """
 
 ORDER_LINES_BY_LOAD_RUN = good_records(
     "order_detail", ", file_path, if(file_time < '2026-01-15', 1, 2) AS load_run"
 )
 
+LOADED_AND_RESCUED_LINES = f"""
+{good_records("order_detail", ", file_path")}
+UNION ALL
+SELECT {columns_of("order_detail")}, file_path
+FROM ({records("order_detail", sep=";")})
+SEMI JOIN (FROM ({records("order_detail")}) WHERE malformed) USING (file_path, line_no)
+WHERE NOT bad
+"""
+
 STRICT_LOAD_OUTCOMES = f"""
 SELECT table_name, count(DISTINCT file_path) AS file_count, count(line_no) AS record_count,
        count(*) FILTER (bad) AS error_count, if(error_count = 0, record_count, 0) AS rows_loaded,
        if(error_count = 0, 'Loaded', 'Load failed') AS status
-FROM (SELECT unnest({list(MAIN_FOLDERS)}) AS table_name) LEFT JOIN ({_VERDICTS}) USING (table_name)
+FROM (SELECT unnest({list(MAIN_FOLDERS)}) AS table_name) LEFT JOIN ({VERDICTS}) USING (table_name)
 GROUP BY table_name
 """
 
-REJECTED_RECORDS = f"""
-SELECT file_path, line_no, table_name, if(malformed, 'malformed', 'bad_value') AS reason,
-       column_name, line_text
-FROM ({_VERDICTS}) WHERE bad
-"""
-
 FILE_LOG_WITHOUT_TIMES = f"""
 SELECT file_path AS file_name, table_name, count(*) AS rows_parsed,
        count(*) FILTER (NOT bad) AS rows_loaded, count(*) FILTER (bad) AS error_count,
        CASE WHEN error_count = 0 THEN 'Loaded' WHEN rows_loaded = 0 THEN 'Load failed'
             ELSE 'Partially loaded' END AS status
-FROM ({_VERDICTS}) GROUP BY file_path, table_name
-"""
-
-STAGE_LISTING = """
-SELECT file_path, sum(strlen(line_text) + 1)::BIGINT AS size_bytes, max(staged_at) AS last_modified
-FROM stage_lines GROUP BY file_path
-"""
-
-PENDING_FILES = f"""
-WITH files AS (
-    SELECT file_path, max(staged_at) AS file_time, count(*) AS line_count
-    FROM stage_lines WHERE regexp_matches(file_path, '^({"|".join(MAIN_FOLDERS.values())})/')
-    GROUP BY file_path
-), successes AS (FROM copy_history WHERE status IN ('Loaded', 'Partially loaded'))
-SELECT *, CASE WHEN file_path NOT IN (SELECT file_name FROM copy_history) THEN 'new'
-               WHEN file_path IN (SELECT file_name FROM successes) THEN 'changed'
-               ELSE 'retry' END AS reason
-FROM files
-WHERE NOT EXISTS (FROM successes WHERE file_name = file_path AND last_load_time >= file_time)
-"""
-
-LATEST_LOADS = """
-SELECT file_name, error_count, status, last_load_time FROM copy_history
-ORDER BY last_load_time DESC, file_name, status, error_count NULLS LAST LIMIT 10
+FROM ({VERDICTS}) GROUP BY file_path, table_name
 """

@@ -1,56 +1,94 @@
 """Jobs about loyalty customers: who they are, who spends most, and which cards belong together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import as_changes
+from tillhouse.functions.sql_text import placeholders
 from tillhouse.operators.components import connected_components, links_by_shared_value
 from tillhouse.operators.joins import as_lookup
-from tillhouse.operators.ordering import top_with_ties
+from tillhouse.operators.ordering import top_with_ties, value_positions
 from tillhouse.plans import model
-from tillhouse.plans.time_travel import store_orders
+from tillhouse.plans.sales import sales_by
+from tillhouse.registry import job
 from tillhouse.scratch import materialize
-from tillhouse.sources.tables import read_table
-from tillhouse.warehouse import edits
-from tillhouse.warehouse.core import Warehouse
-from tillhouse.warehouse.merging import apply_feed, changes_between, merge_changes
-from tillhouse.warehouse.table import Table
+from tillhouse.sources.tables import Source, read_table, read_tables
 
-ORDERS_VERSION = "orders_version"
 
+@job
+def members_by_city(spark: SparkSession, source: Source) -> DataFrame:
+    """Distinct members per country and city, whatever case and outer spaces they typed.
 
-def members_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct members per country and city, whatever case and outer spaces they typed."""
+    Places come in upper case by Unicode's full rules, so 'Straße' and 'STRASSE' are one.
+    """
     place = (F.upper(F.trim(name)).alias(name) for name in ("country", "city"))
     return (
-        read_table(spark, data_dir, "customer_loyalty")
+        read_table(spark, source, "customer_loyalty")
         .where(F.col("customer_id").isNotNull())
         .groupBy(*place)
         .agg(F.count_distinct("customer_id").alias("member_count"))
     )
 
 
-def top_loyalty_customers(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """The highest-spending rows of the loyalty view, with all that tie for last place."""
-    metrics = model.query_folder(spark, model.LOYALTY_METRICS, data_dir)
-    leaders = top_with_ties(metrics, "total_sales", count, "sales_rank")
-    return leaders.orderBy("sales_rank", "customer_id")
+@job
+def top_loyalty_customers(spark: SparkSession, source: Source, *, count: int = 100) -> DataFrame:
+    """The highest-spending rows of the loyalty view, with all that tie for last place.
+
+    The leaders are found from the totals alone. Only their visited locations are then gathered.
+    """
+    tables = read_tables(spark, source, placeholders(model.LOYALTY_METRICS))
+    metrics = model.run_query(spark, model.LOYALTY_METRICS, tables)
+    totals = metrics.select("customer_id", "total_sales")
+    leaders = top_with_ties(totals, "total_sales", count, "sales_rank").distinct()
+    leaders = materialize(leaders, "leaders")
+    theirs = {name: rows.join(leaders, "customer_id", "left_semi") for name, rows in tables.items()}
+    return (
+        model.run_query(spark, model.LOYALTY_METRICS, theirs)
+        .join(leaders, totals.columns)
+        .select("sales_rank", *metrics.columns)
+        .orderBy("sales_rank", "customer_id")
+    )
+
+
+@job
+def customer_spend_deciles(spark: SparkSession, source: Source) -> DataFrame:
+    """Loyalty customers in tenths by what they spent, to show how concentrated sales are.
+
+    Decile 1 holds the highest spenders. The cuts are exact, except that customers with equal totals
+    stay together in the better decile. Only known cards with a total count, each of them once.
+    """
+    cards = read_table(spark, source, "customer_loyalty").select("customer_id").distinct()
+    spenders = sales_by(spark, source, "customer_id").join(cards, "customer_id")
+    positions = value_positions(
+        spenders.where(F.col("total_sales").isNotNull()), "total_sales", descending=True
+    )
+    decile = F.expr("int(10 * rows_before DIV group_rows) + 1")
+    deciles = positions.groupBy(decile.alias("decile")).agg(
+        F.sum("frequency").alias("customer_count"),
+        F.min("total_sales").alias("least_spent"),
+        F.max("total_sales").alias("most_spent"),
+        F.sum(F.col("total_sales") * F.col("frequency")).alias("decile_sales"),
+    )
+    # This window holds ten rows.
+    all_sales = F.sum("decile_sales").over(Window.partitionBy()).cast("double")
+    share = F.try_divide(F.col("decile_sales").cast("double"), all_sales)
+    return deciles.withColumn("sales_share", share).orderBy("decile")
+
 
+@job
+def linked_loyalty_accounts(spark: SparkSession, source: Source) -> DataFrame:
+    """Group the cards that shared contact details connect, and total each group's sales.
 
-def linked_loyalty_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's group of cards that chains of shared e-mails or phone numbers connect."""
-    cards = read_table(spark, data_dir, "customer_loyalty").where(F.col("customer_id").isNotNull())
+    Two cards are linked by an equal e-mail address or phone number, ignoring case and outer spaces.
+    Links chain to any length, and a group is named after its least card. Every value links, however
+    common, so a placeholder address makes one huge group; its cards are never paired up.
+    """
+    cards = read_table(spark, source, "customer_loyalty").where(F.col("customer_id").isNotNull())
     contacts = (
         cards.unpivot("customer_id", ["e_mail", "phone_number"], "kind", "value")
         .where(F.trim("value") != "")
         .select("customer_id", F.concat("kind", F.lower(F.trim("value"))).alias("contact"))
     )
     groups = connected_components(links_by_shared_value(contacts, "customer_id", "contact"))
-    sales = (
-        read_table(spark, data_dir, "order_header")
-        .groupBy("customer_id")
-        .agg(F.sum("order_total").alias("sales"))
-    )
     members = (
         cards.select("customer_id")
         .distinct()
@@ -58,62 +96,12 @@ def linked_loyalty_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("customer_id", F.coalesce("component", "customer_id").alias("group_id"))
     )
     totals = (
-        members.join(sales, "customer_id", "left")
+        members.join(sales_by(spark, source, "customer_id"), "customer_id", "left")
         .groupBy("group_id")
-        .agg(F.count("*").alias("group_size"), F.zeroifnull(F.sum("sales")).alias("group_sales"))
+        .agg(
+            F.count("*").alias("group_size"),
+            F.zeroifnull(F.sum("total_sales")).alias("group_sales"),
+        )
     )
     grouped = members.join(as_lookup(totals, "group_id"), "group_id")
     return grouped.select("customer_id", "group_id", "group_size", "group_sales")
-
-
-def loyalty_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the loyalty metrics, and refresh them after each commit of order changes."""
-    warehouse = Warehouse.scratch(spark)
-    customers = read_table(spark, data_dir, "customer_loyalty")
-    orders = store_orders(warehouse, data_dir)
-    metrics = create_metrics_table(warehouse)
-    refresh_metrics(metrics, orders, customers)
-    feed = read_table(spark, data_dir, "order_changes")
-    apply_feed(orders, feed, after_commit=lambda: refresh_metrics(metrics, orders, customers))
-    return metrics.read()
-
-
-def create_metrics_table(warehouse: Warehouse, name: str = "main.analytics.loyalty_metrics") -> Table:
-    """An empty table with the loyalty view's columns, changed by customer profile."""
-    return warehouse.create_table(name, model.LOYALTY_FIELDS, key=model.PROFILE)
-
-
-def refresh_metrics(
-    metrics: Table, orders: Table, customers: DataFrame, full: bool = False
-) -> bool:
-    """Bring stored metrics up to the orders' current version; tell whether they were behind.
-
-    After keyed changes, only the customers of the changed orders are recomputed and written.
-    Anything else takes a ``full`` refresh, which the caller asks for if ``customers`` changed.
-    """
-    history = orders.history
-    current = history.current.number
-    table_id, reflected = metrics.history.progress.get(ORDERS_VERSION, (None, None))
-    full = full or table_id != orders.id or not history.retains(reflected)
-    if not full and reflected == current:
-        return False
-    progress = {ORDERS_VERSION: (orders.id, current)}
-    tables = {"order_header": orders.read(current), "customer_loyalty": customers}
-    changes = None if full else changes_between(orders, reflected, current)
-    if changes is None:
-        recomputed = model.run_query(orders.spark, model.LOYALTY_METRICS, tables)
-        edits.overwrite(metrics, recomputed, progress)
-        return True
-
-    # Every stored row of a changed order counts, hidden or not: it may name its former customer.
-    stored_rows = orders.folders.read(history.data_parts(reflected), orders.fields)
-    former = stored_rows.join(changes.select("order_id"), "order_id", "left_semi")
-    named = former.select("customer_id").union(changes.select("customer_id"))
-    affected = materialize(named.dropna().distinct(), "customers")
-    tables = {name: rows.join(affected, "customer_id", "left_semi") for name, rows in tables.items()}
-    recomputed = model.run_query(orders.spark, model.LOYALTY_METRICS, tables)
-    # All affected profiles are deleted first; those that still have orders are then written anew.
-    cleared = as_changes(tables["customer_loyalty"].select(*model.PROFILE), current, 0, True)
-    rewritten = as_changes(recomputed, current, 1)
-    merge_changes(metrics, rewritten.unionByName(cleared, allowMissingColumns=True), progress)
-    return True

@@ -1,6 +1,5 @@
 """The results of ``loyalty`` in DuckDB SQL."""
 
-from tillhouse.plans.time_travel_sql import CURRENT_ORDERS
 from tillhouse.plans.views_sql import LOYALTY_METRICS
 
 # DuckDB's upper() maps letters one to one, so the sharp s is spelled out first.
@@ -17,7 +16,21 @@ FROM ({LOYALTY_METRICS}) WHERE total_sales IS NOT NULL
 QUALIFY sales_rank <= 100
 """
 
-METRICS_OF_CURRENT_ORDERS = LOYALTY_METRICS.replace("order_header", f"({CURRENT_ORDERS})")
+SPEND_DECILES = """
+WITH spenders AS (
+    SELECT sum(order_total) AS spent
+    FROM order_header SEMI JOIN customer_loyalty USING (customer_id)
+    GROUP BY customer_id HAVING spent IS NOT NULL
+)
+SELECT decile::INTEGER AS decile, count(*) AS customer_count, min(spent) AS least_spent,
+       max(spent) AS most_spent, sum(spent) AS decile_sales,
+       decile_sales::DOUBLE / nullif((SELECT sum(spent) FROM spenders)::DOUBLE, 0) AS sales_share
+FROM (
+    SELECT spent, 10 * (rank() OVER (ORDER BY spent DESC) - 1) // count(*) OVER () + 1 AS decile
+    FROM spenders
+)
+GROUP BY decile
+"""
 
 LINKED_ACCOUNTS = """
 WITH RECURSIVE contacts AS (
@@ -34,7 +47,7 @@ reached(customer_id, origin) AS (
     SELECT b, origin FROM reached JOIN links ON a = customer_id AND origin < b
 ), members AS (
     SELECT customer_id, min(origin) AS group_id,
-           (SELECT sum(order_total) FROM order_header h WHERE h.customer_id = r.customer_id) AS sales
+           (SELECT sum(order_total) FROM order_header WHERE customer_id = r.customer_id) AS sales
     FROM reached r GROUP BY customer_id
 )
 SELECT customer_id, group_id, count(*) OVER linked AS group_size,

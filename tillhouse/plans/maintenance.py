@@ -1,4 +1,8 @@
-"""Jobs that try the maintenance procedures on clones, leaving the originals as they are."""
+"""Jobs that run the maintenance procedures on clones, leaving the originals as they are.
+
+Each run starts from a fresh clone, which costs no copying. To adopt a result, clone it back over
+the original.
+"""
 
 import logging
 from decimal import Decimal
@@ -8,87 +12,141 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import as_lookup
 from tillhouse.plans import procedures
-from tillhouse.plans.model import store_table
 from tillhouse.plans.procedures import DISCOUNTED_DISH, KEEP_DAYS, PRICE_STEP, working_clone
+from tillhouse.plans.raw_layer import warehouse_with
+from tillhouse.registry import job
 from tillhouse.schemas import MENU_DOCUMENT
-from tillhouse.session import run_concurrently
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import Source, read_table
 from tillhouse.warehouse.core import Warehouse
 
 log = logging.getLogger(__name__)
 
+SET_CUTOFF = """
+SET VARIABLE (max_ts, cutoff_ts) = (
+    SELECT max(order_ts), max(order_ts) - make_dt_interval({days}) FROM {orders}
+)"""
+
+CUTOFF_PREVIEW = """
+SELECT count(*) AS order_count, min(order_ts) AS min_ts,
+       session.max_ts AS max_ts, session.cutoff_ts AS cutoff_ts,
+       max(order_ts) FILTER (WHERE order_ts < session.cutoff_ts) AS last_ts_before_cutoff
+FROM {orders}
+"""
 
+
+@job
 def purge_cutoff_preview(
-    spark: SparkSession, data_dir: str, keep_days: int = KEEP_DAYS
+    spark: SparkSession, source: Source, *, keep_days: int = KEEP_DAYS
 ) -> DataFrame:
-    """The order table's size and time span, the purge cutoff, and the newest order before it.
+    """Before a purge: the orders' number and time span, the cutoff, and the newest that would go.
 
-    The session variables ``max_ts`` and ``cutoff_ts`` keep their values for later queries.
+    One order with a wrong future date would move the cutoff, and this is where that shows. The
+    session variables ``max_ts`` and ``cutoff_ts`` keep their values for later queries.
     """
-    orders = read_table(spark, data_dir, "order_header")
+    orders = read_table(spark, source, "order_header")
     spark.sql("DECLARE OR REPLACE VARIABLE max_ts, cutoff_ts TIMESTAMP_NTZ")
-    spark.sql(
-        """SET VARIABLE (max_ts, cutoff_ts) = (
-               SELECT max(order_ts), max(order_ts) - make_dt_interval({days}) FROM {orders})""",
-        orders=orders,
-        days=keep_days,
-    )
-    return spark.sql(
-        """SELECT count(*) AS order_count, min(order_ts) AS min_ts,
-                  session.max_ts AS max_ts, session.cutoff_ts AS cutoff_ts,
-                  max(order_ts) FILTER (WHERE order_ts < session.cutoff_ts) AS last_ts_before_cutoff
-           FROM {orders}""",
-        orders=orders,
-    )
+    spark.sql(SET_CUTOFF, orders=orders, days=keep_days)
+    return spark.sql(CUTOFF_PREVIEW, orders=orders)
+
 
+@job
+def purge_old_orders(
+    spark: SparkSession,
+    source: Source,
+    *,
+    keep_days: int = KEEP_DAYS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Delete the orders over ``keep_days`` older than the newest one, and return those left.
 
-def purge_old_orders(spark: SparkSession, data_dir: str, keep_days: int = KEEP_DAYS) -> DataFrame:
-    """What is left of the orders after deleting those ``keep_days`` older than the newest."""
-    orders = working_clone(_stored(spark, data_dir, "order_header"), "order_header")
+    The cutoff follows the data and not the clock, so a second purge deletes nothing. Orders exactly
+    on the cutoff and undated ones stay. Only the month of the cutoff is rewritten.
+    """
+    warehouse = warehouse_with(spark, source, ["order_header"], warehouse, by_month=True)
+    orders = working_clone(warehouse, "order_header")
     deleted = procedures.purge_orders(orders, keep_days)
     log.info("deleted %d orders", deleted)
     return orders.read()
 
 
-def purge_orphan_lines(spark: SparkSession, data_dir: str, keep_days: int = KEEP_DAYS) -> DataFrame:
-    """The order lines that still have an order after the purge. Both deletes can be rerun."""
-    warehouse = _stored(spark, data_dir, "order_header", "order_detail")
-    orders = working_clone(warehouse, "order_header")
-    lines = working_clone(warehouse, "order_detail")
+@job
+def purge_orphan_lines(
+    spark: SparkSession,
+    source: Source,
+    *,
+    keep_days: int = KEEP_DAYS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Purge old orders and then the lines that have no order left; return the remaining lines.
+
+    Lines that never had an order go as well. The second delete looks only at the remaining orders,
+    so a run that stopped between the two can simply be repeated.
+    """
+    tables = ("order_header", "order_detail")
+    warehouse = warehouse_with(spark, source, tables, warehouse, by_month=True)
+    orders, lines = (working_clone(warehouse, table) for table in tables)
     deleted_orders = procedures.purge_orders(orders, keep_days)
     deleted_lines = procedures.purge_lines_without_order(lines, orders)
     log.info("deleted %d orders and %d order lines", deleted_orders, deleted_lines)
     return lines.read()
 
 
-def increase_prices(spark: SparkSession, data_dir: str, amount: Decimal = PRICE_STEP) -> DataFrame:
-    """The menu, without its documents, after adding ``amount`` to every price."""
-    menu = working_clone(_stored(spark, data_dir, "menu"), "menu")
+@job
+def increase_prices(
+    spark: SparkSession,
+    source: Source,
+    *,
+    amount: Decimal = PRICE_STEP,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Add ``amount`` to every price, and return the menu without its documents."""
+    menu = working_clone(warehouse_with(spark, source, ["menu"], warehouse), "menu")
     updated = procedures.raise_all_prices(menu, amount)
     log.info("updated %d listings", updated)
     return menu.read().drop(MENU_DOCUMENT)
 
 
+@job
 def decrease_item_price(
-    spark: SparkSession, data_dir: str, dish: str = DISCOUNTED_DISH, amount: Decimal = PRICE_STEP
+    spark: SparkSession,
+    source: Source,
+    *,
+    dish: str = DISCOUNTED_DISH,
+    amount: Decimal = PRICE_STEP,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """The menu, without its documents, after taking ``amount`` off the price of one dish."""
-    menu = working_clone(_stored(spark, data_dir, "menu"), "menu")
+    """Take ``amount`` off the price of one dish, and return the menu without its documents.
+
+    Every brand's listings of the dish are changed, even if a price becomes negative.
+    """
+    menu = working_clone(warehouse_with(spark, source, ["menu"], warehouse), "menu")
     updated = procedures.lower_dish_price(menu, dish, amount)
     log.info("updated %d listings", updated)
     return menu.read().drop(MENU_DOCUMENT)
 
 
-def clone_maintenance_run(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
-    """Stop the maintenance run after a step, finish it from a new session, and report each step."""
-    warehouse = _stored(spark, data_dir, "order_header", "menu")
-    procedures.run_maintenance(warehouse, "maintenance", last_step=stop_after)
-    return procedures.run_maintenance(warehouse.reopen(), "maintenance")
+@job
+def clone_maintenance_run(spark: SparkSession, source: Source, *, stop_after: int = 2) -> DataFrame:
+    """A drill: stop the maintenance run after a step, and finish it from a new session.
+
+    The run purges old orders, raises all prices and lowers one. A price change must not be applied
+    twice, so each step is recorded in the commit that applies it. One row reports on each step.
+    """
+    warehouse = warehouse_with(spark, source, ["order_header", "menu"], by_month=True)
+    procedures.run_maintenance(warehouse, "drill", last_step=stop_after)
+    return procedures.run_maintenance(warehouse.reopen(), "drill")
+
 
+@job
+def price_change_impact(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Per brand, all units sold valued at the prices before and after both price procedures.
 
-def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, all units sold valued at the prices before and after both price procedures."""
-    menu = working_clone(_stored(spark, data_dir, "menu"), "menu")
+    This tells what the change would have earned at unchanged demand. The earlier prices come from
+    the clone's history, and the order lines are summed per item before they meet either state.
+    """
+    menu = working_clone(warehouse_with(spark, source, ["menu"], warehouse), "menu")
     original = menu.history.current.number
     procedures.raise_all_prices(menu)
     procedures.lower_dish_price(menu)
@@ -96,14 +154,14 @@ def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     before = menu.read(original).withColumn("is_final", F.lit(False))
     prices = before.unionByName(menu.read().withColumn("is_final", F.lit(True)))
     sold = (
-        read_table(spark, data_dir, "order_detail")
-        .dropna(subset="quantity")
+        read_table(spark, source, "order_detail")
+        .where(F.col("quantity").isNotNull())
         .groupBy("menu_item_id")
         .agg(F.sum("quantity").alias("quantity"))
     )
     is_final, value = F.col("is_final"), F.col("quantity") * F.col("sale_price_usd")
     return (
-        prices.dropna(subset="sale_price_usd")
+        prices.where(F.col("sale_price_usd").isNotNull())
         .join(as_lookup(sold, "menu_item_id"), "menu_item_id")
         .groupBy("truck_brand_name")
         .agg(
@@ -113,15 +171,3 @@ def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("sales_change", F.col("sales_after") - F.col("sales_before"))
     )
-
-
-def _stored(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """Orders are stored by month, so that a purge rewrites only the month of its cutoff."""
-    warehouse = Warehouse.scratch(spark)
-
-    def store(name: str) -> None:
-        month_column = "order_ts" if name == "order_header" else None
-        store_table(warehouse, data_dir, name, month_column=month_column)
-
-    run_concurrently(spark, store, tables)
-    return warehouse

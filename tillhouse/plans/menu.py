@@ -1,5 +1,6 @@
 """Questions about the menu and its prices, and ad hoc access to tables by name."""
 
+import re
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import Any
@@ -9,52 +10,75 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import routines
 from tillhouse.operators.ordering import exact_median
+from tillhouse.registry import job
 from tillhouse.schemas import SOURCE_TABLES
-from tillhouse.sources.tables import read_table, register_tables
-from tillhouse.warehouse.views import mentions
+from tillhouse.sources.tables import Source, read_table, register_tables
 
 
 def run_sql(
-    spark: SparkSession, data_dir: str, text: str, args: Mapping[str, Any] | None = None
+    spark: SparkSession, source: Source, text: str, args: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run Spark SQL that names tables of the data folder, in any case."""
-    register_tables(spark, data_dir, [name for name in SOURCE_TABLES if mentions(text, name)])
+    """Run Spark SQL that names tables of the source, in any case. Only those are opened."""
+    words = set(re.findall(r"\w+", text.lower()))
+    tables = source if isinstance(source, Mapping) else SOURCE_TABLES
+    register_tables(spark, source, words.intersection(tables))
     return spark.sql(text, args=dict(args or {}))
 
 
-def menu_sql_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up a listing by a quoted id, which Spark compares as an exact whole number."""
-    return run_sql(spark, data_dir, "SELECT * FROM MENU WHERE Menu_Id = '10007'")
+@job
+def menu_sql_lookup(
+    spark: SparkSession, source: Source, *, text: str = "SELECT * FROM MENU WHERE Menu_Id = '10007'"
+) -> DataFrame:
+    """Run a user's SQL over the tables; by default, look up a listing by a quoted id.
+
+    Spark compares the quoted id as an exact whole number, and pushes it into the scan.
+    """
+    return run_sql(spark, source, text)
 
 
+@job
 def table_preview(
-    spark: SparkSession, data_dir: str, table: str = "ORDER_HEADER", row_count: int = 100
+    spark: SparkSession, source: Source, *, table: str = "ORDER_HEADER", row_count: int = 100
 ) -> DataFrame:
     """Any ``row_count`` rows of a table, reading no more of it than that takes."""
-    return read_table(spark, data_dir, table).limit(row_count)
+    return read_table(spark, source, table).limit(row_count)
 
 
+@job
 def warm_snack_count(
-    spark: SparkSession, data_dir: str, category: str = "Snack", subcategory: str = "Warm Option"
+    spark: SparkSession,
+    source: Source,
+    *,
+    category: str = "Snack",
+    subcategory: str = "Warm Option",
 ) -> DataFrame:
-    """The number of listings in one category and subcategory."""
+    """The number of listings in one category and subcategory, to see how well it is covered."""
     wanted = (F.col("item_category") == category) & (F.col("item_subcategory") == subcategory)
-    return read_table(spark, data_dir, "menu").where(wanted).agg(F.count("*").alias("item_count"))
+    return read_table(spark, source, "menu").where(wanted).agg(F.count("*").alias("item_count"))
 
 
-def max_price_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The highest sale price of each subcategory, highest first."""
+@job
+def max_price_by_subcategory(spark: SparkSession, source: Source) -> DataFrame:
+    """The highest sale price of each subcategory, highest first.
+
+    A subcategory without any price comes on top, where it will be noticed.
+    """
     return (
-        read_table(spark, data_dir, "menu")
+        read_table(spark, source, "menu")
         .groupBy("item_subcategory")
         .agg(F.max("sale_price_usd").alias("max_sales_price"))
         .orderBy(F.desc_nulls_first("max_sales_price"), "item_subcategory")
     )
 
 
-def median_profit_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dishes by the exact median profit of their listings, highest first; null if none has one."""
-    listings = read_table(spark, data_dir, "menu").withColumn("profit", _listing_profit())
+@job
+def median_profit_by_item(spark: SparkSession, source: Source) -> DataFrame:
+    """Dishes by the exact median profit of their listings, highest first.
+
+    A dish has local and seasonal listings at different prices, and the median keeps one odd
+    listing from deciding its rank. It is null if no listing has both a price and a cost.
+    """
+    listings = read_table(spark, source, "menu").withColumn("profit", _listing_profit())
     return (
         exact_median(listings, "profit", ["menu_item_name"])
         .select("menu_item_name", F.col("median").alias("profit_usd"))
@@ -62,61 +86,89 @@ def median_profit_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def brand_menu_items(spark: SparkSession, data_dir: str, brand: str = "Polar Ladle") -> DataFrame:
-    """The name on each listing of one truck brand."""
-    menu = read_table(spark, data_dir, "menu")
+@job
+def brand_menu_items(
+    spark: SparkSession, source: Source, *, brand: str = "Polar Ladle"
+) -> DataFrame:
+    """What one truck brand sells: the name on each of its listings."""
+    menu = read_table(spark, source, "menu")
     return menu.where(F.col("truck_brand_name") == brand).select("menu_item_name")
 
 
+@job
 def round_profit(
-    spark: SparkSession, data_dir: str, brand: str = "Polar Ladle", dish: str = "Mango Sticky Rice"
+    spark: SparkSession,
+    source: Source,
+    *,
+    brand: str = "Polar Ladle",
+    dish: str = "Mango Sticky Rice",
 ) -> DataFrame:
     """The profit on each listing of one brand's dish, in whole dollars, halves away from zero."""
     wanted = (F.col("truck_brand_name") == brand) & (F.col("menu_item_name") == dish)
     profit = F.round(_listing_profit()).cast("decimal(38,0)")
-    listings = read_table(spark, data_dir, "menu").where(wanted)
+    listings = read_table(spark, source, "menu").where(wanted)
     return listings.select("menu_item_name", profit.alias("profit"))
 
 
+@job
 def menu_price_functions(
-    spark: SparkSession, data_dir: str, rate: Decimal = Decimal("1.35")
+    spark: SparkSession, source: Source, *, rate: Decimal = Decimal("1.35")
 ) -> DataFrame:
-    """The lowest and highest price, and the highest at an exchange rate, from a single scan."""
+    """The lowest and highest price, and the highest at an exchange rate, through SQL routines.
+
+    The three routines stay callable in the session. Each rounds once, to cents, and fails on a
+    result of 1000 or more rather than cut it. Spark serves all three from a single scan.
+    """
     query = """SELECT min_menu_price() AS min_price, max_menu_price() AS max_price,
                       max_menu_price_converted(:rate) AS max_price_converted"""
-    return _call(spark, data_dir, routines.PRICE_EXTREMES, query, rate=rate)
+    return _call(spark, source, routines.PRICE_EXTREMES, query, rate=rate)
 
 
+@job
 def winsorize(
-    spark: SparkSession, data_dir: str, upper: Decimal = Decimal(11), lower: Decimal = Decimal(4)
+    spark: SparkSession,
+    source: Source,
+    *,
+    upper: Decimal = Decimal(11),
+    lower: Decimal = Decimal(4),
 ) -> DataFrame:
-    """Every sale price beside its value clamped to fixed bounds."""
+    """Every sale price beside its value clamped to fixed bounds, which tames outliers.
+
+    The bounds are amounts, not percentiles, and a null price stays null. The SQL routine
+    ``winsorize(amount, upper_bound, lower_bound)`` stays callable in the session.
+    """
     query = """SELECT winsorize(sale_price_usd, :upper, :lower) AS binned_price, sale_price_usd
                FROM menu"""
-    return _call(spark, data_dir, [routines.WINSORIZE], query, upper=upper, lower=lower)
+    return _call(spark, source, [routines.WINSORIZE], query, upper=upper, lower=lower)
 
 
+@job
 def menu_prices_above(
-    spark: SparkSession, data_dir: str, floor: Decimal = Decimal(15)
+    spark: SparkSession, source: Source, *, floor: Decimal = Decimal(15)
 ) -> DataFrame:
-    """The listings priced strictly above a floor, highest first."""
+    """The listings priced strictly above a floor, highest first, through a SQL table routine."""
     query = "SELECT * FROM menu_prices_above(:bound)"
-    return _call(spark, data_dir, [routines.MENU_PRICES_ABOVE], query, bound=floor)
+    return _call(spark, source, [routines.MENU_PRICES_ABOVE], query, bound=floor)
 
 
+@job
 def menu_prices_above_matching(
-    spark: SparkSession, data_dir: str, floor: Decimal = Decimal(15), pattern: str = "%chicken%"
+    spark: SparkSession, source: Source, *, floor: Decimal = Decimal(15), pattern: str = "%chicken%"
 ) -> DataFrame:
-    """The listings above a floor whose name matches a LIKE pattern, ignoring case."""
-    return menu_prices_above(spark, data_dir, floor).where(F.col("item").ilike(pattern))
+    """The listings above a floor whose name matches a LIKE pattern, ignoring case.
+
+    The search is applied to the routine's result, and Spark moves it below the routine's sort.
+    """
+    return menu_prices_above(spark, source, floor=floor).where(F.col("item").ilike(pattern))
 
 
+@job
 def menu_prices_below(
-    spark: SparkSession, data_dir: str, ceiling: Decimal = Decimal(3)
+    spark: SparkSession, source: Source, *, ceiling: Decimal = Decimal(3)
 ) -> DataFrame:
-    """The listings priced strictly below a ceiling, highest first."""
+    """The listings priced strictly below a ceiling, highest first, through a SQL table routine."""
     query = "SELECT * FROM menu_prices_below(:bound)"
-    return _call(spark, data_dir, [routines.MENU_PRICES_BELOW], query, bound=ceiling)
+    return _call(spark, source, [routines.MENU_PRICES_BELOW], query, bound=ceiling)
 
 
 def _listing_profit() -> Column:
@@ -124,8 +176,8 @@ def _listing_profit() -> Column:
 
 
 def _call(
-    spark: SparkSession, data_dir: str, needed: Sequence[str], query: str, **args: Decimal
+    spark: SparkSession, source: Source, needed: Sequence[str], query: str, **args: Decimal
 ) -> DataFrame:
-    register_tables(spark, data_dir, ["menu"])
+    register_tables(spark, source, ["menu"])
     routines.register_routines(spark, needed)
     return spark.sql(query, args=args)

@@ -1,18 +1,22 @@
-"""The layers of the point-of-sale database: where raw tables come from, and the views on them."""
+"""The layers of the point-of-sale database: where raw tables come from, and the views on them.
 
-from collections.abc import Iterable, Mapping
+The queries are templates in which ``{name}`` stands for a raw table or a lower view, so that one
+definition serves stored views, Spark's catalog, plain DataFrames and streams.
+"""
+
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.sql_text import placeholders
 from tillhouse.schemas import MONEY, Field
-from tillhouse.session import run_concurrently
-from tillhouse.sources.tables import read_table, read_tables
-from tillhouse.warehouse.core import Warehouse
-from tillhouse.warehouse.table import Table
-from tillhouse.warehouse.views import View, placeholders
+from tillhouse.sources.tables import Source, read_tables
 
 DATABASE = "main"
+CLONE_DATABASE = "main_clone"
 
+# The stage folder of each raw table, in the full export and in the one with fewer orders.
 MAIN_FOLDERS = {
     "country": "raw_pos/country",
     "franchise": "raw_pos/franchise",
@@ -30,27 +34,25 @@ SUBSET_FOLDERS = {
 }
 
 # Each side is enriched at its own grain before the two large tables meet, so a customer's
-# details are shuffled once per order and not once per line. No join is forced to broadcast.
+# details are shuffled once per order and not once per line. Every lookup is a plain table of known
+# size: Spark overrates a join of two small ones, and would sooner broadcast the orders.
 ENRICHED_ORDER_LINES = """
 WITH sold AS (
     SELECT line.*, dish.truck_brand_name, dish.menu_type, dish.menu_item_name
     FROM {order_detail} AS line
     JOIN {menu} AS dish ON dish.menu_item_id = line.menu_item_id
 ),
-fleet AS (
-    SELECT truck.truck_id, truck.primary_city, truck.region, truck.country,
-           truck.franchise_flag, truck.franchise_id,
-           owner.first_name AS franchisee_first_name, owner.last_name AS franchisee_last_name
-    FROM {truck} AS truck
-    JOIN {franchise} AS owner ON owner.franchise_id = truck.franchise_id
-),
 placed AS (
-    SELECT sale.order_id, sale.order_ts, sale.order_amount, sale.order_tax_amount,
-           sale.order_discount_amount, sale.order_total, fleet.*, spot.location_id,
+    SELECT sale.order_id, sale.truck_id, sale.order_ts, sale.order_amount, sale.order_tax_amount,
+           sale.order_discount_amount, sale.order_total,
+           van.primary_city, van.region, van.country, van.franchise_flag, van.franchise_id,
+           owner.first_name AS franchisee_first_name, owner.last_name AS franchisee_last_name,
+           spot.location_id,
            card.customer_id, card.first_name, card.last_name, card.e_mail, card.phone_number,
            card.children_count, card.gender, card.marital_status
     FROM {order_header} AS sale
-    JOIN fleet ON fleet.truck_id = sale.truck_id
+    JOIN {truck} AS van ON van.truck_id = sale.truck_id
+    JOIN {franchise} AS owner ON owner.franchise_id = van.franchise_id
     JOIN {pos_location} AS spot ON CAST(spot.location_id AS DOUBLE) = sale.location_id
     -- Half of all orders have no customer. A stand-in key spreads them over all tasks.
     LEFT JOIN {customer_loyalty} AS card
@@ -66,12 +68,12 @@ SELECT order_id, truck_id, order_ts, order_detail_id, line_number, truck_brand_n
 FROM sold JOIN placed USING (order_id)
 """
 
-DATED_ORDER_LINES = "SELECT CAST(order_ts AS DATE) AS date, * FROM {orders}"
+DATED_ORDER_LINES = "SELECT CAST(order_ts AS DATE) AS date, * FROM {harmonized_orders}"
 
 TRUCKS_WITH_OWNERS = """
-SELECT truck.*, owner.first_name AS franchisee_first_name, owner.last_name AS franchisee_last_name
-FROM {truck} AS truck
-JOIN {franchise} AS owner ON owner.franchise_id = truck.franchise_id
+SELECT van.*, owner.first_name AS franchisee_first_name, owner.last_name AS franchisee_last_name
+FROM {truck} AS van
+JOIN {franchise} AS owner ON owner.franchise_id = van.franchise_id
 """
 
 PROFILE = ("customer_id", "city", "country", "first_name", "last_name", "phone_number", "e_mail")
@@ -82,8 +84,16 @@ LOYALTY_FIELDS = (
     Field("visited_location_ids_array", "array<double>"),
 )
 
+TRUCK_DAY = ("truck_id", "date")
+DAILY_SALES_FIELDS = (
+    Field("truck_id", "bigint"),
+    Field("date", "date"),
+    Field("order_count", "bigint"),
+    Field("total_sales", MONEY),
+)
+
 # Orders are reduced before they are shuffled or joined: even the busiest card sends one row per
-# task, and its set holds each selling spot at most once.
+# task, and its set holds each selling spot at most once. Adding zero turns -0.0 into 0.0.
 CUSTOMER_ACTIVITY = """
 SELECT customer_id, sum(order_total) AS sales, collect_set(location_id + 0D) AS locations
 FROM {order_header}
@@ -91,71 +101,67 @@ WHERE customer_id IS NOT NULL
 GROUP BY customer_id
 """
 
-# A profile that is stored n times matches every order n times. For greatest(), see unpartitioned.
+# A profile that is stored n times matches every order n times. For the reason of greatest(),
+# see operators.joins.unpartitioned.
 METRICS_OF_ACTIVITY = f"""
 SELECT {", ".join(f"profile.{column}" for column in PROFILE)},
        activity.sales * profile.copies AS total_sales,
        sort_array(array_distinct(activity.locations)) AS visited_location_ids_array
-FROM (SELECT {", ".join(PROFILE)}, count(*) AS copies FROM {{customer_loyalty}} GROUP BY ALL) profile
+FROM (
+    SELECT {", ".join(PROFILE)}, count(*) AS copies FROM {{customer_loyalty}} GROUP BY ALL
+) AS profile
 JOIN {{activity}} AS activity
     ON greatest(activity.customer_id, activity.customer_id) = profile.customer_id
 """
 
 LOYALTY_METRICS = METRICS_OF_ACTIVITY.replace("{activity}", f"({CUSTOMER_ACTIVITY})")
-ANALYTICS_ORDER_LINES = DATED_ORDER_LINES.replace("{orders}", f"({ENRICHED_ORDER_LINES})")
-
-HARMONIZED_ORDERS = "harmonized.orders_v"
-HARMONIZED_LOYALTY = "harmonized.customer_loyalty_metrics_v"
-ANALYTICS_ORDERS = "analytics.orders_v"
-ANALYTICS_LOYALTY = "analytics.customer_loyalty_metrics_v"
-
-
-def raw_name(table: str, database: str = DATABASE) -> str:
-    schema = "raw_customer" if table == "customer_loyalty" else "raw_pos"
-    return f"{database}.{schema}.{table}"
-
-
-def layer_views(database: str | None = None) -> dict[str, View]:
-    """The four views by name, lower layer first: of a database, or over bare table names."""
-    prefix = f"{database}." if database else ""
+ANALYTICS_ORDER_LINES = DATED_ORDER_LINES.format(harmonized_orders=f"({ENRICHED_ORDER_LINES})")
 
-    def over_raw_tables(query: str) -> View:
-        tables = placeholders(query)
-        return View(query, {name: raw_name(name, database) if database else name for name in tables})
 
-    return {
-        prefix + HARMONIZED_ORDERS: over_raw_tables(ENRICHED_ORDER_LINES),
-        prefix + HARMONIZED_LOYALTY: over_raw_tables(LOYALTY_METRICS),
-        prefix + ANALYTICS_ORDERS: View(
-            DATED_ORDER_LINES,
-            {"orders": prefix + HARMONIZED_ORDERS},
-            "Order lines with their date, truck, dish, franchise and customer",
-        ),
-        prefix + ANALYTICS_LOYALTY: View(
-            "SELECT * FROM {metrics}",
-            {"metrics": prefix + HARMONIZED_LOYALTY},
-            "Total sales and visited locations of each loyalty customer",
-        ),
-    }
+class LayerView(NamedTuple):
+    """A published view. Its ``name`` is ``schema.view``."""
 
+    name: str
+    query: str
+    comment: str
 
-def run_query(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One of the queries above over DataFrames, without publishing anything."""
-    return spark.sql(query, **{name: tables[name] for name in placeholders(query)})
 
+HARMONIZED_ORDERS = LayerView(
+    "harmonized.orders_v",
+    ENRICHED_ORDER_LINES,
+    "Order lines with their truck, dish, franchise and customer",
+)
+HARMONIZED_LOYALTY = LayerView(
+    "harmonized.customer_loyalty_metrics_v",
+    LOYALTY_METRICS,
+    "Orders summed up per loyalty customer",
+)
+ANALYTICS_ORDERS = LayerView(
+    "analytics.orders_v",
+    DATED_ORDER_LINES,
+    "Order lines with their date, truck, dish, franchise and customer",
+)
+ANALYTICS_LOYALTY = LayerView(
+    "analytics.customer_loyalty_metrics_v",
+    "SELECT * FROM {harmonized_loyalty}",
+    "Total sales and visited locations of each loyalty customer",
+)
 
-def query_folder(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
-    return run_query(spark, query, read_tables(spark, data_dir, placeholders(query)))
+# Lower layer first, each under the placeholder by which other views read it.
+LAYER_VIEWS: Mapping[str, LayerView] = {
+    "harmonized_orders": HARMONIZED_ORDERS,
+    "harmonized_loyalty": HARMONIZED_LOYALTY,
+    "analytics_orders": ANALYTICS_ORDERS,
+    "analytics_loyalty": ANALYTICS_LOYALTY,
+}
 
 
-def store_table(warehouse: Warehouse, data_dir: str, name: str, **options) -> Table:
-    """Copy a table of the data folder into the raw layer. Options go to ``create_table``."""
-    rows = read_table(warehouse.spark, data_dir, name)
-    return warehouse.create_table_as(raw_name(name), rows, **options)
+def raw_name(table: str, database: str = DATABASE) -> str:
+    """The full name of a raw table. Personal data of customers has a schema of its own."""
+    schema = "raw_customer" if table == "customer_loyalty" else "raw_pos"
+    return f"{database}.{schema}.{table}"
 
 
-def scratch_warehouse_with(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Warehouse:
-    """A new scratch warehouse that holds the named tables of the data folder."""
-    warehouse = Warehouse.scratch(spark)
-    run_concurrently(spark, lambda name: store_table(warehouse, data_dir, name), names)
-    return warehouse
+def run_query(spark: SparkSession, query: str, source: Source) -> DataFrame:
+    """One of the templates above over the tables of a source, without publishing anything."""
+    return spark.sql(query, **read_tables(spark, source, placeholders(query)))

@@ -1,19 +1,24 @@
-"""Maintenance procedures for stored order and menu tables. Each returns the rows it affected."""
+"""Maintenance procedures for stored order and menu tables.
 
+Each is a single commit and returns the number of rows that it affected. Given a ``step`` name, it
+takes effect once under that name, however often it is called.
+"""
+
+from collections.abc import Callable
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import days_before, timestamp_literal
-from tillhouse.operators.joins import union_all
-from tillhouse.plans.model import DATABASE, raw_name
+from tillhouse.operators.joins import distinct_keys, union_all
+from tillhouse.plans.model import CLONE_DATABASE, DATABASE, raw_name
 from tillhouse.warehouse import edits
 from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.table import Table
 
-CLONE_DATABASE = "main_clone"
 KEEP_DAYS = 180
 PRICE_STEP = Decimal(1)
 DISCOUNTED_DISH = "Mango Sticky Rice"
@@ -28,10 +33,12 @@ def purge_orders(orders: Table, keep_days: int = KEEP_DAYS, step: str | None = N
 
 def purge_lines_without_order(lines: Table, orders: Table, step: str | None = None) -> int:
     """Delete the order lines whose order is gone, or never existed."""
-    return edits.delete_unmatched(lines, orders.read(), "order_id", step)
+    order_ids = distinct_keys(orders.read(), "order_id")
+    return edits.retain(lines, lambda rows: rows.join(order_ids, "order_id", "left_semi"), step)
 
 
 def raise_all_prices(menu: Table, amount: Decimal = PRICE_STEP, step: str | None = None) -> int:
+    """Add ``amount`` to every sale price."""
     price = F.col("sale_price_usd") + F.lit(amount)
     return edits.update(menu, {"sale_price_usd": price}, step=step)
 
@@ -39,26 +46,32 @@ def raise_all_prices(menu: Table, amount: Decimal = PRICE_STEP, step: str | None
 def lower_dish_price(
     menu: Table, dish: str = DISCOUNTED_DISH, amount: Decimal = PRICE_STEP, step: str | None = None
 ) -> int:
+    """Take ``amount`` off every listing of one dish, of any brand."""
     price = F.col("sale_price_usd") - F.lit(amount)
     return edits.update(menu, {"sale_price_usd": price}, F.col("menu_item_name") == dish, step)
 
 
-# Step name, procedure, the table it changes, and the amount that the report totals.
+class MaintenanceStep(NamedTuple):
+    """A procedure, the raw table that it changes, and the amount that its report totals."""
+
+    name: str
+    procedure: Callable[..., int]
+    table: str
+    amount: str
+
+
 MAINTENANCE_STEPS = (
-    ("purge", purge_orders, "order_header", "order_total"),
-    ("increase", raise_all_prices, "menu", "sale_price_usd"),
-    ("decrease", lower_dish_price, "menu", "sale_price_usd"),
+    MaintenanceStep("purge", purge_orders, "order_header", "order_total"),
+    MaintenanceStep("increase", raise_all_prices, "menu", "sale_price_usd"),
+    MaintenanceStep("decrease", lower_dish_price, "menu", "sale_price_usd"),
 )
 
 
 def working_clone(
     warehouse: Warehouse, table: str, source: str = DATABASE, target: str = CLONE_DATABASE
 ) -> Table:
-    """A raw table's clone in the ``target`` database, made on first use."""
-    name = raw_name(table, target)
-    if warehouse.catalog.exists(name):
-        return warehouse.table(name)
-    return clone_table(warehouse, raw_name(table, source), name)
+    """A fresh clone of a raw table in the ``target`` database. An earlier one counts as dropped."""
+    return clone_table(warehouse, raw_name(table, source), raw_name(table, target), replace=True)
 
 
 def run_maintenance(
@@ -70,22 +83,33 @@ def run_maintenance(
 ) -> DataFrame:
     """Run the maintenance steps on clones, up to ``last_step``, and report on each.
 
-    Calling it again with the same ``run_id`` skips the steps that were finished.
+    A new ``run_id`` starts from fresh clones. The same one again keeps the clones that it has
+    already changed, and skips the steps that they have on record.
     """
+
+    def clone_of(table: str) -> Table:
+        if warehouse.catalog.exists(raw_name(table, target)):
+            clone = warehouse.table(raw_name(table, target))
+            if any(finished(clone, step) for step in MAINTENANCE_STEPS):
+                return clone
+        return working_clone(warehouse, table, source, target)
+
+    def finished(table: Table, step: MaintenanceStep) -> edits.FinishedStep | None:
+        return edits.finished_step(table.history, f"{run_id}/{step.name}")
+
     reports = []
-    for number, (name, procedure, table_name, amount) in enumerate(MAINTENANCE_STEPS[:last_step], 1):
-        table = working_clone(warehouse, table_name, source, target)
-        step = f"{run_id}/{name}"
-        if not edits.finished_step(table.history, step):
-            procedure(table, step=step)
-        finished = edits.finished_step(table.history, step)
+    for number, step in enumerate(MAINTENANCE_STEPS[:last_step], 1):
+        table = clone_of(step.table)
+        if not finished(table, step):
+            step.procedure(table, step=f"{run_id}/{step.name}")
+        version, rows_affected = finished(table, step)
         reports.append(
-            table.read(finished.version).agg(
+            table.read(version).agg(
                 F.lit(number).alias("step_no"),
-                F.lit(name).alias("step_name"),
-                F.lit(finished.rows_affected).cast("bigint").alias("rows_affected"),
+                F.lit(step.name).alias("step_name"),
+                F.lit(rows_affected).cast("bigint").alias("rows_affected"),
                 F.count("*").alias("rows_after"),
-                F.sum(amount).alias("total_after"),
+                F.sum(step.amount).alias("total_after"),
             )
         )
     return union_all(reports)

@@ -1,6 +1,6 @@
 """Sales reports.
 
-Where the result allows it, orders are summed per join key before they meet a dimension, so the
+Where the result allows it, orders are summed per join key before they meet a lookup table, so the
 busiest truck, spot, dish or card is reduced inside each task and never shuffled row by row.
 """
 
@@ -11,61 +11,95 @@ from tillhouse.functions.conversion import cast_if_shaped
 from tillhouse.operators.joins import unpartitioned
 from tillhouse.operators.ordering import exact_median, rank_descending
 from tillhouse.plans import model
+from tillhouse.plans.weighted_lines import weighted_order_lines
+from tillhouse.registry import job
 from tillhouse.schemas import MONEY
-from tillhouse.sources.tables import read_table
+from tillhouse.scratch import materialize
+from tillhouse.sources.tables import Source, read_table
 from tillhouse.warehouse.core import Warehouse
 
 
-def orders_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all orders ranked by their total, highest first, and read them in that order."""
+def sales_by(spark: SparkSession, source: Source, *keys: str | Column) -> DataFrame:
+    """The ``order_count`` and ``total_sales`` of the orders, per value of the keys."""
+    orders = read_table(spark, source, "order_header").groupBy(*keys)
+    return orders.agg(F.count("*").alias("order_count"), F.sum("order_total").alias("total_sales"))
+
+
+def summed_again() -> list[Column]:
+    """The aggregates that roll the result of ``sales_by`` up further."""
+    return [F.sum(name).alias(name) for name in ("order_count", "total_sales")]
+
+
+@job
+def orders_by_total(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store all orders ranked by their total, highest first, and read them in that order.
+
+    Equal totals share a rank and leave a gap after it. Orders without a total rank first.
+    """
+    orders = read_table(spark, source, "order_header").select("order_id", "order_ts", "order_total")
+    in_files = orders if isinstance(source, str) else materialize(orders, "orders")
     # Sorting also by the position in the file lets a very common total span several tasks.
+    # Unlike a random number, it is the same when a lost task is run again.
     position = F.col("_metadata.row_index").alias("position")
-    orders = read_table(spark, data_dir, "order_header").select(
-        "order_id", "order_ts", "order_total", position
-    )
-    ranked = rank_descending(orders, "order_total", "total_rank")
-    stored = Warehouse.scratch(spark).create_table_as(
-        "main.analytics.orders_by_total", ranked.orderBy("total_rank", "position").drop("position")
+    ranked = rank_descending(in_files.select("*", position), "order_total", "total_rank")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    stored = warehouse.create_table_as(
+        "main.analytics.orders_by_total",
+        ranked.orderBy("total_rank", "position").drop("position"),
+        replace=True,
     )
     return stored.read().select("*", position).orderBy("total_rank", "position").drop("position")
 
 
-def location_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and sales of each selling spot. An order's fractional location id matches none."""
-    visits = _sales_by(spark, data_dir, F.col("location_id").alias("visited_id"))
+@job
+def location_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders and sales of each selling spot that has any.
+
+    Orders hold their location id as a floating-point number: 1001.0 matches spot 1001, and 1001.5
+    matches none.
+    """
+    visits = sales_by(spark, source, F.col("location_id").alias("visited_id"))
     return (
-        read_table(spark, data_dir, "pos_location")
+        read_table(spark, source, "pos_location")
         .join(visits, F.col("location_id").cast("double") == F.col("visited_id"))
         .groupBy("location_id", "location", "city")
-        .agg(*_summed_again())
+        .agg(*summed_again())
     )
 
 
-def franchise_yearly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Selling trucks, orders and sales per franchise owner and year."""
+@job
+def franchise_yearly_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """Selling trucks, orders and sales per franchise owner and year, for the yearly statements."""
     year = F.year("order_ts").alias("order_year")
     return (
-        _sales_by(spark, data_dir, "truck_id", year)
-        .join(model.query_folder(spark, model.TRUCKS_WITH_OWNERS, data_dir), "truck_id")
+        sales_by(spark, source, "truck_id", year)
+        .join(model.run_query(spark, model.TRUCKS_WITH_OWNERS, source), "truck_id")
         .groupBy("franchise_id", "franchisee_first_name", "franchisee_last_name", "order_year")
-        .agg(F.count_distinct("truck_id").alias("truck_count"), *_summed_again())
+        .agg(F.count_distinct("truck_id").alias("truck_count"), *summed_again())
     )
 
 
-def sales_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's sales, from the trucks based there, over its greatest readable population."""
+@job
+def sales_per_resident(spark: SparkSession, source: Source) -> DataFrame:
+    """Each city's sales per resident, which makes large and small markets comparable.
+
+    A city is credited with the orders of the trucks based there. Its population is kept as text;
+    the greatest value that can be read counts. Repeated truck or city rows multiply nothing.
+    """
     digits = "translate(city_population, ', ', '')"
     cities = (
-        read_table(spark, data_dir, "country")
+        read_table(spark, source, "country")
         .dropna(subset=["country", "city"])
         .groupBy("country", "city")
         .agg(F.max(F.expr(cast_if_shaped(digits, "[0-9]{1,18}", "bigint"))).alias("population"))
     )
     city_sales = (
-        read_table(spark, data_dir, "truck")
+        read_table(spark, source, "truck")
         .select("truck_id", "country", F.col("primary_city").alias("city"))
         .distinct()
-        .join(_sales_by(spark, data_dir, "truck_id"), "truck_id")
+        .join(sales_by(spark, source, "truck_id"), "truck_id")
         .groupBy("country", "city")
         .agg(F.sum("total_sales").alias("total_sales"))
     )
@@ -77,61 +111,77 @@ def sales_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def member_profile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and sales of guests, and of members by gender, marital status and children."""
+@job
+def member_profile_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders and sales of guests, and of members by gender, marital status and children.
+
+    An order whose card is unknown counts as a guest's.
+    """
     traits = ("gender", "marital_status", "children_count")
     profiles = (
-        read_table(spark, data_dir, "customer_loyalty")
+        read_table(spark, source, "customer_loyalty")
         .groupBy("customer_id", *traits)
         .agg(F.count("*").alias("copies"))
     )
     matches = F.coalesce("copies", F.lit(1))
     return (
-        _sales_by(spark, data_dir, "customer_id")
+        sales_by(spark, source, "customer_id")
         .join(profiles, "customer_id", "left")
         .withColumns({name: F.col(name) * matches for name in ("order_count", "total_sales")})
         .groupBy(F.col("copies").isNotNull().alias("is_member"), *traits)
-        .agg(*_summed_again())
+        .agg(*summed_again())
     )
 
 
-def brand_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders, units and line sales per day and brand, from the analytics order view."""
+@job
+def brand_daily_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """Distinct orders, units and line sales per day and brand, as the order view shows them.
+
+    Sales are summed from the lines, refunds included, because an order's total repeats on each.
+    """
     return (
-        model.query_folder(spark, model.ANALYTICS_ORDER_LINES, data_dir)
+        weighted_order_lines(spark, source, menu_columns=["truck_brand_name"])
         .groupBy("date", "truck_brand_name")
         .agg(
             F.count_distinct(unpartitioned("order_id")).alias("order_count"),
-            F.sum("quantity").alias("units"),
-            F.sum("price").alias("line_sales"),
+            F.sum(F.col("quantity") * F.col("weight")).alias("units"),
+            F.sum(F.col("price") * F.col("weight")).alias("line_sales"),
         )
     )
 
 
-def top_items_per_city(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """The dishes with the most units in each city of the order view; ties go by name."""
-    best_first = Window.partitionBy("country", "primary_city").orderBy(
-        F.desc("units"), "menu_item_name"
-    )
+@job
+def top_items_per_city(spark: SparkSession, source: Source, *, count: int = 3) -> DataFrame:
+    """The dishes with the most units in each city, as the order view shows them.
+
+    The city is the one in which the truck is based. Ties go to the smaller name.
+    """
+    place = ("country", "primary_city")
+    best_first = Window.partitionBy(*place).orderBy(F.desc("units"), "menu_item_name")
     return (
-        model.query_folder(spark, model.ENRICHED_ORDER_LINES, data_dir)
+        weighted_order_lines(spark, source, menu_columns=["menu_item_name"], truck_columns=place)
         .where(F.col("menu_item_name").isNotNull() & F.col("quantity").isNotNull())
-        .groupBy("country", "primary_city", "menu_item_name")
-        .agg(F.sum("quantity").alias("units"))
+        .groupBy(*place, "menu_item_name")
+        .agg(F.sum(F.col("quantity") * F.col("weight")).alias("units"))
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= count)
-        .select("country", "primary_city", "item_rank", "menu_item_name", "units")
+        .select(*place, "item_rank", "menu_item_name", "units")
     )
 
 
-def sold_item_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number, total and exact median of the line profits of each dish, refunds included."""
+@job
+def sold_item_profit(spark: SparkSession, source: Source) -> DataFrame:
+    """The number, total and exact median of the line profits of each dish, refunds included.
+
+    Equal lines are counted before anything is joined or sorted, which shrinks a best seller with
+    a large share of all lines to a handful of rows.
+    """
     equal_lines = (
-        read_table(spark, data_dir, "order_detail")
+        read_table(spark, source, "order_detail")
         .groupBy("menu_item_id", "quantity", "price")
         .agg(F.count("*").alias("lines"))
     )
-    profits = with_line_profit(equal_lines, read_table(spark, data_dir, "menu"))
+    profits = with_line_profit(equal_lines, read_table(spark, source, "menu"))
     medians = exact_median(profits, "profit", ["menu_item_name"], weight="lines")
     return medians.toDF("menu_item_name", "line_count", "total_profit", "median_profit")
 
@@ -145,12 +195,3 @@ def with_line_profit(lines: DataFrame, menu: DataFrame) -> DataFrame:
         .join(costs.where(F.col("cost_of_goods_usd").isNotNull()), "menu_item_id")
         .withColumn("profit", profit)
     )
-
-
-def _sales_by(spark: SparkSession, data_dir: str, *keys: str | Column) -> DataFrame:
-    orders = read_table(spark, data_dir, "order_header").groupBy(*keys)
-    return orders.agg(F.count("*").alias("order_count"), F.sum("order_total").alias("total_sales"))
-
-
-def _summed_again() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("order_count", "total_sales")]

@@ -1,5 +1,6 @@
-"""The stage of a data folder, which keeps it as a line archive: the table ``stage_lines``."""
+"""The stage of a source, which keeps it as a line archive: the table ``stage_lines``."""
 
+import logging
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -7,17 +8,20 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.plans.model import MAIN_FOLDERS
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.archive import Shipment
 from tillhouse.sources.stage import Stage
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import Source, read_table
+
+log = logging.getLogger(__name__)
 
 
 def archived_lines(
-    spark: SparkSession, data_dir: str, folders: Iterable[str] | None = None
+    spark: SparkSession, source: Source, folders: Iterable[str] | None = None
 ) -> DataFrame:
     """The archived lines of the given stage folders, or of the whole stage."""
-    lines = read_table(spark, data_dir, "stage_lines")
+    lines = read_table(spark, source, "stage_lines")
     if folders is None:
         return lines
     prefixes = sorted({f"{folder}/" for folder in folders})
@@ -26,10 +30,22 @@ def archived_lines(
 
 def ship(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     folders: Iterable[str] | None = None,
     stage_url: str | None = None,
 ) -> Shipment:
     """Write archived folders out for delivery to ``stage_url``, or to a new scratch stage."""
     stage = Stage(spark, stage_url or scratch_folder(spark, "stage"), escaped_names=True)
-    return Shipment(archived_lines(spark, data_dir, folders), stage)
+    return Shipment(archived_lines(spark, source, folders), stage)
+
+
+def stage_of(spark: SparkSession, source: Source, table: str) -> Stage:
+    """A scratch stage that holds the files of one raw table, narrowed to their folder."""
+    folder = MAIN_FOLDERS[table]
+    return ship(spark, source, [folder]).deliver().under(folder)
+
+
+def log_listing(stage: Stage) -> None:
+    """List a stage and log its size, so that an empty or wrong folder shows before the load."""
+    count, size = stage.list_files().agg(F.count("*"), F.sum("size_bytes")).first()
+    log.info("%s holds %d files of %d bytes", stage.files.url(stage.prefix), count, size or 0)

@@ -1,4 +1,9 @@
-"""Jobs that change stored tables and then read, recover, compare and expire earlier states."""
+"""Jobs that change stored tables and then read, recover, compare and expire earlier states.
+
+``order_changes`` holds what later statements did to the orders. All its rows with one
+``committed_at`` are one commit, and become one version. A 'DELETE' removes all rows of its order;
+any other change replaces them with its one row, or adds it.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -9,74 +14,141 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import from_epoch_micros
 from tillhouse.operators.changes import feed_as_changes, row_lifetimes
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.model import raw_name, scratch_warehouse_with, store_table
+from tillhouse.plans.model import raw_name
+from tillhouse.plans.raw_layer import warehouse_with
+from tillhouse.registry import job
 from tillhouse.session import run_concurrently
-from tillhouse.sources.tables import literal_rows, read_table
-from tillhouse.warehouse import edits, retention
+from tillhouse.sources.tables import Source, literal_rows, read_table
+from tillhouse.warehouse import edits, merging, retention, storage
 from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.core import Warehouse
-from tillhouse.warehouse.merging import apply_feed, diff_versions
 from tillhouse.warehouse.table import Table
 
 ORDERS = raw_name("order_header")
 YEARS_BACK = 1000
 
+EXPIRY_REPORT_SCHEMA = (
+    "retention_days int, version bigint, replaced_at timestamp_ntz, "
+    "retained boolean, row_count bigint"
+)
+
+
+def with_changed_orders(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> Warehouse:
+    """A warehouse whose order table has a version for each commit in ``order_changes``."""
+    warehouse = warehouse_with(spark, source, ["order_header"], warehouse)
+    merging.apply_feed(warehouse.table(ORDERS), read_table(spark, source, "order_changes"))
+    return warehouse
+
 
-def store_orders(warehouse: Warehouse, data_dir: str) -> Table:
-    """Store ``order_header`` as the state before any change, ready for changes by order id."""
-    return store_table(warehouse, data_dir, "order_header", key=["order_id"], at=datetime.min)
+@job
+def order_changes_merge(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Apply later inserts, corrections and deletes to the stored orders, and return the table.
+
+    A commit stores only its changes and takes effect wholly or not at all. The table records how
+    far it got, so a rerun goes on with the first commit that it lacks.
+    """
+    return with_changed_orders(spark, source, warehouse).read(ORDERS)
 
 
-def order_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order table after all later inserts, corrections and deletes."""
-    return _with_changed_orders(spark, data_dir).read(ORDERS)
+@job
+def order_table_compaction(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Apply the order changes and fold them into the stored rows; return the compacted table.
+
+    Until then, every reader joins the rows with the changes. Afterwards a read is a plain scan of
+    evenly sized files. The rows stay the same, and earlier versions stay readable.
+    """
+    orders = with_changed_orders(spark, source, warehouse).table(ORDERS)
+    merging.compact(orders)
+    return orders.read()
 
 
+@job
 def orders_as_of_timestamp(
-    spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 3, 2, 2)
+    spark: SparkSession,
+    source: Source,
+    *,
+    moment: datetime = datetime(2026, 3, 2, 2),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """The order table as it stood at a past moment, a commit at that very moment included."""
-    return _with_changed_orders(spark, data_dir).table(ORDERS).read_at(moment)
+    """The order table as it stood at a past moment, to reproduce a report of that day.
 
+    It holds exactly the commits at or before the moment; when an order was placed plays no role.
+    """
+    return with_changed_orders(spark, source, warehouse).table(ORDERS).read_at(moment)
 
+
+@job
 def orders_before_statement(
-    spark: SparkSession, data_dir: str, statement_id: str = "stmt-5"
+    spark: SparkSession,
+    source: Source,
+    *,
+    statement_id: str = "stmt-5",
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Recover the order table as it stood just before a statement, into a table of its own."""
-    warehouse = _with_changed_orders(spark, data_dir)
+    """Recover the orders as they stood just before a faulty statement, into a table of their own.
+
+    The order table stays at its latest version. An unknown statement id is an error.
+    """
+    warehouse = with_changed_orders(spark, source, warehouse)
     version = warehouse.table(ORDERS).history.version_before(statement_id)
-    return clone_table(warehouse, ORDERS, f"{ORDERS}_recovered", version=version).read()
+    target = f"{ORDERS}_recovered"
+    return clone_table(warehouse, ORDERS, target, version=version, replace=True).read()
 
 
+@job
 def clone_at_offset(
-    spark: SparkSession, data_dir: str, offset_seconds: float = -6, now: datetime | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    offset_seconds: float = -6,
+    now: datetime | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Clone the order table as it stood at an offset from ``now``, by default its last commit."""
-    warehouse = _with_changed_orders(spark, data_dir)
+    """Clone the orders as they stood some seconds ago, to step back from a mistake just made.
+
+    The offset counts from ``now``, which by default is the time of the table's last commit.
+    """
+    warehouse = with_changed_orders(spark, source, warehouse)
     history = warehouse.table(ORDERS).history
     if now is None:
         now = history.current.committed_at if history.current.number else warehouse.clock()
     version = history.version_at(now, offset_seconds)
-    return clone_table(warehouse, ORDERS, f"{ORDERS}_earlier", version=version).read()
+    return clone_table(warehouse, ORDERS, f"{ORDERS}_earlier", version=version, replace=True).read()
 
 
+@job
 def order_version_diff(
-    spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 2, 2, 2)
+    spark: SparkSession,
+    source: Source,
+    *,
+    moment: datetime = datetime(2026, 2, 2, 2),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """The orders that were inserted, updated or deleted since a moment, net of reversals."""
-    orders = _with_changed_orders(spark, data_dir).table(ORDERS)
+    """The orders that were inserted, updated or deleted since a moment, with their totals.
+
+    This explains why a report no longer gives the figures that it gave then. Both states are
+    compared in all columns, so changes that cancel out give no row.
+    """
+    orders = with_changed_orders(spark, source, warehouse).table(ORDERS)
     earlier, later = orders.history.version_at(moment), orders.history.current.number
-    return diff_versions(orders, earlier, later, "order_id", "order_total")
+    return merging.diff_versions(orders, earlier, later, "order_id", "order_total")
 
 
-def order_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def order_row_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every state of every order, valid from one commit up to but not including another.
 
     One filter on this result gives the table at any moment, also after its history has expired.
     A null ``valid_from`` means from the start, and a null ``valid_to`` means until now.
     """
-    orders = read_table(spark, data_dir, "order_header")
-    changes = feed_as_changes(read_table(spark, data_dir, "order_changes"), orders.columns)
+    orders = read_table(spark, source, "order_header")
+    changes = feed_as_changes(read_table(spark, source, "order_changes"), orders.columns)
     return row_lifetimes(orders, changes, ["order_id"]).select(
         *orders.columns,
         from_epoch_micros(F.col("written_in")).alias("valid_from"),
@@ -84,9 +156,10 @@ def order_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_commit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def order_commit_impact(spark: SparkSession, source: Source) -> DataFrame:
     """The rows and sales that each commit added and removed, to find the one to go back before."""
-    events = order_row_history(spark, data_dir).selectExpr(
+    events = order_row_history(spark, source).selectExpr(
         "stack(2, valid_from, 1, valid_to, -1) AS (committed_at, sign)", "order_total"
     )
     return (
@@ -101,14 +174,21 @@ def order_commit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def expire_snapshots(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
+    *,
     now: datetime = datetime(2026, 6, 1),
     retentions: Sequence[int] = (90, 0),
 ) -> DataFrame:
-    """Shorten the order table's retention step by step, and count the versions left each time."""
-    warehouse = _with_changed_orders(spark, data_dir)
+    """A drill: shorten the orders' retention step by step, and report which versions are left.
+
+    This shows what a retention would cost before it is set on the real table. A version goes when
+    it was replaced before ``now`` less the retention, and the storage that only it needed is freed.
+    Each remaining version is counted from storage, to prove that it can still be read.
+    """
+    warehouse = with_changed_orders(spark, source)
     orders = warehouse.table(ORDERS)
     numbers = [version.number for version in orders.history.versions]
     replaced_at = [version.committed_at for version in orders.history.versions[1:]] + [None]
@@ -120,32 +200,31 @@ def expire_snapshots(
     for days in retentions:
         retention.set_retention(orders, days)
         retention.expire_history(orders, now)
-        retention.free_storage(warehouse)
+        storage.free_storage(warehouse)
         counts = run_concurrently(spark, count_if_retained, numbers)
         report += [
             (days, number, replaced, count is not None, count)
             for number, replaced, count in zip(numbers, replaced_at, counts)
         ]
-    return literal_rows(
-        spark,
-        report,
-        "retention_days int, version bigint, replaced_at timestamp_ntz, "
-        "retained boolean, row_count bigint",
-    )
-
-
-def backdate_model_years(trucks: Table, today: date | None = None) -> int:
-    """Set every model year to a thousand years before ``today``, by default the real date."""
-    year = F.year(F.lit(today) if today else F.current_date()) - YEARS_BACK
-    return edits.update(trucks, {"year": year})
+    return literal_rows(spark, report, EXPIRY_REPORT_SCHEMA)
 
 
+@job
 def truck_time_travel(
-    spark: SparkSession, data_dir: str, today: date | None = date(2026, 4, 1)
+    spark: SparkSession,
+    source: Source,
+    *,
+    today: date | None = date(2026, 4, 1),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Overwrite a clone's model years, and read the old ones by time and by statement id."""
-    warehouse = scratch_warehouse_with(spark, data_dir, ["truck"])
-    trucks = clone_table(warehouse, raw_name("truck"), raw_name("truck_dev"))
+    """Overwrite the model years of a clone of the trucks, and get the old ones back from history.
+
+    A read before the update is given a statement id and a time. Either leads back to the original
+    years afterwards. Each truck comes once per ``read_mode``: 'current', 'at_timestamp' and
+    'before_statement'. Pass ``today=None`` to go by the real date.
+    """
+    warehouse = warehouse_with(spark, source, ["truck"], warehouse)
+    trucks = clone_table(warehouse, raw_name("truck"), raw_name("truck_dev"), replace=True)
     _, saved = trucks.recorded_read()
     backdate_model_years(trucks, today)
     states = {
@@ -159,7 +238,7 @@ def truck_time_travel(
     )
 
 
-def _with_changed_orders(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    apply_feed(store_orders(warehouse, data_dir), read_table(spark, data_dir, "order_changes"))
-    return warehouse
+def backdate_model_years(trucks: Table, today: date | None = None) -> int:
+    """Set every model year to a thousand years before ``today``, by default the real date."""
+    year = F.year(F.lit(today) if today else F.current_date()) - YEARS_BACK
+    return edits.update(trucks, {"year": year})

@@ -7,8 +7,9 @@ def _orders_after(commits: str) -> str:
         UNION ALL
         SELECT * EXCLUDE (change_id, statement_id, committed_at, op)
         FROM order_changes WHERE {commits}
-        QUALIFY op != 'DELETE'
-            AND row_number() OVER (PARTITION BY order_id ORDER BY committed_at DESC, change_id DESC) = 1
+        QUALIFY op != 'DELETE' AND 1 = row_number() OVER (
+            PARTITION BY order_id ORDER BY committed_at DESC, change_id DESC
+        )
     """
 
 
@@ -60,8 +61,9 @@ GROUP BY committed_at
 """
 
 VERSIONS_AFTER_EXPIRY = f"""
-WITH moments AS (SELECT committed_at AS made_at FROM order_changes UNION SELECT TIMESTAMP '-infinity'),
-versions AS (
+WITH moments AS (
+    SELECT committed_at AS made_at FROM order_changes UNION SELECT TIMESTAMP '-infinity'
+), versions AS (
     SELECT row_number() OVER (ORDER BY made_at) - 1 AS version,
            lead(made_at) OVER (ORDER BY made_at) AS replaced_at,
            (SELECT count(*) FROM ({_orders_after("committed_at <= made_at")})) AS stored_rows

@@ -1,82 +1,73 @@
-"""Jobs that publish views over the tables, and that keep query results stored."""
+"""Jobs that publish named views over the tables. A view stores its query and never any rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.sql_text import string_literal
+from tillhouse.functions.sql_text import placeholders
 from tillhouse.plans import model
+from tillhouse.registry import job
 from tillhouse.sources.metastore import declare_source_tables, declare_view
-from tillhouse.sources.tables import register_tables
-from tillhouse.warehouse.materialized import create_materialized_view, refresh
-from tillhouse.warehouse.views import View, define_session_view, sql_name
+from tillhouse.sources.tables import Source, register_tables
 
+MAKES_OF_OWNER = """
+SELECT make FROM truck_v WHERE franchisee_first_name = :first AND franchisee_last_name = :last
+"""
 
+
+@job
 def harmonized_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line with its order, truck, dish, franchise, location and loyalty customer.
+    """Publish ``harmonized.orders_v``: each order line with all that is known about it.
 
-    A line needs all of them but the customer. Repeated keys multiply rows, and the order's
-    amounts repeat on each of its lines, so they must not be summed here.
+    A line needs its order, truck, dish, franchise and location; its loyalty customer is optional.
+    Repeated keys multiply rows. The order's amounts repeat on each of its lines, so they must not
+    be summed here.
     """
     return spark.table(publish_layer_view(spark, data_dir, model.HARMONIZED_ORDERS))
 
 
+@job
 def analytics_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The harmonized order lines with the order's date in front, as published for analysts."""
+    """Publish ``analytics.orders_v``: the harmonized order lines with the order's date in front.
+
+    This is the view that analysts query. Lines of undated orders stay, with a null date.
+    """
     return spark.table(publish_layer_view(spark, data_dir, model.ANALYTICS_ORDERS))
 
 
+@job
 def loyalty_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total sales and the sorted visited locations of each loyalty customer who has ordered."""
+    """Publish each loyalty customer's total sales and visited locations, in both layers.
+
+    There is one row per profile of a customer who has ordered. A profile that is stored twice
+    doubles its total. Locations are the orders' own ids, known or not, in ascending order.
+    """
     return spark.table(publish_layer_view(spark, data_dir, model.ANALYTICS_LOYALTY))
 
 
-def publish_layer_view(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Put one of the layered views into Spark's catalog, with all that it reads; return its name."""
-    views = model.layer_views()
-    sources = views[name].sources
-    tables = [source for source in sources.values() if source not in views]
-    known = declare_source_tables(spark, data_dir, tables) if tables else {}
-    spelled = {
-        placeholder: known.get(source) or publish_layer_view(spark, data_dir, source)
-        for placeholder, source in sources.items()
-    }
-    declare_view(spark, name, views[name].query.format(**spelled), views[name].comment)
-    return name
+def publish_layer_view(spark: SparkSession, data_dir: str, view: model.LayerView) -> str:
+    """Put a view into Spark's catalog, with all that it reads, and return its name."""
+    sources = placeholders(view.query)
+    lower = {name: model.LAYER_VIEWS[name] for name in sources if name in model.LAYER_VIEWS}
+    names = {name: publish_layer_view(spark, data_dir, each) for name, each in lower.items()}
+    if tables := [name for name in sources if name not in lower]:
+        names |= declare_source_tables(spark, data_dir, tables)
+    declare_view(spark, view.name, view.query.format(**names), view.comment)
+    return view.name
 
 
+@job
 def truck_franchise_view(
-    spark: SparkSession, data_dir: str, first_name: str = "Ilvane", last_name: str = "Dorquist"
+    spark: SparkSession, source: Source, *, first_name: str = "Ilvane", last_name: str = "Dorquist"
 ) -> DataFrame:
-    """The makes that one franchise owner runs, looked up through a view that is then dropped."""
-    name = "raw_pos.truck_v"
-    view = View(model.TRUCKS_WITH_OWNERS, {"truck": "truck", "franchise": "franchise"})
-    register_tables(spark, data_dir, view.sources)
-    define_session_view(spark, name, view)
-    owned = spark.table(sql_name(name)).where(
-        (F.col("franchisee_first_name") == first_name) & (F.col("franchisee_last_name") == last_name)
-    )
-    spark.catalog.dropTempView(sql_name(name))
-    return owned.select("make")
-
-
-def materialize_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trucks with their owners' names, refresh the result, and read it."""
-    name = "main.raw_pos.truck_owners"
-    sources = {table: model.raw_name(table) for table in ("truck", "franchise")}
-    warehouse = model.scratch_warehouse_with(spark, data_dir, sources)
-    create_materialized_view(warehouse, name, View(model.TRUCKS_WITH_OWNERS, sources), replace=True)
-    refresh(warehouse, name)
-    return warehouse.read(name)
-
-
-def materialize_filter(spark: SparkSession, data_dir: str, make: str = "Tavrelo") -> DataFrame:
-    """Store the trucks of one make in another database, count them there, and drop the result."""
-    name = "fleet.reports.trucks_of_make"
-    wanted = string_literal(make).replace("{", "{{").replace("}", "}}")
-    view = View("SELECT * FROM {truck} WHERE make = " + wanted, {"truck": model.raw_name("truck")})
-    warehouse = model.scratch_warehouse_with(spark, data_dir, view.sources)
-    create_materialized_view(warehouse, name, view, replace=True)
-    refresh(warehouse, name)
-    count = warehouse.read(name).agg(F.count("*").alias("truck_count"))
-    warehouse.drop(name)
-    return count
+    """The make of each truck that one franchise owner runs.
+
+    The lookup goes through a session view of trucks with their owners' names, which is dropped
+    again. Spark pushes the names through it into the scan of the franchises.
+    """
+    tables = {name: name for name in placeholders(model.TRUCKS_WITH_OWNERS)}
+    register_tables(spark, source, tables)
+    definition = model.TRUCKS_WITH_OWNERS.format(**tables)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW truck_v AS {definition}")
+    try:
+        return spark.sql(MAKES_OF_OWNER, args={"first": first_name, "last": last_name})
+    finally:
+        spark.catalog.dropTempView("truck_v")

@@ -33,5 +33,3 @@ MAKES_OF_OWNER = f"""
 SELECT make FROM ({TRUCKS_WITH_OWNERS})
 WHERE franchisee_first_name = 'Ilvane' AND franchisee_last_name = 'Dorquist'
 """
-
-TRUCK_COUNT_OF_MAKE = "SELECT count(*) AS truck_count FROM truck WHERE make = 'Tavrelo'"

@@ -12,8 +12,18 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# Every job is correct on a default session; these settings only make large runs faster.
-RECOMMENDED_SETTINGS = {
+# Every job is correct on a default session. These have to be chosen before Spark starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site costs milliseconds for every column operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Refreshes and streams run the same plans again and again; let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# These apply only where the cluster or spark-submit has not set them.
+QUERY_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where a later step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -27,12 +37,17 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session with the recommended settings; ``settings`` override them."""
-    conf = SparkConf().setAppName(app_name)
+    """Start or join a session with the settings above; ``settings`` override them."""
+    settings = settings or {}
+    conf = SparkConf().setAppName(app_name).setAll(list({**STARTUP_SETTINGS, **settings}.items()))
     if master:
         conf.setMaster(master)
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in QUERY_SETTINGS.items():
+        if key not in settings and not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_concurrently(

@@ -1,14 +1,20 @@
 """Turn a line archive (one row per line of a staged file) back into the files of a stage."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import EPOCH, MICROSECOND, timestamp_literal
+from tillhouse.scratch import materialize
+from tillhouse.session import run_together
 from tillhouse.sources.stage import Stage
 
 LINES_PER_PIECE = 200_000
+DELIVERY_THREADS = 16
+FILES_PER_BATCH = 10_000
 
 
 def archived_files(lines: DataFrame) -> DataFrame:
@@ -29,37 +35,40 @@ class Shipment:
         self.stage = stage
         self._folder = stage.files.new_folder_name("_shipment-")
         # Where the file system cannot join files, a file has to be written as one piece.
-        number = F.floor(F.col("line_no") / lines_per_piece)
-        pieces = lines.withColumns(
-            {
-                "file_key": F.md5("file_path"),
-                "number": number if stage.files.can_concatenate() else F.lit(0),
-            }
-        )
-        self._waiting = pieces.groupBy("file_path", "file_key").agg(
-            F.max("staged_at").alias("file_time"),
-            F.sort_array(F.collect_set("number")).alias("numbers"),
-        )
-        (
-            pieces.withColumn("piece", F.concat_ws("-", "file_key", "number"))
-            .repartition(int(stage.spark.conf.get("spark.sql.shuffle.partitions")), "piece")
-            .sortWithinPartitions("piece", "line_no")
-            .select("piece", "line_text")
-            .write.partitionBy("piece")
-            .option("maxRecordsPerFile", 0)
-            .text(stage.files.url(self._folder), "none", stage.file_format.line_end)
+        joinable = stage.files.can_concatenate()
+        number = F.floor(F.col("line_no") / lines_per_piece) if joinable else F.lit(0)
+        _, self._waiting = run_together(
+            stage.spark,
+            lambda: self._write_pieces(lines, number),
+            lambda: materialize(_packing_list(lines, number), "packing-list"),
         )
 
     def deliver(self, before: datetime | None = None) -> Stage:
         """Move the waiting files into the stage: all, or those with a time before ``before``."""
         due = F.lit(True) if before is None else F.col("file_time") < timestamp_literal(before)
-        for file in self._waiting.where(due).toLocalIterator(prefetchPartitions=True):
-            self._deliver_file(file)
+        with ThreadPoolExecutor(DELIVERY_THREADS) as pool:
+            for files in batched(self._waiting.where(due).toLocalIterator(), FILES_PER_BATCH):
+                list(pool.map(self._deliver_file, files))
         self._waiting = self._waiting.where(~due)
         if before is None:
             self.stage.files.discard(self._folder)
         return self.stage
 
+    def _write_pieces(self, lines: DataFrame, number: Column) -> None:
+        # An explicit count keeps Spark from packing the many small pieces into a single task.
+        tasks = int(self.stage.spark.conf.get("spark.sql.shuffle.partitions"))
+        pieces = (
+            lines.withColumn("piece", F.concat_ws("-", F.md5("file_path"), number))
+            .repartition(tasks, "piece")
+            .sortWithinPartitions("piece", "line_no")
+            .select("piece", "line_text")
+        )
+        pieces.write.partitionBy("piece").option("maxRecordsPerFile", 0).text(
+            self.stage.files.url(self._folder),
+            compression="none",
+            lineSep=self.stage.file_format.line_end,
+        )
+
     def _deliver_file(self, file: Row) -> None:
         files = self.stage.files
         target = self.stage.stored_name(file.file_path)
@@ -73,6 +82,14 @@ class Shipment:
             siblings = [f"{whole}-{position}" for position in range(len(pieces))]
             for piece, sibling in zip(pieces, siblings):
                 files.move(piece, sibling)
-            files.concatenate(siblings, whole, self.stage.spark)
+            files.concatenate(siblings, whole)
         files.set_modified(whole, (file.file_time - EPOCH) // (1000 * MICROSECOND))
         files.move(whole, target)
+
+
+def _packing_list(lines: DataFrame, number: Column) -> DataFrame:
+    """One row per file, with its time and the numbers of its pieces."""
+    files = lines.groupBy("file_path").agg(
+        F.max("staged_at").alias("file_time"), F.sort_array(F.collect_set(number)).alias("numbers")
+    )
+    return files.withColumn("file_key", F.md5("file_path"))

@@ -3,9 +3,15 @@
 import threading
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(url: str) -> str:
+    """The URL for Spark's readers, which would otherwise take ``[`` or ``*`` as a pattern."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in url)
+
+
 class Files:
     """The files below one root, addressed by relative path.
 
@@ -13,12 +19,13 @@ class Files:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root_path = self._hadoop_path(root)
-        file_system = root_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop_path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
+        root_path = self._hadoop_path(str(root))
+        self._fs = root_path.getFileSystem(spark._jsc.hadoopConfiguration())
         # The raw local file system keeps no checksum files, which a rename would have to follow.
-        local = file_system.getScheme() == "file"
-        self._fs = file_system.getRawFileSystem() if local else file_system
+        if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            self._fs = self._fs.getRawFileSystem()
         self.root = self._fs.makeQualified(root_path).toString().rstrip("/")
         self._own_folders: set[str] = set()
         self._lock = threading.Lock()
@@ -27,8 +34,7 @@ class Files:
         return f"{self.root}/{path}" if path else self.root
 
     def literal_url(self, path: str = "") -> str:
-        """The URL for Spark's readers, which would otherwise take ``[`` or ``*`` as a pattern."""
-        return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in self.url(path))
+        return without_wildcards(self.url(path))
 
     def encoded_root(self) -> str:
         """The root as Spark spells it in ``_metadata.file_path``."""
@@ -72,9 +78,9 @@ class Files:
     def can_concatenate(self) -> bool:
         return self._fs.hasPathCapability(self._path(""), "fs.capability.paths.concat")
 
-    def concatenate(self, pieces: list[str], target: str, spark: SparkSession) -> None:
+    def concatenate(self, pieces: list[str], target: str) -> None:
         """Join files of one folder into a new one. HDFS relinks blocks and copies nothing."""
-        sources = spark.sparkContext._gateway.new_array(self._hadoop_path, len(pieces))
+        sources = self._gateway.new_array(self._hadoop_path, len(pieces))
         for position, piece in enumerate(pieces):
             sources[position] = self._path(piece)
         self._fs.create(self._path(target), False).close()

@@ -19,6 +19,9 @@ LINE = "_line"
 REASON = "_reason"
 BAD_COLUMN = "_bad_column"
 
+MALFORMED = "malformed"
+BAD_VALUE = "bad_value"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -66,23 +69,38 @@ def parse_records(
         .selectExpr(
             *given,
             *typed,
-            f"""CASE WHEN _malformed THEN 'malformed'
-                     WHEN {BAD_COLUMN} IS NOT NULL THEN 'bad_value' END AS {REASON}""",
+            f"""CASE WHEN _malformed THEN '{MALFORMED}'
+                     WHEN {BAD_COLUMN} IS NOT NULL THEN '{BAD_VALUE}' END AS {REASON}""",
             BAD_COLUMN,
         )
     )
 
 
+def good_records(
+    lines: DataFrame, fields: Sequence[Field], file_format: CsvFormat = STANDARD_CSV
+) -> DataFrame:
+    """The lines that a load would accept, with their typed fields added."""
+    values = f"struct({', '.join(identifier(field.name) for field in fields)})"
+    return _extended(lines, parse_records(lines, fields, file_format), f"{REASON} IS NULL", values)
+
+
 def bad_records(
     lines: DataFrame, fields: Sequence[Field], file_format: CsvFormat = STANDARD_CSV
 ) -> DataFrame:
     """The lines that a load would reject, with ``reason`` and ``column_name`` added."""
-    verdict = f"named_struct('reason', {REASON}, 'column_name', {BAD_COLUMN})"
-    # A filter would be pushed below the parsing steps and split each line once per use of a
-    # field. A generator that emits nothing for good records stays above them.
-    return parse_records(lines, fields, file_format).selectExpr(
-        *map(identifier, lines.columns), f"inline(if({REASON} IS NULL, NULL, array({verdict})))"
-    )
+    verdict = f"struct({REASON} AS reason, {BAD_COLUMN} AS column_name)"
+    records = parse_records(lines, fields, file_format)
+    return _extended(lines, records, f"{REASON} IS NOT NULL", verdict)
+
+
+def _extended(lines: DataFrame, records: DataFrame, wanted: str, added: str) -> DataFrame:
+    """The ``wanted`` records, with the columns of their lines and of the struct ``added``.
+
+    A filter would be pushed below the parsing steps and split each line once per use of a field.
+    A generator that emits nothing for the other records stays above them.
+    """
+    generator = f"inline(if({wanted}, array({added}), NULL))"
+    return records.selectExpr(*map(identifier, lines.columns), generator)
 
 
 def _split(file_format: CsvFormat) -> str:

@@ -11,26 +11,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import from_epoch_micros
+from tillhouse.schemas import FILE_PATH, Field, ddl, names
 from tillhouse.sources.files import Files
-from tillhouse.sources.records import LINE, STANDARD_CSV, CsvFormat
-from tillhouse.sources.tables import MAX_BATCH_BYTES, literal_rows
+from tillhouse.sources.records import LINE, STANDARD_CSV, CsvFormat, good_records
+from tillhouse.sources.tables import ANY_FILE_AGE, MAX_BATCH_BYTES, literal_rows
 
 ENCODED_PATH = "_encoded_path"
 FILE_SIZE = "_file_size"
 FILE_MICROS = "_file_micros"
 LISTING_SCHEMA = "file_path string, size_bytes bigint, last_modified timestamp_ntz"
 
-# A file stream ignores files that are a week older than the newest one unless told otherwise.
-ANY_FILE_AGE = "36500d"
+# What keeps Spark from reading a file as plain text: a colon, the leading character of a hidden
+# name, or the dot before the suffix of a compressed or half-copied file.
+NEEDS_ESCAPING = re.compile(
+    r"[%:]|(?<![^/])[_.]|\.(?=(?:gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_)(?:/|$))",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
 class Stage:
     """The files at any depth below ``url``, or only below its subfolder ``prefix``.
 
-    File paths are relative to ``url``. Spark treats names that start with ``_`` or ``.`` as
-    markers or unfinished uploads, and Hadoop cannot open names with a colon. With
-    ``escaped_names`` such characters are percent-encoded on disk, so any name can be staged.
+    File paths are relative to ``url``. Names that start with ``_`` or ``.`` count as markers or
+    unfinished uploads, and compressed files are known by their suffix. With ``escaped_names``
+    such characters are percent-encoded on disk, so that a plain file can have any name.
     """
 
     spark: SparkSession
@@ -61,6 +66,14 @@ class Stage:
             from_epoch_micros(F.unix_micros("modificationTime")).alias("last_modified"),
         )
 
+    def read_records(self, fields: Sequence[Field]) -> DataFrame:
+        """The good records of all files as typed rows with their ``file_path``. Stores nothing."""
+        if not self.exists():
+            return self.spark.read.schema(ddl((*fields, FILE_PATH))).parquet()
+        records = good_records(self.read_lines(), fields, self.file_format)
+        file_path = self.decode_path(F.col(ENCODED_PATH))
+        return records.select(*names(fields), file_path.alias(FILE_PATH.name))
+
     def read_lines(self, file_paths: Sequence[str] | None = None) -> DataFrame:
         """Each ``LINE`` of the named files, or of all, with its file's path, size and time."""
         paths = [self.prefix] if file_paths is None else file_paths
@@ -80,7 +93,7 @@ class Stage:
         """Where a file lies below ``url``."""
         if not self.escaped_names:
             return file_path
-        return re.sub(r"[%:]|(?<![^/])[_.]", lambda found: f"%{ord(found[0]):02X}", file_path)
+        return NEEDS_ESCAPING.sub(lambda found: f"%{ord(found[0]):02X}", file_path)
 
     def decode_path(self, encoded_path: Column) -> Column:
         """The file path for an ``ENCODED_PATH``. Kept apart so that it can run once per file."""

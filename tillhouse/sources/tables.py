@@ -1,6 +1,10 @@
-"""The Parquet tables of a data folder, each at ``<data_dir>/<name>.parquet``."""
+"""The input tables of a job.
 
-from collections.abc import Iterable, Sequence
+A source is either a data folder, which has each table as Parquet at ``<name>.parquet``, or a
+mapping from table names to DataFrames that come from anywhere else.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -10,35 +14,52 @@ from pyspark.sql.types import StructType
 
 from tillhouse.errors import NotFound
 from tillhouse.schemas import SOURCE_TABLES, ddl
+from tillhouse.sources.files import without_wildcards
+
+Source = str | Mapping[str, DataFrame]
 
 MAX_BATCH_BYTES = 256 * 2**30
 
+# A file stream ignores files that are a week older than the newest one unless told otherwise.
+ANY_FILE_AGE = "36500d"
+
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Open a table by name, in any case. The declared schema saves a scan of file footers."""
-    name = _known(name)
-    return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    if isinstance(source, Mapping):
+        return source[_known(name, source)]
+    name = _known(name, SOURCE_TABLES)
+    reader = spark.read.schema(ddl(SOURCE_TABLES[name]))
+    return reader.parquet(without_wildcards(f"{source}/{name}.parquet"))
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+def read_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> dict[str, DataFrame]:
+    return {name: read_table(spark, source, name) for name in names}
 
 
-def register_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+def register_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> None:
     """Make tables readable from SQL under their own names."""
-    for name, rows in read_tables(spark, data_dir, names).items():
+    for name, rows in read_tables(spark, source, names).items():
         rows.createOrReplaceTempView(name)
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession, source: Source, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Read a table's files as a stream, in place, a bounded number of bytes per batch."""
-    name = _known(name)
+    """Read a table's files as a stream, in place, a bounded number of bytes per batch.
+
+    A mapping has to hold a streaming DataFrame under that name.
+    """
+    if isinstance(source, Mapping):
+        rows = read_table(spark, source, name)
+        if not rows.isStreaming:
+            raise ValueError(f"the source holds {name} as a table at rest, not as a stream")
+        return rows
+    name = _known(name, SOURCE_TABLES)
     reader = spark.readStream.schema(ddl(SOURCE_TABLES[name]))
+    reader = reader.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=ANY_FILE_AGE)
     # A stream refuses the path of a single file, but a pattern may match a file or a folder.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    return reader.parquet(without_wildcards(f"{source}/") + f"{{{name}.parquet}}")
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -48,7 +69,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _known(name: str) -> str:
-    if name.lower() not in SOURCE_TABLES:
-        raise NotFound(f"no table {name}; there are {', '.join(SOURCE_TABLES)}")
+def _known(name: str, tables: Mapping[str, Any]) -> str:
+    if name.lower() not in tables:
+        raise NotFound(f"no table {name}; there are {', '.join(tables)}")
     return name.lower()

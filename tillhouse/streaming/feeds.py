@@ -1,6 +1,7 @@
 """Streams of staged files, order lines, orders and order changes into stored tables."""
 
 from collections.abc import Mapping
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.changes import as_changes, feed_as_changes, latest_changes
 from tillhouse.plans import model
-from tillhouse.schemas import MONEY, Field, names
+from tillhouse.schemas import names
+from tillhouse.scratch import materialize
 from tillhouse.sources.stage import Stage
 from tillhouse.streaming.sink import Batch, start_into
 from tillhouse.warehouse.edits import insert
@@ -16,26 +18,24 @@ from tillhouse.warehouse.loading import OnError, begin_load_of, pending_lines, r
 from tillhouse.warehouse.merging import merge_changes
 from tillhouse.warehouse.table import Table
 
-MAX_BROADCAST_ORDER_IDS = 2_000_000
-
-TRUCK_DAY = ("truck_id", "date")
-DAILY_SALES_FIELDS = (
-    Field("truck_id", "bigint"),
-    Field("date", "date"),
-    Field("order_count", "bigint"),
-    Field("total_sales", MONEY),
-)
+# Order ids are looked up in runs of 2^8, which keeps the list short even for a large batch.
+ORDER_RUN_BITS = 8
 
 
 def start_stage_load(table: Table, stage: Stage, every: str | None = None) -> StreamingQuery:
-    """Load each file as it arrives, with the same checks, rejects and log as a batch load."""
+    """Load each file as it arrives, with the same checks, rejects and log as a batch load.
+
+    Each stage folder has a checkpoint of its own. Files that a batch load or another stream has
+    put into the table are recognized from its load log, and skipped.
+    """
 
     def store(batch: Batch) -> None:
         loaded_by_others = runs_so_far(table.history) > batch.number
         lines = pending_lines(table, stage, batch.rows) if loaded_by_others else batch.rows
         begin_load_of(table, stage, lines).finish(OnError.CONTINUE, batch.progress)
 
-    return start_into(table, stage.stream_lines(), "stage_load", store, every=every)
+    folder_id = sha256(stage.files.url(stage.prefix).encode()).hexdigest()[:12]
+    return start_into(table, stage.stream_lines(), f"stage_load_{folder_id}", store, every=every)
 
 
 def start_line_enrichment(
@@ -84,19 +84,19 @@ def start_daily_truck_sales(
         if not batch.is_in(received):
             insert(received, batch.rows, batch.progress)
         date = F.col("order_ts").cast("date").alias("date")
-        first, last = batch.rows.agg(F.min(date), F.max(date)).first()
-        start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last))
-        in_span = (F.col("order_ts") >= start) & (F.col("order_ts") < end + F.expr("INTERVAL 1 DAY"))
-        touched = batch.rows.select("truck_id", date).distinct()
+        touched = materialize(batch.rows.select("truck_id", date).distinct(), "truck-days")
+        span = touched.agg(F.min("date"), F.max("date")).first()
+        first, last = (F.lit(day).cast("timestamp_ntz") for day in span)
+        end = last + F.expr("INTERVAL 1 DAY")
         # Spark moves the join below both aggregates when the batch is small enough to broadcast.
         recounted = (
             received.read()
-            .where(in_span)
+            .where((F.col("order_ts") >= first) & (F.col("order_ts") < end))
             .select("*", date)
             .distinct()
-            .groupBy(*TRUCK_DAY)
+            .groupBy(*model.TRUCK_DAY)
             .agg(F.count("*").alias("order_count"), F.sum("order_total").alias("total_sales"))
-            .join(touched, list(TRUCK_DAY), "left_semi")
+            .join(touched, touched.columns, "left_semi")
         )
         merge_changes(totals, as_changes(recounted, batch.number), batch.progress)
 
@@ -115,9 +115,12 @@ def start_change_feed(table: Table, feed: DataFrame, every: str | None = None) -
 
 
 def _orders_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The id range skips whole Parquet files; a batch of checked size also filters by id."""
-    count, least, greatest = lines.agg(F.count("*"), F.min("order_id"), F.max("order_id")).first()
+    """All orders of the lines, and few others. The range of ids skips whole Parquet files."""
+    run = F.shiftright("order_id", ORDER_RUN_BITS)
+    runs = lines.groupBy(run.alias("run")).agg(
+        F.min("order_id").alias("least"), F.max("order_id").alias("greatest")
+    )
+    runs = materialize(runs, "order-runs")
+    least, greatest = runs.agg(F.min("least"), F.max("greatest")).first()
     in_range = orders.where(F.col("order_id").between(F.lit(least), F.lit(greatest)))
-    if count > MAX_BROADCAST_ORDER_IDS:
-        return in_range
-    return in_range.join(F.broadcast(lines.select("order_id").distinct()), "order_id", "left_semi")
+    return in_range.join(runs, run == F.col("run"), "left_semi")

@@ -1,70 +1,112 @@
-"""Jobs that run a stream over the tables of a data folder to its end, and read what it stored."""
+"""Jobs that run a stream until it has taken all that has arrived, and read what it stored.
+
+Run again on the same ``warehouse``, each resumes from its checkpoint and takes only new files. The
+results do not depend on the order of arrival, on batching, or on stops in between.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.sql_text import placeholders
 from tillhouse.plans import model
-from tillhouse.plans.loyalty import create_metrics_table
+from tillhouse.plans.raw_layer import declare_raw_table, warehouse_with
+from tillhouse.plans.refreshes import metrics_table
 from tillhouse.plans.staging import ship
-from tillhouse.plans.time_travel import store_orders
-from tillhouse.schemas import FILE_PATH, ORDER_HEADER, fields_of
-from tillhouse.sources.tables import read_table, read_tables, stream_table
+from tillhouse.registry import job
+from tillhouse.schemas import FILE_PATH, fields_of
+from tillhouse.sources.tables import Source, read_table, read_tables, stream_table
 from tillhouse.streaming import feeds
 from tillhouse.warehouse.core import Warehouse
-from tillhouse.warehouse.views import placeholders
 
 
+@job
 def stream_stage_load(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
+    *,
     delivery_times: Sequence[datetime] = (datetime(2026, 1, 12), datetime(2026, 1, 26)),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Load order headers as their files are delivered, stopping and resuming between deliveries."""
+    """Load staged order headers as their files arrive, each file once however late it is.
+
+    The archive's files are delivered in batches that end at the ``delivery_times``, and the stream
+    is stopped and resumed between them. Bad records are set aside, and each row names its file.
+    """
     folder = model.MAIN_FOLDERS["order_header"]
-    shipment = ship(spark, data_dir, [folder])
-    fields = (*ORDER_HEADER, FILE_PATH)
-    orders = Warehouse.scratch(spark).create_table(model.raw_name("order_header"), fields)
+    shipment = ship(spark, source, [folder])
+    warehouse = warehouse or Warehouse.scratch(spark)
+    orders = declare_raw_table(warehouse, "order_header", extra=(FILE_PATH,))
     for before in (*delivery_times, None):
         feeds.start_stage_load(orders, shipment.deliver(before).under(folder)).awaitTermination()
     return orders.read()
 
 
-def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored copy of the analytics order view, filled from the stream of order lines."""
-    tables = read_tables(spark, data_dir, placeholders(model.ANALYTICS_ORDER_LINES))
+@job
+def stream_order_lines(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Enrich order lines as they arrive, into a stored copy of the analytics order view.
+
+    Readers of the copy are spared the seven-table join. A line is matched against the other tables
+    as they are when it arrives, and none is dropped for being late or repeated.
+    """
+    tables = read_tables(spark, source, placeholders(model.ANALYTICS_ORDER_LINES))
     fields = fields_of(model.run_query(spark, model.ANALYTICS_ORDER_LINES, tables))
-    enriched = Warehouse.scratch(spark).create_table("main.analytics.order_lines", fields)
-    lines = stream_table(spark, data_dir, "order_detail")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    enriched = warehouse.ensure_table("main.analytics.order_lines", fields)
+    lines = stream_table(spark, source, "order_detail")
     feeds.start_line_enrichment(enriched, lines, tables).awaitTermination()
     return enriched.read()
 
 
-def stream_loyalty_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loyalty customer's sales and visited locations, kept from the stream of orders."""
-    metrics = create_metrics_table(Warehouse.scratch(spark))
-    orders = stream_table(spark, data_dir, "order_header")
-    customers = read_table(spark, data_dir, "customer_loyalty")
+@job
+def stream_loyalty_metrics(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep each loyalty customer's sales and visited locations current as orders arrive.
+
+    Every order counts, however late or undated. A batch writes only the customers that it touches.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    metrics = metrics_table(warehouse, "main.analytics.live_loyalty_metrics")
+    orders = stream_table(spark, source, "order_header")
+    customers = read_table(spark, source, "customer_loyalty")
     feeds.start_loyalty_metrics(metrics, orders, customers).awaitTermination()
     return metrics.read()
 
 
-def stream_daily_truck_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and sales per truck and day from the stream of orders, re-sent ones counted once."""
-    warehouse = Warehouse.scratch(spark)
-    orders = stream_table(spark, data_dir, "order_header")
-    received = warehouse.create_table("main.raw_pos.received_orders", fields_of(orders))
-    totals = warehouse.create_table(
-        "main.analytics.daily_truck_sales", feeds.DAILY_SALES_FIELDS, key=feeds.TRUCK_DAY
+@job
+def stream_daily_truck_sales(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep orders and sales per truck and day current, counting re-sent orders once.
+
+    Orders that are equal in every column count once, however far apart they arrive. A late order
+    corrects the day on which it was placed. Orders without a truck or a time are skipped.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    orders = stream_table(spark, source, "order_header")
+    received = warehouse.ensure_table("main.raw_pos.received_orders", fields_of(orders))
+    totals = warehouse.ensure_table(
+        "main.analytics.daily_truck_sales", model.DAILY_SALES_FIELDS, key=model.TRUCK_DAY
     )
     feeds.start_daily_truck_sales(totals, received, orders).awaitTermination()
     return totals.read()
 
 
-def stream_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order table, kept current from a stream of changes that may be out of order."""
-    orders = store_orders(Warehouse.scratch(spark), data_dir)
-    feed = stream_table(spark, data_dir, "order_changes")
+@job
+def stream_order_changes(
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep the stored orders current from a stream of changes that may arrive out of order.
+
+    The newest change of an order wins by its commit time and id, not by when it came. So a late,
+    older change neither overwrites a correction nor brings a deleted order back.
+    """
+    warehouse = warehouse_with(spark, source, ["order_header"], warehouse)
+    orders = warehouse.table(model.raw_name("order_header"))
+    feed = stream_table(spark, source, "order_changes")
     feeds.start_change_feed(orders, feed).awaitTermination()
     return orders.read()

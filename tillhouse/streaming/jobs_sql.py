@@ -1,6 +1,6 @@
 """The end states of the streams in DuckDB SQL, where no batch job has the same result."""
 
-from tillhouse.plans.loads_sql import good_records
+from tillhouse.plans.staging_sql import good_records
 
 ORDER_HEADERS_WITH_FILE = good_records("order_header", ", file_path")
 

@@ -14,12 +14,20 @@ from tillhouse.operators.conforming import conform
 from tillhouse.schemas import Field, fields_of, names
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.files import Files
-from tillhouse.sources.tables import literal_rows
-from tillhouse.warehouse.catalog import OBJECT_DEPTH, Catalog, Entry, checked_name, is_within
+from tillhouse.warehouse.catalog import (
+    OBJECT_DEPTH,
+    READABLE_KINDS,
+    STORED_KINDS,
+    Catalog,
+    Entry,
+    Kind,
+    checked_name,
+    is_within,
+)
 from tillhouse.warehouse.folders import PART_FIELDS, DataFolders, new_id
-from tillhouse.warehouse.history import Definition, History, Lifetime, Version
+from tillhouse.warehouse.history import Definition, History, Lifetime
 from tillhouse.warehouse.table import Table
-from tillhouse.warehouse.views import View, define_session_view, mentions, sql_name
+from tillhouse.warehouse.views import View, full_names_in, session_name, with_session_names
 
 
 class Warehouse:
@@ -81,10 +89,16 @@ class Warehouse:
         definition = Definition(tuple(fields), tuple(key), month_column, lifetime, retention)
         table = self.table_by_id(new_id())
         parts = [] if rows is None else table.write_rows(conform(rows, fields), definition)
-        table.start(definition, Version(0, at or self.clock(), "create", (new_id(),), (*parts,)), {})
-        self.register(name, {name: Entry(table.id)}, replace, lifetime)
+        table.start(definition, "create", parts, at=at)
+        self.register(name, {name: Entry(Kind.TABLE, table.id)}, replace, lifetime)
         return table
 
+    def ensure_table(self, name: str, fields: Sequence[Field], **options: Any) -> Table:
+        """The table of that name, created empty on first use. Options go to ``create_table``."""
+        if self.catalog.exists(name):
+            return self.table(name)
+        return self.create_table(name, fields, **options)
+
     def create_table_as(
         self, name: str, rows: DataFrame, columns: Sequence[str] | None = None, **options: Any
     ) -> Table:
@@ -92,15 +106,16 @@ class Warehouse:
         named = rows.toDF(*columns) if columns else rows
         return self.create_table(name, fields_of(named), named, **options)
 
-    def create_view(self, name: str, view: View, replace: bool = False) -> None:
+    def create_view(self, name: str, query: str, comment: str = "", replace: bool = False) -> None:
+        """Store a query under a name. It is evaluated anew whenever the view is read."""
         name = checked_name(name, OBJECT_DEPTH)
-        for source in view.sources.values():
-            if name in self.lineage(source):
-                raise ValueError(f"{name} would be defined in terms of itself")
-        self.register(name, {name: Entry(view=view)}, replace)
+        view = View(query, self.sources_of(query), comment)
+        if any(name in self.lineage(source) for source in view.sources):
+            raise ValueError(f"{name} would be defined in terms of itself")
+        self.register(name, {name: Entry(Kind.VIEW, view=view)}, replace)
 
     def drop(self, name: str) -> None:
-        """Drop a table, view, schema or database. Its data stays until it is expired."""
+        """Drop an object, or a schema or database with all in it. Data stays until it expires."""
         name = checked_name(name)
         if name not in self.catalog.temporary:
             self.catalog.drop(name)
@@ -108,27 +123,18 @@ class Warehouse:
         self._republish()
 
     def restore(self, name: str) -> None:
+        """Undo the last drop of a name. This is refused while the name is in use."""
         self.catalog.restore(checked_name(name))
         self._republish()
 
     def table(self, name: str) -> Table:
-        table_id = self.catalog.entry(name).table_id
-        if table_id is None:
-            raise NotFound(f"{name} is not a table")
-        return self.table_by_id(table_id)
+        return self.table_by_id(self.catalog.entry(name, *STORED_KINDS).table_id)
 
     def tables(self, namespace: str = "") -> dict[str, Table]:
         """The stored tables in a database or schema, or all of them, by full name."""
         entries = self.catalog.entries(namespace).items()
         return {name: self.table_by_id(entry.table_id) for name, entry in entries if entry.table_id}
 
-    def objects(self, like: str = "%") -> DataFrame:
-        """The name, kind and comment of each live object whose full name matches a pattern."""
-        entries = self.catalog.entries().items()
-        rows = [(name, entry.kind, entry.view and entry.view.comment) for name, entry in entries]
-        listing = literal_rows(self.spark, rows, "name string, kind string, comment string")
-        return listing.where(listing["name"].ilike(like))
-
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
         if self.catalog.entry(name).table_id:
@@ -136,28 +142,36 @@ class Warehouse:
         return self.spark.table(self.publish(name))
 
     def sql(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run SQL in which ``database__schema__object`` names the current state of an object."""
-        for name, entry in self.catalog.entries().items():
-            if entry.kind != "namespace" and mentions(text, name):
-                self.publish(name)
-        return self.spark.sql(text, args=dict(args or {}))
+        """Run a Spark SQL query in which ``database.schema.object`` names a table or view."""
+        sources = self.sources_of(text)
+        for name in sources:
+            self.publish(name)
+        return self.spark.sql(with_session_names(text, sources), args=dict(args or {}))
 
     def publish(self, name: str) -> str:
-        """Make an object readable from SQL, following this session's changes; return its name."""
-        entry = self.catalog.entry(name)
-        if entry.kind == "view":
-            for source in entry.view.sources.values():
+        """Make an object a session view that follows this session's changes; return its name."""
+        entry = self.catalog.entry(name, *READABLE_KINDS)
+        if entry.kind is Kind.VIEW:
+            for source in entry.view.sources:
                 self.publish(source)
-            define_session_view(self.spark, name, entry.view)
+            # A view that is made from a DataFrame would keep that frame's old files.
+            query = with_session_names(entry.view.query, entry.view.sources)
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {session_name(name)} AS {query}")
         else:
-            self.table(name).read().createOrReplaceTempView(sql_name(name))
+            self.table(name).read().createOrReplaceTempView(session_name(name))
         self._published.add(name.lower())
-        return sql_name(name)
+        return session_name(name)
+
+    def sources_of(self, query: str) -> list[str]:
+        """The live tables and views that SQL text names."""
+        entries = self.catalog.entries()
+        named = full_names_in(query) & entries.keys()
+        return sorted(name for name in named if entries[name].kind in READABLE_KINDS)
 
     def lineage(self, name: str) -> set[str]:
         """An object's name and, for a view, the names of all that it reads at any depth."""
         entry = self.catalog.entry(name)
-        sources = entry.view.sources.values() if entry.kind == "view" else ()
+        sources = entry.view.sources if entry.kind is Kind.VIEW else ()
         return {name.lower()}.union(*map(self.lineage, sources))
 
     def table_by_id(self, table_id: str) -> Table:
@@ -201,4 +215,4 @@ class Warehouse:
                 try:
                     self.publish(name)
                 except NotFound:
-                    self.spark.catalog.dropTempView(sql_name(name))
+                    self.spark.catalog.dropTempView(session_name(name))

@@ -4,7 +4,7 @@ Updates and deletes take an optional ``step`` name. It is recorded in the same c
 change, and a step that is on record is skipped, so a restarted job applies it exactly once.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import from_value
 from tillhouse.operators.conforming import conform, literals_as_text
-from tillhouse.operators.joins import distinct_keys
 from tillhouse.schemas import Field
 from tillhouse.session import run_together
 from tillhouse.warehouse.folders import PART_FIELDS
@@ -21,6 +20,8 @@ from tillhouse.warehouse.table import Table
 
 
 class FinishedStep(NamedTuple):
+    """What is on record about a named step: the version that it made, and its row count."""
+
     version: int
     rows_affected: int
 
@@ -33,9 +34,18 @@ class _Matches(NamedTuple):
     mixed: list[Part]
 
 
-def insert(table: Table, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
-    """Append a query's rows by position, keeping duplicates."""
-    table.commit("insert", table.write_rows(conform(rows, table.fields)), progress=progress)
+def insert(
+    table: Table,
+    rows: DataFrame,
+    progress: Mapping[str, Any] | None = None,
+    based_on: History | None = None,
+) -> None:
+    """Append a query's rows by position, keeping duplicates.
+
+    With ``based_on``, the insert is refused if the table has changed since that history was read.
+    """
+    parts = table.write_rows(conform(rows, table.fields))
+    table.commit("insert", parts, based_on=based_on, progress=progress)
 
 
 def insert_values(table: Table, rows: Iterable[Sequence[Any]]) -> None:
@@ -80,15 +90,17 @@ def delete(table: Table, where: Column, step: str | None = None) -> int:
     return _commit(table, history, "delete", added, matches.parts, matches.rows, step)
 
 
-def delete_unmatched(table: Table, others: DataFrame, key: str, step: str | None = None) -> int:
-    """Delete the rows whose ``key`` is null or not among ``others``; return how many there were."""
+def retain(table: Table, keep: Callable[[DataFrame], DataFrame], step: str | None = None) -> int:
+    """Delete all but the rows that ``keep`` picks from the table; return how many went.
+
+    This is for deletes that take a join or an aggregate to decide. It rewrites the whole table.
+    """
     history = table.history
     if finished := finished_step(history, step):
         return finished.rows_affected
     removed = history.data_parts()
     rows = table.resolve(removed)
-    kept = rows.join(distinct_keys(others, key), key, "left_semi").select(*rows.columns)
-    added = table.write_rows(kept)
+    added = table.write_rows(keep(rows).select(*rows.columns))
     before, after = run_together(table.spark, rows.count, table.resolve(added).count)
     if before == after:
         table.folders.discard(added)
@@ -98,7 +110,7 @@ def delete_unmatched(table: Table, others: DataFrame, key: str, step: str | None
 
 def finished_step(history: History, step: str | None) -> FinishedStep | None:
     recorded = history.progress.get(f"step:{step}") if step else None
-    return recorded and FinishedStep(*recorded)
+    return FinishedStep(*recorded) if recorded else None
 
 
 def _find(table: Table, history: History, where: Column) -> _Matches:

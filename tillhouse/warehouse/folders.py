@@ -4,6 +4,7 @@ from collections.abc import Collection, Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.schemas import Field, ddl
 from tillhouse.sources.files import Files
@@ -14,11 +15,19 @@ PART_FIELDS = (Field("write_id"), Field("slice_id"))
 WRITE_PREFIX = "data/write_id="
 WHOLE = "all"
 
+# A folder is complete once a table lists it, so it needs no marker file.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def new_id() -> str:
     return uuid4().hex[:16]
 
 
+def month_slice(column: str) -> Column:
+    """The slice of a row in a table that is stored by month: ``202601``, or ``0`` if undated."""
+    return F.zeroifnull(F.year(column) * 100 + F.month(column)).cast("string")
+
+
 class DataFolders:
     """``released`` collects the parts that some table has let go of during this run."""
 
@@ -36,10 +45,10 @@ class DataFolders:
         write_id = folder.removeprefix(WRITE_PREFIX)
         if slice_by is None:
             parts = [Part(content, write_id, WHOLE)]
-            rows.write.parquet(self.files.url(parts[0].folder))
+            rows.write.options(**WRITE_OPTIONS).parquet(self.files.url(parts[0].folder))
         else:
-            sliced = rows.withColumn("slice_id", slice_by)
-            sliced.write.partitionBy("slice_id").parquet(self.files.url(folder))
+            writer = rows.withColumn("slice_id", slice_by).write.options(**WRITE_OPTIONS)
+            writer.partitionBy("slice_id").parquet(self.files.url(folder))
             slices = (name.removeprefix("slice_id=") for name in self.files.children(folder))
             parts = [Part(content, write_id, slice_id) for slice_id in slices]
         self._written.update(part.folder for part in parts)
@@ -72,7 +81,7 @@ class DataFolders:
     def discard(self, parts: Iterable[Part]) -> list[Part]:
         """Remove those of the parts that this object wrote, and return them.
 
-        Folders of earlier runs are left alone; see ``retention.unused_folders``.
+        Folders of earlier runs are left alone; see ``storage.unused_folders``.
         """
         own = [part for part in parts if part.folder in self._written]
         for part in own:

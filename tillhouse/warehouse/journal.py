@@ -9,6 +9,8 @@ from tillhouse.sources.files import Files
 
 
 class Journal:
+    """Two writers cannot both create the same copy, which is how the slower one is found out."""
+
     def __init__(self, files: Files, folder: str):
         self._files = files
         self._folder = folder

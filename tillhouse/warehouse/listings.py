@@ -1,0 +1,44 @@
+"""What a warehouse holds, as small DataFrames that can be filtered and joined like any other."""
+
+from pyspark.sql import DataFrame
+
+from tillhouse.schemas import fields_of
+from tillhouse.sources.tables import literal_rows
+from tillhouse.warehouse.core import Warehouse
+from tillhouse.warehouse.table import Table
+
+
+def list_objects(warehouse: Warehouse, like: str = "%") -> DataFrame:
+    """The live objects whose full name matches a pattern, with each table's lifetime."""
+    rows = []
+    for name, entry in warehouse.catalog.entries().items():
+        lifetime = retention_days = None
+        if entry.table_id:
+            definition = warehouse.table_by_id(entry.table_id).definition
+            lifetime, retention_days = definition.lifetime.value, definition.retention_days
+        comment = entry.view.comment if entry.view else None
+        rows.append((name, entry.kind.value, lifetime, retention_days, comment))
+    schema = "name string, kind string, lifetime string, retention_days int, comment string"
+    listing = literal_rows(warehouse.spark, rows, schema)
+    return listing.where(listing["name"].ilike(like))
+
+
+def describe(warehouse: Warehouse, name: str) -> DataFrame:
+    """The columns of a table or view, in the order in which loads and inserts bind them."""
+    stored = warehouse.catalog.entry(name).table_id
+    fields = warehouse.table(name).fields if stored else fields_of(warehouse.read(name))
+    rows = [(field.name, field.type, field.max_digits, field.max_length) for field in fields]
+    schema = "column_name string, data_type string, max_digits int, max_length int"
+    return literal_rows(warehouse.spark, rows, schema)
+
+
+def list_versions(table: Table) -> DataFrame:
+    """The versions that can still be read, with the times and statement ids that lead to them."""
+    rows = [
+        (version.number, version.committed_at, version.operation, list(version.statement_ids))
+        for version in table.history.versions
+    ]
+    schema = (
+        "version bigint, committed_at timestamp_ntz, operation string, statement_ids array<string>"
+    )
+    return literal_rows(table.spark, rows, schema)

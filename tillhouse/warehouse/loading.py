@@ -5,8 +5,8 @@ side by side. The per-file log is then counted from what was written. Rows, reje
 become visible in one commit, so a load that stops at any point has loaded nothing.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from enum import StrEnum
 from itertools import batched
 from typing import Any
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import LoadAborted
 from tillhouse.functions.times import from_epoch_micros, timestamp_literal
-from tillhouse.schemas import FILE_PATH, LOAD_RUN, Field
-from tillhouse.sources.records import BAD_COLUMN, LINE, REASON, parse_records
+from tillhouse.schemas import FILE_PATH, LOAD_RUN, Field, names
+from tillhouse.sources.records import BAD_COLUMN, LINE, MALFORMED, REASON, parse_records
 from tillhouse.sources.stage import ENCODED_PATH, FILE_MICROS, FILE_SIZE, Stage
+from tillhouse.warehouse.folders import WHOLE, month_slice
 from tillhouse.warehouse.history import Content, History, Part
 from tillhouse.warehouse.table import Table
 
@@ -29,6 +30,8 @@ LOAD_FAILED = "Load failed"
 FILES_PER_SCAN = 20_000
 REJECTED_FILE = "_rejected_file"
 
+FILE_FIELDS = (Field(ENCODED_PATH), Field(FILE_SIZE, "bigint"), Field(FILE_MICROS, "bigint"))
+REJECT_FIELDS = (Field(REJECTED_FILE), Field(REASON), Field(BAD_COLUMN), Field(LINE))
 LOG_FIELDS = (
     Field("file_name"),
     Field("size_bytes", "bigint"),
@@ -52,12 +55,17 @@ class OnError(StrEnum):
 
 @dataclass(frozen=True)
 class UnfinishedLoad:
-    """Rows and rejects that are on storage, but that no reader can see yet."""
+    """Rows and rejects that are on storage, but that no reader can see yet.
+
+    A replay also names the rejects that it has ``taken``, and those that it has ``put_back``.
+    """
 
     table: Table
     stage: Stage
     based_on: History
     parts: list[Part]
+    taken: Sequence[Part] = ()
+    put_back: Sequence[Part] = ()
 
     def finish(
         self, on_error: OnError = OnError.ABORT, progress: Mapping[str, Any] | None = None
@@ -70,9 +78,11 @@ class UnfinishedLoad:
         if self.parts:
             files = self._file_log(run, aborted)
             log = self.table.folders.write(self.table.id, files, Content.LOAD_LOG)
+        refusals = [part._replace(content=Content.REFUSALS) for part in rejects]
         self.table.commit(
             "load",
-            (rejects if aborted else self.parts) + log,
+            [*(refusals if aborted else self.parts), *self.put_back, *log],
+            self.taken,
             based_on=self.based_on,
             progress={LOAD_RUN.name: run, **(progress or {})},
         )
@@ -81,12 +91,11 @@ class UnfinishedLoad:
             raise LoadAborted(f"bad records under {self.stage.files.url(self.stage.prefix)}")
 
     def _file_log(self, run: int, aborted: bool) -> DataFrame:
-        file = (Field(ENCODED_PATH), Field(FILE_SIZE, "bigint"), Field(FILE_MICROS, "bigint"))
         parsed, errors = F.col("rows_parsed"), F.col("error_count")
         loaded = F.lit(0).cast("bigint") if aborted else parsed - errors
         status = F.when(loaded == 0, LOAD_FAILED).when(errors > 0, PARTIALLY_LOADED)
         return (
-            self.table.folders.read(self.parts, (*file, Field(REASON)))
+            self.table.folders.read(self.parts, (*FILE_FIELDS, Field(REASON)))
             .groupBy(ENCODED_PATH, FILE_SIZE, FILE_MICROS)
             .agg(F.count("*").alias("rows_parsed"), F.count(REASON).alias("error_count"))
             .select(
@@ -137,12 +146,31 @@ def begin_load_of(table: Table, stage: Stage, lines: DataFrame) -> UnfinishedLoa
             REJECTED_FILE: F.when(rejected, file_path),
         }
     )
-    outcome = F.when(rejected, Content.REJECTS.value).otherwise(Content.ROWS.value)
-    written = table.folders.write(table.id, records, Content.ROWS, outcome)
-    parts = [part._replace(content=Content(part.slice_id)) for part in written]
+    month_column = history.definition.month_column
+    row_slice = month_slice(month_column) if month_column else F.lit(WHOLE)
+    slice_by = F.when(rejected, Content.REJECTS.value).otherwise(row_slice)
+    parts = [
+        part._replace(content=Content.REJECTS) if part.slice_id == Content.REJECTS else part
+        for part in table.folders.write(table.id, records, Content.ROWS, slice_by)
+    ]
     return UnfinishedLoad(table, stage, history, parts)
 
 
+def replay_rejects(table: Table, stage: Stage) -> None:
+    """Parse the malformed records of earlier loads again, now in the format of ``stage``.
+
+    This rescues files that were written with another delimiter, without reading the stage or
+    touching loaded rows. Records that fit leave the rejects in the commit that loads them.
+    """
+    history = table.history
+    taken = history.parts(None, Content.REJECTS)
+    rejects = table.folders.read(taken, (*FILE_FIELDS, *REJECT_FIELDS))
+    malformed = F.col(REASON) == MALFORMED
+    load = begin_load_of(table, stage, rejects.where(malformed).select(LINE, *names(FILE_FIELDS)))
+    put_back = table.folders.write(table.id, rejects.where(~malformed), Content.REJECTS)
+    replace(load, based_on=history, taken=taken, put_back=put_back).finish(OnError.CONTINUE)
+
+
 def pending_files(table: Table, stage: Stage) -> DataFrame:
     """The stage's files that are new, that changed in size or time, or whose load was aborted."""
     return _unsettled(table, stage.list_files())
@@ -169,8 +197,8 @@ def load_log(table: Table) -> DataFrame:
 
 def rejected_records(table: Table) -> DataFrame:
     """Every record that a load set aside, with its file and the cause."""
-    stored = (Field(REJECTED_FILE), Field(REASON), Field(BAD_COLUMN), Field(LINE))
-    rejects = table.folders.read(table.history.parts(None, Content.REJECTS), stored)
+    parts = table.history.parts(None, Content.REJECTS, Content.REFUSALS)
+    rejects = table.folders.read(parts, REJECT_FIELDS)
     return rejects.toDF("file_name", "reason", "column_name", "line_text")
 
 

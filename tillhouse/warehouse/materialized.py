@@ -1,14 +1,17 @@
-"""Stored query results, brought up to date by an explicit refresh."""
+"""Stored query results, brought up to date by an explicit refresh.
 
-from pyspark.sql import DataFrame
+A derived table notes, in the commit that changes its rows, which version of each source those
+rows reflect. So a refresh knows where to go on from, and repeating one changes nothing.
+"""
+
+from collections.abc import Mapping
 
-from tillhouse.errors import NotFound
 from tillhouse.schemas import fields_of
-from tillhouse.warehouse.catalog import Entry
+from tillhouse.warehouse.catalog import Entry, Kind
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.edits import overwrite
 from tillhouse.warehouse.folders import new_id
-from tillhouse.warehouse.history import Definition, Lifetime, Version
+from tillhouse.warehouse.history import Definition, Lifetime
 from tillhouse.warehouse.table import Table
 from tillhouse.warehouse.views import View
 
@@ -16,39 +19,44 @@ SOURCE_VERSIONS = "source_versions"
 
 
 def create_materialized_view(
-    warehouse: Warehouse, name: str, view: View, replace: bool = False
+    warehouse: Warehouse, name: str, query: str, comment: str = "", replace: bool = False
 ) -> Table:
-    """Store a view's rows and its query. Read and drop it like a table."""
+    """Store a query's rows and its text. Read and drop the result like a table."""
     name = warehouse.free_name(name, Lifetime.PERMANENT, replace)
-    progress = {SOURCE_VERSIONS: _source_versions(warehouse, view)}
-    rows = _evaluate(warehouse, view)
+    view = View(query, warehouse.sources_of(query), comment)
+    progress = reflecting(_source_versions(warehouse, view))
+    rows = warehouse.sql(query)
     definition = Definition(fields_of(rows))
     table = warehouse.table_by_id(new_id())
-    parts = tuple(table.write_rows(rows, definition))
-    table.start(definition, Version(0, warehouse.clock(), "create", (new_id(),), parts), progress)
-    warehouse.register(name, {name: Entry(table.id, view)}, replace)
+    table.start(definition, "create", table.write_rows(rows, definition), progress=progress)
+    warehouse.register(name, {name: Entry(Kind.MATERIALIZED_VIEW, table.id, view)}, replace)
     return table
 
 
 def refresh(warehouse: Warehouse, name: str) -> bool:
     """Recompute the stored rows if any table under the view has changed; tell whether one had."""
-    view = warehouse.catalog.entry(name).view
-    if view is None:
-        raise NotFound(f"{name} is not a materialized view")
+    view = warehouse.catalog.entry(name, Kind.MATERIALIZED_VIEW).view
     table = warehouse.table(name)
     versions = _source_versions(warehouse, view)
     if versions == table.history.progress[SOURCE_VERSIONS]:
         return False
-    overwrite(table, _evaluate(warehouse, view), progress={SOURCE_VERSIONS: versions})
+    overwrite(table, warehouse.sql(view.query), reflecting(versions))
     return True
 
 
-def _evaluate(warehouse: Warehouse, view: View) -> DataFrame:
-    return warehouse.sql(view.text)
+def reflecting(versions: Mapping[str, int]) -> dict[str, dict[str, int]]:
+    """The ``progress`` of a commit whose rows were derived from these versions, by table id."""
+    return {SOURCE_VERSIONS: dict(versions)}
+
+
+def reflected_version(derived: Table, source: Table) -> int | None:
+    """The version of ``source`` that ``derived`` reflects, if there is one and it is retained."""
+    number = derived.history.progress.get(SOURCE_VERSIONS, {}).get(source.id)
+    return number if number is not None and source.history.retains(number) else None
 
 
 def _source_versions(warehouse: Warehouse, view: View) -> dict[str, int]:
     """Taken before the query runs, so a commit in between only causes one refresh too many."""
-    sources = set().union(*map(warehouse.lineage, view.sources.values()))
+    sources = set().union(*map(warehouse.lineage, view.sources))
     tables = (table for name, table in warehouse.tables().items() if name in sources)
     return {table.id: table.history.current.number for table in tables}

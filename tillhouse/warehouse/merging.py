@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import EPOCH, MICROSECOND, timestamp_literal
+from tillhouse.functions.times import EPOCH, MICROSECOND, month_of, timestamp_literal
 from tillhouse.operators.changes import (
     CHANGE_FIELDS,
     COMMIT,
@@ -89,7 +89,7 @@ def compact(table: Table) -> None:
     rows = table.resolve(history.data_parts())
     month = history.definition.month_column
     if month:
-        rows = rows.withColumn("_month", F.trunc(month, "month")).hint("rebalance", "_month")
+        rows = rows.withColumn("_month", month_of(month)).hint("rebalance", "_month")
     parts = table.write_rows(rows.drop("_month") if month else rows.hint("rebalance"))
     table.commit("compact", parts, history.data_parts(), based_on=history)
 
@@ -98,18 +98,31 @@ def changes_between(table: Table, earlier: int, later: int) -> DataFrame | None:
     """Changes that cover every key in which two versions differ; None if rows were rewritten."""
     history = table.history
     differing = set(history.data_parts(earlier)) ^ set(history.data_parts(later))
-    if any(part.content is not Content.CHANGES for part in differing):
+    if not history.definition.key or any(part.content is Content.ROWS for part in differing):
         return None
     return table.read_changes(sorted(differing))
 
 
+def differing_rows(table: Table, earlier: int, later: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of two versions, less keys that are known to be the same in both.
+
+    After keyed changes this takes one scan of the stored rows, and only changed keys go further.
+    """
+    if earlier > later:
+        raise ValueError(f"version {earlier} does not come before version {later}")
+    changes = changes_between(table, earlier, later)
+    if changes is None:
+        return table.read(earlier), table.read(later)
+    keys = changes.select(*table.definition.key)
+    deciding = trailing_changes(table.history.data_parts(later))
+    return table.read(earlier, among=keys), table.resolve(deciding, among=keys)
+
+
 def diff_versions(table: Table, earlier: int, later: int, key: str, amount: str) -> DataFrame:
-    """``diff_by_key`` of two versions. Where possible, only changed keys reach the shuffle."""
-    states = [table.read(earlier), table.read(later)]
-    changes = changes_between(table, earlier, later) if key in table.definition.key else None
-    if changes is not None:
-        states = [state.join(changes.select(key), key, "left_semi") for state in states]
-    return diff_by_key(*states, key, amount)
+    """``diff_by_key`` of two versions."""
+    if table.definition.key == (key,):
+        return diff_by_key(*differing_rows(table, earlier, later), key, amount)
+    return diff_by_key(table.read(earlier), table.read(later), key, amount)
 
 
 def trailing_changes(parts: list[Part]) -> list[Part]:
@@ -130,6 +143,7 @@ def _write_changes(table: Table, changes: DataFrame, by_commit: bool = False) ->
 def _statement_ids(feed: DataFrame) -> dict[datetime, list[str]]:
     """One entry per statement, not per change: this is what goes into the table's history."""
     statements = defaultdict(list)
-    for at, statement_id in sorted(feed.select("committed_at", "statement_id").distinct().collect()):
+    found = feed.select("committed_at", "statement_id").distinct()
+    for at, statement_id in sorted(found.collect()):
         statements[at].append(statement_id)
     return statements

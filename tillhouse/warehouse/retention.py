@@ -1,18 +1,13 @@
-"""Limit how long history and dropped tables are kept, and account for the storage they use."""
+"""Limit how long history and dropped tables are kept."""
 
-from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from tillhouse.errors import ConcurrentChange
 from tillhouse.operators.changes import latest_changes, untouched_rows
 from tillhouse.session import run_together
-from tillhouse.sources.tables import literal_rows
 from tillhouse.warehouse.core import Warehouse
-from tillhouse.warehouse.history import Content, History, Part
+from tillhouse.warehouse.history import Content, History
 from tillhouse.warehouse.merging import trailing_changes
 from tillhouse.warehouse.table import Table
 
@@ -55,93 +50,6 @@ def expire_dropped(
     return list(expired.values())
 
 
-def free_storage(warehouse: Warehouse) -> list[str]:
-    """Remove the folders that this run wrote and that no version of any table or clone needs."""
-    unneeded = warehouse.folders.released - _needed_parts(warehouse)
-    return sorted(part.folder for part in warehouse.folders.discard(unneeded))
-
-
-def unused_folders(warehouse: Warehouse) -> DataFrame:
-    """Folders that no retained version needs: expired data and leftovers of stopped jobs.
-
-    The library never removes what an earlier run wrote; this list is for the storage owner's
-    own clean-up. Leave out folders that are younger than the longest running job.
-    """
-    needed = [(part.write_id, part.slice_id) for part in _needed_parts(warehouse)]
-    in_use = literal_rows(warehouse.spark, needed, "write_id string, slice_id string")
-    pattern = Part(Content.ROWS, "%s", "%s").folder
-    folder = F.concat(F.lit(f"{warehouse.files.root}/"), F.format_string(pattern, *in_use.columns))
-    unused = warehouse.folders.sizes().join(in_use, in_use.columns, "left_anti")
-    return unused.select(folder.alias("folder"), "files", "bytes", "written_at")
-
-
-def storage_metrics(
-    warehouse: Warehouse, database: str = "", table_names: Collection[str] = ()
-) -> DataFrame:
-    """Stored bytes per live or restorable table, optionally of one database and some names.
-
-    ``active_bytes`` hold current rows, ``time_travel_bytes`` only earlier versions, and
-    ``load_audit_bytes`` load logs and rejects. ``shared_bytes`` is how much of all three a clone
-    reads from folders that another table wrote, and so does not store a second time.
-    """
-    found = [(name, table.id, None) for name, table in warehouse.tables().items()]
-    wanted = {name.lower() for name in table_names}
-    tables, uses, parts = [], [], set()
-    for name, table_id, dropped_at in found + warehouse.catalog.dropped_tables():
-        catalog, schema, table_name = name.split(".")
-        if database.lower() not in ("", catalog) or (wanted and table_name not in wanted):
-            continue
-        history = warehouse.table_by_id(table_id).history
-        kept = (history.definition.lifetime.value, history.definition.retention_days)
-        tables.append(
-            (table_id, catalog, schema, table_name, *kept, len(history.versions), dropped_at)
-        )
-        parts |= history.retained_parts()
-        active = set() if dropped_at else set(history.data_parts())
-        uses += [
-            (table_id, part.write_id, part.slice_id, _use_of(part, active))
-            for part in history.retained_parts()
-        ]
-
-    described = literal_rows(
-        warehouse.spark,
-        tables,
-        "table_id string, table_catalog string, table_schema string, table_name string, "
-        "lifetime string, retention_days int, retained_versions int, dropped_at timestamp_ntz",
-    )
-    sized = literal_rows(
-        warehouse.spark, uses, "table_id string, write_id string, slice_id string, use string"
-    ).join(warehouse.folders.sizes(parts), ["write_id", "slice_id"])
-
-    def total(column: str, condition: str, name: str):
-        return F.expr(f"coalesce(sum({column}) FILTER (WHERE {condition}), 0)").alias(name)
-
-    return (
-        described.join(sized, "table_id", "left")
-        .groupBy(*described.columns)
-        .agg(
-            total("files", "use = 'active'", "active_files"),
-            total("bytes", "use = 'active'", "active_bytes"),
-            total("bytes", "use = 'time_travel'", "time_travel_bytes"),
-            total("bytes", "use = 'load_audit'", "load_audit_bytes"),
-            total("bytes", "NOT startswith(write_id, table_id)", "shared_bytes"),
-        )
-        .drop("table_id")
-    )
-
-
-def _use_of(part: Part, active: set[Part]) -> str:
-    if part.content in (Content.REJECTS, Content.LOAD_LOG):
-        return "load_audit"
-    return "active" if part in active else "time_travel"
-
-
-def _needed_parts(warehouse: Warehouse) -> set[Part]:
-    """Goes by stored tables rather than by names, to respect other sessions' temporary clones."""
-    tables = map(warehouse.table_by_id, warehouse.files.children("tables"))
-    return {part for table in tables if table.started for part in table.history.retained_parts()}
-
-
 def _scrub_oldest_version(table: Table) -> None:
     """Restate the oldest retained version without the rows that its own changes hide.
 
@@ -162,8 +70,8 @@ def _scrub_oldest_version(table: Table) -> None:
     live_changes = latest_changes(changes, key)
     new_rows, new_changes = run_together(
         table.spark,
-        lambda: old_rows and table.write_rows(live_rows),
-        lambda: old_changes and table.folders.write(table.id, live_changes, Content.CHANGES),
+        lambda: table.write_rows(live_rows) if old_rows else [],
+        lambda: table.folders.write(table.id, live_changes, Content.CHANGES) if old_changes else [],
     )
 
     def restate(latest: History) -> History:

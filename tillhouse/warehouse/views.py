@@ -1,43 +1,48 @@
-"""Named queries, published as session views that Spark resolves anew on every read."""
+"""SQL text that names stored objects as ``database.schema.object``.
+
+Spark's own catalog has room for only two parts in a name. So each object is published as a
+session view, and the full names in a query are swapped for those views before Spark sees it.
+"""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from string import Formatter
-
-from pyspark.sql import SparkSession
 
-from tillhouse.functions.sql_text import identifier
+# Quoted text and comments are matched only in order to be skipped.
+_FULL_NAME = re.compile(
+    r"""'(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*` | --[^\n]* | /\*.*?\*/
+        | (?<![\w.]) (?P<name> \w+ \. \w+ \. \w+ )""",
+    re.VERBOSE | re.DOTALL,
+)
 
 
 @dataclass(frozen=True)
 class View:
-    """SQL text with ``{placeholders}``, and the table or view that each of them stands for."""
+    """A named query. ``sources`` are the full names of the tables and views that it reads."""
 
     query: str
-    sources: Mapping[str, str]
+    sources: Sequence[str]
     comment: str = ""
 
-    @property
-    def text(self) -> str:
-        spelled = {key: identifier(sql_name(name)) for key, name in self.sources.items()}
-        return self.query.format(**spelled)
+    def repointed(self, new_names: Mapping[str, str]) -> "View":
+        """The same view over other objects."""
+        sources = [new_names.get(name, name) for name in self.sources]
+        return View(_renamed(self.query, new_names), sources, self.comment)
 
 
-def placeholders(query: str) -> list[str]:
-    return sorted({name for _, name, _, _ in Formatter().parse(query) if name})
+def full_names_in(text: str) -> set[str]:
+    """Everything in SQL text that looks like the full name of an object, in lower case."""
+    return {found["name"].lower() for found in _FULL_NAME.finditer(text) if found["name"]}
 
 
-def mentions(text: str, name: str) -> bool:
-    """Whether SQL text may refer to a name. It only spares work on names that it cannot."""
-    return bool(re.search(rf"\b{re.escape(sql_name(name))}\b", text, re.IGNORECASE))
+def session_name(name: str) -> str:
+    """The session view of an object: ``main.raw_pos.menu`` is ``main__raw_pos__menu``."""
+    return name.lower().replace(".", "__")
 
 
-def sql_name(name: str) -> str:
-    """How SQL spells a dotted name: ``analytics.orders_v`` is ``analytics__orders_v``."""
-    return name.lower().replace(".", "__")
+def with_session_names(text: str, names: Iterable[str]) -> str:
+    return _renamed(text, {name: session_name(name) for name in names})
 
 
-def define_session_view(spark: SparkSession, name: str, view: View) -> None:
-    """Define a view by its text; one made from a DataFrame would keep that frame's old files."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {identifier(sql_name(name))} AS {view.text}")
+def _renamed(text: str, new_names: Mapping[str, str]) -> str:
+    return _FULL_NAME.sub(lambda found: new_names.get(found[0].lower(), found[0]), text)
