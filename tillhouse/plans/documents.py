@@ -21,7 +21,7 @@ from tillhouse.functions.times import month_of
 from tillhouse.operators.profiling import document_values
 from tillhouse.registry import job
 from tillhouse.schemas import MENU_DOCUMENT, MONEY
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.tables import Source, read_table, spread
 from tillhouse.warehouse.core import Warehouse
 
 ITEM_ID_PATH = "$.menu_item_id"
@@ -48,8 +48,8 @@ def first_ingredient(
     spark: SparkSession, source: Source, *, dish: str = "Mango Sticky Rice"
 ) -> DataFrame:
     """The leading ingredient in each listing of one dish. Only those documents are parsed."""
-    listings = _parsed_menu(spark, source).where(F.col("menu_item_name") == dish)
-    leading = text_at(F.col("document"), f"{INGREDIENTS_PATH}[0]")
+    listings = read_table(spark, source, "menu").where(F.col("menu_item_name") == dish)
+    leading = text_at(document_in(listings, MENU_DOCUMENT), f"{INGREDIENTS_PATH}[0]")
     return listings.select(leading.alias("first_ingredient"))
 
 
@@ -127,5 +127,5 @@ def ingredient_demand(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _parsed_menu(spark: SparkSession, source: Source) -> DataFrame:
-    menu = read_table(spark, source, "menu")
+    menu = spread(read_table(spark, source, "menu"))
     return menu.withColumn("document", document_in(menu, MENU_DOCUMENT))

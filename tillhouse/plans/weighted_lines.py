@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql_text import placeholders
 from tillhouse.operators.joins import as_lookup
+from tillhouse.plans.model import ENRICHED_ORDER_LINES
 from tillhouse.scratch import materialize
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.session import run_together
+from tillhouse.sources.tables import Source, read_tables
 
 
 def weighted_order_lines(
@@ -25,16 +28,23 @@ def weighted_order_lines(
 
     Each row stands for ``weight`` rows of that view.
     """
-    positions = read_table(spark, source, "pos_location")
-    spots = _counted(positions.select(F.col("location_id").cast("double")), "spots", "location_id")
-    fleet = read_table(spark, source, "truck")
-    trucks = _counted(fleet, "trucks", "truck_id", "franchise_id", *truck_columns)
-    owners = _counted(read_table(spark, source, "franchise"), "owners", "franchise_id")
-    cards = _counted(read_table(spark, source, "customer_loyalty"), "cards", "customer_id")
-    repeated_cards = materialize(cards.where(F.col("cards") > 1), "repeated-cards")
+    tables = read_tables(spark, source, placeholders(ENRICHED_ORDER_LINES))
+    spot_ids = tables["pos_location"].select(F.col("location_id").cast("double"))
+    spots = _counted(spot_ids, "spots", "location_id")
+    trucks = _counted(tables["truck"], "trucks", "truck_id", "franchise_id", *truck_columns)
+    owners = _counted(tables["franchise"], "owners", "franchise_id")
+    cards = _counted(tables["customer_loyalty"], "cards", "customer_id")
+    listings = _counted(tables["menu"], "listings", "menu_item_id", *menu_columns)
+    # These two grow with the business, so Spark is given their real size to choose a join by.
+    repeated_cards, dishes = run_together(
+        spark,
+        lambda: materialize(cards.where(F.col("cards") > 1), "repeated-cards"),
+        lambda: materialize(listings, "dishes"),
+    )
+
     matches = F.col("trucks") * F.col("owners") * F.col("spots") * F.coalesce("cards", F.lit(1))
     orders = (
-        read_table(spark, source, "order_header")
+        tables["order_header"]
         .join(trucks, "truck_id")
         .join(owners, "franchise_id")
         .join(spots, "location_id")
@@ -42,10 +52,8 @@ def weighted_order_lines(
         .withColumns({"date": F.col("order_ts").cast("date"), "matches": matches})
         .select("order_id", "date", "matches", *truck_columns)
     )
-
-    dishes = _counted(read_table(spark, source, "menu"), "listings", "menu_item_id", *menu_columns)
     return (
-        read_table(spark, source, "order_detail")
+        tables["order_detail"]
         .join(dishes, "menu_item_id")
         .join(orders, "order_id")
         .withColumn("weight", F.col("matches") * F.col("listings"))

@@ -25,6 +25,8 @@ STARTUP_SETTINGS = {
 # These apply only where the cluster or spark-submit has not set them.
 QUERY_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A third smaller than the default codec, and as fast to write.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Split a hot join key even where a later step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every measured partition of one side is small.

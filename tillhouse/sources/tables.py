@@ -62,6 +62,15 @@ def stream_table(
     return reader.parquet(without_wildcards(f"{source}/") + f"{{{name}.parquet}}")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores ahead of costly parsing, if they lie in fewer files than that.
+
+    A large table has many files, and is passed through without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as part of the query plan. Unlike a Python list, this starts no worker."""
     struct = StructType.fromDDL(schema)
