@@ -145,7 +145,7 @@ def _stage_lines(chance: random.Random) -> list[dict]:
         "readme é.txt": ["belongs to no table"],
         "raw_pos/order_detail/damaged.csv": DAMAGED_ORDER_LINES,
     }
-    names = ["a+b 100%.csv", "week=1/[late] {x}*.csv", "_hidden/.at 10:30.csv"]
+    names = ["a+b 100%.csv", "week=1/[late] {x}*.csv.gz", "_hidden/.at 10:30.csv"]
     for table, folder in sorted({*MAIN_FOLDERS.items(), *SUBSET_FOLDERS.items()}):
         if table != "country":
             lines = [csv_line(row) for row in _rows(chance, table, ROW_COUNTS.get(table, 10))]

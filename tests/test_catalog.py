@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, values
 from tillhouse.errors import ConcurrentChange, HistoryUnavailable, NameInUse, NotFound
-from tillhouse.warehouse import edits, listings
+from tillhouse.warehouse import edits, journal, listings
 from tillhouse.warehouse.cloning import clone_namespace, clone_table
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.history import Lifetime
@@ -190,3 +190,16 @@ def test_a_writer_that_lost_the_race_is_refused(warehouse):
     with pytest.raises(ConcurrentChange):
         first.update(overtaken)
     assert first.read() == {"by": "second"}
+
+
+def test_a_busy_writer_empties_only_its_own_old_copies(warehouse, monkeypatch):
+    monkeypatch.setattr(journal, "COPIES_KEPT", 3)
+    idle, busy = (Journal(each.files, "notes") for each in (warehouse, warehouse.reopen()))
+    idle.update(lambda _: {"count": 0})
+    for writer in [busy] * 20 + [idle]:
+        writer.update(lambda document: {"count": document["count"] + 1})
+
+    assert Journal(warehouse.files, "notes").read() == {"count": 21}
+    files = warehouse.files
+    with_content = [name for name in files.children("notes") if files.read_text(f"notes/{name}")]
+    assert [int(name.removesuffix(".json")) for name in with_content] == [1, 19, 20, 21, 22]

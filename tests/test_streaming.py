@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -44,6 +45,8 @@ def deliver(spark, tmp_path):
     """Stream a table's shuffled rows in four batches over two deliveries, crashing in each."""
 
     def deliver(table: str, start) -> None:
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        scratch_before = set(shared.iterdir())
         rows = awkward_tables()[table]
         random.Random(2).shuffle(rows)
         for delivery in (0, 1):
@@ -51,6 +54,7 @@ def deliver(spark, tmp_path):
                 write_rows(tmp_path / f"{table}.parquet/{number}.parquet", table, rows[number::4])
             stream = stream_table(spark, str(tmp_path), table, max_batch_bytes=1)
             run_with_crash(lambda: start(stream), after_commit=bool(delivery))
+        assert set(shared.iterdir()) == scratch_before
 
     return deliver
 

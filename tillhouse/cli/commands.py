@@ -13,6 +13,7 @@ from tillhouse.errors import NotFound
 from tillhouse.functions.routines import register_routines
 from tillhouse.plans import model, procedures
 from tillhouse.plans.build import build_database, load_database, load_history, most_recent_loads
+from tillhouse.schemas import fields_from_ddl
 from tillhouse.sources.records import CsvFormat
 from tillhouse.sources.stage import Stage
 from tillhouse.streaming.feeds import start_stage_load
@@ -180,8 +181,15 @@ def _history(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return listings.list_versions(warehouse.table(options.name))
 
 
-@command("create-table", NAME, QUERY, REPLACE, argument("--columns", "new names", nargs="+"))
+@command("create-table", NAME, argument("columns", "such as 'id bigint, code varchar(3)'"), REPLACE)
 def _create_table(warehouse: Warehouse, options: Namespace) -> str:
+    """Make an empty table with declared types."""
+    warehouse.create_table(options.name, fields_from_ddl(options.columns), replace=options.replace)
+    return f"created {options.name}"
+
+
+@command("create-table-as", NAME, QUERY, REPLACE, argument("--columns", "new names", nargs="+"))
+def _create_table_as(warehouse: Warehouse, options: Namespace) -> str:
     """Store the result of a query as a table."""
     rows = warehouse.sql(options.query)
     warehouse.create_table_as(options.name, rows, options.columns, replace=options.replace)

@@ -48,17 +48,19 @@ max_menu_price_converted(rate DECIMAL(19,10)) RETURNS DECIMAL(5,2)
 COMMENT 'The highest sale price on the menu, in another currency'
 RETURN as_price(rate * CAST((SELECT max(sale_price_usd) FROM {menu}) AS DECIMAL(18,4)))"""
 
+# Rounding the bound to the column's scale lets Parquet apply it. The further sort keys let a very
+# common price span several tasks.
 MENU_PRICES_ABOVE = """
 menu_prices_above(bound DECIMAL(38,8)) RETURNS TABLE (item STRING, price DECIMAL(38,4))
 COMMENT 'Menu items priced strictly above a floor, highest first'
 RETURN SELECT menu_item_name AS item, sale_price_usd AS price
-       FROM {menu} WHERE sale_price_usd > floor(bound, 4) ORDER BY price DESC, item"""
+       FROM {menu} WHERE sale_price_usd > floor(bound, 4) ORDER BY price DESC, item, menu_id"""
 
 MENU_PRICES_BELOW = """
 menu_prices_below(bound DECIMAL(38,8)) RETURNS TABLE (item STRING, price DECIMAL(38,4))
 COMMENT 'Menu items priced strictly below a ceiling, highest first'
 RETURN SELECT menu_item_name AS item, sale_price_usd AS price
-       FROM {menu} WHERE sale_price_usd < ceil(bound, 4) ORDER BY price DESC, item"""
+       FROM {menu} WHERE sale_price_usd < ceil(bound, 4) ORDER BY price DESC, item, menu_id"""
 
 PRICE_EXTREMES = (AS_PRICE, MIN_MENU_PRICE, MAX_MENU_PRICE, MAX_MENU_PRICE_CONVERTED)
 ALL_ROUTINES = (WINSORIZE, *PRICE_EXTREMES, MENU_PRICES_ABOVE, MENU_PRICES_BELOW)

@@ -1,5 +1,6 @@
 """Jobs that clone, drop and restore stored tables. None of these three moves any data."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,17 +75,28 @@ def clone_namespace(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def table_sizes(warehouse: Warehouse, namespace: str = "") -> DataFrame:
-    """Rows and columns of each table. Spark scans the folders that clones share only once."""
-    labels = ("database_name", "schema_name", "table_name")
-    return union_all(
-        table.read()
-        .agg(F.count("*").alias("row_count"))
-        .select(
-            *(F.lit(word).alias(label) for word, label in zip(name.split("."), labels)),
-            "row_count",
+    """Rows and columns of each table. Clones that still share all their folders are read once."""
+    tables = warehouse.tables(namespace)
+    sharing = defaultdict(list)
+    for name, table in tables.items():
+        sharing[table.fields, *table.history.data_parts()].append(name)
+
+    def size_of(names: list[str]) -> DataFrame:
+        table = tables[names[0]]
+        return table.read().agg(
+            F.lit(names).alias("names"),
+            F.count("*").alias("row_count"),
             F.lit(len(table.fields)).alias("column_count"),
         )
-        for name, table in warehouse.tables(namespace).items()
+
+    sizes = union_all(map(size_of, sharing.values())).withColumn("name", F.explode("names"))
+    words = F.split("name", r"\.")
+    return sizes.select(
+        words[0].alias("database_name"),
+        words[1].alias("schema_name"),
+        words[2].alias("table_name"),
+        "row_count",
+        "column_count",
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import placeholders
 from tillhouse.operators.components import connected_components, links_by_shared_value
-from tillhouse.operators.joins import as_lookup
+from tillhouse.operators.joins import as_lookup, matching_rows
 from tillhouse.operators.ordering import top_with_ties, value_positions
 from tillhouse.plans import model
 from tillhouse.plans.sales import sales_by
@@ -37,10 +37,11 @@ def top_loyalty_customers(spark: SparkSession, source: Source, *, count: int = 1
     """
     tables = read_tables(spark, source, placeholders(model.LOYALTY_METRICS))
     metrics = model.run_query(spark, model.LOYALTY_METRICS, tables)
-    totals = metrics.select("customer_id", "total_sales")
+    totals = materialize(metrics.select("customer_id", "total_sales"), "totals")
     leaders = top_with_ties(totals, "total_sales", count, "sales_rank").distinct()
     leaders = materialize(leaders, "leaders")
-    theirs = {name: rows.join(leaders, "customer_id", "left_semi") for name, rows in tables.items()}
+    leader_ids = leaders.select("customer_id")
+    theirs = {name: matching_rows(rows, leader_ids) for name, rows in tables.items()}
     return (
         model.run_query(spark, model.LOYALTY_METRICS, theirs)
         .join(leaders, totals.columns)

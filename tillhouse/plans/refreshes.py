@@ -14,7 +14,7 @@ from tillhouse.plans import model
 from tillhouse.plans.raw_layer import warehouse_with
 from tillhouse.registry import job
 from tillhouse.schemas import Field
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialized_briefly
 from tillhouse.sources.tables import Source, read_table
 from tillhouse.warehouse import edits, merging
 from tillhouse.warehouse.core import Warehouse
@@ -115,16 +115,14 @@ def refresh_metrics(
     stored_rows = orders.folders.read(orders.history.data_parts(reflected), orders.fields)
     former = stored_rows.join(changes.select("order_id"), "order_id", "left_semi")
     named = former.select("customer_id").union(changes.select("customer_id"))
-    affected = materialize(named.dropna().distinct(), "customers")
-    profiles = matching_rows(customers, affected).select(*model.PROFILE)
-
-    # All affected profiles are deleted first; those that still have orders are then written anew.
-    cleared = as_changes(profiles.distinct(), current, position=0, deleted=True)
-    recomputed = _metrics_of(orders.read(current, among=affected), profiles)
-    rewritten = as_changes(recomputed, current, position=1)
-    merging.merge_changes(
-        metrics, rewritten.unionByName(cleared, allowMissingColumns=True), progress
-    )
+    with materialized_briefly(named.dropna().distinct(), "customers") as affected:
+        profiles = matching_rows(customers, affected).select(*model.PROFILE)
+        recomputed = _metrics_of(orders.read(current, among=affected), profiles)
+        # All affected profiles are deleted first; those that still have orders are written anew.
+        cleared = as_changes(profiles.distinct(), current, position=0, deleted=True)
+        rewritten = as_changes(recomputed, current, position=1)
+        both = rewritten.unionByName(cleared, allowMissingColumns=True)
+        merging.merge_changes(metrics, both, progress)
     return True
 
 

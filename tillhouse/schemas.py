@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType, VarcharType
 
 from tillhouse.functions.sql_text import identifier
 
@@ -39,6 +40,16 @@ def fields_of(rows: DataFrame) -> tuple[Field, ...]:
     return tuple(Field(name, type_name) for name, type_name in rows.dtypes)
 
 
+def fields_from_ddl(columns: str) -> tuple[Field, ...]:
+    """Read ``id bigint, code varchar(3)``. Loads and inserts enforce a varchar's length."""
+    return tuple(
+        Field(column.name, max_length=column.dataType.length)
+        if isinstance(column.dataType, VarcharType)
+        else Field(column.name, column.dataType.simpleString())
+        for column in StructType.fromDDL(columns)
+    )
+
+
 # A table that ends in these columns has them filled by the load instead of from the file.
 FILE_PATH = Field("file_path", set_by_load=True)
 LOAD_RUN = Field("load_run", "int", set_by_load=True)

@@ -1,10 +1,12 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Files
+from tillhouse.sources.files import Files, without_wildcards
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +33,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it gives the planner the
     real size of the result, so that a later join broadcasts it only if it is small.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for one block, so that a stream does not leave a folder per batch."""
+    files = Files(rows.sparkSession, shared_folder(rows.sparkSession))
+    folder = files.make_temporary_folder(f"tillhouse-{label}-")
+    try:
+        yield _written(rows, files.url(folder))
+    finally:
+        files.discard(folder)
+
+
+def _written(rows: DataFrame, folder_url: str) -> DataFrame:
+    path = f"{folder_url}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(without_wildcards(path))

@@ -1,6 +1,5 @@
 """Metadata calls on any file system that Spark can reach. Table rows never pass through here."""
 
-import threading
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
@@ -15,7 +14,7 @@ def without_wildcards(url: str) -> str:
 class Files:
     """The files below one root, addressed by relative path.
 
-    Only folders that this object named itself can be removed through it.
+    Only files and folders that this object made itself can be emptied or removed through it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -28,7 +27,7 @@ class Files:
             self._fs = self._fs.getRawFileSystem()
         self.root = self._fs.makeQualified(root_path).toString().rstrip("/")
         self._own_folders: set[str] = set()
-        self._lock = threading.Lock()
+        self._own_files: set[str] = set()
 
     def url(self, path: str = "") -> str:
         return f"{self.root}/{path}" if path else self.root
@@ -67,6 +66,14 @@ class Files:
         finally:
             stream.close()
         self.move(draft, path)
+        self._own_files.add(path)
+
+    def empty(self, path: str) -> None:
+        """Give up the content of a file from ``write_new``, but keep its name taken."""
+        if path not in self._own_files:
+            raise PermissionError(f"{self.url(path)} was not made in this run")
+        self._fs.create(self._path(path), True).close()
+        self._own_files.remove(path)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file, never over an existing one."""
@@ -95,8 +102,7 @@ class Files:
     def new_folder_name(self, prefix: str) -> str:
         """An unused path that starts with ``prefix``, and that ``discard`` will accept."""
         folder = prefix + uuid4().hex[:16]
-        with self._lock:
-            self._own_folders.add(folder)
+        self._own_folders.add(folder)
         return folder
 
     def make_temporary_folder(self, prefix: str) -> str:
@@ -113,6 +119,8 @@ class Files:
         if folder not in self._own_folders and not inside_own:
             raise PermissionError(f"{self.url(folder)} was not made in this run")
         self._fs.delete(self._path(folder), True)
+        self._fs.cancelDeleteOnExit(self._path(folder))
+        self._own_folders.discard(folder)
 
     def _path(self, path: str):
         return self._hadoop_path(self.url(path))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.changes import as_changes, feed_as_changes, latest_changes
 from tillhouse.plans import model
 from tillhouse.schemas import names
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialized_briefly
 from tillhouse.sources.stage import Stage
 from tillhouse.streaming.sink import Batch, start_into
 from tillhouse.warehouse.edits import insert
@@ -48,10 +48,11 @@ def start_line_enrichment(
     """
 
     def store(batch: Batch) -> None:
-        orders = _orders_of(batch.rows, at_rest["order_header"])
-        tables = {**at_rest, "order_header": orders, "order_detail": batch.rows}
-        enriched = model.run_query(table.spark, model.ANALYTICS_ORDER_LINES, tables)
-        insert(table, enriched, batch.progress)
+        with materialized_briefly(_order_runs(batch.rows), "order-runs") as runs:
+            orders = _orders_in_runs(at_rest["order_header"], runs)
+            tables = {**at_rest, "order_header": orders, "order_detail": batch.rows}
+            enriched = model.run_query(table.spark, model.ANALYTICS_ORDER_LINES, tables)
+            insert(table, enriched, batch.progress)
 
     return start_into(table, lines, "line_enrichment", store, every=every)
 
@@ -83,22 +84,10 @@ def start_daily_truck_sales(
     def store(batch: Batch) -> None:
         if not batch.is_in(received):
             insert(received, batch.rows, batch.progress)
-        date = F.col("order_ts").cast("date").alias("date")
-        touched = materialize(batch.rows.select("truck_id", date).distinct(), "truck-days")
-        span = touched.agg(F.min("date"), F.max("date")).first()
-        first, last = (F.lit(day).cast("timestamp_ntz") for day in span)
-        end = last + F.expr("INTERVAL 1 DAY")
-        # Spark moves the join below both aggregates when the batch is small enough to broadcast.
-        recounted = (
-            received.read()
-            .where((F.col("order_ts") >= first) & (F.col("order_ts") < end))
-            .select("*", date)
-            .distinct()
-            .groupBy(*model.TRUCK_DAY)
-            .agg(F.count("*").alias("order_count"), F.sum("order_total").alias("total_sales"))
-            .join(touched, touched.columns, "left_semi")
-        )
-        merge_changes(totals, as_changes(recounted, batch.number), batch.progress)
+        truck_days = _with_date(batch.rows).select(*model.TRUCK_DAY).distinct()
+        with materialized_briefly(truck_days, "truck-days") as touched:
+            recounted = _recount(received.read(), touched)
+            merge_changes(totals, as_changes(recounted, batch.number), batch.progress)
 
     dated = orders.where(F.col("truck_id").isNotNull() & F.col("order_ts").isNotNull())
     return start_into(totals, dated, "daily_truck_sales", store, every=every)
@@ -114,13 +103,36 @@ def start_change_feed(table: Table, feed: DataFrame, every: str | None = None) -
     return start_into(table, feed, "change_feed", store, every=every)
 
 
-def _orders_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """All orders of the lines, and few others. The range of ids skips whole Parquet files."""
-    run = F.shiftright("order_id", ORDER_RUN_BITS)
-    runs = lines.groupBy(run.alias("run")).agg(
+def _order_runs(lines: DataFrame) -> DataFrame:
+    """The runs of order ids that the lines refer to, each with its least and greatest such id."""
+    return lines.groupBy(F.shiftright("order_id", ORDER_RUN_BITS).alias("run")).agg(
         F.min("order_id").alias("least"), F.max("order_id").alias("greatest")
     )
-    runs = materialize(runs, "order-runs")
+
+
+def _orders_in_runs(orders: DataFrame, runs: DataFrame) -> DataFrame:
+    """The overall range skips whole Parquet files, and the join drops the rest before a shuffle."""
     least, greatest = runs.agg(F.min("least"), F.max("greatest")).first()
     in_range = orders.where(F.col("order_id").between(F.lit(least), F.lit(greatest)))
-    return in_range.join(runs, run == F.col("run"), "left_semi")
+    in_run = F.shiftright("order_id", ORDER_RUN_BITS) == F.col("run")
+    return in_range.join(runs, in_run, "left_semi")
+
+
+def _recount(orders: DataFrame, truck_days: DataFrame) -> DataFrame:
+    """The distinct orders and their sales on the given truck days."""
+    span = truck_days.agg(F.min("date"), F.max("date")).first()
+    first, last = (F.lit(day).cast("timestamp_ntz") for day in span)
+    end = last + F.expr("INTERVAL 1 DAY")
+    in_span = orders.where((F.col("order_ts") >= first) & (F.col("order_ts") < end))
+    # Spark moves the join below both aggregates when the truck days are few enough to broadcast.
+    return (
+        _with_date(in_span)
+        .distinct()
+        .groupBy(*model.TRUCK_DAY)
+        .agg(F.count("*").alias("order_count"), F.sum("order_total").alias("total_sales"))
+        .join(truck_days, truck_days.columns, "left_semi")
+    )
+
+
+def _with_date(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("date", F.col("order_ts").cast("date"))

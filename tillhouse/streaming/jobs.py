@@ -50,7 +50,7 @@ def stream_order_lines(
     """Enrich order lines as they arrive, into a stored copy of the analytics order view.
 
     Readers of the copy are spared the seven-table join. A line is matched against the other tables
-    as they are when it arrives, and none is dropped for being late or repeated.
+    as they were when the job started, and none is dropped for being late or repeated.
     """
     tables = read_tables(spark, source, placeholders(model.ANALYTICS_ORDER_LINES))
     fields = fields_of(model.run_query(spark, model.ANALYTICS_ORDER_LINES, tables))

@@ -2,47 +2,63 @@
 
 import json
 import threading
+from collections import deque
 from collections.abc import Callable
 
 from tillhouse.errors import ConcurrentChange
 from tillhouse.sources.files import Files
 
+COPIES_KEPT = 100
+
 
 class Journal:
-    """Two writers cannot both create the same copy, which is how the slower one is found out."""
+    """Two writers cannot both create the same copy, which is how the slower one is found out.
+
+    A stream commits all day, so a writer empties its own long superseded copies. Their names have
+    to stay, or a writer that has fallen behind could take one of them for free.
+    """
 
     def __init__(self, files: Files, folder: str):
         self._files = files
         self._folder = folder
         self._lock = threading.RLock()
-        self._revision: int | None = None
+        self._revision = 0
         self._text = "{}"
+        self._own_copies: deque[str] = deque()
 
     def read(self) -> dict:
         """The latest document, also if another process wrote it; empty before the first write."""
         with self._lock:
-            revision = self._revision
-            if revision is None:
-                revision = len(self._files.children(self._folder))
-            while self._files.exists(self._path(revision + 1)):
-                revision += 1
-            if revision and revision != self._revision:
-                self._text = self._files.read_text(self._path(revision))
-            self._revision = revision
+            latest = self._latest_revision(self._revision)
+            if latest != self._revision:
+                self._text = self._files.read_text(self._path(latest))
+                self._revision = latest
             return json.loads(self._text)
 
     def update(self, change: Callable[[dict], dict]) -> None:
         """Store ``change(document)``, unless another writer gets there first."""
         with self._lock:
-            text = json.dumps(change(self.read()), default=str)
+            document = self.read()
+            path = self._path(self._revision + 1)
+            text = json.dumps(change(document), default=str)
             if text == self._text:
                 return
             try:
-                self._files.write_new(self._path(self._revision + 1), text)
+                self._files.write_new(path, text)
             except FileExistsError as error:
                 raise ConcurrentChange(f"another writer changed {self._folder}") from error
             self._revision += 1
             self._text = text
+            self._own_copies.append(path)
+            if len(self._own_copies) > COPIES_KEPT:
+                self._files.empty(self._own_copies.popleft())
+
+    def _latest_revision(self, known: int) -> int:
+        """Look ahead in doubling steps, which is cheaper than listing a long history."""
+        step = 1
+        while self._files.exists(self._path(known + step)):
+            known, step = known + step, 2 * step
+        return known if step == 1 else self._latest_revision(known)
 
     def _path(self, revision: int) -> str:
         return f"{self._folder}/{revision:010d}.json"
