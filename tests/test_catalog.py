@@ -133,6 +133,13 @@ def test_a_name_in_quotes_or_in_a_comment_is_only_text(warehouse, table):
     assert warehouse.sources_of(f"SELECT '{NAME}' /* {NAME} */") == []
 
 
+@pytest.mark.parametrize("statement", ["INSERT INTO", "INSERT OVERWRITE"])
+def test_sql_cannot_write_into_folders_that_versions_and_clones_share(warehouse, table, statement):
+    with pytest.raises(AnalysisException):
+        warehouse.sql(f"{statement} {NAME} VALUES (9)")
+    assert values(table.read()) == [1, 2]
+
+
 def test_a_view_whose_table_is_dropped_cannot_be_read_until_it_is_back(warehouse, table):
     warehouse.create_view("shop.views.doubled", DOUBLED)
     warehouse.drop(NAME)

@@ -62,6 +62,7 @@ def test_good_records_load_and_bad_ones_are_set_aside(table, stage, folder):
 
 def test_later_runs_take_only_new_and_changed_files(table, stage, folder, monkeypatch):
     monkeypatch.setattr(loading, "FILES_PER_SCAN", 2)
+    monkeypatch.setattr(loading, "MAX_LOG_FOLDERS", 1)
     write_files(folder, {"a.csv": "1,\n", "b.csv": "2,\n"})
     copy_into(table, stage)
     write_files(folder, {"b.csv": "22,\n", "c[1].csv": "1,\n", "d/e.csv": "4,\n"})
@@ -73,6 +74,7 @@ def test_later_runs_take_only_new_and_changed_files(table, stage, folder, monkey
     )
     copy_into(table, stage, force=True)
     assert values(table.read().where("load_run = 4")) == [1, 1, 4, 22]
+    assert values(loading.load_log(table), "load_run") == [1, 1, 2, 2, 2, 4, 4, 4, 4]
 
 
 def test_a_strict_load_stores_nothing_and_can_be_repeated(warehouse, table, stage, folder):

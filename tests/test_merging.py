@@ -157,3 +157,18 @@ def test_the_ledger_balances_after_every_kind_of_change(
     retention.expire_history(orders, clock.advance(days=365))
     post_and_check()
     assert ledger.history.current.operation == "overwrite"
+
+
+def test_compaction_puts_small_files_together_and_leaves_large_ones(spark, table, monkeypatch):
+    monkeypatch.setattr(merging, "SMALL_FILE_BYTES", 5000)
+    edits.insert(table, spark.range(0, 5000, 1, 1).withColumn("amount", F.xxhash64("id")))
+    (large,) = table.history.data_parts()
+    for number in (1, 2):
+        edits.insert_values(table, [(number, number)])
+    before = table.read()
+
+    assert merging.compact(table)
+    assert not merging.compact(table)
+    assert large in table.history.data_parts()
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(table.read(), before)

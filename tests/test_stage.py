@@ -35,7 +35,8 @@ def test_files_stay_out_of_the_stage_until_their_delivery(spark, tmp_path):
     shipment = Shipment(archive(spark, rows), Stage(spark, str(tmp_path)))
     assert shipment.stage.list_files().isEmpty()
     assert values(shipment.deliver(before=LATE).list_files(), "file_path") == ["a.csv"]
-    assert values(shipment.deliver().list_files(), "file_path") == ["a.csv", "b.csv"]
+    for _ in range(2):
+        assert values(shipment.deliver().list_files(), "file_path") == ["a.csv", "b.csv"]
 
 
 def test_a_delivery_neither_leaves_the_stage_nor_overwrites(spark, tmp_path):

@@ -16,6 +16,7 @@ from tillhouse.schemas import RAW_TABLES, Field, fields_of
 from tillhouse.sources.stage import Stage
 from tillhouse.sources.tables import read_tables, stream_table
 from tillhouse.streaming import feeds, jobs_sql
+from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.loading import copy_into, rejected_records
 from tillhouse.warehouse.table import Table
 
@@ -115,3 +116,23 @@ def test_a_running_stream_skips_files_that_a_batch_load_took(spark, warehouse, t
     finally:
         running.stop()
     assert values(table.read()) == [1, 2]
+
+
+def test_a_stream_into_a_recovered_table_skips_the_files_that_it_holds(spark, warehouse, tmp_path):
+    stage = Stage(spark, str(tmp_path / "stage"))
+    table = warehouse.create_table("main.raw.things", [Field("id", "bigint")])
+    for number in (1, 2):
+        write_files(tmp_path, {f"stage/{number}.csv": f"{number}\n"})
+        copy_into(table, stage)
+    recovered = clone_table(warehouse, "main.raw.things", "main.raw.recovered", version=1)
+    feeds.start_stage_load(recovered, stage).awaitTermination()
+    assert values(recovered.read()) == [1, 2]
+
+
+def test_a_stateful_batch_is_computed_once(spark, warehouse, awkward_dir, at_rest):
+    orders = stream_table(spark, awkward_dir, "order_header")
+    customers = at_rest["customer_loyalty"]
+    stream = feeds.start_loyalty_metrics(metrics_table(warehouse), orders, customers)
+    stream.awaitTermination()
+    cards = at_rest["order_header"].select("customer_id").dropna().distinct().count()
+    assert stream.lastProgress.stateOperators[0].numRowsUpdated == cards

@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cli import commands, jobs
@@ -13,7 +14,7 @@ from tillhouse.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the warehouse refused it, and 2 for bad usage."""
+    """Run one command. The exit status is 1 if it was refused, and 2 for bad usage."""
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="command")
     jobs.add_parsers(subcommands)
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
     try:
         result = options.action(spark, options)
-    except (WarehouseError, ValueError) as error:
+    except (WarehouseError, AnalysisException, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 

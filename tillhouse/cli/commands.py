@@ -307,8 +307,7 @@ def _maintain(warehouse: Warehouse, options: Namespace) -> DataFrame:
 @command("compact", NAME)
 def _compact(warehouse: Warehouse, options: Namespace) -> str:
     """Fold a table's keyed changes and small loads into evenly sized files."""
-    merging.compact(warehouse.table(options.name))
-    return f"compacted {options.name}"
+    return "compacted" if merging.compact(warehouse.table(options.name)) else "already compact"
 
 
 @command("retain", NAME, argument("days", "0 keeps no history", type=int))
@@ -318,11 +317,15 @@ def _retain(warehouse: Warehouse, options: Namespace) -> str:
     return f"{options.name} keeps its history for {options.days} days"
 
 
-@command("expire", DATABASE)
+@command(
+    "expire",
+    DATABASE,
+    argument("--scrub", "rewrite files that still hold rows deleted by key", action="store_true"),
+)
 def _expire(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Apply a database's retention settings, and list the folders that nothing needs."""
     for table in warehouse.tables(options.database).values():
-        retention.expire_history(table)
+        retention.expire_history(table, scrub=options.scrub)
     retention.expire_dropped(warehouse, options.database)
     return storage.unused_folders(warehouse)
 

@@ -66,6 +66,8 @@ def _settings_of(job: Job) -> list[inspect.Parameter]:
 
 def _how_to_read(annotation: Any) -> dict[str, Any]:
     """The arguments of ``add_argument`` that turn text into a value of the annotated type."""
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if get_origin(annotation) is UnionType:
         (optional,) = set(get_args(annotation)) - {NoneType}
         return _how_to_read(optional)

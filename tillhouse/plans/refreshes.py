@@ -71,18 +71,19 @@ def materialize_filter(
 
 @job
 def loyalty_metrics_refresh(
-    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, *, full: bool = False, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the loyalty metrics, and refresh them after each commit of ``order_changes``.
 
     The stored rows always equal the loyalty view of some version of the orders. Deleted and
-    replaced orders leave no trace in totals or locations.
+    replaced orders leave no trace in totals or locations. When the customers themselves have
+    changed since the last run, ask for a ``full`` refresh first.
     """
     warehouse = warehouse_with(spark, source, ["order_header"], warehouse)
     orders = warehouse.table(model.raw_name("order_header"))
     customers = read_table(spark, source, "customer_loyalty")
     metrics = metrics_table(warehouse)
-    refresh_metrics(metrics, orders, customers)
+    refresh_metrics(metrics, orders, customers, full)
     feed = read_table(spark, source, "order_changes")
     merging.apply_feed(orders, feed, lambda: refresh_metrics(metrics, orders, customers))
     return metrics.read()

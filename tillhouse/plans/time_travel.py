@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import HistoryUnavailable
 from tillhouse.functions.times import from_epoch_micros
 from tillhouse.operators.changes import feed_as_changes, row_lifetimes
 from tillhouse.operators.joins import union_all
@@ -194,7 +195,10 @@ def expire_snapshots(
     replaced_at = [version.committed_at for version in orders.history.versions[1:]] + [None]
 
     def count_if_retained(number: int) -> int | None:
-        return orders.read(number).count() if orders.history.retains(number) else None
+        try:
+            return orders.read(number).count()
+        except HistoryUnavailable:
+            return None
 
     report = []
     for days in retentions:

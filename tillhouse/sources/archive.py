@@ -50,7 +50,7 @@ class Shipment:
             for files in batched(self._waiting.where(due).toLocalIterator(), FILES_PER_BATCH):
                 list(pool.map(self._deliver_file, files))
         self._waiting = self._waiting.where(~due)
-        if before is None:
+        if before is None and self.stage.files.exists(self._folder):
             self.stage.files.discard(self._folder)
         return self.stage
 

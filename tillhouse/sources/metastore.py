@@ -13,7 +13,8 @@ from tillhouse.sources.files import Files
 def declare_source_tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, str]:
     """Declare tables of a data folder as external tables, and return their catalog names.
 
-    Each folder gets a schema of its own, so no existing table is ever dropped or repointed.
+    Each folder gets a schema of its own, so no existing table is ever dropped or repointed. As
+    with any external table, files that another application adds show after ``REFRESH TABLE``.
     """
     folder = Files(spark, data_dir)
     schema = f"source_{sha256(folder.root.encode()).hexdigest()[:12]}"

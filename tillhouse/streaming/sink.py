@@ -1,12 +1,13 @@
 """Feed the batches of a stream into a stored table, each exactly once."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.scratch import materialized_briefly
 from tillhouse.warehouse.folders import new_id
 from tillhouse.warehouse.table import Table
 
@@ -46,7 +47,9 @@ def start_into(
     key = f"streams/{table.id}/{name}"
 
     def handle(rows: DataFrame, number: int) -> None:
-        with _moved_to(table.spark, rows, stateful) as moved:
+        # Spark saves its state while a batch is computed: once, fully, even if it is then skipped.
+        computed = materialized_briefly(rows, "batch") if stateful else nullcontext(rows)
+        with computed as ready, _moved_to(table.spark, ready) as moved:
             batch = Batch(moved, number, key)
             if not batch.is_in(table):
                 store(batch)
@@ -62,14 +65,11 @@ def start_into(
 
 
 @contextmanager
-def _moved_to(spark: SparkSession, rows: DataFrame, stateful: bool) -> Iterator[DataFrame]:
+def _moved_to(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A stream runs in a session of its own, and a global view is the way out of it."""
     view = f"batch_{new_id()}"
-    if stateful:
-        # Spark saves its state while the batch is computed: once, fully, even if it is skipped.
-        rows.persist().count()
     rows.createGlobalTempView(view)
     try:
         yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
-        rows.unpersist()

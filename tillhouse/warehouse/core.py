@@ -158,7 +158,8 @@ class Warehouse:
             query = with_session_names(entry.view.query, entry.view.sources)
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {session_name(name)} AS {query}")
         else:
-            self.table(name).read().createOrReplaceTempView(session_name(name))
+            # Spark would let SQL insert into a bare scan, and so alter a shared folder.
+            self.table(name).read().select("*").createOrReplaceTempView(session_name(name))
         self._published.add(name.lower())
         return session_name(name)
 

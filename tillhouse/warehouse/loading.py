@@ -28,6 +28,7 @@ PARTIALLY_LOADED = "Partially loaded"
 LOAD_FAILED = "Load failed"
 
 FILES_PER_SCAN = 20_000
+MAX_LOG_FOLDERS = 32
 REJECTED_FILE = "_rejected_file"
 
 FILE_FIELDS = (Field(ENCODED_PATH), Field(FILE_SIZE, "bigint"), Field(FILE_MICROS, "bigint"))
@@ -74,15 +75,12 @@ class UnfinishedLoad:
         rejects = [part for part in self.parts if part.content is Content.REJECTS]
         aborted = OnError(on_error) is OnError.ABORT and bool(rejects)
         run = runs_so_far(self.based_on) + 1
-        log = []
-        if self.parts:
-            files = self._file_log(run, aborted)
-            log = self.table.folders.write(self.table.id, files, Content.LOAD_LOG)
+        log, merged_logs = self._write_log(run, aborted) if self.parts else ([], [])
         refusals = [part._replace(content=Content.REFUSALS) for part in rejects]
         self.table.commit(
             "load",
             [*(refusals if aborted else self.parts), *self.put_back, *log],
-            self.taken,
+            [*self.taken, *merged_logs],
             based_on=self.based_on,
             progress={LOAD_RUN.name: run, **(progress or {})},
         )
@@ -90,6 +88,16 @@ class UnfinishedLoad:
             self.table.folders.discard(part for part in self.parts if part not in rejects)
             raise LoadAborted(f"bad records under {self.stage.files.url(self.stage.prefix)}")
 
+    def _write_log(self, run: int, aborted: bool) -> tuple[list[Part], list[Part]]:
+        """The new log, and the earlier ones that it includes. Every load has to read them all."""
+        files = self._file_log(run, aborted)
+        merged = self.based_on.parts(None, Content.LOAD_LOG)
+        if len(merged) < MAX_LOG_FOLDERS:
+            merged = []
+        else:
+            files = files.unionByName(self.table.folders.read(merged, LOG_FIELDS)).hint("rebalance")
+        return self.table.folders.write(self.table.id, files, Content.LOAD_LOG), merged
+
     def _file_log(self, run: int, aborted: bool) -> DataFrame:
         parsed, errors = F.col("rows_parsed"), F.col("error_count")
         loaded = F.lit(0).cast("bigint") if aborted else parsed - errors
@@ -187,7 +195,8 @@ def pending_lines(table: Table, stage: Stage, lines: DataFrame) -> DataFrame:
 
 
 def runs_so_far(history: History) -> int:
-    return history.progress.get(LOAD_RUN.name, 0)
+    """A clone of an earlier version has no count on record, and goes by the logs that it holds."""
+    return history.progress.get(LOAD_RUN.name, len(history.parts(None, Content.LOAD_LOG)))
 
 
 def load_log(table: Table) -> DataFrame:

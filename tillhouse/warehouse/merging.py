@@ -10,7 +10,7 @@ from datetime import datetime
 from itertools import takewhile
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import EPOCH, MICROSECOND, month_of, timestamp_literal
@@ -29,6 +29,7 @@ from tillhouse.warehouse.table import Table
 
 FEED_POSITION = "feed_position"
 MAX_CHANGE_FOLDERS = 32
+SMALL_FILE_BYTES = 8 * 2**20
 
 
 def apply_feed(
@@ -80,18 +81,25 @@ def merge_changes(
     table.commit("merge", parts, piled_up, based_on=history, progress=progress)
 
 
-def compact(table: Table) -> None:
-    """Rewrite the current rows as evenly sized files, so that reads need no join.
+def compact(table: Table) -> bool:
+    """Make the current rows cheap to read; tell whether there was anything to do.
 
-    The order of past changes is forgotten: whatever is merged afterwards counts as newer.
+    Keyed changes are folded into the rows, which rewrites the table. Their order is forgotten:
+    whatever is merged afterwards counts as newer. Otherwise only small files are put together.
     """
     history = table.history
-    rows = table.resolve(history.data_parts())
-    month = history.definition.month_column
-    if month:
-        rows = rows.withColumn("_month", month_of(month)).hint("rebalance", "_month")
-    parts = table.write_rows(rows.drop("_month") if month else rows.hint("rebalance"))
-    table.commit("compact", parts, history.data_parts(), based_on=history)
+    old = history.data_parts()
+    if all(part.content is Content.ROWS for part in old):
+        old = _fragmented(table, old)
+    if not old:
+        return False
+    rows = table.resolve(old)
+    if month := history.definition.month_column:
+        rows = rows.withColumn("_month", month_of(month)).hint("rebalance", "_month").drop("_month")
+    else:
+        rows = rows.hint("rebalance")
+    table.commit("compact", table.write_rows(rows), old, based_on=history)
+    return True
 
 
 def changes_between(table: Table, earlier: int, later: int) -> DataFrame | None:
@@ -130,6 +138,14 @@ def trailing_changes(parts: list[Part]) -> list[Part]:
     return list(takewhile(lambda part: part.content is Content.CHANGES, reversed(parts)))[::-1]
 
 
+def _fragmented(table: Table, parts: list[Part]) -> list[Part]:
+    """The folders of small files, except where a month has only one such file."""
+    small = table.folders.sizes(parts).where(F.col("bytes") < F.col("files") * SMALL_FILE_BYTES)
+    in_slice = F.sum("files").over(Window.partitionBy("slice_id"))
+    mergeable = small.withColumn("in_slice", in_slice).where(F.col("in_slice") > 1)
+    return [Part(Content.ROWS, row.write_id, row.slice_id) for row in mergeable.collect()]
+
+
 def _write_changes(table: Table, changes: DataFrame, by_commit: bool = False) -> list[Part]:
     if not table.definition.key:
         raise ValueError("keyed changes need a table that was created with a key")
