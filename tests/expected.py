@@ -49,6 +49,7 @@ SQL_OF_JOB = {
     load_audits.pending_stage_files: load_audits_sql.PENDING_FILES,
     load_audits.latest_loads: load_audits_sql.LATEST_LOADS,
     load_audits.load_reliability: load_audits_sql.LOAD_RELIABILITY,
+    load_audits.late_arrival_audit: load_audits_sql.ARRIVAL_DELAYS,
     load_audits.resent_file_audit: load_audits_sql.RESENT_FILES,
     load_audits.subset_export_audit: load_audits_sql.SUBSET_CONTAINMENT,
     views.harmonized_orders: views_sql.HARMONIZED_ORDERS,
@@ -58,7 +59,9 @@ SQL_OF_JOB = {
     refreshes.materialize_join: views_sql.TRUCKS_WITH_OWNERS,
     refreshes.materialize_filter: refreshes_sql.TRUCK_COUNT_OF_MAKE,
     refreshes.loyalty_metrics_refresh: refreshes_sql.METRICS_OF_CURRENT_ORDERS,
+    refreshes.order_lines_refresh: refreshes_sql.LINES_OF_CURRENT_ORDERS,
     refreshes.daily_sales_refresh: refreshes_sql.DAILY_SALES_OF_CURRENT_ORDERS,
+    refreshes.staged_order_matching: refreshes_sql.STAGED_LINES_WITH_ORDERS,
     menu.menu_sql_lookup: menu_sql.LISTING_BY_ID,
     menu.warm_snack_count: menu_sql.WARM_SNACK_COUNT,
     menu.max_price_by_subcategory: menu_sql.MAX_PRICE_BY_SUBCATEGORY,
@@ -79,6 +82,7 @@ SQL_OF_JOB = {
     maintenance.purge_cutoff_preview: maintenance_sql.PURGE_PREVIEW,
     maintenance.purge_old_orders: maintenance_sql.ORDERS_AFTER_PURGE,
     maintenance.purge_orphan_lines: maintenance_sql.LINES_AFTER_PURGE,
+    maintenance.anonymize_lapsed_customers: maintenance_sql.CUSTOMERS_AFTER_ANONYMIZING,
     maintenance.increase_prices: maintenance_sql.MENU_AFTER_INCREASE,
     maintenance.decrease_item_price: maintenance_sql.MENU_AFTER_DECREASE,
     maintenance.clone_maintenance_run: maintenance_sql.MAINTENANCE_REPORT,

@@ -5,14 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows
-from tillhouse.plans import model, refreshes
+from tillhouse.plans import incremental, model
 from tillhouse.plans.raw_layer import warehouse_with
 from tillhouse.plans.time_travel import ORDERS
 from tillhouse.plans.time_travel_sql import CURRENT_ORDERS
-from tillhouse.schemas import Field
-from tillhouse.sources.tables import literal_rows, read_table
+from tillhouse.schemas import RAW_TABLES, Field, fields_of
+from tillhouse.sources.tables import literal_rows, read_table, read_tables
 from tillhouse.warehouse import edits, merging, retention, storage
 from tillhouse.warehouse.history import Content
+from tillhouse.warehouse.materialized import refresh_join
 
 FIELDS = (Field("id", "bigint"), Field("amount", "bigint"))
 CHANGES = "id bigint, amount bigint, _commit bigint, _position bigint, _deleted boolean"
@@ -120,11 +121,11 @@ def test_versions_are_compared_in_full_after_a_rewrite(table):
 
 def test_stored_metrics_equal_the_view_after_every_refresh(spark, warehouse, orders, awkward_dir):
     customers = read_table(spark, awkward_dir, "customer_loyalty")
-    metrics = refreshes.metrics_table(warehouse)
+    metrics = incremental.metrics_table(warehouse)
 
     def refresh_and_check():
-        assert refreshes.refresh_metrics(metrics, orders, customers)
-        assert not refreshes.refresh_metrics(metrics, orders, customers)
+        assert incremental.refresh_metrics(metrics, orders, customers)
+        assert not incremental.refresh_metrics(metrics, orders, customers)
         tables = {"order_header": orders.read(), "customer_loyalty": customers}
         assert_same_rows(metrics.read(), model.run_query(spark, model.LOYALTY_METRICS, tables))
 
@@ -138,14 +139,14 @@ def test_stored_metrics_equal_the_view_after_every_refresh(spark, warehouse, ord
 def test_the_ledger_balances_after_every_kind_of_change(
     spark, warehouse, orders, awkward_dir, clock
 ):
-    ledger = warehouse.create_table("main.analytics.ledger", refreshes.LEDGER_FIELDS)
+    ledger = warehouse.create_table("main.analytics.ledger", incremental.LEDGER_FIELDS)
 
     def post_and_check():
-        assert refreshes.post_to_ledger(ledger, orders)
-        assert not refreshes.post_to_ledger(ledger, orders)
+        assert incremental.post_to_ledger(ledger, orders)
+        assert not incremental.post_to_ledger(ledger, orders)
         days = orders.read().groupBy("truck_id", F.col("order_ts").cast("date"))
         totals = days.agg(F.count("*"), F.zeroifnull(F.sum("order_total")))
-        assert_same_rows(refreshes.ledger_balances(ledger), totals)
+        assert_same_rows(incremental.ledger_balances(ledger), totals)
 
     post_and_check()
     merging.apply_feed(orders, read_table(spark, awkward_dir, "order_changes"), post_and_check)
@@ -172,3 +173,60 @@ def test_compaction_puts_small_files_together_and_leaves_large_ones(spark, table
     assert large in table.history.data_parts()
     assert len(table.read().inputFiles()) == 2
     assert_same_rows(table.read(), before)
+
+
+def test_stored_order_lines_equal_the_view_after_every_commit(
+    spark, warehouse, orders, awkward_dir
+):
+    tables = read_tables(spark, awkward_dir, RAW_TABLES)
+
+    def view():
+        current = {**tables, "order_header": orders.read()}
+        return model.run_query(spark, model.ANALYTICS_ORDER_LINES, current)
+
+    stored = warehouse.create_table("main.analytics.lines", fields_of(view()), key=["order_id"])
+
+    def refresh_and_check():
+        assert incremental.refresh_order_lines(stored, orders, tables)
+        assert not incremental.refresh_order_lines(stored, orders, tables)
+        assert_same_rows(stored.read(), view())
+
+    refresh_and_check()
+    merging.apply_feed(orders, read_table(spark, awkward_dir, "order_changes"), refresh_and_check)
+    assert not any(version.removed for version in stored.history.versions)
+
+
+def test_a_replacement_overrules_earlier_changes_but_not_later_ones(spark, warehouse):
+    fields = (*FIELDS, Field("day", "date"))
+    table = warehouse.create_table("shop.raw.dated", fields, key=["id"], month_column="day")
+
+    def merge(*changes):
+        rows = literal_rows(spark, changes, CHANGES).withColumn("day", F.lit(None).cast("date"))
+        merging.merge_changes(table, rows)
+
+    merge((1, 10, 9, 0, False), (2, 20, 9, 0, False), (3, 30, 9, 0, False))
+    merging.replace_keys(table, spark.range(1, 3), table.read().limit(0))
+    merge((2, 21, 0, 0, False))
+    assert_same_rows(table.read().drop("day"), [(2, 21), (3, 30)])
+
+
+def test_a_stored_join_follows_both_sides_in_any_order(warehouse):
+    left, right = (warehouse.create_table(f"shop.raw.{name}", FIELDS) for name in ("a", "b"))
+    stored = warehouse.create_table("shop.raw.pairs", (*FIELDS, Field("other", "bigint")))
+
+    def join(these, those):
+        return these.join(those.withColumnRenamed("amount", "other"), "id")
+
+    def refresh_and_check(operation):
+        assert refresh_join(stored, left, right, join)
+        assert not refresh_join(stored, left, right, join)
+        assert stored.history.current.operation == operation
+        assert_same_rows(stored.read(), join(left.read(), right.read()))
+
+    refresh_and_check("overwrite")
+    for number, grown in enumerate([[left], [right], [left, right]]):
+        for table in grown:
+            edits.insert_values(table, [(1, number), (number, number), (None, number)])
+        refresh_and_check("insert")
+    edits.delete(right, F.col("amount") == 1)
+    refresh_and_check("overwrite")

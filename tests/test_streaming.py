@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, values, write_files, write_rows
 from tillhouse.plans import model, time_travel_sql, views_sql
+from tillhouse.plans.incremental import metrics_table
 from tillhouse.plans.raw_layer import warehouse_with
-from tillhouse.plans.refreshes import metrics_table
 from tillhouse.schemas import RAW_TABLES, Field, fields_of
 from tillhouse.sources.stage import Stage
 from tillhouse.sources.tables import read_tables, stream_table

@@ -48,6 +48,16 @@ SELECT table_name, date_trunc('month', first_try)::DATE AS load_month, count(*)
 FROM files GROUP BY ALL
 """
 
+ARRIVAL_DELAYS = f"""
+SELECT date, len(sorted) AS order_count, sorted[(50 * order_count + 99) // 100] AS median_hours,
+       sorted[(90 * order_count + 99) // 100] AS p90_hours, sorted[-1] AS max_hours
+FROM (
+    SELECT order_ts::DATE AS date,
+           list_sort(list(floor(date_sub('second', order_ts, file_time) / 3600)::BIGINT)) AS sorted
+    FROM ({good_records("order_header", ", file_time")}) WHERE order_ts IS NOT NULL GROUP BY ALL
+)
+"""
+
 RESENT_FILES = f"""
 WITH lines AS (
     SELECT *, regexp_extract(file_path, '^({"|".join(MAIN_FOLDERS.values())})/') AS folder,

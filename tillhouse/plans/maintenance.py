@@ -91,6 +91,26 @@ def purge_orphan_lines(
     return lines.read()
 
 
+@job
+def anonymize_lapsed_customers(
+    spark: SparkSession,
+    source: Source,
+    *,
+    keep_days: int = KEEP_DAYS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Erase the names and contact details of the cards that the purge leaves without any order.
+
+    Personal data should not outlive the orders that it was kept for. Cards that signed up since the
+    cutoff are spared. Every row stays, with its place and profile; the result is the whole table.
+    """
+    warehouse = warehouse_with(spark, source, ["customer_loyalty"], warehouse)
+    cards = working_clone(warehouse, "customer_loyalty")
+    erased = procedures.anonymize_cards(cards, read_table(spark, source, "order_header"), keep_days)
+    log.info("anonymized %d customer rows", erased)
+    return cards.read()
+
+
 @job
 def increase_prices(
     spark: SparkSession,

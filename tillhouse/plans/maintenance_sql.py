@@ -15,6 +15,19 @@ LINES_AFTER_PURGE = f"""
 FROM order_detail WHERE order_id IN (SELECT order_id FROM ({ORDERS_AFTER_PURGE}))
 """
 
+CUSTOMERS_AFTER_ANONYMIZING = f"""
+SELECT * EXCLUDE (stays) REPLACE (
+    if(stays, first_name, NULL) AS first_name, if(stays, last_name, NULL) AS last_name,
+    if(stays, postal_code, NULL) AS postal_code, if(stays, birthday_date, NULL) AS birthday_date,
+    if(stays, e_mail, NULL) AS e_mail, if(stays, phone_number, NULL) AS phone_number
+)
+FROM (
+    SELECT *, {_CUTOFF} IS NULL OR sign_up_date >= {_CUTOFF}::DATE
+              OR customer_id IN (SELECT customer_id FROM ({ORDERS_AFTER_PURGE})) AS stays
+    FROM customer_loyalty
+)
+"""
+
 MENU_AFTER_INCREASE = """
 SELECT * EXCLUDE (menu_item_health_metrics_obj) REPLACE (sale_price_usd + 1 AS sale_price_usd)
 FROM menu

@@ -1,10 +1,11 @@
-"""Maintenance procedures for stored order and menu tables.
+"""Maintenance procedures for stored order, customer and menu tables.
 
 Each is a single commit and returns the number of rows that it affected. Given a ``step`` name, it
 takes effect once under that name, however often it is called.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import days_before, timestamp_literal
 from tillhouse.operators.joins import distinct_keys, union_all
 from tillhouse.plans.model import CLONE_DATABASE, DATABASE, raw_name
+from tillhouse.schemas import names
+from tillhouse.scratch import materialized_briefly
 from tillhouse.warehouse import edits
 from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.core import Warehouse
@@ -23,10 +26,25 @@ KEEP_DAYS = 180
 PRICE_STEP = Decimal(1)
 DISCOUNTED_DISH = "Mango Sticky Rice"
 
+# What identifies a person. Place, profile and sign-up date stay, so that reports still add up.
+PERSONAL_COLUMNS = (
+    "first_name",
+    "last_name",
+    "postal_code",
+    "birthday_date",
+    "e_mail",
+    "phone_number",
+)
+
+
+def purge_cutoff(orders: DataFrame, keep_days: int = KEEP_DAYS) -> datetime | None:
+    """The time of the newest order less ``keep_days``; None if no order has a time."""
+    return orders.agg(days_before(F.max("order_ts"), keep_days)).first()[0]
+
 
 def purge_orders(orders: Table, keep_days: int = KEEP_DAYS, step: str | None = None) -> int:
     """Delete the orders over ``keep_days`` older than the newest one. Undated orders stay."""
-    cutoff = orders.read().agg(days_before(F.max("order_ts"), keep_days)).first()[0]
+    cutoff = purge_cutoff(orders.read(), keep_days)
     too_old = F.col("order_ts") < timestamp_literal(cutoff) if cutoff else F.lit(False)
     return edits.delete(orders, too_old, step)
 
@@ -37,6 +55,25 @@ def purge_lines_without_order(lines: Table, orders: Table, step: str | None = No
     return edits.retain(lines, lambda rows: rows.join(order_ids, "order_id", "left_semi"), step)
 
 
+def anonymize_cards(cards: Table, orders: DataFrame, keep_days: int = KEEP_DAYS) -> int:
+    """Erase the personal details of cards that neither ordered nor signed up since the cutoff.
+
+    An undated order keeps its card, as a purge would keep the order.
+    """
+    cutoff = purge_cutoff(orders, keep_days)
+    if cutoff is None:
+        return 0
+    kept = orders.where(~(F.col("order_ts") < timestamp_literal(cutoff)).eqNullSafe(True))
+    active = distinct_keys(kept, "customer_id").withColumn("has_ordered", F.lit(True))
+    is_new = F.col("sign_up_date") >= F.lit(cutoff.date())
+    stays = F.coalesce("has_ordered", is_new, F.lit(False))
+    with materialized_briefly(active, "active-cards") as active_cards:
+        judged = cards.read().join(active_cards, "customer_id", "left")
+        erased = judged.withColumns({name: F.when(stays, F.col(name)) for name in PERSONAL_COLUMNS})
+        edits.overwrite(cards, erased.select(*names(cards.fields)))
+        return judged.where(~stays).count()
+
+
 def raise_all_prices(menu: Table, amount: Decimal = PRICE_STEP, step: str | None = None) -> int:
     """Add ``amount`` to every sale price."""
     price = F.col("sale_price_usd") + F.lit(amount)

@@ -1,32 +1,33 @@
 """Jobs that keep query results stored, and bring them up to date when their tables change.
 
 Small results are simply computed again. Results over the orders are refreshed from the changes,
-so that a commit costs a narrow scan and writes only what it affects.
+so that a commit or a delivery writes only what it affects.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import placeholders, string_literal
-from tillhouse.operators.changes import as_changes
-from tillhouse.operators.joins import matching_rows
-from tillhouse.plans import model
-from tillhouse.plans.raw_layer import warehouse_with
+from tillhouse.plans import build, model
+from tillhouse.plans.incremental import (
+    LEDGER_FIELDS,
+    ledger_balances,
+    metrics_table,
+    post_to_ledger,
+    refresh_metrics,
+    refresh_order_lines,
+)
+from tillhouse.plans.raw_layer import declare_raw_table, warehouse_with
+from tillhouse.plans.staging import ship
 from tillhouse.registry import job
-from tillhouse.schemas import Field
-from tillhouse.scratch import materialized_briefly
-from tillhouse.sources.tables import Source, read_table
-from tillhouse.warehouse import edits, merging
+from tillhouse.schemas import fields_of
+from tillhouse.sources.tables import Source, read_table, read_tables
+from tillhouse.warehouse import merging
 from tillhouse.warehouse.core import Warehouse
-from tillhouse.warehouse.materialized import (
-    create_materialized_view,
-    reflected_version,
-    reflecting,
-    refresh,
-)
-from tillhouse.warehouse.table import Table
-
-LEDGER_FIELDS = (*model.DAILY_SALES_FIELDS, Field("orders_version", "bigint"))
+from tillhouse.warehouse.materialized import create_materialized_view, refresh, refresh_join
 
 
 @job
@@ -89,47 +90,25 @@ def loyalty_metrics_refresh(
     return metrics.read()
 
 
-def metrics_table(warehouse: Warehouse, name: str = "main.analytics.loyalty_metrics") -> Table:
-    """A table with the loyalty view's columns, changed by customer profile; empty at first."""
-    return warehouse.ensure_table(name, model.LOYALTY_FIELDS, key=model.PROFILE)
-
-
-def refresh_metrics(
-    metrics: Table, orders: Table, customers: DataFrame, full: bool = False
-) -> bool:
-    """Bring stored metrics up to the orders' current version; tell whether they were behind.
+@job
+def order_lines_refresh(
+    spark: SparkSession, source: Source, *, full: bool = False, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the analytics order view, and bring it in line with ``order_changes``.
 
-    After keyed changes, only the customers of the changed orders are recomputed and written.
-    Anything else takes a ``full`` refresh, which the caller asks for if ``customers`` changed.
+    The seven-table join is run over everything only once. Afterwards, just the lines of changed
+    orders are enriched again and replace their stored rows. When any other table has changed since
+    the last run, ask for a ``full`` refresh first.
     """
-    current = orders.history.current.number
-    reflected = None if full else reflected_version(metrics, orders)
-    if reflected == current:
-        return False
-    progress = reflecting({orders.id: current})
-    changes = None if reflected is None else merging.changes_between(orders, reflected, current)
-    if changes is None:
-        edits.overwrite(metrics, _metrics_of(orders.read(current), customers), progress)
-        return True
-
-    # Every stored row of a changed order counts, hidden or not: it may name its former customer.
-    stored_rows = orders.folders.read(orders.history.data_parts(reflected), orders.fields)
-    former = stored_rows.join(changes.select("order_id"), "order_id", "left_semi")
-    named = former.select("customer_id").union(changes.select("customer_id"))
-    with materialized_briefly(named.dropna().distinct(), "customers") as affected:
-        profiles = matching_rows(customers, affected).select(*model.PROFILE)
-        recomputed = _metrics_of(orders.read(current, among=affected), profiles)
-        # All affected profiles are deleted first; those that still have orders are written anew.
-        cleared = as_changes(profiles.distinct(), current, position=0, deleted=True)
-        rewritten = as_changes(recomputed, current, position=1)
-        both = rewritten.unionByName(cleared, allowMissingColumns=True)
-        merging.merge_changes(metrics, both, progress)
-    return True
-
-
-def _metrics_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    tables = {"order_header": orders, "customer_loyalty": customers}
-    return model.run_query(orders.sparkSession, model.LOYALTY_METRICS, tables)
+    warehouse = warehouse_with(spark, source, ["order_header"], warehouse)
+    orders = warehouse.table(model.raw_name("order_header"))
+    tables = read_tables(spark, source, placeholders(model.ANALYTICS_ORDER_LINES))
+    fields = fields_of(model.run_query(spark, model.ANALYTICS_ORDER_LINES, tables))
+    stored = warehouse.ensure_table("main.analytics.current_order_lines", fields, key=["order_id"])
+    refresh_order_lines(stored, orders, tables, full)
+    merging.apply_feed(orders, read_table(spark, source, "order_changes"))
+    refresh_order_lines(stored, orders, tables)
+    return stored.read()
 
 
 @job
@@ -151,37 +130,32 @@ def daily_sales_refresh(
     return ledger_balances(ledger)
 
 
-def post_to_ledger(ledger: Table, orders: Table) -> bool:
-    """Append the net effect of the commits since the last posting; tell whether there were any.
+@job
+def staged_order_matching(
+    spark: SparkSession,
+    source: Source,
+    *,
+    delivery_times: Sequence[datetime] = (datetime(2026, 1, 15),),
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load orders and lines delivery by delivery, and keep each line stored with its order.
 
-    If the version last posted has expired, the ledger starts over from the current orders.
+    The two come in separate files, and either can be weeks late. After each delivery, only the
+    pairs that it completes are appended, so a line that came first is neither lost nor doubled.
     """
-    seen = ledger.history
-    current = orders.history.current.number
-    posted = reflected_version(ledger, orders)
-    if posted == current:
-        return False
-    progress = reflecting({orders.id: current})
-    if posted is None:
-        opening = orders.read(current).withColumn("sign", F.lit(1))
-        edits.overwrite(ledger, _ledger_entries(opening, current), progress)
-    else:
-        before, after = merging.differing_rows(orders, posted, current)
-        signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
-        edits.insert(ledger, _ledger_entries(signed, current), progress, based_on=seen)
-    return True
-
-
-def ledger_balances(ledger: Table) -> DataFrame:
-    """The current orders and sales of each truck and day."""
-    totals = (F.sum(name).alias(name) for name in ("order_count", "total_sales"))
-    return ledger.read().groupBy(*model.TRUCK_DAY).agg(*totals).where(F.col("order_count") > 0)
-
-
-def _ledger_entries(signed_orders: DataFrame, version: int) -> DataFrame:
-    entries = signed_orders.groupBy("truck_id", F.col("order_ts").cast("date").alias("date")).agg(
-        F.sum("sign").alias("order_count"),
-        F.zeroifnull(F.sum(F.col("sign") * F.col("order_total"))).alias("total_sales"),
-        F.lit(version).alias("orders_version"),
-    )
-    return entries.where((F.col("order_count") != 0) | (F.col("total_sales") != 0))
+    folders = {table: model.MAIN_FOLDERS[table] for table in ("order_detail", "order_header")}
+    shipment = ship(spark, source, folders.values())
+    warehouse = warehouse or Warehouse.scratch(spark)
+    lines, orders = (declare_raw_table(warehouse, table) for table in folders)
+    fields = fields_of(_with_their_orders(lines.read(), orders.read()))
+    matched = warehouse.ensure_table("main.harmonized.matched_lines", fields)
+    for before in (*delivery_times, None):
+        build.load_database(warehouse, shipment.deliver(before), folders=folders)
+        refresh_join(matched, lines, orders, _with_their_orders)
+    return matched.read()
+
+
+def _with_their_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    sold = lines.select("order_id", "order_detail_id", "menu_item_id", "quantity", "price")
+    placed = orders.select("order_id", "order_ts", "truck_id", "location_id", "customer_id")
+    return sold.join(placed, "order_id")

@@ -1,14 +1,23 @@
 """The results of ``refreshes`` in DuckDB SQL, each computed from scratch."""
 
+from tillhouse.plans.staging_sql import good_records
 from tillhouse.plans.time_travel_sql import CURRENT_ORDERS
-from tillhouse.plans.views_sql import LOYALTY_METRICS
+from tillhouse.plans.views_sql import ANALYTICS_ORDERS, LOYALTY_METRICS
 
 TRUCK_COUNT_OF_MAKE = "SELECT count(*) AS truck_count FROM truck WHERE make = 'Tavrelo'"
 
 METRICS_OF_CURRENT_ORDERS = LOYALTY_METRICS.replace("order_header", f"({CURRENT_ORDERS})")
 
+LINES_OF_CURRENT_ORDERS = ANALYTICS_ORDERS.replace("order_header", f"({CURRENT_ORDERS})")
+
 DAILY_SALES_OF_CURRENT_ORDERS = f"""
 SELECT truck_id, order_ts::DATE AS date, count(*) AS order_count,
        coalesce(sum(order_total), 0) AS total_sales
 FROM ({CURRENT_ORDERS}) GROUP BY ALL
 """
+
+STAGED_LINES_WITH_ORDERS = f"""
+SELECT order_id, order_detail_id, menu_item_id, quantity, price,
+       order_ts, truck_id, location_id, customer_id
+FROM ({good_records("order_detail")}) JOIN ({good_records("order_header")}) USING (order_id)
+"""

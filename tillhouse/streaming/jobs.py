@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql_text import placeholders
 from tillhouse.plans import model
+from tillhouse.plans.incremental import metrics_table
 from tillhouse.plans.raw_layer import declare_raw_table, warehouse_with
-from tillhouse.plans.refreshes import metrics_table
 from tillhouse.plans.staging import ship
 from tillhouse.registry import job
 from tillhouse.schemas import FILE_PATH, fields_of

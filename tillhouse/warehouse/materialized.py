@@ -4,27 +4,59 @@ A derived table notes, in the commit that changes its rows, which version of eac
 rows reflect. So a refresh knows where to go on from, and repeating one changes nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 
 from tillhouse.schemas import fields_of
 from tillhouse.warehouse.catalog import Entry, Kind
 from tillhouse.warehouse.core import Warehouse
-from tillhouse.warehouse.edits import overwrite
+from tillhouse.warehouse.edits import insert, overwrite
 from tillhouse.warehouse.folders import new_id
-from tillhouse.warehouse.history import Definition, Lifetime
+from tillhouse.warehouse.history import Content, Definition, Lifetime, Part
+from tillhouse.warehouse.merging import changes_between
 from tillhouse.warehouse.table import Table
 from tillhouse.warehouse.views import View
 
 SOURCE_VERSIONS = "source_versions"
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """The versions of ``source`` that a derived table has yet to reflect.
+
+    ``since`` is the last that it does reflect, or None if it has to start over.
+    """
+
+    source: Table
+    since: int | None
+    until: int
+
+    @property
+    def progress(self) -> dict[str, dict[str, int]]:
+        """What the commit that works off this backlog has to carry."""
+        return _reflecting({self.source.id: self.until})
+
+    def keyed_changes(self) -> DataFrame | None:
+        """The changes in the backlog; None unless it consists of keyed changes only."""
+        return None if self.since is None else changes_between(self.source, self.since, self.until)
+
+
+def backlog_of(derived: Table, source: Table, start_over: bool = False) -> Backlog | None:
+    """How far ``derived`` is behind ``source``; None if it is current."""
+    current = source.history.current.number
+    since = None if start_over else _reflected_version(derived, source)
+    return None if since == current else Backlog(source, since, current)
+
+
 def create_materialized_view(
     warehouse: Warehouse, name: str, query: str, comment: str = "", replace: bool = False
 ) -> Table:
     """Store a query's rows and its text. Read and drop the result like a table."""
     name = warehouse.free_name(name, Lifetime.PERMANENT, replace)
     view = View(query, warehouse.sources_of(query), comment)
-    progress = reflecting(_source_versions(warehouse, view))
+    progress = _reflecting(_source_versions(warehouse, view))
     rows = warehouse.sql(query)
     definition = Definition(fields_of(rows))
     table = warehouse.table_by_id(new_id())
@@ -40,16 +72,50 @@ def refresh(warehouse: Warehouse, name: str) -> bool:
     versions = _source_versions(warehouse, view)
     if versions == table.history.progress[SOURCE_VERSIONS]:
         return False
-    overwrite(table, warehouse.sql(view.query), reflecting(versions))
+    overwrite(table, warehouse.sql(view.query), _reflecting(versions))
+    return True
+
+
+def refresh_join(
+    stored: Table, left: Table, right: Table, join: Callable[[DataFrame, DataFrame], DataFrame]
+) -> bool:
+    """Bring a stored inner ``join`` up to date with its two tables; tell whether it was behind.
+
+    While both tables only grow, new rows of each are joined with the other and appended. So a row
+    finds its partners whichever side arrives first, and no pair is produced twice.
+    """
+    seen = stored.history
+    versions = {table.id: table.history.current.number for table in (left, right)}
+    growth = [_growth(stored, table, versions[table.id]) for table in (left, right)]
+    all_right = right.read(versions[right.id])
+    if None in growth:
+        overwrite(stored, join(left.read(versions[left.id]), all_right), _reflecting(versions))
+        return True
+    (old_left, new_left), (_, new_right) = growth
+    if not new_left and not new_right:
+        return False
+    of_new_left = join(left.resolve(new_left), all_right)
+    of_old_left = join(left.resolve(old_left), right.resolve(new_right))
+    insert(stored, of_new_left.union(of_old_left), _reflecting(versions), based_on=seen)
     return True
 
 
-def reflecting(versions: Mapping[str, int]) -> dict[str, dict[str, int]]:
+def _growth(derived: Table, source: Table, until: int) -> tuple[list[Part], list[Part]] | None:
+    """The parts that ``derived`` reflects and those appended since; None after any other change."""
+    since = _reflected_version(derived, source)
+    if since is None:
+        return None
+    old, current = source.history.data_parts(since), source.history.data_parts(until)
+    kept, new = current[: len(old)], current[len(old) :]
+    return (old, new) if kept == old and all(part.content is Content.ROWS for part in new) else None
+
+
+def _reflecting(versions: Mapping[str, int]) -> dict[str, dict[str, int]]:
     """The ``progress`` of a commit whose rows were derived from these versions, by table id."""
     return {SOURCE_VERSIONS: dict(versions)}
 
 
-def reflected_version(derived: Table, source: Table) -> int | None:
+def _reflected_version(derived: Table, source: Table) -> int | None:
     """The version of ``source`` that ``derived`` reflects, if there is one and it is retained."""
     number = derived.history.progress.get(SOURCE_VERSIONS, {}).get(source.id)
     return number if number is not None and source.history.retains(number) else None

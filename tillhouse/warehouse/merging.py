@@ -17,6 +17,7 @@ from tillhouse.functions.times import EPOCH, MICROSECOND, month_of, timestamp_li
 from tillhouse.operators.changes import (
     CHANGE_FIELDS,
     COMMIT,
+    as_changes,
     diff_by_key,
     feed_as_changes,
     latest_changes,
@@ -29,6 +30,7 @@ from tillhouse.warehouse.table import Table
 
 FEED_POSITION = "feed_position"
 MAX_CHANGE_FOLDERS = 32
+AFTER_ALL_COMMITS = 2**63 - 1
 SMALL_FILE_BYTES = 8 * 2**20
 
 
@@ -81,6 +83,26 @@ def merge_changes(
     table.commit("merge", parts, piled_up, based_on=history, progress=progress)
 
 
+def replace_keys(
+    table: Table, keys: DataFrame, rows: DataFrame, progress: Mapping[str, Any] | None = None
+) -> None:
+    """Delete all rows of the ``keys`` and append ``rows``, which may have many per key, at once.
+
+    Nothing stored is rewritten, but each call costs readers another anti-join until ``compact``.
+    """
+    history = table.history
+    no_rows = table.resolve([])
+    deleted = no_rows.unionByName(keys, allowMissingColumns=True)
+    deletions, appended = run_together(
+        table.spark,
+        lambda: _write_changes(table, as_changes(deleted, AFTER_ALL_COMMITS, deleted=True)),
+        lambda: table.write_rows(conform(rows, table.fields)),
+    )
+    # Only a folder of rows, even an empty one, keeps these deletions from overruling later changes.
+    appended = appended or table.folders.write(table.id, no_rows, Content.ROWS)
+    table.commit("replace", [*deletions, *appended], based_on=history, progress=progress)
+
+
 def compact(table: Table) -> bool:
     """Make the current rows cheap to read; tell whether there was anything to do.
 
@@ -111,6 +133,11 @@ def changes_between(table: Table, earlier: int, later: int) -> DataFrame | None:
     return table.read_changes(sorted(differing))
 
 
+def rows_of_changed_keys(table: Table, version: int, keys: DataFrame) -> DataFrame:
+    """A version's rows of keys from ``changes_between``. The stored changes alone decide them."""
+    return table.resolve(trailing_changes(table.history.data_parts(version)), among=keys)
+
+
 def differing_rows(table: Table, earlier: int, later: int) -> tuple[DataFrame, DataFrame]:
     """The rows of two versions, less keys that are known to be the same in both.
 
@@ -122,8 +149,7 @@ def differing_rows(table: Table, earlier: int, later: int) -> tuple[DataFrame, D
     if changes is None:
         return table.read(earlier), table.read(later)
     keys = changes.select(*table.definition.key)
-    deciding = trailing_changes(table.history.data_parts(later))
-    return table.read(earlier, among=keys), table.resolve(deciding, among=keys)
+    return table.read(earlier, among=keys), rows_of_changed_keys(table, later, keys)
 
 
 def diff_versions(table: Table, earlier: int, later: int, key: str, amount: str) -> DataFrame:
