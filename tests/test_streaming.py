@@ -2,20 +2,21 @@
 
 import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, values, write_files, write_rows
+from tests.support import assert_matches_sql, values, write_files, write_rows, write_tables
 from tillhouse.plans import model, time_travel_sql, views_sql
 from tillhouse.plans.incremental import metrics_table
 from tillhouse.plans.raw_layer import warehouse_with
 from tillhouse.schemas import RAW_TABLES, Field, fields_of
 from tillhouse.sources.stage import Stage
 from tillhouse.sources.tables import read_tables, stream_table
-from tillhouse.streaming import feeds, jobs_sql
+from tillhouse.streaming import feeds, jobs, jobs_sql
 from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.loading import copy_into, rejected_records
 from tillhouse.warehouse.table import Table
@@ -81,6 +82,13 @@ def test_daily_truck_sales(warehouse, awkward_dir, at_rest, deliver):
     assert_matches_sql(totals.read(), awkward_dir, jobs_sql.DAILY_TRUCK_SALES)
 
 
+def test_orders_with_placeholder_times_count_on_those_days(spark, tmp_path):
+    orders = [{"truck_id": 1, "order_ts": moment} for moment in (datetime.min, datetime.max)]
+    data_dir = write_tables(tmp_path, order_header=orders)
+    totals = jobs.stream_daily_truck_sales(spark, data_dir)
+    assert_matches_sql(totals, data_dir, jobs_sql.DAILY_TRUCK_SALES)
+
+
 def test_order_changes(warehouse, awkward_dir, deliver):
     warehouse_with(warehouse.spark, awkward_dir, ["order_header"], warehouse)
     orders = warehouse.table(model.raw_name("order_header"))

@@ -1,6 +1,6 @@
 """Zone-free time arithmetic. Clock and file times are UTC, whatever the session's zone is."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +13,12 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def timestamp_literal(moment: datetime) -> Column:
-    """A ``timestamp_ntz`` literal; ``F.lit`` would shift the value by the local zone."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+def timestamp_literal(moment: date | None) -> Column:
+    """A time, or the start of a day, as a ``timestamp_ntz``.
+
+    ``F.lit`` would shift a time by the local zone, and it fails on placeholder dates in year 1.
+    """
+    return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")
 
 
 def days_before(moment: Column, days: int) -> Column:

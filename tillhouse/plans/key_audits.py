@@ -7,9 +7,13 @@ from tillhouse.functions.documents import with_documents_as_text
 from tillhouse.operators.duplicates import repeated_keys
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.sequences import missing_ranges
+from tillhouse.plans.model import MAIN_FOLDERS
+from tillhouse.plans.staging import archived_lines
 from tillhouse.registry import job
+from tillhouse.schemas import RAW_TABLES
 from tillhouse.session import run_concurrently
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.records import LINE, good_records
+from tillhouse.sources.tables import Source, read_table, spread
 
 # The column that is meant to identify a row of each table.
 ROW_IDS = {
@@ -99,15 +103,25 @@ def hot_key_audit(spark: SparkSession, source: Source, *, count: int = 5) -> Dat
 
 @job
 def order_id_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """The ranges of ids that are missing from the orders and from the order lines.
+    """The ranges of ids that are missing from the orders and their lines, loaded or staged.
 
-    Tills number both consecutively, so a gap stands for records that were lost on the way, or that
-    arrived without their id. No other audit can see rows that are not there.
+    Tills number both consecutively, so a gap stands for records that were lost on the way, came
+    without their id, or would be rejected. ``origin`` is 'table' or 'stage'. No other audit can see
+    rows that are not there.
     """
 
     def audit(table: str) -> DataFrame:
-        gaps = missing_ranges(read_table(spark, source, table), ROW_IDS[table])
-        return gaps.select(F.lit(table).alias("table_name"), "*")
+        lines = spread(archived_lines(spark, source, [MAIN_FOLDERS[table]]))
+        origins = {
+            "table": read_table(spark, source, table),
+            "stage": good_records(lines.select(F.col("line_text").alias(LINE)), RAW_TABLES[table]),
+        }
+        return union_all(
+            missing_ranges(rows, ROW_IDS[table]).select(
+                F.lit(table).alias("table_name"), F.lit(origin).alias("origin"), "*"
+            )
+            for origin, rows in origins.items()
+        )
 
     return union_all(map(audit, ("order_header", "order_detail")))
 

@@ -1,6 +1,7 @@
 """The results of ``key_audits`` in DuckDB SQL."""
 
 from tillhouse.plans.key_audits import LINKS, ROW_IDS
+from tillhouse.plans.staging_sql import good_records
 
 REPEATED_KEYS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS row_count,
@@ -29,9 +30,10 @@ HOT_KEYS = " UNION ALL ".join(
 )
 
 ID_GAPS = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name,
+    f"""SELECT '{table}' AS table_name, '{origin}' AS origin,
                lag({ROW_IDS[table]}) OVER (ORDER BY {ROW_IDS[table]}) + 1 AS first_missing,
                {ROW_IDS[table]} - 1 AS last_missing
-        FROM {table} QUALIFY first_missing <= last_missing"""
+        FROM {rows} QUALIFY first_missing <= last_missing"""
     for table in ("order_header", "order_detail")
+    for origin, rows in (("table", table), ("stage", f"({good_records(table)})"))
 )

@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import timestamp_literal
 from tillhouse.operators.joins import as_lookup
 from tillhouse.registry import job
 from tillhouse.scratch import materialize
@@ -40,7 +41,7 @@ def shift_sales_forecast(
     )
     shifts = materialize(shifts, "shifts")
     latest = shifts.agg(F.max("date")).first()[0]
-    held_out = F.col("date") > F.date_sub(F.lit(latest).cast("date"), holdout_days)
+    held_out = F.col("date") > F.date_sub(timestamp_literal(latest).cast("date"), holdout_days)
     trucks = read_table(spark, source, "truck")
     return predict_shift_sales(shifts.where(~held_out), shifts.where(held_out), trucks)
 

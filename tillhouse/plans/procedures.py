@@ -44,9 +44,8 @@ def purge_cutoff(orders: DataFrame, keep_days: int = KEEP_DAYS) -> datetime | No
 
 def purge_orders(orders: Table, keep_days: int = KEEP_DAYS, step: str | None = None) -> int:
     """Delete the orders over ``keep_days`` older than the newest one. Undated orders stay."""
-    cutoff = purge_cutoff(orders.read(), keep_days)
-    too_old = F.col("order_ts") < timestamp_literal(cutoff) if cutoff else F.lit(False)
-    return edits.delete(orders, too_old, step)
+    cutoff = timestamp_literal(purge_cutoff(orders.read(), keep_days))
+    return edits.delete(orders, F.col("order_ts") < cutoff, step)
 
 
 def purge_lines_without_order(lines: Table, orders: Table, step: str | None = None) -> int:
@@ -63,9 +62,9 @@ def anonymize_cards(cards: Table, orders: DataFrame, keep_days: int = KEEP_DAYS)
     cutoff = purge_cutoff(orders, keep_days)
     if cutoff is None:
         return 0
-    kept = orders.where(~(F.col("order_ts") < timestamp_literal(cutoff)).eqNullSafe(True))
+    kept = orders.where(F.coalesce(F.col("order_ts") >= timestamp_literal(cutoff), F.lit(True)))
     active = distinct_keys(kept, "customer_id").withColumn("has_ordered", F.lit(True))
-    is_new = F.col("sign_up_date") >= F.lit(cutoff.date())
+    is_new = F.col("sign_up_date") >= timestamp_literal(cutoff).cast("date")
     stays = F.coalesce("has_ordered", is_new, F.lit(False))
     with materialized_briefly(active, "active-cards") as active_cards:
         judged = cards.read().join(active_cards, "customer_id", "left")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.times import timestamp_literal
 from tillhouse.operators.changes import as_changes, feed_as_changes, latest_changes
 from tillhouse.plans import model
 from tillhouse.schemas import names
@@ -121,7 +122,7 @@ def _orders_in_runs(orders: DataFrame, runs: DataFrame) -> DataFrame:
 def _recount(orders: DataFrame, truck_days: DataFrame) -> DataFrame:
     """The distinct orders and their sales on the given truck days."""
     span = truck_days.agg(F.min("date"), F.max("date")).first()
-    first, last = (F.lit(day).cast("timestamp_ntz") for day in span)
+    first, last = map(timestamp_literal, span)
     end = last + F.expr("INTERVAL 1 DAY")
     in_span = orders.where((F.col("order_ts") >= first) & (F.col("order_ts") < end))
     # Spark moves the join below both aggregates when the truck days are few enough to broadcast.
