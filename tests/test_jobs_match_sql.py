@@ -1,24 +1,48 @@
 """Every job with a fixed result gives the rows, names and types of its DuckDB SQL."""
 
 import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from tests.expected import SQL_OF_JOB
 from tests.support import assert_matches_sql, explained
-from tillhouse.plans import time_travel
+from tillhouse.plans import time_travel, views
+from tillhouse.streaming import jobs
 
 UNSCALABLE_STEPS = "Cartesian|NestedLoop|EvalPython|InPandas|InArrow"
+CASES_AT_ONCE = 4
+
+# Published views have one name in all sessions, and PySpark cannot start its first streams at once.
+TAKING_TURNS = {module.__name__: threading.Lock() for module in (views, jobs)}
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """Start the selected cases side by side, each in a session of its own, to use all cores."""
+
+    def check(job, data_dir: str) -> None:
+        with TAKING_TURNS.get(job.__module__, nullcontext()):
+            result = job(spark.newSession(), data_dir)
+        assert not re.search(UNSCALABLE_STEPS, explained(result))
+        assert_matches_sql(result, data_dir, SQL_OF_JOB[job])
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(CASES_AT_ONCE)
+    yield {
+        (job, tables): pool.submit(check, job, request.getfixturevalue(tables))
+        for job, tables in ((case["job"], case["tables"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_a_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_a_job_matches_its_sql(outcomes, job, tables):
     if job is time_travel.orders_before_statement and tables == "empty_dir":
-        with pytest.raises(LookupError):
-            job(spark, data_dir)
-        return
-    result = job(spark, data_dir)
-    assert not re.search(UNSCALABLE_STEPS, explained(result))
-    assert_matches_sql(result, data_dir, SQL_OF_JOB[job])
+        with pytest.raises(LookupError, match="no statement"):
+            outcomes[job, tables].result()
+    else:
+        outcomes[job, tables].result()

@@ -44,6 +44,7 @@ def argument(flag: str, description: str, **details: Any) -> Argument:
 
 
 def command(name: str, *arguments: Argument) -> Callable[[Handler], Handler]:
+    """Make a function a subcommand. Its docstring becomes the help."""
     def register(handler: Handler) -> Handler:
         _commands.append((name, handler, arguments))
         return handler

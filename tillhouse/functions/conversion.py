@@ -23,6 +23,7 @@ MAX_DOUBLE_DIGITS = 34
 
 
 def number_shape(whole_digits: int) -> str:
+    """A pattern for a plain decimal number: no exponent, and digits on both sides of a point."""
     return rf"[+-]?[0-9]{{1,{whole_digits}}}(?:\.[0-9]+)?"
 
 

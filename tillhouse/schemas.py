@@ -37,6 +37,7 @@ def ddl(fields: Iterable[Field]) -> str:
 
 
 def fields_of(rows: DataFrame) -> tuple[Field, ...]:
+    """The columns of a DataFrame, without any limits beyond their types."""
     return tuple(Field(name, type_name) for name, type_name in rows.dtypes)
 
 

@@ -25,6 +25,7 @@ class Batch:
         return {self.stream: self.number}
 
     def is_in(self, table: Table) -> bool:
+        """Whether the table has this batch on record, from before a stop."""
         return table.history.progress.get(self.stream, -1) >= self.number
 
 

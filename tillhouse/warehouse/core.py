@@ -128,6 +128,7 @@ class Warehouse:
         self._republish()
 
     def table(self, name: str) -> Table:
+        """A stored table or materialized view, to be changed or read at an earlier version."""
         return self.table_by_id(self.catalog.entry(name, *STORED_KINDS).table_id)
 
     def tables(self, namespace: str = "") -> dict[str, Table]:
@@ -176,6 +177,7 @@ class Warehouse:
         return {name.lower()}.union(*map(self.lineage, sources))
 
     def table_by_id(self, table_id: str) -> Table:
+        """A table by the id that it keeps through drops and restores, named or not."""
         table = Table(table_id, self.folders, self.clock, self._republish)
         return self._tables.setdefault(table_id, table)
 

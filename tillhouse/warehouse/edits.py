@@ -109,6 +109,7 @@ def retain(table: Table, keep: Callable[[DataFrame], DataFrame], step: str | Non
 
 
 def finished_step(history: History, step: str | None) -> FinishedStep | None:
+    """The record of a named step; None if it has not taken effect on this table."""
     recorded = history.progress.get(f"step:{step}") if step else None
     return FinishedStep(*recorded) if recorded else None
 

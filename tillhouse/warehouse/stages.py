@@ -11,6 +11,7 @@ from tillhouse.warehouse.core import Warehouse
 def create_file_format(
     warehouse: Warehouse, name: str, file_format: CsvFormat = STANDARD_CSV, replace: bool = False
 ) -> None:
+    """Give CSV settings a name, for all the stages that are to share them."""
     name = checked_name(name, OBJECT_DEPTH)
     warehouse.register(name, {name: Entry(Kind.FILE_FORMAT, settings=asdict(file_format))}, replace)
 
