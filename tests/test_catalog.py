@@ -145,6 +145,8 @@ def test_a_view_whose_table_is_dropped_cannot_be_read_until_it_is_back(warehouse
     warehouse.drop(NAME)
     with pytest.raises(NotFound):
         warehouse.read("shop.views.doubled")
+    with pytest.raises(NotFound, match=NAME):
+        warehouse.sql(DOUBLED)
     warehouse.restore(NAME)
     assert values(warehouse.read("shop.views.doubled")) == [2, 4]
 

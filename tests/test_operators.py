@@ -144,6 +144,22 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch, shuffled):
     assert len(passes) <= 16
 
 
+def test_the_leaves_of_a_hub_stay_out_of_the_passes(spark, monkeypatch):
+    chain = list(pairwise(range(20)))
+    star = [(19, leaf) for leaf in range(100, 5000)]
+    sizes = []
+    large_star = components._large_star
+
+    def measured(links):
+        sizes.append(links.count())
+        return large_star(links)
+
+    monkeypatch.setattr(components, "_large_star", measured)
+    found = find_components(spark, chain + star)
+    assert_same_rows(found, [(node, 0) for _, node in chain + star])
+    assert max(sizes) <= len(chain)
+
+
 def test_frequent_values_among_far_more_values_than_the_sketch_holds(spark):
     total = 600_000
     value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 WHEN id % 1500 = 2 THEN -3"

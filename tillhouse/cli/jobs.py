@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date, datetime
+from decimal import Decimal, InvalidOperation
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
@@ -15,8 +16,6 @@ from tillhouse.plans.raw_layer import raw_tables
 from tillhouse.registry import Job, all_jobs
 from tillhouse.warehouse.core import Warehouse
 
-READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
-
 
 def add_parsers(subcommands) -> None:
     subcommands.add_parser("jobs", help="List the jobs.").set_defaults(action=None)
@@ -73,4 +72,12 @@ def _how_to_read(annotation: Any) -> dict[str, Any]:
         return _how_to_read(optional)
     if get_origin(annotation) is Sequence:
         return {**_how_to_read(*get_args(annotation)), "nargs": "+"}
-    return {"type": READERS.get(annotation, annotation)}
+    readers = {datetime: datetime.fromisoformat, date: date.fromisoformat, Decimal: _amount}
+    return {"type": readers.get(annotation, annotation)}
+
+
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number") from None

@@ -25,11 +25,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond", 2014) shorten all chains geometrically and
     never add a link. Each step is a partial aggregate and a join that Spark can split, so no
     task holds the neighbours of a hub. Every pass is written to shared storage.
+
+    Most nodes are leaves, with one link to a smaller node. They sit out the passes, and take that
+    node's component at the end.
     """
     links = materialize(links, "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    leaves = _nodes(links).where(F.col("is_high") & (F.col("degree") == 1))
+    leaves = leaves.select(F.col("node").alias("high"), F.lit(True).alias("is_leaf"))
+    marked = materialize(links.join(as_lookup(leaves, "high"), "high", "left"), "links")
+
+    core = marked.where(F.col("is_leaf").isNull()).drop("is_leaf")
+    while not _only_stars(core):
+        core = materialize(_small_star(_large_star(core)), "links")
+    settled = core.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    attached = marked.where("is_leaf").join(settled, F.col("low") == F.col("node"), "left")
+    return settled.union(attached.select("high", F.coalesce("component", "low")))
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -50,8 +60,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.select(attached.alias("high"), F.col("least").alias("low")).distinct()
 
 
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``degree``, and whether it ``is_high`` in any of its links."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    return ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.bool_or("is_high").alias("is_high")
+    )
+
+
 def _only_stars(links: DataFrame) -> bool:
     """True once every node with a smaller neighbour has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("open"))
-    return nodes.where("open").isEmpty()
+    return _nodes(links).where(F.col("is_high") & (F.col("degree") > 1)).isEmpty()

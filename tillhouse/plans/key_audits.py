@@ -1,5 +1,7 @@
 """Jobs that check the ids by which the raw tables are joined. No table enforces any of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,28 +104,29 @@ def hot_key_audit(spark: SparkSession, source: Source, *, count: int = 5) -> Dat
 
 
 @job
-def order_id_gaps(spark: SparkSession, source: Source) -> DataFrame:
+def order_id_gaps(
+    spark: SparkSession, source: Source, *, origins: Sequence[str] = ("table", "stage")
+) -> DataFrame:
     """The ranges of ids that are missing from the orders and their lines, loaded or staged.
 
     Tills number both consecutively, so a gap stands for records that were lost on the way, came
-    without their id, or would be rejected. ``origin`` is 'table' or 'stage'. No other audit can see
-    rows that are not there.
+    without their id, or would be rejected. No other audit can see rows that are not there.
     """
 
-    def audit(table: str) -> DataFrame:
+    def staged(table: str) -> DataFrame:
         lines = spread(archived_lines(spark, source, [MAIN_FOLDERS[table]]))
-        origins = {
-            "table": read_table(spark, source, table),
-            "stage": good_records(lines.select(F.col("line_text").alias(LINE)), RAW_TABLES[table]),
-        }
-        return union_all(
-            missing_ranges(rows, ROW_IDS[table]).select(
-                F.lit(table).alias("table_name"), F.lit(origin).alias("origin"), "*"
-            )
-            for origin, rows in origins.items()
+        return good_records(lines.select(F.col("line_text").alias(LINE)), RAW_TABLES[table])
+
+    readers = {"table": lambda table: read_table(spark, source, table), "stage": staged}
+    if not origins or not readers.keys() >= set(origins):
+        raise ValueError(f"choose the origins from: {', '.join(readers)}")
+    return union_all(
+        missing_ranges(readers[origin](table), ROW_IDS[table]).select(
+            F.lit(table).alias("table_name"), F.lit(origin).alias("origin"), "*"
         )
-
-    return union_all(map(audit, ("order_header", "order_detail")))
+        for table in ("order_header", "order_detail")
+        for origin in origins
+    )
 
 
 def _id_usage(spark: SparkSession, source: Source, table: str, target: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.table import Table
 
+# The chain's standing rules: how long orders are kept, and its usual price changes.
 KEEP_DAYS = 180
 PRICE_STEP = Decimal(1)
 DISCOUNTED_DISH = "Mango Sticky Rice"

@@ -55,6 +55,7 @@ def fields_from_ddl(columns: str) -> tuple[Field, ...]:
 FILE_PATH = Field("file_path", set_by_load=True)
 LOAD_RUN = Field("load_run", "int", set_by_load=True)
 
+# The columns of the eight raw tables, in the order of the fields in their staged files.
 COUNTRY = (
     Field("country_id", "bigint", max_digits=18),
     Field("country"),

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import NameInUse, NotFound
@@ -147,7 +148,13 @@ class Warehouse:
         sources = self.sources_of(text)
         for name in sources:
             self.publish(name)
-        return self.spark.sql(with_session_names(text, sources), args=dict(args or {}))
+        try:
+            return self.spark.sql(with_session_names(text, sources), args=dict(args or {}))
+        except AnalysisException as error:
+            unknown = ", ".join(sorted(full_names_in(text).difference(sources)))
+            if unknown and error.getCondition() == "REQUIRES_SINGLE_PART_NAMESPACE":
+                raise NotFound(f"no such table or view: {unknown}") from error
+            raise
 
     def publish(self, name: str) -> str:
         """Make an object a session view that follows this session's changes; return its name."""
