@@ -12,7 +12,8 @@ from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.stage import Stage
 
-LINES_PER_PIECE = 200_000
+PIECES_PER_TASK = 4
+MIN_LINES_PER_PIECE = 10_000
 DELIVERY_THREADS = 16
 FILES_PER_BATCH = 10_000
 
@@ -27,13 +28,17 @@ def archived_files(lines: DataFrame) -> DataFrame:
 class Shipment:
     """The archive's files, written out beside a stage and waiting to be delivered into it.
 
-    Executors write every file in pieces of bounded length, so one huge file is spread over many
-    tasks. A delivery only joins and renames pieces, and each file appears in the stage whole.
+    Executors write every file in pieces of less than a task's even share, so one huge file is
+    spread over many. A delivery only joins and renames pieces, and each file appears whole.
     """
 
-    def __init__(self, lines: DataFrame, stage: Stage, lines_per_piece: int = LINES_PER_PIECE):
+    def __init__(self, lines: DataFrame, stage: Stage, lines_per_piece: int | None = None):
         self.stage = stage
         self._folder = stage.files.new_folder_name("_shipment-")
+        self._tasks = int(stage.spark.conf.get("spark.sql.shuffle.partitions"))
+        if lines_per_piece is None:
+            even_share = lines.count() // (PIECES_PER_TASK * self._tasks)
+            lines_per_piece = max(even_share, MIN_LINES_PER_PIECE)
         # Where the file system cannot join files, a file has to be written as one piece.
         joinable = stage.files.can_concatenate()
         number = F.floor(F.col("line_no") / lines_per_piece) if joinable else F.lit(0)
@@ -56,10 +61,9 @@ class Shipment:
 
     def _write_pieces(self, lines: DataFrame, number: Column) -> None:
         # An explicit count keeps Spark from packing the many small pieces into a single task.
-        tasks = int(self.stage.spark.conf.get("spark.sql.shuffle.partitions"))
         pieces = (
             lines.withColumn("piece", F.concat_ws("-", F.md5("file_path"), number))
-            .repartition(tasks, "piece")
+            .repartition(self._tasks, "piece")
             .sortWithinPartitions("piece", "line_no")
             .select("piece", "line_text")
         )
