@@ -13,6 +13,7 @@ from tillhouse.warehouse.core import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    mounted = tmp_path_factory.mktemp("mounted")
     session = build_session(
         "tests",
         # A failed task is tried once more, as on a cluster.
@@ -24,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # A file system with a scheme of its own that, like an object store, cannot join files.
+            "spark.hadoop.fs.viewfs.mounttable.cluster.link./data": mounted.as_uri(),
             # No result may depend on the zone, nor a split of hot keys on being forced.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -1,3 +1,5 @@
+"""Names, clones, views, drops and restores, within one session and across sessions."""
+
 from datetime import timedelta
 
 import pytest

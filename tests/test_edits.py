@@ -1,3 +1,5 @@
+"""Inserts, updates and deletes take effect wholly or not at all, and named steps only once."""
+
 from datetime import date, datetime
 from decimal import Decimal
 

@@ -81,10 +81,13 @@ def test_a_quoted_id_never_matches_its_neighbour(spark, tmp_path):
     assert_same_rows(found, [(2**60,)])
 
 
-def test_a_preview_is_part_of_its_table(spark, data_dir):
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
+def test_a_preview_is_part_of_its_table(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     preview = bag(menu.table_preview(spark, data_dir))
-    assert preview.total() == 100
-    assert preview <= bag(read_table(spark, data_dir, "order_header"))
+    whole = bag(read_table(spark, data_dir, "order_header"))
+    assert preview.total() == min(100, whole.total())
+    assert preview <= whole
 
 
 def test_published_views_carry_comments_and_follow_their_tables(spark, tmp_path):

@@ -1,3 +1,5 @@
+"""Keyed changes, and the tables that are refreshed from them, agree with a full recomputation."""
+
 import random
 from datetime import datetime
 

@@ -1,3 +1,5 @@
+"""Each operator agrees with a plain Python version of it, on rows chosen to be difficult."""
+
 import json
 import math
 import random

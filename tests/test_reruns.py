@@ -23,6 +23,7 @@ from tillhouse.plans.raw_layer import raw_tables
 from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.sources.tables import read_tables
 from tillhouse.streaming import jobs
+from tillhouse.warehouse.core import Warehouse
 
 
 def each_of(*chosen):
@@ -82,6 +83,14 @@ def test_a_data_folder_is_never_taken_for_a_pattern(spark, awkward_dir, tmp_path
     assert_matches_sql(job(spark, data_dir), awkward_dir, SQL_OF_JOB[job])
 
 
+def test_a_stage_and_a_warehouse_can_lie_on_another_file_system(spark, awkward_dir):
+    warehouse = Warehouse(spark, "viewfs://cluster/data/ware house")
+    assert not warehouse.files.can_concatenate()
+    stage_url = "viewfs://cluster/data/stage [100%]"
+    built = loads.warehouse_build(spark, awkward_dir, stage_url=stage_url, warehouse=warehouse)
+    assert_matches_sql(built, awkward_dir, SQL_OF_JOB[loads.warehouse_build])
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, awkward_dir):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = maintenance.increase_prices(spark, awkward_dir).inputFiles()

@@ -1,3 +1,5 @@
+"""Expiry gives up exactly what its retention allows, and storage is accounted for."""
+
 from pathlib import Path
 
 import pytest

@@ -1,4 +1,7 @@
-"""Streams reach the batch result whatever the order, the batching and the crashes."""
+"""Streams reach the batch result whatever the order, the batching and the crashes.
+
+The crashes and the damaged lines are made up for the tests.
+"""
 
 import os
 import random
