@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import timestamp_literal
 from tillhouse.operators.changes import as_changes, feed_as_changes, latest_changes
+from tillhouse.operators.joins import matching_rows
 from tillhouse.plans import model
 from tillhouse.schemas import names
 from tillhouse.scratch import materialized_briefly
@@ -64,7 +65,8 @@ def start_loyalty_metrics(
     """Keep the loyalty metrics current. The state is one row per card, and never expires."""
 
     def store(batch: Batch) -> None:
-        tables = {"activity": batch.rows, "customer_loyalty": customers}
+        profiles = matching_rows(customers, batch.rows.select("customer_id"))
+        tables = {"activity": batch.rows, "customer_loyalty": profiles}
         changed = model.run_query(table.spark, model.METRICS_OF_ACTIVITY, tables)
         merge_changes(table, as_changes(changed, batch.number), batch.progress)
 
