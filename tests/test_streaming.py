@@ -12,7 +12,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, values, write_files, write_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    values,
+    write_files,
+    write_rows,
+    write_tables,
+)
 from tillhouse.plans import model, time_travel_sql, views_sql
 from tillhouse.plans.incremental import metrics_table
 from tillhouse.plans.raw_layer import warehouse_with
@@ -20,6 +27,7 @@ from tillhouse.schemas import RAW_TABLES, Field, fields_of
 from tillhouse.sources.stage import Stage
 from tillhouse.sources.tables import read_tables, stream_table
 from tillhouse.streaming import feeds, jobs, jobs_sql
+from tillhouse.warehouse import edits, merging
 from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.loading import copy_into, rejected_records
 from tillhouse.warehouse.table import Table
@@ -95,10 +103,30 @@ def test_orders_with_placeholder_times_count_on_those_days(spark, tmp_path):
 def test_order_changes(warehouse, awkward_dir, deliver):
     warehouse_with(warehouse.spark, awkward_dir, ["order_header"], warehouse)
     orders = warehouse.table(model.raw_name("order_header"))
-    deliver("order_changes", lambda feed: feeds.start_change_feed(orders, feed))
+    received = warehouse.create_table("main.raw.received", jobs.RECEIVED_CHANGE_FIELDS)
+    deliver("order_changes", lambda feed: feeds.start_change_feed(orders, received, feed))
     assert_matches_sql(orders.read(), awkward_dir, time_travel_sql.CURRENT_ORDERS)
 
 
+def append_nothing(table: Table) -> None:
+    edits.insert(table, table.read().limit(0))
+
+
+@pytest.mark.parametrize("in_between", [merging.compact, append_nothing])
+def test_a_late_change_loses_whatever_became_of_the_table(spark, warehouse, tmp_path, in_between):
+    def send(day: int, *changes: tuple[int, str]):
+        commit = {"statement_id": "s", "committed_at": datetime(2026, 1, day), "truck_id": day}
+        rows = [{**commit, "change_id": key, "order_id": key, "op": op} for key, op in changes]
+        write_rows(tmp_path / f"order_changes.parquet/{day}.parquet", "order_changes", rows)
+        return jobs.stream_order_changes(spark, data_dir, warehouse=warehouse)
+
+    data_dir = write_tables(tmp_path, order_header=[{"order_id": key} for key in (1, 2, 3)])
+    send(9, (1, "UPDATE"), (2, "DELETE"))
+    in_between(warehouse.table(model.raw_name("order_header")))
+    orders = send(5, (1, "DELETE"), (2, "UPDATE"), (3, "UPDATE"))
+    assert_same_rows(orders.select("order_id", "truck_id"), [(1, 9), (3, 5)])
+
+
 def test_staged_files_load_once_however_old_they_are(spark, warehouse, tmp_path):
     folder = tmp_path / "stage"
     stage = Stage(spark, str(folder))

@@ -49,10 +49,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not options.data and not options.warehouse:
         raise ValueError("a job needs --data, --warehouse or both")
     settings = {each.name: getattr(options, each.name) for each in _settings_of(options.job)}
-    warehouse = Warehouse(spark, options.warehouse) if options.warehouse else None
-    if "warehouse" in inspect.signature(options.job).parameters:
-        settings["warehouse"] = warehouse
-    return options.job(spark, options.data or raw_tables(warehouse, options.database), **settings)
+    if not options.warehouse:
+        return options.job(spark, options.data, **settings)
+    with Warehouse(spark, options.warehouse) as warehouse:
+        if "warehouse" in inspect.signature(options.job).parameters:
+            settings["warehouse"] = warehouse
+        source = options.data or raw_tables(warehouse, options.database)
+        return options.job(spark, source, **settings)
 
 
 def _settings_of(job: Job) -> list[inspect.Parameter]:

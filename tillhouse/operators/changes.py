@@ -51,6 +51,16 @@ def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return ranked.where(F.col("_age") == 1).drop("_age")
 
 
+def unless_overtaken(changes: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes whose key has no later ``SEQUENCE`` among the ``known`` ones."""
+    ours, theirs = changes.alias("ours"), known.alias("theirs")
+    same_key = [F.col(f"ours.{name}").eqNullSafe(F.col(f"theirs.{name}")) for name in key]
+    our_place, their_place = (
+        F.struct(*(f"{side}.{name}" for name in SEQUENCE)) for side in ("ours", "theirs")
+    )
+    return ours.join(theirs, [*same_key, our_place < their_place], "left_anti")
+
+
 def untouched_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that survive the changes. With ``written_rows`` they make the changed table."""
     return null_safe_join(rows, changes.select(*key), key, "left_anti")

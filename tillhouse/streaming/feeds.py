@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import timestamp_literal
-from tillhouse.operators.changes import as_changes, feed_as_changes, latest_changes
+from tillhouse.operators.changes import (
+    as_changes,
+    feed_as_changes,
+    latest_changes,
+    unless_overtaken,
+)
 from tillhouse.operators.joins import matching_rows
 from tillhouse.plans import model
 from tillhouse.schemas import names
@@ -96,12 +101,22 @@ def start_daily_truck_sales(
     return start_into(totals, dated, "daily_truck_sales", store, every=every)
 
 
-def start_change_feed(table: Table, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Apply changes that may arrive in any order; the newest by commit time and id always wins."""
+def start_change_feed(
+    table: Table, received: Table, feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Apply changes that may arrive in any order; the newest by commit time and id always wins.
+
+    A load or a compaction makes ``table`` forget the order of its past changes. So their keys and
+    sequence are also kept in the table ``received``, and a batch leaves out what is older.
+    """
+    key = table.definition.key
 
     def store(batch: Batch) -> None:
-        changes = feed_as_changes(batch.rows, names(table.fields))
-        merge_changes(table, latest_changes(changes, table.definition.key), batch.progress)
+        changes = latest_changes(feed_as_changes(batch.rows, names(table.fields)), key)
+        known = received.read()
+        if not batch.is_in(received):
+            insert(received, changes.select(*known.columns), batch.progress)
+        merge_changes(table, unless_overtaken(changes, known, key), batch.progress)
 
     return start_into(table, feed, "change_feed", store, every=every)
 

@@ -10,16 +10,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql_text import placeholders
+from tillhouse.operators.changes import SEQUENCE
 from tillhouse.plans import model
 from tillhouse.plans.incremental import metrics_table
 from tillhouse.plans.raw_layer import declare_raw_table, warehouse_with
 from tillhouse.plans.staging import ship
 from tillhouse.registry import job
-from tillhouse.schemas import FILE_PATH, fields_of
+from tillhouse.schemas import FILE_PATH, Field, fields_of
 from tillhouse.sources.tables import Source, read_table, read_tables, stream_table
 from tillhouse.streaming import feeds
 from tillhouse.warehouse.core import Warehouse
 
+RECEIVED_CHANGE_FIELDS = tuple(Field(name, "bigint") for name in ("order_id", *SEQUENCE))
+
 
 @job
 def stream_stage_load(
@@ -108,5 +111,6 @@ def stream_order_changes(
     warehouse = warehouse_with(spark, source, ["order_header"], warehouse)
     orders = warehouse.table(model.raw_name("order_header"))
     feed = stream_table(spark, source, "order_changes")
-    feeds.start_change_feed(orders, feed).awaitTermination()
+    received = warehouse.ensure_table("main.raw_pos.received_changes", RECEIVED_CHANGE_FIELDS)
+    feeds.start_change_feed(orders, received, feed).awaitTermination()
     return orders.read()

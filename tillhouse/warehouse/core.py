@@ -47,6 +47,12 @@ class Warehouse:
         self._tables: dict[str, Table] = {}
         self._published: set[str] = set()
 
+    def __enter__(self) -> Warehouse:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the cluster's shared folder, kept until the application ends."""
