@@ -1,23 +1,27 @@
 """Keyed changes, and the tables that are refreshed from them, agree with a full recomputation."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, bag
+from tillhouse.operators.changes import as_changes
 from tillhouse.plans import incremental, model
 from tillhouse.plans.raw_layer import warehouse_with
 from tillhouse.plans.time_travel import ORDERS
 from tillhouse.plans.time_travel_sql import CURRENT_ORDERS
-from tillhouse.schemas import RAW_TABLES, Field, fields_of
+from tillhouse.schemas import RAW_TABLES, Field, ddl, fields_of
 from tillhouse.sources.tables import literal_rows, read_table, read_tables
 from tillhouse.warehouse import edits, merging, retention, storage
+from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.history import Content
 from tillhouse.warehouse.materialized import refresh_join
 
 FIELDS = (Field("id", "bigint"), Field("amount", "bigint"))
+DATED_FIELDS = (*FIELDS, Field("day", "date"))
+STATEMENTS = ["insert", "insert", "delete", "update", "compact", "swap", *["merge"] * 6]
 CHANGES = "id bigint, amount bigint, _commit bigint, _position bigint, _deleted boolean"
 
 
@@ -63,37 +67,64 @@ def test_commits_keep_their_order_in_the_hour_that_the_session_zone_skips(spark,
     assert_same_rows(table.read(), [(1, 1)])
 
 
+def change_at_random(chance: random.Random, table, rows: list[tuple], commit: int) -> list[tuple]:
+    """Run one statement on a table of (id, amount, day), and return the rows it should leave."""
+    ids = chance.sample([None, 1, 2, 3, 4], 2)
+    new = [(key, commit, date(2026, chance.randint(1, 2), 1)) for key in ids]
+    others = [row for row in rows if row[0] not in ids]
+
+    def frame(given: list[tuple]):
+        return literal_rows(table.spark, given, ddl(DATED_FIELDS)).coalesce(1)
+
+    match chance.choice(STATEMENTS):
+        case "insert":
+            edits.insert_values(table, new)
+            return rows + new
+        case "delete":
+            edits.delete(table, F.col("id") == 2)
+            return [row for row in rows if row[0] != 2]
+        case "update":
+            edits.update(table, {"amount": -F.col("amount")}, F.col("id") == 3)
+            return [(key, -amount if key == 3 else amount, day) for key, amount, day in rows]
+        case "swap":
+            merging.replace_keys(table, frame(new).select("id"), frame(new[:1] * 2))
+            return others + new[:1] * 2
+        case "merge":
+            deletion = as_changes(frame(new[1:]), commit, deleted=True)
+            merging.merge_changes(table, as_changes(frame(new[:1]), commit).union(deletion))
+            return others + new[:1]
+    merging.compact(table)
+    return rows
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_any_mix_of_statements_and_expiries_keeps_all_retained_versions(
-    spark, warehouse, table, clock, monkeypatch, seed
+    warehouse, clock, monkeypatch, seed
 ):
     monkeypatch.setattr(merging, "MAX_CHANGE_FOLDERS", 2)
     chance = random.Random(seed)
-    rows, states = [], {0: []}
+    layout = {"key": ["id"], "month_column": "day" if seed % 2 else None}
+    table = warehouse.create_table("shop.raw.dated", DATED_FIELDS, retention_days=3, **layout)
+    rows, states, clones = [], {0: []}, []
     for commit in range(1, 15):
         clock.advance(days=1)
-        ids = chance.sample([None, 1, 2, 3, 4], 2)
-        action = chance.choice(["insert", "insert", "delete", "compact", *["merge"] * 6])
-        if action == "insert":
-            edits.insert_values(table, [(key, commit) for key in ids])
-            rows = rows + [(key, commit) for key in ids]
-        elif action == "delete":
-            edits.delete(table, F.col("id") == 2)
-            rows = [row for row in rows if row[0] != 2]
-        elif action == "merge":
-            changes = [(ids[0], commit, commit, 0, False), (ids[1], None, commit, 0, True)]
-            merging.merge_changes(table, literal_rows(spark, changes, CHANGES))
-            rows = [row for row in rows if row[0] not in ids] + [(ids[0], commit)]
-        else:
-            merging.compact(table)
-        states[commit] = rows
+        rows = change_at_random(chance, table, rows, commit)
+        states[table.history.current.number] = rows
+        if commit % 6 == 0:
+            clones.append((clone_table(warehouse, "shop.raw.dated", f"shop.raw.c{commit}"), rows))
         if chance.random() < 0.4 or commit == 14:
             retention.expire_history(table)
             storage.free_storage(warehouse)
             for version in table.history.versions:
                 assert_same_rows(table.read(version.number), states[version.number])
+    for clone, cloned_rows in clones:
+        assert_same_rows(clone.read(), cloned_rows)
     assert storage.unused_folders(warehouse).isEmpty()
 
+    oldest, current = table.history.versions[0].number, table.history.current.number
+    before, after = map(bag, merging.differing_rows(table, oldest, current))
+    assert bag(states[oldest]) - before + after == bag(rows)
+
 
 def test_a_late_change_loses_even_after_folders_were_merged_and_scrubbed(
     spark, table, clock, monkeypatch
@@ -199,8 +230,7 @@ def test_stored_order_lines_equal_the_view_after_every_commit(
 
 
 def test_a_replacement_overrules_earlier_changes_but_not_later_ones(spark, warehouse):
-    fields = (*FIELDS, Field("day", "date"))
-    table = warehouse.create_table("shop.raw.dated", fields, key=["id"], month_column="day")
+    table = warehouse.create_table("shop.raw.dated", DATED_FIELDS, key=["id"], month_column="day")
 
     def merge(*changes):
         rows = literal_rows(spark, changes, CHANGES).withColumn("day", F.lit(None).cast("date"))
