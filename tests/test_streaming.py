@@ -27,6 +27,7 @@ from tillhouse.schemas import RAW_TABLES, Field, fields_of
 from tillhouse.sources.stage import Stage
 from tillhouse.sources.tables import read_tables, stream_table
 from tillhouse.streaming import feeds, jobs, jobs_sql
+from tillhouse.streaming.lookups import tables_for_batch
 from tillhouse.warehouse import edits, merging
 from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.loading import copy_into, rejected_records
@@ -80,6 +81,17 @@ def test_order_lines(spark, warehouse, awkward_dir, at_rest, deliver):
     assert_matches_sql(table.read(), awkward_dir, views_sql.ANALYTICS_ORDERS)
 
 
+def test_a_small_batch_meets_only_part_of_each_large_table(spark, data_dir):
+    whole = read_tables(spark, data_dir, RAW_TABLES)
+    lines = whole["order_detail"].dropna(subset="order_id")
+    lines = lines.orderBy("order_id", *lines.columns).limit(20)
+    expected = model.run_query(spark, model.ANALYTICS_ORDER_LINES, {**whole, "order_detail": lines})
+    with tables_for_batch(lines, whole, few_lines=20) as narrowed:
+        for name in ("order_header", "menu", "customer_loyalty"):
+            assert 0 < narrowed[name].count() < whole[name].count()
+        assert_same_rows(model.run_query(spark, model.ANALYTICS_ORDER_LINES, narrowed), expected)
+
+
 def test_loyalty_metrics(warehouse, awkward_dir, at_rest, deliver):
     table, customers = metrics_table(warehouse), at_rest["customer_loyalty"]
     deliver("order_header", lambda orders: feeds.start_loyalty_metrics(table, orders, customers))

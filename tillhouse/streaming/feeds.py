@@ -19,15 +19,13 @@ from tillhouse.plans import model
 from tillhouse.schemas import names
 from tillhouse.scratch import materialized_briefly
 from tillhouse.sources.stage import Stage
+from tillhouse.streaming.lookups import tables_for_batch
 from tillhouse.streaming.sink import Batch, start_into
 from tillhouse.warehouse.edits import insert
 from tillhouse.warehouse.loading import OnError, begin_load_of, pending_lines, runs_so_far
 from tillhouse.warehouse.merging import merge_changes
 from tillhouse.warehouse.table import Table
 
-# Order ids are looked up in runs of 2^8, which keeps the list short even for a large batch.
-ORDER_RUN_BITS = 8
-
 
 def start_stage_load(table: Table, stage: Stage, every: str | None = None) -> StreamingQuery:
     """Load each file as it arrives, with the same checks, rejects and log as a batch load.
@@ -48,16 +46,11 @@ def start_stage_load(table: Table, stage: Stage, every: str | None = None) -> St
 def start_line_enrichment(
     table: Table, lines: DataFrame, at_rest: Mapping[str, DataFrame], every: str | None = None
 ) -> StreamingQuery:
-    """Append arriving order lines as the analytics order view shows them.
-
-    A plain stream-static join would enrich every order ever placed for each batch. Here the
-    orders are first narrowed to those that the batch can refer to.
-    """
+    """Append arriving order lines as the analytics order view shows them over ``at_rest``."""
+    card_count = at_rest["customer_loyalty"].count()
 
     def store(batch: Batch) -> None:
-        with materialized_briefly(_order_runs(batch.rows), "order-runs") as runs:
-            orders = _orders_in_runs(at_rest["order_header"], runs)
-            tables = {**at_rest, "order_header": orders, "order_detail": batch.rows}
+        with tables_for_batch(batch.rows, at_rest, few_lines=card_count) as tables:
             enriched = model.run_query(table.spark, model.ANALYTICS_ORDER_LINES, tables)
             insert(table, enriched, batch.progress)
 
@@ -121,21 +114,6 @@ def start_change_feed(
     return start_into(table, feed, "change_feed", store, every=every)
 
 
-def _order_runs(lines: DataFrame) -> DataFrame:
-    """The runs of order ids that the lines refer to, each with its least and greatest such id."""
-    return lines.groupBy(F.shiftright("order_id", ORDER_RUN_BITS).alias("run")).agg(
-        F.min("order_id").alias("least"), F.max("order_id").alias("greatest")
-    )
-
-
-def _orders_in_runs(orders: DataFrame, runs: DataFrame) -> DataFrame:
-    """The overall range skips whole Parquet files, and the join drops the rest before a shuffle."""
-    least, greatest = runs.agg(F.min("least"), F.max("greatest")).first()
-    in_range = orders.where(F.col("order_id").between(F.lit(least), F.lit(greatest)))
-    in_run = F.shiftright("order_id", ORDER_RUN_BITS) == F.col("run")
-    return in_range.join(runs, in_run, "left_semi")
-
-
 def _recount(orders: DataFrame, truck_days: DataFrame) -> DataFrame:
     """The distinct orders and their sales on the given truck days."""
     span = truck_days.agg(F.min("date"), F.max("date")).first()
