@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
@@ -146,6 +147,15 @@ def _rejects(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return loading.rejected_records(warehouse.table(options.name))
 
 
+@command("replay", NAME, STAGE, argument("--delimiter", "the one that was used", required=True))
+def _replay(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Load the malformed records of a table that fit with another delimiter."""
+    table, stage = warehouse.table(options.name), stages.open_stage(warehouse, options.stage)
+    file_format = replace(stage.file_format, delimiter=options.delimiter)
+    loading.replay_rejects(table, replace(stage, file_format=file_format))
+    return most_recent_loads(loading.load_log(table))
+
+
 @command("sql", QUERY, DATABASE)
 def _sql(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run a query. The price routines are available, over the menu of --database."""
@@ -182,6 +192,13 @@ def _history(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return listings.list_versions(warehouse.table(options.name))
 
 
+@command("create-namespace", argument("name", "database or database.schema"), REPLACE)
+def _create_namespace(warehouse: Warehouse, options: Namespace) -> str:
+    """Make an empty database or schema. Creating an object in one does this too."""
+    warehouse.create_namespace(options.name, options.replace)
+    return f"created {options.name}"
+
+
 @command("create-table", NAME, argument("columns", "such as 'id bigint, code varchar(3)'"), REPLACE)
 def _create_table(warehouse: Warehouse, options: Namespace) -> str:
     """Make an empty table with declared types."""

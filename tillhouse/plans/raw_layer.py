@@ -21,7 +21,10 @@ MONTH_COLUMNS = {"order_header": "order_ts"}
 def declare_raw_table(
     warehouse: Warehouse, table: str, database: str = DATABASE, extra: Sequence[Field] = ()
 ) -> Table:
-    """A raw table with its declared types, ready for loads. It is made empty on first use."""
+    """A raw table with its declared types, ready for loads.
+
+    It is made on first use, with the ``extra`` columns. An existing table is used as it is.
+    """
     return warehouse.ensure_table(
         raw_name(table, database),
         (*RAW_TABLES[table], *extra),

@@ -1,4 +1,8 @@
-"""Jobs that publish named views over the tables. A view stores its query and never any rows."""
+"""Jobs that publish named views over the tables. A view stores its query and never any rows.
+
+A view in Spark's catalog can read only named tables, so the jobs that publish there take a data
+folder rather than any source. A built warehouse has the same views by itself.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

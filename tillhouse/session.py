@@ -22,7 +22,7 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# These apply only where the cluster or spark-submit has not set them.
+# These apply only where neither the cluster nor the user has set them.
 QUERY_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A third smaller than the default codec, and as fast to write.
@@ -45,9 +45,9 @@ def build_session(
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    submitted = spark.sparkContext.getConf()
+    chosen = spark.conf.getAll
     for key, value in QUERY_SETTINGS.items():
-        if key not in settings and not submitted.contains(key):
+        if key not in chosen:
             spark.conf.set(key, value)
     return spark
 
