@@ -151,7 +151,7 @@ def _field_paths(value: Column, prefix: str, known: set[str]) -> Column:
     nothing = F.array().cast("array<string>")
     fields = F.try_variant_get(value, "$", "map<string, variant>")
     below = {path.removeprefix(prefix) for path in known if path.startswith(prefix)}
-    keys = sorted(path for path in below if "." not in path)
+    keys = sorted(path for path in below if "." not in path and not path.endswith("[]"))
     present = F.array_intersect(F.map_keys(fields), F.lit(keys))
     found = [F.transform(present, lambda key: F.concat(F.lit(prefix), key))]
     for key in keys:
@@ -159,8 +159,10 @@ def _field_paths(value: Column, prefix: str, known: set[str]) -> Column:
             found.append(_field_paths(fields[key], f"{prefix}{key}.", known))
         if any(path.startswith(f"{key}[].") for path in below):
             elements = F.try_variant_get(fields[key], "$", "array<variant>")
-            inner = F.transform(elements, lambda each: _field_paths(each, f"{prefix}{key}[].", known))
-            found.append(F.coalesce(F.flatten(inner), nothing))
+            element = f"{prefix}{key}[]"
+            inner = F.transform(elements, lambda each: _field_paths(each, f"{element}.", known))
+            filled = F.array_append(F.flatten(inner), element)
+            found.append(F.when(F.size(elements) > 0, filled).otherwise(nothing))
     return F.coalesce(F.concat(*found), nothing)
 
 
@@ -171,8 +173,8 @@ def _path_sets(parts: Iterable[Field | Message | Each]) -> list[set[str]]:
 
 def _with_parents(paths: set[str]) -> set[str]:
     steps = [path.split(".") for path in paths]
-    prefixes = (".".join(each[: depth + 1]) for each in steps for depth in range(len(each)))
-    return {prefix.removesuffix("[]") for prefix in prefixes}
+    prefixes = {".".join(each[: depth + 1]) for each in steps for depth in range(len(each))}
+    return prefixes | {prefix.removesuffix("[]") for prefix in prefixes}
 
 
 def _hash_paths(paths: set[str]) -> str:
