@@ -63,7 +63,7 @@ PATTERNS = (
 CHARACTER_CLASSES = (
     CharacterClass("0-9A-Fa-f", window=24, min_bits=3.0),
     CharacterClass("0-9A-Z", window=20, min_bits=3.4),
-    CharacterClass("0-9A-Za-z+/_=-", window=20, min_bits=3.7),
+    CharacterClass("0-9A-Za-z+/_-", window=20, min_bits=3.7),
 )
 
 # Strings with high entropy that are no secrets.
@@ -71,7 +71,7 @@ ALLOW_LIST = (
     r"^\D*$",  # words and identifiers
     r"^[^A-Za-z]*$",  # numbers
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
-    r"^(?:(?>[A-Z]?[a-z]+|[A-Z]+)?+\d*+(?:[+/_=-]|$))++$",  # paths and slugs
+    r"^(?:(?>[A-Z]?[a-z]+|[A-Z]+)?+\d*+(?:[+/_-]|$))++$",  # paths and slugs
     r"^sha(1|256|384|512)-",  # integrity hashes
     r"(?i)example|placeholder|abcdefgh|01234567",  # made-up values and alphabets
 )
