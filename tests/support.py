@@ -79,11 +79,9 @@ def query(data_dir: str, sql: str) -> list[tuple]:
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
