@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import placeholders
+from tillhouse.functions.text import lower_case, upper_case
 from tillhouse.operators.components import connected_components, links_by_shared_value
 from tillhouse.operators.joins import as_lookup, matching_rows
 from tillhouse.operators.ordering import top_with_ties, value_positions
@@ -20,7 +21,7 @@ def members_by_city(spark: SparkSession, source: Source) -> DataFrame:
 
     Places come in upper case by Unicode's full rules, so 'Straße' and 'STRASSE' are one.
     """
-    place = (F.upper(F.trim(name)).alias(name) for name in ("country", "city"))
+    place = (upper_case(F.trim(name)).alias(name) for name in ("country", "city"))
     return (
         read_table(spark, source, "customer_loyalty")
         .where(F.col("customer_id").isNotNull())
@@ -87,7 +88,7 @@ def linked_loyalty_accounts(spark: SparkSession, source: Source) -> DataFrame:
     contacts = (
         cards.unpivot("customer_id", ["e_mail", "phone_number"], "kind", "value")
         .where(F.trim("value") != "")
-        .select("customer_id", F.concat("kind", F.lower(F.trim("value"))).alias("contact"))
+        .select("customer_id", F.concat("kind", lower_case(F.trim("value"))).alias("contact"))
     )
     groups = connected_components(links_by_shared_value(contacts, "customer_id", "contact"))
     members = (

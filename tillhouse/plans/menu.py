@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import routines
+from tillhouse.functions.text import lower_case
 from tillhouse.operators.ordering import exact_median
 from tillhouse.registry import job
 from tillhouse.schemas import SOURCE_TABLES
@@ -159,7 +160,8 @@ def menu_prices_above_matching(
 
     The search is applied to the routine's result, and Spark moves it below the routine's sort.
     """
-    return menu_prices_above(spark, source, floor=floor).where(F.col("item").ilike(pattern))
+    matches = F.like(lower_case(F.col("item")), lower_case(F.lit(pattern)))
+    return menu_prices_above(spark, source, floor=floor).where(matches)
 
 
 @job
