@@ -61,10 +61,10 @@ def predict_shift_sales(past: DataFrame, coming: DataFrame, trucks: DataFrame) -
         F.min("primary_city").alias("city"),
         F.min("menu_type_id").alias("menu_type"),
     )
-    # Only the hour and the trucks of the fleet become categories, which bounds the model's size.
+    # Only the trucks of the fleet become categories, which bounds the model's size.
     factors = {
         "weekday": F.dayofweek("date"),
-        "start_hour": F.regexp_extract("shift_start_time", r"\A[0-9]{1,2}", 0),
+        "start": F.col("shift_start_time"),
         "city": F.col("city"),
         "menu_type": F.col("menu_type"),
         "known_truck": F.col("known_truck"),

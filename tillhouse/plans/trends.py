@@ -81,8 +81,8 @@ def service_time_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     wait = seconds_between(F.col("order_ts"), served_at)
     waits = (
         read_table(spark, source, "order_header")
+        .where(served_at >= F.col("order_ts"))
         .select("order_channel", F.hour("order_ts").alias("order_hour"), wait.alias("wait"))
-        .where(F.col("wait") >= 0)
     )
     percentiles = exact_percentiles(waits, "wait", ["order_channel", "order_hour"], WAIT_PERCENTS)
     return percentiles.withColumnRenamed("value_count", "order_count")

@@ -35,7 +35,8 @@ GROUP BY order_month, ROLLUP (country, region, primary_city)
 SERVICE_TIME_PERCENTILES = r"""
 WITH waits AS (
     SELECT order_channel, hour(order_ts)::INTEGER AS order_hour,
-           date_sub('second', order_ts, try_cast(trim(served_ts, ' ') AS TIMESTAMP)) AS wait
+           try_cast(trim(served_ts, ' ') AS TIMESTAMP) AS served_at,
+           if(served_at >= order_ts, date_sub('second', order_ts, served_at), NULL) AS wait
     FROM order_header
     WHERE served_ts SIMILAR TO ' *\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d *'
 )
@@ -45,7 +46,7 @@ SELECT order_channel, order_hour, len(sorted) AS order_count,
        sorted[(99 * order_count + 99) // 100] AS p99_seconds
 FROM (
     SELECT order_channel, order_hour, list(wait ORDER BY wait) AS sorted
-    FROM waits WHERE wait >= 0 GROUP BY ALL
+    FROM waits WHERE wait IS NOT NULL GROUP BY ALL
 )
 """
 
