@@ -1,6 +1,6 @@
 """Describe what a table really holds: statistics of its columns, and the shape of its documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.documents import type_of, with_documents_as_text
@@ -9,12 +9,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.sketches import DISTINCT_SKETCH_BITS
 from tillhouse.scratch import materialize
 
-CONTAINER_TYPES = ("OBJECT", "ARRAY")
-
-MEMBERS = """
-SELECT concat(parent.path, coalesce('.' || member.key, '[]')) AS path, member.value
-FROM {containers} AS parent, LATERAL variant_explode(parent.value) AS member
-"""
+LEVELS_PER_PASS = 8
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:
@@ -31,20 +26,43 @@ def column_statistics(rows: DataFrame) -> DataFrame:
 def document_values(rows: DataFrame, column: str) -> DataFrame:
     """The ``path`` and ``value_type`` of every value, at any depth, in a VARIANT column.
 
-    A path starts at ``$``, and adds ``.key`` for a member and ``[]`` for any array element. The
-    documents are opened one level per pass, and each pass is written to shared storage.
+    A path starts at ``$``, and adds ``.key`` for a member and ``[]`` for any array element. A key
+    that is empty or holds a dot, bracket or quote stands in double quotes, with inner ones doubled.
+    Each pass opens several levels and is written to shared storage, until no level is left.
     """
-    values = rows.select(F.lit("$").alias("path"), F.col(column).alias("value"))
-    is_container = F.col("value_type").isin(*CONTAINER_TYPES)
-    levels = []
-    while True:
-        typed = values.withColumn("value_type", type_of(F.col("value")))
-        level = materialize(typed.withColumn("value", F.when(is_container, F.col("value"))), "json")
-        levels.append(level.select("path", "value_type").dropna())
-        containers = level.where(is_container)
-        if containers.isEmpty():
-            return union_all(levels)
-        values = rows.sparkSession.sql(MEMBERS, containers=containers)
+    values = rows.select(F.inline(F.array(_node(F.lit("$"), F.col(column)))))
+    passes = []
+    while not passes or not values.isEmpty():
+        for _ in range(LEVELS_PER_PASS):
+            values = values.select(F.inline(_opened()))
+        written = materialize(values, "json")
+        passes.append(written.where(F.col("unopened").isNull()).drop("unopened").dropna())
+        values = written.where(F.col("unopened").isNotNull())
+    return union_all(passes)
+
+
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), type_of(value).alias("value_type"), value.alias("unopened"))
+
+
+def _opened() -> Column:
+    """A node without its value, followed by its members or elements."""
+    path, value = F.col("path"), F.col("unopened")
+
+    def member(entry: Column) -> Column:
+        quoted = F.format_string('"%s"', F.replace(entry.key, F.lit('"'), F.lit('""')))
+        key = F.when(entry.key.rlike(r'\A[^.\[\]"]+\z'), entry.key).otherwise(quoted)
+        return _node(F.concat(path, F.lit("."), key), entry.value)
+
+    members = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+    elements = F.try_variant_get(value, "$", "array<variant>")
+    children = F.coalesce(
+        F.transform(members, member),
+        F.transform(elements, lambda element: _node(F.concat(path, F.lit("[]")), element)),
+        F.array(),
+    )
+    itself = F.struct(path, "value_type", F.lit(None).cast("variant").alias("unopened"))
+    return F.concat(F.array(itself), children)
 
 
 def _summary(name: str, type_name: str) -> str:

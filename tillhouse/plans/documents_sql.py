@@ -28,11 +28,15 @@ END"""
 
 DOCUMENT_TYPES = f"SELECT DISTINCT {_TYPE_OF_DOCUMENT} AS value_type FROM {_PARSED_MENU}"
 
+_KEY = r"""if(
+    member.key SIMILAR TO '[^.\[\]"]+', member.key, '"' || replace(member.key, '"', '""') || '"'
+)"""
+
 DOCUMENT_PATHS = f"""
 WITH RECURSIVE nodes(route, document) AS (
     SELECT '$', document FROM {_PARSED_MENU} WHERE document IS NOT NULL
     UNION ALL
-    SELECT route || if(json_type(document) = 'ARRAY', '[]', '.' || member.key), member.value
+    SELECT route || if(json_type(document) = 'ARRAY', '[]', '.' || {_KEY}), member.value
     FROM (FROM nodes WHERE json_type(document) IN ('OBJECT', 'ARRAY')), json_each(document) member
 )
 SELECT route AS path, {_TYPE_OF_DOCUMENT} AS value_type, count(*) AS occurrences
