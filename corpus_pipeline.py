@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
-the last return some of those documents with their columns unchanged. The operator that a stage calls
-says what becomes of null values and repeated rows; an empty table stays empty.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All
+but the last return some of those documents with their columns unchanged. The operator that a stage
+calls says what becomes of null values and repeated rows; an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # A file system with a scheme of its own that, like an object store, cannot join files.
+            # A file system with a scheme of its own, which only Spark can reach.
             "spark.hadoop.fs.viewfs.mounttable.cluster.link./data": mounted.as_uri(),
             # No result may depend on the zone, nor a split of hot keys on being forced.
             "spark.sql.session.timeZone": "America/New_York",

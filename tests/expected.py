@@ -3,6 +3,10 @@
 from tillhouse.plans import (
     audits,
     audits_sql,
+    baskets,
+    baskets_sql,
+    catch_up,
+    catch_up_sql,
     cleaning,
     cleaning_sql,
     copies,
@@ -43,6 +47,7 @@ SQL_OF_JOB = {
     loads.rejected_record_replay: loads_sql.LOADED_AND_RESCUED_LINES,
     loads.customer_load_restart: loads_sql.STAGED_CUSTOMERS,
     loads.load_all_or_nothing: loads_sql.STRICT_LOAD_OUTCOMES,
+    catch_up.warehouse_catch_up: catch_up_sql.CATCH_UP_REPORT,
     load_audits.stage_list: load_audits_sql.STAGE_LISTING,
     load_audits.stage_csv_scan: load_audits_sql.ORDER_LINES_WITH_FILE,
     load_audits.load_rejected_records: load_audits_sql.REJECTED_RECORDS,
@@ -86,6 +91,7 @@ SQL_OF_JOB = {
     maintenance.increase_prices: maintenance_sql.MENU_AFTER_INCREASE,
     maintenance.decrease_item_price: maintenance_sql.MENU_AFTER_DECREASE,
     maintenance.clone_maintenance_run: maintenance_sql.MAINTENANCE_REPORT,
+    maintenance.stored_routine_calls: maintenance_sql.FIGURES_AFTER_EACH_CALL,
     maintenance.price_change_impact: maintenance_sql.PRICE_CHANGE_IMPACT,
     time_travel.order_changes_merge: time_travel_sql.CURRENT_ORDERS,
     time_travel.order_table_compaction: time_travel_sql.CURRENT_ORDERS,
@@ -93,6 +99,7 @@ SQL_OF_JOB = {
     time_travel.orders_before_statement: time_travel_sql.ORDERS_BEFORE_STATEMENT,
     time_travel.clone_at_offset: time_travel_sql.ORDERS_AT_OFFSET,
     time_travel.order_version_diff: time_travel_sql.CHANGED_ORDERS,
+    time_travel.undo_statement: time_travel_sql.UNDONE_ORDERS,
     time_travel.order_row_history: time_travel_sql.ORDER_ROW_HISTORY,
     time_travel.order_commit_impact: time_travel_sql.COMMIT_IMPACT,
     time_travel.expire_snapshots: time_travel_sql.VERSIONS_AFTER_EXPIRY,
@@ -119,6 +126,7 @@ SQL_OF_JOB = {
     sales.brand_daily_sales: sales_sql.BRAND_DAILY_SALES,
     sales.top_items_per_city: sales_sql.TOP_ITEMS_PER_CITY,
     sales.sold_item_profit: sales_sql.SOLD_ITEM_PROFIT,
+    baskets.items_bought_together: baskets_sql.DISH_PAIRS,
     trends.truck_sales_trend: trends_sql.TRUCK_SALES_TREND,
     trends.regional_sales_rollup: trends_sql.REGIONAL_SALES_ROLLUP,
     trends.service_time_percentiles: trends_sql.SERVICE_TIME_PERCENTILES,

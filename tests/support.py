@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import SOURCE_TABLES
+from tillhouse.schemas import RAW_TABLES, SOURCE_TABLES
 
 DUCKDB_TYPES = {
     "VARCHAR": "string",
@@ -43,6 +43,15 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_one_sale(folder: Path) -> str:
+    """Tables that more files can be added to, with one line of one order. All amounts are 5."""
+    ids = ("order_id", "menu_item_id", "truck_id", "franchise_id", "location_id", "customer_id")
+    row = {**dict.fromkeys(ids, 1), "order_total": 5, "sale_price_usd": 5}
+    for name in SOURCE_TABLES:
+        write_rows(folder / f"{name}.parquet/first.parquet", name, [row] * (name in RAW_TABLES))
+    return str(folder)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}

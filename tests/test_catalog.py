@@ -6,18 +6,18 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, values
-from tillhouse.errors import ConcurrentChange, HistoryUnavailable, NameInUse, NotFound
-from tillhouse.warehouse import edits, journal, listings
+from tests.support import values
+from tillhouse.errors import HistoryUnavailable, NameInUse, NotFound
+from tillhouse.warehouse import edits
 from tillhouse.warehouse.cloning import clone_namespace, clone_table
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.history import Lifetime
-from tillhouse.warehouse.journal import Journal
 from tillhouse.warehouse.materialized import create_materialized_view, refresh
+from tillhouse.warehouse.publishing import publish_table
 
 NAME = "shop.raw.things"
 COPY = "shop.raw.copy"
-DOUBLED = f"SELECT id * 2 AS id FROM {NAME}"
+DOUBLED = f"SELECT id * 2 AS id FROM {{{NAME}}}"
 
 
 @pytest.fixture
@@ -44,15 +44,14 @@ def test_time_travel_bounds(table, clock):
     changed = clock.advance(seconds=6)
     edits.delete(table, F.col("id") == 1)
 
-    assert values(table.read_at(changed)) == [2]
-    assert values(table.read_at(changed - timedelta(microseconds=1))) == [1, 2]
-    assert table.history.version_at(changed, offset_seconds=-6) == 0
-    for statement_id in (read.statement_id, *table.history.current.statement_ids):
-        assert values(table.read_before(statement_id)) == [1, 2]
+    assert values(table.read(table.version_at(changed))) == [2]
+    assert values(table.read(table.version_at(changed - timedelta(microseconds=1)))) == [1, 2]
+    for statement_id in (read.statement_id, *max(table.versions().collect()).statement_ids):
+        assert table.version_before(statement_id) == 0
     with pytest.raises(HistoryUnavailable):
-        table.read_at(created - timedelta(seconds=1))
+        table.version_at(created - timedelta(seconds=1))
     with pytest.raises(NotFound):
-        table.read_before("unknown")
+        table.version_before("unknown")
 
 
 def test_a_clone_copies_no_data_and_is_independent(warehouse, table):
@@ -89,15 +88,12 @@ def test_scratch_clones_keep_no_history_and_temporary_ones_no_name(spark, wareho
 
 
 @pytest.mark.parametrize("name", [NAME, "shop.raw", "shop"])
-def test_drop_and_restore(spark, warehouse, table, name):
-    published = warehouse.publish(NAME)
+def test_drop_and_restore(warehouse, table, name):
     warehouse.drop(name)
     with pytest.raises(NotFound):
         warehouse.read(NAME)
-    with pytest.raises(AnalysisException):
-        spark.table(published)
     warehouse.reopen().restore(name)
-    assert values(warehouse.sql(f"FROM {NAME}")) == [1, 2]
+    assert values(warehouse.sql(f"FROM {{{NAME}}}")) == [1, 2]
 
 
 def test_restore_needs_a_free_name_and_a_live_parent(spark, warehouse, table):
@@ -115,30 +111,35 @@ def test_restore_needs_a_free_name_and_a_live_parent(spark, warehouse, table):
     assert values(warehouse.read(NAME)) == [9]
 
 
-def test_stacked_views_show_current_rows_in_every_session(spark, warehouse, table):
+def test_stacked_views_show_current_rows_in_every_session(warehouse, table):
     warehouse.create_view("shop.views.doubled", DOUBLED)
-    warehouse.create_view("shop.views.fourfold", "SELECT id * 2 AS id FROM shop.views.doubled")
-    published = warehouse.publish("shop.views.fourfold")
+    warehouse.create_view("shop.views.fourfold", "SELECT id * 2 AS id FROM {shop.views.doubled}")
     edits.insert_values(table, [[3]])
-    assert values(spark.table(published)) == [4, 8, 12]
+    assert values(warehouse.read("shop.views.fourfold")) == [4, 8, 12]
 
     edits.insert_values(warehouse.reopen().table(NAME), [[4]])
-    large = warehouse.sql("SELECT * FROM SHOP.views.fourfold WHERE id > :n", {"n": 8})
+    large = warehouse.sql("SELECT * FROM {SHOP.views.fourfold} WHERE id > :n", {"n": 8})
     assert values(large) == [12, 16]
     with pytest.raises(ValueError):
-        warehouse.create_view("shop.views.doubled", "FROM shop.views.fourfold", replace=True)
+        warehouse.create_view("shop.views.doubled", "FROM {shop.views.fourfold}", replace=True)
+
 
+def test_a_published_table_follows_the_commits_of_any_session(spark, warehouse, table):
+    publish_table(clone_table(warehouse, NAME, COPY), "shared.things")
+    reader = spark.newSession()
+    assert values(reader.table("shared.things")) == [1, 2]
+    edits.insert_values(table, [[9]])
+    edits.update(warehouse.reopen().table(COPY), {"id": F.lit(3)}, F.col("id") == 1)
+    assert values(reader.table("shared.things")) == [2, 3]
 
-def test_a_name_in_quotes_or_in_a_comment_is_only_text(warehouse, table):
-    query = f"""SELECT '{NAME}', "it's {NAME}", t.id -- isn't {NAME}\nFROM {NAME} t"""
-    assert_same_rows(warehouse.sql(query), [(NAME, f"it's {NAME}", number) for number in (1, 2)])
-    assert warehouse.sources_of(f"SELECT '{NAME}' /* {NAME} */") == []
+    publish_table(warehouse.create_table("shop.raw.empty", table.fields), "shared.things")
+    assert values(reader.table("shared.things")) == []
 
 
 @pytest.mark.parametrize("statement", ["INSERT INTO", "INSERT OVERWRITE"])
 def test_sql_cannot_write_into_folders_that_versions_and_clones_share(warehouse, table, statement):
     with pytest.raises(AnalysisException):
-        warehouse.sql(f"{statement} {NAME} VALUES (9)")
+        warehouse.sql(f"{statement} {{{NAME}}} VALUES (9)")
     assert values(table.read()) == [1, 2]
 
 
@@ -153,23 +154,6 @@ def test_a_view_whose_table_is_dropped_cannot_be_read_until_it_is_back(warehouse
     assert values(warehouse.read("shop.views.doubled")) == [2, 4]
 
 
-def test_objects_columns_and_versions_can_be_listed(warehouse, table):
-    warehouse.create_view("shop.views.doubled", DOUBLED, "Twice each thing's id")
-    clone_table(warehouse, NAME, COPY, lifetime=Lifetime.TRANSIENT)
-    edits.insert_values(table, [[3]])
-    assert_same_rows(
-        listings.list_objects(warehouse, "SHOP.%.%"),
-        [
-            (NAME, "table", "permanent", 1, None),
-            (COPY, "table", "transient", 0, None),
-            ("shop.views.doubled", "view", None, None, "Twice each thing's id"),
-        ],
-    )
-    for name in (NAME, "shop.views.doubled"):
-        assert_same_rows(listings.describe(warehouse, name), [("id", "bigint", None, None)])
-    assert values(listings.list_versions(table), "operation") == ["create", "insert"]
-
-
 def test_a_materialized_view_changes_only_with_a_refresh(warehouse, table):
     name = "reports.public.doubled"
     stored = create_materialized_view(warehouse, name, DOUBLED)
@@ -191,26 +175,15 @@ def test_a_failed_refresh_leaves_the_stored_rows(warehouse, table):
     assert values(stored.read()) == [2, 4]
 
 
-def test_a_writer_that_lost_the_race_is_refused(warehouse):
-    first, second = (Journal(warehouse.files, "notes") for _ in range(2))
-
-    def overtaken(_):
-        second.update(lambda _: {"by": "second"})
-        return {"by": "first"}
-
-    with pytest.raises(ConcurrentChange):
-        first.update(overtaken)
-    assert first.read() == {"by": "second"}
-
-
-def test_a_busy_writer_empties_only_its_own_old_copies(warehouse, monkeypatch):
-    monkeypatch.setattr(journal, "COPIES_KEPT", 3)
-    idle, busy = (Journal(each.files, "notes") for each in (warehouse, warehouse.reopen()))
-    idle.update(lambda _: {"count": 0})
-    for writer in [busy] * 20 + [idle]:
-        writer.update(lambda document: {"count": document["count"] + 1})
-
-    assert Journal(warehouse.files, "notes").read() == {"count": 21}
-    files = warehouse.files
-    with_content = [name for name in files.children("notes") if files.read_text(f"notes/{name}")]
-    assert [int(name.removesuffix(".json")) for name in with_content] == [1, 19, 20, 21, 22]
+def test_the_five_hundredth_commit_reads_and_writes_no_more_than_the_first(
+    warehouse, table, monkeypatch
+):
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.files, "read_text", None)
+        patch.setattr(warehouse.files, "children", None)
+        for number in range(500):
+            table.commit("insert", progress={"batch": number})
+    sizes = [size for _, size, _ in sorted(warehouse.files.walk("logs"))]
+    assert len(sizes) == 501 and sizes[-1] < sizes[1] + 10
+    assert warehouse.reopen().table(NAME).history.progress == {"batch": 499}
+    assert table.versions().count() == 501

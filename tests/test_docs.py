@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tillhouse.cli import main
-from tillhouse.plans.staging import ship
+from tillhouse.plans.staging import restore_files
 from tillhouse.registry import all_jobs
 from tillhouse.warehouse.core import Warehouse
 
@@ -17,7 +17,7 @@ REPOSITORY = Path(__file__).parent.parent
 @pytest.fixture
 def example(spark, data_dir, tmp_path):
     """The README's first example in a language, with its paths pointed at a small stage."""
-    ship(spark, data_dir, stage_url=str(tmp_path / "stage")).deliver()
+    restore_files(spark, data_dir, stage_url=str(tmp_path / "stage"))
 
     def example(language: str) -> str:
         code = re.search(f"```{language}\n(.*?)```", (REPOSITORY / "README.md").read_text(), re.S)
@@ -40,6 +40,7 @@ def test_the_shell_example_runs(spark, example, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     for line in re.findall("^python -m tillhouse (.*)", example("sh"), re.M):
         if "STATEMENT_ID" in line:
-            (statement_id,) = warehouse.table("trial.raw_pos.menu").history.current.statement_ids
+            versions = warehouse.table("trial.raw_pos.menu").versions().collect()
+            (statement_id,) = max(versions).statement_ids
             line = line.replace("STATEMENT_ID", statement_id)
         assert main(shlex.split(line.replace("$W", f"--warehouse {warehouse.files.root}"))) == 0

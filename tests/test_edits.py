@@ -14,6 +14,7 @@ from tillhouse.plans.raw_layer import warehouse_with
 from tillhouse.schemas import MONEY, Field
 from tillhouse.sources.tables import literal_rows, read_table
 from tillhouse.warehouse import edits
+from tillhouse.warehouse.folders import by_month
 
 NAME = "shop.raw.things"
 FIELDS = (Field("id", "bigint", max_digits=3), Field("code", max_length=2))
@@ -81,14 +82,26 @@ def test_a_purge_rewrites_only_the_month_of_its_cutoff(spark, warehouse):
     kept = [None, cutoff, datetime(2025, 12, 31, 12)]
     old = [datetime(2024, 1, 1), datetime(2025, 7, 4, 11, 59, 59, 999999)]
     rows = literal_rows(spark, [[moment] for moment in kept + old], "order_ts timestamp_ntz")
-    orders = warehouse.create_table_as(NAME, rows, month_column="order_ts")
+    orders = warehouse.create_table_as(NAME, rows, slice_by=by_month("order_ts"))
 
+    files = set(orders.read().inputFiles())
     assert procedures.purge_orders(orders) == 2
     assert values(orders.read(), "order_ts") == kept
-    assert [part.slice_id for part in orders.history.current.added] == ["202507"]
+    assert all("=202507/" in file for file in set(orders.read().inputFiles()) - files)
     assert procedures.purge_orders(orders) == 0
 
 
+def test_a_statement_about_one_row_rewrites_one_file(spark, warehouse):
+    table = warehouse.create_table_as(NAME, spark.range(0, 80, 1, 8))
+    files = set(table.read().inputFiles())
+    assert edits.delete(table, F.col("id") == 5) == 1
+    assert len(files & set(table.read().inputFiles())) == 7
+    assert edits.update(table, {"id": F.lit(5)}, F.col("id") == 79) == 1
+    assert len(files & set(table.read().inputFiles())) == 6
+    assert values(warehouse.reopen().read(NAME)) == list(range(79))
+    assert values(table.read(0)) == list(range(80))
+
+
 def test_purging_lines_twice_deletes_nothing_more(spark, awkward_dir):
     warehouse = warehouse_with(spark, awkward_dir, ["order_header", "order_detail"])
     lines, orders = warehouse.tables().values()

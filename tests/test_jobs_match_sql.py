@@ -41,7 +41,8 @@ def outcomes(spark, request):
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 def test_a_job_matches_its_sql(outcomes, job, tables):
-    if job is time_travel.orders_before_statement and tables == "empty_dir":
+    needs_statement = job in (time_travel.orders_before_statement, time_travel.undo_statement)
+    if needs_statement and tables == "empty_dir":
         with pytest.raises(LookupError, match="no statement"):
             outcomes[job, tables].result()
     else:

@@ -2,23 +2,40 @@
 
 import json
 from dataclasses import replace
+from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, query, values, write_files
-from tillhouse.errors import ConcurrentChange, LoadAborted, NotFound
-from tillhouse.plans import build, loads, loads_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    query,
+    settings,
+    values,
+    write_files,
+    write_one_sale,
+    write_rows,
+    write_tables,
+)
+from tillhouse.errors import LoadAborted, NotFound
+from tillhouse.plans import build, catch_up, load_audits, loads, loads_sql
 from tillhouse.plans.model import raw_name
 from tillhouse.schemas import FILE_PATH, LOAD_RUN, Field
-from tillhouse.sources.records import CsvFormat
+from tillhouse.sources.records import CsvFormat, format_records
 from tillhouse.sources.stage import Stage
-from tillhouse.warehouse import loading, stages
+from tillhouse.sources.tables import literal_rows
+from tillhouse.warehouse import loading, merging, stages
+from tillhouse.warehouse.cloning import clone_table
+from tillhouse.warehouse.folders import by_month
+from tillhouse.warehouse.history import Content
 from tillhouse.warehouse.loading import OnError, begin_load, copy_into
-from tillhouse.warehouse.storage import unused_folders
+from tillhouse.warehouse.storage import unused_files
 
 NAME = "shop.raw.things"
 FIELDS = (Field("id", "bigint"), Field("note"))
+STAGED_AT = datetime(2026, 1, 5)
 
 
 @pytest.fixture
@@ -36,6 +53,11 @@ def table(warehouse):
     return warehouse.create_table(NAME, (*FIELDS, FILE_PATH, LOAD_RUN))
 
 
+def staged(file_path: str, *lines: str) -> list[dict]:
+    file = {"file_path": file_path, "staged_at": STAGED_AT}
+    return [{**file, "line_no": number, "line_text": line} for number, line in enumerate(lines, 1)]
+
+
 def logged(table):
     return loading.load_log(table).select("file_name", "rows_loaded", "error_count", "status")
 
@@ -62,7 +84,6 @@ def test_good_records_load_and_bad_ones_are_set_aside(table, stage, folder):
 
 def test_later_runs_take_only_new_and_changed_files(table, stage, folder, monkeypatch):
     monkeypatch.setattr(loading, "FILES_PER_SCAN", 2)
-    monkeypatch.setattr(loading, "MAX_LOG_FOLDERS", 1)
     write_files(folder, {"a.csv": "1,\n", "b.csv": "2,\n"})
     copy_into(table, stage)
     write_files(folder, {"b.csv": "22,\n", "c[1].csv": "1,\n", "d/e.csv": "4,\n"})
@@ -82,7 +103,7 @@ def test_a_strict_load_stores_nothing_and_can_be_repeated(warehouse, table, stag
     with pytest.raises(LoadAborted):
         copy_into(table, stage)
     assert table.read().isEmpty()
-    assert unused_folders(warehouse).isEmpty()
+    assert unused_files(warehouse).isEmpty()
     assert_same_rows(
         logged(table), [("good.csv", 0, 0, "Load failed"), ("bad.csv", 0, 1, "Load failed")]
     )
@@ -100,16 +121,87 @@ def test_a_stopped_load_is_invisible_and_the_restart_loads_once(warehouse, table
     copy_into(restarted.table(NAME), stage)
     assert values(table.read()) == [1, 1]
     assert logged(table).count() == 1
-    assert unused_folders(restarted).count() == 1
+    assert unused_files(restarted).count() == 1
 
 
-def test_of_two_overlapping_loads_only_one_commits(warehouse, table, stage, folder):
+def test_a_clone_of_an_early_version_goes_on_with_the_next_run_number(
+    warehouse, table, stage, folder
+):
+    for _ in range(34):
+        copy_into(table, stage)
+    clone = clone_table(warehouse, NAME, "shop.raw.copy", version=33)
     write_files(folder, {"a.csv": "1,\n"})
-    slow = begin_load(table, stage)
-    copy_into(warehouse.reopen().table(NAME), stage)
-    with pytest.raises(ConcurrentChange):
-        slow.finish()
-    assert values(table.read()) == [1]
+    copy_into(clone, stage)
+    assert values(clone.read(), "load_run") == [34]
+
+
+def test_files_that_spark_passes_over_are_listed_and_logged_once(table, stage, folder):
+    skipped = {"_a.csv": "2,\n", "in/.b.csv": "3,\n", "_old/c.csv": "4,\n", "empty.csv": ""}
+    write_files(folder, {"good.csv": "1,\n", **skipped})
+    for _ in range(2):
+        copy_into(table, stage)
+    listing = stage.list_files().select("file_path", "skipped")
+    assert_same_rows(listing, [("good.csv", False), *((name, True) for name in skipped)])
+    assert_same_rows(
+        logged(table),
+        [("good.csv", 1, 0, "Loaded"), *((name, None, None, "Skipped") for name in skipped)],
+    )
+
+
+def test_quoted_line_breaks_load_on_request_however_a_file_is_split(spark, table, stage, folder):
+    random = Random(3)
+    pieces = ["\n", "\n\n", "\r\n", '"', ",", "\\N", "é", "a long stretch of text"]
+    rows = [(n, "".join(random.choices(pieces, k=n % 20))) for n in range(300)] + [(None, None)] * 2
+    records = format_records(literal_rows(spark, rows, "id long, note string"))
+    records.coalesce(1).write.text(str(folder))
+    write_files(folder, {"broken.csv": '7,"a"\n8,"never closed\n9,b\n'})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        copy_into(table, replace(stage, file_format=CsvFormat(multi_line=True)), OnError.CONTINUE)
+    assert_same_rows(table.read().select("id", "note"), [*rows, (7, "a")])
+    assert values(loading.rejected_records(table), "line_text") == ['8,"never closed\n9,b']
+    assert values(loading.load_log(table).where("settled"), "rows_parsed") == [2, 302]
+
+
+def test_a_byte_order_mark_is_ignored_by_the_load_and_by_its_audit(spark, tmp_path):
+    lines = staged("raw_pos/truck/a.csv", "\ufeff1" + "," * 13)
+    data_dir = write_tables(tmp_path, stage_lines=lines)
+    assert values(loads.truck_stage_load(spark, data_dir), "truck_id") == [1]
+    assert load_audits.load_rejected_records(spark, data_dir).isEmpty()
+
+
+def test_a_replay_restates_only_the_files_that_it_rescued_from(table, stage, folder):
+    write_files(folder, {"short.csv": "1,a\n2\n", "mixed.csv": "3,c\n4;d\n"})
+    copy_into(table, stage, OnError.CONTINUE)
+    loading.replay_rejects(table, replace(stage, file_format=CsvFormat(";")))
+    assert_same_rows(
+        logged(table), [("short.csv", 1, 1, "Partially loaded"), ("mixed.csv", 2, 0, "Loaded")]
+    )
+    assert values(loading.load_log(table), "rows_parsed") == [2, 2]
+
+
+def test_a_stopped_catch_up_is_finished_without_doubling_a_row(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    data_dir, order = write_one_sale(tmp_path), "{},1,1,1" + "," * 12 + "7"
+    lines = staged("raw_pos/order_header/done.csv", order.format(2))
+    lines += staged("raw_pos/order_header/new.csv", order.format(3), order.format(4), "bad")
+    attempt = {"file_name": lines[0]["file_path"], "status": "Loaded", "last_load_time": STAGED_AT}
+    change = {"change_id": 1, "statement_id": "s", "committed_at": STAGED_AT, "op": "DELETE"}
+    added = {
+        "stage_lines": lines, "copy_history": [attempt], "order_changes": [change | {"order_id": 4}]
+    }
+    for name, rows in added.items():
+        write_rows(tmp_path / f"{name}.parquet/first.parquet", name, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(merging, "apply_feed", None)
+        catch_up.warehouse_catch_up(spark, data_dir, warehouse=warehouse)
+    report = catch_up.warehouse_catch_up(spark, data_dir, warehouse=warehouse.reopen())
+    assert_same_rows(
+        report.where("table_name = 'order_header'"), [("order_header", 2, 0, 3, 0, 0, 2, 12)]
+    )
+    metrics = warehouse.read("main.analytics.customer_loyalty_metrics_v")
+    assert values(metrics, "total_sales") == [12]
 
 
 def test_a_replay_rescues_malformed_records_once(table, stage, folder):
@@ -132,9 +224,9 @@ def test_a_replay_rescues_malformed_records_once(table, stage, folder):
 
 def test_a_load_keeps_the_months_of_its_table_apart(warehouse, stage, folder):
     write_files(folder, {"a.csv": "2026-01-31\n2026-02-01\n\\N\n2026-02-30\n"})
-    table = warehouse.create_table(NAME, [Field("day", "date")], month_column="day")
+    table = warehouse.create_table(NAME, [Field("day", "date")], slice_by=by_month("day"))
     copy_into(table, stage, OnError.CONTINUE)
-    assert [part.slice_id for part in table.history.data_parts()] == ["0", "202601", "202602"]
+    assert [part.slice for part in table.history.parts(Content.ROWS)] == ["0", "202601", "202602"]
     assert_same_rows(logged(table), [("a.csv", 3, 1, "Partially loaded")])
 
 

@@ -4,13 +4,19 @@ from decimal import Decimal
 
 import pytest
 
-from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, bag, settings, values, write_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    bag,
+    settings,
+    values,
+    write_one_sale,
+    write_rows,
+    write_tables,
+)
 from tillhouse.functions.documents import parse_document, type_of
 from tillhouse.functions.routines import register_routines
 from tillhouse.plans import documents, loyalty, maintenance, menu, sales, views
 from tillhouse.plans.load_audits import latest_loads
-from tillhouse.sources.metastore import declare_source_tables
 from tillhouse.sources.tables import literal_rows, read_table, register_tables
 
 KINDS = {
@@ -90,20 +96,30 @@ def test_a_preview_is_part_of_its_table(spark, request, tables):
     assert preview <= whole
 
 
-def test_published_views_carry_comments_and_follow_their_tables(spark, tmp_path):
-    for name, rows in awkward_tables().items():
-        write_rows(tmp_path / f"it's here/{name}.parquet/first.parquet", name, rows)
-    data_dir = str(tmp_path / "it's here")
-    lines = views.analytics_orders(spark, data_dir).count()
-    total = views.loyalty_metrics(spark, data_dir).groupBy().sum("total_sales").first()[0]
-    assert lines and total
-
-    (orders,) = declare_source_tables(spark, data_dir, ["order_header"]).values()
-    spark.sql(f"INSERT INTO {orders} SELECT * FROM {orders}")
-    for session, layer in [(spark, "harmonized"), (spark.newSession(), "analytics")]:
-        assert session.table(f"{layer}.orders_v").count() == 2 * lines
-        metrics = session.table(f"{layer}.customer_loyalty_metrics_v")
-        assert metrics.groupBy().sum("total_sales").first()[0] == 2 * total
+def test_routines_see_a_file_that_was_added_from_outside_spark(spark, tmp_path):
+    data_dir = write_one_sale(tmp_path)
+    assert menu.menu_price_functions(spark, data_dir).first().max_price == 5
+    views.publish_menu_routines(spark, data_dir, "prices")
+    listings = [{"sale_price_usd": price} for price in (2, 9)]
+    write_rows(tmp_path / "menu.parquet/more.parquet", "menu", listings)
+    calls = "SELECT {0}min_menu_price(), {0}max_menu_price(), {0}max_menu_price_converted(2)"
+    assert_same_rows(spark.sql(calls.format("")), [(2, 9, 18)])
+    assert_same_rows(spark.newSession().sql(calls.format("prices.")), [(2, 9, 18)])
+
+
+def test_published_views_carry_comments_and_see_files_added_from_outside_spark(spark, tmp_path):
+    folder = tmp_path / "it's `here` {a,b}"
+    data_dir = write_one_sale(folder)
+    assert views.analytics_orders(spark, data_dir).count() == 1
+    assert values(views.loyalty_metrics(spark, data_dir), "total_sales") == [5]
+
+    orders = folder / "order_header.parquet"
+    (orders / "again.parquet").write_bytes((orders / "first.parquet").read_bytes())
+    for session, layer in [
+        (spark, "harmonized"), (spark, "analytics"), (spark.newSession(), "analytics")
+    ]:
+        assert session.table(f"{layer}.orders_v").count() == 2
+        assert values(session.table(f"{layer}.customer_loyalty_metrics_v"), "total_sales") == [10]
     for view in ("orders_v", "customer_loyalty_metrics_v"):
         assert "customer" in spark.catalog.getTable(f"analytics.{view}").description
 

@@ -1,84 +1,182 @@
-"""Keyed changes, and the tables that are refreshed from them, agree with a full recomputation."""
+"""Change feeds lose no commit and move no time, and any mix of statements keeps its history."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, bag
-from tillhouse.operators.changes import as_changes
-from tillhouse.plans import incremental, model
-from tillhouse.plans.raw_layer import warehouse_with
+from tests.support import assert_matches_sql, assert_same_rows, bag, values, write_tables
+from tillhouse.errors import LateCommit, NotFound
+from tillhouse.plans import procedures, time_travel
+from tillhouse.plans.raw_layer import declare_raw_table, warehouse_with
 from tillhouse.plans.time_travel import ORDERS
 from tillhouse.plans.time_travel_sql import CURRENT_ORDERS
-from tillhouse.schemas import RAW_TABLES, Field, ddl, fields_of
-from tillhouse.sources.tables import literal_rows, read_table, read_tables
+from tillhouse.schemas import Field, ddl
+from tillhouse.sources.tables import literal_rows, read_table
 from tillhouse.warehouse import edits, merging, retention, storage
 from tillhouse.warehouse.cloning import clone_table
-from tillhouse.warehouse.history import Content
-from tillhouse.warehouse.materialized import refresh_join
+from tillhouse.warehouse.folders import by_month
 
 FIELDS = (Field("id", "bigint"), Field("amount", "bigint"))
 DATED_FIELDS = (*FIELDS, Field("day", "date"))
-STATEMENTS = ["insert", "insert", "delete", "update", "compact", "swap", *["merge"] * 6]
-CHANGES = "id bigint, amount bigint, _commit bigint, _position bigint, _deleted boolean"
+FEED = "change_id bigint, statement_id string, committed_at timestamp_ntz, op string"
+STATEMENTS = ["insert", "insert", "delete", "update", "compact", "swap", *["merge"] * 3]
+JANUARY, FEBRUARY, APRIL = (datetime(2026, month, 1) for month in (1, 2, 4))
 
 
 class Stopped(Exception):
     pass
 
 
-@pytest.fixture
-def table(warehouse):
-    return warehouse.create_table("shop.raw.things", FIELDS, key=["id"], retention_days=3)
+def order_tables(folder, changes: list[tuple], order_ids=(1, 2)) -> str:
+    """Orders with a total of 10, and changes as (time, statement, op, order id, total)."""
+    columns = ("committed_at", "statement_id", "op", "order_id", "order_total")
+    return write_tables(
+        folder,
+        order_header=[{"order_id": key, "order_total": 10} for key in order_ids],
+        order_changes=[dict(zip(columns, row), change_id=n) for n, row in enumerate(changes)],
+    )
 
 
-@pytest.fixture
-def orders(spark, warehouse, awkward_dir):
-    return warehouse_with(spark, awkward_dir, ["order_header"], warehouse).table(ORDERS)
+def totals(orders):
+    return orders.select("order_id", "order_total")
 
 
 def test_a_stopped_feed_goes_on_with_the_first_commit_not_applied(
-    spark, warehouse, orders, awkward_dir
+    spark, warehouse, awkward_dir, monkeypatch
 ):
+    orders = warehouse_with(spark, awkward_dir, ["order_header"], warehouse).table(ORDERS)
     feed = read_table(spark, awkward_dir, "order_changes")
 
     def stop_after_two():
-        if orders.history.current.number == 2:
+        if orders.version == 2:
             raise Stopped
 
     with pytest.raises(Stopped):
         merging.apply_feed(orders, feed, stop_after_two)
     restarted = warehouse.reopen().table(ORDERS)
+    monkeypatch.setattr(merging, "COMMITS_PER_PASS", 3)
     assert merging.apply_feed(restarted, feed) == 4
     assert merging.apply_feed(restarted, feed) == 0
     assert_matches_sql(restarted.read(), awkward_dir, CURRENT_ORDERS)
-    assert restarted.history.parts(None, Content.ROWS) == restarted.history.parts(0)
+    assert_same_rows(restarted.read(0), read_table(spark, awkward_dir, "order_header"))
+
+
+@pytest.mark.parametrize(
+    ("late", "order_ids"),
+    [((JANUARY, "s1", "DELETE", 1, None), [2]), ((FEBRUARY, "s2", "INSERT", 3, 30), [1, 2, 3])],
+    ids=["an earlier commit", "a commit that has grown"],
+)
+def test_a_late_commit_is_refused_until_the_table_is_set_back(
+    spark, warehouse, tmp_path, late, order_ids
+):
+    applied = [(JANUARY - timedelta(1), "s0", "UPDATE", 2, 15), (FEBRUARY, "s2", "UPDATE", 2, 20)]
+    time_travel.order_changes_merge(spark, order_tables(tmp_path, applied), warehouse=warehouse)
+    data_dir = order_tables(tmp_path, [*applied, late, (APRIL, "s3", "UPDATE", 2, 40)])
+    with pytest.raises(LateCommit, match=str(late[0])):
+        time_travel.order_changes_merge(spark, data_dir, warehouse=warehouse.reopen())
+    assert_same_rows(totals(warehouse.read(ORDERS)), [(1, 10), (2, 20)])
+
+    clone_table(warehouse, ORDERS, ORDERS, version=1, replace=True)
+    merged = time_travel.order_changes_merge(spark, data_dir, warehouse=warehouse)
+    assert values(merged, "order_id") == order_ids
+
+
+def test_reads_by_time_go_by_the_feed_whenever_the_table_was_written(
+    spark, warehouse, tmp_path, clock
+):
+    clock.advance(days=300)
+    changes = [(FEBRUARY, "s1", "UPDATE", 1, 20), (APRIL, "s2", "UPDATE", 1, 30)]
+    data_dir = order_tables(tmp_path, changes)
+    orders = declare_raw_table(warehouse, "order_header")
+    for key in (1, 2):
+        edits.insert(orders, read_table(spark, data_dir, "order_header").where(f"order_id = {key}"))
+    assert storage.compact(orders)
+    orders.recorded_read()
+
+    for job in (time_travel.orders_as_of_timestamp, time_travel.clone_at_offset):
+        assert_same_rows(totals(job(spark, data_dir, warehouse=warehouse)), [(1, 20), (2, 10)])
+    differences = time_travel.order_version_diff(spark, data_dir, warehouse=warehouse)
+    assert_same_rows(differences, [(1, "updated", 1, 1, 20, 30)])
+    assert_same_rows(totals(orders.read(orders.version_as_of(JANUARY))), [(1, 10), (2, 10)])
+    assert values(orders.versions(), "committed_at") == [None, None, None, FEBRUARY, APRIL]
 
 
 def test_commits_keep_their_order_in_the_hour_that_the_session_zone_skips(spark, warehouse):
     times = [datetime(2026, 3, 8, 2, 30, 0, 1), datetime(2026, 3, 8, 3, 10)]
-    columns = "change_id bigint, statement_id string, committed_at timestamp_ntz, op string"
     rows = [(number, f"s{number}", at, "UPDATE", 1, number) for number, at in enumerate(times)]
-    table = warehouse.create_table("shop.raw.old", FIELDS, key=["id"], at=datetime.min)
-    merging.apply_feed(table, literal_rows(spark, rows, f"{columns}, id bigint, amount bigint"))
-    assert [version.committed_at for version in table.history.versions[1:]] == times
+    table = warehouse.create_table("shop.raw.old", FIELDS, key=["id"])
+    merging.apply_feed(table, literal_rows(spark, rows, f"{FEED}, {ddl(FIELDS)}"))
+    assert values(table.versions(), "committed_at") == [None, *times]
     assert_same_rows(table.read(), [(1, 1)])
 
 
-def change_at_random(chance: random.Random, table, rows: list[tuple], commit: int) -> list[tuple]:
+def test_an_undo_keeps_the_work_of_other_statements(spark, warehouse, tmp_path):
+    changes = [
+        (JANUARY, "first", "UPDATE", 2, 15),
+        (FEBRUARY, "beside", "UPDATE", 5, 50),
+        *((FEBRUARY, "wrong", "UPDATE", key, 99) for key in (2, 3, 4, 5)),
+        (FEBRUARY, "wrong", "DELETE", 1, None),
+        (APRIL, "later", "UPDATE", 3, 30),
+    ]
+    data_dir = order_tables(tmp_path, changes, order_ids=(1, 1, 2, 3, None))
+    report = time_travel.undo_statement(spark, data_dir, statement_id="wrong", warehouse=warehouse)
+    assert_same_rows(
+        report,
+        [
+            (1, "restored", 0, 2, None, 20),
+            (2, "restored", 1, 1, 99, 15),
+            (3, "superseded", 1, 1, 30, 30),
+            (4, "restored", 1, 0, 99, None),
+            (5, "restored", 1, 1, 99, 50),
+        ],
+    )
+    assert values(warehouse.table(ORDERS).read(3), "order_total") == [10, 30, 99, 99, 99]
+
+    time_travel.undo_statement(spark, data_dir, statement_id="wrong", warehouse=warehouse)
+    assert values(warehouse.read(ORDERS), "order_total") == [10, 10, 10, 15, 30, 50]
+    with pytest.raises(NotFound):
+        time_travel.undo_statement(spark, data_dir, statement_id="WRONG", warehouse=warehouse)
+
+
+def test_a_purge_after_a_merge_leaves_the_files_of_newer_months_alone(spark, warehouse, tmp_path):
+    placed = [
+        {"order_id": n, "order_ts": datetime(2025, n // 2, 1 + n % 2 * 20)} for n in range(2, 26)
+    ]
+    change = {
+        "change_id": 1, "statement_id": "s", "committed_at": APRIL, "op": "UPDATE", **placed[-3]
+    }
+    data_dir = write_tables(tmp_path, order_header=placed, order_changes=[change])
+    warehouse_with(spark, data_dir, ["order_header"], warehouse, by_month=True)
+    orders = warehouse.table(ORDERS)
+    files = [set(orders.read().inputFiles())]
+    merging.apply_feed(orders, read_table(spark, data_dir, "order_changes"))
+    files.append(set(orders.read().inputFiles()))
+    assert procedures.purge_orders(orders, keep_days=190) == 11
+    files.append(set(orders.read().inputFiles()))
+
+    def months_of(paths: set[str]) -> list[int]:
+        return sorted(int(path.split("=")[-1][4:6]) for path in paths)
+
+    assert months_of(files[0] - files[1]) == [11]
+    assert months_of(files[1] - files[2]) == [1, 2, 3, 4, 5, 6]
+    assert months_of(files[2] - files[1]) == [6]
+    assert [rows.count() for rows in merging.differing_rows(orders, 0, 1)] == [1, 1]
+
+
+def change_at_random(chance: random.Random, table, rows: list[tuple], step: int) -> list[tuple]:
     """Run one statement on a table of (id, amount, day), and return the rows it should leave."""
     ids = chance.sample([None, 1, 2, 3, 4], 2)
-    new = [(key, commit, date(2026, chance.randint(1, 2), 1)) for key in ids]
+    new = [(key, step, date(2026, chance.randint(1, 2), 1)) for key in ids]
     others = [row for row in rows if row[0] not in ids]
 
-    def frame(given: list[tuple]):
-        return literal_rows(table.spark, given, ddl(DATED_FIELDS)).coalesce(1)
+    def frame(given: list[tuple], before: str = ""):
+        return literal_rows(table.spark, given, before + ddl(DATED_FIELDS))
 
     match chance.choice(STATEMENTS):
         case "insert":
-            edits.insert_values(table, new)
+            edits.insert(table, frame(new))
             return rows + new
         case "delete":
             edits.delete(table, F.col("id") == 2)
@@ -90,175 +188,47 @@ def change_at_random(chance: random.Random, table, rows: list[tuple], commit: in
             merging.replace_keys(table, frame(new).select("id"), frame(new[:1] * 2))
             return others + new[:1] * 2
         case "merge":
-            deletion = as_changes(frame(new[1:]), commit, deleted=True)
-            merging.merge_changes(table, as_changes(frame(new[:1]), commit).union(deletion))
+            commit = "s", JANUARY + timedelta(step)
+            changes = [(1, *commit, "UPDATE", *new[0]), (2, *commit, "DELETE", *new[1])]
+            merging.apply_feed(table, frame(changes, f"{FEED}, "))
             return others + new[:1]
-    merging.compact(table)
+    storage.compact(table)
     return rows
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_any_mix_of_statements_and_expiries_keeps_all_retained_versions(
-    warehouse, clock, monkeypatch, seed
-):
-    monkeypatch.setattr(merging, "MAX_CHANGE_FOLDERS", 2)
+def test_any_mix_of_statements_and_expiries_keeps_all_retained_versions(warehouse, clock, seed):
     chance = random.Random(seed)
-    layout = {"key": ["id"], "month_column": "day" if seed % 2 else None}
+    layout = {"key": ["id"], "slice_by": by_month("day") if seed % 2 else None}
     table = warehouse.create_table("shop.raw.dated", DATED_FIELDS, retention_days=3, **layout)
     rows, states, clones = [], {0: []}, []
-    for commit in range(1, 15):
+    for step in range(1, 15):
         clock.advance(days=1)
-        rows = change_at_random(chance, table, rows, commit)
-        states[table.history.current.number] = rows
-        if commit % 6 == 0:
-            clones.append((clone_table(warehouse, "shop.raw.dated", f"shop.raw.c{commit}"), rows))
-        if chance.random() < 0.4 or commit == 14:
+        states[table.version] = rows = change_at_random(chance, table, rows, step)
+        if step % 6 == 0:
+            clones.append((clone_table(warehouse, "shop.raw.dated", f"shop.raw.c{step}"), rows))
+        if chance.random() < 0.4 or step == 14:
             retention.expire_history(table)
             storage.free_storage(warehouse)
-            for version in table.history.versions:
-                assert_same_rows(table.read(version.number), states[version.number])
+            for version in range(table.history.oldest_version, table.version + 1):
+                assert_same_rows(table.read(version), states[version])
     for clone, cloned_rows in clones:
         assert_same_rows(clone.read(), cloned_rows)
-    assert storage.unused_folders(warehouse).isEmpty()
+    assert storage.unused_files(warehouse).isEmpty()
 
-    oldest, current = table.history.versions[0].number, table.history.current.number
-    before, after = map(bag, merging.differing_rows(table, oldest, current))
+    oldest = table.history.oldest_version
+    before, after = map(bag, merging.differing_rows(table, oldest, table.version))
     assert bag(states[oldest]) - before + after == bag(rows)
 
 
-def test_a_late_change_loses_even_after_folders_were_merged_and_scrubbed(
-    spark, table, clock, monkeypatch
-):
-    monkeypatch.setattr(merging, "MAX_CHANGE_FOLDERS", 2)
-    for change in [(1, None, 9, 0, True), (2, 20, 9, 0, False), (3, 30, 9, 0, False)]:
-        merging.merge_changes(table, literal_rows(spark, [change], CHANGES))
-    retention.expire_history(table, clock.advance(days=30))
-    late = [(1, 1, 5, 0, False), (2, 2, 5, 0, False), (3, 31, 9, 1, False)]
-    merging.merge_changes(table, literal_rows(spark, late, CHANGES))
-    assert_same_rows(table.read(), [(2, 20), (3, 31)])
-
-
-def test_versions_are_compared_in_full_after_a_rewrite(table):
+def test_versions_are_compared_in_full_after_a_rewrite(warehouse):
+    table = warehouse.create_table("shop.raw.things", FIELDS)
     edits.insert_values(table, [(1, 5), (2, 5), (2, 5), (3, None), (None, 1)])
     edits.delete(table, F.col("amount").isNull() | F.col("id").isNull())
     edits.insert_values(table, [(2, 5), (4, 1)])
+    grown = [(2, "updated", 2, 3, 10, 15), (4, "inserted", 0, 1, None, 1)]
+    assert_same_rows(merging.diff_versions(table, 2, 3, "id", "amount"), grown)
     assert_same_rows(
         merging.diff_versions(table, 1, 3, "id", "amount"),
-        [
-            (2, "updated", 2, 3, 10, 15),
-            (3, "deleted", 1, 0, None, None),
-            (4, "inserted", 0, 1, None, 1),
-        ],
+        [*grown, (3, "deleted", 1, 0, None, None)],
     )
-
-
-def test_stored_metrics_equal_the_view_after_every_refresh(spark, warehouse, orders, awkward_dir):
-    customers = read_table(spark, awkward_dir, "customer_loyalty")
-    metrics = incremental.metrics_table(warehouse)
-
-    def refresh_and_check():
-        assert incremental.refresh_metrics(metrics, orders, customers)
-        assert not incremental.refresh_metrics(metrics, orders, customers)
-        tables = {"order_header": orders.read(), "customer_loyalty": customers}
-        assert_same_rows(metrics.read(), model.run_query(spark, model.LOYALTY_METRICS, tables))
-
-    refresh_and_check()
-    merging.apply_feed(orders, read_table(spark, awkward_dir, "order_changes"), refresh_and_check)
-    assert metrics.history.current.operation == "merge"
-    edits.delete(orders, F.col("customer_id") < 10)
-    refresh_and_check()
-
-
-def test_the_ledger_balances_after_every_kind_of_change(
-    spark, warehouse, orders, awkward_dir, clock
-):
-    ledger = warehouse.create_table("main.analytics.ledger", incremental.LEDGER_FIELDS)
-
-    def post_and_check():
-        assert incremental.post_to_ledger(ledger, orders)
-        assert not incremental.post_to_ledger(ledger, orders)
-        days = orders.read().groupBy("truck_id", F.col("order_ts").cast("date"))
-        totals = days.agg(F.count("*"), F.zeroifnull(F.sum("order_total")))
-        assert_same_rows(incremental.ledger_balances(ledger), totals)
-
-    post_and_check()
-    merging.apply_feed(orders, read_table(spark, awkward_dir, "order_changes"), post_and_check)
-    edits.delete(orders, F.col("truck_id") == 1)
-    post_and_check()
-    assert ledger.history.current.operation == "insert"
-
-    edits.delete(orders, F.col("truck_id") == 2)
-    retention.expire_history(orders, clock.advance(days=365))
-    post_and_check()
-    assert ledger.history.current.operation == "overwrite"
-
-
-def test_compaction_puts_small_files_together_and_leaves_large_ones(spark, table, monkeypatch):
-    monkeypatch.setattr(merging, "SMALL_FILE_BYTES", 5000)
-    edits.insert(table, spark.range(0, 5000, 1, 1).withColumn("amount", F.xxhash64("id")))
-    (large,) = table.history.data_parts()
-    for number in (1, 2):
-        edits.insert_values(table, [(number, number)])
-    before = table.read()
-
-    assert merging.compact(table)
-    assert not merging.compact(table)
-    assert large in table.history.data_parts()
-    assert len(table.read().inputFiles()) == 2
-    assert_same_rows(table.read(), before)
-
-
-def test_stored_order_lines_equal_the_view_after_every_commit(
-    spark, warehouse, orders, awkward_dir
-):
-    tables = read_tables(spark, awkward_dir, RAW_TABLES)
-
-    def view():
-        current = {**tables, "order_header": orders.read()}
-        return model.run_query(spark, model.ANALYTICS_ORDER_LINES, current)
-
-    stored = warehouse.create_table("main.analytics.lines", fields_of(view()), key=["order_id"])
-
-    def refresh_and_check():
-        assert incremental.refresh_order_lines(stored, orders, tables)
-        assert not incremental.refresh_order_lines(stored, orders, tables)
-        assert_same_rows(stored.read(), view())
-
-    refresh_and_check()
-    merging.apply_feed(orders, read_table(spark, awkward_dir, "order_changes"), refresh_and_check)
-    assert not any(version.removed for version in stored.history.versions)
-
-
-def test_a_replacement_overrules_earlier_changes_but_not_later_ones(spark, warehouse):
-    table = warehouse.create_table("shop.raw.dated", DATED_FIELDS, key=["id"], month_column="day")
-
-    def merge(*changes):
-        rows = literal_rows(spark, changes, CHANGES).withColumn("day", F.lit(None).cast("date"))
-        merging.merge_changes(table, rows)
-
-    merge((1, 10, 9, 0, False), (2, 20, 9, 0, False), (3, 30, 9, 0, False))
-    merging.replace_keys(table, spark.range(1, 3), table.read().limit(0))
-    merge((2, 21, 0, 0, False))
-    assert_same_rows(table.read().drop("day"), [(2, 21), (3, 30)])
-
-
-def test_a_stored_join_follows_both_sides_in_any_order(warehouse):
-    left, right = (warehouse.create_table(f"shop.raw.{name}", FIELDS) for name in ("a", "b"))
-    stored = warehouse.create_table("shop.raw.pairs", (*FIELDS, Field("other", "bigint")))
-
-    def join(these, those):
-        return these.join(those.withColumnRenamed("amount", "other"), "id")
-
-    def refresh_and_check(operation):
-        assert refresh_join(stored, left, right, join)
-        assert not refresh_join(stored, left, right, join)
-        assert stored.history.current.operation == operation
-        assert_same_rows(stored.read(), join(left.read(), right.read()))
-
-    refresh_and_check("overwrite")
-    for number, grown in enumerate([[left], [right], [left, right]]):
-        for table in grown:
-            edits.insert_values(table, [(1, number), (number, number), (None, number)])
-        refresh_and_check("insert")
-    edits.delete(right, F.col("amount") == 1)
-    refresh_and_check("overwrite")

@@ -85,7 +85,6 @@ def test_a_data_folder_is_never_taken_for_a_pattern(spark, awkward_dir, tmp_path
 
 def test_a_stage_and_a_warehouse_can_lie_on_another_file_system(spark, awkward_dir):
     warehouse = Warehouse(spark, "viewfs://cluster/data/ware house")
-    assert not warehouse.files.can_concatenate()
     stage_url = "viewfs://cluster/data/stage [100%]"
     built = loads.warehouse_build(spark, awkward_dir, stage_url=stage_url, warehouse=warehouse)
     assert_matches_sql(built, awkward_dir, SQL_OF_JOB[loads.warehouse_build])

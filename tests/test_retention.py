@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.support import values
 from tillhouse.errors import HistoryUnavailable, NotFound
-from tillhouse.operators.changes import as_changes
 from tillhouse.warehouse import edits, retention, storage
 from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.history import Lifetime
-from tillhouse.warehouse.merging import merge_changes
+from tillhouse.warehouse.merging import replace_keys
 
 NAME = "shop.raw.things"
 
 
 @pytest.fixture
 def table(spark, warehouse):
-    rows = spark.range(1, 3).withColumn("note", F.concat(F.lit("note "), "id"))
+    rows = spark.range(1, 3, 1, 1).withColumn("note", F.concat(F.lit("note "), "id"))
     return warehouse.create_table_as(NAME, rows, key=["id"], retention_days=90)
 
 
@@ -41,12 +40,11 @@ def test_a_version_replaced_exactly_at_the_cutoff_stays(warehouse, table, clock)
 
 
 def test_a_row_deleted_by_key_leaves_storage_when_it_expires(spark, warehouse, table, clock):
-    deletion = spark.sql("SELECT 1L AS id, CAST(NULL AS STRING) AS note")
-    merge_changes(table, as_changes(deletion, 1, deleted=True))
+    replace_keys(table, spark.range(1, 2), table.read().limit(0))
     retention.expire_history(table, clock.advance(days=91))
     storage.free_storage(warehouse)
     files = sorted(map(str, data_files(warehouse)))
-    assert values(spark.read.schema("note string").parquet(*files), "note") == [None, "note 2"]
+    assert values(spark.read.schema("note string").parquet(*files), "note") == ["note 2"]
 
     retention.expire_history(table, clock.now)
     assert sorted(map(str, data_files(warehouse))) == files
@@ -68,8 +66,8 @@ def test_folders_of_an_earlier_run_are_reported_but_never_removed(warehouse, tab
     retention.expire_history(later.table(NAME), clock.advance(days=91))
 
     assert storage.free_storage(later) == []
-    (unused,) = storage.unused_folders(later).collect()
-    assert unused.folder == f"file:{files[0].parent}"
+    (unused,) = storage.unused_files(later).collect()
+    assert unused.file == f"file:{files[0]}"
     assert unused.bytes == sum(file.stat().st_size for file in files)
 
 

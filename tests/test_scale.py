@@ -58,7 +58,7 @@ def final_plan(rows) -> str:
         (audits.order_view_loss_audit, "order_detail", "order_id"),
         (audits.order_amount_mismatches, "order_header", "order_id"),
         (key_audits.repeated_key_audit, "order_detail", "order_detail_id"),
-        (time_travel.order_changes_merge, "order_header", "order_id"),
+        (time_travel.order_row_history, "order_header", "order_id"),
         (time_travel.order_version_diff, "order_header", "order_id"),
     ],
 )

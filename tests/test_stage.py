@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, values, write_files
 from tillhouse.schemas import STAGE_LINES, ddl
-from tillhouse.sources.archive import Shipment
+from tillhouse.sources.archive import Shipment, write_whole_files
 from tillhouse.sources.files import Files
 from tillhouse.sources.records import LINE, CsvFormat
 from tillhouse.sources.stage import Stage
@@ -19,33 +19,43 @@ def archive(spark, rows):
     return literal_rows(spark, rows, ddl(STAGE_LINES))
 
 
-def test_a_file_written_in_many_pieces_is_byte_exact(spark, tmp_path):
+def test_a_restored_file_is_byte_exact(spark, tmp_path):
     lines = [f'é{number},"x" \r' * (number % 3) for number in range(1, 301)]
     rows = [("a b/big.csv", number, EARLY, line) for number, line in enumerate(lines, 1)]
     random.Random(1).shuffle(rows)
-    stage = Shipment(archive(spark, rows), Stage(spark, str(tmp_path)), 25).deliver()
+    stage = write_whole_files(archive(spark, rows), Stage(spark, str(tmp_path)))
 
     content = "".join(f"{line}\n" for line in lines).encode()
     assert [path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()] == [content]
-    assert_same_rows(stage.list_files(), [("a b/big.csv", len(content), EARLY)])
+    assert_same_rows(stage.list_files(), [("a b/big.csv", len(content), EARLY, False)])
+
+
+def test_a_huge_file_is_shipped_by_many_tasks_on_any_file_system(spark):
+    huge = "a {b}/_c,1,2 é%41.csv.gz"
+    rows = [(huge, number, EARLY, "é") for number in range(1000)]
+    rows += [(f"a {{b}}c/{number % 20}.csv", number, LATE, "x") for number in range(2000)]
+    stage = Shipment(archive(spark, rows), "viewfs://cluster/data/pieces").deliver().under("a {b}")
+    assert_same_rows(stage.list_files(), [(huge, 3000, EARLY, False)])
+    assert len(stage.read_lines().inputFiles()) >= 3
+    assert values(stage.read_lines(), LINE) == ["é"] * 1000
 
 
 def test_files_stay_out_of_the_stage_until_their_delivery(spark, tmp_path):
     rows = [("a.csv", 1, EARLY, "a"), ("b.csv", 1, EARLY, "b"), ("b.csv", 2, LATE, "b")]
-    shipment = Shipment(archive(spark, rows), Stage(spark, str(tmp_path)))
+    shipment = Shipment(archive(spark, rows), str(tmp_path))
     assert shipment.stage.list_files().isEmpty()
     assert values(shipment.deliver(before=LATE).list_files(), "file_path") == ["a.csv"]
     for _ in range(2):
         assert values(shipment.deliver().list_files(), "file_path") == ["a.csv", "b.csv"]
 
 
-def test_a_delivery_neither_leaves_the_stage_nor_overwrites(spark, tmp_path):
+def test_a_restored_file_neither_leaves_the_stage_nor_overwrites(spark, tmp_path):
     write_files(tmp_path, {"stage/mine.csv": "mine"})
     stage = Stage(spark, str(tmp_path / "stage"))
     with pytest.raises(ValueError):
-        Shipment(archive(spark, [("../out.csv", 1, EARLY, "x")]), stage).deliver()
+        write_whole_files(archive(spark, [("../out.csv", 1, EARLY, "x")]), stage)
     with pytest.raises(FileExistsError):
-        Shipment(archive(spark, [("mine.csv", 1, EARLY, "x")]), stage).deliver()
+        write_whole_files(archive(spark, [("mine.csv", 1, EARLY, "x")]), stage)
     assert (tmp_path / "stage/mine.csv").read_text() == "mine"
     assert not (tmp_path / "out.csv").exists()
 

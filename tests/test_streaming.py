@@ -28,11 +28,13 @@ from tillhouse.sources.stage import Stage
 from tillhouse.sources.tables import read_tables, stream_table
 from tillhouse.streaming import feeds, jobs, jobs_sql
 from tillhouse.streaming.lookups import tables_for_batch
-from tillhouse.warehouse import edits, merging
+from tillhouse.warehouse import edits, storage
 from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.loading import copy_into, rejected_records
 from tillhouse.warehouse.table import Table
 
+ORDERS_AS_SENT = [Field(field.name, field.type) for field in RAW_TABLES["order_header"]]
+
 
 def run_with_crash(start, after_commit: bool) -> None:
     """Kill the stream at its next commit, just before or just after it, and then resume it."""
@@ -77,7 +79,7 @@ def test_order_lines(spark, warehouse, awkward_dir, at_rest, deliver):
     fields = fields_of(model.run_query(spark, model.ANALYTICS_ORDER_LINES, at_rest))
     table = warehouse.create_table("main.analytics.lines", fields)
     deliver("order_detail", lambda lines: feeds.start_line_enrichment(table, lines, at_rest))
-    assert table.history.current.number == 4
+    assert table.version == 4
     assert_matches_sql(table.read(), awkward_dir, views_sql.ANALYTICS_ORDERS)
 
 
@@ -86,7 +88,7 @@ def test_a_small_batch_meets_only_part_of_each_large_table(spark, data_dir):
     lines = whole["order_detail"].dropna(subset="order_id")
     lines = lines.orderBy("order_id", *lines.columns).limit(20)
     expected = model.run_query(spark, model.ANALYTICS_ORDER_LINES, {**whole, "order_detail": lines})
-    with tables_for_batch(lines, whole, few_lines=20) as narrowed:
+    with tables_for_batch(lines, whole) as narrowed:
         for name in ("order_header", "menu", "customer_loyalty"):
             assert 0 < narrowed[name].count() < whole[name].count()
         assert_same_rows(model.run_query(spark, model.ANALYTICS_ORDER_LINES, narrowed), expected)
@@ -98,13 +100,41 @@ def test_loyalty_metrics(warehouse, awkward_dir, at_rest, deliver):
     assert_matches_sql(table.read(), awkward_dir, views_sql.LOYALTY_METRICS)
 
 
-def test_daily_truck_sales(warehouse, awkward_dir, at_rest, deliver):
-    received = warehouse.create_table("main.raw.received", fields_of(at_rest["order_header"]))
-    totals = warehouse.create_table("main.raw.days", model.DAILY_SALES_FIELDS, key=model.TRUCK_DAY)
+def test_daily_truck_sales(warehouse, awkward_dir, deliver):
+    received = warehouse.create_table("main.raw.received", ORDERS_AS_SENT, slice_by=feeds.ORDER_DAY)
+    totals = warehouse.create_table("main.raw.days", model.DAILY_SALES_FIELDS)
     deliver("order_header", lambda orders: feeds.start_daily_truck_sales(totals, received, orders))
     assert_matches_sql(totals.read(), awkward_dir, jobs_sql.DAILY_TRUCK_SALES)
 
 
+def test_after_twenty_batches_a_late_order_reads_only_its_own_date(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    received = warehouse.create_table("main.raw.received", ORDERS_AS_SENT, slice_by=feeds.ORDER_DAY)
+    totals = warehouse.create_table("main.raw.days", model.DAILY_SALES_FIELDS)
+
+    def send(batches: dict[str, list[int]]) -> None:
+        for name, days in batches.items():
+            orders = [
+                {"truck_id": 1, "served_ts": name, "order_ts": datetime(2025, 1, d)} for d in days
+            ]
+            write_rows(tmp_path / f"order_header.parquet/{name}.parquet", "order_header", orders)
+        orders = stream_table(spark, str(tmp_path), "order_header", max_batch_bytes=1)
+        feeds.start_daily_truck_sales(totals, received, orders).awaitTermination()
+
+    def noting_days(parts):
+        parts = list(parts)
+        days_read.update(part.slice for part in parts)
+        return Table.read_parts(received, parts)
+
+    send({f"day-{day}": [day] for day in range(1, 21)})
+    days_read = set()
+    monkeypatch.setattr(received, "read_parts", noting_days)
+    send({"late": [2, 21]})
+    assert days_read == {"20250102", "20250121"}
+    assert values(totals.read(), "order_count") == [1] * 20 + [2]
+
+
 def test_orders_with_placeholder_times_count_on_those_days(spark, tmp_path):
     orders = [{"truck_id": 1, "order_ts": moment} for moment in (datetime.min, datetime.max)]
     data_dir = write_tables(tmp_path, order_header=orders)
@@ -118,13 +148,14 @@ def test_order_changes(warehouse, awkward_dir, deliver):
     received = warehouse.create_table("main.raw.received", jobs.RECEIVED_CHANGE_FIELDS)
     deliver("order_changes", lambda feed: feeds.start_change_feed(orders, received, feed))
     assert_matches_sql(orders.read(), awkward_dir, time_travel_sql.CURRENT_ORDERS)
+    assert received.read().count() == received.read().select("order_id").distinct().count()
 
 
 def append_nothing(table: Table) -> None:
     edits.insert(table, table.read().limit(0))
 
 
-@pytest.mark.parametrize("in_between", [merging.compact, append_nothing])
+@pytest.mark.parametrize("in_between", [storage.compact, append_nothing])
 def test_a_late_change_loses_whatever_became_of_the_table(spark, warehouse, tmp_path, in_between):
     def send(day: int, *changes: tuple[int, str]):
         commit = {"statement_id": "s", "committed_at": datetime(2026, 1, day), "truck_id": day}

@@ -3,7 +3,7 @@
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +14,12 @@ from tillhouse.errors import NotFound
 from tillhouse.functions.routines import register_routines
 from tillhouse.plans import model, procedures
 from tillhouse.plans.build import build_database, load_database, load_history, most_recent_loads
-from tillhouse.schemas import fields_from_ddl
+from tillhouse.plans.catch_up import catch_up
+from tillhouse.schemas import ORDER_CHANGES, ddl, fields_from_ddl
 from tillhouse.sources.records import CsvFormat
 from tillhouse.sources.stage import Stage
 from tillhouse.streaming.feeds import start_stage_load
-from tillhouse.warehouse import (
-    cloning,
-    edits,
-    listings,
-    loading,
-    materialized,
-    merging,
-    retention,
-    stages,
-    storage,
-)
+from tillhouse.warehouse import cloning, edits, loading, materialized, retention, stages, storage
 from tillhouse.warehouse.catalog import Kind
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.history import Lifetime
@@ -67,7 +58,7 @@ def _on_warehouse(spark: SparkSession, options: Namespace) -> DataFrame | str:
 
 
 NAME = argument("name", "a full name, such as main.raw_pos.menu")
-QUERY = argument("query", "a Spark SQL query over full names")
+QUERY = argument("query", "a Spark SQL query with full names in braces")
 DATABASE = argument("--database", "default: %(default)s", default=model.DATABASE)
 REPLACE = argument("--replace", "replace an object of that name", action="store_true")
 STAGE = argument("--stage", "a folder of CSV files, or @stage_name[/folder]", required=True)
@@ -85,6 +76,7 @@ SUBSET = argument(
 MOMENT = (
     argument("--at", "the state at this UTC time", type=datetime.fromisoformat),
     argument("--offset", "the state so many seconds from now or --at; negative", type=float),
+    argument("--as-of", "the state by the commit times of a feed", type=datetime.fromisoformat),
     argument("--before", "the state just before the statement with this id"),
 )
 
@@ -104,6 +96,13 @@ def _load(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return most_recent_loads(load_history(warehouse, options.database))
 
 
+@command("catch-up", STAGE, DATABASE, argument("--changes", "a Parquet feed of order changes", required=True))
+def _catch_up(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Load all pending files, apply the new order changes, and account for every raw table."""
+    feed = warehouse.spark.read.schema(ddl(ORDER_CHANGES)).parquet(options.changes)
+    return catch_up(warehouse, _existing_stage(warehouse, options), feed, options.database)
+
+
 @command(
     "copy",
     NAME,
@@ -161,7 +160,8 @@ def _sql(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run a query. The price routines are available, over the menu of --database."""
     menu = model.raw_name("menu", options.database)
     if warehouse.catalog.exists(menu):
-        register_routines(warehouse.spark, menu=warehouse.publish(menu))
+        warehouse.sql(f"SELECT * FROM {{{menu}}}").createOrReplaceTempView("menu")
+        register_routines(warehouse.spark)
     return warehouse.sql(options.query)
 
 
@@ -174,22 +174,16 @@ def _show(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return warehouse.table(options.name).read(version)
 
 
-@command("list", argument("--like", "a pattern for full names", default="%"))
-def _list(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """List databases, schemas, tables, views, stages and file formats."""
-    return listings.list_objects(warehouse, options.like)
-
-
-@command("describe", NAME)
-def _describe(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """List the columns of a table or view."""
-    return listings.describe(warehouse, options.name)
+@command("list", argument("--under", "a database or schema; by default all", default=""))
+def _list(warehouse: Warehouse, options: Namespace) -> str:
+    """List the names in use."""
+    return "\n".join(warehouse.catalog.entries(options.under))
 
 
 @command("history", NAME)
 def _history(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """List the retained versions of a table, with their times and statement ids."""
-    return listings.list_versions(warehouse.table(options.name))
+    return warehouse.table(options.name).versions().orderBy("version")
 
 
 @command("create-namespace", argument("name", "database or database.schema"), REPLACE)
@@ -240,10 +234,11 @@ def _create_view(warehouse: Warehouse, options: Namespace) -> str:
     argument("url", "the folder of the files"),
     REPLACE,
     argument("--delimiter", "default: a comma", default=","),
+    argument("--multi-line", "allow line breaks in quoted fields", action="store_true"),
 )
 def _create_stage(warehouse: Warehouse, options: Namespace) -> str:
     """Name a folder of CSV files, so that other commands can take it as @name."""
-    file_format = CsvFormat(options.delimiter)
+    file_format = CsvFormat(options.delimiter, multi_line=options.multi_line)
     stages.create_stage(warehouse, options.name, options.url, file_format, replace=options.replace)
     return f"created {options.name}"
 
@@ -291,7 +286,7 @@ def _delete(warehouse: Warehouse, options: Namespace) -> str:
 def _clone(warehouse: Warehouse, options: Namespace) -> str:
     """Clone a schema, a database, or a table as it is or was."""
     names, version = (options.name, options.target), _chosen_version(warehouse, options)
-    if warehouse.catalog.entry(options.name).kind is Kind.NAMESPACE:
+    if warehouse.catalog.entry(options.name).kind == Kind.NAMESPACE:
         cloning.clone_namespace(warehouse, *names, options.replace)
     else:
         lifetime = Lifetime.TRANSIENT if options.transient else Lifetime.PERMANENT
@@ -322,10 +317,29 @@ def _maintain(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return procedures.run_maintenance(warehouse, options.run_id, options.database, clones)
 
 
+@command(
+    "call",
+    argument(
+        "procedure", "what to do", choices=[step.name for step in procedures.MAINTENANCE_STEPS]
+    ),
+    DATABASE,
+)
+def _call(warehouse: Warehouse, options: Namespace) -> str:
+    """Purge old orders, increase all prices or decrease one, on a database's table as it is."""
+    return f"{procedures.call_procedure(warehouse, options.procedure, options.database)} rows"
+
+
+@command("publish-routines", DATABASE)
+def _publish_routines(warehouse: Warehouse, options: Namespace) -> str:
+    """Keep the price routines in Spark's catalog, in a schema named after the database."""
+    procedures.publish_price_routines(warehouse, options.database, options.database)
+    return f"published the routines of {options.database}"
+
+
 @command("compact", NAME)
 def _compact(warehouse: Warehouse, options: Namespace) -> str:
-    """Fold a table's keyed changes and small loads into evenly sized files."""
-    return "compacted" if merging.compact(warehouse.table(options.name)) else "already compact"
+    """Merge the small files that loads and changes have left in a table."""
+    return "compacted" if storage.compact(warehouse.table(options.name)) else "already compact"
 
 
 @command("retain", NAME, argument("days", "0 keeps no history", type=int))
@@ -335,17 +349,13 @@ def _retain(warehouse: Warehouse, options: Namespace) -> str:
     return f"{options.name} keeps its history for {options.days} days"
 
 
-@command(
-    "expire",
-    DATABASE,
-    argument("--scrub", "rewrite files that still hold rows deleted by key", action="store_true"),
-)
+@command("expire", DATABASE)
 def _expire(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Apply a database's retention settings, and list the folders that nothing needs."""
+    """Apply a database's retention settings, and list the files that nothing needs."""
     for table in warehouse.tables(options.database).values():
-        retention.expire_history(table, scrub=options.scrub)
+        retention.expire_history(table)
     retention.expire_dropped(warehouse, options.database)
-    return storage.unused_folders(warehouse)
+    return storage.unused_files(warehouse)
 
 
 @command("storage", DATABASE, argument("--tables", "only these names", nargs="+", default=()))
@@ -364,11 +374,13 @@ def _existing_stage(warehouse: Warehouse, options: Namespace) -> Stage:
 
 def _chosen_version(warehouse: Warehouse, options: Namespace) -> int | None:
     by_time = options.at is not None or options.offset is not None
-    if options.before and by_time:
-        raise ValueError("--before cannot be combined with --at or --offset")
+    if by_time + bool(options.before) + bool(options.as_of) > 1:
+        raise ValueError("choose one of --before, --as-of, and --at or --offset")
     if options.before:
-        return warehouse.table(options.name).history.version_before(options.before)
+        return warehouse.table(options.name).version_before(options.before)
+    if options.as_of:
+        return warehouse.table(options.name).version_as_of(options.as_of)
     if by_time:
-        history = warehouse.table(options.name).history
-        return history.version_at(options.at or warehouse.clock(), options.offset or 0)
+        moment = (options.at or warehouse.clock()) + timedelta(seconds=options.offset or 0)
+        return warehouse.table(options.name).version_at(moment)
     return None

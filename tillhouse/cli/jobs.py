@@ -72,7 +72,8 @@ def _how_to_read(annotation: Any) -> dict[str, Any]:
         return {"action": argparse.BooleanOptionalAction}
     if get_origin(annotation) is UnionType:
         (optional,) = set(get_args(annotation)) - {NoneType}
-        return _how_to_read(optional)
+        read = _how_to_read(optional)["type"]
+        return {"type": lambda text: None if text == "none" else read(text)}
     if get_origin(annotation) is Sequence:
         return {**_how_to_read(*get_args(annotation)), "nargs": "+"}
     readers = {datetime: datetime.fromisoformat, date: date.fromisoformat, Decimal: _amount}

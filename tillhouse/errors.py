@@ -17,8 +17,12 @@ class HistoryUnavailable(WarehouseError):
     """The requested state is older than the table's retained history."""
 
 
-class ConcurrentChange(WarehouseError):
-    """Another writer committed first. Nothing was changed, and the statement can be rerun."""
+class LateCommit(WarehouseError):
+    """A feed holds changes that belong before a commit which the table has already applied."""
+
+
+class SourceChanged(WarehouseError):
+    """A source table and its stored copy have both changed, so neither can simply win."""
 
 
 class ValueDoesNotFit(WarehouseError, ValueError):

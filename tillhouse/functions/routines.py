@@ -8,7 +8,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from tillhouse.functions.sql_text import identifier
 from tillhouse.schemas import MONEY
 
 # The upper bound is tested first, so it wins when the bounds are reversed. A null value stays
@@ -35,18 +34,18 @@ RETURN if(
 MIN_MENU_PRICE = """
 min_menu_price() RETURNS DECIMAL(5,2)
 COMMENT 'The lowest sale price on the menu'
-RETURN as_price((SELECT min(sale_price_usd) FROM {menu}))"""
+RETURN {schema}as_price((SELECT min(sale_price_usd) FROM {menu}))"""
 
 MAX_MENU_PRICE = """
 max_menu_price() RETURNS DECIMAL(5,2)
 COMMENT 'The highest sale price on the menu'
-RETURN as_price((SELECT max(sale_price_usd) FROM {menu}))"""
+RETURN {schema}as_price((SELECT max(sale_price_usd) FROM {menu}))"""
 
 # The two factors have 37 digits together, so their product is exact and is rounded only once.
 MAX_MENU_PRICE_CONVERTED = """
 max_menu_price_converted(rate DECIMAL(19,10)) RETURNS DECIMAL(5,2)
 COMMENT 'The highest sale price on the menu, in another currency'
-RETURN as_price(rate * CAST((SELECT max(sale_price_usd) FROM {menu}) AS DECIMAL(18,4)))"""
+RETURN {schema}as_price(rate * CAST((SELECT max(sale_price_usd) FROM {menu}) AS DECIMAL(18,4)))"""
 
 # Rounding the bound to the column's scale lets Parquet apply it. The further sort keys let a very
 # common price span several tasks.
@@ -66,9 +65,17 @@ PRICE_EXTREMES = (AS_PRICE, MIN_MENU_PRICE, MAX_MENU_PRICE, MAX_MENU_PRICE_CONVE
 ALL_ROUTINES = (WINSORIZE, *PRICE_EXTREMES, MENU_PRICES_ABOVE, MENU_PRICES_BELOW)
 
 
-def register_routines(
-    spark: SparkSession, routines: Iterable[str] = ALL_ROUTINES, menu: str = "menu"
-) -> None:
-    """Make routines callable in this session. ``menu`` names the table or view that they read."""
+def register_routines(spark: SparkSession, routines: Iterable[str] = ALL_ROUTINES) -> None:
+    """Make routines callable in this session, over its table or view ``menu``."""
     for routine in routines:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {routine.format(menu=identifier(menu))}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {routine.format(menu='menu', schema='')}")
+
+
+def publish_routines(spark: SparkSession, schema: str) -> None:
+    """Keep all routines in a schema of Spark's catalog, over the view ``menu`` of that schema.
+
+    Every session on the same catalog can then call them, as in ``schema.max_menu_price()``.
+    """
+    for routine in ALL_ROUTINES:
+        text = routine.format(menu=f"{schema}.menu", schema=f"{schema}.").lstrip()
+        spark.sql(f"CREATE OR REPLACE FUNCTION {schema}.{text}")

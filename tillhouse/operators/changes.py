@@ -6,9 +6,10 @@ The last change of a key decides: it replaces all rows of that key, or removes t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql_text import identifier
 from tillhouse.functions.times import micros_since_epoch
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.schemas import Field
@@ -20,17 +21,6 @@ DELETED = "_deleted"
 CHANGE_FIELDS = (Field(COMMIT, "bigint"), Field(POSITION, "bigint"), Field(DELETED, "boolean"))
 
 
-def as_changes(rows: DataFrame, commit: int, position: int = 0, deleted: bool = False) -> DataFrame:
-    """Mark rows as changes that all have the same place in the sequence."""
-    return rows.withColumns(
-        {
-            COMMIT: F.lit(commit).cast("bigint"),
-            POSITION: F.lit(position).cast("bigint"),
-            DELETED: F.lit(deleted),
-        }
-    )
-
-
 def feed_as_changes(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Changes from a feed with ``committed_at``, ``change_id``, ``op`` and a table's columns."""
     return feed.select(
@@ -61,11 +51,6 @@ def unless_overtaken(changes: DataFrame, known: DataFrame, key: Sequence[str]) -
     return ours.join(theirs, [*same_key, our_place < their_place], "left_anti")
 
 
-def untouched_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that survive the changes. With ``written_rows`` they make the changed table."""
-    return null_safe_join(rows, changes.select(*key), key, "left_anti")
-
-
 def written_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that the changes leave behind, whatever the order in which those are stored."""
     return latest_changes(changes, key).where(~F.col(DELETED)).drop(*SEQUENCE, DELETED)
@@ -89,6 +74,18 @@ def row_lifetimes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     return written.unionByName(original, allowMissingColumns=True)
 
 
+def fingerprint(rows: DataFrame) -> Column:
+    """An aggregate that is equal for two tables with the same rows in any order, copies counted."""
+    return F.concat_ws("/", F.count("*"), F.sum(_row_hash(rows))).alias("fingerprint")
+
+
+def differing_values(before: DataFrame, after: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column whose rows are not the same in two states."""
+    went = before.select(column, (-_row_hash(before)).alias("hash"))
+    sums = went.union(after.select(column, _row_hash(after))).groupBy(column).agg(F.sum("hash"))
+    return sums.where(sums[1] != 0).select(column)
+
+
 def diff_by_key(before: DataFrame, after: DataFrame, key: str, amount: str) -> DataFrame:
     """One row per non-null key whose rows differ in number or content between two states.
 
@@ -125,3 +122,12 @@ def diff_by_key(before: DataFrame, after: DataFrame, key: str, amount: str) -> D
         "total_before",
         "total_after",
     )
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash that can be summed. ``xxhash64`` skips nulls, so their places are hashed too."""
+    columns = [F.col(identifier(name)) for name in rows.columns]
+    values = (
+        F.to_json(c) if kind == "variant" else c for c, (_, kind) in zip(columns, rows.dtypes)
+    )
+    return F.xxhash64(*values, *map(F.isnull, columns)).cast("decimal(19,0)")

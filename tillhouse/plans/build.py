@@ -32,13 +32,20 @@ def build_database(
 def declare_database(warehouse: Warehouse, database: str = DATABASE) -> None:
     """Start over with eight empty typed tables, no record of loaded files, and the four views."""
     warehouse.create_namespace(database, replace=True)
-    names = {table: raw_name(table, database) for table in RAW_TABLES}
     run_concurrently(
         warehouse.spark, lambda table: declare_raw_table(warehouse, table, database), RAW_TABLES
     )
+    declare_views(warehouse, database)
+
+
+def declare_views(warehouse: Warehouse, database: str = DATABASE) -> None:
+    """Define those of the harmonized and analytics views that the database lacks."""
+    names = {table: raw_name(table, database) for table in RAW_TABLES}
+    names |= {placeholder: f"{database}.{view.name}" for placeholder, view in LAYER_VIEWS.items()}
+    braced = {placeholder: f"{{{name}}}" for placeholder, name in names.items()}
     for placeholder, view in LAYER_VIEWS.items():
-        names[placeholder] = f"{database}.{view.name}"
-        warehouse.create_view(names[placeholder], view.query.format(**names), view.comment)
+        if not warehouse.catalog.exists(names[placeholder]):
+            warehouse.create_view(names[placeholder], view.query.format_map(braced), view.comment)
 
 
 def load_database(

@@ -15,7 +15,7 @@ from tillhouse.schemas import RAW_TABLES
 from tillhouse.sources.tables import Source
 from tillhouse.warehouse import cloning, edits, retention
 from tillhouse.warehouse.core import Warehouse
-from tillhouse.warehouse.history import Lifetime
+from tillhouse.warehouse.history import Content, Lifetime
 
 TRUCKS = raw_name("truck")
 
@@ -79,7 +79,7 @@ def table_sizes(warehouse: Warehouse, namespace: str = "") -> DataFrame:
     tables = warehouse.tables(namespace)
     sharing = defaultdict(list)
     for name, table in tables.items():
-        sharing[table.fields, *table.history.data_parts()].append(name)
+        sharing[table.fields, *table.history.parts(Content.ROWS)].append(name)
 
     def size_of(names: list[str]) -> DataFrame:
         table = tables[names[0]]

@@ -1,7 +1,8 @@
-"""Refresh tables that are derived from the stored orders, from what has changed in them.
+"""Refresh derived tables from what has changed in the stored tables under them.
 
-After keyed changes, a refresh writes only what those changes affect. It starts over if the version
-that it last reflected has expired. Each function tells whether its table was behind.
+A refresh tracks every table that it reads, and writes only what their changes affect. It starts
+over if a version that it last reflected has expired. Each function tells whether its table was
+behind.
 """
 
 from collections.abc import Mapping
@@ -9,96 +10,49 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import as_changes
 from tillhouse.operators.joins import matching_rows
 from tillhouse.plans import model
 from tillhouse.schemas import Field
 from tillhouse.scratch import materialized_briefly
 from tillhouse.warehouse import edits, merging
 from tillhouse.warehouse.core import Warehouse
-from tillhouse.warehouse.materialized import backlog_of
+from tillhouse.warehouse.materialized import Backlog
 from tillhouse.warehouse.table import Table
 
 LEDGER_FIELDS = (*model.DAILY_SALES_FIELDS, Field("orders_version", "bigint"))
 
 
 def metrics_table(warehouse: Warehouse, name: str = "main.analytics.loyalty_metrics") -> Table:
-    """A table with the loyalty view's columns, changed by customer profile; empty at first."""
-    return warehouse.ensure_table(name, model.LOYALTY_FIELDS, key=model.PROFILE)
+    """A table with the loyalty view's columns; empty at first."""
+    return warehouse.ensure_table(name, model.LOYALTY_FIELDS)
 
 
-def refresh_metrics(
-    metrics: Table, orders: Table, customers: DataFrame, full: bool = False
-) -> bool:
-    """Recompute the loyalty metrics of the customers whose orders have changed.
+def refresh_metrics(metrics: Table, tables: Mapping[str, Table]) -> bool:
+    """Recompute the loyalty metrics of the customers whose orders or profiles have changed."""
+    return _refresh_by_key(metrics, model.LOYALTY_METRICS, tables, "customer_id", list(tables))
 
-    Ask for a ``full`` refresh if ``customers`` has changed.
-    """
-    backlog = backlog_of(metrics, orders, full)
-    if backlog is None:
-        return False
-    changes = backlog.keyed_changes()
-    if changes is None:
-        recomputed = _metrics_of(orders.read(backlog.until), customers)
-        edits.overwrite(metrics, recomputed, backlog.progress)
-        return True
 
-    # Every stored row of a changed order counts, hidden or not: it may name its former customer.
-    stored_rows = orders.folders.read(orders.history.data_parts(backlog.since), orders.fields)
-    former = matching_rows(stored_rows, changes.select("order_id"))
-    named = former.select("customer_id").union(changes.select("customer_id"))
-    with materialized_briefly(named.dropna().distinct(), "customers") as affected:
-        profiles = matching_rows(customers, affected).select(*model.PROFILE)
-        recomputed = _metrics_of(orders.read(backlog.until, among=affected), profiles)
-        # All affected profiles are deleted first; those that still have orders are written anew.
-        cleared = as_changes(profiles.distinct(), backlog.until, position=0, deleted=True)
-        rewritten = as_changes(recomputed, backlog.until, position=1)
-        both = rewritten.unionByName(cleared, allowMissingColumns=True)
-        merging.merge_changes(metrics, both, backlog.progress)
-    return True
+def refresh_order_lines(stored: Table, tables: Mapping[str, Table]) -> bool:
+    """Enrich anew the lines of the orders whose header or lines have changed, late lines included.
 
-
-def refresh_order_lines(
-    stored: Table, orders: Table, others: Mapping[str, DataFrame], full: bool = False
-) -> bool:
-    """Enrich the lines of the changed orders anew, in a stored copy of the analytics order view.
-
-    Ask for a ``full`` refresh if any of the ``others``, the view's remaining tables, has changed.
+    A change to a truck, dish, place or customer can reach any order, so it recomputes all lines.
     """
-    backlog = backlog_of(stored, orders, full)
-    if backlog is None:
-        return False
-
-    def view_over(**tables: DataFrame) -> DataFrame:
-        return model.run_query(stored.spark, model.ANALYTICS_ORDER_LINES, {**others, **tables})
-
-    changes = backlog.keyed_changes()
-    if changes is None:
-        everything = view_over(order_header=orders.read(backlog.until))
-        edits.overwrite(stored, everything, backlog.progress)
-        return True
-    with materialized_briefly(changes.select("order_id").distinct(), "orders") as changed:
-        enriched = view_over(
-            order_header=merging.rows_of_changed_keys(orders, backlog.until, changed),
-            order_detail=matching_rows(others["order_detail"], changed),
-        )
-        merging.replace_keys(stored, changed, enriched, backlog.progress)
-    return True
+    keyed = ["order_header", "order_detail"]
+    return _refresh_by_key(stored, model.ANALYTICS_ORDER_LINES, tables, "order_id", keyed)
 
 
 def post_to_ledger(ledger: Table, orders: Table) -> bool:
     """Append, per truck and day, the net effect of the commits since the last posting."""
-    seen = ledger.history
-    backlog = backlog_of(ledger, orders)
-    if backlog is None:
+    backlog = Backlog(ledger, [orders])
+    if not backlog:
         return False
-    if backlog.since is None:
-        opening = orders.read(backlog.until).withColumn("sign", F.lit(1))
-        edits.overwrite(ledger, _ledger_entries(opening, backlog.until), backlog.progress)
-        return True
-    before, after = merging.differing_rows(orders, backlog.since, backlog.until)
-    signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
-    edits.insert(ledger, _ledger_entries(signed, backlog.until), backlog.progress, based_on=seen)
+    if backlog.is_confined_to(orders):
+        before, after = backlog.differing_rows(orders)
+        signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
+        edits.insert(ledger, _ledger_entries(signed, orders.version), backlog.progress)
+    else:
+        opening = backlog.rows(orders).withColumn("sign", F.lit(1))
+        edits.overwrite(ledger, _ledger_entries(opening, orders.version), backlog.progress)
     return True
 
 
@@ -108,9 +62,22 @@ def ledger_balances(ledger: Table) -> DataFrame:
     return ledger.read().groupBy(*model.TRUCK_DAY).agg(*totals).where(F.col("order_count") > 0)
 
 
-def _metrics_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    tables = {"order_header": orders, "customer_loyalty": customers}
-    return model.run_query(orders.sparkSession, model.LOYALTY_METRICS, tables)
+def _refresh_by_key(
+    stored: Table, query: str, tables: Mapping[str, Table], key: str, keyed: list[str]
+) -> bool:
+    """A stored row of ``query`` depends only on those rows of the ``keyed`` tables with its key."""
+    backlog = Backlog(stored, tables.values())
+    if not backlog:
+        return False
+    rows = {name: backlog.rows(table) for name, table in tables.items()}
+    if not backlog.is_confined_to(*(tables[name] for name in keyed)):
+        edits.overwrite(stored, model.run_query(stored.spark, query, rows), backlog.progress)
+        return True
+    with materialized_briefly(backlog.changed_values(key).dropna(), "keys") as changed:
+        affected = rows | {name: matching_rows(rows[name], changed) for name in keyed}
+        recomputed = model.run_query(stored.spark, query, affected)
+        merging.replace_keys(stored, changed, recomputed, backlog.progress)
+    return True
 
 
 def _ledger_entries(signed_orders: DataFrame, version: int) -> DataFrame:

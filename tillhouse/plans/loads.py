@@ -24,7 +24,7 @@ from tillhouse.plans.model import (
     raw_name,
 )
 from tillhouse.plans.raw_layer import declare_raw_table
-from tillhouse.plans.staging import log_listing, ship, stage_of
+from tillhouse.plans.staging import log_listing, restore_files, ship, stage_of
 from tillhouse.registry import job
 from tillhouse.schemas import FILE_PATH, LOAD_RUN, MENU, RAW_TABLES, TRUCK
 from tillhouse.sources.records import STANDARD_CSV, CsvFormat
@@ -109,7 +109,7 @@ def truck_stage_load(
     Half a fleet would silently lose orders in every join, so a single bad record leaves the table
     empty. The cause is then among the table's rejected records.
     """
-    folder = stage_of(spark, source, "truck").files.url(MAIN_FOLDERS["truck"])
+    folder = restore_files(spark, source, [MAIN_FOLDERS["truck"]]).files.url(MAIN_FOLDERS["truck"])
     warehouse = warehouse or Warehouse.scratch(spark)
     file_format = "ingestion.public.plain_csv"
     stages.create_file_format(warehouse, file_format, STANDARD_CSV, replace=True)

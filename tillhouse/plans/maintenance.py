@@ -1,10 +1,11 @@
 """Jobs that run the maintenance procedures on clones, leaving the originals as they are.
 
 Each run starts from a fresh clone, which costs no copying. To adopt a result, clone it back over
-the original.
+the original. To let several procedures add up on one table, use ``procedures.call_procedure``.
 """
 
 import logging
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import as_lookup
 from tillhouse.plans import procedures
+from tillhouse.plans.model import CLONE_DATABASE, DATABASE, raw_name
 from tillhouse.plans.procedures import DISCOUNTED_DISH, KEEP_DAYS, PRICE_STEP, working_clone
 from tillhouse.plans.raw_layer import warehouse_with
 from tillhouse.registry import job
 from tillhouse.schemas import MENU_DOCUMENT
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.tables import Source, literal_rows, read_table
+from tillhouse.warehouse import retention
+from tillhouse.warehouse.cloning import clone_namespace
 from tillhouse.warehouse.core import Warehouse
+from tillhouse.warehouse.folders import new_id
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +38,17 @@ SELECT count(*) AS order_count, min(order_ts) AS min_ts,
 FROM {orders}
 """
 
+PRICE_FIGURES = """
+SELECT min_menu_price(), max_menu_price(), max_menu_price_converted(1.35),
+       (SELECT count(*) FROM menu_prices_above(15)), (SELECT count(*) FROM menu_prices_below(3)),
+       (SELECT sum(winsorize(sale_price_usd, 11, 4)) FROM menu)
+"""
+
+CALL_REPORT_SCHEMA = """
+    call_no int, order_count bigint, min_price decimal(5,2), max_price decimal(5,2),
+    max_price_converted decimal(5,2), items_above bigint, items_below bigint,
+    binned_total decimal(38,4)"""
+
 
 @job
 def purge_cutoff_preview(
@@ -99,13 +115,15 @@ def anonymize_lapsed_customers(
     keep_days: int = KEEP_DAYS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Erase the names and contact details of the cards that the purge leaves without any order.
+    """Make a copy of the customers that can be shared, without the details of lapsed cards.
 
-    Personal data should not outlive the orders that it was kept for. Cards that signed up since the
-    cutoff are spared. Every row stays, with its place and profile; the result is the whole table.
+    A card has lapsed if the purge leaves it no order and it did not sign up since the cutoff. Its
+    row stays, with its place and profile. The copy keeps no history from which the details could be
+    read back. The original is not touched, so this is no erasure until the copy replaces it.
     """
     warehouse = warehouse_with(spark, source, ["customer_loyalty"], warehouse)
     cards = working_clone(warehouse, "customer_loyalty")
+    retention.set_retention(cards, 0)
     erased = procedures.anonymize_cards(cards, read_table(spark, source, "order_header"), keep_days)
     log.info("anonymized %d customer rows", erased)
     return cards.read()
@@ -157,6 +175,37 @@ def clone_maintenance_run(spark: SparkSession, source: Source, *, stop_after: in
     return procedures.run_maintenance(warehouse.reopen(), "drill")
 
 
+@job
+def stored_routine_calls(
+    spark: SparkSession,
+    source: Source,
+    *,
+    calls: Sequence[str] = ("purge", "increase", "decrease", "increase"),
+) -> DataFrame:
+    """A drill: call procedures in separate runs, and watch them add up through stored routines.
+
+    The orders and the menu are cloned and the price routines published once. Each call knows only
+    what is stored. Before the first and after each, a new session asks the routines for its row.
+    """
+    warehouse = warehouse_with(spark, source, ["order_header", "menu"], by_month=True)
+    clone_namespace(warehouse, DATABASE, CLONE_DATABASE)
+    schema = f"drill_{new_id()}"
+    procedures.publish_price_routines(warehouse, CLONE_DATABASE, schema)
+
+    def observed() -> tuple:
+        session = spark.newSession()
+        session.catalog.setCurrentDatabase(schema)
+        reopened = Warehouse(session, warehouse.files.root)
+        orders = reopened.read(raw_name("order_header", CLONE_DATABASE))
+        return orders.count(), *session.sql(PRICE_FIGURES).first()
+
+    report = [(0, *observed())]
+    for call_no, name in enumerate(calls, 1):
+        procedures.call_procedure(warehouse.reopen(), name, CLONE_DATABASE)
+        report.append((call_no, *observed()))
+    return literal_rows(spark, report, CALL_REPORT_SCHEMA)
+
+
 @job
 def price_change_impact(
     spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None

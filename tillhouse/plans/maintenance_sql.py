@@ -58,3 +58,19 @@ FROM order_detail JOIN menu USING (menu_item_id)
 WHERE quantity IS NOT NULL AND sale_price_usd IS NOT NULL
 GROUP BY truck_brand_name
 """
+
+FIGURES_AFTER_EACH_CALL = f"""
+WITH prices AS (
+    SELECT call_no, sale_price_usd + call_no // 2 - if(call_no >= 3, {_DISCOUNT}, 0) AS price
+    FROM (SELECT range::INTEGER AS call_no FROM range(5)) LEFT JOIN menu ON true
+)
+SELECT call_no,
+       if(call_no = 0, (SELECT count(*) FROM order_header),
+          (SELECT count(*) FROM ({ORDERS_AFTER_PURGE}))) AS order_count,
+       round(min(price), 2)::DECIMAL(5,2) AS min_price,
+       round(max(price), 2)::DECIMAL(5,2) AS max_price,
+       round(max(price) * 1.35, 2)::DECIMAL(5,2) AS max_price_converted,
+       count(*) FILTER (price > 15) AS items_above, count(*) FILTER (price < 3) AS items_below,
+       sum(if(price > 11, 11, if(price < 4, 4, price))) AS binned_total
+FROM prices GROUP BY call_no
+"""

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.routines import publish_routines
 from tillhouse.functions.times import days_before, timestamp_literal
 from tillhouse.operators.joins import distinct_keys, union_all
 from tillhouse.plans.model import CLONE_DATABASE, DATABASE, raw_name
@@ -20,6 +21,7 @@ from tillhouse.scratch import materialized_briefly
 from tillhouse.warehouse import edits
 from tillhouse.warehouse.cloning import clone_table
 from tillhouse.warehouse.core import Warehouse
+from tillhouse.warehouse.publishing import publish_table
 from tillhouse.warehouse.table import Table
 
 # The chain's standing rules: how long orders are kept, and its usual price changes.
@@ -104,6 +106,20 @@ MAINTENANCE_STEPS = (
 )
 
 
+def call_procedure(warehouse: Warehouse, name: str, database: str = DATABASE) -> int:
+    """Run one of the ``MAINTENANCE_STEPS`` on its table as it is stored, so that calls add up."""
+    (step,) = (step for step in MAINTENANCE_STEPS if step.name == name)
+    return step.procedure(warehouse.table(raw_name(step.table, database)))
+
+
+def publish_price_routines(warehouse: Warehouse, database: str, schema: str) -> None:
+    """Keep the price routines over a database's menu in a schema of Spark's catalog."""
+    publish_table(
+        warehouse.table(raw_name("menu", database)), f"{schema}.menu", "The menu listings"
+    )
+    publish_routines(warehouse.spark, schema)
+
+
 def working_clone(
     warehouse: Warehouse, table: str, source: str = DATABASE, target: str = CLONE_DATABASE
 ) -> Table:
@@ -132,7 +148,7 @@ def run_maintenance(
         return working_clone(warehouse, table, source, target)
 
     def finished(table: Table, step: MaintenanceStep) -> edits.FinishedStep | None:
-        return edits.finished_step(table.history, f"{run_id}/{step.name}")
+        return edits.finished_step(table, f"{run_id}/{step.name}")
 
     reports = []
     for number, step in enumerate(MAINTENANCE_STEPS[:last_step], 1):

@@ -1,21 +1,28 @@
 """Between sources and warehouses: store a source's tables, or read stored ones as a source."""
 
+import logging
 from collections.abc import Iterable, Sequence
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from tillhouse.errors import SourceChanged
+from tillhouse.operators.changes import fingerprint
 from tillhouse.plans.model import DATABASE, raw_name
 from tillhouse.schemas import RAW_TABLES, Field
 from tillhouse.session import run_concurrently
 from tillhouse.sources.tables import Source, read_table
+from tillhouse.warehouse import edits, folders
 from tillhouse.warehouse.catalog import Kind
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.table import Table
 
+log = logging.getLogger(__name__)
+
 # Orders are corrected by their id and purged by their age.
 CHANGE_KEYS = {"order_header": ("order_id",)}
-MONTH_COLUMNS = {"order_header": "order_ts"}
+SLICES = {"order_header": folders.by_month("order_ts")}
+
+_COPY = "copy_of_source"
 
 
 def declare_raw_table(
@@ -29,7 +36,7 @@ def declare_raw_table(
         raw_name(table, database),
         (*RAW_TABLES[table], *extra),
         key=CHANGE_KEYS.get(table, ()),
-        month_column=MONTH_COLUMNS.get(table),
+        slice_by=SLICES.get(table),
     )
 
 
@@ -41,22 +48,28 @@ def warehouse_with(
     *,
     by_month: bool = False,
 ) -> Warehouse:
-    """``warehouse``, or a scratch one, after copying in those of the tables that it lacks.
+    """``warehouse``, or a scratch one, with up-to-date copies of some of a source's tables.
+
+    Each copy records a fingerprint of what it copied. If the source has changed since, the
+    difference is stored, or ``SourceChanged`` is raised if the copy has been changed as well. A
+    table that was filled in another way, such as by loads, is used as it is, with a warning.
 
-    A copy counts as the state before any change, so it is what a read of any earlier time gives.
     Storing orders ``by_month`` costs a sort, and pays off when they are purged.
     """
     target = warehouse or Warehouse.scratch(spark)
 
     def store(table: str) -> None:
-        if not target.catalog.exists(raw_name(table)):
-            target.create_table_as(
-                raw_name(table),
-                read_table(spark, source, table),
-                key=CHANGE_KEYS.get(table, ()),
-                month_column=MONTH_COLUMNS.get(table) if by_month else None,
-                at=datetime.min,
-            )
+        name, rows = raw_name(table), read_table(spark, source, table)
+        if target.catalog.exists(name):
+            return _follow_source(target.table(name), name, rows)
+        seen = Observation()
+        copy = target.create_table_as(
+            name,
+            rows.observe(seen, fingerprint(rows)),
+            key=CHANGE_KEYS.get(table, ()),
+            slice_by=SLICES.get(table) if by_month else None,
+        )
+        copy.record("copy", progress={_COPY: [seen.get["fingerprint"], copy.version]})
 
     run_concurrently(spark, store, tables)
     return target
@@ -68,3 +81,20 @@ def raw_tables(warehouse: Warehouse, database: str = DATABASE) -> dict[str, Data
     stored = warehouse.tables(database)
     names = {table: raw_name(table, database.lower()) for table in RAW_TABLES}
     return {table: stored[name].read() for table, name in names.items() if name in stored}
+
+
+def _follow_source(table: Table, name: str, rows: DataFrame) -> None:
+    if rows.sameSemantics(table.read()):
+        return
+    if _COPY not in table.history.progress:
+        log.warning("%s is no copy of the source's table, and is used as it is", name)
+        return
+    copied, version = table.history.progress[_COPY]
+    (current,) = rows.agg(fingerprint(rows)).first()
+    if current == copied:
+        return
+    if version != table.version:
+        raise SourceChanged(
+            f"both {name} and its source have changed since it was copied; drop it to start over"
+        )
+    edits.synchronize(table, rows, {_COPY: [current, version + 1]})

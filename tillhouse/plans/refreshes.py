@@ -24,10 +24,11 @@ from tillhouse.plans.raw_layer import declare_raw_table, warehouse_with
 from tillhouse.plans.staging import ship
 from tillhouse.registry import job
 from tillhouse.schemas import fields_of
-from tillhouse.sources.tables import Source, read_table, read_tables
+from tillhouse.sources.tables import Source, read_table
 from tillhouse.warehouse import merging
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.materialized import create_materialized_view, refresh, refresh_join
+from tillhouse.warehouse.table import Table
 
 
 @job
@@ -40,9 +41,9 @@ def materialize_join(
     swaps all rows in one commit, and does nothing while neither table has changed.
     """
     name = "main.raw_pos.truck_owners"
-    tables = {table: model.raw_name(table) for table in placeholders(model.TRUCKS_WITH_OWNERS)}
+    tables = placeholders(model.TRUCKS_WITH_OWNERS)
     warehouse = warehouse_with(spark, source, tables, warehouse)
-    query = model.TRUCKS_WITH_OWNERS.format(**tables)
+    query = model.TRUCKS_WITH_OWNERS.format_map({t: f"{{{model.raw_name(t)}}}" for t in tables})
     create_materialized_view(warehouse, name, query, replace=True)
     refresh(warehouse, name)
     return warehouse.read(name)
@@ -62,7 +63,8 @@ def materialize_filter(
     """
     name = "fleet.reports.trucks_of_make"
     warehouse = warehouse_with(spark, source, ["truck"], warehouse)
-    query = f"SELECT * FROM {model.raw_name('truck')} WHERE make = {string_literal(make)}"
+    literal = string_literal(make).replace("{", "{{").replace("}", "}}")
+    query = f"SELECT * FROM {{{model.raw_name('truck')}}} WHERE make = {literal}"
     create_materialized_view(warehouse, name, query, replace=True)
     refresh(warehouse, name)
     count = warehouse.read(name).agg(F.count("*").alias("truck_count"))
@@ -72,42 +74,36 @@ def materialize_filter(
 
 @job
 def loyalty_metrics_refresh(
-    spark: SparkSession, source: Source, *, full: bool = False, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the loyalty metrics, and refresh them after each commit of ``order_changes``.
 
-    The stored rows always equal the loyalty view of some version of the orders. Deleted and
-    replaced orders leave no trace in totals or locations. When the customers themselves have
-    changed since the last run, ask for a ``full`` refresh first.
+    The stored rows always equal the loyalty view of some version of the orders and customers.
+    Deleted and replaced orders leave no trace in totals or locations.
     """
-    warehouse = warehouse_with(spark, source, ["order_header"], warehouse)
-    orders = warehouse.table(model.raw_name("order_header"))
-    customers = read_table(spark, source, "customer_loyalty")
+    warehouse, tables = _stored_inputs(spark, source, model.LOYALTY_METRICS, warehouse)
     metrics = metrics_table(warehouse)
-    refresh_metrics(metrics, orders, customers, full)
+    refresh_metrics(metrics, tables)
     feed = read_table(spark, source, "order_changes")
-    merging.apply_feed(orders, feed, lambda: refresh_metrics(metrics, orders, customers))
+    merging.apply_feed(tables["order_header"], feed, lambda: refresh_metrics(metrics, tables))
     return metrics.read()
 
 
 @job
 def order_lines_refresh(
-    spark: SparkSession, source: Source, *, full: bool = False, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the analytics order view, and bring it in line with ``order_changes``.
+    """Store the analytics order view, and bring it in line with its tables and ``order_changes``.
 
-    The seven-table join is run over everything only once. Afterwards, just the lines of changed
-    orders are enriched again and replace their stored rows. When any other table has changed since
-    the last run, ask for a ``full`` refresh first.
+    The seven-table join is run over everything only at first, and after a lookup table has changed.
+    Otherwise just the orders with a changed header or new lines are enriched again.
     """
-    warehouse = warehouse_with(spark, source, ["order_header"], warehouse)
-    orders = warehouse.table(model.raw_name("order_header"))
-    tables = read_tables(spark, source, placeholders(model.ANALYTICS_ORDER_LINES))
-    fields = fields_of(model.run_query(spark, model.ANALYTICS_ORDER_LINES, tables))
-    stored = warehouse.ensure_table("main.analytics.current_order_lines", fields, key=["order_id"])
-    refresh_order_lines(stored, orders, tables, full)
-    merging.apply_feed(orders, read_table(spark, source, "order_changes"))
-    refresh_order_lines(stored, orders, tables)
+    warehouse, tables = _stored_inputs(spark, source, model.ANALYTICS_ORDER_LINES, warehouse)
+    fields = fields_of(model.run_query(spark, model.ANALYTICS_ORDER_LINES, source))
+    stored = warehouse.ensure_table("main.analytics.current_order_lines", fields)
+    refresh_order_lines(stored, tables)
+    merging.apply_feed(tables["order_header"], read_table(spark, source, "order_changes"))
+    refresh_order_lines(stored, tables)
     return stored.read()
 
 
@@ -155,6 +151,13 @@ def staged_order_matching(
     return matched.read()
 
 
+def _stored_inputs(
+    spark: SparkSession, source: Source, query: str, warehouse: Warehouse | None
+) -> tuple[Warehouse, dict[str, Table]]:
+    warehouse = warehouse_with(spark, source, placeholders(query), warehouse)
+    return warehouse, {name: warehouse.table(model.raw_name(name)) for name in placeholders(query)}
+
+
 def _with_their_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     sold = lines.select("order_id", "order_detail_id", "menu_item_id", "quantity", "price")
     placed = orders.select("order_id", "order_ts", "truck_id", "location_id", "customer_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.model import MAIN_FOLDERS
 from tillhouse.scratch import scratch_folder
-from tillhouse.sources.archive import Shipment
+from tillhouse.sources.archive import Shipment, write_whole_files
 from tillhouse.sources.stage import Stage
 from tillhouse.sources.tables import Source, read_table
 
@@ -34,9 +34,21 @@ def ship(
     folders: Iterable[str] | None = None,
     stage_url: str | None = None,
 ) -> Shipment:
-    """Write archived folders out for delivery to ``stage_url``, or to a new scratch stage."""
+    """Prepare archived folders for delivery to ``stage_url``, or to a new scratch stage."""
+    return Shipment(
+        archived_lines(spark, source, folders), stage_url or scratch_folder(spark, "stage")
+    )
+
+
+def restore_files(
+    spark: SparkSession,
+    source: Source,
+    folders: Iterable[str] | None = None,
+    stage_url: str | None = None,
+) -> Stage:
+    """Write archived folders as plain, whole files to ``stage_url``, or to a new scratch stage."""
     stage = Stage(spark, stage_url or scratch_folder(spark, "stage"), escaped_names=True)
-    return Shipment(archived_lines(spark, source, folders), stage)
+    return write_whole_files(archived_lines(spark, source, folders), stage)
 
 
 def stage_of(spark: SparkSession, source: Source, table: str) -> Stage:

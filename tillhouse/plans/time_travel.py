@@ -6,7 +6,7 @@ any other change replaces them with its one row, or adds it.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import HistoryUnavailable
 from tillhouse.functions.times import from_epoch_micros
 from tillhouse.operators.changes import feed_as_changes, row_lifetimes
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import matching_rows, union_all
 from tillhouse.plans.model import raw_name
 from tillhouse.plans.raw_layer import warehouse_with
 from tillhouse.registry import job
@@ -49,8 +49,8 @@ def order_changes_merge(
 ) -> DataFrame:
     """Apply later inserts, corrections and deletes to the stored orders, and return the table.
 
-    A commit stores only its changes and takes effect wholly or not at all. The table records how
-    far it got, so a rerun goes on with the first commit that it lacks.
+    A commit takes effect wholly or not at all. The table records each one, so a rerun goes on with
+    the first that it lacks. Changes that come too late to keep their order are refused by an error.
     """
     return with_changed_orders(spark, source, warehouse).read(ORDERS)
 
@@ -59,13 +59,13 @@ def order_changes_merge(
 def order_table_compaction(
     spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Apply the order changes and fold them into the stored rows; return the compacted table.
+    """Apply the order changes and merge the small files that they leave; return the table.
 
-    Until then, every reader joins the rows with the changes. Afterwards a read is a plain scan of
-    evenly sized files. The rows stay the same, and earlier versions stay readable.
+    Every commit adds files of its own, and each costs every reader a little. Compaction makes no
+    version: the rows stay the same, and earlier versions stay readable.
     """
     orders = with_changed_orders(spark, source, warehouse).table(ORDERS)
-    merging.compact(orders)
+    storage.compact(orders)
     return orders.read()
 
 
@@ -81,7 +81,8 @@ def orders_as_of_timestamp(
 
     It holds exactly the commits at or before the moment; when an order was placed plays no role.
     """
-    return with_changed_orders(spark, source, warehouse).table(ORDERS).read_at(moment)
+    orders = with_changed_orders(spark, source, warehouse).table(ORDERS)
+    return orders.read(orders.version_as_of(moment))
 
 
 @job
@@ -97,7 +98,7 @@ def orders_before_statement(
     The order table stays at its latest version. An unknown statement id is an error.
     """
     warehouse = with_changed_orders(spark, source, warehouse)
-    version = warehouse.table(ORDERS).history.version_before(statement_id)
+    version = warehouse.table(ORDERS).version_before(statement_id)
     target = f"{ORDERS}_recovered"
     return clone_table(warehouse, ORDERS, target, version=version, replace=True).read()
 
@@ -116,10 +117,9 @@ def clone_at_offset(
     The offset counts from ``now``, which by default is the time of the table's last commit.
     """
     warehouse = with_changed_orders(spark, source, warehouse)
-    history = warehouse.table(ORDERS).history
-    if now is None:
-        now = history.current.committed_at if history.current.number else warehouse.clock()
-    version = history.version_at(now, offset_seconds)
+    orders = warehouse.table(ORDERS)
+    now = now or merging.last_commit_time(orders) or warehouse.clock()
+    version = orders.version_as_of(now + timedelta(seconds=offset_seconds))
     return clone_table(warehouse, ORDERS, f"{ORDERS}_earlier", version=version, replace=True).read()
 
 
@@ -137,8 +137,36 @@ def order_version_diff(
     compared in all columns, so changes that cancel out give no row.
     """
     orders = with_changed_orders(spark, source, warehouse).table(ORDERS)
-    earlier, later = orders.history.version_at(moment), orders.history.current.number
-    return merging.diff_versions(orders, earlier, later, "order_id", "order_total")
+    versions = orders.version_as_of(moment), orders.version
+    return merging.diff_versions(orders, *versions, "order_id", "order_total")
+
+
+@job
+def undo_statement(
+    spark: SparkSession,
+    source: Source,
+    *,
+    statement_id: str = "stmt-3",
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Take one mistaken statement back in the live orders, keeping all later work.
+
+    An order that another statement has changed since is 'superseded', and stays. Any other order of
+    the statement is 'restored' to the rows that it would have without it. The undo is one more
+    commit, and repeating it changes no row. One row per order gives its rows and totals around it.
+    """
+    orders = with_changed_orders(spark, source, warehouse).table(ORDERS)
+    before = orders.read()
+    outcomes = merging.undo(orders, read_table(spark, source, "order_changes"), statement_id)
+    report = outcomes
+    for when, rows in (("before", before), ("after", orders.read())):
+        figures = F.count("*").alias(f"rows_{when}"), F.sum("order_total").alias(f"total_{when}")
+        written = matching_rows(rows, outcomes.select("order_id"))
+        report = report.join(written.groupBy("order_id").agg(*figures), "order_id", "left")
+    counts = ["rows_before", "rows_after"]
+    return report.fillna(0, counts).select(
+        "order_id", "outcome", *counts, "total_before", "total_after"
+    )
 
 
 @job
@@ -191,8 +219,9 @@ def expire_snapshots(
     """
     warehouse = with_changed_orders(spark, source)
     orders = warehouse.table(ORDERS)
-    numbers = [version.number for version in orders.history.versions]
-    replaced_at = [version.committed_at for version in orders.history.versions[1:]] + [None]
+    numbers = range(orders.version + 1)
+    _, *successors = sorted(orders.versions().collect())
+    replaced_at = [*(version.committed_at for version in successors), None]
 
     def count_if_retained(number: int) -> int | None:
         try:
@@ -225,7 +254,8 @@ def truck_time_travel(
 
     A read before the update is given a statement id and a time. Either leads back to the original
     years afterwards. Each truck comes once per ``read_mode``: 'current', 'at_timestamp' and
-    'before_statement'. Pass ``today=None`` to go by the real date.
+    'before_statement'. The drill fixes ``today`` so that it can be repeated; none means the real
+    date.
     """
     warehouse = warehouse_with(spark, source, ["truck"], warehouse)
     trucks = clone_table(warehouse, raw_name("truck"), raw_name("truck_dev"), replace=True)
@@ -233,8 +263,8 @@ def truck_time_travel(
     backdate_model_years(trucks, today)
     states = {
         "current": trucks.read(),
-        "at_timestamp": trucks.read_at(saved.at),
-        "before_statement": trucks.read_before(saved.statement_id),
+        "at_timestamp": trucks.read(trucks.version_at(saved.at)),
+        "before_statement": trucks.read(trucks.version_before(saved.statement_id)),
     }
     return union_all(
         rows.select(F.lit(mode).alias("read_mode"), "truck_id", "year")

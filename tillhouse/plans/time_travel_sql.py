@@ -79,3 +79,20 @@ MODEL_YEARS_BY_READ_MODE = """
 SELECT 'current' AS read_mode, truck_id, 1026::BIGINT AS year FROM truck
 UNION ALL SELECT unnest(['at_timestamp', 'before_statement']), truck_id, year FROM truck
 """
+
+UNDONE_ORDERS = f"""
+WITH outcomes AS (
+    SELECT order_id, last(statement_id ORDER BY committed_at, change_id) = 'stmt-3' AS restored
+    FROM order_changes GROUP BY order_id HAVING bool_or(statement_id = 'stmt-3')
+),
+live AS (SELECT order_id, count(*) n, sum(order_total) total FROM ({CURRENT_ORDERS}) GROUP BY 1),
+wanted AS (
+    SELECT order_id, count(*) n, sum(order_total) total
+    FROM ({_orders_after("statement_id != 'stmt-3'")}) GROUP BY 1
+)
+SELECT order_id, if(restored, 'restored', 'superseded') AS outcome,
+       coalesce(live.n, 0) AS rows_before,
+       coalesce(if(restored, wanted.n, live.n), 0) AS rows_after,
+       live.total AS total_before, if(restored, wanted.total, live.total) AS total_after
+FROM outcomes LEFT JOIN live USING (order_id) LEFT JOIN wanted USING (order_id)
+"""

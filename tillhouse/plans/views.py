@@ -6,11 +6,12 @@ folder rather than any source. A built warehouse has the same views by itself.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.routines import publish_routines
 from tillhouse.functions.sql_text import placeholders
 from tillhouse.plans import model
 from tillhouse.registry import job
-from tillhouse.sources.metastore import declare_source_tables, declare_view
-from tillhouse.sources.tables import Source, register_tables
+from tillhouse.sources.metastore import declare_view
+from tillhouse.sources.tables import Source, live_query, register_tables
 
 MAKES_OF_OWNER = """
 SELECT make FROM truck_v WHERE franchisee_first_name = :first AND franchisee_last_name = :last
@@ -49,15 +50,23 @@ def loyalty_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_layer_view(spark: SparkSession, data_dir: str, view: model.LayerView) -> str:
     """Put a view into Spark's catalog, with all that it reads, and return its name."""
-    sources = placeholders(view.query)
-    lower = {name: model.LAYER_VIEWS[name] for name in sources if name in model.LAYER_VIEWS}
-    names = {name: publish_layer_view(spark, data_dir, each) for name, each in lower.items()}
-    if tables := [name for name in sources if name not in lower]:
-        names |= declare_source_tables(spark, data_dir, tables)
-    declare_view(spark, view.name, view.query.format(**names), view.comment)
+
+    def relation(name: str) -> str:
+        if name in model.LAYER_VIEWS:
+            return publish_layer_view(spark, data_dir, model.LAYER_VIEWS[name])
+        return f"({live_query(spark, data_dir, name)})"
+
+    query = view.query.format_map({name: relation(name) for name in placeholders(view.query)})
+    declare_view(spark, view.name, query, view.comment)
     return view.name
 
 
+def publish_menu_routines(spark: SparkSession, data_dir: str, schema: str = "analytics") -> None:
+    """Put the price routines beside the views, so that later sessions can call them too."""
+    declare_view(spark, f"{schema}.menu", live_query(spark, data_dir, "menu"), "The menu listings")
+    publish_routines(spark, schema)
+
+
 @job
 def truck_franchise_view(
     spark: SparkSession, source: Source, *, first_name: str = "Ilvane", last_name: str = "Dorquist"

@@ -11,6 +11,7 @@ SomeJob = TypeVar("SomeJob", bound=Job)
 
 JOB_MODULES = (
     "tillhouse.plans.loads",
+    "tillhouse.plans.catch_up",
     "tillhouse.plans.load_audits",
     "tillhouse.plans.views",
     "tillhouse.plans.refreshes",
@@ -23,6 +24,7 @@ JOB_MODULES = (
     "tillhouse.plans.key_audits",
     "tillhouse.plans.cleaning",
     "tillhouse.plans.sales",
+    "tillhouse.plans.baskets",
     "tillhouse.plans.trends",
     "tillhouse.plans.loyalty",
     "tillhouse.plans.estimates",

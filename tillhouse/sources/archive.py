@@ -1,99 +1,122 @@
 """Turn a line archive (one row per line of a staged file) back into the files of a stage."""
 
-from concurrent.futures import ThreadPoolExecutor
+import re
+from dataclasses import dataclass
 from datetime import datetime
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import EPOCH, MICROSECOND, timestamp_literal
+from tillhouse.functions.times import EPOCH, MICROSECOND, micros_since_epoch, timestamp_literal
 from tillhouse.scratch import materialize
-from tillhouse.session import run_together
 from tillhouse.sources.stage import Stage
 
-PIECES_PER_TASK = 4
-MIN_LINES_PER_PIECE = 10_000
-DELIVERY_THREADS = 16
-FILES_PER_BATCH = 10_000
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_ESCAPED_BY_SPARK = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
-def archived_files(lines: DataFrame) -> DataFrame:
+def archived_files(lines: DataFrame, *more: Column) -> DataFrame:
     """One row per file: its time, which is that of its latest line, and its line count."""
     return lines.groupBy("file_path").agg(
-        F.max("staged_at").alias("file_time"), F.count("*").alias("line_count")
+        F.max("staged_at").alias("file_time"), F.count("*").alias("line_count"), *more
     )
 
 
-class Shipment:
-    """The archive's files, written out beside a stage and waiting to be delivered into it.
+@dataclass(frozen=True)
+class StageInPieces(Stage):
+    """A stage that has each file as a folder of pieces, which many tasks write and read.
 
-    Executors write every file in pieces of less than a task's even share, so one huge file is
-    spread over many. A delivery only joins and renames pieces, and each file appears whole.
+    The pieces of ``a/b.csv`` lie in ``folder=<a/>/file=b.csv,<size>,<time>``, so every line still
+    tells which file it belongs to. Their order is not kept, which a record per line does not need.
     """
 
-    def __init__(self, lines: DataFrame, stage: Stage, lines_per_piece: int | None = None):
-        self.stage = stage
-        self._folder = stage.files.new_folder_name("_shipment-")
-        self._tasks = int(stage.spark.conf.get("spark.sql.shuffle.partitions"))
-        if lines_per_piece is None:
-            even_share = lines.count() // (PIECES_PER_TASK * self._tasks)
-            lines_per_piece = max(even_share, MIN_LINES_PER_PIECE)
-        # Where the file system cannot join files, a file has to be written as one piece.
-        joinable = stage.files.can_concatenate()
-        number = F.floor(F.col("line_no") / lines_per_piece) if joinable else F.lit(0)
-        _, self._waiting = run_together(
-            stage.spark,
-            lambda: self._write_pieces(lines, number),
-            lambda: materialize(_packing_list(lines, number), "packing-list"),
-        )
+    escaped_names: bool = True
+
+    def exists(self) -> bool:
+        return any(name.startswith(self._folder_stem()) for name in self.files.children(""))
+
+    def loadable_files(self) -> DataFrame:
+        return super().loadable_files().distinct()
+
+    def skipped_files(self) -> None:
+        return None
+
+    def _folder_stem(self) -> str:
+        folder = f"/{self.prefix}/" if self.prefix else "/"
+        return "folder=" + _ESCAPED_BY_SPARK.sub(lambda found: f"%{ord(found[0]):02X}", folder)
+
+    def _folder_url(self) -> str:
+        return self.files.literal_url(self._folder_stem()) + "*"
+
+    def _prepare_for_stream(self) -> None:
+        self.files.make_folder()
+
+    def _location(self) -> Column:
+        return F.substring_index(super()._location(), "/", 2)
+
+    def _file_identity(self) -> tuple[Column, Column, Column]:
+        location = self._location()
+        path = F.regexp_replace(location, r"\Afolder=%252F|/file=|,\d+,-?\d+\z", "")
+        size, micros = (F.split_part(location, F.lit(","), F.lit(n)).cast("long") for n in (-2, -1))
+        return path, size, micros
+
+
+class Shipment:
+    """The archive's files, waiting to be delivered into a new stage at ``url``."""
+
+    def __init__(self, lines: DataFrame, url: str):
+        self.stage = StageInPieces(lines.sparkSession, url)
+        if self.stage.exists():
+            raise FileExistsError(f"{url} holds a stage already")
+        size = F.sum(F.octet_length("line_text") + 1).alias("size")
+        self._lines = lines
+        self._waiting = materialize(archived_files(lines, size), "files")
 
     def deliver(self, before: datetime | None = None) -> Stage:
-        """Move the waiting files into the stage: all, or those with a time before ``before``."""
+        """Write the waiting files into the stage: all, or those with a time before ``before``.
+
+        Every task gets an even share of the lines, so a huge file is spread over many of them.
+        """
         due = F.lit(True) if before is None else F.col("file_time") < timestamp_literal(before)
-        with ThreadPoolExecutor(DELIVERY_THREADS) as pool:
-            for files in batched(self._waiting.where(due).toLocalIterator(), FILES_PER_BATCH):
-                list(pool.map(self._deliver_file, files))
+        name = F.substring_index("file_path", "/", -1)
+        files = self._waiting.where(due).select(
+            "file_path",
+            F.concat(F.lit("/"), F.regexp_replace("file_path", r"[^/]+\z", "")).alias("folder"),
+            F.concat_ws(",", name, "size", micros_since_epoch(F.col("file_time"))).alias("file"),
+        )
+        lines = self._lines.join(files, "file_path")
+        shares = lines.repartitionByRange(_task_count(lines), "file_path", "line_no")
+        pieces = shares.select("folder", "file", "line_text").write.partitionBy("folder", "file")
+        pieces.mode("append").text(self.stage.files.url(), compression="none", lineSep="\n")
         self._waiting = self._waiting.where(~due)
-        if before is None and self.stage.files.exists(self._folder):
-            self.stage.files.discard(self._folder)
         return self.stage
 
-    def _write_pieces(self, lines: DataFrame, number: Column) -> None:
-        # An explicit count keeps Spark from packing the many small pieces into a single task.
-        pieces = (
-            lines.withColumn("piece", F.concat_ws("-", F.md5("file_path"), number))
-            .repartition(self._tasks, "piece")
-            .sortWithinPartitions("piece", "line_no")
-            .select("piece", "line_text")
-        )
-        pieces.write.partitionBy("piece").option("maxRecordsPerFile", 0).text(
-            self.stage.files.url(self._folder),
-            compression="none",
-            lineSep=self.stage.file_format.line_end,
+
+def write_whole_files(lines: DataFrame, stage: Stage) -> Stage:
+    """Restore each file byte for byte under its own name and time, for tools that need just that.
+
+    A file has to be written by one task, and is then renamed. For loads, a ``Shipment`` is faster.
+    """
+    files, folder = stage.files, stage.files.new_folder_name("_unnamed-")
+    keyed = lines.withColumn("file", F.md5("file_path")).repartition(_task_count(lines), "file")
+    ordered = keyed.sortWithinPartitions("file", "line_no").select("file", "line_text")
+    try:
+        ordered.write.partitionBy("file").option("maxRecordsPerFile", 0).text(
+            files.url(folder), compression="none", lineSep=stage.file_format.line_end
         )
+        for file in archived_files(lines).withColumn("key", F.md5("file_path")).toLocalIterator():
+            target = stage.stored_name(file.file_path)
+            if {"", ".", ".."} & set(target.split("/")):
+                raise ValueError(f"not a path inside the stage: {file.file_path!r}")
+            (name,) = files.children(f"{folder}/file={file.key}")
+            written = f"{folder}/file={file.key}/{name}"
+            files.set_modified(written, (file.file_time - EPOCH) // (1000 * MICROSECOND))
+            files.move(written, target)
+    finally:
+        files.discard(folder)
+    return stage
 
-    def _deliver_file(self, file: Row) -> None:
-        files = self.stage.files
-        target = self.stage.stored_name(file.file_path)
-        if any(name in ("", ".", "..") for name in target.split("/")):
-            raise ValueError(f"not a path inside the stage: {file.file_path!r}")
-        folders = [f"{self._folder}/piece={file.file_key}-{number}" for number in file.numbers]
-        pieces = [f"{folder}/{name}" for folder in folders for name in files.children(folder)]
-        whole = pieces[0]
-        if len(pieces) > 1:
-            whole = f"{self._folder}/{file.file_key}"
-            siblings = [f"{whole}-{position}" for position in range(len(pieces))]
-            for piece, sibling in zip(pieces, siblings):
-                files.move(piece, sibling)
-            files.concatenate(siblings, whole)
-        files.set_modified(whole, (file.file_time - EPOCH) // (1000 * MICROSECOND))
-        files.move(whole, target)
-
-
-def _packing_list(lines: DataFrame, number: Column) -> DataFrame:
-    """One row per file, with its time and the numbers of its pieces."""
-    files = lines.groupBy("file_path").agg(
-        F.max("staged_at").alias("file_time"), F.sort_array(F.collect_set(number)).alias("numbers")
-    )
-    return files.withColumn("file_key", F.md5("file_path"))
+
+def _task_count(lines: DataFrame) -> int:
+    """An explicit count keeps Spark from packing many small files into a single task."""
+    return int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,10 +1,14 @@
 """Metadata calls on any file system that Spark can reach. Table rows never pass through here."""
 
+from collections.abc import Iterator
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+from tillhouse.functions.times import EPOCH
+
 
 def without_wildcards(url: str) -> str:
     """The URL for Spark's readers, which would otherwise take ``[`` or ``*`` as a pattern."""
@@ -14,7 +18,7 @@ def without_wildcards(url: str) -> str:
 class Files:
     """The files below one root, addressed by relative path.
 
-    Only files and folders that this object made itself can be emptied or removed through it.
+    Only what lies in folders that this object made itself can be removed through it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -27,7 +31,6 @@ class Files:
             self._fs = self._fs.getRawFileSystem()
         self.root = self._fs.makeQualified(root_path).toString().rstrip("/")
         self._own_folders: set[str] = set()
-        self._own_files: set[str] = set()
 
     def url(self, path: str = "") -> str:
         return f"{self.root}/{path}" if path else self.root
@@ -49,6 +52,19 @@ class Files:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def walk(self, folder: str) -> Iterator[tuple[str, int, datetime]]:
+        """The path below ``folder``, size and UTC time of each file, hidden ones included."""
+        pending = [("", self._path(folder))] if self.exists(folder) else []
+        while pending:
+            prefix, parent = pending.pop()
+            for status in self._fs.listStatus(parent):
+                name = (path := status.getPath()).getName()
+                if status.isDirectory():
+                    pending.append((f"{prefix}{name}/", path))
+                elif not (name.startswith(".") and name.endswith(".crc")):
+                    modified = EPOCH + timedelta(milliseconds=status.getModificationTime())
+                    yield prefix + name, status.getLen(), modified
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -66,14 +82,6 @@ class Files:
         finally:
             stream.close()
         self.move(draft, path)
-        self._own_files.add(path)
-
-    def empty(self, path: str) -> None:
-        """Give up the content of a file from ``write_new``, but keep its name taken."""
-        if path not in self._own_files:
-            raise PermissionError(f"{self.url(path)} was not made in this run")
-        self._fs.create(self._path(path), True).close()
-        self._own_files.remove(path)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file, never over an existing one."""
@@ -82,17 +90,6 @@ class Files:
         if self._fs.exists(target_path) or not self._fs.rename(self._path(source), target_path):
             raise FileExistsError(self.url(target))
 
-    def can_concatenate(self) -> bool:
-        return self._fs.hasPathCapability(self._path(""), "fs.capability.paths.concat")
-
-    def concatenate(self, pieces: list[str], target: str) -> None:
-        """Join files of one folder into a new one. HDFS relinks blocks and copies nothing."""
-        sources = self._gateway.new_array(self._hadoop_path, len(pieces))
-        for position, piece in enumerate(pieces):
-            sources[position] = self._path(piece)
-        self._fs.create(self._path(target), False).close()
-        self._fs.concat(self._path(target), sources)
-
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._path(path), epoch_millis, -1)
 
@@ -112,15 +109,19 @@ class Files:
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
-    def discard(self, folder: str) -> None:
-        """Remove a folder from ``new_folder_name``, or one of its direct subfolders."""
-        parent, _, name = folder.rpartition("/")
-        inside_own = parent in self._own_folders and name != ".."
-        if folder not in self._own_folders and not inside_own:
-            raise PermissionError(f"{self.url(folder)} was not made in this run")
-        self._fs.delete(self._path(folder), True)
-        self._fs.cancelDeleteOnExit(self._path(folder))
-        self._own_folders.discard(folder)
+    def is_own(self, path: str) -> bool:
+        """Whether a path is, or lies in, a folder from ``new_folder_name``."""
+        steps = path.split("/")
+        ancestors = ("/".join(steps[: depth + 1]) for depth in range(len(steps)))
+        return ".." not in steps and not self._own_folders.isdisjoint(ancestors)
+
+    def discard(self, path: str) -> bool:
+        """Remove a file or folder of this run; tell whether it was still there."""
+        if not self.is_own(path):
+            raise PermissionError(f"{self.url(path)} was not made in this run")
+        self._fs.cancelDeleteOnExit(self._path(path))
+        self._own_folders.discard(path)
+        return self._fs.delete(self._path(path), True)
 
     def _path(self, path: str):
         return self._hadoop_path(self.url(path))

@@ -1,41 +1,15 @@
-"""Publish tables and views in Spark's own catalog, where every session can find them."""
-
-from hashlib import sha256
+"""Publish views in Spark's own catalog, where every session can find them."""
 
 from pyspark.sql import SparkSession
 
 from tillhouse.functions.sql_text import identifier, string_literal
-from tillhouse.schemas import SOURCE_TABLES, ddl
 from tillhouse.scratch import shared_folder
-from tillhouse.sources.files import Files
-
-
-def declare_source_tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, str]:
-    """Declare tables of a data folder as external tables, and return their catalog names.
-
-    Each folder gets a schema of its own, so no existing table is ever dropped or repointed. As
-    with any external table, files that another application adds show after ``REFRESH TABLE``.
-    """
-    folder = Files(spark, data_dir)
-    schema = f"source_{sha256(folder.root.encode()).hexdigest()[:12]}"
-    _ensure_schema(spark, schema)
-    for name in names:
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {schema}.{name} ({ddl(SOURCE_TABLES[name])})
-                USING parquet LOCATION {string_literal(folder.url(f"{name}.parquet"))}"""
-        )
-        spark.catalog.refreshTable(f"{schema}.{name}")
-    return {name: f"{schema}.{name}" for name in names}
 
 
 def declare_view(spark: SparkSession, name: str, query: str, comment: str = "") -> None:
     """Create or replace the view ``schema.view``. It stores only its text, never rows."""
     schema, view = name.split(".")
-    _ensure_schema(spark, schema)
-    target = f"{identifier(schema)}.{identifier(view)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {target} COMMENT {string_literal(comment)} AS {query}")
-
-
-def _ensure_schema(spark: SparkSession, schema: str) -> None:
     location = string_literal(f"{shared_folder(spark)}/tillhouse-schemas/{schema}")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} LOCATION {location}")
+    target = f"{identifier(schema)}.{identifier(view)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {target} COMMENT {string_literal(comment)} AS {query}")

@@ -22,18 +22,24 @@ BAD_COLUMN = "_bad_column"
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 
+_BYTE_ORDER_MARK = "'\N{ZERO WIDTH NO-BREAK SPACE}'"
+_UNMARKED = f"if(startswith({LINE}, {_BYTE_ORDER_MARK}), ltrim({_BYTE_ORDER_MARK}, {LINE}), {LINE})"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
     """Headerless UTF-8 CSV with one record per line.
 
     A field may stand in double quotes, with inner quotes doubled. An unquoted empty field or
-    null marker is null, ``""`` is the empty string, and nothing is trimmed.
+    null marker is null, ``""`` is the empty string, and nothing is trimmed. A byte-order mark
+    before a record is not part of it. With ``multi_line``, a line end inside quotes is data; that
+    costs two shuffles, and one stray quote then spoils the rest of its file.
     """
 
     delimiter: str = ","
     null_marker: str = "\\N"
     line_end: str = "\n"
+    multi_line: bool = False
 
     def __post_init__(self):
         if len(self.delimiter) != 1 or self.delimiter == '"':
@@ -59,7 +65,8 @@ def parse_records(
         for value, text, field in zip(typed, texts, fields)
     )
     return (
-        lines.selectExpr("*", f"{_unquoted(_split(file_format), file_format)} AS _texts")
+        lines.selectExpr("*", f"{_UNMARKED} AS _record")
+        .selectExpr("*", f"{_unquoted(_split(file_format), file_format)} AS _texts")
         .selectExpr(
             "*",
             f"_texts IS NULL OR size(_texts) != {len(fields)} AS _malformed",
@@ -93,6 +100,16 @@ def bad_records(
     return _extended(lines, records, f"{REASON} IS NOT NULL", verdict)
 
 
+def format_records(rows: DataFrame, file_format: CsvFormat = STANDARD_CSV) -> DataFrame:
+    """Each row as the ``LINE`` that ``parse_records`` reads back to it. All text is quoted."""
+    fields = (
+        f"""'"' || replace({name}, '"', '""') || '"'""" if kind == "string" else f"string({name})"
+        for name, kind in ((identifier(name), kind) for name, kind in rows.dtypes)
+    )
+    delimiter, null = map(string_literal, (file_format.delimiter, file_format.null_marker))
+    return rows.selectExpr(f"array_join(array({', '.join(fields)}), {delimiter}, {null}) AS {LINE}")
+
+
 def _extended(lines: DataFrame, records: DataFrame, wanted: str, added: str) -> DataFrame:
     """The ``wanted`` records, with the columns of their lines and of the struct ``added``.
 
@@ -108,10 +125,10 @@ def _split(file_format: CsvFormat) -> str:
     delimiter = re.escape(file_format.delimiter)
     field = f'(?:(?:"[^"]*+")++|[^"{delimiter}]*+)'
     well_quoted = string_literal(rf"\A{field}(?:{delimiter}{field})*+\z")
-    terminated = f"concat({LINE}, {string_literal(file_format.delimiter)})"
+    terminated = f"concat(_record, {string_literal(file_format.delimiter)})"
     return f"""CASE
-        WHEN NOT contains({LINE}, '"') THEN split({LINE}, {string_literal(delimiter)})
-        WHEN {LINE} RLIKE {well_quoted}
+        WHEN NOT contains(_record, '"') THEN split(_record, {string_literal(delimiter)})
+        WHEN _record RLIKE {well_quoted}
             THEN regexp_extract_all({terminated}, {string_literal(f"({field}){delimiter}")})
     END"""
 

@@ -6,6 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import from_epoch_micros
 from tillhouse.schemas import FILE_PATH, Field, ddl, names
 from tillhouse.sources.files import Files
+from tillhouse.sources.line_breaks import join_quoted_lines
 from tillhouse.sources.records import LINE, STANDARD_CSV, CsvFormat, good_records
 from tillhouse.sources.tables import ANY_FILE_AGE, MAX_BATCH_BYTES, literal_rows
 
 ENCODED_PATH = "_encoded_path"
 FILE_SIZE = "_file_size"
 FILE_MICROS = "_file_micros"
+BLOCK = "_block"
+LISTED = ("file_path", "size_bytes", "last_modified")
 LISTING_SCHEMA = "file_path string, size_bytes bigint, last_modified timestamp_ntz"
 
 # What keeps Spark from reading a file as plain text: a colon, the leading character of a hidden
@@ -28,14 +32,17 @@ NEEDS_ESCAPING = re.compile(
     re.IGNORECASE,
 )
 
+# The names of files and folders that Spark takes for markers or unfinished uploads.
+HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class Stage:
     """The files at any depth below ``url``, or only below its subfolder ``prefix``.
 
-    File paths are relative to ``url``. Names that start with ``_`` or ``.`` count as markers or
-    unfinished uploads, and compressed files are known by their suffix. With ``escaped_names``
-    such characters are percent-encoded on disk, so that a plain file can have any name.
+    File paths are relative to ``url``, and compressed files are known by their suffix. Spark does
+    not read files whose names start with ``_`` or ``.``; see ``skipped_files``. With
+    ``escaped_names`` such characters are percent-encoded on disk, so that a file can have any name.
     """
 
     spark: SparkSession
@@ -56,38 +63,62 @@ class Stage:
         return self.files.exists(self.stored_name(self.prefix))
 
     def list_files(self) -> DataFrame:
-        """Path, size and UTC modification time of each file with content. Opens no file."""
+        """Path, size and UTC modification time of every file, and whether loads skip it."""
+        listing = self.loadable_files().select(*LISTED, F.lit(False).alias("skipped"))
+        skipped = self.skipped_files()
+        return listing if skipped is None else listing.union(skipped.withColumn("_", F.lit(True)))
+
+    def loadable_files(self) -> DataFrame:
+        """The listing of the files that a load reads, with their ``location``. Opens no file."""
         if not self.exists():
-            return literal_rows(self.spark, [], LISTING_SCHEMA)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self.files.literal_url(self.stored_name(self.prefix))).select(
-            self.decode_path(self._encoded_path()).alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            from_epoch_micros(F.unix_micros("modificationTime")).alias("last_modified"),
+            return literal_rows(self.spark, [], f"{LISTING_SCHEMA}, location string")
+        found = self.spark.read.load(self._folder_url(), "binaryFile", recursiveFileLookup=True)
+        path, size, micros = self._file_identity()
+        return found.select(
+            self.decode_path(path).alias("file_path"),
+            size.alias("size_bytes"),
+            from_epoch_micros(micros).alias("last_modified"),
+            percent_decode(self._location()).alias("location"),
         )
 
+    def skipped_files(self) -> DataFrame | None:
+        """The listing of the empty and the hidden files, which Spark passes over; None if none."""
+        folder = self.stored_name(self.prefix)
+        spelled = unquote if self.escaped_names else str
+        skipped = [
+            (spelled(f"{folder}/{path}".lstrip("/")), size, modified)
+            for path, size, modified in self.files.walk(folder)
+            if not size or any(map(HIDDEN_NAME.fullmatch, path.split("/")))
+        ]
+        return literal_rows(self.spark, skipped, LISTING_SCHEMA) if skipped else None
+
     def read_records(self, fields: Sequence[Field]) -> DataFrame:
         """The good records of all files as typed rows with their ``file_path``. Stores nothing."""
         if not self.exists():
             return self.spark.read.schema(ddl((*fields, FILE_PATH))).parquet()
-        records = good_records(self.read_lines(), fields, self.file_format)
+        records = good_records(self.whole_records(self.read_lines()), fields, self.file_format)
         file_path = self.decode_path(F.col(ENCODED_PATH))
         return records.select(*names(fields), file_path.alias(FILE_PATH.name))
 
-    def read_lines(self, file_paths: Sequence[str] | None = None) -> DataFrame:
-        """Each ``LINE`` of the named files, or of all, with its file's path, size and time."""
-        paths = [self.prefix] if file_paths is None else file_paths
-        urls = [self.files.literal_url(self.stored_name(path)) for path in paths]
-        return self._lines(self.spark.read.options(**self._text_options()).text(urls))
+    def read_lines(self, locations: Sequence[str] | None = None) -> DataFrame:
+        """Each ``LINE`` of the files at some locations, or of all, with its file's identity."""
+        urls = [self._folder_url()] if locations is None else map(self.files.literal_url, locations)
+        return self._lines(self.spark.read.options(**self._text_options()).text(list(urls)))
 
     def stream_lines(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """As ``read_lines``, for each file once as it arrives, however old it is."""
-        folder = self.stored_name(self.prefix)
-        self.files.make_folder(folder)
+        self._prepare_for_stream()
         reader = self.spark.readStream.options(
             **self._text_options(), maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=max_batch_bytes
         )
-        return self._lines(reader.text(self.files.literal_url(folder)))
+        return self._lines(reader.text(self._folder_url()))
+
+    def whole_records(self, lines: DataFrame) -> DataFrame:
+        """One ``LINE`` per record, from lines as they were read."""
+        if not self.file_format.multi_line:
+            return lines.drop(BLOCK)
+        file = [ENCODED_PATH, FILE_SIZE, FILE_MICROS]
+        return join_quoted_lines(lines, file, BLOCK, self.file_format.line_end)
 
     def stored_name(self, file_path: str) -> str:
         """Where a file lies below ``url``."""
@@ -97,25 +128,32 @@ class Stage:
 
     def decode_path(self, encoded_path: Column) -> Column:
         """The file path for an ``ENCODED_PATH``. Kept apart so that it can run once per file."""
-        path = _percent_decode(encoded_path)
-        return _percent_decode(path) if self.escaped_names else path
+        path = percent_decode(encoded_path)
+        return percent_decode(path) if self.escaped_names else path
+
+    def _folder_url(self) -> str:
+        return self.files.literal_url(self.stored_name(self.prefix))
+
+    def _prepare_for_stream(self) -> None:
+        self.files.make_folder(self.stored_name(self.prefix))
 
-    def _encoded_path(self) -> Column:
+    def _location(self) -> Column:
         return F.substr(F.col("_metadata.file_path"), F.lit(len(self.files.encoded_root()) + 2))
 
+    def _file_identity(self) -> tuple[Column, Column, Column]:
+        """The ``ENCODED_PATH``, ``FILE_SIZE`` and ``FILE_MICROS`` of a scanned row."""
+        modified = F.unix_micros("_metadata.file_modification_time")
+        return self._location(), F.col("_metadata.file_size"), modified
+
     def _text_options(self) -> dict:
         return {"recursiveFileLookup": True, "lineSep": self.file_format.line_end}
 
     def _lines(self, text: DataFrame) -> DataFrame:
-        return text.select(
-            F.col("value").alias(LINE),
-            self._encoded_path().alias(ENCODED_PATH),
-            F.col("_metadata.file_size").alias(FILE_SIZE),
-            F.unix_micros("_metadata.file_modification_time").alias(FILE_MICROS),
-        )
+        lines = text.select("value", *self._file_identity(), "_metadata.file_block_start")
+        return lines.toDF(LINE, ENCODED_PATH, FILE_SIZE, FILE_MICROS, BLOCK)
 
 
-def _percent_decode(text: Column) -> Column:
+def percent_decode(text: Column) -> Column:
     # url_decode is made for forms, where a plus sign stands for a space.
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.when(text.contains("%"), decoded).otherwise(text)

@@ -13,8 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import NotFound
+from tillhouse.functions.sql_text import identifier
 from tillhouse.schemas import SOURCE_TABLES, ddl
-from tillhouse.sources.files import without_wildcards
+from tillhouse.sources.files import Files, without_wildcards
 
 Source = str | Mapping[str, DataFrame]
 
@@ -37,10 +38,28 @@ def read_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> di
     return {name: read_table(spark, source, name) for name in names}
 
 
+def live_query(spark: SparkSession, data_dir: str, name: str) -> str:
+    """SQL for a table of a data folder, which lists the table's files anew whenever it is used.
+
+    A DataFrame or an external table would keep the files that it saw first.
+    """
+    name = _known(name, SOURCE_TABLES)
+    columns = (
+        f"CAST({field.name} AS {field.type}) AS {field.name}" for field in SOURCE_TABLES[name]
+    )
+    url = Files(spark, data_dir).literal_url(f"{name}.parquet")
+    return f"SELECT {', '.join(columns)} FROM parquet.{identifier(url)}"
+
+
 def register_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> None:
-    """Make tables readable from SQL under their own names."""
-    for name, rows in read_tables(spark, source, names).items():
-        rows.createOrReplaceTempView(name)
+    """Make tables readable from SQL under their own names. Those of a folder stay current."""
+    for name in names:
+        if isinstance(source, Mapping):
+            read_table(spark, source, name).createOrReplaceTempView(name)
+        else:
+            spark.sql(
+                f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {live_query(spark, source, name)}"
+            )
 
 
 def stream_table(
@@ -62,15 +81,6 @@ def stream_table(
     return reader.parquet(without_wildcards(f"{source}/") + f"{{{name}.parquet}}")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly parsing, if they lie in fewer files than that.
-
-    A large table has many files, and is passed through without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as part of the query plan. Unlike a Python list, this starts no worker."""
     struct = StructType.fromDDL(schema)

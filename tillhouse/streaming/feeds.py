@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import timestamp_literal
 from tillhouse.operators.changes import (
-    as_changes,
+    DELETED,
+    SEQUENCE,
     feed_as_changes,
     latest_changes,
     unless_overtaken,
@@ -22,10 +22,14 @@ from tillhouse.sources.stage import Stage
 from tillhouse.streaming.lookups import tables_for_batch
 from tillhouse.streaming.sink import Batch, start_into
 from tillhouse.warehouse.edits import insert
-from tillhouse.warehouse.loading import OnError, begin_load_of, pending_lines, runs_so_far
-from tillhouse.warehouse.merging import merge_changes
+from tillhouse.warehouse.folders import by_day
+from tillhouse.warehouse.history import Content
+from tillhouse.warehouse.loading import OnError, begin_load_of, pending_lines
+from tillhouse.warehouse.merging import replace_keys
 from tillhouse.warehouse.table import Table
 
+ORDER_DAY = by_day("order_ts")
+
 
 def start_stage_load(table: Table, stage: Stage, every: str | None = None) -> StreamingQuery:
     """Load each file as it arrives, with the same checks, rejects and log as a batch load.
@@ -35,9 +39,8 @@ def start_stage_load(table: Table, stage: Stage, every: str | None = None) -> St
     """
 
     def store(batch: Batch) -> None:
-        loaded_by_others = runs_so_far(table.history) > batch.number
-        lines = pending_lines(table, stage, batch.rows) if loaded_by_others else batch.rows
-        begin_load_of(table, stage, lines).finish(OnError.CONTINUE, batch.progress)
+        lines = pending_lines(table, stage, stage.whole_records(batch.rows), batch.stream)
+        begin_load_of(table, stage, lines).finish(OnError.CONTINUE, batch.progress, batch.stream)
 
     folder_id = sha256(stage.files.url(stage.prefix).encode()).hexdigest()[:12]
     return start_into(table, stage.stream_lines(), f"stage_load_{folder_id}", store, every=every)
@@ -47,10 +50,9 @@ def start_line_enrichment(
     table: Table, lines: DataFrame, at_rest: Mapping[str, DataFrame], every: str | None = None
 ) -> StreamingQuery:
     """Append arriving order lines as the analytics order view shows them over ``at_rest``."""
-    card_count = at_rest["customer_loyalty"].count()
 
     def store(batch: Batch) -> None:
-        with tables_for_batch(batch.rows, at_rest, few_lines=card_count) as tables:
+        with tables_for_batch(batch.rows, at_rest) as tables:
             enriched = model.run_query(table.spark, model.ANALYTICS_ORDER_LINES, tables)
             insert(table, enriched, batch.progress)
 
@@ -63,10 +65,10 @@ def start_loyalty_metrics(
     """Keep the loyalty metrics current. The state is one row per card, and never expires."""
 
     def store(batch: Batch) -> None:
-        profiles = matching_rows(customers, batch.rows.select("customer_id"))
-        tables = {"activity": batch.rows, "customer_loyalty": profiles}
+        cards = batch.rows.select("customer_id")
+        tables = {"activity": batch.rows, "customer_loyalty": matching_rows(customers, cards)}
         changed = model.run_query(table.spark, model.METRICS_OF_ACTIVITY, tables)
-        merge_changes(table, as_changes(changed, batch.number), batch.progress)
+        replace_keys(table, cards, changed, batch.progress)
 
     activity = model.run_query(table.spark, model.CUSTOMER_ACTIVITY, {"order_header": orders})
     return start_into(table, activity, "loyalty_metrics", store, stateful=True, every=every)
@@ -78,17 +80,21 @@ def start_daily_truck_sales(
     """Keep orders and sales per truck and day current, counting fully equal orders once.
 
     A copy may arrive any time later, so no watermark could bound a de-duplication state.
-    Instead the orders are kept in the table ``received``, and each batch recounts just the
-    truck days that it touches, from the files of that time span.
+    Instead the orders are kept in the table ``received``, which has to be sliced by ``ORDER_DAY``,
+    and each batch recounts just the truck days that it touches, from the files of those days.
     """
+    if received.definition.slice_by != ORDER_DAY:
+        raise ValueError("the received orders have to be stored by day")
 
     def store(batch: Batch) -> None:
         if not batch.is_in(received):
-            insert(received, batch.rows, batch.progress)
-        truck_days = _with_date(batch.rows).select(*model.TRUCK_DAY).distinct()
-        with materialized_briefly(truck_days, "truck-days") as touched:
-            recounted = _recount(received.read(), touched)
-            merge_changes(totals, as_changes(recounted, batch.number), batch.progress)
+            insert(received, _with_date(batch.rows).hint("rebalance", "date").drop("date"), batch.progress)
+        truck_days = _with_date(batch.rows).selectExpr(*model.TRUCK_DAY, f"{ORDER_DAY} AS day")
+        with materialized_briefly(truck_days.distinct(), "truck-days") as touched:
+            days = {str(row.day) for row in touched.select("day").distinct().collect()}
+            parts = (part for part in received.history.parts(Content.ROWS) if part.slice in days)
+            keys = touched.drop("day")
+            replace_keys(totals, keys, _recount(received.read_parts(parts), keys), batch.progress)
 
     dated = orders.where(F.col("truck_id").isNotNull() & F.col("order_ts").isNotNull())
     return start_into(totals, dated, "daily_truck_sales", store, every=every)
@@ -99,34 +105,30 @@ def start_change_feed(
 ) -> StreamingQuery:
     """Apply changes that may arrive in any order; the newest by commit time and id always wins.
 
-    A load or a compaction makes ``table`` forget the order of its past changes. So their keys and
-    sequence are also kept in the table ``received``, and a batch leaves out what is older.
+    The table ``received`` has one row per key, with the sequence of its newest change, deletes
+    included. A batch leaves out what is older than that.
     """
-    key = table.definition.key
+    key = list(table.definition.key)
 
     def store(batch: Batch) -> None:
         changes = latest_changes(feed_as_changes(batch.rows, names(table.fields)), key)
-        known = received.read()
-        if not batch.is_in(received):
-            insert(received, changes.select(*known.columns), batch.progress)
-        merge_changes(table, unless_overtaken(changes, known, key), batch.progress)
+        with materialized_briefly(unless_overtaken(changes, received.read(), key), "new") as newest:
+            keys = newest.select(key)
+            if not batch.is_in(received):
+                replace_keys(received, keys, newest.select(*key, *SEQUENCE), batch.progress)
+            rows = newest.where(~F.col(DELETED)).select(names(table.fields))
+            replace_keys(table, keys, rows, batch.progress, "merge")
 
     return start_into(table, feed, "change_feed", store, every=every)
 
 
 def _recount(orders: DataFrame, truck_days: DataFrame) -> DataFrame:
     """The distinct orders and their sales on the given truck days."""
-    span = truck_days.agg(F.min("date"), F.max("date")).first()
-    first, last = map(timestamp_literal, span)
-    end = last + F.expr("INTERVAL 1 DAY")
-    in_span = orders.where((F.col("order_ts") >= first) & (F.col("order_ts") < end))
-    # Spark moves the join below both aggregates when the truck days are few enough to broadcast.
     return (
-        _with_date(in_span)
+        matching_rows(_with_date(orders), truck_days)
         .distinct()
         .groupBy(*model.TRUCK_DAY)
         .agg(F.count("*").alias("order_count"), F.sum("order_total").alias("total_sales"))
-        .join(truck_days, truck_days.columns, "left_semi")
     )
 
 

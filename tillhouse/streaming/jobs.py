@@ -70,7 +70,8 @@ def stream_loyalty_metrics(
 ) -> DataFrame:
     """Keep each loyalty customer's sales and visited locations current as orders arrive.
 
-    Every order counts, however late or undated. A batch writes only the customers that it touches.
+    Every order counts, however late or undated. A batch recomputes only the customers that it
+    touches.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     metrics = metrics_table(warehouse, "main.analytics.live_loyalty_metrics")
@@ -91,10 +92,10 @@ def stream_daily_truck_sales(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     orders = stream_table(spark, source, "order_header")
-    received = warehouse.ensure_table("main.raw_pos.received_orders", fields_of(orders))
-    totals = warehouse.ensure_table(
-        "main.analytics.daily_truck_sales", model.DAILY_SALES_FIELDS, key=model.TRUCK_DAY
+    received = warehouse.ensure_table(
+        "main.raw_pos.received_orders", fields_of(orders), slice_by=feeds.ORDER_DAY
     )
+    totals = warehouse.ensure_table("main.analytics.daily_truck_sales", model.DAILY_SALES_FIELDS)
     feeds.start_daily_truck_sales(totals, received, orders).awaitTermination()
     return totals.read()
 

@@ -19,37 +19,34 @@ ORDER_RUN_BITS = 8
 
 @contextmanager
 def tables_for_batch(
-    lines: DataFrame, at_rest: Mapping[str, DataFrame], few_lines: int
+    lines: DataFrame, at_rest: Mapping[str, DataFrame]
 ) -> Iterator[dict[str, DataFrame]]:
-    """The tables of the order view, with ``lines`` as its order lines.
-
-    Dishes and customers are narrowed only for up to ``few_lines``; more would need most of them.
-    """
+    """The tables of the order view, with ``lines`` as its order lines."""
     with ExitStack() as scratch:
 
         def written(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(materialized_briefly(rows, "batch-ids"))
 
         runs = written(_order_runs(lines))
-        count, least, greatest = runs.agg(F.sum("lines"), F.min("least"), F.max("greatest")).first()
+        least, greatest = runs.agg(F.min("least"), F.max("greatest")).first()
         # The overall range skips whole Parquet files, and the join drops the rest.
         orders = (
             at_rest["order_header"]
             .where(F.col("order_id").between(F.lit(least), F.lit(greatest)))
             .join(runs, F.shiftright("order_id", ORDER_RUN_BITS) == F.col("run"), "left_semi")
         )
-        tables = {**at_rest, "order_detail": lines, "order_header": orders}
-        if (count or 0) <= few_lines:
-            items = written(lines.select("menu_item_id").distinct())
-            cards = written(orders.select("customer_id").distinct())
-            tables["menu"] = matching_rows(at_rest["menu"], items)
-            tables["customer_loyalty"] = matching_rows(at_rest["customer_loyalty"], cards)
-        yield tables
+        items = written(lines.select("menu_item_id").distinct())
+        cards = written(orders.select("customer_id").distinct())
+        yield {
+            **at_rest,
+            "order_detail": lines,
+            "order_header": orders,
+            "menu": matching_rows(at_rest["menu"], items),
+            "customer_loyalty": matching_rows(at_rest["customer_loyalty"], cards),
+        }
 
 
 def _order_runs(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.shiftright("order_id", ORDER_RUN_BITS).alias("run")).agg(
-        F.count("*").alias("lines"),
-        F.min("order_id").alias("least"),
-        F.max("order_id").alias("greatest"),
+        F.min("order_id").alias("least"), F.max("order_id").alias("greatest")
     )

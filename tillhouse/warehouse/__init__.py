@@ -1,6 +1,7 @@
 """Stored tables with history, and the Spark jobs that load, change, clone and expire them.
 
-Rows live in plain Parquet folders that are written once and never altered. A small JSON record
-per table lists the folders of each version, and a change becomes visible when that record is
-replaced. So readers never see unfinished work, and a job that dies can simply be run again.
+Rows live in Parquet files that are written once and never altered. Each table has an append-only
+log whose rows say which files a statement added and removed, and a version is a plain scan of its
+files. A change becomes visible with its log row, so readers never see unfinished work, and a job
+that dies can simply be run again. One job at a time may write to a table.
 """

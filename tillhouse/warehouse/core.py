@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from types import SimpleNamespace
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.errors import NameInUse, NotFound
+from tillhouse.errors import NameInUse
+from tillhouse.functions.sql_text import placeholders
 from tillhouse.functions.times import utc_now
 from tillhouse.operators.conforming import conform
 from tillhouse.schemas import Field, fields_of, names
@@ -25,10 +26,9 @@ from tillhouse.warehouse.catalog import (
     checked_name,
     is_within,
 )
-from tillhouse.warehouse.folders import PART_FIELDS, DataFolders, new_id
-from tillhouse.warehouse.history import Definition, History, Lifetime
+from tillhouse.warehouse.folders import SLICE, DataFolders, new_id
+from tillhouse.warehouse.history import Definition, Lifetime
 from tillhouse.warehouse.table import Table
-from tillhouse.warehouse.views import View, full_names_in, session_name, with_session_names
 
 
 class Warehouse:
@@ -45,7 +45,6 @@ class Warehouse:
         self.folders = DataFolders(spark, self.files)
         self.catalog = Catalog(self.files, clock)
         self._tables: dict[str, Table] = {}
-        self._published: set[str] = set()
 
     def __enter__(self) -> Warehouse:
         return self
@@ -65,7 +64,6 @@ class Warehouse:
     def close(self) -> None:
         """End the session: its temporary tables are gone."""
         self._drop_temporary("")
-        self._republish()
 
     def create_namespace(self, name: str, replace: bool = False) -> None:
         """Make an empty database or schema. Creating an object also makes its parents."""
@@ -79,24 +77,20 @@ class Warehouse:
         rows: DataFrame | None = None,
         *,
         key: Sequence[str] = (),
-        month_column: str | None = None,
+        slice_by: str | None = None,
         lifetime: Lifetime = Lifetime.PERMANENT,
         retention_days: int | None = None,
-        at: datetime | None = None,
         replace: bool = False,
     ) -> Table:
-        """Make a typed table, empty or holding ``rows``, which bind by position.
-
-        ``at`` dates the first version, for rows that were exported earlier.
-        """
+        """Make a typed table, empty or holding ``rows``, which bind by position."""
         name = self.free_name(name, lifetime, replace)
-        if reserved := set(names(fields)) & set(names(PART_FIELDS)):
-            raise ValueError(f"the column name {reserved.pop()} is reserved")
+        if SLICE in map(str.lower, names(fields)):
+            raise ValueError(f"the column name {SLICE} is reserved")
         retention = lifetime.default_retention_days if retention_days is None else retention_days
-        definition = Definition(tuple(fields), tuple(key), month_column, lifetime, retention)
+        definition = Definition(tuple(fields), tuple(key), slice_by, lifetime, retention)
         table = self.table_by_id(new_id())
         parts = [] if rows is None else table.write_rows(conform(rows, fields), definition)
-        table.start(definition, "create", parts, at=at)
+        table.start(definition, "create", parts)
         self.register(name, {name: Entry(Kind.TABLE, table.id)}, replace, lifetime)
         return table
 
@@ -114,12 +108,11 @@ class Warehouse:
         return self.create_table(name, fields_of(named), named, **options)
 
     def create_view(self, name: str, query: str, comment: str = "", replace: bool = False) -> None:
-        """Store a query under a name. It is evaluated anew whenever the view is read."""
+        """Store a query, as ``sql`` takes it. It is evaluated anew whenever the view is read."""
         name = checked_name(name, OBJECT_DEPTH)
-        view = View(query, self.sources_of(query), comment)
-        if any(name in self.lineage(source) for source in view.sources):
+        if name in self.lineage(query):
             raise ValueError(f"{name} would be defined in terms of itself")
-        self.register(name, {name: Entry(Kind.VIEW, view=view)}, replace)
+        self.register(name, {name: Entry(Kind.VIEW, query=query, comment=comment)}, replace)
 
     def drop(self, name: str) -> None:
         """Drop an object, or a schema or database with all in it. Data stays until it expires."""
@@ -127,12 +120,10 @@ class Warehouse:
         if name not in self.catalog.temporary:
             self.catalog.drop(name)
         self._drop_temporary(name)
-        self._republish()
 
     def restore(self, name: str) -> None:
         """Undo the last drop of a name. This is refused while the name is in use."""
         self.catalog.restore(checked_name(name))
-        self._republish()
 
     def table(self, name: str) -> Table:
         """A stored table or materialized view, to be changed or read at an earlier version."""
@@ -145,54 +136,33 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
-        if self.catalog.entry(name).table_id:
-            return self.table(name).read()
-        return self.spark.table(self.publish(name))
-
-    def sql(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run a Spark SQL query in which ``database.schema.object`` names a table or view."""
-        sources = self.sources_of(text)
-        for name in sources:
-            self.publish(name)
-        try:
-            return self.spark.sql(with_session_names(text, sources), args=dict(args or {}))
-        except AnalysisException as error:
-            unknown = ", ".join(sorted(full_names_in(text).difference(sources)))
-            if unknown and error.getCondition() == "REQUIRES_SINGLE_PART_NAMESPACE":
-                raise NotFound(f"no such table or view: {unknown}") from error
-            raise
-
-    def publish(self, name: str) -> str:
-        """Make an object a session view that follows this session's changes; return its name."""
         entry = self.catalog.entry(name, *READABLE_KINDS)
-        if entry.kind is Kind.VIEW:
-            for source in entry.view.sources:
-                self.publish(source)
-            # A view that is made from a DataFrame would keep that frame's old files.
-            query = with_session_names(entry.view.query, entry.view.sources)
-            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {session_name(name)} AS {query}")
-        else:
+        return self.table_by_id(entry.table_id).read() if entry.table_id else self.sql(entry.query)
+
+    def sql(self, query: str, args: Mapping[str, Any] | None = None) -> DataFrame:
+        """Run Spark SQL in which ``{database.schema.object}`` stands for a table or view.
+
+        These are the placeholders of ``SparkSession.sql``, so any other brace has to be doubled.
+        """
+        databases = SimpleNamespace(_=None)
+        for name in placeholders(query):
+            *parents, last = name.split(".")
+            holder = databases
+            for parent in parents:
+                holder = vars(holder).setdefault(parent, SimpleNamespace())
             # Spark would let SQL insert into a bare scan, and so alter a shared folder.
-            self.table(name).read().select("*").createOrReplaceTempView(session_name(name))
-        self._published.add(name.lower())
-        return session_name(name)
-
-    def sources_of(self, query: str) -> list[str]:
-        """The live tables and views that SQL text names."""
-        entries = self.catalog.entries()
-        named = full_names_in(query) & entries.keys()
-        return sorted(name for name in named if entries[name].kind in READABLE_KINDS)
-
-    def lineage(self, name: str) -> set[str]:
-        """An object's name and, for a view, the names of all that it reads at any depth."""
-        entry = self.catalog.entry(name)
-        sources = entry.view.sources if entry.kind is Kind.VIEW else ()
-        return {name.lower()}.union(*map(self.lineage, sources))
+            setattr(holder, last, self.read(name).select("*"))
+        return self.spark.sql(query, dict(args or {}), **vars(databases))
+
+    def lineage(self, query: str) -> set[str]:
+        """The names of all tables and views that a query reads, at any depth."""
+        sources = {name.lower(): self.catalog.entry(name) for name in placeholders(query)}
+        views = (entry.query for entry in sources.values() if entry.kind == Kind.VIEW)
+        return set(sources).union(*map(self.lineage, views))
 
     def table_by_id(self, table_id: str) -> Table:
         """A table by the id that it keeps through drops and restores, named or not."""
-        table = Table(table_id, self.folders, self.clock, self._republish)
-        return self._tables.setdefault(table_id, table)
+        return self._tables.setdefault(table_id, Table(table_id, self.folders, self.clock))
 
     def free_name(self, name: str, lifetime: Lifetime, replace: bool) -> str:
         """Check a new table's name before any work is spent on its rows."""
@@ -216,19 +186,8 @@ class Warehouse:
             self.catalog.temporary.update(entries)
         else:
             self.catalog.create(name, entries, replace)
-        self._republish()
 
     def _drop_temporary(self, namespace: str) -> None:
         for name in [name for name in self.catalog.temporary if is_within(name, namespace)]:
             table = self.table_by_id(self.catalog.temporary.pop(name).table_id)
-            table.amend(lambda history: History(history.definition, ()))
-
-    def _republish(self, table_id: str | None = None) -> None:
-        """Bring the published SQL names up to date: those of one table, or all."""
-        entries = self.catalog.entries() if self._published else {}
-        for name in sorted(self._published):
-            if table_id is None or entries.get(name, Entry()).table_id == table_id:
-                try:
-                    self.publish(name)
-                except NotFound:
-                    self.spark.catalog.dropTempView(session_name(name))
+            table.record("expire", oldest_version=table.version + 1)

@@ -1,4 +1,4 @@
-"""Insert, update and delete. Each statement is one commit, and rewrites as little as it can.
+"""Insert, update and delete. Each statement is one commit, and rewrites only files with a match.
 
 Updates and deletes take an optional ``step`` name. It is recorded in the same commit as the
 change, and a step that is on record is skipped, so a restarted job applies it exactly once.
@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import from_value
+from tillhouse.functions.documents import with_documents_as_text
 from tillhouse.operators.conforming import conform, literals_as_text
 from tillhouse.schemas import Field
 from tillhouse.session import run_together
-from tillhouse.warehouse.folders import PART_FIELDS
-from tillhouse.warehouse.history import Content, History, Part
+from tillhouse.warehouse.history import Content, Part
 from tillhouse.warehouse.table import Table
 
 
@@ -26,26 +26,9 @@ class FinishedStep(NamedTuple):
     rows_affected: int
 
 
-class _Matches(NamedTuple):
-    """Where the rows of a condition are. ``mixed`` parts hold other rows as well."""
-
-    rows: int
-    parts: list[Part]
-    mixed: list[Part]
-
-
-def insert(
-    table: Table,
-    rows: DataFrame,
-    progress: Mapping[str, Any] | None = None,
-    based_on: History | None = None,
-) -> None:
-    """Append a query's rows by position, keeping duplicates.
-
-    With ``based_on``, the insert is refused if the table has changed since that history was read.
-    """
-    parts = table.write_rows(conform(rows, table.fields))
-    table.commit("insert", parts, based_on=based_on, progress=progress)
+def insert(table: Table, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+    """Append a query's rows by position, keeping duplicates."""
+    table.commit("insert", table.write_rows(conform(rows, table.fields)), progress=progress)
 
 
 def insert_values(table: Table, rows: Iterable[Sequence[Any]]) -> None:
@@ -55,9 +38,17 @@ def insert_values(table: Table, rows: Iterable[Sequence[Any]]) -> None:
 
 def overwrite(table: Table, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
     """Replace all rows. Readers see the old ones until the new ones are complete."""
-    history = table.history
     parts = table.write_rows(conform(rows, table.fields))
-    table.commit("overwrite", parts, history.data_parts(), based_on=history, progress=progress)
+    table.commit("overwrite", parts, table.history.parts(Content.ROWS), progress=progress)
+
+
+def synchronize(table: Table, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+    """Make the table hold exactly ``rows``. If they only add to it, just those are written."""
+    stored, wanted = with_documents_as_text(table.read()), with_documents_as_text(rows)
+    if stored.exceptAll(wanted).isEmpty():
+        insert(table, wanted.exceptAll(stored), progress)
+    else:
+        overwrite(table, rows, progress)
 
 
 def update(
@@ -67,27 +58,30 @@ def update(
     step: str | None = None,
 ) -> int:
     """Assign to the rows for which ``where`` is true, or to all; return how many matched."""
-    history = table.history
-    if finished := finished_step(history, step):
+    if finished := finished_step(table, step):
         return finished.rows_affected
     fields = {field.name.lower(): field for field in table.fields}
     assigned = {fields[name.lower()]: value for name, value in assignments.items()}
     matched = F.lit(True) if where is None else where
-    matches = _find(table, history, matched)
-    rewritten = _assign(table.resolve(matches.parts), assigned, matched)
-    added = table.write_rows(rewritten) if matches.rows else []
-    return _commit(table, history, "update", added, matches.parts, matches.rows, step)
+    matches = table.files_with(lambda rows: rows.where(matched))
+    rewritten = _assign(table.read_parts(matches), assigned, matched)
+    added = table.write_rows(rewritten) if matches else []
+    return _commit(table, "update", added, matches, sum(matches.values()), step)
 
 
 def delete(table: Table, where: Column, step: str | None = None) -> int:
-    """Delete the rows for which ``where`` is true, not null; return how many there were."""
-    history = table.history
-    if finished := finished_step(history, step):
+    """Delete the rows for which ``where`` is true, not null; return how many there were.
+
+    A file in which all rows match is dropped without being read in full.
+    """
+    if finished := finished_step(table, step):
         return finished.rows_affected
-    matches = _find(table, history, where)
-    kept = table.resolve(matches.mixed).where(~where.eqNullSafe(True))
-    added = table.write_rows(kept) if matches.mixed else []
-    return _commit(table, history, "delete", added, matches.parts, matches.rows, step)
+    matches = table.files_with(lambda rows: rows.where(where))
+    stored = table.count_per_file(list(matches))
+    mixed = [file for file, count in matches.items() if count < stored[file]]
+    kept = table.read_parts(mixed).where(~where.eqNullSafe(True))
+    added = table.write_rows(kept) if mixed else []
+    return _commit(table, "delete", added, matches, sum(matches.values()), step)
 
 
 def retain(table: Table, keep: Callable[[DataFrame], DataFrame], step: str | None = None) -> int:
@@ -95,43 +89,23 @@ def retain(table: Table, keep: Callable[[DataFrame], DataFrame], step: str | Non
 
     This is for deletes that take a join or an aggregate to decide. It rewrites the whole table.
     """
-    history = table.history
-    if finished := finished_step(history, step):
+    if finished := finished_step(table, step):
         return finished.rows_affected
-    removed = history.data_parts()
-    rows = table.resolve(removed)
+    removed, rows = table.history.parts(Content.ROWS), table.read()
     added = table.write_rows(keep(rows).select(*rows.columns))
-    before, after = run_together(table.spark, rows.count, table.resolve(added).count)
+    before, after = run_together(table.spark, rows.count, table.read_parts(added).count)
     if before == after:
         table.folders.discard(added)
         added, removed = [], []
-    return _commit(table, history, "delete", added, removed, before - after, step)
+    return _commit(table, "delete", added, removed, before - after, step)
 
 
-def finished_step(history: History, step: str | None) -> FinishedStep | None:
+def finished_step(table: Table, step: str | None) -> FinishedStep | None:
     """The record of a named step; None if it has not taken effect on this table."""
-    recorded = history.progress.get(f"step:{step}") if step else None
+    recorded = table.history.progress.get(f"step:{step}") if step else None
     return FinishedStep(*recorded) if recorded else None
 
 
-def _find(table: Table, history: History, where: Column) -> _Matches:
-    """Count matches per stored folder, reading only the columns that ``where`` needs."""
-    parts = history.data_parts()
-    if any(part.content is Content.CHANGES for part in parts):
-        # Keyed changes hide rows in other folders, so no folder can be rewritten on its own.
-        count = table.resolve(parts).where(where).count()
-        return _Matches(count, parts, parts) if count else _Matches(0, [], [])
-    per_folder = (
-        table.folders.read(parts, (*table.fields, *PART_FIELDS))
-        .groupBy("write_id", "slice_id")
-        .agg(F.count_if(where).alias("matching"), F.count("*").alias("stored"))
-        .where(F.col("matching") > 0)
-    )
-    found = {Part(Content.ROWS, row.write_id, row.slice_id): row for row in per_folder.collect()}
-    mixed = [part for part, row in found.items() if row.matching < row.stored]
-    return _Matches(sum(row.matching for row in found.values()), list(found), mixed)
-
-
 def _assign(rows: DataFrame, assigned: Mapping[Field, Column], matched: Column) -> DataFrame:
     """Compute all new values from the old row, and check only those against their columns."""
     new = {field: f"_new{position}" for position, field in enumerate(assigned)}
@@ -147,14 +121,12 @@ def _assign(rows: DataFrame, assigned: Mapping[Field, Column], matched: Column)
 
 def _commit(
     table: Table,
-    history: History,
     operation: str,
-    added: list[Part],
-    removed: list[Part],
+    added: Iterable[Part],
+    removed: Iterable[Part],
     rows_affected: int,
     step: str | None,
 ) -> int:
-    record = FinishedStep(history.current.number + 1, rows_affected)
-    progress = {f"step:{step}": record} if step else {}
-    table.commit(operation, added, removed, based_on=history, progress=progress)
+    progress = {f"step:{step}": FinishedStep(table.version + 1, rows_affected)} if step else None
+    table.commit(operation, added, removed, progress=progress)
     return rows_affected

@@ -1,21 +1,23 @@
-"""The warehouse's Parquet data: one dataset, partitioned by the job that wrote each folder."""
+"""Write and read the warehouse's Parquet files. Each Spark job gets a folder of its own."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.functions.sql_text import identifier
 from tillhouse.schemas import Field, ddl
 from tillhouse.sources.files import Files
-from tillhouse.sources.tables import literal_rows
 from tillhouse.warehouse.history import Content, Part
 
-PART_FIELDS = (Field("write_id"), Field("slice_id"))
-WRITE_PREFIX = "data/write_id="
+SLICE = "slice"
 WHOLE = "all"
 
-# A folder is complete once a table lists it, so it needs no marker file.
+# SQL for the path of a scanned file, and of its folder, as the log spells them.
+FILE_OF_ROW = "substring_index(_metadata.file_path, '/', -5)"
+FOLDER_OF_ROW = f"substring_index({FILE_OF_ROW}, '/', 4)"
+
+# A folder is complete once a log names it, so it needs no marker file.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
@@ -23,68 +25,51 @@ def new_id() -> str:
     return uuid4().hex[:16]
 
 
-def month_slice(column: str) -> Column:
-    """The slice of a row in a table that is stored by month: ``202601``, or ``0`` if undated."""
-    return F.zeroifnull(F.year(column) * 100 + F.month(column)).cast("string")
+def by_month(column: str) -> str:
+    """A ``slice_by`` that gives 202601 for January 2026, and 0 for undated rows."""
+    return f"coalesce(year({identifier(column)}) * 100 + month({identifier(column)}), 0)"
 
 
-class DataFolders:
-    """``released`` collects the parts that some table has let go of during this run."""
+def by_day(column: str) -> str:
+    """A ``slice_by`` that gives 20260131 for that day, and 0 for undated rows."""
+    return f"{by_month(column)} * 100 + coalesce(day({identifier(column)}), 0)"
 
+
+class DataFolders:
     def __init__(self, spark: SparkSession, files: Files):
         self.spark = spark
         self.files = files
-        self.released: set[Part] = set()
-        self._written: set[str] = set()
 
     def write(
         self, table_id: str, rows: DataFrame, content: Content, slice_by: Column | None = None
     ) -> list[Part]:
         """Write rows to new folders, one per value of ``slice_by``. No reader sees them yet."""
-        folder = self.files.new_folder_name(f"{WRITE_PREFIX}{table_id}-")
-        write_id = folder.removeprefix(WRITE_PREFIX)
+        folder = self.files.new_folder_name(f"data/{table_id}/{content}-")
         if slice_by is None:
-            parts = [Part(content, write_id, WHOLE)]
-            rows.write.options(**WRITE_OPTIONS).parquet(self.files.url(parts[0].folder))
+            rows.write.options(**WRITE_OPTIONS).parquet(self.files.url(f"{folder}/{SLICE}={WHOLE}"))
         else:
-            writer = rows.withColumn("slice_id", slice_by).write.options(**WRITE_OPTIONS)
-            writer.partitionBy("slice_id").parquet(self.files.url(folder))
-            slices = (name.removeprefix("slice_id=") for name in self.files.children(folder))
-            parts = [Part(content, write_id, slice_id) for slice_id in slices]
-        self._written.update(part.folder for part in parts)
-        return parts
-
-    def read(self, parts: Sequence[Part], fields: Sequence[Field]) -> DataFrame:
-        """The given columns of the parts. ``PART_FIELDS`` tell which part a row is in."""
-        if not parts:
-            return self.spark.read.schema(ddl(fields)).parquet()
-        reader = self.spark.read.schema(ddl(fields))
-        if PART_FIELDS[0] in fields:
-            reader = reader.option("basePath", self.files.url("data"))
-        return reader.parquet(*(self.files.literal_url(part.folder) for part in parts))
-
-    def sizes(self, parts: Collection[Part] | None = None) -> DataFrame:
-        """Files, bytes and last write time of the given parts, or of all stored folders."""
-        folders = ["data"] if parts is None else sorted({part.folder for part in parts})
-        if not folders or not self.files.exists("data"):
-            columns = f"{ddl(PART_FIELDS)}, files bigint, bytes bigint, written_at timestamp"
-            return literal_rows(self.spark, [], columns)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self.spark.sql(
-            """SELECT substring_index(split_part(path, '/', -3), '=', -1) AS write_id,
-                      substring_index(split_part(path, '/', -2), '=', -1) AS slice_id,
-                      count(*) AS files, sum(length) AS bytes, max(modificationTime) AS written_at
-               FROM {listing} GROUP BY ALL""",
-            listing=reader.load([self.files.literal_url(folder) for folder in folders]),
-        )
+            writer = rows.withColumn(SLICE, slice_by).write.options(**WRITE_OPTIONS)
+            writer.partitionBy(SLICE).parquet(self.files.url(folder))
+        return [Part(content, f"{folder}/{name}") for name in self.files.children(folder)]
+
+    def read(self, parts: Iterable[Part], fields: Sequence[Field]) -> DataFrame:
+        urls = [self.files.literal_url(part.path) for part in parts]
+        return self.spark.read.schema(ddl(fields)).parquet(*urls)
+
+    def files_of(self, parts: Iterable[Part]) -> set[Part]:
+        """The same data, file by file."""
+        found = set()
+        for part in parts:
+            if part == part.folder:
+                names = self.files.children(part.path)
+                found.update(part._replace(path=f"{part.path}/{name}") for name in names)
+            else:
+                found.add(part)
+        return found
 
     def discard(self, parts: Iterable[Part]) -> list[Part]:
-        """Remove those of the parts that this object wrote, and return them.
+        """Remove those of the parts that this run wrote, and return them.
 
-        Folders of earlier runs are left alone; see ``storage.unused_folders``.
+        What earlier runs wrote is left alone; see ``storage.unused_files``.
         """
-        own = [part for part in parts if part.folder in self._written]
-        for part in own:
-            self.files.discard(part.folder)
-            self._written.discard(part.folder)
-        return own
+        return [p for p in parts if self.files.is_own(p.path) and self.files.discard(p.path)]

@@ -6,30 +6,31 @@ become visible in one commit, so a load that stops at any point has loaded nothi
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import StrEnum
 from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import LoadAborted
 from tillhouse.functions.times import from_epoch_micros, timestamp_literal
 from tillhouse.schemas import FILE_PATH, LOAD_RUN, Field, names
 from tillhouse.sources.records import BAD_COLUMN, LINE, MALFORMED, REASON, parse_records
-from tillhouse.sources.stage import ENCODED_PATH, FILE_MICROS, FILE_SIZE, Stage
-from tillhouse.warehouse.folders import WHOLE, month_slice
-from tillhouse.warehouse.history import Content, History, Part
+from tillhouse.sources.stage import ENCODED_PATH, FILE_MICROS, FILE_SIZE, LISTED, Stage
+from tillhouse.warehouse.folders import WHOLE
+from tillhouse.warehouse.history import Content, Part
 from tillhouse.warehouse.table import Table
 
 LOADED = "Loaded"
 PARTIALLY_LOADED = "Partially loaded"
 LOAD_FAILED = "Load failed"
+SKIPPED = "Skipped"
 
 FILES_PER_SCAN = 20_000
-MAX_LOG_FOLDERS = 32
 REJECTED_FILE = "_rejected_file"
+FILE_IDENTITY = ["file_name", "size_bytes", "last_modified"]
 
 FILE_FIELDS = (Field(ENCODED_PATH), Field(FILE_SIZE, "bigint"), Field(FILE_MICROS, "bigint"))
 REJECT_FIELDS = (Field(REJECTED_FILE), Field(REASON), Field(BAD_COLUMN), Field(LINE))
@@ -44,6 +45,7 @@ LOG_FIELDS = (
     Field("status"),
     Field("last_load_time", "timestamp_ntz"),
     Field("settled", "boolean"),
+    Field("stream"),
 )
 
 
@@ -56,52 +58,38 @@ class OnError(StrEnum):
 
 @dataclass(frozen=True)
 class UnfinishedLoad:
-    """Rows and rejects that are on storage, but that no reader can see yet.
-
-    A replay also names the rejects that it has ``taken``, and those that it has ``put_back``.
-    """
+    """Rows and rejects that are on storage, but that no reader can see yet."""
 
     table: Table
     stage: Stage
-    based_on: History
     parts: list[Part]
-    taken: Sequence[Part] = ()
-    put_back: Sequence[Part] = ()
 
     def finish(
-        self, on_error: OnError = OnError.ABORT, progress: Mapping[str, Any] | None = None
+        self,
+        on_error: OnError = OnError.ABORT,
+        progress: Mapping[str, Any] | None = None,
+        stream: str | None = None,
     ) -> None:
         """Log the files and commit. An aborted load commits its rejects and log, then raises."""
         rejects = [part for part in self.parts if part.content is Content.REJECTS]
         aborted = OnError(on_error) is OnError.ABORT and bool(rejects)
-        run = runs_so_far(self.based_on) + 1
-        log, merged_logs = self._write_log(run, aborted) if self.parts else ([], [])
-        refusals = [part._replace(content=Content.REFUSALS) for part in rejects]
-        self.table.commit(
-            "load",
-            [*(refusals if aborted else self.parts), *self.put_back, *log],
-            [*self.taken, *merged_logs],
-            based_on=self.based_on,
-            progress={LOAD_RUN.name: run, **(progress or {})},
+        loaded = F.lit(0) if aborted else F.col("rows_parsed") - F.col("error_count")
+        files = self.counts_per_file().withColumn("rows_loaded", loaded)
+        files = files.withColumns({"status": _status(), "settled": F.lit(not aborted)})
+        if (skipped := self.stage.skipped_files()) is not None:
+            files = files.unionByName(self._newly_skipped(skipped), allowMissingColumns=True)
+        log = _write_log(
+            self.table, _as_next_run(self.table, files).withColumn("stream", F.lit(stream))
         )
+
+        refusals = [part._replace(content=Content.REFUSALS) for part in rejects]
+        progress = {LOAD_RUN.name: _next_run(self.table), **(progress or {})}
+        self.table.commit("load", [*(refusals if aborted else self.parts), *log], progress=progress)
         if aborted:
             self.table.folders.discard(part for part in self.parts if part not in rejects)
             raise LoadAborted(f"bad records under {self.stage.files.url(self.stage.prefix)}")
 
-    def _write_log(self, run: int, aborted: bool) -> tuple[list[Part], list[Part]]:
-        """The new log, and the earlier ones that it includes. Every load has to read them all."""
-        files = self._file_log(run, aborted)
-        merged = self.based_on.parts(None, Content.LOAD_LOG)
-        if len(merged) < MAX_LOG_FOLDERS:
-            merged = []
-        else:
-            files = files.unionByName(self.table.folders.read(merged, LOG_FIELDS)).hint("rebalance")
-        return self.table.folders.write(self.table.id, files, Content.LOAD_LOG), merged
-
-    def _file_log(self, run: int, aborted: bool) -> DataFrame:
-        parsed, errors = F.col("rows_parsed"), F.col("error_count")
-        loaded = F.lit(0).cast("bigint") if aborted else parsed - errors
-        status = F.when(loaded == 0, LOAD_FAILED).when(errors > 0, PARTIALLY_LOADED)
+    def counts_per_file(self) -> DataFrame:
         return (
             self.table.folders.read(self.parts, (*FILE_FIELDS, Field(REASON)))
             .groupBy(ENCODED_PATH, FILE_SIZE, FILE_MICROS)
@@ -110,121 +98,185 @@ class UnfinishedLoad:
                 self.stage.decode_path(F.col(ENCODED_PATH)).alias("file_name"),
                 F.col(FILE_SIZE).alias("size_bytes"),
                 from_epoch_micros(F.col(FILE_MICROS)).alias("last_modified"),
-                F.lit(run).alias("load_run"),
-                parsed,
-                loaded.alias("rows_loaded"),
-                errors,
-                status.otherwise(LOADED).alias("status"),
-                timestamp_literal(self.table.clock()).alias("last_load_time"),
-                F.lit(not aborted).alias("settled"),
+                "rows_parsed",
+                "error_count",
             )
         )
 
+    def _newly_skipped(self, skipped: DataFrame) -> DataFrame:
+        new = skipped.toDF(*FILE_IDENTITY).join(load_log(self.table), FILE_IDENTITY, "left_anti")
+        return new.withColumns({"status": F.lit(SKIPPED), "settled": F.lit(False)})
+
 
 def copy_into(
-    table: Table, stage: Stage, on_error: OnError = OnError.ABORT, force: bool = False
+    table: Table,
+    stage: Stage,
+    on_error: OnError = OnError.ABORT,
+    force: bool = False,
+    rules: Sequence[Field] | None = None,
 ) -> None:
-    """Append the stage's files that the table has not taken yet; with ``force``, all of them."""
-    begin_load(table, stage, force).finish(on_error)
+    """Append the stage's files that the table has not taken yet; with ``force``, all of them.
+
+    Records have to fit the table's columns, or else the stricter declarations in ``rules``.
+    """
+    begin_load(table, stage, force, rules).finish(on_error)
 
 
-def begin_load(table: Table, stage: Stage, force: bool = False) -> UnfinishedLoad:
+def begin_load(
+    table: Table, stage: Stage, force: bool = False, rules: Sequence[Field] | None = None
+) -> UnfinishedLoad:
     """Parse and write the files of the next load. Files that were loaded are not even opened."""
-    history = table.history
     parts = [
         part
-        for lines in _lines_to_load(table, stage, history, force)
-        for part in begin_load_of(table, stage, lines).parts
+        for lines in _lines_to_load(table, stage, force)
+        for part in begin_load_of(table, stage, stage.whole_records(lines), rules).parts
     ]
-    return UnfinishedLoad(table, stage, history, parts)
+    return UnfinishedLoad(table, stage, parts)
 
 
-def begin_load_of(table: Table, stage: Stage, lines: DataFrame) -> UnfinishedLoad:
-    """Parse and write lines that the caller has read from the stage."""
-    history = table.history
-    fields = history.definition.fields
+def begin_load_of(
+    table: Table, stage: Stage, lines: DataFrame, rules: Sequence[Field] | None = None
+) -> UnfinishedLoad:
+    """Parse and write whole records that the caller has read from the stage."""
+    definition = table.definition
     file_path = stage.decode_path(F.col(ENCODED_PATH))
-    set_by_load = {FILE_PATH.name: file_path, LOAD_RUN.name: F.lit(runs_so_far(history) + 1)}
+    set_by_load = {FILE_PATH.name: file_path, LOAD_RUN.name: F.lit(_next_run(table))}
+    rules = rules or [field for field in definition.fields if not field.set_by_load]
+    # A column that is checked as a document can still be stored as its text.
+    as_text = {f.name for f in rules if f.type == "variant"} & {
+        field.name for field in definition.fields if field.type == "string"
+    }
     rejected = F.col(REASON).isNotNull()
-    records = parse_records(lines, [f for f in fields if not f.set_by_load], stage.file_format)
-    records = records.withColumns(
+    records = parse_records(lines, rules, stage.file_format).withColumns(
         {
-            **{field.name: set_by_load[field.name] for field in fields if field.set_by_load},
+            **{f.name: set_by_load[f.name] for f in definition.fields if f.set_by_load},
+            **{name: F.to_json(name) for name in as_text},
             LINE: F.when(rejected, F.col(LINE)),
             REJECTED_FILE: F.when(rejected, file_path),
         }
     )
-    month_column = history.definition.month_column
-    row_slice = month_slice(month_column) if month_column else F.lit(WHOLE)
+    row_slice = F.expr(definition.slice_by or f"'{WHOLE}'").cast("string")
     slice_by = F.when(rejected, Content.REJECTS.value).otherwise(row_slice)
     parts = [
-        part._replace(content=Content.REJECTS) if part.slice_id == Content.REJECTS else part
+        part._replace(content=Content.REJECTS) if part.slice == Content.REJECTS else part
         for part in table.folders.write(table.id, records, Content.ROWS, slice_by)
     ]
-    return UnfinishedLoad(table, stage, history, parts)
+    return UnfinishedLoad(table, stage, parts)
 
 
 def replay_rejects(table: Table, stage: Stage) -> None:
     """Parse the malformed records of earlier loads again, now in the format of ``stage``.
 
     This rescues files that were written with another delimiter, without reading the stage or
-    touching loaded rows. Records that fit leave the rejects in the commit that loads them.
+    touching loaded rows. Records that fit leave the rejects in the commit that loads them, and the
+    log entry of their file becomes its total so far. Other files' entries stay as they are.
     """
-    history = table.history
-    taken = history.parts(None, Content.REJECTS)
+    taken, old_log = table.history.parts(Content.REJECTS), table.history.parts(Content.LOAD_LOG)
     rejects = table.folders.read(taken, (*FILE_FIELDS, *REJECT_FIELDS))
     malformed = F.col(REASON) == MALFORMED
     load = begin_load_of(table, stage, rejects.where(malformed).select(LINE, *names(FILE_FIELDS)))
     put_back = table.folders.write(table.id, rejects.where(~malformed), Content.REJECTS)
-    replace(load, based_on=history, taken=taken, put_back=put_back).finish(OnError.CONTINUE)
+
+    rescued = load.counts_per_file().selectExpr(
+        *FILE_IDENTITY, "true AS settled", "nullif(rows_parsed - error_count, 0) AS rescued"
+    )
+    entries = load_log(table).join(rescued, [*FILE_IDENTITY, "settled"], "left")
+    totals = (
+        entries.where("rescued IS NOT NULL")
+        .groupBy(*FILE_IDENTITY, "settled", "rescued")
+        .agg(
+            F.sum("rows_parsed").alias("rows_parsed"),
+            (F.sum("rows_loaded") + F.col("rescued")).alias("rows_loaded"),
+            (F.sum("error_count") - F.col("rescued")).alias("error_count"),
+        )
+    )
+    restated = _as_next_run(table, totals.withColumn("status", _status()))
+    log = entries.where("rescued IS NULL").unionByName(restated, allowMissingColumns=True)
+    added = [*load.parts, *put_back, *_write_log(table, log)]
+    table.commit("load", added, [*taken, *old_log], progress={LOAD_RUN.name: _next_run(table)})
+
+
+def adopt_load_history(table: Table, attempts: DataFrame) -> None:
+    """Start a table's load log with the attempts of another loader, unless it has a log already.
+
+    ``attempts`` has ``file_name``, ``last_load_time``, ``status`` and ``error_count``. Without a
+    size and time on record, a successful attempt settles a file unless that was changed afterwards.
+    """
+    if not table.history.parts(Content.LOAD_LOG):
+        settled = F.col("status").isin(LOADED, PARTIALLY_LOADED)
+        table.record("adopt", _write_log(table, attempts.withColumn("settled", settled)))
 
 
 def pending_files(table: Table, stage: Stage) -> DataFrame:
     """The stage's files that are new, that changed in size or time, or whose load was aborted."""
-    return _unsettled(table, stage.list_files())
+    return _unsettled(stage.loadable_files(), load_log(table)).select(*LISTED)
 
 
-def pending_lines(table: Table, stage: Stage, lines: DataFrame) -> DataFrame:
-    """Those of the stage's lines that belong to pending files."""
+def pending_lines(table: Table, stage: Stage, lines: DataFrame, stream: str) -> DataFrame:
+    """Those of a stream's lines whose file no batch load and no other stream has taken."""
     identity = {
         "file_path": stage.decode_path(F.col(ENCODED_PATH)),
         "size_bytes": F.col(FILE_SIZE),
         "last_modified": from_epoch_micros(F.col(FILE_MICROS)),
     }
-    return _unsettled(table, lines.withColumns(identity)).select(*lines.columns)
-
-
-def runs_so_far(history: History) -> int:
-    """A clone of an earlier version has no count on record, and goes by the logs that it holds."""
-    return history.progress.get(LOAD_RUN.name, len(history.parts(None, Content.LOAD_LOG)))
+    by_others = load_log(table).where(~F.col("stream").eqNullSafe(stream))
+    return _unsettled(lines.withColumns(identity), by_others).select(*lines.columns)
 
 
 def load_log(table: Table) -> DataFrame:
     """One row per file and load; ``settled`` files are not taken again while they are unchanged."""
-    return table.folders.read(table.history.parts(None, Content.LOAD_LOG), LOG_FIELDS)
+    return table.folders.read(table.history.parts(Content.LOAD_LOG), LOG_FIELDS)
 
 
 def rejected_records(table: Table) -> DataFrame:
     """Every record that a load set aside, with its file and the cause."""
-    parts = table.history.parts(None, Content.REJECTS, Content.REFUSALS)
+    parts = table.history.parts(Content.REJECTS, Content.REFUSALS)
     rejects = table.folders.read(parts, REJECT_FIELDS)
     return rejects.toDF("file_name", "reason", "column_name", "line_text")
 
 
-def _unsettled(table: Table, files: DataFrame) -> DataFrame:
-    settled = load_log(table).where("settled").withColumnRenamed("file_name", "file_path")
-    return files.join(settled, ["file_path", "size_bytes", "last_modified"], "left_anti")
+def last_run(table: Table) -> int:
+    """The ``load_run`` of the table's latest load; 0 before the first."""
+    return table.history.progress.get(LOAD_RUN.name, 0)
+
+
+def _next_run(table: Table) -> int:
+    return last_run(table) + 1
+
+
+def _as_next_run(table: Table, files: DataFrame) -> DataFrame:
+    run, now = F.lit(_next_run(table)), timestamp_literal(table.clock())
+    return files.withColumns({"load_run": run, "last_load_time": now})
+
+
+def _status() -> Column:
+    failed, partial = F.col("rows_loaded") == 0, F.col("error_count") > 0
+    return F.when(failed, LOAD_FAILED).when(partial, PARTIALLY_LOADED).otherwise(LOADED)
+
+
+def _write_log(table: Table, entries: DataFrame) -> list[Part]:
+    """Columns that the entries lack are null."""
+    filled = table.folders.read([], LOG_FIELDS).unionByName(entries, allowMissingColumns=True)
+    return table.folders.write(table.id, filled.select(*names(LOG_FIELDS)), Content.LOAD_LOG)
+
+
+def _unsettled(files: DataFrame, log: DataFrame) -> DataFrame:
+    settled = log.where("settled").select("file_name", F.struct("*").alias("seen"))
+    same_or_older = """if(
+        seen.size_bytes IS NULL,
+        last_modified <= seen.last_load_time,
+        size_bytes = seen.size_bytes AND last_modified = seen.last_modified
+    )"""
+    return files.join(settled, F.expr(f"file_path = file_name AND {same_or_older}"), "left_anti")
 
 
-def _lines_to_load(
-    table: Table, stage: Stage, history: History, force: bool
-) -> Iterator[DataFrame]:
+def _lines_to_load(table: Table, stage: Stage, force: bool) -> Iterator[DataFrame]:
     if not stage.exists():
         return
-    if force or not history.parts(None, Content.LOAD_LOG):
+    if force or not table.history.parts(Content.LOAD_LOG):
         yield stage.read_lines()
         return
     # A scan has to be given its file names, so they are fetched and used in bounded batches.
-    pending = pending_files(table, stage).select("file_path").hint("rebalance")
-    for files in batched(pending.toLocalIterator(), FILES_PER_SCAN):
-        yield stage.read_lines([file.file_path for file in files])
+    pending = _unsettled(stage.loadable_files(), load_log(table)).select("location")
+    for files in batched(pending.hint("rebalance").toLocalIterator(), FILES_PER_SCAN):
+        yield stage.read_lines([file.location for file in files])

@@ -4,50 +4,66 @@ A derived table notes, in the commit that changes its rows, which version of eac
 rows reflect. So a refresh knows where to go on from, and repeating one changes nothing.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.joins import union_all
 from tillhouse.schemas import fields_of
 from tillhouse.warehouse.catalog import Entry, Kind
 from tillhouse.warehouse.core import Warehouse
 from tillhouse.warehouse.edits import insert, overwrite
 from tillhouse.warehouse.folders import new_id
-from tillhouse.warehouse.history import Content, Definition, Lifetime, Part
-from tillhouse.warehouse.merging import changes_between
+from tillhouse.warehouse.history import Content, Definition, Lifetime
+from tillhouse.warehouse.merging import changed_values, differing_rows
 from tillhouse.warehouse.table import Table
-from tillhouse.warehouse.views import View
 
 SOURCE_VERSIONS = "source_versions"
 
 
-@dataclass(frozen=True)
 class Backlog:
-    """The versions of ``source`` that a derived table has yet to reflect.
+    """What a derived table has yet to reflect of its sources. It is false if there is nothing.
 
-    ``since`` is the last that it does reflect, or None if it has to start over.
+    The sources' versions are fixed here, so a commit during the refresh is left to the next one.
     """
 
-    source: Table
-    since: int | None
-    until: int
+    def __init__(self, derived: Table, sources: Iterable[Table]):
+        self._since = derived.history.progress.get(SOURCE_VERSIONS, {})
+        self._until = {source: source.version for source in sources}
+        self.changed = {s for s, version in self._until.items() if self._since.get(s.id) != version}
+
+    def __bool__(self) -> bool:
+        return bool(self.changed)
 
     @property
     def progress(self) -> dict[str, dict[str, int]]:
         """What the commit that works off this backlog has to carry."""
-        return _reflecting({self.source.id: self.until})
+        return {SOURCE_VERSIONS: {source.id: version for source, version in self._until.items()}}
+
+    def is_confined_to(self, *sources: Table) -> bool:
+        """Whether only these have changed, and still retain the versions last reflected."""
+        known = (each for each in sources if each.history.retains(self._since.get(each.id, -1)))
+        return self.changed <= set(known)
+
+    def is_growth_of(self, source: Table) -> bool:
+        before, after = (source.history.parts(Content.ROWS, version=v) for v in self._span(source))
+        return set(before) <= set(after)
+
+    def rows_before(self, source: Table) -> DataFrame:
+        return source.read(self._since[source.id])
 
-    def keyed_changes(self) -> DataFrame | None:
-        """The changes in the backlog; None unless it consists of keyed changes only."""
-        return None if self.since is None else changes_between(self.source, self.since, self.until)
+    def rows(self, source: Table) -> DataFrame:
+        return source.read(self._until[source])
 
+    def differing_rows(self, source: Table) -> tuple[DataFrame, DataFrame]:
+        return differing_rows(source, *self._span(source))
 
-def backlog_of(derived: Table, source: Table, start_over: bool = False) -> Backlog | None:
-    """How far ``derived`` is behind ``source``; None if it is current."""
-    current = source.history.current.number
-    since = None if start_over else _reflected_version(derived, source)
-    return None if since == current else Backlog(source, since, current)
+    def changed_values(self, column: str) -> DataFrame:
+        """The distinct values of a column in the changed rows of all changed sources."""
+        return union_all(changed_values(s, *self._span(s), column) for s in self.changed).distinct()
+
+    def _span(self, source: Table) -> tuple[int, int]:
+        return self._since[source.id], self._until[source]
 
 
 def create_materialized_view(
@@ -55,25 +71,24 @@ def create_materialized_view(
 ) -> Table:
     """Store a query's rows and its text. Read and drop the result like a table."""
     name = warehouse.free_name(name, Lifetime.PERMANENT, replace)
-    view = View(query, warehouse.sources_of(query), comment)
-    progress = _reflecting(_source_versions(warehouse, view))
+    table = warehouse.table_by_id(new_id())
+    progress = Backlog(table, _tables_under(warehouse, query)).progress
     rows = warehouse.sql(query)
     definition = Definition(fields_of(rows))
-    table = warehouse.table_by_id(new_id())
     table.start(definition, "create", table.write_rows(rows, definition), progress=progress)
-    warehouse.register(name, {name: Entry(Kind.MATERIALIZED_VIEW, table.id, view)}, replace)
+    warehouse.register(
+        name, {name: Entry(Kind.MATERIALIZED_VIEW, table.id, query, comment)}, replace
+    )
     return table
 
 
 def refresh(warehouse: Warehouse, name: str) -> bool:
     """Recompute the stored rows if any table under the view has changed; tell whether one had."""
-    view = warehouse.catalog.entry(name, Kind.MATERIALIZED_VIEW).view
+    query = warehouse.catalog.entry(name, Kind.MATERIALIZED_VIEW).query
     table = warehouse.table(name)
-    versions = _source_versions(warehouse, view)
-    if versions == table.history.progress[SOURCE_VERSIONS]:
-        return False
-    overwrite(table, warehouse.sql(view.query), _reflecting(versions))
-    return True
+    if backlog := Backlog(table, _tables_under(warehouse, query)):
+        overwrite(table, warehouse.sql(query), backlog.progress)
+    return bool(backlog)
 
 
 def refresh_join(
@@ -84,45 +99,19 @@ def refresh_join(
     While both tables only grow, new rows of each are joined with the other and appended. So a row
     finds its partners whichever side arrives first, and no pair is produced twice.
     """
-    seen = stored.history
-    versions = {table.id: table.history.current.number for table in (left, right)}
-    growth = [_growth(stored, table, versions[table.id]) for table in (left, right)]
-    all_right = right.read(versions[right.id])
-    if None in growth:
-        overwrite(stored, join(left.read(versions[left.id]), all_right), _reflecting(versions))
-        return True
-    (old_left, new_left), (_, new_right) = growth
-    if not new_left and not new_right:
+    backlog = Backlog(stored, [left, right])
+    if not backlog:
         return False
-    of_new_left = join(left.resolve(new_left), all_right)
-    of_old_left = join(left.resolve(old_left), right.resolve(new_right))
-    insert(stored, of_new_left.union(of_old_left), _reflecting(versions), based_on=seen)
+    if backlog.is_confined_to(left, right) and all(map(backlog.is_growth_of, (left, right))):
+        (_, new_left), (_, new_right) = map(backlog.differing_rows, (left, right))
+        of_new_left = join(new_left, backlog.rows(right))
+        of_old_left = join(backlog.rows_before(left), new_right)
+        insert(stored, of_new_left.union(of_old_left), backlog.progress)
+    else:
+        overwrite(stored, join(backlog.rows(left), backlog.rows(right)), backlog.progress)
     return True
 
 
-def _growth(derived: Table, source: Table, until: int) -> tuple[list[Part], list[Part]] | None:
-    """The parts that ``derived`` reflects and those appended since; None after any other change."""
-    since = _reflected_version(derived, source)
-    if since is None:
-        return None
-    old, current = source.history.data_parts(since), source.history.data_parts(until)
-    kept, new = current[: len(old)], current[len(old) :]
-    return (old, new) if kept == old and all(part.content is Content.ROWS for part in new) else None
-
-
-def _reflecting(versions: Mapping[str, int]) -> dict[str, dict[str, int]]:
-    """The ``progress`` of a commit whose rows were derived from these versions, by table id."""
-    return {SOURCE_VERSIONS: dict(versions)}
-
-
-def _reflected_version(derived: Table, source: Table) -> int | None:
-    """The version of ``source`` that ``derived`` reflects, if there is one and it is retained."""
-    number = derived.history.progress.get(SOURCE_VERSIONS, {}).get(source.id)
-    return number if number is not None and source.history.retains(number) else None
-
-
-def _source_versions(warehouse: Warehouse, view: View) -> dict[str, int]:
-    """Taken before the query runs, so a commit in between only causes one refresh too many."""
-    sources = set().union(*map(warehouse.lineage, view.sources))
-    tables = (table for name, table in warehouse.tables().items() if name in sources)
-    return {table.id: table.history.current.number for table in tables}
+def _tables_under(warehouse: Warehouse, query: str) -> list[Table]:
+    sources = warehouse.lineage(query)
+    return [table for name, table in warehouse.tables().items() if name in sources]

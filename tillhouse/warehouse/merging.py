@@ -1,37 +1,37 @@
-"""Keyed inserts, corrections and deletes for large tables.
+"""Keyed inserts, corrections and deletes. They rewrite the files that hold a changed key."""
 
-A commit stores only its changes, so its cost does not depend on the size of the table. Reads
-apply the changes with an anti-join, until ``compact`` folds them into the rows.
-"""
-
-from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime
-from itertools import takewhile
+from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import EPOCH, MICROSECOND, month_of, timestamp_literal
+from tillhouse.errors import LateCommit
+from tillhouse.functions.times import EPOCH, MICROSECOND, timestamp_literal
 from tillhouse.operators.changes import (
     CHANGE_FIELDS,
-    COMMIT,
-    as_changes,
     diff_by_key,
+    differing_values,
     feed_as_changes,
     latest_changes,
+    row_lifetimes,
+    written_rows,
 )
 from tillhouse.operators.conforming import conform, refusing_misfits
+from tillhouse.operators.joins import matching_rows, null_safe_join
 from tillhouse.schemas import names
-from tillhouse.session import run_together
+from tillhouse.scratch import materialize
+from tillhouse.warehouse.folders import WHOLE
 from tillhouse.warehouse.history import Content, Part
 from tillhouse.warehouse.table import Table
 
-FEED_POSITION = "feed_position"
-MAX_CHANGE_FOLDERS = 32
-AFTER_ALL_COMMITS = 2**63 - 1
-SMALL_FILE_BYTES = 8 * 2**20
+COMMITS_PER_PASS = 16
+
+_LAST_COMMIT = "last_commit"
+_COMMIT_IDENTITY = ["committed_at", "change_count", "change_checksum"]
+_NEVER = "x"
 
 
 def apply_feed(
@@ -39,153 +39,134 @@ def apply_feed(
 ) -> int:
     """Apply a change feed, one version per distinct ``committed_at``; return how many were new.
 
-    The feed has ``change_id``, ``statement_id``, ``committed_at``, ``op`` and the table's
-    columns. Each version records the feed's time and statement ids, and how far the feed has
-    been applied: a rerun goes on with the first commit after that. The changes of all commits
-    are written by a single job.
-    """
-    if position := table.history.progress.get(FEED_POSITION):
-        applied_until = timestamp_literal(datetime.fromisoformat(position))
-        feed = feed.where(F.col("committed_at") > applied_until)
-    changes = feed_as_changes(feed, names(table.fields))
-    changes = latest_changes(changes, (COMMIT, *table.definition.key))
-    parts, statements = run_together(
-        table.spark,
-        lambda: _write_changes(table, changes, by_commit=True),
-        lambda: _statement_ids(feed),
-    )
-    for part in sorted(parts, key=lambda part: int(part.slice_id)):
-        at = EPOCH + int(part.slice_id) * MICROSECOND
-        progress = {FEED_POSITION: at.isoformat()}
-        table.commit("merge", [part], at=at, statement_ids=statements[at], progress=progress)
-        if after_commit:
-            after_commit()
-    return len(parts)
-
-
-def merge_changes(
-    table: Table, changes: DataFrame, progress: Mapping[str, Any] | None = None
-) -> None:
-    """Commit changes that may be older or newer than those already stored.
-
-    Pass them through ``latest_changes`` first if one key can have many, so that reads stay even.
-    When change folders have piled up, the same commit merges them into one. Deletes are kept
-    in it, so that a late change can never bring a deleted key back.
+    The feed has ``change_id``, ``statement_id``, ``committed_at``, ``op`` and the table's columns.
+    The log records each commit with its time, its statements, and the count and checksum of its
+    changes, and a rerun applies the commits that the log lacks. If one of those is not newer than
+    all applied ones, because it came late or has grown, ``LateCommit`` is raised before any change.
     """
-    history = table.history
-    piled_up = trailing_changes(history.data_parts())
-    if len(piled_up) < MAX_CHANGE_FOLDERS:
-        piled_up = []
-    else:
-        together = table.read_changes(piled_up).unionByName(changes)
-        changes = latest_changes(together, history.definition.key)
-    parts = _write_changes(table, changes)
-    table.commit("merge", parts, piled_up, based_on=history, progress=progress)
+    if not table.definition.key:
+        raise ValueError("a change feed needs a table that was created with a key")
+    before = table.version
+    for commits in batched(_missing_commits(table, feed), COMMITS_PER_PASS):
+        span = (timestamp_literal(commit.committed_at) for commit in (commits[0], commits[-1]))
+        parts = _write_by_lifetime(table, feed.where(F.col("committed_at").between(*span)))
+        for commit in commits:
+            mark = str((commit.committed_at - EPOCH) // MICROSECOND)
+            table.commit(
+                "merge",
+                [part for part, (written_in, _) in parts.items() if written_in == mark],
+                [part for part, (_, ended_in) in parts.items() if ended_in == mark],
+                progress={_LAST_COMMIT: commit.committed_at},
+                **commit.asDict(),
+            )
+            if after_commit:
+                after_commit()
+    return table.version - before
+
+
+def last_commit_time(table: Table) -> datetime | None:
+    """The greatest ``committed_at`` that the table holds."""
+    recorded = table.history.progress.get(_LAST_COMMIT)
+    return recorded and datetime.fromisoformat(recorded)
 
 
 def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame, progress: Mapping[str, Any] | None = None
+    table: Table,
+    keys: DataFrame,
+    rows: DataFrame,
+    progress: Mapping[str, Any] | None = None,
+    operation: str = "replace",
 ) -> None:
-    """Delete all rows of the ``keys`` and append ``rows``, which may have many per key, at once.
+    """At once, delete the rows that agree with one of ``keys`` in its columns, and add ``rows``.
 
-    Nothing stored is rewritten, but each call costs readers another anti-join until ``compact``.
+    ``keys`` is read twice, so store it first if it is costly.
     """
-    history = table.history
-    no_rows = table.resolve([])
-    deleted = no_rows.unionByName(keys, allowMissingColumns=True)
-    deletions, appended = run_together(
-        table.spark,
-        lambda: _write_changes(table, as_changes(deleted, AFTER_ALL_COMMITS, deleted=True)),
-        lambda: table.write_rows(conform(rows, table.fields)),
-    )
-    # Only a folder of rows, even an empty one, keeps these deletions from overruling later changes.
-    appended = appended or table.folders.write(table.id, no_rows, Content.ROWS)
-    table.commit("replace", [*deletions, *appended], based_on=history, progress=progress)
+    touched = table.files_with(lambda stored: matching_rows(stored, keys))
+    kept = null_safe_join(table.read_parts(touched), keys, keys.columns, "left_anti")
+    added = table.write_rows(kept.union(conform(rows, table.fields)))
+    table.commit(operation, added, touched, progress=progress)
 
 
-def compact(table: Table) -> bool:
-    """Make the current rows cheap to read; tell whether there was anything to do.
+def undo(table: Table, feed: DataFrame, statement_id: str) -> DataFrame:
+    """Take back a statement of an applied feed in one commit; give each of its keys an ``outcome``.
 
-    Keyed changes are folded into the rows, which rewrites the table. Their order is forgotten:
-    whatever is merged afterwards counts as newer. Otherwise only small files are put together.
+    A key whose last change is the statement's is 'restored': it gets its rows of the version before
+    the statement, with the changes that other statements have made to them since.
     """
-    history = table.history
-    old = history.data_parts()
-    if all(part.content is Content.ROWS for part in old):
-        old = _fragmented(table, old)
-    if not old:
-        return False
-    rows = table.resolve(old)
-    if month := history.definition.month_column:
-        rows = rows.withColumn("_month", month_of(month)).hint("rebalance", "_month").drop("_month")
-    else:
-        rows = rows.hint("rebalance")
-    table.commit("compact", table.write_rows(rows), old, based_on=history)
-    return True
-
-
-def changes_between(table: Table, earlier: int, later: int) -> DataFrame | None:
-    """Changes that cover every key in which two versions differ; None if rows were rewritten."""
-    history = table.history
-    differing = set(history.data_parts(earlier)) ^ set(history.data_parts(later))
-    if not history.definition.key or any(part.content is Content.ROWS for part in differing):
-        return None
-    return table.read_changes(sorted(differing))
-
-
-def rows_of_changed_keys(table: Table, version: int, keys: DataFrame) -> DataFrame:
-    """A version's rows of keys from ``changes_between``. The stored changes alone decide them."""
-    return table.resolve(trailing_changes(table.history.data_parts(version)), among=keys)
+    key, is_own = list(table.definition.key), F.col("statement_id") == statement_id
+    earlier = table.read(table.version_before(statement_id))
+    began = feed.where(is_own).agg(F.min("committed_at")).scalar()
+    since = matching_rows(
+        feed.where(F.col("committed_at") >= began), feed.where(is_own).select(key)
+    )
+    changes = materialize(feed_as_changes(since, [*earlier.columns, "statement_id"]), "changes")
+    outcome = F.when(is_own, "restored").otherwise("superseded").alias("outcome")
+    outcomes = materialize(latest_changes(changes, key).select(*key, outcome), "outcomes")
+
+    restored = outcomes.where(F.col("outcome") == "restored").select(key)
+    others = matching_rows(changes.where(~is_own), restored).drop("statement_id")
+    as_before = null_safe_join(
+        matching_rows(earlier, restored), others.select(key), key, "left_anti"
+    )
+    replace_keys(table, restored, as_before.union(written_rows(others, key)), operation="undo")
+    return outcomes
 
 
 def differing_rows(table: Table, earlier: int, later: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of two versions, less keys that are known to be the same in both.
-
-    After keyed changes this takes one scan of the stored rows, and only changed keys go further.
-    """
-    if earlier > later:
-        raise ValueError(f"version {earlier} does not come before version {later}")
-    changes = changes_between(table, earlier, later)
-    if changes is None:
-        return table.read(earlier), table.read(later)
-    keys = changes.select(*table.definition.key)
-    return table.read(earlier, among=keys), rows_of_changed_keys(table, later, keys)
-
-
-def diff_versions(table: Table, earlier: int, later: int, key: str, amount: str) -> DataFrame:
-    """``diff_by_key`` of two versions."""
-    if table.definition.key == (key,):
-        return diff_by_key(*differing_rows(table, earlier, later), key, amount)
-    return diff_by_key(table.read(earlier), table.read(later), key, amount)
+    """The rows of two versions, without the files that they share."""
+    before, after = (set(table.history.parts(Content.ROWS, version=v)) for v in (earlier, later))
+    before, after = map(table.folders.files_of, (before - after, after - before))
+    return table.read_parts(sorted(before - after)), table.read_parts(sorted(after - before))
 
 
-def trailing_changes(parts: list[Part]) -> list[Part]:
-    """The change parts that no plain rows come after."""
-    return list(takewhile(lambda part: part.content is Content.CHANGES, reversed(parts)))[::-1]
+def changed_values(table: Table, earlier: int, later: int, column: str) -> DataFrame:
+    """The values that a column has in the rows that went or came between two versions."""
+    return differing_values(*differing_rows(table, earlier, later), column)
 
 
-def _fragmented(table: Table, parts: list[Part]) -> list[Part]:
-    """The folders of small files, except where a month has only one such file."""
-    small = table.folders.sizes(parts).where(F.col("bytes") < F.col("files") * SMALL_FILE_BYTES)
-    in_slice = F.sum("files").over(Window.partitionBy("slice_id"))
-    mergeable = small.withColumn("in_slice", in_slice).where(F.col("in_slice") > 1)
-    return [Part(Content.ROWS, row.write_id, row.slice_id) for row in mergeable.collect()]
+def diff_versions(table: Table, earlier: int, later: int, key: str, amount: str) -> DataFrame:
+    """``diff_by_key`` of two versions. Only the rows of changed keys are shuffled in full."""
+    keys = materialize(changed_values(table, earlier, later, key), "keys")
+    states = (matching_rows(table.read(version), keys) for version in (earlier, later))
+    return diff_by_key(*states, key, amount)
 
 
-def _write_changes(table: Table, changes: DataFrame, by_commit: bool = False) -> list[Part]:
-    if not table.definition.key:
-        raise ValueError("keyed changes need a table that was created with a key")
-    fields = (*table.fields, *CHANGE_FIELDS)
-    typed = conform(changes.select(*names(fields)), fields)
+def _missing_commits(table: Table, feed: DataFrame) -> Iterator[Row]:
+    commits = feed.groupBy("committed_at").agg(
+        F.count("*").alias("change_count"),
+        F.bit_xor(F.xxhash64("change_id")).alias("change_checksum"),
+        F.sort_array(F.collect_set("statement_id")).alias("statement_ids"),
+    )
+    missing = commits.join(table.inherited_log(), _COMMIT_IDENTITY, "left_anti")
+    last = last_commit_time(table)
+    for commit in missing.orderBy("committed_at").toLocalIterator():
+        if last and commit.committed_at <= last:
+            raise LateCommit(
+                f"the feed has other changes at {commit.committed_at} than the table, which is at "
+                f"{last} already; replace the table by its clone from before then, and run again"
+            )
+        yield commit
+
+
+def _write_by_lifetime(table: Table, feed: DataFrame) -> dict[Part, Sequence[str]]:
+    """Rewrite the touched files once for several commits; give each part's first and last commit.
+
+    Rows are stored apart by the commits that write and that end them. Each commit then only adds
+    some parts and removes others, and those are exactly the rows that it changes.
+    """
+    definition, fields = table.definition, (*table.fields, *CHANGE_FIELDS)
+    changes = conform(feed_as_changes(feed, names(table.fields)), fields)
     with refusing_misfits():
-        slice_by = F.col(COMMIT) if by_commit else None
-        return table.folders.write(table.id, typed, Content.CHANGES, slice_by)
-
-
-def _statement_ids(feed: DataFrame) -> dict[datetime, list[str]]:
-    """One entry per statement, not per change: this is what goes into the table's history."""
-    statements = defaultdict(list)
-    found = feed.select("committed_at", "statement_id").distinct()
-    for at, statement_id in sorted(found.collect()):
-        statements[at].append(statement_id)
-    return statements
+        touched = table.files_with(
+            lambda rows: matching_rows(rows, changes.select(*definition.key))
+        )
+        lives = row_lifetimes(table.read_parts(touched), changes, definition.key)
+        stays = F.col("written_in").isNull() & F.col("ended_in").isNull()
+        own_slice = F.expr(definition.slice_by or f"'{WHOLE}'").cast("string")
+        marks = (F.coalesce(F.col(n).cast("string"), F.lit(_NEVER)) for n in lives.columns[-2:])
+        slices = F.concat_ws("_", F.when(stays, own_slice).otherwise(WHOLE), *marks)
+        written = table.folders.write(table.id, lives, Content.ROWS, slices)
+    parts = {part: part.slice.split("_")[1:] for part in written}
+    stored_before = [part for part, (written_in, _) in parts.items() if written_in == _NEVER]
+    table.record("regroup", stored_before, touched)
+    return parts

@@ -1,14 +1,12 @@
 """Limit how long history and dropped tables are kept."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import datetime, timedelta
 
-from tillhouse.errors import ConcurrentChange
-from tillhouse.operators.changes import latest_changes, untouched_rows
-from tillhouse.session import run_together
+from pyspark.sql import functions as F
+
+from tillhouse.functions.times import timestamp_literal
 from tillhouse.warehouse.core import Warehouse
-from tillhouse.warehouse.history import Content, History
-from tillhouse.warehouse.merging import trailing_changes
 from tillhouse.warehouse.table import Table
 
 
@@ -16,22 +14,20 @@ def set_retention(table: Table, days: int) -> None:
     """Set how long replaced versions are kept. With 0, each commit gives up all earlier ones."""
     if days < 0:
         raise ValueError("the retention cannot be negative")
-    table.amend(lambda old: replace(old, definition=replace(old.definition, retention_days=days)))
+    table.record("retain", definition=asdict(replace(table.definition, retention_days=days)))
 
 
-def expire_history(table: Table, now: datetime | None = None, scrub: bool = True) -> None:
+def expire_history(table: Table, now: datetime | None = None) -> None:
     """Give up the versions that were replaced strictly before ``now`` less the retention.
 
-    The current version always stays. Rows that keyed changes replaced or deleted share their
-    files with live rows; ``scrub`` rewrites those files, so that such rows leave storage too.
+    A feed's commit replaces a version at its own time. The current version always stays.
     """
-    history = table.history
-    cutoff = (now or table.clock()) - timedelta(days=history.definition.retention_days)
-    expired = sum(successor.committed_at < cutoff for successor in history.versions[1:])
-    if expired:
-        table.amend(lambda latest: latest.since(history.versions[expired].number))
-    if scrub:
-        _scrub_oldest_version(table)
+    cutoff = (now or table.clock()) - timedelta(days=table.definition.retention_days)
+    is_recent = F.coalesce("committed_at", "written_at") >= timestamp_literal(cutoff)
+    oldest = F.coalesce(F.min("version") - 1, F.lit(table.version))
+    (kept,) = table.versions().where(is_recent & (F.col("version") > 0)).agg(oldest).first()
+    if kept > table.history.oldest_version:
+        table.record("expire", oldest_version=kept)
 
 
 def expire_dropped(
@@ -44,41 +40,8 @@ def expire_dropped(
         for name, table_id, dropped_at in warehouse.catalog.dropped_tables(namespace)
         if dropped_at + timedelta(warehouse.table_by_id(table_id).definition.retention_days) < now
     }
-    warehouse.catalog.forget(set(expired))
-    for table_id in expired:
-        warehouse.table_by_id(table_id).amend(lambda history: History(history.definition, ()))
+    if expired:
+        warehouse.catalog.forget(expired)
+    for table in map(warehouse.table_by_id, expired):
+        table.record("expire", oldest_version=table.version + 1)
     return list(expired.values())
-
-
-def _scrub_oldest_version(table: Table) -> None:
-    """Restate the oldest retained version without the rows that its own changes hide.
-
-    The last change of each key stays a change, deletes included, so later versions read exactly
-    as before even if they hold changes that arrived out of order.
-    """
-    history = table.history
-    oldest = history.versions[0].number
-    parts = history.data_parts(oldest)
-    hiding = [part.folder for part in parts if part.content is Content.CHANGES]
-    if hiding == history.progress.get("scrubbed", []) or not hiding:
-        return
-    old_changes = trailing_changes(parts)
-    old_rows = parts[: len(parts) - len(old_changes)]
-    key = history.definition.key
-    changes = table.read_changes(old_changes)
-    live_rows = untouched_rows(table.resolve(old_rows), changes, key)
-    live_changes = latest_changes(changes, key)
-    new_rows, new_changes = run_together(
-        table.spark,
-        lambda: table.write_rows(live_rows) if old_rows else [],
-        lambda: table.folders.write(table.id, live_changes, Content.CHANGES) if old_changes else [],
-    )
-
-    def restate(latest: History) -> History:
-        if latest.versions[0].number != oldest or latest.data_parts(oldest) != parts:
-            raise ConcurrentChange("the table was expired by another job")
-        latest = latest.substituting(old_rows, new_rows).substituting(old_changes, new_changes)
-        scrubbed = [part.folder for part in new_changes]
-        return replace(latest, progress={**latest.progress, "scrubbed": scrubbed})
-
-    table.amend(restate)

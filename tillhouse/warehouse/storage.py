@@ -1,39 +1,65 @@
-"""Account for the storage that tables use, and find or free what none of them needs."""
+"""Account for the files that tables use, merge small ones, and find those that none needs."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.tables import literal_rows
 from tillhouse.warehouse.core import Warehouse
+from tillhouse.warehouse.folders import FILE_OF_ROW, FOLDER_OF_ROW, DataFolders
 from tillhouse.warehouse.history import Content, Part
+from tillhouse.warehouse.table import Table, log_folder
+
+SMALL_FILE_BYTES = 8 * 2**20
 
 TABLES_SCHEMA = (
     "table_id string, table_catalog string, table_schema string, table_name string, "
     "lifetime string, retention_days int, retained_versions int, dropped_at timestamp_ntz"
 )
-USES_SCHEMA = "table_id string, write_id string, slice_id string, use string"
+FILES_SCHEMA = "file string, folder string, bytes bigint, written_at timestamp"
+
+
+def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> bool:
+    """Put a table's small files together; tell whether there were any to merge.
+
+    The rows stay the same, so this makes no version and moves no commit time.
+    """
+    stored = _stored_files(table.folders, (p.path for p in table.history.parts(Content.ROWS)))
+    found = stored.where(F.col("bytes") < small_file_bytes).select("file").collect()
+    small = [Part(Content.ROWS, row.file) for row in found]
+    slice_by = table.definition.slice_by
+    if len(small) <= len({part.slice.partition("_")[0] for part in small}):
+        return False
+    rows = table.read_parts(small).withColumn("_slice", F.expr(slice_by or "0"))
+    table.record(
+        "compact", table.write_rows(rows.hint("rebalance", "_slice").drop("_slice")), small
+    )
+    return True
 
 
 def free_storage(warehouse: Warehouse) -> list[str]:
-    """Remove the folders that this run wrote and that no version of any table or clone needs."""
-    unneeded = warehouse.folders.released - _needed_parts(warehouse)
-    return sorted(part.folder for part in warehouse.folders.discard(unneeded))
+    """Remove the files that this run wrote and that no version of any table or clone needs."""
+    tables = _all_tables(warehouse)
+    needed = {part for table in tables for part in table.history.retained_parts()}
+    given_up = {part for table in tables for part in table.history.given_up_parts()}
+    files = warehouse.folders.files_of(given_up - needed)
+    unneeded = (file for file in files if not {file, file.folder} & needed)
+    return sorted(file.path for file in warehouse.folders.discard(unneeded))
 
 
-def unused_folders(warehouse: Warehouse) -> DataFrame:
-    """Folders that no retained version needs: expired data and leftovers of stopped jobs.
+def unused_files(warehouse: Warehouse) -> DataFrame:
+    """Files that no retained version needs: expired data and leftovers of stopped jobs.
 
     The library never removes what an earlier run wrote; this list is for the storage owner's
-    own clean-up. Leave out folders that are younger than the longest running job.
+    own clean-up. Leave out files that are younger than the longest running job.
     """
-    needed = [(part.write_id, part.slice_id) for part in _needed_parts(warehouse)]
-    in_use = literal_rows(warehouse.spark, needed, "write_id string, slice_id string")
-    pattern = Part(Content.ROWS, "%s", "%s").folder
-    folder = F.concat(F.lit(f"{warehouse.files.root}/"), F.format_string(pattern, *in_use.columns))
-    unused = warehouse.folders.sizes().join(in_use, in_use.columns, "left_anti")
-    return unused.select(folder.alias("folder"), "files", "bytes", "written_at")
+    paths = [[p.path] for table in _all_tables(warehouse) for p in table.history.retained_parts()]
+    unused = _stored_files(warehouse.folders, filter(warehouse.files.exists, ["data"]))
+    for name in ("file", "folder"):
+        unused = unused.join(literal_rows(warehouse.spark, paths, f"{name} string"), name, "anti")
+    url = F.concat(F.lit(f"{warehouse.files.root}/"), "file")
+    return unused.select(url.alias("file"), "bytes", "written_at")
 
 
 def storage_metrics(
@@ -43,51 +69,65 @@ def storage_metrics(
 
     ``active_bytes`` hold current rows, ``time_travel_bytes`` only earlier versions, and
     ``load_audit_bytes`` load logs and rejects. ``shared_bytes`` is how much of all three a clone
-    reads from folders that another table wrote, and so does not store a second time.
+    reads from files that another table wrote, and so does not store a second time.
     """
     live = [(name, table.id, None) for name, table in warehouse.tables(database).items()]
     wanted = {name.lower() for name in table_names}
-    tables, uses, parts = [], [], set()
+    tables, uses = [], []
     for name, table_id, dropped_at in live + warehouse.catalog.dropped_tables(database):
         if wanted and name.rpartition(".")[2] not in wanted:
             continue
         history = warehouse.table_by_id(table_id).history
         kept = (history.definition.lifetime.value, history.definition.retention_days)
-        tables.append((table_id, *name.split("."), *kept, len(history.versions), dropped_at))
-        active = set() if dropped_at else set(history.data_parts())
-        for part in history.retained_parts():
-            parts.add(part)
-            uses.append((table_id, part.write_id, part.slice_id, _use_of(part, active)))
-
-    described = literal_rows(warehouse.spark, tables, TABLES_SCHEMA)
-    sized = literal_rows(warehouse.spark, uses, USES_SCHEMA).join(
-        warehouse.folders.sizes(parts), ["write_id", "slice_id"]
+        versions = history.version - history.oldest_version + 1
+        tables.append((table_id, *name.split("."), *kept, versions, dropped_at))
+        active = set() if dropped_at else set(history.parts(Content.ROWS))
+        uses += [(table_id, part.path, _use_of(part, active)) for part in history.retained_parts()]
+
+    folders = {Part(Content.ROWS, path).folder.path for _, path, _ in uses}
+    stored = _stored_files(warehouse.folders, folders)
+    # A file that is both active and in a replaced folder counts as active.
+    sized = (
+        literal_rows(warehouse.spark, uses, "table_id string, path string, use string")
+        .join(stored.withColumn("path", F.explode(F.array("file", "folder"))), "path")
+        .groupBy("table_id", "file", "bytes")
+        .agg(F.min("use").alias("use"))
     )
+    described = literal_rows(warehouse.spark, tables, TABLES_SCHEMA)
     return (
         described.join(sized, "table_id", "left")
         .groupBy(*described.columns)
         .agg(
-            _total("files", "use = 'active'").alias("active_files"),
+            _total("1", "use = 'active'").alias("active_files"),
             _total("bytes", "use = 'active'").alias("active_bytes"),
             _total("bytes", "use = 'time_travel'").alias("time_travel_bytes"),
             _total("bytes", "use = 'load_audit'").alias("load_audit_bytes"),
-            _total("bytes", "NOT startswith(write_id, table_id)").alias("shared_bytes"),
+            _total("bytes", "split_part(file, '/', 2) != table_id").alias("shared_bytes"),
         )
         .drop("table_id")
     )
 
 
-def _total(column: str, condition: str) -> Column:
-    return F.expr(f"coalesce(sum({column}) FILTER (WHERE {condition}), 0)")
+def _stored_files(folders: DataFolders, paths: Iterable[str]) -> DataFrame:
+    """The files at or below some paths. Listing them opens none."""
+    urls = sorted(map(folders.files.literal_url, paths))
+    if not urls:
+        return literal_rows(folders.spark, [], FILES_SCHEMA)
+    listing = folders.spark.read.load(urls, "binaryFile", recursiveFileLookup=True)
+    described = listing.selectExpr(FILE_OF_ROW, FOLDER_OF_ROW, "length", "modificationTime")
+    return described.toDF("file", "folder", "bytes", "written_at")
+
+
+def _total(amount: str, condition: str) -> Column:
+    return F.expr(f"coalesce(sum({amount}) FILTER (WHERE {condition}), 0)")
 
 
 def _use_of(part: Part, active: set[Part]) -> str:
-    if part.content not in (Content.ROWS, Content.CHANGES):
+    if part.content is not Content.ROWS:
         return "load_audit"
     return "active" if part in active else "time_travel"
 
 
-def _needed_parts(warehouse: Warehouse) -> set[Part]:
-    """Goes by stored tables rather than by names, to respect other sessions' temporary clones."""
-    tables = map(warehouse.table_by_id, warehouse.files.children("tables"))
-    return {part for table in tables if table.started for part in table.history.retained_parts()}
+def _all_tables(warehouse: Warehouse) -> list[Table]:
+    """Goes by stored logs rather than by names, to respect other sessions' temporary clones."""
+    return list(map(warehouse.table_by_id, warehouse.files.children(log_folder())))
