@@ -36,7 +36,9 @@ def words(random: Random, count: int, language: str = "aa") -> list[str]:
 
 
 def prose(random: Random, count: int, language: str = "aa") -> str:
-    return " ".join(word + random.choice([""] * 8 + [",", "."]) for word in words(random, count, language))
+    return " ".join(
+        word + random.choice([""] * 8 + [",", "."]) for word in words(random, count, language)
+    )
 
 
 def edited(random: Random, original: list[str], edits: int) -> str:

@@ -91,7 +91,9 @@ def test_the_loss_covers_the_escaped_answer(spark, loss_on_end, masked):
 
 def test_any_text_reads_back_even_from_many_parts(spark):
     random = Random(8)
-    pieces = [*ChatTemplate().controls, "\\", "<", "[", "<\\", "|im_end|>", "\n", "\r", "$1", "😀", "a"]
+    pieces = [
+        *ChatTemplate().controls, "\\", "<", "[", "<\\", "|im_end|>", "\n", "\r", "$1", "😀", "a"
+    ]
 
     def text() -> str:
         return "".join(random.choices(pieces, k=random.randint(0, 6)))
@@ -100,7 +102,9 @@ def test_any_text_reads_back_even_from_many_parts(spark):
         conv_id: [(random.choice(["user", "assistant", text()]), text()) for _ in range(length)]
         for conv_id, length in enumerate([1, 2, 5, 9, 700])
     }
-    rows = [(n, at, *turn) for n, turns in conversations.items() for at, turn in enumerate(turns, -3)]
+    rows = [
+        (n, at, *turn) for n, turns in conversations.items() for at, turn in enumerate(turns, -3)
+    ]
     assert round_trip(spark, rows) == [summary(*each) for each in conversations.items()]
 
 

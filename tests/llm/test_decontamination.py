@@ -46,7 +46,9 @@ def test_hits_equal_a_comparison_of_all_windows(spark, limits):
     items += [items[0], (30, items[1][1]), (None, text(5)), (31, None), (32, "..."), (33, "unseen")]
     rows = [(number, text(random.randint(0, 60))) for number in range(80)]
     rows += [rows[5], (None, text(200)), (90, None), (91, ""), (92, "?!")]
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), window_words=4, **limits)
+    found = find_contamination(
+        documents(spark, rows), benchmark(spark, items), window_words=4, **limits
+    )
     expected = [(doc_id, *by_comparing_all_windows(each, items, 4)) for doc_id, each in rows]
     assert in_any_order(found.drop("spans", "clean_text").collect()) == in_any_order(expected)
 

@@ -55,7 +55,9 @@ def test_rows_stay_whole_and_once(spark, index):
     docs = documents(spark, [(1, "a"), (2, "A"), (2, "A"), (2, "b"), (None, None), (None, "a")])
     kept = index.without_copies(docs)
     assert kept.columns == docs.columns
-    assert in_any_order(kept.select("doc_id", "text").collect()) == [(2, "A"), (2, "b"), (None, None)]
+    assert in_any_order(kept.select("doc_id", "text").collect()) == [
+        (2, "A"), (2, "b"), (None, None)
+    ]
 
 
 def test_an_empty_batch_changes_nothing(index):

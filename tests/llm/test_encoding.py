@@ -17,7 +17,9 @@ TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=3)).map("".
 
 @pytest.fixture(
     scope="module",
-    params=[("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)],
+    params=[
+        ("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)
+    ],
     ids=["by word", "literal specials", "whole texts"],
 )
 def encoders(request):

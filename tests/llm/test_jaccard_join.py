@@ -39,10 +39,14 @@ def by_all_pairs(texts: dict, length: int, similarity: Fraction) -> list[tuple]:
 @pytest.fixture(scope="module")
 def corpus() -> dict:
     random = Random(1)
-    texts = [None, "", " \n", "one", "ONE", "one two", "one\ttwo ", "É", "é", "a a a a", "a a a a a a"]
+    texts = [
+        None, "", " \n", "one", "ONE", "one two", "one\ttwo ", "É", "é", "a a a a", "a a a a a a"
+    ]
     for size in (12, 40, 125, 140, 520, 3000):
         base = words(random, size)
-        texts += [edited(random, base, edits * size // 240) for edits in (0, 0, 1, 2, 3, 4, 6, 9, 14)]
+        texts += [
+            edited(random, base, edits * size // 240) for edits in (0, 0, 1, 2, 3, 4, 6, 9, 14)
+        ]
         texts += [" ".join(base[: size * percent // 100]) for percent in (80, 89, 90, 91)]
     chain = words(random, 400)
     texts += [" ".join(chain[start : start + 200]) for start in range(0, 200, 8)]
@@ -60,7 +64,9 @@ def corpus() -> dict:
     ids=["whole groups", "small tiles"],
 )
 def test_components_and_links_equal_those_of_all_pairs(spark, corpus, join):
-    repeated_and_nameless = [*list(corpus.items())[20:40], (None, corpus[max(corpus)]), (None, None)]
+    repeated_and_nameless = [
+        *list(corpus.items())[20:40], (None, corpus[max(corpus)]), (None, None)
+    ]
     found = join.components(documents(spark, [*corpus.items(), *repeated_and_nameless])).collect()
     expected = by_all_pairs(corpus, join.shingle_words, Fraction(str(join.similarity)))
     assert sorted(map(tuple, found)) == expected
@@ -104,7 +110,9 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts, length):
     plain = [plain_shingles(text, length) for text in texts]
     left, right = np.triu_indices(len(texts), 1)
     assert list(map(len, sets)) == list(map(len, plain))
-    assert list(overlaps(sets, left, right)) == [len(plain[a] & plain[b]) for a, b in zip(left, right)]
+    assert list(overlaps(sets, left, right)) == [
+        len(plain[a] & plain[b]) for a, b in zip(left, right)
+    ]
 
 
 @pytest.mark.parametrize("count", [1, 2, 8, 9, 65, 300])

@@ -23,7 +23,9 @@ LABELLED = "doc_id long, text string, lang string"
 def labelled_prose(seed: int, count: int) -> list[tuple]:
     random = Random(seed)
     languages = random.choices(list(SYLLABLES), weights=[6, 2, 1], k=count)
-    return [(n, prose(random, random.randint(4, 300), lang), lang) for n, lang in enumerate(languages)]
+    return [
+        (n, prose(random, random.randint(4, 300), lang), lang) for n, lang in enumerate(languages)
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -39,14 +39,18 @@ def test_every_token_is_packed_once_within_all_limits(spark, ids_of):
     rows = [(n, prose(random, random.randint(0, 70)), prose(random, n % 50)) for n in range(200)]
     rows += [(-1, None, None), (-2, "é😀", ""), (-3, "", prose(random, 20_000))]
     examples = documents(spark, rows, PROMPTED)
-    pieces = pack_examples(examples, limits, end_id=END, prompt="question", pool_pieces=200).collect()
+    pieces = pack_examples(
+        examples, limits, end_id=END, prompt="question", pool_pieces=200
+    ).collect()
 
     assert_within(limits, pieces)
     by_document = grouped(pieces, "doc_id", "start")
     for doc_id, question, text in rows:
         own, expected = by_document[doc_id], [*ids_of(question), *ids_of(text), END]
         assert list(np.frombuffer(b"".join(piece.ids for piece in own), "<u4")) == expected
-        assert [piece.start + piece.length for piece in own] == [p.start for p in own[1:]] + [len(expected)]
+        assert [piece.start + piece.length for piece in own] == [
+            p.start for p in own[1:]
+        ] + [len(expected)]
         assert sum(piece.loss_tokens for piece in own) == len(ids_of(text)) + 1
         assert {piece.doc_tokens for piece in own} == {len(expected)}
     assert all(0 < 4 * p.length == len(p.ids) and p.ids_crc32 == crc32(p.ids) for p in pieces)

@@ -78,7 +78,8 @@ def test_features_do_not_depend_on_the_batch():
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(18)
     layers = attention.initial_layers(4, 3, random)._replace(classifier=random.normal(size=(4, 1)))
-    features, bounds, labels = random.normal(size=(7, 4)), np.array([0, 1, 4, 7]), np.array([1, 0, 1])
+    features = random.normal(size=(7, 4))
+    bounds, labels = np.array([0, 1, 4, 7]), np.array([1, 0, 1])
 
     def loss_after(layer: np.ndarray, place: tuple, change: float) -> float:
         layer[place] += change

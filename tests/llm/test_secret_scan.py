@@ -18,7 +18,8 @@ RANDOM_KEY = "q8Zr3Kx1Vb7Nm2Lp9Ws4Ty6Hd0Fg5Jc"
 PLAIN_PATTERNS = (
     (
         "assign",
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         6,
     ),
@@ -43,16 +44,20 @@ def scanned(spark, texts, **options) -> list:
 
 def test_patterns_match_as_plain_expressions_do(spark):
     random = Random(2)
-    parts = ["token", "API_key", "ſecret", "=", ": ", '"', " ", "😀", "abc", "\n", ACCESS_KEY, HEX_KEY]
+    parts = [
+        "token", "API_key", "ſecret", "=", ": ", '"', " ", "😀", "abc", "\n", ACCESS_KEY, HEX_KEY
+    ]
     texts = ["".join(random.choices([*parts, "AKIA", "0" * 12], k=14)) for _ in range(400)]
-    found = [[tuple(s) for s in row.secrets if s.kind != "entropy"] for row in scanned(spark, texts)]
+    found = [
+        [tuple(s) for s in row.secrets if s.kind != "entropy"] for row in scanned(spark, texts)
+    ]
     assert found == list(map(plain_matches, texts))
     assert {kind for spans in found for kind, _, _ in spans} == {"assign", "access", "hex"}
 
 
 def test_entropy_adds_keys_that_no_pattern_knows(spark):
     texts = [f"é😀 {RANDOM_KEY}.", HEX_KEY.upper(), f"token={HEX_KEY} {RANDOM_KEY}"]
-    assert [(list(map(tuple, row.secrets)), row.redacted_text) for row in scanned(spark, texts)] == [
+    assert [(row.secrets, row.redacted_text) for row in scanned(spark, texts)] == [
         ([("entropy", 3, 34)], "é😀 [SECRET]."),
         ([("entropy", 0, 28)], "[SECRET]"),
         ([("assign", 6, 34), ("hex", 6, 34), ("entropy", 35, 66)], "token=[SECRET] [SECRET]"),

@@ -1,5 +1,5 @@
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import accumulate
 from random import Random
 from zlib import crc32
@@ -44,13 +44,17 @@ def test_a_grid_is_cut_into_squares_of_the_target_size(spark):
     rows = [(n, f"{n:04}", n % 8, n // 8 * 1000.0) for n in range(64)]
     docs = documents(spark, rows, "doc_id long, text string, x int, y double")
     shards = by_shard(assign_shards(docs, target_bytes=16 * 20, dimensions=["x", "y"]))
-    quarters = [{(row.doc_id % 8 // 4, row.doc_id // 32) for row in each} for each in shards.values()]
+    quarters = [
+        {(row.doc_id % 8 // 4, row.doc_id // 32) for row in each} for each in shards.values()
+    ]
     assert quarters == [{(0, 0)}, {(0, 1)}, {(1, 0)}, {(1, 1)}]
 
 
 def test_odd_rows_all_get_a_slot(spark):
     long = "é" * 1_000_000
-    rows = [(None, None, None), (1, "", float("nan")), (2, long, float("inf")), *[(3, "a", -1e308)] * 2]
+    rows = [
+        (None, None, None), (1, "", float("nan")), (2, long, float("inf")), *[(3, "a", -1e308)] * 2
+    ]
     docs = documents(spark, [*rows, (4, "b", 1e308)], "doc_id long, text string, x double")
     shards = by_shard(assign_shards(docs, shards=5, dimensions=["x", "shard"]))
     assert set(shards) <= set(range(5))

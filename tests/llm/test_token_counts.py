@@ -53,9 +53,13 @@ def test_counts_equal_a_comparison_of_every_token_with_every_field(spark, rule,
 
 def test_sentences_cover_the_text(spark):
     pieces = ["\n", "It costs 3.50!? ", "A heading\n\n", "Yes.\n", "no end"]
-    counts = count_section_tokens(documents(spark, [(1, "".join(pieces))]), sentence_sections("text"))
+    counts = count_section_tokens(
+        documents(spark, [(1, "".join(pieces))]), sentence_sections("text")
+    )
     rows = sorted(counts.collect())
-    assert [(row.start, row.end) for row in rows] == list(pairwise(accumulate(map(len, pieces), initial=0)))
+    assert [(row.start, row.end) for row in rows] == list(
+        pairwise(accumulate(map(len, pieces), initial=0))
+    )
     assert [row.name == "sentence" for row in rows] == [False, True, False, True, False]
     assert [row.crossing_tokens for row in rows] == [0, 1, 1, 0, 0]
 

@@ -1,7 +1,8 @@
 """Turn chat records of many layouts into canonical turns, in Spark SQL alone.
 
-A record's fingerprint is the hash of its nested field paths, such as ``messages[].role``. It selects
-a ``Layout``, which only declares where the turns are. A new source needs a declaration, not code.
+A record's fingerprint is the hash of its nested field paths, such as ``messages[].role``. It
+selects a ``Layout``, which only declares where the turns are. A new source needs a declaration, not
+code.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -119,10 +120,10 @@ def canonical_turns(
 ) -> DataFrame:
     """Per record: ``conv_id``, ``position``, ``fingerprint``, ``layout`` and its ``turns``.
 
-    ``record`` is a variant, as from ``try_parse_json`` or ``to_variant_object``. Where a conversation
-    has several records, ``position`` orders them. Only paths that some layout names enter the
-    fingerprint, so that metadata fields and extra columns never matter. A field that is null is
-    still there, and a null role or text reads as "".
+    ``record`` is a variant, as from ``try_parse_json`` or ``to_variant_object``. Where a
+    conversation has several records, ``position`` orders them. Only paths that some layout names
+    enter the fingerprint, so that metadata fields and extra columns never matter. A field that is
+    null is still there, and a null role or text reads as "".
 
     A record that is null, or that no layout fits, keeps its row with a null ``layout`` and null
     ``turns``; group those by fingerprint to see which declarations are missing. Repeated records
@@ -147,7 +148,7 @@ def canonical_turns(
 
 
 def _field_paths(value: Column, prefix: str, known: set[str]) -> Column:
-    """Those of the ``known`` paths that occur below an object, whose own path ends in ``prefix``."""
+    """Those of the ``known`` paths that occur below the object at ``prefix``."""
     nothing = F.array().cast("array<string>")
     fields = F.try_variant_get(value, "$", "map<string, variant>")
     below = {path.removeprefix(prefix) for path in known if path.startswith(prefix)}

@@ -1,4 +1,4 @@
-"""Write canonical turns as training text with a loss mask, and read them back, in Spark SQL alone."""
+"""Write turns as training text with a loss mask, and read them back, in Spark SQL alone."""
 
 import re
 from dataclasses import dataclass
@@ -75,7 +75,8 @@ def format_conversations(
 
     Records of equal position, repeated ones included, are all written, in the order of their turns'
     roles and texts. Those without a position come last, and those without a ``conv_id`` form one
-    conversation. Records that no layout fitted are left out. An empty text is a turn like any other.
+    conversation. Records that no layout fitted are left out. An empty text is a turn like any
+    other.
     """
     last = F.lit(2**63 - 1)
     position = F.coalesce(F.col("position").cast("long"), last)
@@ -92,7 +93,9 @@ def format_conversations(
         F.rank().over(Window.partitionBy("conv_id", "position").orderBy("turns")).alias("tie"),
         F.posexplode(F.flatten(F.array_repeat("turns", F.col("copies")))).alias("number", "turn"),
     )
-    head = F.concat(F.lit(template.start), template.escape(turns.turn.role), F.lit(template.separator))
+    head = F.concat(
+        F.lit(template.start), template.escape(turns.turn.role), F.lit(template.separator)
+    )
     escaped = turns.withColumns({"head": head, "body": template.escape(turns.turn.text)})
     written = escaped.withColumn("text", F.concat("head", "body", F.lit(template.end + "\n")))
 
@@ -100,7 +103,9 @@ def format_conversations(
     placed = written.withColumn("at", F.sum(F.length("text")).over(in_order) - F.length("text"))
     start = F.col("at") + F.length("head")
     end = start + F.length("body") + len(template.end) * loss_on_end
-    span = F.when(placed.turn.role.isin(*loss_roles), F.struct(start.alias("start"), end.alias("end")))
+    span = F.when(
+        placed.turn.role.isin(*loss_roles), F.struct(start.alias("start"), end.alias("end"))
+    )
     return placed.groupBy("conv_id", "part").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("at", "text"))).text, "").alias("text"),
         F.array_sort(F.collect_list(span)).alias("loss_spans"),

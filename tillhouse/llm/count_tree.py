@@ -1,8 +1,8 @@
 """An R-tree over the count vectors of sets, which bounds how far any two of them overlap.
 
-Two sets share at most the smaller of their counts in each group, so the sum of the coordinate minima
-bounds their overlap. The same sum over the upper corners of two boxes bounds that of all their pairs
-(Zhang et al., "A Transformation-Based Framework for KNN Set Similarity Search", 2020).
+Two sets share at most the smaller of their counts in each group, so the sum of the coordinate
+minima bounds their overlap. The same sum over the upper corners of two boxes bounds that of all
+their pairs (Zhang et al., "A Transformation-Based Framework for KNN Set Similarity Search", 2020).
 """
 
 from typing import NamedTuple
@@ -43,7 +43,7 @@ class _Boxes(NamedTuple):
 
 
 class CountTree:
-    """A packed R-tree. The children of node n are the nodes from ``n * FANOUT`` on, a level down."""
+    """A packed R-tree. The children of node n are those from ``n * FANOUT`` on, a level down."""
 
     def __init__(self, points: np.ndarray):
         sizes = points.sum(axis=1, dtype=np.int64)

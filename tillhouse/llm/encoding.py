@@ -103,9 +103,12 @@ class Encoder:
             for start in range(0, len(words), _WORDS_PER_CALL)
         )
         encode = self._tokenizer.encode_batch_fast
-        encodings = (encode([call], is_pretokenized=True, add_special_tokens=False) for call in calls)
+        encodings = (
+            encode([call], is_pretokenized=True, add_special_tokens=False) for call in calls
+        )
         ids = np.fromiter(chain.from_iterable(each.ids for (each,) in encodings), np.uint32)
-        token_edges, word_edges = bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words)))
+        token_edges = bounds_of(self._token_bytes[ids])
+        word_edges = bounds_of(list(map(len, words)))
         ends = np.searchsorted(token_edges, word_edges[1:]) + len(self._cached_ids)
         self._slots.update(zip(words, range(len(self._slots), len(self._slots) + len(words))))
         self._cached_bounds = np.concatenate([self._cached_bounds, ends])

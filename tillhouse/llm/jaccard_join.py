@@ -120,7 +120,9 @@ class JaccardJoin:
         block = Window.partitionBy("group", F.when(F.col("is_common"), F.col("doc_id")))
         counted = posted.withColumn("members", F.count("*").over(block))
         shared = counted.where("is_common OR members > 1").groupBy("doc_id", _width_of_block())
-        listed = shared.agg(F.sort_array(F.collect_set(F.struct("is_common", "group"))).alias("all"))
+        listed = shared.agg(
+            F.sort_array(F.collect_set(F.struct("is_common", "group"))).alias("all")
+        )
         # A partner is in over ``spare`` of these blocks, so the last ``spare`` are not needed.
         needed = F.slice("all.group", 1, F.greatest(F.size("all") - F.col("spare"), F.lit(0)))
         postings = listed.join(leaders, "doc_id").select(
@@ -148,7 +150,9 @@ class JaccardJoin:
 
         # A member that comes anywhere near the pivot joins its cluster, and is settled.
         pair, others = ["doc_id", "pivot", "width"], members.where("doc_id != pivot")
-        pivots = points.select(F.col("doc_id").alias("pivot"), "width", F.struct("*").alias("other"))
+        pivots = points.select(
+            F.col("doc_id").alias("pivot"), "width", F.struct("*").alias("other")
+        )
         compared = others.select(pair).distinct().join(points, ["doc_id", "width"])
         compared = compared.join(pivots, ["pivot", "width"])
         minima = F.zip_with("counts", "other.counts", lambda own, other: F.least(own, other))

@@ -30,7 +30,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class NgramVectors:
-    """Sparse vectors over hashed character n-grams. Text t has the entries from ``bounds[t]`` on."""
+    """Sparse vectors over hashed character n-grams. That of text t starts at ``bounds[t]``."""
 
     features: np.ndarray
     values: np.ndarray
@@ -66,8 +66,8 @@ class LanguageModel:
 
         The score is the cosine to the nearest centroid, and the first language by name wins a tie.
         A text that is too far from that centroid keeps its nearest language, but is ``rejected``. A
-        null text or one without letters is ``und`` with score 0 and rejected, as is every text for a
-        model that has learned nothing.
+        null text or one without letters is ``und`` with score 0 and rejected, as is every text for
+        a model that has learned nothing.
         """
         result = "struct<lang_pred: string, score: double, rejected: boolean, n_letters: long>"
         return text_function(self._identify, result)(text)
@@ -104,9 +104,9 @@ def fit_language_model(
     hash. Last, all labelled documents are scored, and a text is rejected unless its cosine exceeds
     ``tolerance`` times the median of the documents of about its length.
 
-    Rows with a null ``lang`` or without a letter teach nothing, and no other column is read. Repeated
-    rows count in the statistics, but once in the sample. An empty table gives a model that rejects
-    everything. The model takes 256 KiB per centroid, whatever the size of the corpus.
+    Rows with a null ``lang`` or without a letter teach nothing, and no other column is read.
+    Repeated rows count in the statistics, but once in the sample. An empty table gives a model that
+    rejects everything. The model takes 256 KiB per centroid, whatever the size of the corpus.
     """
     labelled = docs.select(F.col("lang").cast("string"), as_text("text").alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -135,7 +135,8 @@ def fit_language_model(
 def count_ngrams(texts: pa.Array) -> tuple[NgramVectors, np.ndarray]:
     """The n-gram counts and number of letters of each text, in lower case.
 
-    Each run of other characters is one space, so digits and punctuation only mark the ends of words.
+    Each run of other characters is one space, so digits and punctuation only mark the ends of
+    words.
     """
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     points = np.frombuffer("".join(padded).encode(f"utf-32-{sys.byteorder[0]}e"), np.uint32)
@@ -217,7 +218,7 @@ def _sampled_vectors(labelled: DataFrame, idf: np.ndarray, size: int) -> DataFra
 
 
 def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
-    """Per band of lengths the median cosine, lowered so that no band asks more than a longer one."""
+    """The median cosine per band of lengths, lowered so that none asks more than a longer band."""
     scored = labelled.select(model.identify("text").alias("result")).select("result.*")
     band = F.length(F.bin("n_letters")).alias("band")
     step = F.floor(F.col("score") * _SIMILARITY_STEPS).alias("step")

@@ -6,7 +6,6 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +73,9 @@ def pack_examples(
     )
 
     def pack_pool(pool: pa.RecordBatch) -> Columns:
-        sequences, offsets = place(pool["length"].to_numpy(), pool["loss_tokens"].to_numpy(), limits)
+        sequences, offsets = place(
+            pool["length"].to_numpy(), pool["loss_tokens"].to_numpy(), limits
+        )
         return {
             "piece": pool["piece"].to_numpy(),
             "sequence_id": sequences * pools + pool["pool"].to_numpy(),

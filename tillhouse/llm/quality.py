@@ -36,8 +36,8 @@ class QualityModel:
     def assess(self, text: Column | str) -> Column:
         """A struct of the ``score`` from 0 to 1 and the ``attention`` paid to each passage.
 
-        Every passage of a text counts, however many there are, and nothing but the text does. A null
-        or empty text is one empty passage.
+        Every passage of a text counts, however many there are, and nothing but the text does. A
+        null or empty text is one empty passage.
         """
         return text_function(self._assess, "struct<score: double, attention: array<float>>")(text)
 
@@ -58,8 +58,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from document labels alone which passages matter, and what they say about quality.
 
-    ``labels`` has ``doc_id`` and a column ``label`` of 0 and 1. The fit takes whole documents, in an
-    order given by the hash of their ids, until it has ``sample_documents`` or the next one would
+    ``labels`` has ``doc_id`` and a column ``label`` of 0 and 1. The fit takes whole documents, in
+    an order given by the hash of their ids, until it has ``sample_documents`` or the next one would
     exceed ``sample_passages``. Executors describe the passages, and only those numbers, 0.5 KiB for
     each, are gathered for training.
 

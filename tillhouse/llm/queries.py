@@ -1,8 +1,9 @@
 """Reports that apply each operator to the whole of a table in a data folder.
 
-The folder has ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text) and ``conversations`` (conv_id, turn, role, text), each at ``<name>.parquet``. Where an
-operator's output is large, its report has a checksum instead, so that two runs are easy to compare.
+The folder has ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
+``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text), each at
+``<name>.parquet``. Where an operator's output is large, its report has a checksum instead, so that
+two runs are easy to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,7 +88,9 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
         F.sum(F.length("text")).alias("formatted_chars"),
     )
     turns, loss_text = F.flatten("parts.turns"), F.array_join("parts.loss_text", "")
-    lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    lines = F.transform(
+        turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
+    )
     return whole.select(
         "conv_id",
         F.size(turns).cast("long").alias("n_turns"),
@@ -140,7 +143,7 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document its words inside 10-word windows of the benchmark, and the items they are from."""
+    """Per document its words inside 10-word windows of the benchmark, and those windows' items."""
     docs, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, items).select(
         "doc_id",

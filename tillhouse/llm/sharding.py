@@ -1,7 +1,7 @@
 """Divide documents into shards of equal bytes with a k-d tree over metadata, in Spark SQL alone.
 
-Each shard covers one box of the metadata space, so a job that wants one language, source or range of
-sizes can skip most shards.
+Each shard covers one box of the metadata space, so a job that wants one language, source or range
+of sizes can skip most shards.
 
 A row has one sort key per dimension: the dimension's coordinate in the upper bits, and a hash that
 breaks ties in the lower ones. A median can thus fall inside a value that a third of all rows share.
@@ -200,7 +200,7 @@ def _children(cut: _Cut) -> tuple[_Cut, _Cut]:
 
 
 def _with_slots(rows: DataFrame) -> DataFrame:
-    """Number the rows of each shard in hash order, stripe by stripe, so that no task sorts it all."""
+    """Number the rows of each shard in hash order, in stripes, so that no task sorts them all."""
     stripes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     striped = rows.withColumn("stripe", F.pmod(F.xxhash64("serial"), F.lit(stripes)))
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")

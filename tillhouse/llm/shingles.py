@@ -82,10 +82,10 @@ class Threshold:
         return widths
 
     def prefix_length(self, size: int) -> int:
-        """So many first shingles, in any fixed order, hold over ``spare`` of a partner's first ones.
+        """In any fixed order, so many first shingles share over ``spare`` with a partner's prefix.
 
-        The shortest such prefix would share just one shingle with a partner's, which unrelated texts
-        often do too. A longer one must share more (Wang, Li and Feng, "Can We Beat the Prefix
+        The shortest such prefix would share just one shingle with a partner's, which unrelated
+        texts often do too. A longer one must share more (Wang, Li and Feng, "Can We Beat the Prefix
         Filtering?", 2012).
         """
         return min(size, size - self.least_partner(size) + 1 + size // _SHINGLES_PER_SPARE)

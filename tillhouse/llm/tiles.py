@@ -15,9 +15,9 @@ def deal_into_tiles(members: DataFrame, chunk_load: int) -> DataFrame:
     """Copy members into the ``tile`` and ``side`` where they meet the others of their group.
 
     ``members`` has ``group``, ``doc_id``, ``load`` and ``settled``. A group is dealt by hash into
-    chunks of about ``chunk_load``, and a tile is one chunk or two. Settled members need not meet each
-    other, so they get chunks of their own, and a group that is mostly settled costs linear work. Any
-    other two members meet in exactly one tile; see ``meet``.
+    chunks of about ``chunk_load``, and a tile is one chunk or two. Settled members need not meet
+    each other, so they get chunks of their own, and a group that is mostly settled costs linear
+    work. Any other two members meet in exactly one tile; see ``meet``.
     """
     settled, load = F.col("settled"), F.col("load")
     groups = members.groupBy("group").agg(
@@ -48,7 +48,9 @@ def map_tiles(
     return map_groups(tiled, ["group", "tile"], ["doc_id"], search, schema)
 
 
-def meet(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def meet(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> tuple[
+    np.ndarray, np.ndarray
+]:
     """Those pairs of rows that this tile answers for: within its one chunk, or across its two."""
     sides = tile["side"].to_numpy()
     here = sides[left] + sides[right] == 0

@@ -54,7 +54,7 @@ def field_sections(fields: Mapping[str, Column | str], separator: str = "\n") ->
 
 
 def sentence_sections(text: Column | str) -> Column:
-    """A text cut after the white space that ends a ``sentence``, or a line that is a ``fragment``."""
+    """A text cut after the white space that ends a ``sentence``, or a line (a ``fragment``)."""
 
     def section(piece: Column) -> Column:
         name = F.when(piece.rlike(r"[.!?]\s*+\z"), "sentence").otherwise("fragment")
