@@ -29,6 +29,9 @@ ARROW_TYPES = {
     "decimal(38,4)": pa.decimal128(38, 4),
 }
 
+JOIN_KEYS = ("order_id", "menu_item_id", "truck_id", "franchise_id", "location_id", "customer_id")
+ONE_SALE = {**dict.fromkeys(JOIN_KEYS, 1), "order_total": 5, "sale_price_usd": 5}
+
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write one Parquet file of a table; the columns that a row leaves out are null."""
@@ -45,10 +48,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def write_one_sale(folder: Path) -> str:
     """Tables that more files can be added to, with one line of one order. All amounts are 5."""
-    ids = ("order_id", "menu_item_id", "truck_id", "franchise_id", "location_id", "customer_id")
-    row = {**dict.fromkeys(ids, 1), "order_total": 5, "sale_price_usd": 5}
     for name in SOURCE_TABLES:
-        write_rows(folder / f"{name}.parquet/first.parquet", name, [row] * (name in RAW_TABLES))
+        rows = [ONE_SALE] if name in RAW_TABLES else []
+        write_rows(folder / f"{name}.parquet/first.parquet", name, rows)
     return str(folder)
 
 

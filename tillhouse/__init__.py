@@ -7,4 +7,4 @@ from tillhouse.sources.stage import Stage
 from tillhouse.warehouse.core import Warehouse
 
 __all__ = ["CsvFormat", "Field", "Stage", "Warehouse", "build_session"]
-__version__ = "0.2.0"
+__version__ = "0.3.0"

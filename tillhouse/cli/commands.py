@@ -96,7 +96,7 @@ def _load(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return most_recent_loads(load_history(warehouse, options.database))
 
 
-@command("catch-up", STAGE, DATABASE, argument("--changes", "a Parquet feed of order changes", required=True))
+@command("catch-up", STAGE, DATABASE, argument("--changes", "the feed as Parquet", required=True))
 def _catch_up(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Load all pending files, apply the new order changes, and account for every raw table."""
     feed = warehouse.spark.read.schema(ddl(ORDER_CHANGES)).parquet(options.changes)

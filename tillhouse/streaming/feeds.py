@@ -88,7 +88,8 @@ def start_daily_truck_sales(
 
     def store(batch: Batch) -> None:
         if not batch.is_in(received):
-            insert(received, _with_date(batch.rows).hint("rebalance", "date").drop("date"), batch.progress)
+            by_date = _with_date(batch.rows).hint("rebalance", "date")
+            insert(received, by_date.drop("date"), batch.progress)
         truck_days = _with_date(batch.rows).selectExpr(*model.TRUCK_DAY, f"{ORDER_DAY} AS day")
         with materialized_briefly(truck_days.distinct(), "truck-days") as touched:
             days = {str(row.day) for row in touched.select("day").distinct().collect()}

@@ -144,6 +144,7 @@ class Warehouse:
 
         These are the placeholders of ``SparkSession.sql``, so any other brace has to be doubled.
         """
+        # Without any value to fill in, Spark would not undo doubled braces.
         databases = SimpleNamespace(_=None)
         for name in placeholders(query):
             *parents, last = name.split(".")
