@@ -1,5 +1,7 @@
 """Jobs give the same result from any source, on a second run, and when their tasks fail."""
 
+from pathlib import Path
+
 import pytest
 from pyspark import TaskContext
 
@@ -21,6 +23,7 @@ from tillhouse.plans import (
 )
 from tillhouse.plans.raw_layer import raw_tables
 from tillhouse.schemas import SOURCE_TABLES
+from tillhouse.scratch import materialize, materialize_result
 from tillhouse.sources.tables import read_tables
 from tillhouse.streaming import jobs
 from tillhouse.warehouse.core import Warehouse
@@ -95,3 +98,15 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, awkward_d
     files = maintenance.increase_prices(spark, awkward_dir).inputFiles()
     assert files
     assert all(shared in file for file in files)
+
+
+def test_only_the_result_of_a_computation_stays_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def fourfold():
+        inner = materialize_result(lambda: materialize(spark.range(3), "step"), "inner")
+        return inner.selectExpr("4 * id AS id")
+
+    before = set(shared.iterdir())
+    assert_same_rows(materialize_result(fourfold, "outer"), [(0,), (4,), (8,)])
+    assert [path.name.split("-")[1] for path in set(shared.iterdir()) - before] == ["outer"]

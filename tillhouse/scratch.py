@@ -1,13 +1,16 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Files, without_wildcards
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without the setting."""
@@ -24,7 +27,10 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new shared folder that lasts until the application ends."""
     files = Files(spark, shared_folder(spark))
-    return files.url(files.make_temporary_folder(f"tillhouse-{label}-"))
+    folder = files.make_temporary_folder(f"tillhouse-{label}-")
+    if clean_up := _clean_up.get():
+        clean_up.callback(files.discard, folder)
+    return files.url(folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -36,6 +42,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove the scratch folders that it made."""
+    with ExitStack() as clean_up:
+        outer = _clean_up.set(clean_up)
+        try:
+            rows = compute()
+        finally:
+            _clean_up.reset(outer)
+        return materialize(rows, label)
+
+
 @contextmanager
 def materialized_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``materialize`` for one block, so that a stream does not leave a folder per batch."""
