@@ -10,7 +10,7 @@ documents need to be in the same tree:
 4. Each cluster gets its sets and an R-tree of its own, whose surviving pairs are verified.
 
 Pairs never leave a task, which reports one link per document at most. Blocks and clusters too large
-for a task are cut into tiles, and members close to a pivot are not compared with each other.
+for a task are cut into tiles, and members close to their centre are not compared with each other.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,7 @@ from tillhouse.llm.shingles import Threshold
 from tillhouse.llm.tiles import deal_into_tiles, map_tiles
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import as_lookup
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialize_result
 
 MAX_COMMON_SHINGLES = 1 << 20
 
@@ -67,6 +67,27 @@ class JaccardJoin:
         document: repeated rows count once, of different texts under one id a fixed one counts, and
         rows with a null id are left out. An empty table gives an empty result.
         """
+        return materialize_result(lambda: self._components(docs, count_links), "components")
+
+    def without_near_copies(self, docs: DataFrame) -> DataFrame:
+        """One row for the least id of each component, with all its columns.
+
+        Rows with a null id are in no component, and stay, once for each text.
+        """
+        found = self.components(docs, count_links=False)
+        later = found.where("doc_id != component_id").select(F.col("doc_id").alias("row_key"))
+        rows = keyed_rows(docs, F.coalesce("doc_id", F.xxhash64(as_text("text"))))
+        return rows.dropDuplicates(["row_key"]).join(later, "row_key", "left_anti").select("row.*")
+
+    @property
+    def _tasks(self) -> JaccardTasks:
+        threshold = Threshold(Fraction(self.similarity).limit_denominator(10_000))
+        return JaccardTasks(self.shingle_words, threshold)
+
+    def _load(self, values: str) -> Column:
+        return (F.col(values) + self.chunk_shingles // self.chunk_documents).alias("load")
+
+    def _components(self, docs: DataFrame, count_links: bool) -> DataFrame:
         texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
         profiled = map_texts(texts, self._tasks.profiles, PROFILES, _COUNTING_BYTES)
         profiled = materialize(profiled, "profiles")
@@ -94,24 +115,6 @@ class JaccardJoin:
             *([links.alias("n_links")] if count_links else []),
         )
 
-    def without_near_copies(self, docs: DataFrame) -> DataFrame:
-        """One row for the least id of each component, with all its columns.
-
-        Rows with a null id are in no component, and stay, once for each text.
-        """
-        found = self.components(docs, count_links=False)
-        later = found.where("doc_id != component_id").select(F.col("doc_id").alias("row_key"))
-        rows = keyed_rows(docs, F.coalesce("doc_id", F.xxhash64(as_text("text"))))
-        return rows.dropDuplicates(["row_key"]).join(later, "row_key", "left_anti").select("row.*")
-
-    @property
-    def _tasks(self) -> JaccardTasks:
-        threshold = Threshold(Fraction(self.similarity).limit_denominator(10_000))
-        return JaccardTasks(self.shingle_words, threshold)
-
-    def _load(self, values: str) -> Column:
-        return (F.col(values) + self.chunk_shingles // self.chunk_documents).alias("load")
-
     def _block_members(self, texts: DataFrame, leaders: DataFrame, tiers: Broadcast) -> DataFrame:
         """Leaders in blocks (``group``), each with its ``pivot``. Similar leaders share a block."""
         tasks = self._tasks
@@ -170,25 +173,43 @@ class JaccardJoin:
     def _verified_hubs(self, sets: DataFrame, count_links: bool) -> DataFrame:
         """Rows of ``doc_id``, a ``hub`` that it is connected with, and a share of its ``links``."""
         members = sets.select("group", "doc_id", self._load("n_shingles"))
-        loads = members.groupBy("group").agg(F.sum("load").alias("load"))
-        large = loads.where(F.col("load") > self.chunk_shingles).select("group")
-        pivots = sets.where("doc_id = group").select("group", F.col("shingles").alias("pivot"))
-
-        # Members similar to the pivot are connected through it. Those within half the distance are
-        # even similar to each other, as the Jaccard distance is a metric.
-        threshold = self._tasks.threshold
-        near = Threshold((1 + threshold.value) / 2) if count_links else threshold
-        overlap = F.size(F.array_intersect("shingles", "pivot")).cast("long")
-        compared = sets.join(as_lookup(pivots.join(large, "group"), "group"), "group")
-        close = compared.where(near.is_met(overlap, F.col("n_shingles") + F.size("pivot")))
-        close = materialize(close.select("group", "doc_id", "copies"), "pivots")
-        cliques = as_lookup(close.groupBy("group").agg(F.sum("copies").alias("total")), "group")
-        around_pivots = close.join(cliques, "group").selectExpr("doc_id", "group", "total - copies")
+        close = materialize(self._cores(sets, members, count_links), "cores")
+        cores = close.groupBy("group").agg(
+            F.min("doc_id").alias("hub"), F.sum("copies").alias("total")
+        )
+        in_cores = close.join(as_lookup(cores, "group"), "group")
 
         flags = close.select("doc_id", F.lit(True).alias("settled"))
         placed = members.join(flags, "doc_id", "left").fillna({"settled": False})
         tiled = deal_into_tiles(placed, self.chunk_shingles).join(sets.drop("group"), "doc_id")
-        return map_tiles(tiled, self._tasks.verified_hubs, HUBS).union(around_pivots)
+        searched = map_tiles(tiled, self._tasks.verified_hubs, HUBS)
+        return searched.union(in_cores.selectExpr("doc_id", "hub", "total - copies"))
+
+    def _cores(self, sets: DataFrame, members: DataFrame, count_links: bool) -> DataFrame:
+        """Of each cluster that is too large for a tile, members that need no comparison in pairs.
+
+        The Jaccard distance is a metric, so all sets within half the allowed distance of a centre
+        are similar to each other. The centre is the shingles that most members have. If links are
+        not counted, it is enough to be connected, by being similar to the first member.
+        """
+        sizes = members.groupBy("group").agg(
+            F.count("*").alias("size"), F.sum("load").alias("load")
+        )
+        large = sets.join(
+            as_lookup(sizes.where(sizes.load > self.chunk_shingles), "group"), "group"
+        )
+        near = self._tasks.threshold
+        if count_links:
+            near = Threshold((1 + near.value) / 2)
+            votes = large.select("group", "size", F.explode("shingles").alias("shingle"))
+            majority = votes.groupBy(votes.columns).count().where("2 * count > size")
+            centres = majority.groupBy("group").agg(F.collect_list("shingle").alias("centre"))
+        else:
+            centres = large.where("doc_id = group").select("group", large.shingles.alias("centre"))
+        overlap = F.size(F.array_intersect("shingles", "centre")).cast("long")
+        compared = sets.join(as_lookup(centres, "group"), "group")
+        close = compared.where(near.is_met(overlap, F.col("n_shingles") + F.size("centre")))
+        return close.select("group", "doc_id", "copies")
 
 
 def _with_leaders(profiles: DataFrame) -> DataFrame:
