@@ -92,3 +92,8 @@ def test_ngrams_are_counted_within_each_text(texts):
         assert together.values[own].sum() == sum(max(0, len(spaced) - n + 1) for n in NGRAM_LENGTHS)
         assert list(together.features[own]) == list(count_ngrams(pa.array([text]))[0].features)
         assert letters[number] == sum(map(str.isalpha, text))
+
+
+def test_labels_that_would_make_the_model_too_large_are_refused(spark):
+    with pytest.raises(ValueError, match="room for 256 languages"):
+        fit_language_model(documents(spark, [(n, "word", str(n)) for n in range(257)], LABELLED))

@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 NGRAM_LENGTHS = (2, 3, 4)
 FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
+MAX_CENTROIDS = 1024
 
 _CLUSTERING_PASSES = 8
 _LENGTH_BANDS = 32
@@ -106,12 +107,13 @@ def fit_language_model(
 
     Rows with a null ``lang`` or without a letter teach nothing, and no other column is read.
     Repeated rows count in the statistics, but once in the sample. An empty table gives a model that
-    rejects everything. The model takes 256 KiB per centroid, whatever the size of the corpus.
+    rejects everything. A centroid takes 256 KiB, and labels that would need more than
+    ``MAX_CENTROIDS`` of them are refused with a ``ValueError``.
     """
     labelled = docs.select(F.col("lang").cast("string"), as_text("text").alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    chosen = _sample(labelled, sample_per_language, MAX_CENTROIDS // centroids_per_language)
     idf = _inverse_document_frequencies(labelled)
-    sample = _sampled_vectors(labelled, idf, sample_per_language)
 
     def cluster(vectors: pa.Table) -> pa.Table:
         vectors = vectors.sort_by("draw")
@@ -120,7 +122,8 @@ def fit_language_model(
         centroids = spherical_kmeans(NgramVectors(*map(np.asarray, parts)), centroids_per_language)
         return pa.table({"lang": vectors["lang"][:1], "centroids": [centroids.T.tobytes()]})
 
-    clusters = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary")
+    by_language = _vectors(chosen, idf).groupBy("lang")
+    clusters = by_language.applyInArrow(cluster, "lang string, centroids binary")
     learned = [
         (row.lang, centroid)
         for row in sorted(clusters.collect())
@@ -195,9 +198,22 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     return (np.log((1 + documents[-1]) / (1 + documents[:-1])) + 1).astype(np.float32)
 
 
-def _sampled_vectors(labelled: DataFrame, idf: np.ndarray, size: int) -> DataFrame:
-    """The vectors of each language's ``size`` lowest draws. Few more than those are shuffled."""
+def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
+    """Each language's ``size`` texts of lowest ``draw``. Few more than those are shuffled."""
+    drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    cutoff = F.greatest(1.25 * size / F.count("*"), F.min("draw"))
+    cutoffs = drawn.groupBy("lang").agg(cutoff).take(max_languages + 1)
+    if len(cutoffs) > max_languages:
+        raise ValueError(
+            f"a model has room for {max_languages} languages, but lang has more values"
+        )
+    cutoff_of = F.create_map(*(F.lit(value) for row in cutoffs for value in row))
+    thinned = drawn.where(F.col("draw") <= cutoff_of.cast("map<string, double>")[F.col("lang")])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return thinned.distinct().withColumn("rank", rank).where(F.col("rank") <= size)
 
+
+def _vectors(sample: DataFrame, idf: np.ndarray) -> DataFrame:
     def vectors(batch: pa.RecordBatch) -> Iterator[Columns]:
         weighted = count_ngrams(batch["text"])[0].weighted(idf)
         yield {
@@ -207,14 +223,8 @@ def _sampled_vectors(labelled: DataFrame, idf: np.ndarray, size: int) -> DataFra
             "values": lists(weighted.bounds, weighted.values),
         }
 
-    drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    cutoffs = drawn.groupBy("lang").agg(F.greatest(1.25 * size / F.count("*"), F.min("draw")))
-    cutoff_of = F.create_map(*(F.lit(value) for row in cutoffs.collect() for value in row))
-    thinned = drawn.where(F.col("draw") <= cutoff_of.cast("map<string, double>")[F.col("lang")])
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = thinned.distinct().withColumn("rank", rank).where(F.col("rank") <= size)
     schema = "lang string, draw double, features array<int>, values array<float>"
-    return map_texts(chosen, vectors, schema)
+    return map_texts(sample, vectors, schema)
 
 
 def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
