@@ -33,8 +33,7 @@ def test_the_largest_id_of_equal_texts_stays(index):
 
 def test_a_later_session_appends_only_new_texts_and_can_repeat_a_batch(spark, index, tmp_path):
     verdicts(index, [(1, "old")])
-    for table in spark.catalog.listTables("default", "digest_index_*"):
-        spark.sql(f"DROP TABLE default.{table.name}")
+    assert not spark.catalog.listTables("default", "digest_index_*")
 
     reopened = DigestIndex(spark.newSession(), str(tmp_path / "an index"))
     batch = [(2, "OLD"), (3, "new"), (4, "New")]

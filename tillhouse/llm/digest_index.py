@@ -1,8 +1,10 @@
 """Exact deduplication against a lasting index of text digests, in Spark SQL alone."""
 
 import json
-from hashlib import sha256
+from collections.abc import Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +40,11 @@ class DigestIndex:
             files.write_new("layout/buckets.json", json.dumps(buckets))
         self.spark = spark
         self.buckets = json.loads(files.read_text("layout/buckets.json"))
-        self._table = f"default.digest_index_{sha256(files.root.encode()).hexdigest()[:24]}"
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT)
-            USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS
-            LOCATION {string_literal(files.url("digests"))}"""
-        )
+        self._location = files.url("digests")
 
     def entries(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self._table)
-        return self.spark.table(self._table)
+        with self._as_table() as name:
+            return self.spark.table(name)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index, found by a sort-merge anti-join."""
@@ -73,7 +70,8 @@ class DigestIndex:
         )
         # Stored first, so that a retried task cannot read what this very append has written.
         new = materialize(self.unseen(groups.select("digest", "keep_id")), "digests")
-        new.repartition(self.buckets, "digest").write.insertInto(self._table)
+        with self._as_table() as name:
+            new.repartition(self.buckets, "digest").write.insertInto(name)
 
         sizes = groups.drop("keep_id").repartition(self.buckets, "digest")
         verdicts = sizes.join(self.entries().hint("merge"), "digest")
@@ -88,3 +86,17 @@ class DigestIndex:
         keys = staying.select(row_key(F.col("doc_id"), F.col("digest")).alias("row_key")).distinct()
         rows = keyed_rows(docs, row_key(F.col("doc_id"), text_digest(as_text("text"))))
         return rows.dropDuplicates(["row_key"]).join(keys, "row_key").select("row.*")
+
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        """Only a catalog can tell Spark about buckets. The files outlive the table's name."""
+        name = f"default.digest_index_{uuid4().hex}"
+        self.spark.sql(
+            f"""CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet
+            CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS
+            LOCATION {string_literal(self._location)}"""
+        )
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
