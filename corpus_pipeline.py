@@ -13,7 +13,7 @@ from tillhouse.llm.jaccard_join import JaccardJoin
 from tillhouse.llm.language import fit_language_model
 from tillhouse.llm.packing import pack_examples
 from tillhouse.llm.queries import END_OF_DOCUMENT_ID, read_corpus_table
-from tillhouse.scratch import materialize, scratch_folder
+from tillhouse.scratch import materialize_result, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +67,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, storing what each returns as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Take the folder's documents through all stages.
+
+    What a stage returns is stored as Parquet and read back for the next. It is removed once the
+    result of that next stage has been stored.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return materialize_result(lambda: stage(spark, after(earlier), sf_dir), name)
+
+    return after(STAGES)
