@@ -1,9 +1,13 @@
+import re
+from pathlib import Path
 from random import Random
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, in_any_order, prose
+from tests.support import write_files
+from tillhouse import llm
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -33,15 +37,15 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, folder, m
     inputs = []
 
     def watched(stage):
-        return lambda spark, docs, sf_dir: inputs.append(docs) or stage(spark, docs, sf_dir)
+        return lambda spark, docs, path: inputs.append(docs.collect()) or stage(spark, docs, path)
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = corpus_pipeline.run(spark, folder)
 
-    ids = [{row.doc_id for row in docs.collect()} for docs in inputs]
+    ids = [{row.doc_id for row in rows} for rows in inputs]
     assert [given - kept for given, kept in zip(ids, ids[1:])] == [{100, 101}, {-102}, {103}, {104}]
-    assert all(docs.columns == inputs[0].columns for docs in inputs)
+    assert all(set(rows) <= set(inputs[0]) for rows in inputs)
     packed = pieces.where("start = 0").select("doc_id").collect()
     assert in_any_order(packed) == in_any_order((doc_id,) for doc_id in [None, *range(60)])
 
@@ -49,3 +53,13 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, folder, m
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, folder, name, stage):
     assert stage(spark, documents(spark, [], LABELLED), folder).collect() == []
+
+
+def test_the_examples_of_the_readme_run(spark, folder, tmp_path):
+    # A made-up chat record.
+    write_files(tmp_path, {"chats/a.jsonl": '{"prompt": "Q", "completion": "A"}\n'})
+    readme = Path(llm.__file__).with_name("README.md").read_text()
+    for code in re.findall("```python\n(.*?)```", readme, re.S):
+        code = code.replace('"/data/corpus', f'"{folder}').replace('"/data', f'"{tmp_path}')
+        exec(code, {"spark": spark})
+    assert all(any(tmp_path.glob(f"{name}/**/*.parquet")) for name in ("sequences", "shards"))
