@@ -19,7 +19,7 @@ from tests.support import (
     write_rows,
     write_tables,
 )
-from tillhouse.errors import LoadAborted, NotFound
+from tillhouse.errors import ConcurrentChange, LoadAborted, NotFound
 from tillhouse.plans import build, catch_up, load_audits, loads, loads_sql
 from tillhouse.plans.model import raw_name
 from tillhouse.schemas import FILE_PATH, LOAD_RUN, Field
@@ -88,6 +88,7 @@ def test_later_runs_take_only_new_and_changed_files(table, stage, folder, monkey
     copy_into(table, stage)
     write_files(folder, {"b.csv": "22,\n", "c[1].csv": "1,\n", "d/e.csv": "4,\n"})
     copy_into(table, stage)
+    assert loading.compact_load_log(table) and not loading.compact_load_log(table)
     copy_into(table, stage)
     assert_same_rows(
         table.read().drop("note"),
@@ -124,6 +125,15 @@ def test_a_stopped_load_is_invisible_and_the_restart_loads_once(warehouse, table
     assert unused_files(restarted).count() == 1
 
 
+def test_of_two_overlapping_loads_only_one_commits(warehouse, table, stage, folder):
+    write_files(folder, {"a.csv": "1,\n"})
+    slow = begin_load(table, stage)
+    copy_into(warehouse.reopen().table(NAME), stage)
+    with pytest.raises(ConcurrentChange):
+        slow.finish()
+    assert values(table.read()) == [1]
+
+
 def test_a_clone_of_an_early_version_goes_on_with_the_next_run_number(
     warehouse, table, stage, folder
 ):

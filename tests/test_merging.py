@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, bag, values, write_tables
-from tillhouse.errors import LateCommit, NotFound
+from tillhouse.errors import ConcurrentChange, HistoryUnavailable, LateCommit, NotFound
 from tillhouse.plans import procedures, time_travel
 from tillhouse.plans.raw_layer import declare_raw_table, warehouse_with
 from tillhouse.plans.time_travel import ORDERS
@@ -81,6 +81,20 @@ def test_a_late_commit_is_refused_until_the_table_is_set_back(
     clone_table(warehouse, ORDERS, ORDERS, version=1, replace=True)
     merged = time_travel.order_changes_merge(spark, data_dir, warehouse=warehouse)
     assert values(merged, "order_id") == order_ids
+    with pytest.raises(HistoryUnavailable):
+        moment = datetime(2025, 1, 1)
+        time_travel.orders_as_of_timestamp(spark, data_dir, moment=moment, warehouse=warehouse)
+
+
+def test_a_feed_stops_if_its_files_are_replaced_under_it(spark, warehouse, tmp_path):
+    changes = [(FEBRUARY, "s1", "UPDATE", 1, 20), (APRIL, "s2", "UPDATE", 1, 30)]
+    data_dir = order_tables(tmp_path, changes)
+    orders = warehouse_with(spark, data_dir, ["order_header"], warehouse).table(ORDERS)
+    feed = read_table(spark, data_dir, "order_changes")
+    with pytest.raises(ConcurrentChange):
+        merging.apply_feed(orders, feed, lambda: storage.compact(orders))
+    assert merging.apply_feed(orders, feed) == 1
+    assert_same_rows(totals(orders.read()), [(1, 30), (2, 10)])
 
 
 def test_reads_by_time_go_by_the_feed_whenever_the_table_was_written(

@@ -339,7 +339,9 @@ def _publish_routines(warehouse: Warehouse, options: Namespace) -> str:
 @command("compact", NAME)
 def _compact(warehouse: Warehouse, options: Namespace) -> str:
     """Merge the small files that loads and changes have left in a table."""
-    return "compacted" if storage.compact(warehouse.table(options.name)) else "already compact"
+    table = warehouse.table(options.name)
+    merged = [storage.compact(table), loading.compact_load_log(table)]
+    return "compacted" if any(merged) else "already compact"
 
 
 @command("retain", NAME, argument("days", "0 keeps no history", type=int))

@@ -17,6 +17,10 @@ class HistoryUnavailable(WarehouseError):
     """The requested state is older than the table's retained history."""
 
 
+class ConcurrentChange(WarehouseError):
+    """The table changed under a statement. That changed nothing, and can be run again."""
+
+
 class LateCommit(WarehouseError):
     """A feed holds changes that belong before a commit which the table has already applied."""
 

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import LoadAborted
+from tillhouse.errors import ConcurrentChange, LoadAborted
 from tillhouse.functions.times import from_epoch_micros, timestamp_literal
 from tillhouse.schemas import FILE_PATH, LOAD_RUN, Field, names
 from tillhouse.sources.records import BAD_COLUMN, LINE, MALFORMED, REASON, parse_records
@@ -62,6 +62,7 @@ class UnfinishedLoad:
 
     table: Table
     stage: Stage
+    run: int
     parts: list[Part]
 
     def finish(
@@ -71,19 +72,13 @@ class UnfinishedLoad:
         stream: str | None = None,
     ) -> None:
         """Log the files and commit. An aborted load commits its rejects and log, then raises."""
+        if self.run != _next_run(self.table):
+            raise ConcurrentChange("another load of the table has finished since this one began")
         rejects = [part for part in self.parts if part.content is Content.REJECTS]
         aborted = OnError(on_error) is OnError.ABORT and bool(rejects)
-        loaded = F.lit(0) if aborted else F.col("rows_parsed") - F.col("error_count")
-        files = self.counts_per_file().withColumn("rows_loaded", loaded)
-        files = files.withColumns({"status": _status(), "settled": F.lit(not aborted)})
-        if (skipped := self.stage.skipped_files()) is not None:
-            files = files.unionByName(self._newly_skipped(skipped), allowMissingColumns=True)
-        log = _write_log(
-            self.table, _as_next_run(self.table, files).withColumn("stream", F.lit(stream))
-        )
-
+        log = self._log_files(aborted, stream)
         refusals = [part._replace(content=Content.REFUSALS) for part in rejects]
-        progress = {LOAD_RUN.name: _next_run(self.table), **(progress or {})}
+        progress = {LOAD_RUN.name: self.run, **(progress or {})}
         self.table.commit("load", [*(refusals if aborted else self.parts), *log], progress=progress)
         if aborted:
             self.table.folders.discard(part for part in self.parts if part not in rejects)
@@ -103,9 +98,20 @@ class UnfinishedLoad:
             )
         )
 
-    def _newly_skipped(self, skipped: DataFrame) -> DataFrame:
-        new = skipped.toDF(*FILE_IDENTITY).join(load_log(self.table), FILE_IDENTITY, "left_anti")
-        return new.withColumns({"status": F.lit(SKIPPED), "settled": F.lit(False)})
+    def _log_files(self, aborted: bool, stream: str | None) -> list[Part]:
+        """Write an entry for each file read, and for each skipped one that has none yet."""
+        skipped = self.stage.skipped_files()
+        if not self.parts and skipped is None:
+            return []
+        loaded = F.lit(0) if aborted else F.col("rows_parsed") - F.col("error_count")
+        files = self.counts_per_file().withColumn("rows_loaded", loaded)
+        files = files.withColumns({"status": _status(), "settled": F.lit(not aborted)})
+        if skipped is not None:
+            new = skipped.toDF(*FILE_IDENTITY).join(load_log(self.table), FILE_IDENTITY, "anti")
+            new = new.withColumns({"status": F.lit(SKIPPED), "settled": F.lit(False)})
+            files = files.unionByName(new, allowMissingColumns=True)
+        entries = _as_next_run(self.table, files).withColumn("stream", F.lit(stream))
+        return _write_log(self.table, entries)
 
 
 def copy_into(
@@ -126,21 +132,22 @@ def begin_load(
     table: Table, stage: Stage, force: bool = False, rules: Sequence[Field] | None = None
 ) -> UnfinishedLoad:
     """Parse and write the files of the next load. Files that were loaded are not even opened."""
+    run = _next_run(table)
     parts = [
         part
         for lines in _lines_to_load(table, stage, force)
         for part in begin_load_of(table, stage, stage.whole_records(lines), rules).parts
     ]
-    return UnfinishedLoad(table, stage, parts)
+    return UnfinishedLoad(table, stage, run, parts)
 
 
 def begin_load_of(
     table: Table, stage: Stage, lines: DataFrame, rules: Sequence[Field] | None = None
 ) -> UnfinishedLoad:
     """Parse and write whole records that the caller has read from the stage."""
-    definition = table.definition
+    definition, run = table.definition, _next_run(table)
     file_path = stage.decode_path(F.col(ENCODED_PATH))
-    set_by_load = {FILE_PATH.name: file_path, LOAD_RUN.name: F.lit(_next_run(table))}
+    set_by_load = {FILE_PATH.name: file_path, LOAD_RUN.name: F.lit(run)}
     rules = rules or [field for field in definition.fields if not field.set_by_load]
     # A column that is checked as a document can still be stored as its text.
     as_text = {f.name for f in rules if f.type == "variant"} & {
@@ -161,7 +168,7 @@ def begin_load_of(
         part._replace(content=Content.REJECTS) if part.slice == Content.REJECTS else part
         for part in table.folders.write(table.id, records, Content.ROWS, slice_by)
     ]
-    return UnfinishedLoad(table, stage, parts)
+    return UnfinishedLoad(table, stage, run, parts)
 
 
 def replay_rejects(table: Table, stage: Stage) -> None:
@@ -207,6 +214,14 @@ def adopt_load_history(table: Table, attempts: DataFrame) -> None:
         table.record("adopt", _write_log(table, attempts.withColumn("settled", settled)))
 
 
+def compact_load_log(table: Table) -> bool:
+    """Merge the logs of all loads so far, which every load reads; tell if there were several."""
+    logs = table.history.parts(Content.LOAD_LOG)
+    if len(logs) > 1:
+        table.record("compact", _write_log(table, load_log(table).hint("rebalance")), logs)
+    return len(logs) > 1
+
+
 def pending_files(table: Table, stage: Stage) -> DataFrame:
     """The stage's files that are new, that changed in size or time, or whose load was aborted."""
     return _unsettled(stage.loadable_files(), load_log(table)).select(*LISTED)
