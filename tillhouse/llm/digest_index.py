@@ -68,6 +68,8 @@ class DigestIndex:
         groups = digests.groupBy("digest").agg(
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
+        # Unless they are stored, Spark may anti-join the rows instead, where one digest can be hot.
+        groups = materialize(groups, "digests")
         # Stored first, so that a retried task cannot read what this very append has written.
         new = materialize(self.unseen(groups.select("digest", "keep_id")), "digests")
         with self._as_table() as name:
