@@ -61,6 +61,7 @@ def summary(conv_id, turns) -> tuple:
 def round_trip(spark, rows) -> list[tuple]:
     report = chat_round_trip(documents(spark, rows, TURN_ROWS))
     assert not re.search("Python|Pandas|Arrow", explained(report))
+    assert explained(report).count("hashpartitioning") <= 1
     return in_any_order(report.drop("formatted_chars").collect())
 
 
@@ -107,6 +108,13 @@ def test_any_text_reads_back_even_from_many_parts(spark):
     ]
     assert round_trip(spark, rows) == [summary(*each) for each in conversations.items()]
 
+    record, template = F.to_variant_object(F.struct("role", "text")), ChatTemplate()
+    records = canonical_turns(documents(spark, rows, TURN_ROWS), record, position="turn")
+    parts = format_conversations(records).where("conv_id = 4")
+    read = sorted(parts.select("part", template.read_turns(parts.text)).collect())
+    assert [len(turns) for _, turns in read] == [3, 256, 256, 185]
+    assert [turn for _, turns in read for turn in turns] == conversations[4]
+
 
 def test_odd_rows(spark):
     long = "</s> " * 300_000

@@ -65,48 +65,41 @@ def format_conversations(
     *,
     loss_roles: tuple[str, ...] = ("assistant",),
     loss_on_end: bool = False,
-    part_positions: int = PART_POSITIONS,
+    part_positions: int | None = PART_POSITIONS,
 ) -> DataFrame:
     """Format the result of ``canonical_turns``: ``conv_id``, ``part``, ``text`` and ``loss_spans``.
 
     The spans cover the text of every turn of the ``loss_roles``, and with ``loss_on_end`` its end
     marker too. A conversation is written in parts of ``part_positions`` positions, so that an
-    endless one is not gathered in one task. Its whole text is that of its parts in order.
+    endless one is not gathered in one task; None keeps it whole. Its text is that of its parts in
+    order. The turns are shuffled once.
 
     Records of equal position, repeated ones included, are all written, in the order of their turns'
     roles and texts. Those without a position come last, and those without a ``conv_id`` form one
     conversation. Records that no layout fitted are left out. An empty text is a turn like any
-    other.
+    other, a very long one is written whole, and an empty table gives an empty result.
     """
-    last = F.lit(2**63 - 1)
-    position = F.coalesce(F.col("position").cast("long"), last)
-    # Copies of a record are counted before the shuffle, and written out again after it.
-    counted = (
-        records.where(F.col("turns").isNotNull())
-        .groupBy("conv_id", position.alias("position"), "turns")
-        .agg(F.count("*").cast("int").alias("copies"))
+    position = F.coalesce(F.col("position").cast("long"), F.lit(2**63 - 1))
+    part = F.floor(position / part_positions) if part_positions else F.lit(0).cast("long")
+    within_part = Window.partitionBy("conv_id", "part")
+    fitted = records.where(F.col("turns").isNotNull()).withColumn("part", part)
+    numbered = fitted.withColumn(
+        "record", F.row_number().over(within_part.orderBy(position, "turns"))
     )
-    turns = counted.select(
-        "conv_id",
-        F.floor(F.col("position") / part_positions).alias("part"),
-        "position",
-        F.rank().over(Window.partitionBy("conv_id", "position").orderBy("turns")).alias("tie"),
-        F.posexplode(F.flatten(F.array_repeat("turns", F.col("copies")))).alias("number", "turn"),
-    )
-    head = F.concat(
-        F.lit(template.start), template.escape(turns.turn.role), F.lit(template.separator)
-    )
-    escaped = turns.withColumns({"head": head, "body": template.escape(turns.turn.text)})
+    turns = numbered.select("conv_id", "part", "record", F.posexplode("turns").alias("no", "turn"))
+
+    role, body = template.escape(turns.turn.role), template.escape(turns.turn.text)
+    head = F.concat(F.lit(template.start), role, F.lit(template.separator))
+    escaped = turns.withColumns({"head": head, "body": body})
     written = escaped.withColumn("text", F.concat("head", "body", F.lit(template.end + "\n")))
+    reached = F.sum(F.length("text")).over(within_part.orderBy("record", "no"))
+    placed = written.withColumn("at", reached - F.length("text"))
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy("position", "tie", "number")
-    placed = written.withColumn("at", F.sum(F.length("text")).over(in_order) - F.length("text"))
     start = F.col("at") + F.length("head")
-    end = start + F.length("body") + len(template.end) * loss_on_end
-    span = F.when(
-        placed.turn.role.isin(*loss_roles), F.struct(start.alias("start"), end.alias("end"))
-    )
+    end = start + F.length("body") + (len(template.end) if loss_on_end else 0)
+    span = F.struct(start.alias("start"), end.alias("end"))
+    spans = F.collect_list(F.when(placed.turn.role.isin(*loss_roles), span))
     return placed.groupBy("conv_id", "part").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("at", "text"))).text, "").alias("text"),
-        F.array_sort(F.collect_list(span)).alias("loss_spans"),
+        F.array_sort(spans).alias("loss_spans"),
     )

@@ -74,29 +74,26 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
-    """Format conversations that have a row per turn, and sum up what reads back from the output."""
-    template = ChatTemplate()
+    """Format conversations that have a row per turn, and sum up what reads back from the output.
+
+    A SHA-256 cannot be put together from parts, so each conversation is formatted whole.
+    """
+    template, text = ChatTemplate(), F.col("text")
     record = F.to_variant_object(F.struct("role", "text"))
-    parts = format_conversations(canonical_turns(conversations, record, position="turn"), template)
-    read_back = F.struct(
-        "part",
-        template.read_turns(F.col("text")).alias("turns"),
-        template.read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss_text"),
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
-    turns, loss_text = F.flatten("parts.turns"), F.array_join("parts.loss_text", "")
-    lines = F.transform(
-        turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
+    records = canonical_turns(conversations, record, position="turn")
+    read_back = format_conversations(records, template, part_positions=None).select(
+        "conv_id",
+        template.read_turns(text).alias("turns"),
+        template.read_loss_text(text, F.col("loss_spans")).alias("loss_text"),
+        F.length(text).cast("long").alias("formatted_chars"),
     )
-    return whole.select(
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
         "conv_id",
-        F.size(turns).cast("long").alias("n_turns"),
+        F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("long").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
