@@ -216,7 +216,7 @@ def price_change_impact(
     the clone's history, and the order lines are summed per item before they meet either state.
     """
     menu = working_clone(warehouse_with(spark, source, ["menu"], warehouse), "menu")
-    original = menu.history.current.number
+    original = menu.version
     procedures.raise_all_prices(menu)
     procedures.lower_dish_price(menu)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import EPOCH, MICROSECOND, micros_since_epoch, timestamp_literal
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.stage import Stage
 
 # The characters that Spark percent-encodes in the name of a partition's folder.
@@ -85,7 +86,8 @@ class Shipment:
             F.concat_ws(",", name, "size", micros_since_epoch(F.col("file_time"))).alias("file"),
         )
         lines = self._lines.join(files, "file_path")
-        shares = lines.repartitionByRange(_task_count(lines), "file_path", "line_no")
+        tasks = shuffle_partitions(self.stage.spark)
+        shares = lines.repartitionByRange(tasks, "file_path", "line_no")
         pieces = shares.select("folder", "file", "line_text").write.partitionBy("folder", "file")
         pieces.mode("append").text(self.stage.files.url(), compression="none", lineSep="\n")
         self._waiting = self._waiting.where(~due)
@@ -98,8 +100,9 @@ def write_whole_files(lines: DataFrame, stage: Stage) -> Stage:
     A file has to be written by one task, and is then renamed. For loads, a ``Shipment`` is faster.
     """
     files, folder = stage.files, stage.files.new_folder_name("_unnamed-")
-    keyed = lines.withColumn("file", F.md5("file_path")).repartition(_task_count(lines), "file")
-    ordered = keyed.sortWithinPartitions("file", "line_no").select("file", "line_text")
+    keyed = lines.withColumn("file", F.md5("file_path"))
+    dealt = keyed.repartition(shuffle_partitions(stage.spark), "file")
+    ordered = dealt.sortWithinPartitions("file", "line_no").select("file", "line_text")
     try:
         ordered.write.partitionBy("file").option("maxRecordsPerFile", 0).text(
             files.url(folder), compression="none", lineSep=stage.file_format.line_end
@@ -115,8 +118,3 @@ def write_whole_files(lines: DataFrame, stage: Stage) -> Stage:
     finally:
         files.discard(folder)
     return stage
-
-
-def _task_count(lines: DataFrame) -> int:
-    """An explicit count keeps Spark from packing many small files into a single task."""
-    return int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))

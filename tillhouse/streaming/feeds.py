@@ -18,6 +18,7 @@ from tillhouse.operators.joins import matching_rows
 from tillhouse.plans import model
 from tillhouse.schemas import names
 from tillhouse.scratch import materialized_briefly
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.stage import Stage
 from tillhouse.streaming.lookups import tables_for_batch
 from tillhouse.streaming.sink import Batch, start_into
@@ -88,8 +89,9 @@ def start_daily_truck_sales(
 
     def store(batch: Batch) -> None:
         if not batch.is_in(received):
-            by_date = _with_date(batch.rows).hint("rebalance", "date")
-            insert(received, by_date.drop("date"), batch.progress)
+            tasks = shuffle_partitions(totals.spark)
+            in_order = batch.rows.repartitionByRange(tasks, "order_ts", "order_id")
+            insert(received, in_order, batch.progress)
         truck_days = _with_date(batch.rows).selectExpr(*model.TRUCK_DAY, f"{ORDER_DAY} AS day")
         with materialized_briefly(truck_days.distinct(), "truck-days") as touched:
             days = {str(row.day) for row in touched.select("day").distinct().collect()}

@@ -82,9 +82,10 @@ def replace_keys(
     ``keys`` is read twice, so store it first if it is costly.
     """
     touched = table.files_with(lambda stored: matching_rows(stored, keys))
-    kept = null_safe_join(table.read_parts(touched), keys, keys.columns, "left_anti")
-    added = table.write_rows(kept.union(conform(rows, table.fields)))
-    table.commit(operation, added, touched, progress=progress)
+    rows = conform(rows, table.fields)
+    if touched:
+        rows = rows.union(null_safe_join(table.read_parts(touched), keys, keys.columns, "anti"))
+    table.commit(operation, table.write_rows(rows), touched, progress=progress)
 
 
 def undo(table: Table, feed: DataFrame, statement_id: str) -> DataFrame:
