@@ -62,6 +62,12 @@ def test_distant_texts_are_rejected_and_those_without_letters_undetermined(spark
     assert {(result.lang_pred, result.score) for result in results[2:]} == {("und", 0)}
 
 
+def test_a_short_text_with_an_address_is_accepted(spark, model):
+    # The address is made up for the test.
+    (result,) = identified(spark, model, ["Kami hato qzxwj.77@mvbf9.example.com nuri yora."])
+    assert (result.lang_pred, result.rejected) == ("aa", False)
+
+
 def test_accepted_rows_stay_whole(spark, model):
     text = prose(Random(12), 50)
     docs = documents(spark, [(1, text), (1, text), (None, text), (2, None)])

@@ -23,6 +23,10 @@ FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
 MAX_CENTROIDS = 1024
 
+# Every n-gram counts as seen in this share of all documents more. Otherwise the rare ones of a key
+# or an address would outweigh the words of a short text.
+_SMOOTHING_SHARE = 0.1
+
 _CLUSTERING_PASSES = 8
 _LENGTH_BANDS = 32
 _SIMILARITY_STEPS = 200
@@ -195,7 +199,8 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     totals = partial.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
     documents = np.zeros(FEATURES + 1)
     documents[totals["feature"].to_numpy()] = totals["documents"].to_numpy()
-    return (np.log((1 + documents[-1]) / (1 + documents[:-1])) + 1).astype(np.float32)
+    documents += 1 + _SMOOTHING_SHARE * documents[-1]
+    return (np.log(documents[-1] / documents[:-1]) + 1).astype(np.float32)
 
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
