@@ -13,13 +13,15 @@ Pairs never leave a task, which reports one link per document at most. Blocks an
 for a task are cut into tiles, and members close to their centre are not compared with each other.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import as_text, ids_and_texts, map_texts
@@ -67,7 +69,8 @@ class JaccardJoin:
         document: repeated rows count once, of different texts under one id a fixed one counts, and
         rows with a null id are left out. An empty table gives an empty result.
         """
-        return materialize_result(lambda: self._components(docs, count_links), "components")
+        with _dropping_shuffle_files(docs.sparkSession):
+            return materialize_result(lambda: self._components(docs, count_links), "components")
 
     def without_near_copies(self, docs: DataFrame) -> DataFrame:
         """One row for the least id of each component, with all its columns.
@@ -212,6 +215,18 @@ class JaccardJoin:
         return close.select("group", "doc_id", "copies")
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffles of each stored step at once, rather than at some garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _with_leaders(profiles: DataFrame) -> DataFrame:
     """Each document with the ``leader`` and the number of ``copies`` of its set."""
     chosen = F.min(F.struct("digest", "n_shingles", "spare")).alias("chosen")
