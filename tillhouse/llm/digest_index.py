@@ -13,6 +13,7 @@ from tillhouse.functions.sql_text import string_literal
 from tillhouse.llm.batches import as_text, ids_and_texts
 from tillhouse.llm.groups import join_salted, keyed_rows, row_key
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import Files
 
 
@@ -35,7 +36,7 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         files = Files(spark, path)
         if not files.exists("layout/buckets.json"):
-            buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = buckets or shuffle_partitions(spark)
             files.make_folder("digests")
             files.write_new("layout/buckets.json", json.dumps(buckets))
         self.spark = spark

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 
 def join_salted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Give each row the columns of the single row that ``per_key`` has for its ``key``.
@@ -10,7 +12,7 @@ def join_salted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -
     The rows of a key are salted by the column ``spread_by``, and its row of ``per_key`` is copied
     once for each salt in use. A rare key costs one copy, and a frequent one spreads over all tasks.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(key, "salt").distinct().join(per_key, key)
     return salted.join(copies, [key, "salt"]).drop("salt")

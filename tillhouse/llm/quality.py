@@ -64,7 +64,8 @@ def fit_quality_model(
     each, are gathered for training.
 
     Null labels, null ids and labels without a document are ignored. Repeated rows count once, and
-    conflicting labels as their mean. Without any label, the model scores every text 0.5.
+    conflicting labels as their mean. Without any label, or from empty tables, the model scores
+    every text 0.5.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("target"))
     texts = ids_and_texts(docs)

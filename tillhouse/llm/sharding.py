@@ -20,6 +20,7 @@ from pyspark.sql.types import NumericType
 from tillhouse.llm.batches import as_text
 from tillhouse.llm.groups import join_salted
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -201,7 +202,7 @@ def _children(cut: _Cut) -> tuple[_Cut, _Cut]:
 
 def _with_slots(rows: DataFrame) -> DataFrame:
     """Number the rows of each shard in hash order, in stripes, so that no task sorts them all."""
-    stripes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stripes = shuffle_partitions(rows.sparkSession)
     striped = rows.withColumn("stripe", F.pmod(F.xxhash64("serial"), F.lit(stripes)))
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")
     starts = striped.groupBy("shard", "stripe").count().withColumn("first_slot", earlier)
