@@ -32,6 +32,7 @@ def labelled_prose(seed: int, count: int) -> list[tuple]:
 def model(spark):
     rows = labelled_prose(9, 400)
     odd = [*[rows[0]] * 100, (None, None, "zz"), (-1, "123", "zz"), (-2, "other words", None)]
+    odd.append((-3, "key42", "zz"))
     return fit_language_model(documents(spark, rows + odd, LABELLED), sample_per_language=60)
 
 
@@ -94,10 +95,11 @@ def test_ngrams_are_counted_within_each_text(texts):
     together, letters = count_ngrams(pa.array(texts))
     for number, text in enumerate(texts):
         own = slice(*together.bounds[number : number + 2])
-        spaced = re.sub(r"[\W\d]+", " ", f" {text} ")
+        without_keys = re.sub("[aB1.]*1[aB1.]*", " ", text)
+        spaced = re.sub(r"\W+", " ", f" {without_keys} ")
         assert together.values[own].sum() == sum(max(0, len(spaced) - n + 1) for n in NGRAM_LENGTHS)
         assert list(together.features[own]) == list(count_ngrams(pa.array([text]))[0].features)
-        assert letters[number] == sum(map(str.isalpha, text))
+        assert letters[number] == sum(map(str.isalpha, without_keys))
 
 
 def test_labels_that_would_make_the_model_too_large_are_refused(spark):

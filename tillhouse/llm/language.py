@@ -23,10 +23,13 @@ FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
 MAX_CENTROIDS = 1024
 
-# Every n-gram counts as seen in this share of all documents more. Otherwise the rare ones of a key
-# or an address would outweigh the words of a short text.
+# Every n-gram counts as seen in this share of all documents more. Otherwise the rare ones of a name
+# or a typo would outweigh the words of a short text.
 _SMOOTHING_SHARE = 0.1
 
+_LETTER = r"\p{L}"
+_NO_WORD = "[!-~]*[0-9@][!-~]*"
+
 _CLUSTERING_PASSES = 8
 _LENGTH_BANDS = 32
 _SIMILARITY_STEPS = 200
@@ -85,7 +88,8 @@ class LanguageModel:
         counts, letters = count_ngrams(texts)
         # The added column is the nearest only where there is no other.
         cosines = np.pad(counts.weighted(self.idf).times(self.centroids), ((0, 0), (0, 1)))
-        nearest = np.where(letters > 0, cosines.argmax(axis=1), len(self.languages))
+        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+        nearest = np.where(has_letter, cosines.argmax(axis=1), len(self.languages))
         scores = np.minimum(cosines.max(axis=1), 1)
         return structs(
             lang_pred=pa.array([*self.languages, UNDETERMINED]).take(nearest),
@@ -115,7 +119,7 @@ def fit_language_model(
     ``MAX_CENTROIDS`` of them are refused with a ``ValueError``.
     """
     labelled = docs.select(F.col("lang").cast("string"), as_text("text").alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     chosen = _sample(labelled, sample_per_language, MAX_CENTROIDS // centroids_per_language)
     idf = _inverse_document_frequencies(labelled)
 
@@ -142,10 +146,11 @@ def fit_language_model(
 def count_ngrams(texts: pa.Array) -> tuple[NgramVectors, np.ndarray]:
     """The n-gram counts and number of letters of each text, in lower case.
 
-    Each run of other characters is one space, so digits and punctuation only mark the ends of
-    words.
+    Addresses and keys belong to no language, and are left out. Each run of characters other than
+    letters is one space, so punctuation only marks the ends of words.
     """
-    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
+    prose = pc.utf8_lower(pc.replace_substring_regex(texts, _NO_WORD, " "))
+    padded = [f" {text} " for text in prose.to_pylist()]
     points = np.frombuffer("".join(padded).encode(f"utf-32-{sys.byteorder[0]}e"), np.uint32)
     is_letter = ((points | 0x20) - ord("a")) < 26
     beyond_ascii = np.flatnonzero(points > 0x7F)
@@ -184,7 +189,8 @@ def spherical_kmeans(vectors: NgramVectors, clusters: int) -> np.ndarray:
         sums = np.bincount(cells, vectors.values, FEATURES * clusters).reshape(FEATURES, clusters)
         lengths = np.linalg.norm(sums, axis=0)
         centroids = np.ascontiguousarray(sums[:, lengths > 0] / lengths[lengths > 0], np.float32)
-        nearest = vectors.times(centroids).argmax(axis=1)
+        if lengths.any():
+            nearest = vectors.times(centroids).argmax(axis=1)
     return centroids
 
 
