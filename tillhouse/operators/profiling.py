@@ -27,7 +27,7 @@ def document_values(rows: DataFrame, column: str) -> DataFrame:
     """The ``path`` and ``value_type`` of every value, at any depth, in a VARIANT column.
 
     A path starts at ``$``, and adds ``.key`` for a member and ``[]`` for any array element. A key
-    that is empty or holds a dot, bracket or quote stands in double quotes, with inner ones doubled.
+    that holds a dot, bracket or quote stands in double quotes, with inner ones doubled.
     Each pass opens several levels and is written to shared storage, until no level is left.
     """
     values = rows.select(F.inline(F.array(_node(F.lit("$"), F.col(column)))))
@@ -51,7 +51,7 @@ def _opened() -> Column:
 
     def member(entry: Column) -> Column:
         quoted = F.format_string('"%s"', F.replace(entry.key, F.lit('"'), F.lit('""')))
-        key = F.when(entry.key.rlike(r'\A[^.\[\]"]+\z'), entry.key).otherwise(quoted)
+        key = F.when(entry.key.rlike(r'\A[^.\[\]"]*\z'), entry.key).otherwise(quoted)
         return _node(F.concat(path, F.lit("."), key), entry.value)
 
     members = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))

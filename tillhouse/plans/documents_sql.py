@@ -29,7 +29,7 @@ END"""
 DOCUMENT_TYPES = f"SELECT DISTINCT {_TYPE_OF_DOCUMENT} AS value_type FROM {_PARSED_MENU}"
 
 _KEY = r"""if(
-    member.key SIMILAR TO '[^.\[\]"]+', member.key, '"' || replace(member.key, '"', '""') || '"'
+    member.key SIMILAR TO '[^.\[\]"]*', member.key, '"' || replace(member.key, '"', '""') || '"'
 )"""
 
 DOCUMENT_PATHS = f"""
