@@ -40,9 +40,9 @@ def test_ids_and_offsets_are_those_of_the_whole_text(encoders, texts):
         assert list(zip(starts[first:end], ends[first:end])) == expected.offsets
 
 
-def test_a_full_cache_starts_over(encoders, monkeypatch):
+def test_a_full_cache_forgets_words_without_changing_any_id(encoders, monkeypatch):
     encoder, plain = encoders
-    monkeypatch.setattr(encoding, "MAX_CACHED_WORDS", 2)
-    for text in ("one two three four", "four five one", "six one two"):
+    monkeypatch.setattr(encoding, "MAX_CACHED_WORDS", 4)
+    for text in ("one two three four", "four five one", "six one two") * 3:
         expected = plain.encode(text, add_special_tokens=False).ids
         assert list(encoder.encode(pa.array([text])).ids) == expected

@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain, compress, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 MAX_CACHED_WORDS = 600_000
 MAX_CACHED_TOKENS = 8_000_000
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,10 @@ class Encoder:
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget_words()
+        self._slots: dict[bytes, int] = {}
+        self._cached_ids = np.zeros(0, np.uint32)
+        self._cached_bounds = np.zeros(1, np.int64)
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> Tokens:
         if not self._by_word:
@@ -89,35 +92,40 @@ class Encoder:
     def _slots_of(self, words: pa.Array) -> np.ndarray:
         """The place of each distinct word in the cache, after encoding those that it lacked."""
         if len(self._slots) > MAX_CACHED_WORDS or len(self._cached_ids) > MAX_CACHED_TOKENS:
-            self._forget_words()
+            self._forget_rare_words()
         spellings = words.to_numpy(zero_copy_only=False)
         slots = np.fromiter(map(self._slots.get, spellings, repeat(-1)), np.int64, len(spellings))
         new = np.flatnonzero(slots < 0)
         slots[new] = np.arange(len(new)) + len(self._slots)
-        self._remember(spellings[new].tolist())
+        self._slots.update(zip(spellings[new], count(len(self._slots))))
+        self._cache(self._encode_words(Utf8(words.take(new))))
+        self._uses[slots] += 1
         return slots
 
-    def _remember(self, words: list[bytes]) -> None:
-        calls = (
-            [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
-            for start in range(0, len(words), _WORDS_PER_CALL)
-        )
+    def _encode_words(self, words: Utf8) -> Tokens:
+        """Neighbouring words share a call wherever the border between them is a cut anyway."""
+        apart = ~_is_cut(words.data)[words.bounds]
+        apart[::_WORDS_PER_CALL] = True
+        calls = byte_strings(words.bounds[apart], words.data).view(pa.large_string()).to_pylist()
         encode = self._tokenizer.encode_batch_fast
-        encodings = (
-            encode([call], is_pretokenized=True, add_special_tokens=False) for call in calls
-        )
-        ids = np.fromiter(chain.from_iterable(each.ids for (each,) in encodings), np.uint32)
-        token_edges = bounds_of(self._token_bytes[ids])
-        word_edges = bounds_of(list(map(len, words)))
-        ends = np.searchsorted(token_edges, word_edges[1:]) + len(self._cached_ids)
-        self._slots.update(zip(words, range(len(self._slots), len(self._slots) + len(words))))
+        encoded = (encode([call], add_special_tokens=False)[0].ids for call in calls)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        return Tokens(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), words.bounds))
+
+    def _cache(self, words: Tokens) -> None:
+        ends = words.bounds[1:] + len(self._cached_ids)
         self._cached_bounds = np.concatenate([self._cached_bounds, ends])
-        self._cached_ids = np.concatenate([self._cached_ids, ids])
+        self._cached_ids = np.concatenate([self._cached_ids, words.ids])
+        self._uses = np.pad(self._uses, (0, len(ends)))
 
-    def _forget_words(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._cached_ids = np.zeros(0, np.uint32)
-        self._cached_bounds = np.zeros(1, np.int64)
+    def _forget_rare_words(self) -> None:
+        """Keep the most used words, up to half of each limit."""
+        lengths, kept = np.diff(self._cached_bounds), np.zeros(len(self._uses), bool)
+        most_used = np.argsort(-self._uses)[: MAX_CACHED_WORDS // 2]
+        kept[most_used[np.cumsum(lengths[most_used]) <= MAX_CACHED_TOKENS // 2]] = True
+        self._slots = dict(zip(compress(self._slots, kept.tolist()), count()))
+        self._cached_ids = self._cached_ids[ranges(self._cached_bounds[:-1][kept], lengths[kept])]
+        self._cached_bounds, self._uses = bounds_of(lengths[kept]), self._uses[kept]
 
 
 def shared_encoder(
@@ -162,12 +170,16 @@ def _is_plain_added_token(token: dict) -> bool:
 
 
 def _word_cuts(utf8: Utf8) -> np.ndarray:
-    """The ends of all texts, and each space or line feed after a character that surely prints."""
-    data = utf8.data
+    cuts = _is_cut(utf8.data)
+    cuts[utf8.bounds] = True
+    return np.flatnonzero(cuts)
+
+
+def _is_cut(data: np.ndarray) -> np.ndarray:
+    """Per position, whether a space or line feed there follows a character that surely prints."""
     prints = (data > 0x20) & (data < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     prints[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = prints[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-    cuts[utf8.bounds] = True
-    return np.flatnonzero(cuts)
+    return cuts
