@@ -116,6 +116,14 @@ def test_any_text_reads_back_even_from_many_parts(spark):
     assert [turn for _, turns in read for turn in turns] == conversations[4]
 
 
+def test_one_conversation_may_hold_a_third_of_all_turns(spark):
+    # Made-up turns.
+    turns = [(("user", "assistant")[at % 2], f"turn {at} é " * 30) for at in range(20_000)]
+    conversations = {-1: turns, **{conv_id: turns[:100] for conv_id in range(400)}}
+    rows = [(n, at, *turn) for n, each in conversations.items() for at, turn in enumerate(each)]
+    assert round_trip(spark, rows) == in_any_order(summary(*each) for each in conversations.items())
+
+
 def test_odd_rows(spark):
     long = "</s> " * 300_000
     rows = [(1, None, "user", "last"), (1, 1, "assistant", "b"), (1, 1, "assistant", "b")]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.spans import text_between
+from tillhouse.llm.spans import texts_in
 
 PART_POSITIONS = 256
 
@@ -55,8 +55,7 @@ class ChatTemplate:
 
     def read_loss_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing between its stretches."""
-        masked = F.transform(loss_spans, lambda span: text_between(formatted, span.start, span.end))
-        return self.unescape(F.array_join(masked, ""))
+        return self.unescape(F.array_join(texts_in(formatted, loss_spans), ""))
 
 
 def format_conversations(

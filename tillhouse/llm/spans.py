@@ -3,24 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK_CHARACTERS = 512
 
-def text_between(text: Column, start: Column, end: Column) -> Column:
-    return F.substr(text, (start + 1).cast("int"), (end - start).cast("int"))
+
+def texts_in(text: Column, spans: Column) -> Column:
+    """The text of each span, in time that is linear in the text and the spans.
+
+    ``substr`` counts code points from the start of its string, which for the many spans of a long
+    text would be quadratic. So the text is cut into blocks once, and a span reads only its own.
+    """
+
+    def cut(blocks: Column, span: Column) -> Column:
+        first, last = (F.floor(at / BLOCK_CHARACTERS).cast("int") for at in (span.start, span.end))
+        covering = F.transform(F.sequence(first, last), lambda number: F.get(blocks, number))
+        start, length = span.start % BLOCK_CHARACTERS + 1, span.end - span.start
+        return F.substr(F.array_join(covering, ""), start.cast("int"), length.cast("int"))
+
+    # As the one element of an array, the blocks are computed per text and not per span.
+    once = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARACTERS}}}"), 0))
+    return F.transform(once, lambda blocks: F.transform(spans, lambda span: cut(blocks, span)))[0]
 
 
 def replace_spans(text: Column, spans: Column, replacement: str = "") -> Column:
-    """Put ``replacement`` in place of each span. Spans come by start; overlapping ones are one."""
-    gaps = F.aggregate(
-        spans,
-        F.struct(
-            F.array().cast("array<string>").alias("kept"), F.lit(0).cast("long").alias("reached")
-        ),
-        lambda done, span: F.struct(
-            F.when(span.start < done.reached, done.kept)
-            .otherwise(F.array_append(done.kept, text_between(text, done.reached, span.start)))
-            .alias("kept"),
-            F.greatest(done.reached, span.end).alias("reached"),
-        ),
-        lambda done: F.array_append(done.kept, text_between(text, done.reached, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, F.array_join(gaps, replacement)).otherwise(text)
+    """Put ``replacement`` in place of each span. None may be empty; overlapping ones are one.
+
+    With starts and ends sorted apart, no span covers what lies from the nth end to the next start.
+    """
+    gaps = F.arrays_zip(
+        F.array_prepend(F.sort_array(spans.end), F.lit(0).cast("long")),
+        F.array_append(F.sort_array(spans.start), F.length(text).cast("long")),
+    ).cast("array<struct<start: long, end: long>>")
+    kept = texts_in(text, F.filter(gaps, lambda gap: gap.start <= gap.end))
+    return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)
