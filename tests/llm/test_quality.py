@@ -63,6 +63,18 @@ def test_odd_texts_get_a_score(spark, model):
     assert assessed(spark, model, []) == []
 
 
+def test_very_long_labelled_texts_do_not_crowd_out_the_sample(spark):
+    texts, spoiled = corpus(14, 300)
+    labels = [int(passage is None) for passage in spoiled]
+    docs = documents(spark, enumerate(texts + ["a " * PASSAGE_WORDS * 2001] * 30))
+    known = documents(spark, enumerate(labels + [0] * 30), LABELS)
+    model = fit_quality_model(docs, known, sample_passages=2000)
+
+    texts, spoiled = corpus(15, 150)
+    verdicts = [result.score >= 0.5 for result in assessed(spark, model, texts)]
+    assert verdicts == [passage is None for passage in spoiled]
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     model = fit_quality_model(documents(spark, []), documents(spark, [], LABELS))
     assert assessed(spark, model, ["any text"]) == [(0.5, [1])]

@@ -55,13 +55,15 @@ def fit_quality_model(
     passage_words: int = PASSAGE_WORDS,
     sample_documents: int = 8_000,
     sample_passages: int = 120_000,
+    largest_share: float = 0.1,
 ) -> QualityModel:
     """Learn from document labels alone which passages matter, and what they say about quality.
 
     ``labels`` has ``doc_id`` and a column ``label`` of 0 and 1. The fit takes whole documents, in
     an order given by the hash of their ids, until it has ``sample_documents`` or the next one would
-    exceed ``sample_passages``. Executors describe the passages, and only those numbers, 0.5 KiB for
-    each, are gathered for training.
+    exceed ``sample_passages``. It passes over a document that alone would take more than the
+    ``largest_share`` of those, which would otherwise crowd out the rest. Executors describe the
+    passages, and only those numbers, 0.5 KiB for each, are gathered for training.
 
     Null labels, null ids and labels without a document are ignored. Repeated rows count once, and
     conflicting labels as their mean. Without any label, or from empty tables, the model scores
@@ -82,7 +84,8 @@ def fit_quality_model(
     bags = sampled.select("draw", F.xxhash64("text").alias("variant"), "target", features)
     bags = materialize(bags.withColumn("passages", F.size("features") / FEATURES), "bags")
     order = ["draw", "variant"]
-    sizes = bags.select(*order, "passages").orderBy(*order).limit(sample_documents)
+    modest = bags.where(F.col("passages") <= largest_share * sample_passages)
+    sizes = modest.select(*order, "passages").orderBy(*order).limit(sample_documents)
     reached = sizes.select(*order, F.sum("passages").over(Window.orderBy(*order)).alias("reached"))
     affordable = F.broadcast(reached.where(F.col("reached") <= sample_passages))
     sample = bags.join(affordable, order).toArrow().sort_by("reached")
