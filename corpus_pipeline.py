@@ -37,6 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the least id of each group linked by 5-word shingles with a similarity of 0.8 or more.
 
     Texts without words and rows without an id link with nothing and stay, repeated rows once.
+    Different texts under one id stay or go together.
     """
     return JaccardJoin(shingle_words=5, similarity=0.8).without_near_copies(docs)
 

@@ -84,6 +84,13 @@ def test_one_whole_row_of_each_component_stays(spark, corpus):
     )
 
 
+def test_different_texts_under_an_id_that_stays_all_stay(spark):
+    staying = [(1, "one two"), (1, "three four"), (2, "five six"), (None, "five six")]
+    docs = documents(spark, [*staying, *staying, (3, "five six"), (3, "five six")])
+    kept = JaccardJoin().without_near_copies(docs)
+    assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(staying)
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
 

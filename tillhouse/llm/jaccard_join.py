@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import as_text, ids_and_texts, map_texts
-from tillhouse.llm.groups import join_salted, keyed_rows
+from tillhouse.llm.groups import join_salted, keyed_rows, row_key
 from tillhouse.llm.jaccard_tasks import HUBS, POSTINGS, PROFILES, SETS, WIDTH_BITS, JaccardTasks
 from tillhouse.llm.shingles import Threshold
 from tillhouse.llm.tiles import deal_into_tiles, map_tiles
@@ -73,13 +73,15 @@ class JaccardJoin:
             return materialize_result(lambda: self._components(docs, count_links), "components")
 
     def without_near_copies(self, docs: DataFrame) -> DataFrame:
-        """One row for the least id of each component, with all its columns.
+        """The rows of the least id of each component, with all their columns, once for each text.
 
-        Rows with a null id are in no component, and stay, once for each text.
+        Different texts under one id stay or go together. Rows with a null id are in no component,
+        and stay.
         """
         found = self.components(docs, count_links=False)
-        later = found.where("doc_id != component_id").select(F.col("doc_id").alias("row_key"))
-        rows = keyed_rows(docs, F.coalesce("doc_id", F.xxhash64(as_text("text"))))
+        rows = keyed_rows(docs, row_key(F.col("doc_id"), as_text("text")))
+        keys = rows.select("row_key", F.col("row.doc_id").cast("long").alias("doc_id")).distinct()
+        later = keys.join(found.where("doc_id != component_id"), "doc_id").select("row_key")
         return rows.dropDuplicates(["row_key"]).join(later, "row_key", "left_anti").select("row.*")
 
     @property
