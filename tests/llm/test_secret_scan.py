@@ -28,9 +28,9 @@ PLAIN_PATTERNS = (
 )
 
 
-def plain_matches(text: str) -> list[tuple]:
+def plain_matches(text: str, whole: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole else group), rank, kind, match.end(group))
         for rank, (kind, expression, group, least) in enumerate(PLAIN_PATTERNS)
         for match in re.finditer(expression, text)
         if len(match[group]) >= least

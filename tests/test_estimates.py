@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, query, write_tables
-from tillhouse.plans import audits, estimates, learning
+from tillhouse.operators.sketches import approx_median
+from tillhouse.plans import audits, estimates, learning, sales
 from tillhouse.plans.audits_sql import EXACT_COLUMN_PROFILE
 from tillhouse.plans.estimates_sql import EXACT_ITEM_LINES, EXACT_LOCATION_VISITORS
 from tillhouse.plans.learning_sql import CUSTOMER_HABITS, SHIFT_SALES
@@ -31,6 +32,29 @@ def test_estimated_medians_are_near_the_middle_rank(spark, any_dir):
         assert sum(profit > median for profit in profits[name]) <= 0.51 * count
 
 
+def test_equal_lines_of_a_best_seller_meet_the_menu_as_one_row(spark, tmp_path, monkeypatch):
+    def noting_rows(lines, menu):
+        joined.append(lines.count())
+        return sales.with_line_profit(lines, menu)
+
+    joined = []
+    monkeypatch.setattr(estimates, "with_line_profit", noting_rows)
+    lines = [{"menu_item_id": 1, "quantity": 1, "price": price} for price in [3] * 5000 + [8, 9]]
+    menu = [{"menu_item_id": 1, "cost_of_goods_usd": 1}] * 2
+    data_dir = write_tables(tmp_path, order_detail=lines, menu=menu)
+    assert_same_rows(estimates.approx_median_profit(spark, data_dir), [(None, 10_004, 2)])
+    assert joined == [3]
+
+
+@pytest.mark.parametrize("rank_error", [0.002, 0.05])
+def test_a_weighted_median_of_many_values_keeps_its_rank_error(spark, rank_error):
+    weights = 1 + np.arange(300_000) // 1000
+    rows = spark.range(len(weights)).selectExpr("'all' AS kind", "id", "1 + id DIV 1000 AS copies")
+    ((_, count, median),) = approx_median(rows, "id", ["kind"], "copies", rank_error).collect()
+    assert count == weights.sum()
+    assert max(weights[:median].sum(), weights[median + 1 :].sum()) <= (0.5 + rank_error) * count
+
+
 def test_estimated_visitors_are_close(spark, any_dir):
     exact = {row[:2]: row[2] for row in query(any_dir, EXACT_LOCATION_VISITORS)}
     estimated = estimates.approx_location_visitors(spark, any_dir).collect()

@@ -123,3 +123,16 @@ def test_reports_count_repeated_lookup_rows_instead_of_pairing_them(spark):
     tables = {name: copies(name, 1000) for name in lookups}
     tables |= {name: copies(name, 1) for name in ("order_header", "order_detail")}
     assert sales.brand_daily_sales(spark, tables).first().units == 1000 ** len(lookups)
+
+
+def shuffled_columns(rows) -> list[set[str]]:
+    inputs = re.findall(r"\) Exchange\nInput (.*)", explained(rows, "formatted"))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.mark.parametrize("job", [views.harmonized_orders, views.analytics_orders])
+def test_details_of_trucks_and_owners_go_through_no_shuffle(spark, larger_dir, job):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        shuffled = set().union(*shuffled_columns(job(spark, larger_dir)))
+    assert {"order_total", "price"} <= shuffled
+    assert not shuffled & {"primary_city", "region", "country", "franchisee_last_name"}

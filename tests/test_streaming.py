@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     values,
     write_files,
+    write_one_sale,
     write_rows,
     write_tables,
 )
@@ -83,6 +84,16 @@ def test_order_lines(spark, warehouse, awkward_dir, at_rest, deliver):
     assert_matches_sql(table.read(), awkward_dir, views_sql.ANALYTICS_ORDERS)
 
 
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "zstd"), ("snappy", "snappy")])
+def test_stored_lines_are_compact_unless_a_codec_was_chosen(spark, tmp_path, chosen, codec):
+    session, key = spark.newSession(), "spark.sql.parquet.compression.codec"
+    session.conf.unset(key)
+    if chosen:
+        session.conf.set(key, chosen)
+    stored = jobs.stream_order_lines(session, write_one_sale(tmp_path))
+    assert {name.split(".")[-2] for name in stored.inputFiles()} == {codec}
+
+
 def test_a_small_batch_meets_only_part_of_each_large_table(spark, data_dir):
     whole = read_tables(spark, data_dir, RAW_TABLES)
     lines = whole["order_detail"].dropna(subset="order_id")

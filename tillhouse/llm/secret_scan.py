@@ -29,9 +29,11 @@ class Pattern:
     min_length: int = 1
     group: int = 0
 
-    def spans(self, text: str) -> Iterator[Span]:
-        found = (match.span(self.group) for match in re.finditer(self.expression, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+    def spans(self, text: str, whole_matches: bool = False) -> Iterator[Span]:
+        for match in re.finditer(self.expression, text, re.ASCII):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield match.span() if whole_matches else (start, end)
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,7 @@ def scan_secrets(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
     mask: str = "[SECRET]",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id``, its ``secrets`` (kind, start, end) and its ``redacted_text``.
 
@@ -93,6 +96,8 @@ def scan_secrets(
     over every run of each character class, and the windows that look random are merged into spans
     of kind ``entropy``, unless the allow-list matches their run or a pattern already covers them.
     The allow-list never suppresses a pattern. Spans are ordered by start, then as the patterns are.
+    A pattern's span is its secret group, or with ``whole_matches`` all that it matched, such as an
+    assignment from its name on.
 
     Each row is scanned on its own and whole, without a shuffle, so null ids and repeated rows pass
     through. A null or empty text has no secrets, and an empty table gives an empty result.
@@ -104,7 +109,8 @@ def scan_secrets(
         random = [[] for _ in range(len(texts))]
         for rank, pattern in enumerate(patterns):
             for row, text in _texts_matching(texts, pattern.expression):
-                known[row] += [(start, rank, end) for start, end in pattern.spans(text)]
+                found = pattern.spans(text, whole_matches)
+                known[row] += [(start, rank, end) for start, end in found]
         for alphabet in classes:
             for row, text in _texts_matching(texts, alphabet.expression):
                 random[row] += _merged(_random_windows(text, alphabet, allow_list))

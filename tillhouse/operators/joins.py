@@ -7,6 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most 2^20 words of 64 bits, however many keys it stands for.
+SIEVE_WORD_BITS = 20
+SIEVE_BITS_PER_KEY = 4
+
 
 def unpartitioned(key: str) -> Column:
     """A key's own value, recomputed so that Spark forgets that rows are partitioned by it.
@@ -44,6 +48,34 @@ def matching_rows(rows: DataFrame, among: DataFrame) -> DataFrame:
     return matching.withColumns({name: unpartitioned(name) for name in among.columns})
 
 
+def sieved(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, unshuffled, into those that may agree with one of ``keys`` and the others.
+
+    Where the keys are too many to broadcast, only the first part has to be shuffled to meet them.
+    The sieve is a Bloom filter of bounded size: more keys only put more rows into the first part.
+    Equal keys land in the same part. Null agrees with null, and keys take the types of ``rows``.
+    """
+    hashed = F.xxhash64(*(F.col(n).try_cast(rows.schema[n].dataType) for n in keys.columns))
+    word = F.shiftrightunsigned(hashed, 64 - SIEVE_WORD_BITS)
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(SIEVE_BITS_PER_KEY))
+    one = F.lit(1).cast("bigint")
+    bits = reduce(
+        lambda mask, bit: mask.bitwiseOR(bit),
+        (F.call_function("shiftleft", one, place.cast("int")) for place in places),
+    )
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    may_agree = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(marked.where(part).drop(*sieve.columns) for part in (may_agree, ~may_agree))
+
+
+def other_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All but the ``matching_rows``. Those that a sieve tells apart are never shuffled."""
+    doubtful, others = sieved(rows, keys)
+    # Few doubtful rows stay, and each task would write a tiny file of them.
+    return others.union(null_safe_join(doubtful, keys, keys.columns, "anti").hint("rebalance"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Unite frames by column name, pairwise, so that planning many of them stays cheap."""
     frames = list(frames)

@@ -1,8 +1,9 @@
 """Estimates from fixed-size summaries, for questions whose exact answer needs a large shuffle."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import identifier
@@ -15,6 +16,9 @@ DISTINCT_SKETCH_BITS = 13
 # A frequent-items sketch that tracks m items is off by at most this many rows in m.
 SKETCH_ERROR_FACTOR = 3.5
 
+# The values of one group are summarized in this many shares, side by side.
+MEDIAN_SHARES = 256
+
 
 def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float) -> DataFrame:
     """Values that hold a large share of the non-null rows, with an ``estimate`` of their count.
@@ -46,3 +50,47 @@ def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float
         .where(F.col("count") >= F.col("row_count") * (share - tolerance / 2))
         .select(F.col("item").alias(column), F.col("count").alias("estimate"))
     )
+
+
+def approx_median(
+    rows: DataFrame, value: str, groups: Sequence[str], weight: str, rank_error: float
+) -> DataFrame:
+    """Per group: the ``value_count`` of its non-null values, and one of them as its ``median``.
+
+    ``weight`` names a column that says how many rows each row stands for, which the built-in
+    estimate cannot take. A group's values are dealt into shares, and each share is cut into runs
+    that are kept as their greatest value. That moves less than ``rank_error`` of the rows past any
+    value, and leaves a group about ``MEDIAN_SHARES / rank_error`` rows at most.
+    """
+    if rank_error <= 0:
+        raise ValueError("the rank error must be above 0")
+
+    def positioned(weighted: DataFrame, *partition: str) -> DataFrame:
+        in_order = Window.partitionBy(*partition).orderBy(value)
+        reached, total = (
+            F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, last))
+            for last in (Window.currentRow, Window.unboundedFollowing)
+        )
+        return weighted.withColumns({"_before": reached - F.col(weight), "_total": total})
+
+    dealt = (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*groups, value)
+        .agg(F.sum(weight).alias(weight))
+        .withColumn("_share", F.pmod(F.xxhash64(value), F.lit(MEDIAN_SHARES)))
+    )
+    run = F.floor(F.col("_before") / (F.col("_total") * rank_error))
+    summary = (
+        positioned(dealt, *groups, "_share")
+        .groupBy(*groups, "_share", run.alias("_run"))
+        .agg(F.max(value).alias(value), F.sum(weight).alias(weight))
+    )
+    in_lower_half = 2 * F.col("_before") < F.col("_total")
+    return (
+        positioned(summary, *groups)
+        .groupBy(*groups)
+        .agg(
+            F.sum(weight).alias("value_count"),
+            F.max(F.when(in_lower_half, F.col(value))).alias("median"),
+        )
+    )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sketches import DISTINCT_SKETCH_BITS, frequent_values
-from tillhouse.plans.sales import with_line_profit
+from tillhouse.operators.sketches import DISTINCT_SKETCH_BITS, approx_median, frequent_values
+from tillhouse.plans.sales import equal_lines, with_line_profit
 from tillhouse.registry import job
 from tillhouse.sources.tables import Source, read_table
 
@@ -15,15 +15,13 @@ def approx_median_profit(
 ) -> DataFrame:
     """Per dish, its exact line count and a profit within ``rank_error`` of the middle rank.
 
-    Unlike ``sold_item_profit``, its memory does not depend on how many different profits there are.
+    Equal lines are counted before they meet the menu, so no task has to sort all lines of a best
+    seller. Each dish is then reduced to a summary of bounded size, however many profits it has.
     """
-    profits = with_line_profit(
-        read_table(spark, source, "order_detail"), read_table(spark, source, "menu")
-    )
-    median = F.percentile_approx("profit", 0.5, round(1 / rank_error))
-    return profits.groupBy("menu_item_name").agg(
-        F.count("*").alias("line_count"), median.alias("approx_median")
-    )
+    lines = equal_lines(read_table(spark, source, "order_detail"))
+    profits = with_line_profit(lines, read_table(spark, source, "menu"))
+    medians = approx_median(profits, "profit", ["menu_item_name"], "lines", rank_error)
+    return medians.toDF("menu_item_name", "line_count", "approx_median")
 
 
 @job

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import matching_rows
+from tillhouse.operators.joins import matching_rows, sieved, union_all
 from tillhouse.plans import model
 from tillhouse.schemas import Field
 from tillhouse.scratch import materialized_briefly
@@ -32,13 +32,17 @@ def refresh_metrics(metrics: Table, tables: Mapping[str, Table]) -> bool:
     return _refresh_by_key(metrics, model.LOYALTY_METRICS, tables, "customer_id", list(tables))
 
 
-def refresh_order_lines(stored: Table, tables: Mapping[str, Table]) -> bool:
+def refresh_order_lines(
+    stored: Table, tables: Mapping[str, Table], changing: DataFrame | None = None
+) -> bool:
     """Enrich anew the lines of the orders whose header or lines have changed, late lines included.
 
     A change to a truck, dish, place or customer can reach any order, so it recomputes all lines.
+    Those of the ``order_id`` values in ``changing`` then get files of their own, so that the refresh
+    after a change to these orders rewrites no other file.
     """
     keyed = ["order_header", "order_detail"]
-    return _refresh_by_key(stored, model.ANALYTICS_ORDER_LINES, tables, "order_id", keyed)
+    return _refresh_by_key(stored, model.ANALYTICS_ORDER_LINES, tables, "order_id", keyed, changing)
 
 
 def post_to_ledger(ledger: Table, orders: Table) -> bool:
@@ -63,7 +67,12 @@ def ledger_balances(ledger: Table) -> DataFrame:
 
 
 def _refresh_by_key(
-    stored: Table, query: str, tables: Mapping[str, Table], key: str, keyed: list[str]
+    stored: Table,
+    query: str,
+    tables: Mapping[str, Table],
+    key: str,
+    keyed: list[str],
+    changing: DataFrame | None = None,
 ) -> bool:
     """A stored row of ``query`` depends only on those rows of the ``keyed`` tables with its key."""
     backlog = Backlog(stored, tables.values())
@@ -71,15 +80,29 @@ def _refresh_by_key(
         return False
     rows = {name: backlog.rows(table) for name, table in tables.items()}
     if not backlog.is_confined_to(*(tables[name] for name in keyed)):
-        edits.overwrite(stored, model.run_query(stored.spark, query, rows), backlog.progress)
+        sources = [rows] if changing is None else _set_apart(rows, keyed, changing.select(key))
+        results = (model.run_query(stored.spark, query, source) for source in sources)
+        edits.overwrite(stored, union_all(results), backlog.progress)
         return True
     with materialized_briefly(backlog.changed_values(key).dropna(), "keys") as changed:
-        affected = rows | {name: matching_rows(rows[name], changed) for name in keyed}
+        likely = _set_apart(rows, keyed, changed)[0]
+        affected = rows | {name: matching_rows(likely[name], changed) for name in keyed}
         recomputed = model.run_query(stored.spark, query, affected)
         merging.replace_keys(stored, changed, recomputed, backlog.progress)
     return True
 
 
+def _set_apart(
+    rows: dict[str, DataFrame], keyed: list[str], keys: DataFrame
+) -> list[dict[str, DataFrame]]:
+    """Sources that share out the rows of the ``keyed`` tables by key. The first has all ``keys``."""
+    if len({tuple(rows[name].select(keys.columns).dtypes) for name in keyed}) > 1:
+        # Equal keys of different types hash differently, and would lose each other.
+        return [rows]
+    parts = zip(*(sieved(rows[name], keys) for name in keyed))
+    return [rows | dict(zip(keyed, part)) for part in parts]
+
+
 def _ledger_entries(signed_orders: DataFrame, version: int) -> DataFrame:
     entries = signed_orders.groupBy("truck_id", F.col("order_ts").cast("date").alias("date")).agg(
         F.sum("sign").alias("order_count"),

@@ -33,39 +33,46 @@ SUBSET_FOLDERS = {
     "order_detail": "raw_pos/subset_order_detail",
 }
 
-# Each side is enriched at its own grain before the two large tables meet, so a customer's
-# details are shuffled once per order and not once per line. Every lookup is a plain table of known
-# size: Spark overrates a join of two small ones, and would sooner broadcast the orders.
+# Dishes and customers grow with the business, so each is joined at its own grain before the two
+# large tables meet: a customer's details are shuffled once per order and not once per line. Trucks,
+# owners and spots are few and come last, so that their text goes through no shuffle. Every lookup is
+# a plain table of known size: Spark overrates a join of two small ones, and would sooner broadcast
+# the orders.
 ENRICHED_ORDER_LINES = """
 WITH sold AS (
     SELECT line.*, dish.truck_brand_name, dish.menu_type, dish.menu_item_name
     FROM {order_detail} AS line
     JOIN {menu} AS dish ON dish.menu_item_id = line.menu_item_id
 ),
+sale AS (
+    SELECT order_id, order_ts, truck_id, location_id AS spot_id, customer_id AS card_id,
+           order_amount, order_total, order_tax_amount, order_discount_amount
+    FROM {order_header}
+),
 placed AS (
-    SELECT sale.order_id, sale.truck_id, sale.order_ts, sale.order_amount, sale.order_tax_amount,
-           sale.order_discount_amount, sale.order_total,
-           van.primary_city, van.region, van.country, van.franchise_flag, van.franchise_id,
-           owner.first_name AS franchisee_first_name, owner.last_name AS franchisee_last_name,
-           spot.location_id,
-           card.customer_id, card.first_name, card.last_name, card.e_mail, card.phone_number,
-           card.children_count, card.gender, card.marital_status
-    FROM {order_header} AS sale
-    JOIN {truck} AS van ON van.truck_id = sale.truck_id
-    JOIN {franchise} AS owner ON owner.franchise_id = van.franchise_id
-    JOIN {pos_location} AS spot ON CAST(spot.location_id AS DOUBLE) = sale.location_id
-    -- Half of all orders have no customer. A stand-in key spreads them over all tasks.
-    LEFT JOIN {customer_loyalty} AS card
-        ON card.customer_id = coalesce(sale.customer_id, ~sale.order_id)
-        AND sale.customer_id IS NOT NULL
+    SELECT sale.*, card.customer_id, card.children_count, card.gender, card.marital_status,
+           card.phone_number, card.first_name, card.last_name, card.e_mail
+    FROM sale
+    LEFT JOIN {customer_loyalty} AS card ON card.customer_id = sale.card_id
+    WHERE sale.card_id IS NOT NULL
+    UNION ALL
+    -- Orders of guests can match no card, and skip the shuffle by customer.
+    SELECT sale.*, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+    FROM sale
+    WHERE sale.card_id IS NULL
 )
-SELECT order_id, truck_id, order_ts, order_detail_id, line_number, truck_brand_name, menu_type,
-       primary_city, region, country, franchise_flag, franchise_id, franchisee_first_name,
-       franchisee_last_name, location_id, customer_id, first_name, last_name, e_mail,
-       phone_number, children_count, gender, marital_status, menu_item_id, menu_item_name,
+SELECT order_id, placed.truck_id, order_ts, order_detail_id, line_number, truck_brand_name,
+       menu_type, van.primary_city, van.region, van.country, van.franchise_flag, van.franchise_id,
+       owner.first_name AS franchisee_first_name, owner.last_name AS franchisee_last_name,
+       spot.location_id, customer_id, placed.first_name, placed.last_name, placed.e_mail,
+       placed.phone_number, children_count, gender, marital_status, menu_item_id, menu_item_name,
        quantity, unit_price, price, order_amount, order_tax_amount, order_discount_amount,
        order_total
-FROM sold JOIN placed USING (order_id)
+FROM sold
+JOIN placed USING (order_id)
+JOIN {truck} AS van ON van.truck_id = placed.truck_id
+JOIN {franchise} AS owner ON owner.franchise_id = van.franchise_id
+JOIN {pos_location} AS spot ON CAST(spot.location_id AS DOUBLE) = placed.spot_id
 """
 
 DATED_ORDER_LINES = "SELECT CAST(order_ts AS DATE) AS date, * FROM {harmonized_orders}"

@@ -96,13 +96,15 @@ def order_lines_refresh(
     """Store the analytics order view, and bring it in line with its tables and ``order_changes``.
 
     The seven-table join is run over everything only at first, and after a lookup table has changed.
-    Otherwise just the orders with a changed header or new lines are enriched again.
+    Otherwise just the orders with a changed header or new lines are enriched again. A full run
+    stores the orders that the feed names apart, so their changes leave the other files as they are.
     """
     warehouse, tables = _stored_inputs(spark, source, model.ANALYTICS_ORDER_LINES, warehouse)
     fields = fields_of(model.run_query(spark, model.ANALYTICS_ORDER_LINES, source))
     stored = warehouse.ensure_table("main.analytics.current_order_lines", fields)
-    refresh_order_lines(stored, tables)
-    merging.apply_feed(tables["order_header"], read_table(spark, source, "order_changes"))
+    feed = read_table(spark, source, "order_changes")
+    refresh_order_lines(stored, tables, changing=feed)
+    merging.apply_feed(tables["order_header"], feed)
     refresh_order_lines(stored, tables)
     return stored.read()
 

@@ -176,16 +176,17 @@ def sold_item_profit(spark: SparkSession, source: Source) -> DataFrame:
     Equal lines are counted before anything is joined or sorted, which shrinks a best seller with
     a large share of all lines to a handful of rows.
     """
-    equal_lines = (
-        read_table(spark, source, "order_detail")
-        .groupBy("menu_item_id", "quantity", "price")
-        .agg(F.count("*").alias("lines"))
-    )
-    profits = with_line_profit(equal_lines, read_table(spark, source, "menu"))
+    lines = equal_lines(read_table(spark, source, "order_detail"))
+    profits = with_line_profit(lines, read_table(spark, source, "menu"))
     medians = exact_median(profits, "profit", ["menu_item_name"], weight="lines")
     return medians.toDF("menu_item_name", "line_count", "total_profit", "median_profit")
 
 
+def equal_lines(lines: DataFrame) -> DataFrame:
+    """The number of order ``lines`` with each item, quantity and price."""
+    return lines.groupBy("menu_item_id", "quantity", "price").agg(F.count("*").alias("lines"))
+
+
 def with_line_profit(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Order lines matched to their listings, with the ``profit`` of each match that has one."""
     costs = menu.select("menu_item_id", "menu_item_name", "cost_of_goods_usd")

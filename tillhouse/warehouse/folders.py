@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.sql_text import identifier
 from tillhouse.schemas import Field, ddl
+from tillhouse.session import parquet_codec
 from tillhouse.sources.files import Files
 from tillhouse.warehouse.history import Content, Part
 
@@ -45,10 +46,11 @@ class DataFolders:
     ) -> list[Part]:
         """Write rows to new folders, one per value of ``slice_by``. No reader sees them yet."""
         folder = self.files.new_folder_name(f"data/{table_id}/{content}-")
+        options = {**WRITE_OPTIONS, "compression": parquet_codec(self.spark)}
         if slice_by is None:
-            rows.write.options(**WRITE_OPTIONS).parquet(self.files.url(f"{folder}/{SLICE}={WHOLE}"))
+            rows.write.options(**options).parquet(self.files.url(f"{folder}/{SLICE}={WHOLE}"))
         else:
-            writer = rows.withColumn(SLICE, slice_by).write.options(**WRITE_OPTIONS)
+            writer = rows.withColumn(SLICE, slice_by).write.options(**options)
             writer.partitionBy(SLICE).parquet(self.files.url(folder))
         return [Part(content, f"{folder}/{name}") for name in self.files.children(folder)]
 

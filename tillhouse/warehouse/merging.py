@@ -20,7 +20,7 @@ from tillhouse.operators.changes import (
     written_rows,
 )
 from tillhouse.operators.conforming import conform, refusing_misfits
-from tillhouse.operators.joins import matching_rows, null_safe_join
+from tillhouse.operators.joins import matching_rows, null_safe_join, other_rows
 from tillhouse.schemas import names
 from tillhouse.scratch import materialize
 from tillhouse.warehouse.folders import WHOLE
@@ -79,12 +79,12 @@ def replace_keys(
 ) -> None:
     """At once, delete the rows that agree with one of ``keys`` in its columns, and add ``rows``.
 
-    ``keys`` is read twice, so store it first if it is costly.
+    ``keys`` is read several times, so store it first if it is costly.
     """
     touched = table.files_with(lambda stored: matching_rows(stored, keys))
     rows = conform(rows, table.fields)
     if touched:
-        rows = rows.union(null_safe_join(table.read_parts(touched), keys, keys.columns, "anti"))
+        rows = rows.union(other_rows(table.read_parts(touched), keys))
     table.commit(operation, table.write_rows(rows), touched, progress=progress)
 
 
