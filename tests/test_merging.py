@@ -86,6 +86,27 @@ def test_a_late_commit_is_refused_until_the_table_is_set_back(
         time_travel.orders_as_of_timestamp(spark, data_dir, moment=moment, warehouse=warehouse)
 
 
+def test_unchanged_orders_are_not_joined_with_the_changes(spark, warehouse, tmp_path, monkeypatch):
+    def noting_rows(join):
+        def noted(rows, *others):
+            joined.append(rows.count())
+            return join(rows, *others)
+
+        return noted
+
+    joined = []
+    for name in ("matching_rows", "row_lifetimes"):
+        monkeypatch.setattr(merging, name, noting_rows(getattr(merging, name)))
+    changes = [(JANUARY, "fix", "UPDATE", 0, 20), (FEBRUARY, "void", "DELETE", 1, None)]
+    data_dir = order_tables(tmp_path, changes, order_ids=[None, 0, *range(2000)])
+    orders = warehouse_with(spark, data_dir, ["order_header"], warehouse).table(ORDERS)
+    merging.apply_feed(orders, read_table(spark, data_dir, "order_changes"))
+    merging.replace_keys(orders, spark.range(2, 3).toDF("order_id"), orders.read().limit(0))
+    unchanged = [(key, 10) for key in (None, *range(3, 2000))]
+    assert_same_rows(totals(orders.read()), [(0, 20), *unchanged])
+    assert joined == [3, 3, 1]
+
+
 def test_a_feed_stops_if_its_files_are_replaced_under_it(spark, warehouse, tmp_path):
     changes = [(FEBRUARY, "s1", "UPDATE", 1, 20), (APRIL, "s2", "UPDATE", 1, 30)]
     data_dir = order_tables(tmp_path, changes)

@@ -20,7 +20,7 @@ from tillhouse.operators.changes import (
     written_rows,
 )
 from tillhouse.operators.conforming import conform, refusing_misfits
-from tillhouse.operators.joins import matching_rows, null_safe_join, other_rows
+from tillhouse.operators.joins import matching_rows, null_safe_join, other_rows, sieved
 from tillhouse.schemas import names
 from tillhouse.scratch import materialize
 from tillhouse.warehouse.folders import WHOLE
@@ -81,7 +81,7 @@ def replace_keys(
 
     ``keys`` is read several times, so store it first if it is costly.
     """
-    touched = table.files_with(lambda stored: matching_rows(stored, keys))
+    touched = _files_with_keys(table, keys)
     rows = conform(rows, table.fields)
     if touched:
         rows = rows.union(other_rows(table.read_parts(touched), keys))
@@ -149,19 +149,26 @@ def _missing_commits(table: Table, feed: DataFrame) -> Iterator[Row]:
         yield commit
 
 
+def _files_with_keys(table: Table, keys: DataFrame) -> dict[Part, int]:
+    """Exactly the files that hold one of ``keys``. Only rows that pass a sieve meet the keys."""
+    return table.files_with(lambda stored: matching_rows(sieved(stored, keys)[0], keys))
+
+
 def _write_by_lifetime(table: Table, feed: DataFrame) -> dict[Part, Sequence[str]]:
     """Rewrite the touched files once for several commits; give each part's first and last commit.
 
     Rows are stored apart by the commits that write and that end them. Each commit then only adds
-    some parts and removes others, and those are exactly the rows that it changes.
+    some parts and removes others, and those are exactly the rows that it changes. Rows that a sieve
+    tells apart from the changed keys are copied without a shuffle.
     """
     definition, fields = table.definition, (*table.fields, *CHANGE_FIELDS)
     changes = conform(feed_as_changes(feed, names(table.fields)), fields)
+    keys = changes.select(*definition.key)
     with refusing_misfits():
-        touched = table.files_with(
-            lambda rows: matching_rows(rows, changes.select(*definition.key))
-        )
-        lives = row_lifetimes(table.read_parts(touched), changes, definition.key)
+        touched = _files_with_keys(table, keys)
+        doubtful, others = sieved(table.read_parts(touched), keys)
+        lives = row_lifetimes(doubtful, changes, definition.key)
+        lives = lives.unionByName(others, allowMissingColumns=True)
         stays = F.col("written_in").isNull() & F.col("ended_in").isNull()
         own_slice = F.expr(definition.slice_by or f"'{WHOLE}'").cast("string")
         marks = (F.coalesce(F.col(n).cast("string"), F.lit(_NEVER)) for n in lives.columns[-2:])
