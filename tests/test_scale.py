@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import connect, explained, settings
+from tests.support import connect, explained, settings, write_one_sale, write_rows
 from tillhouse.operators.ordering import rank_descending, top_with_ties
 from tillhouse.plans import audits, documents, key_audits, loyalty, menu, sales, time_travel, views
 from tillhouse.schemas import SOURCE_TABLES
@@ -136,3 +136,22 @@ def test_details_of_trucks_and_owners_go_through_no_shuffle(spark, larger_dir, j
         shuffled = set().union(*shuffled_columns(job(spark, larger_dir)))
     assert {"order_total", "price"} <= shuffled
     assert not shuffled & {"primary_city", "region", "country", "franchisee_last_name"}
+
+
+@pytest.mark.parametrize("job", [views.analytics_orders, views.harmonized_orders])
+def test_the_name_of_a_dish_is_not_shuffled_with_each_of_its_lines(spark, tmp_path, job):
+    def shuffled_bytes(name: str) -> float:
+        folder = tmp_path / str(len(name))
+        data_dir = write_one_sale(folder)
+        sold = {"order_id": 1, "menu_item_id": 2, "menu_item_name": name}
+        for table, count in (("menu", 1), ("order_detail", lines)):
+            write_rows(folder / f"{table}.parquet/more.parquet", table, [sold] * count)
+        with settings(spark, AS_IF_LARGE):
+            rows = job(spark, data_dir)
+            assert rows.toArrow()["menu_item_name"].to_pylist().count(name) == lines
+        stage = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w)"
+        sizes = re.findall(stage, explained(rows, "formatted"))
+        return max(float(size) * 1024 ** "BKM".index(unit) for size, unit in sizes)
+
+    lines = 2000
+    assert shuffled_bytes("pie " * 25) == shuffled_bytes("pie")

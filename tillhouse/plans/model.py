@@ -33,16 +33,42 @@ SUBSET_FOLDERS = {
     "order_detail": "raw_pos/subset_order_detail",
 }
 
+# A dish's label is its brand, type and name, which many listings share. Every task gets the list of
+# the most common ones, so it is bounded. Other labels are not lost: they travel with their lines.
+MAX_COMMON_LABELS = 2**15
+MAX_COMMON_LABEL_BYTES = 128
+COMMON_LABELS = f"""
+SELECT sort_array(collect_list(label)) AS labels
+FROM (
+    SELECT label FROM listing
+    WHERE octet_length(concat_ws('', label.*)) <= {MAX_COMMON_LABEL_BYTES}
+    GROUP BY label ORDER BY count(*) DESC, label LIMIT {MAX_COMMON_LABELS}
+)
+"""
+
 # Dishes and customers grow with the business, so each is joined at its own grain before the two
-# large tables meet: a customer's details are shuffled once per order and not once per line. Trucks,
-# owners and spots are few and come last, so that their text goes through no shuffle. Every lookup is
-# a plain table of known size: Spark overrates a join of two small ones, and would sooner broadcast
-# the orders.
+# large tables meet: a customer's details are shuffled once per order and not once per line, and a
+# line takes along only the number of a common label. Trucks, owners and spots are few and come
+# last, so that their text goes through no shuffle. Spark overrates a join of two small tables, and
+# would sooner broadcast the orders. So the dishes have a hint, which also spares sorting the lines
+# of a best seller, and every other lookup is a plain table of known size.
 ENRICHED_ORDER_LINES = """
-WITH sold AS (
-    SELECT line.*, dish.truck_brand_name, dish.menu_type, dish.menu_item_name
+WITH listing AS (
+    SELECT menu_item_id, struct(truck_brand_name, menu_type, menu_item_name) AS label FROM {menu}
+),
+common AS ({common_labels}),
+dish AS (
+    SELECT menu_item_id, label_number, if(label_number IS NULL, label, NULL) AS rare_label
+    FROM listing
+    LEFT JOIN (
+        SELECT posexplode(labels) AS (label_number, label)
+        FROM (SELECT (SELECT labels FROM common) AS labels)
+    ) USING (label)
+),
+sold AS (
+    SELECT /*+ SHUFFLE_HASH(dish) */ line.*, dish.label_number, dish.rare_label
     FROM {order_detail} AS line
-    JOIN {menu} AS dish ON dish.menu_item_id = line.menu_item_id
+    JOIN dish ON dish.menu_item_id = line.menu_item_id
 ),
 sale AS (
     SELECT order_id, order_ts, truck_id, location_id AS spot_id, customer_id AS card_id,
@@ -60,20 +86,26 @@ placed AS (
     SELECT sale.*, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
     FROM sale
     WHERE sale.card_id IS NULL
+),
+served AS (
+    SELECT sold.*, placed.* EXCEPT (order_id), van.primary_city, van.region, van.country,
+           van.franchise_flag, van.franchise_id, owner.first_name AS franchisee_first_name,
+           owner.last_name AS franchisee_last_name, spot.location_id,
+           coalesce(rare_label, get((SELECT labels FROM common), label_number)) AS label
+    FROM sold
+    JOIN placed ON placed.order_id = sold.order_id
+    JOIN {truck} AS van ON van.truck_id = placed.truck_id
+    JOIN {franchise} AS owner ON owner.franchise_id = van.franchise_id
+    JOIN {pos_location} AS spot ON CAST(spot.location_id AS DOUBLE) = placed.spot_id
 )
-SELECT order_id, placed.truck_id, order_ts, order_detail_id, line_number, truck_brand_name,
-       menu_type, van.primary_city, van.region, van.country, van.franchise_flag, van.franchise_id,
-       owner.first_name AS franchisee_first_name, owner.last_name AS franchisee_last_name,
-       spot.location_id, customer_id, placed.first_name, placed.last_name, placed.e_mail,
-       placed.phone_number, children_count, gender, marital_status, menu_item_id, menu_item_name,
-       quantity, unit_price, price, order_amount, order_tax_amount, order_discount_amount,
-       order_total
-FROM sold
-JOIN placed USING (order_id)
-JOIN {truck} AS van ON van.truck_id = placed.truck_id
-JOIN {franchise} AS owner ON owner.franchise_id = van.franchise_id
-JOIN {pos_location} AS spot ON CAST(spot.location_id AS DOUBLE) = placed.spot_id
-"""
+SELECT order_id, truck_id, order_ts, order_detail_id, line_number, label.truck_brand_name,
+       label.menu_type, primary_city, region, country, franchise_flag, franchise_id,
+       franchisee_first_name, franchisee_last_name, location_id, customer_id, first_name, last_name,
+       e_mail, phone_number, children_count, gender, marital_status, menu_item_id,
+       label.menu_item_name, quantity, unit_price, price, order_amount, order_tax_amount,
+       order_discount_amount, order_total
+FROM served
+""".replace("{common_labels}", COMMON_LABELS)
 
 DATED_ORDER_LINES = "SELECT CAST(order_ts AS DATE) AS date, * FROM {harmonized_orders}"
 
