@@ -6,6 +6,7 @@ The crashes and the damaged lines are made up for the tests.
 import os
 import random
 from datetime import datetime
+from itertools import chain
 from pathlib import Path
 
 import pytest
@@ -15,12 +16,14 @@ from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    settings,
     values,
     write_files,
     write_one_sale,
     write_rows,
     write_tables,
 )
+from tests.test_scale import AS_IF_LARGE, shuffled_columns
 from tillhouse.plans import model, time_travel_sql, views_sql
 from tillhouse.plans.incremental import metrics_table
 from tillhouse.plans.raw_layer import warehouse_with
@@ -105,6 +108,14 @@ def test_a_small_batch_meets_only_part_of_each_large_table(spark, data_dir):
         assert_same_rows(model.run_query(spark, model.ANALYTICS_ORDER_LINES, narrowed), expected)
 
 
+def test_no_table_is_shuffled_just_to_narrow_it_to_a_large_batch(spark, tmp_path):
+    whole = read_tables(spark, write_one_sale(tmp_path), RAW_TABLES)
+    with settings(spark, AS_IF_LARGE), tables_for_batch(whole["order_detail"], whole) as narrowed:
+        for name in ("order_header", "menu", "customer_loyalty"):
+            assert set(whole[name].columns).isdisjoint(chain(*shuffled_columns(narrowed[name])))
+            assert_same_rows(narrowed[name], whole[name])
+
+
 def test_loyalty_metrics(warehouse, awkward_dir, at_rest, deliver):
     table, customers = metrics_table(warehouse), at_rest["customer_loyalty"]
     deliver("order_header", lambda orders: feeds.start_loyalty_metrics(table, orders, customers))

@@ -1,16 +1,17 @@
 """Cut the large tables of the order view down to what one batch of order lines can refer to.
 
 A plain stream-static join would shuffle every order, dish and customer again for each batch. The
-batch's ids are written out instead, so that Spark can broadcast them and filter while it scans.
+tables pass through sieves of the batch's ids instead, which filter while Spark scans, however many
+ids there are. The few other rows that slip through find no match in the view.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import matching_rows
+from tillhouse.operators.joins import sieved
 from tillhouse.scratch import materialized_briefly
 
 # Order ids are looked up in runs of 2^8, which keeps the list short even for a large batch.
@@ -22,30 +23,29 @@ def tables_for_batch(
     lines: DataFrame, at_rest: Mapping[str, DataFrame]
 ) -> Iterator[dict[str, DataFrame]]:
     """The tables of the order view, with ``lines`` as its order lines."""
-    with ExitStack() as scratch:
-
-        def written(rows: DataFrame) -> DataFrame:
-            return scratch.enter_context(materialized_briefly(rows, "batch-ids"))
-
-        runs = written(_order_runs(lines))
+    with materialized_briefly(_order_runs(lines), "batch-ids") as runs:
         least, greatest = runs.agg(F.min("least"), F.max("greatest")).first()
-        # The overall range skips whole Parquet files, and the join drops the rest.
-        orders = (
+        # The overall range skips whole Parquet files, and the sieve drops the rest.
+        in_range = (
             at_rest["order_header"]
             .where(F.col("order_id").between(F.lit(least), F.lit(greatest)))
-            .join(runs, F.shiftright("order_id", ORDER_RUN_BITS) == F.col("run"), "left_semi")
+            .withColumn("run", F.shiftright("order_id", ORDER_RUN_BITS))
         )
-        items = written(lines.select("menu_item_id").distinct())
-        cards = written(orders.select("customer_id").distinct())
+        orders = _likely_matches(in_range, runs, "run").drop("run")
         yield {
             **at_rest,
             "order_detail": lines,
             "order_header": orders,
-            "menu": matching_rows(at_rest["menu"], items),
-            "customer_loyalty": matching_rows(at_rest["customer_loyalty"], cards),
+            "menu": _likely_matches(at_rest["menu"], lines, "menu_item_id"),
+            "customer_loyalty": _likely_matches(at_rest["customer_loyalty"], orders, "customer_id"),
         }
 
 
+def _likely_matches(rows: DataFrame, among: DataFrame, key: str) -> DataFrame:
+    likely, _ = sieved(rows, among.select(key))
+    return likely
+
+
 def _order_runs(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.shiftright("order_id", ORDER_RUN_BITS).alias("run")).agg(
         F.min("order_id").alias("least"), F.max("order_id").alias("greatest")
