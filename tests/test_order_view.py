@@ -1,11 +1,17 @@
-"""The order view gives every line the text of its own dish, however that text reaches it."""
+"""The order view gives every line its own dish, amounts and customer, however they reach it."""
 
+from decimal import Decimal
 from itertools import product
 
-from tests.support import assert_matches_sql, values, write_one_sale, write_rows
+from pyspark.sql import functions as F
+
+from tests.support import ONE_SALE, assert_matches_sql, values, write_one_sale, write_rows
 from tillhouse.plans import model, views, views_sql
+from tillhouse.schemas import RAW_TABLES
+from tillhouse.sources.tables import read_tables
 
 LABEL = ("truck_brand_name", "menu_type", "menu_item_name")
+DETAILS = "children_count gender marital_status phone_number first_name last_name e_mail".split()
 
 
 def add_sold_dishes(folder, file: str, dishes: list[tuple]) -> None:
@@ -33,3 +39,49 @@ def test_a_published_view_numbers_the_labels_anew_when_the_menu_changes(spark, t
     add_sold_dishes(tmp_path, "late", [(3, "brand", "type", "pie")])
     names = dict(spark.table(view).select("menu_item_id", "menu_item_name").collect())
     assert names == {1: None, 2: "soup", 3: "pie"}
+
+
+def add_sales(folder, sales: list[dict]) -> None:
+    """Store each as an order of its own, with one line and a card."""
+    rows = [ONE_SALE | {"order_id": n, "customer_id": n} | sale for n, sale in enumerate(sales, 2)]
+    for table in ("order_header", "order_detail", "customer_loyalty"):
+        write_rows(folder / f"{table}.parquet/more.parquet", table, rows)
+
+
+def test_numbers_of_any_size_and_sign_reach_their_lines(spark, tmp_path):
+    data_dir = write_one_sale(tmp_path)
+    sizes = ("0", "0.0001", "12.3456", "99999.9999", "100000", "214748.3648", "9" * 34 + ".9999")
+    amounts = [None, *(Decimal(sign + size) for sign in "+-" for size in sizes)]
+    counts = (None, 0, 1, -1, 2**31 - 1, 2**31, -(2**31), -(2**31) - 1, 2**63 - 1, -(2**63))
+    sales = [{"line_number": a, "quantity": b} for a, b in product(counts, repeat=2)]
+    sales += [
+        {"unit_price": a, "price": b, "order_amount": b, "order_total": a}
+        for a, b in product(amounts, repeat=2)
+    ]
+    add_sales(tmp_path, sales)
+    lines = views.harmonized_orders(spark, data_dir)
+    assert lines.count() == len(sales) + 1
+    assert_matches_sql(lines, data_dir, views_sql.HARMONIZED_ORDERS)
+
+
+def test_customer_details_of_any_text_reach_their_lines(spark, tmp_path):
+    data_dir = write_one_sale(tmp_path)
+    # The corrupted texts are made up for the test.
+    texts = (None, "", " ", "Zoë", "ルメカ" * 999, "\x00", "\x1e", "\x1f", "a\x1fb\x1e")
+    usual = {name: name for name in DETAILS}
+    sales = [usual | {name: text} for name, text in product(DETAILS, texts)]
+    sales += [dict(zip(DETAILS, pair * 4)) for pair in product(texts, repeat=2)]
+    add_sales(tmp_path, sales)
+    lines = views.harmonized_orders(spark, data_dir)
+    assert lines.count() == len(sales) + 1
+    assert_matches_sql(lines, data_dir, views_sql.HARMONIZED_ORDERS)
+
+
+def test_customer_details_that_are_not_utf8_keep_their_bytes(spark, tmp_path):
+    tables = read_tables(spark, write_one_sale(tmp_path), RAW_TABLES)
+    # Made up for the test: each name is one half of a two-byte letter.
+    halves = {"first_name": "C3", "last_name": "A9"}
+    broken = {name: F.unhex(F.lit(half)).cast("string") for name, half in halves.items()}
+    tables["customer_loyalty"] = tables["customer_loyalty"].withColumns(broken)
+    lines = model.run_query(spark, model.ENRICHED_ORDER_LINES, tables)
+    assert lines.select(*map(F.hex, halves)).collect() == [tuple(halves.values())]

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import connect, explained, settings, write_one_sale, write_rows
+from tests.support import ONE_SALE, connect, explained, settings, write_one_sale, write_rows
 from tillhouse.operators.ordering import rank_descending, top_with_ties
 from tillhouse.plans import audits, documents, key_audits, loyalty, menu, sales, time_travel, views
 from tillhouse.schemas import SOURCE_TABLES
@@ -155,3 +155,29 @@ def test_the_name_of_a_dish_is_not_shuffled_with_each_of_its_lines(spark, tmp_pa
 
     lines = 2000
     assert shuffled_bytes("pie " * 25) == shuffled_bytes("pie")
+
+
+@pytest.mark.parametrize("job", [views.analytics_orders, views.harmonized_orders])
+@pytest.mark.parametrize(("table", "most_bytes"), [("order_detail", 90), ("order_header", 140)])
+def test_amounts_and_customer_details_are_shuffled_in_a_short_form(
+    spark, tmp_path, job, table, most_bytes
+):
+    count = 2000
+    data_dir = write_one_sale(tmp_path)
+    card = {"customer_id": 2, "first_name": "Al", "last_name": "Bo", "children_count": "0"}
+    sale = {**ONE_SALE, "customer_id": 2, "unit_price": 5, "price": 5, "order_amount": 5}
+    write_rows(tmp_path / "customer_loyalty.parquet/more.parquet", "customer_loyalty", [card])
+    write_rows(tmp_path / f"{table}.parquet/more.parquet", table, [sale] * count)
+    with settings(spark, AS_IF_LARGE):
+        rows = job(spark, data_dir)
+        assert len(rows.toArrow()) == count + 1
+    # Only the shuffles up to the join by order: trucks and spots are broadcast in a real run.
+    stage = r"ShuffleQueryStage \((\d+)\), Statistics\(sizeInBytes=([\d.]+) (\w)"
+    plan = explained(rows, "formatted")
+    outputs = dict(re.findall(r"\((\d+)\) ShuffleQueryStage\nOutput (.*)", plan))
+    sizes = [
+        float(size) * 1024 ** "BKM".index(unit)
+        for number, size, unit in re.findall(stage, plan)
+        if ("quantity#" in outputs[number]) != ("order_ts#" in outputs[number])
+    ]
+    assert count < max(sizes) <= most_bytes * count

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import matching_rows, sieved, union_all
+from tillhouse.operators.joins import matching_rows, sieved, union_all, unpartitioned
 from tillhouse.plans import model
 from tillhouse.schemas import Field
 from tillhouse.scratch import materialized_briefly
@@ -81,8 +81,11 @@ def _refresh_by_key(
     rows = {name: backlog.rows(table) for name, table in tables.items()}
     if not backlog.is_confined_to(*(tables[name] for name in keyed)):
         sources = [rows] if changing is None else _set_apart(rows, keyed, changing.select(key))
-        results = (model.run_query(stored.spark, query, source) for source in sources)
-        edits.overwrite(stored, union_all(results), backlog.progress)
+        first, *others = (model.run_query(stored.spark, query, source) for source in sources)
+        if others:
+            # A union of parts that are partitioned alike would mix their rows in the same files.
+            first = first.withColumns({name: unpartitioned(name) for name in first.columns})
+        edits.overwrite(stored, union_all([first, *others]), backlog.progress)
         return True
     with materialized_briefly(backlog.changed_values(key).dropna(), "keys") as changed:
         likely = _set_apart(rows, keyed, changed)[0]

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.bundles import joined_texts, short_amounts
 from tillhouse.functions.sql_text import placeholders
 from tillhouse.schemas import MONEY, Field
 from tillhouse.sources.tables import Source, read_tables
@@ -46,17 +47,30 @@ FROM (
 )
 """
 
+LINE_AMOUNTS = short_amounts("line_amounts", "unit_price", "price")
+ORDER_AMOUNTS = short_amounts("order_amounts", "order_amount", "order_total")
+CARD_DETAILS = joined_texts(
+    "details",
+    "children_count",
+    "gender",
+    "marital_status",
+    "phone_number",
+    "first_name",
+    "last_name",
+    "e_mail",
+)
+
 # Dishes and customers grow with the business, so each is joined at its own grain before the two
 # large tables meet: a customer's details are shuffled once per order and not once per line, and a
 # line takes along only the number of a common label. Trucks, owners and spots are few and come
 # last, so that their text goes through no shuffle. Spark overrates a join of two small tables, and
 # would sooner broadcast the orders. So the dishes have a hint, which also spares sorting the lines
 # of a best seller, and every other lookup is a plain table of known size.
-ENRICHED_ORDER_LINES = """
+ENRICHED_ORDER_LINES = f"""
 WITH listing AS (
-    SELECT menu_item_id, struct(truck_brand_name, menu_type, menu_item_name) AS label FROM {menu}
+    SELECT menu_item_id, struct(truck_brand_name, menu_type, menu_item_name) AS label FROM {{menu}}
 ),
-common AS ({common_labels}),
+common AS ({COMMON_LABELS}),
 dish AS (
     SELECT menu_item_id, label_number, if(label_number IS NULL, label, NULL) AS rare_label
     FROM listing
@@ -65,25 +79,29 @@ dish AS (
         FROM (SELECT (SELECT labels FROM common) AS labels)
     ) USING (label)
 ),
+line AS (
+    SELECT order_detail_id, order_id, menu_item_id, line_number, quantity, {LINE_AMOUNTS.packed}
+    FROM {{order_detail}}
+),
 sold AS (
     SELECT /*+ SHUFFLE_HASH(dish) */ line.*, dish.label_number, dish.rare_label
-    FROM {order_detail} AS line
+    FROM line
     JOIN dish ON dish.menu_item_id = line.menu_item_id
 ),
 sale AS (
     SELECT order_id, order_ts, truck_id, location_id AS spot_id, customer_id AS card_id,
-           order_amount, order_total, order_tax_amount, order_discount_amount
-    FROM {order_header}
+           {ORDER_AMOUNTS.packed}, order_tax_amount, order_discount_amount
+    FROM {{order_header}}
 ),
+card AS (SELECT customer_id, {CARD_DETAILS.packed} FROM {{customer_loyalty}}),
 placed AS (
-    SELECT sale.*, card.customer_id, card.children_count, card.gender, card.marital_status,
-           card.phone_number, card.first_name, card.last_name, card.e_mail
+    SELECT sale.*, card.*
     FROM sale
-    LEFT JOIN {customer_loyalty} AS card ON card.customer_id = sale.card_id
+    LEFT JOIN card ON card.customer_id = sale.card_id
     WHERE sale.card_id IS NOT NULL
     UNION ALL
     -- Orders of guests can match no card, and skip the shuffle by customer.
-    SELECT sale.*, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+    SELECT sale.*, NULL, NULL, NULL
     FROM sale
     WHERE sale.card_id IS NULL
 ),
@@ -94,9 +112,14 @@ served AS (
            coalesce(rare_label, get((SELECT labels FROM common), label_number)) AS label
     FROM sold
     JOIN placed ON placed.order_id = sold.order_id
-    JOIN {truck} AS van ON van.truck_id = placed.truck_id
-    JOIN {franchise} AS owner ON owner.franchise_id = van.franchise_id
-    JOIN {pos_location} AS spot ON CAST(spot.location_id AS DOUBLE) = placed.spot_id
+    JOIN {{truck}} AS van ON van.truck_id = placed.truck_id
+    JOIN {{franchise}} AS owner ON owner.franchise_id = van.franchise_id
+    JOIN {{pos_location}} AS spot ON CAST(spot.location_id AS DOUBLE) = placed.spot_id
+),
+restored AS (
+    SELECT * EXCEPT (unit_price, price, order_amount, order_total),
+           {LINE_AMOUNTS.unpacked}, {ORDER_AMOUNTS.unpacked}, {CARD_DETAILS.unpacked}
+    FROM served
 )
 SELECT order_id, truck_id, order_ts, order_detail_id, line_number, label.truck_brand_name,
        label.menu_type, primary_city, region, country, franchise_flag, franchise_id,
@@ -104,8 +127,8 @@ SELECT order_id, truck_id, order_ts, order_detail_id, line_number, label.truck_b
        e_mail, phone_number, children_count, gender, marital_status, menu_item_id,
        label.menu_item_name, quantity, unit_price, price, order_amount, order_tax_amount,
        order_discount_amount, order_total
-FROM served
-""".replace("{common_labels}", COMMON_LABELS)
+FROM restored
+"""
 
 DATED_ORDER_LINES = "SELECT CAST(order_ts AS DATE) AS date, * FROM {harmonized_orders}"
 
